@@ -98,11 +98,14 @@ def with_term_counts(documents: DataFrame, vocabulary: Vocabulary, binary: bool
 
 def with_term_weights(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``term_counts`` and ``term_weights``, the counts times each term's idf, scaled to unit length."""
+    counted = with_term_counts(documents, vocabulary)
+    if not vocabulary:
+        return counted.withColumn("term_weights", F.col("term_counts"))
     by_rarity = ElementwiseProduct(
         scalingVec=Vectors.dense(list(vocabulary.values())), inputCol="term_counts", outputCol="_weighted"
     )
     to_unit_length = Normalizer(inputCol="_weighted", outputCol="term_weights")
-    return to_unit_length.transform(by_rarity.transform(with_term_counts(documents, vocabulary))).drop("_weighted")
+    return to_unit_length.transform(by_rarity.transform(counted)).drop("_weighted")
 
 
 def term_weight_rows(documents: DataFrame, vocabulary: Vocabulary, key: str) -> DataFrame:
