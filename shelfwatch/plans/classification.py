@@ -44,17 +44,12 @@ def load_files(files: DataFrame, output: str) -> DataFrame:
 
 
 def classify_listings(
-    listings: DataFrame,
-    rules: SegmentRules,
-    output: str,
-    model: SegmentModel | None = None,
-    order: Sequence[str] = ("listing_id",),
-    use_sale_price: bool = True,
+    listings: DataFrame, rules: SegmentRules, output: str, model: SegmentModel | None = None, use_sale_price: bool = True
 ) -> DataFrame:
     """Write the listings with their segments to ``classified``, and each segment's count and share to ``statistics``."""
     spark = listings.sparkSession
     classified = Table(spark, f"{output}/classified").write(score(with_amount(listings, use_sale_price), model, rules))
-    Table(spark, f"{output}/statistics").add(segment_shares(classified, order))
+    Table(spark, f"{output}/statistics").add(segment_shares(classified, ["listing_id"]))
     return classified
 
 

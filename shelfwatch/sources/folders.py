@@ -102,3 +102,13 @@ def read_vacancy_exports(spark: SparkSession, path: str) -> DataFrame:
 def read_area_export(spark: SparkSession, path: str) -> DataFrame:
     """A job board's saved JSON array of countries as ``area_tree``."""
     return spark.read.schema(SCHEMAS["area_tree"]).json(path, multiLine=True, mode="FAILFAST")
+
+
+def read_labeled_file(spark: SparkSession, path: str) -> DataFrame:
+    """A hand-kept JSON array of labelled listings, each identified by ``file_id`` and ``record_no``; no rows if missing."""
+    records = "from_json(text, 'array<struct<name: string, price: bigint, platform: string, segment: string>>')"
+    return (
+        _whole_files(spark, path, ".json")
+        .selectExpr("xxhash64(substring_index(path, '/', -1)) AS file_id", f"posexplode({records}) AS (record_no, record)")
+        .select("file_id", "record_no", "record.*")
+    )
