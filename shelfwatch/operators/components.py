@@ -55,8 +55,9 @@ def connected_components(edges: DataFrame, n_edges: int) -> DataFrame:
         cut = f"least(xxhash64(a, {number}), xxhash64(b, {number}))" if number else "xxhash64(a, b)"
         blocks = edges.repartition(max(math.ceil(n_edges / EDGES_PER_TASK), 1), F.expr(cut))
         roots = blocks.mapInArrow(_local_roots, f"node {node_type}, root {node_type}")
+        gathered = roots.groupBy("node").agg(F.expr("sort_array(collect_set(root)) AS roots"))
         parents, n_edges = materialize_counted(
-            roots.selectExpr("*", "min(root) OVER (PARTITION BY node) AS parent"), "root <> parent"
+            gathered.selectExpr("node", "roots[0] AS parent", "explode(roots) AS root"), "root <> parent"
         )
         passes.append(parents.where("root = parent").select("node", "parent"))
         if not n_edges:

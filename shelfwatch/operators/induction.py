@@ -66,8 +66,15 @@ def _describe_elements(pages: DataFrame) -> DataFrame:
 def _layout_of_each_page(elements: DataFrame) -> DataFrame:
     """Per page its best card class, judged over all pages of the site, as ``card_tag`` and ``card_token``."""
     classed = elements.withColumn("token", F.explode("tokens"))
-    scores = classed.groupBy(*_CLASS).agg(
-        F.expr("(count_if(is_card) + count_if(is_card AND has_image)) * (count_if(is_card) / count(*)) AS score")
+    # A class that also styles other things, with whatever tag, is a weaker sign of a card.
+    scores = (
+        classed.groupBy(*_CLASS)
+        .agg(
+            F.expr("count(*) AS n_uses"),
+            F.expr("count_if(is_card) AS n_cards"),
+            F.expr("count_if(is_card AND has_image) AS n_pictured"),
+        )
+        .selectExpr(*_CLASS, "(n_cards + n_pictured) * (n_cards / sum(n_uses) OVER (PARTITION BY site, token)) AS score")
     )
     candidates = classed.where("is_card").select("page_id", *_CLASS)
     return (
