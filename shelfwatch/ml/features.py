@@ -45,7 +45,7 @@ def with_numeric_features(rows: DataFrame, keywords: Sequence[Keyword], amount:
         F.expr(f"greatest({amount}, 0) AS price"),
         *(F.expr(f"int(platform <=> '{platform}') AS platform_{platform}") for platform in FLAGGED_PLATFORMS),
         F.expr("length(_name) AS name_length"),
-        count_characters("_name", DIGITS).alias("digit_count"),
+        count_characters(F.regexp_replace("_name", r"\P{N}+", ""), DIGITS).alias("digit_count"),
         count_characters("_name", r"\p{IsUppercase}").alias("uppercase_count"),
         F.expr(f"int(greatest({amount}, 0) > 0) AS has_price"),
         *(F.expr(f"int({mentions(segment)}) AS {flag}") for flag, segment in KEYWORD_FLAGS.items()),
@@ -54,9 +54,14 @@ def with_numeric_features(rows: DataFrame, keywords: Sequence[Keyword], amount:
     return named.withColumn("numeric", numeric).drop("_name", "_lowered")
 
 
-def terms_of(text: str = "concat_ws(' ', platform, name)") -> Column:
-    """The lower-cased words of a SQL text that have two characters or more, and each two neighbouring ones."""
-    words = rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}_]{{2,}}', 0)"
+def words_sql(text: str) -> str:
+    """SQL for the lower-cased words of a SQL text that have two characters or more."""
+    return rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}_]{{2,}}+', 0)"
+
+
+def title_terms() -> Column:
+    """The words of ``platform`` and ``name``, and each two neighbouring ones."""
+    words = words_sql("concat_ws(' ', platform, name)")
     pairs = "transform(slice(words, 2, array_size(words)), (word, i) -> concat(words[i], ' ', word))"
     return F.expr(f"transform(array({words}), words -> concat(words, {pairs}))[0]")
 

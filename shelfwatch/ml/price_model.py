@@ -6,18 +6,18 @@ regression on the logarithm of the price. It is solved from the normal equations
 
 import math
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.printed import floor_area
-from shelfwatch.ml.features import Vocabulary, fit_vocabulary, terms_of, with_term_counts
-from shelfwatch.operators.listings import with_amount
+from shelfwatch.ml.features import fit_vocabulary, with_term_counts, words_sql
+from shelfwatch.operators.listings import PROPERTY_PLATFORM, with_amount
 from shelfwatch.sources.workspace import materialize_counted
 
 VOCABULARY_SIZE = 1_000
 RIDGE_PENALTY = 0.01
+AREA_CLASSES_PER_DOUBLING = 4
 # A title whose length is a multiple of this is held out, so all its repeats are held out together.
 HELD_OUT_LENGTH_STEP = 5
 _HIGHEST_LOG_PRICE = math.log(2**63)
@@ -30,14 +30,12 @@ def with_usage(listings: DataFrame) -> DataFrame:
     return with_amount(listings.where("name <> ''")).selectExpr("*", usage)
 
 
-def _described(rows: DataFrame) -> DataFrame:
-    terms = F.concat(terms_of("concat_ws(' ', name, location)"), F.expr("array(concat('@', platform))"))
-    return rows.withColumns({"terms": terms, "log_area": F.coalesce(F.log(floor_area("name")), F.lit(0.0))})
-
-
-def _encoded(described: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    assembler = VectorAssembler(inputCols=["term_counts", "log_area"], outputCol="features")
-    return assembler.transform(with_term_counts(described, vocabulary, binary=True))
+def _with_terms(rows: DataFrame) -> DataFrame:
+    """Add ``terms``: the words of title and location, the platform, and for property a class of its floor area."""
+    area_class = F.floor(F.log2(floor_area("name")) * AREA_CLASSES_PER_DOUBLING)
+    area_term = F.when(F.expr(f"platform = '{PROPERTY_PLATFORM}'"), F.concat(F.lit("area:"), area_class))
+    extras = F.array(F.expr("concat('platform:', platform)"), F.coalesce(area_term, F.lit("area:none")))
+    return rows.withColumn("terms", F.concat(F.expr(words_sql("concat_ws(' ', name, location)")), extras))
 
 
 def estimate_prices(listings: DataFrame) -> DataFrame:
@@ -51,12 +49,13 @@ def estimate_prices(listings: DataFrame) -> DataFrame:
         .groupBy("platform", "name", "location")
         .agg(F.expr("ln(max(struct(count, -amount, amount)).amount) AS label"))
     )
-    examples, n_examples = materialize_counted(_described(titles).select("label", "terms", "log_area"))
+    examples, n_examples = materialize_counted(_with_terms(titles).select("label", "terms"))
     if not n_examples:
         return rows.selectExpr("listing_id", "amount", "usage", "double(NULL) AS estimate")
 
     vocabulary = fit_vocabulary(examples, VOCABULARY_SIZE)
-    model = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(_encoded(examples, vocabulary))
-    return model.transform(_encoded(_described(rows), vocabulary)).selectExpr(
+    regression = LinearRegression(featuresCol="term_counts", regParam=RIDGE_PENALTY, solver="normal")
+    model = regression.fit(with_term_counts(examples, vocabulary, binary=True))
+    return model.transform(with_term_counts(_with_terms(rows), vocabulary, binary=True)).selectExpr(
         "listing_id", "amount", "usage", f"exp(least(greatest(prediction, 0), {_HIGHEST_LOG_PRICE}D)) AS estimate"
     )

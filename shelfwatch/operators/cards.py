@@ -159,13 +159,11 @@ def read_cards(pages: DataFrame, selectors: Sequence[Selector], keep_empty_pages
     ``plain_text``, ``tight_text`` (each stretch trimmed before joining) and ``attrs``. ``fields`` maps
     each field name to its first hit. With ``keep_empty_pages`` a page without cards gives one row of nulls.
     """
-    generator = "posexplode_outer" if keep_empty_pages else "posexplode"
+    generator = "inline_outer" if keep_empty_pages else "inline"
     page_columns = [name for name in pages.columns if name != "html"]
-    return (
-        locate_cards(pages, selectors)
-        .selectExpr(*page_columns, "card_priority", f"{generator}({_HITS_OF_CARDS}) AS (card_no, hits)")
-        .withColumn("fields", F.expr(_WINNING_HITS))
-    )
+    cards = f"transform({_HITS_OF_CARDS}, (hits, card_no) -> struct(card_no, hits, {_WINNING_HITS}))"
+    located = locate_cards(pages, selectors)
+    return located.selectExpr(*page_columns, "card_priority", f"{generator}({cards}) AS (card_no, hits, fields)")
 
 
 def count_cards(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:

@@ -24,36 +24,38 @@ _DETAILS = tuple(VACANCY_FIELDS)[1:]
 _RESPONSES_PER_CHUNK = 65_536
 
 
-def with_items(pages: DataFrame) -> DataFrame:
-    """Add ``items``, the response's typed vacancies; null unless the body is a JSON object with such an array."""
-    allow_repeated_keys(pages.sparkSession)
-    fields = ", ".join(f"'{name}', {typed_sql(f'item.{path}', kind)}" for name, (path, kind) in VACANCY_FIELDS.items())
-    raw = pages.withColumn("items", F.explode(F.array(shaped(parse_whole("body"), ITEMS_SCHEMA, "$.items"))))
-    return raw.withColumn("items", F.expr(f"transform(items, item -> named_struct({fields}))"))
+def read_responses(pages: DataFrame) -> DataFrame:
+    """One row per item of each response, with its ``place`` from 0 and its typed fields.
 
+    A response without items gives one row without a place. It ``is_readable`` if its body is a JSON object
+    with an array of items; only the others keep their ``body``.
+    """
+    allow_repeated_keys(pages.sparkSession)
+    parsed = pages.withColumn("items", F.explode(F.array(shaped(parse_whole("body"), ITEMS_SCHEMA, "$.items"))))
+    return (
+        parsed.selectExpr("* EXCEPT (body)", "items IS NOT NULL AS is_readable", "IF(items IS NULL, body, NULL) AS body")
+        .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (place, item)")
+        .selectExpr(
+            "* EXCEPT (item)", *(f"{typed_sql(f'item.{path}', kind)} AS {name}" for name, (path, kind) in VACANCY_FIELDS.items())
+        )
+    )
 
-def read_responses(pages: DataFrame) -> DataFrame:
-    """Each response once, with its ``items``. Only unreadable responses keep their ``body``."""
-    return with_items(pages).withColumn("body", F.expr("IF(items IS NULL, body, NULL)")).dropDuplicates(["response_id"])
 
+def unreadable_responses(read: DataFrame) -> DataFrame:
+    """The responses in which :func:`read_responses` found no array of items."""
+    return read.where("NOT is_readable").select("response_id", "search_id", "page_no", "fetched_at", "body")
 
-def unreadable_responses(responses: DataFrame) -> DataFrame:
-    """The responses without a readable array of items."""
-    return responses.where("items IS NULL").drop("items")
 
+def fetched_vacancies(read: DataFrame) -> DataFrame:
+    """The vacancies that :func:`read_responses` found."""
+    return read.where("place IS NOT NULL").drop("is_readable", "body")
 
-def listed_vacancies(responses: DataFrame) -> DataFrame:
-    """The vacancies of each search in page order, numbered ``item_no`` from 0 without gaps.
 
-    Numbers come from a running total over responses, so no window ever holds a search's items.
-    """
+def numbered_by_search(fetched: DataFrame) -> DataFrame:
+    """The vacancies of distinct responses with ``item_no``, their number from 0 in the page order of their search."""
     chunk = F.expr(f"struct(page_no, response_id div {_RESPONSES_PER_CHUNK})")
-    placed = with_running_total(
-        responses.where("array_size(items) > 0"), ["search_id"], chunk, ["response_id"], "array_size(items)"
-    )
-    return placed.selectExpr("*", "posexplode(items) AS (place, item)").selectExpr(
-        "search_id", "weight_before + place AS item_no", "response_id", "fetched_at", "item.*"
-    )
+    placed = with_running_total(fetched, ["search_id"], chunk, ["response_id", "place"])
+    return placed.selectExpr("search_id", "weight_before AS item_no", "response_id", "fetched_at", *VACANCY_FIELDS)
 
 
 def as_documents(vacancies: DataFrame) -> DataFrame:
@@ -66,12 +68,6 @@ def as_documents(vacancies: DataFrame) -> DataFrame:
     )
 
 
-def fetched_vacancies(responses: DataFrame) -> DataFrame:
-    """The vacancies of all responses, each with its ``place`` in its response."""
-    items = responses.selectExpr("search_id", "response_id", "fetched_at", "posexplode(items) AS (place, item)")
-    return items.selectExpr("* EXCEPT (item)", "item.*")
-
-
 def initial_store(vacancies: DataFrame) -> DataFrame:
     """A vacancy store that holds the newest document of every id in the collections."""
     newest = greatest_per_group(with_salary(vacancies.where("id IS NOT NULL")), ["id"], ["doc_id"], _DETAILS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.json_values import constant, kind_of, typed_sql
 from shelfwatch.operators.skew import greatest_per_group
-from shelfwatch.operators.snapshot_files import with_document
+from shelfwatch.operators.snapshot_files import ALL_OBJECTS, with_document
 from shelfwatch.sources.store import quoted
 from shelfwatch.sources.workspace import materialize_counted
 
@@ -21,7 +21,6 @@ COLUMNS_PER_SHEET = 1_000
 _LEVELS_PER_PASS = 4
 
 _STARTS_AS_OBJECT = r"body RLIKE r'\A[ \t\r\n]*+\{'"
-_IS_TABLE = "array_size(array_compact(objects)) = array_size(objects)"
 _CELL = ("file_id", "row_no", "column_name")
 _CONTENT = ("kind", "text_value", "number_value", "n_children", "json_text")
 
@@ -47,7 +46,7 @@ def _with_content(cells: DataFrame, *keys: str) -> DataFrame:
 
 def _array_cells(files: DataFrame) -> DataFrame:
     rows = with_document(files.where(f"NOT {_STARTS_AS_OBJECT}")).selectExpr(
-        "file_id", f"posexplode(IF({_IS_TABLE}, objects, NULL)) AS (row_no, record)"
+        "file_id", f"posexplode(IF({ALL_OBJECTS}, objects, NULL)) AS (row_no, record)"
     )
     return _with_content(rows.selectExpr("file_id", "row_no", "explode(record) AS (column_name, value)"), *_CELL)
 
@@ -96,7 +95,7 @@ def unconvertible_files(files: DataFrame) -> DataFrame:
     """The files that give no table, with the ``reason``: 'broken' or 'not_a_table'."""
     return (
         with_document(files)
-        .where(f"document IS NULL OR NOT ({_STARTS_AS_OBJECT} OR ({_IS_TABLE}) IS TRUE)")
+        .where(f"document IS NULL OR NOT ({_STARTS_AS_OBJECT} OR ({ALL_OBJECTS}) IS TRUE)")
         .selectExpr("file_id", "folder", "file_name", "IF(document IS NULL, 'broken', 'not_a_table') AS reason")
     )
 

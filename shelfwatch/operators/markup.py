@@ -6,11 +6,13 @@ Everything after that, from selectors to fields, is done by Spark expressions on
 
 import re
 import sys
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from html.entities import html5
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -20,10 +22,8 @@ from pyspark.sql.types import StructType
 # ``texts[text_from:text_to]``. Positions count from 0.
 ELEMENT = "struct<pos: int, last: int, text_from: int, text_to: int, tag: string, attrs: map<string, string>>"
 
-_ARROW_ELEMENT = pa.struct(
-    [(name, pa.int32()) for name in ("pos", "last", "text_from", "text_to")]
-    + [("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string()))]
-)
+_POSITIONS = ("pos", "last", "text_from", "text_to")
+_PAGES_AT_A_TIME = 200
 
 # Elements that never have content: HTML's void elements, and the two whose content is code.
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr script style".split())
@@ -59,47 +59,69 @@ def _read_tag(markup: str) -> tuple[int, str | None, list | None]:
     return _EMPTY if is_empty else _START, tag, list(attrs.items())
 
 
-def _read_page(html: str, known_tags: dict) -> tuple[list[tuple], list[str]]:
-    """An end tag closes the nearest open element of its name and all inside it; nothing else closes one."""
-    elements, texts, unclosed, open_count = [], [], [], Counter()
+class _KnownTags(dict):
+    """Each distinct piece of markup is read once, into its kind, its tag and its number in ``start_tags``."""
+
+    def __init__(self):
+        self.start_tags = []
+
+    def __missing__(self, markup: str) -> tuple[int, str | None, int]:
+        kind, tag, attrs = _read_tag(markup)
+        self[markup] = known = kind, tag, len(self.start_tags)
+        self.start_tags.append((tag, attrs))
+        return known
 
-    def close_innermost() -> str:
-        pos, _, text_from, _, tag, attrs = unclosed.pop()
-        elements[pos] = (pos, len(elements) - 1, text_from, len(texts), tag, attrs)
-        open_count[tag] -= 1
-        return tag
 
+def _read_page(html: str, known_tags: _KnownTags) -> tuple[list[list[int]], list[str]]:
+    """A page's elements, as their positions and the number of their start tag, and its texts.
+
+    An end tag closes the nearest open element of its name and all inside it; nothing else closes one.
+    """
+    elements, texts, unclosed, open_count = [], [], [], defaultdict(int)
     pieces = iter([*_MARKUP.split(html), ""])
     for text, markup in zip(pieces, pieces, strict=True):
         if text:
-            texts.append(unescape(text))
-        kind, tag, attrs = known_tags.get(markup) or known_tags.setdefault(markup, _read_tag(markup))
+            texts.append(unescape(text) if "&" in text else text)
+        kind, tag, number = known_tags[markup]
         if kind >= _START:
             pos, at_text = len(elements), len(texts)
-            elements.append((pos, pos, at_text, at_text, tag, attrs))
+            elements.append(element := [pos, pos, at_text, at_text, number])
             if kind == _START:
-                unclosed.append(elements[pos])
+                unclosed.append((tag, element))
                 open_count[tag] += 1
         elif kind == _END and open_count[tag]:
-            while close_innermost() != tag:
-                pass
-    while unclosed:
-        close_innermost()
+            closed = None
+            while closed != tag:
+                closed, element = unclosed.pop()
+                element[1], element[3] = len(elements) - 1, len(texts)
+                open_count[closed] -= 1
+    for _, element in unclosed:
+        element[1], element[3] = len(elements) - 1, len(texts)
     return elements, texts
 
 
+def _read_pages(pages: pa.RecordBatch) -> pa.RecordBatch:
+    known_tags, numbers, ends, texts = _KnownTags(), [], [0], []
+    for html in pages["html"].to_pylist():
+        own_elements, own_texts = _read_page(html or "", known_tags)
+        numbers.extend(chain.from_iterable(own_elements))
+        ends.append(ends[-1] + len(own_elements))
+        texts.append(own_texts)
+    *positions, tag_numbers = np.array(numbers, np.int32).reshape(-1, len(_POSITIONS) + 1).T
+    start_tag = pa.struct({"tag": pa.string(), "attrs": pa.map_(pa.string(), pa.string())})
+    described = pa.array(known_tags.start_tags, start_tag).take(tag_numbers).flatten()
+    elements = pa.StructArray.from_arrays([*positions, *described], [*_POSITIONS, "tag", "attrs"])
+    return (
+        pages.drop_columns("html")
+        .append_column("elements", pa.ListArray.from_arrays(ends, elements))
+        .append_column("texts", pa.array(texts, pa.list_(pa.string())))
+    )
+
+
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages_at_a_time = 100
     for batch in batches:
-        known_tags = {}
-        for start in range(0, batch.num_rows, pages_at_a_time):
-            pages = batch.slice(start, pages_at_a_time)
-            elements, texts = zip(*(_read_page(html or "", known_tags) for html in pages["html"].to_pylist()), strict=True)
-            yield (
-                pages.drop_columns("html")
-                .append_column("elements", pa.array(elements, pa.list_(_ARROW_ELEMENT)))
-                .append_column("texts", pa.array(texts, pa.list_(pa.string())))
-            )
+        for start in range(0, batch.num_rows, _PAGES_AT_A_TIME):
+            yield _read_pages(batch.slice(start, _PAGES_AT_A_TIME))
 
 
 def read_markup(pages: DataFrame) -> DataFrame:

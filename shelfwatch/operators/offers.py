@@ -1,25 +1,32 @@
 """Following offers from crawl to crawl: current state, price history, daily changes and price checks.
 
-A promoted offer can fill a large part of every crawl. So repeats are folded by aggregation before
-anything is ordered, and an offer's timeline is worked on an hour at a time.
+An ordinary offer's timeline is one window. A promoted offer can fill a large part of every crawl,
+so its repeats are folded by aggregation first, and its timeline is worked on an hour at a time.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import MIDDLE, SegmentRules
-from shelfwatch.functions.times import HOUR, period_of, utc_day
+from shelfwatch.functions.times import DAY, HOUR, period_of, utc_day
 from shelfwatch.operators.listings import IS_SIGHTING, OFFER, priced, priced_sightings, with_amount
 from shelfwatch.operators.periods import compare_periods
 from shelfwatch.operators.segments import classify, segment_by_price
-from shelfwatch.operators.skew import find_hot_keys, greatest_per_group, salted_join, values_at_ranks, with_greatest_before
+from shelfwatch.operators.skew import (
+    find_hot_keys,
+    greatest_per_group,
+    salted_join,
+    values_at_ranks,
+    with_greatest_before,
+    with_hot_keys_apart,
+)
 
 OUTLIER_FACTOR = 10
 MIN_SIGHTINGS_FOR_USUAL_PRICE = 3
-DISCOUNT_LOOKBACK_HOURS = 14 * 24
+DISCOUNT_LOOKBACK = 14 * DAY
 
-_BY_OFFER = "PARTITION BY img_url, platform"
-_BY_OFFER_HOUR = f"{_BY_OFFER}, hour"
+_HASHED_OFFER = ("key_hash", *OFFER)
+_BY_OFFER = f"PARTITION BY {', '.join(_HASHED_OFFER)}"
 
 
 def merge_sightings(state: DataFrame, listings: DataFrame, rules: SegmentRules) -> DataFrame:
@@ -36,44 +43,46 @@ def merge_sightings(state: DataFrame, listings: DataFrame, rules: SegmentRules)
     )
 
 
-def _price_points(listings: DataFrame) -> DataFrame:
+def _price_points(sightings: DataFrame) -> DataFrame:
     """One amount per offer and crawl time: that of the last listing loaded."""
-    return priced_sightings(listings).groupBy(*OFFER, "snapshot_ts").agg(F.expr("max_by(amount, listing_id) AS amount"))
+    return sightings.groupBy(*_HASHED_OFFER, "snapshot_ts").agg(F.expr("max_by(amount, listing_id) AS amount"))
 
 
-def price_history(listings: DataFrame) -> DataFrame:
-    """The periods during which each offer kept one price; the last one is open."""
-    in_hour = f"OVER ({_BY_OFFER_HOUR} ORDER BY snapshot_ts)"
-    hourly_runs = (
-        _price_points(listings)
-        .withColumn("hour", period_of("snapshot_ts", HOUR))
-        .selectExpr(
+def _runs(points: DataFrame, partition: str) -> DataFrame:
+    """The runs of equal amounts within each window partition."""
+    in_order = f"OVER ({partition} ORDER BY snapshot_ts)"
+    return (
+        points.selectExpr(
             "*",
-            f"lag(amount) {in_hour} AS previous_amount",
-            f"count(*) OVER ({_BY_OFFER_HOUR}) - row_number() {in_hour} + 1 AS n_left",
+            f"lag(amount) {in_order} AS previous_amount",
+            f"""count(*) OVER ({partition} ORDER BY snapshot_ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+                - row_number() {in_order} + 1 AS n_left""",
         )
         .where("NOT amount <=> previous_amount")
         .selectExpr(
-            *OFFER,
+            *_HASHED_OFFER,
             "snapshot_ts AS valid_from",
-            f"lead(snapshot_ts) {in_hour} AS valid_to",
+            f"lead(snapshot_ts) {in_order} AS valid_to",
             "amount",
             "previous_amount",
-            f"n_left - lead(n_left, 1, 0) {in_hour} AS n_snapshots",
+            f"n_left - lead(n_left, 1, 0) {in_order} AS n_snapshots",
         )
     )
-    # Only an hour's first and last run can continue in another hour.
+
+
+def _join_hourly_runs(runs: DataFrame) -> DataFrame:
+    """Join up runs that go on across hours. Only an hour's first and last run can, so only those are gathered."""
     at_edge = "previous_amount IS NULL OR valid_to IS NULL"
-    in_offer = f"{_BY_OFFER} ORDER BY valid_from"
-    joined_runs = (
-        hourly_runs.where(at_edge)
+    in_order = f"{_BY_OFFER} ORDER BY valid_from"
+    joined = (
+        runs.where(at_edge)
         .selectExpr(
             "* EXCEPT (previous_amount, valid_to)",
-            f"coalesce(previous_amount, lag(amount) OVER ({in_offer})) AS previous_amount",
-            f"coalesce(valid_to, lead(valid_from) OVER ({in_offer})) AS valid_to",
+            f"coalesce(previous_amount, lag(amount) OVER ({in_order})) AS previous_amount",
+            f"coalesce(valid_to, lead(valid_from) OVER ({in_order})) AS valid_to",
         )
-        .selectExpr("*", f"count_if(NOT amount <=> previous_amount) OVER ({in_offer} ROWS UNBOUNDED PRECEDING) AS run")
-        .groupBy(*OFFER, "run")
+        .selectExpr("*", f"count_if(NOT amount <=> previous_amount) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run")
+        .groupBy(*_HASHED_OFFER, "run")
         .agg(
             F.expr("min(valid_from) AS valid_from"),
             F.expr("max_by(valid_to, valid_from) AS valid_to"),
@@ -82,16 +91,32 @@ def price_history(listings: DataFrame) -> DataFrame:
             F.expr("sum(n_snapshots) AS n_snapshots"),
         )
     )
-    return hourly_runs.where(f"NOT ({at_edge})").unionByName(joined_runs.drop("run"))
+    return runs.where(f"NOT ({at_edge})").unionByName(joined.drop("run"))
+
+
+def price_history(listings: DataFrame) -> DataFrame:
+    """The periods during which each offer kept one price; the last one is open."""
+
+    def periods(sightings: DataFrame, hour: Column | None) -> DataFrame:
+        points = _price_points(sightings)
+        if hour is None:
+            return _runs(points, _BY_OFFER)
+        return _join_hourly_runs(_runs(points.withColumn("hour", hour), f"{_BY_OFFER}, hour"))
+
+    return with_hot_keys_apart(priced_sightings(listings), OFFER, period_of("snapshot_ts", HOUR), periods).drop("key_hash")
 
 
 def segment_transitions(listings: DataFrame, rules: SegmentRules) -> DataFrame:
     """How often, and by what mean price ratio, offers move from one segment to another between crawls."""
-    points = _price_points(listings).selectExpr("*", "struct(snapshot_ts, amount) AS point")
-    steps = with_greatest_before(points, OFFER, period_of("snapshot_ts", HOUR), ["snapshot_ts"], "point")
+
+    def steps(sightings: DataFrame, hour: Column | None) -> DataFrame:
+        points = _price_points(sightings).selectExpr("*", "struct(snapshot_ts, amount) AS point")
+        linked = with_greatest_before(points, _HASHED_OFFER, hour, ["snapshot_ts"], "point")
+        return linked.selectExpr(*OFFER, "amount", "greatest_before.amount AS previous_amount")
+
     ends = {"from_segment": "previous_amount", "to_segment": "amount"}
     return (
-        steps.withColumn("previous_amount", F.expr("greatest_before.amount"))
+        with_hot_keys_apart(priced_sightings(listings), OFFER, period_of("snapshot_ts", HOUR), steps)
         .where("amount <> previous_amount")
         .withColumns({end: F.coalesce(segment_by_price(rules, amount), F.lit(MIDDLE)) for end, amount in ends.items()})
         .where("from_segment <> to_segment")
@@ -140,11 +165,12 @@ def _with_usual_amount(rows: DataFrame) -> DataFrame:
     hot = find_hot_keys(rows, OFFER)
     ordinary = (
         (rows if hot is None else rows.where(~hot.is_hot))
+        .withColumn("key_hash", F.xxhash64(*OFFER))
         .selectExpr(
             "*", f"row_number() OVER ({_BY_OFFER} ORDER BY amount) AS place", f"count(*) OVER ({_BY_OFFER}) AS n_values"
         )
         .selectExpr(
-            "* EXCEPT (place)", f"max(IF(place = (n_values + 1) div 2, amount, NULL)) OVER ({_BY_OFFER}) AS usual_amount"
+            "* EXCEPT (key_hash, place)", f"max(IF(place = (n_values + 1) div 2, amount, NULL)) OVER ({_BY_OFFER}) AS usual_amount"
         )
     )
     if hot is None:
@@ -168,60 +194,55 @@ def price_outliers(listings: DataFrame) -> DataFrame:
     )
 
 
-def _highest_before(points: DataFrame) -> DataFrame:
-    """For each ``claimed`` point of an offer's timeline, the highest amount in the look-back before it.
+def _highest_before(sightings: DataFrame, period: int) -> DataFrame:
+    """Each sighting's ``claim``, if it has one, with the offer's highest amount in the look-back before it.
 
-    The look-back is the earlier part of the point's own hour, the whole hours before that, and the later
-    part of the hour in which it starts. Every point is therefore entered twice: where it is ``recent``,
-    and one look-back later, where it is ``expiring``.
+    With time cut into periods, a look-back is the earlier part of the sighting's own period, some whole
+    periods, and the later part of the period in which it starts. So every sighting is entered twice:
+    where it is ``recent``, and one look-back later, where it is ``expiring``. Running maxima then do in
+    linear time what a sliding window does in quadratic time.
     """
-    entries = (
-        points.withColumns({"hour": period_of("snapshot_ts", HOUR), "moment": F.expr(f"pmod(unix_micros(snapshot_ts), {HOUR})")})
-        .selectExpr(
-            *OFFER,
-            "moment",
-            f"""stack(2, hour, IF(claimed, snapshot_ts, NULL), amount, NULL,
-                         hour + {DISCOUNT_LOOKBACK_HOURS}, NULL, NULL, amount) AS (hour, snapshot_ts, recent, expiring)""",
-        )
+    steps = DISCOUNT_LOOKBACK // period
+    placed = sightings.withColumn("period", period_of("snapshot_ts", period))
+    entries = placed.selectExpr(
+        *_HASHED_OFFER,
+        f"pmod(unix_micros(snapshot_ts), {period}) AS moment",
+        f"stack(2, period, claim, amount, NULL, period + {steps}, NULL, NULL, amount) AS (period, claim, recent, expiring)",
     )
-    part_hours = entries.selectExpr(
-        *OFFER,
-        "hour",
-        "snapshot_ts",
-        f"""greatest(
-            max(recent) OVER ({_BY_OFFER_HOUR} ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-            max(expiring) OVER ({_BY_OFFER_HOUR} ORDER BY moment DESC)) AS in_part_hours""",
-    ).where("snapshot_ts IS NOT NULL")
-    whole_hours = (
-        points.groupBy(*OFFER, period_of("snapshot_ts", HOUR).alias("hour"))
-        .agg(F.expr("max(amount) AS amount"), F.expr("bool_or(claimed) AS claimed"))
-        .selectExpr(
-            "* EXCEPT (amount)",
-            f"""max(amount) OVER ({_BY_OFFER} ORDER BY hour
-                RANGE BETWEEN {DISCOUNT_LOOKBACK_HOURS - 1} PRECEDING AND 1 PRECEDING) AS in_whole_hours""",
+    maxima = [
+        f"max(recent) OVER ({_BY_OFFER}, period ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        f"max(expiring) OVER ({_BY_OFFER}, period ORDER BY moment DESC)",
+    ]
+    if steps > 1:
+        between = f"OVER ({_BY_OFFER} ORDER BY period RANGE BETWEEN {steps - 1} PRECEDING AND 1 PRECEDING)"
+        whole_periods = (
+            placed.groupBy(*_HASHED_OFFER, "period")
+            .agg(F.expr("max(amount) AS amount"), F.expr("count(claim) AS n_claims"))
+            .selectExpr("* EXCEPT (amount)", f"max(amount) {between} AS in_whole_periods")
         )
-        .where("claimed")
-    )
-    return part_hours.join(whole_hours, [*OFFER, "hour"]).selectExpr(
-        *OFFER, "snapshot_ts", "greatest(in_part_hours, in_whole_hours) AS highest_before"
+        entries = entries.join(whole_periods.where("n_claims > 0"), [*_HASHED_OFFER, "period"])
+        maxima.append("in_whole_periods")
+    return entries.selectExpr(*OFFER, "claim", f"greatest({', '.join(maxima)}) AS highest_before").where("claim IS NOT NULL")
+
+
+def _claims_with_history(sightings: DataFrame, hour: Column | None) -> DataFrame:
+    claimed, claim = "price > 0 AND old_price > price", ("listing_id", "price", "old_price")
+    if hour is None:
+        marked = sightings.selectExpr(
+            "*", f"IF({claimed}, struct({', '.join(claim)}), NULL) AS claim", f"bool_or({claimed}) OVER ({_BY_OFFER}) AS ever"
+        )
+        return _highest_before(marked.where("ever"), DISCOUNT_LOOKBACK).select("claim.*", "highest_before")
+    # The claims of one crawl are answered together, and told apart again afterwards.
+    crawls = sightings.groupBy(*_HASHED_OFFER, "snapshot_ts").agg(
+        F.expr("max(amount) AS amount"), F.expr(f"IF(bool_or({claimed}), snapshot_ts, NULL) AS claim")
     )
+    history = _highest_before(crawls, HOUR).withColumnRenamed("claim", "snapshot_ts")
+    return salted_join(sightings.where(claimed), history, [*OFFER, "snapshot_ts"], "listing_id").select(*claim, "highest_before")
 
 
 def check_claimed_discounts(listings: DataFrame) -> DataFrame:
     """Whether each crossed-out old price was really asked for the offer in the two weeks before."""
-    claims_discount = "price > 0 AND old_price > price"
-    points = (
-        priced_sightings(listings)
-        .groupBy(*OFFER, "snapshot_ts")
-        .agg(F.expr("max(amount) AS amount"), F.expr(f"bool_or({claims_discount}) AS claimed"))
-    )
-    claims = listings.where(IS_SIGHTING).where(claims_discount)
-    history = _highest_before(points.join(claims.select(*OFFER).distinct(), list(OFFER), "left_semi"))
-    return salted_join(claims, history, [*OFFER, "snapshot_ts"], "listing_id").selectExpr(
-        "listing_id",
-        "price",
-        "old_price",
-        "highest_before",
-        """CASE WHEN highest_before IS NULL THEN 'no_history'
-                WHEN highest_before >= old_price THEN 'confirmed' ELSE 'unconfirmed' END AS verdict""",
-    )
+    claims = with_hot_keys_apart(priced_sightings(listings), OFFER, period_of("snapshot_ts", HOUR), _claims_with_history)
+    verdict = """CASE WHEN highest_before IS NULL THEN 'no_history'
+                      WHEN highest_before >= old_price THEN 'confirmed' ELSE 'unconfirmed' END"""
+    return claims.withColumn("verdict", F.expr(verdict))

@@ -6,7 +6,7 @@ the whole group.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -50,6 +50,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id:
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_hot_keys_apart(
+    rows: DataFrame, keys: Sequence[str], chunk: Column, work: Callable[[DataFrame, Column | None], DataFrame]
+) -> DataFrame:
+    """Apply ``work`` to the ordinary groups whole, with a single shuffle, and to hot groups in chunks.
+
+    ``work`` gets rows and either ``chunk`` or None. The rows carry ``key_hash``, which its groupings and
+    windows should start with: that reuses the shuffle, and Spark sorts fast by a leading number.
+    """
+    hot, hashed = find_hot_keys(rows, keys), rows.withColumn("key_hash", F.xxhash64(*keys))
+    if hot is None:
+        return work(hashed.repartition("key_hash"), None)
+    return work(hashed.where(~hot.is_hot).repartition("key_hash"), None).unionByName(work(hashed.where(hot.is_hot), chunk))
+
+
 def greatest_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], aggregates: Sequence[str] = ()
 ) -> DataFrame:
@@ -69,6 +83,19 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return rows.withColumn("place", place).where(f"place <= {count}")
 
 
+def _earlier(partition: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_chunk_context(rows: DataFrame, keys: Sequence[str], summary: Column, context: Mapping[str, Column]) -> DataFrame:
+    """Add ``context`` to rows with a ``_chunk``: windows over one row per chunk, which holds its ``_summary``."""
+    columns = [*keys, "_chunk"]
+    chunks = rows.groupBy(*columns).agg(summary.alias("_summary")).withColumns(dict(context))
+    lookup = chunks.selectExpr(*(f"{column} AS _of_{column}" for column in columns), *context)
+    same_chunk = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in columns))
+    return rows.join(lookup, same_chunk).selectExpr(*rows.columns, *context)
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[ColumnOrName], weight: str = "1"
 ) -> DataFrame:
@@ -76,24 +103,33 @@ def with_running_total(
 
     ``order`` must be unique within a group, and ``chunk`` must never decrease along it.
     """
-    chunked = rows.withColumns(
-        {"_chunk": F.struct(F.struct(*keys).alias("keys"), chunk.alias("number")), "_weight": F.expr(weight)}
-    )
-    offsets = (
-        chunked.groupBy("_chunk")
-        .agg(F.expr("sum(_weight) AS weight"))
-        .selectExpr(
-            "_chunk",
-            "sum(weight) OVER (PARTITION BY _chunk.keys ORDER BY _chunk.number ROWS UNBOUNDED PRECEDING) - weight"
-            " AS _offset",
-            "sum(weight) OVER (PARTITION BY _chunk.keys) AS group_weight",
-        )
+    total = F.expr(f"sum({weight})")
+    context = {
+        "_offset": F.sum("_summary").over(_earlier(keys, ["_chunk"])),
+        "group_weight": F.sum("_summary").over(Window.partitionBy(*keys)),
+    }
+    return (
+        _with_chunk_context(rows.withColumn("_chunk", chunk), keys, total, context)
+        .withColumn("_in_chunk", total.over(_earlier(["_chunk", *keys], order)))
+        .selectExpr(*rows.columns, "group_weight", "coalesce(_offset, 0) + coalesce(_in_chunk, 0) AS weight_before")
     )
-    so_far = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def with_greatest_before(
+    rows: DataFrame, keys: Sequence[str], chunk: Column | None, order: Sequence[str], value: str
+) -> DataFrame:
+    """Add ``greatest_before``, the greatest ``value`` among the group's earlier rows; null for its first.
+
+    ``order`` must be unique within a group, and ``chunk``, if any, must never decrease along it. For a
+    struct that starts with the ``order`` columns this is the value of the row before.
+    """
+    if chunk is None:
+        return rows.withColumn("greatest_before", F.max(value).over(_earlier(keys, order)))
+    context = {"_carried": F.max("_summary").over(_earlier(keys, ["_chunk"]))}
     return (
-        chunked.join(offsets, "_chunk")
-        .withColumn("weight_before", F.expr("_offset - _weight") + F.sum("_weight").over(so_far))
-        .drop("_chunk", "_weight", "_offset")
+        _with_chunk_context(rows.withColumn("_chunk", chunk), keys, F.max(value), context)
+        .withColumn("greatest_before", F.greatest("_carried", F.max(value).over(_earlier(["_chunk", *keys], order))))
+        .drop("_chunk", "_carried")
     )
 
 
@@ -120,28 +156,3 @@ def values_at_ranks(
     picks = [f"max(IF(_repeats > 0 AND weight_before < {rank}, {value}, NULL)) AS {name}" for name, rank in ranks.items()]
     groups = placed.withColumnRenamed("group_weight", "n_values").groupBy(*keys, "n_values")
     return groups.agg(*map(F.expr, picks), *(F.expr(f"sum({name}) AS {name}") for name in sums))
-
-
-def with_greatest_before(rows: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[str], value: str) -> DataFrame:
-    """Add ``greatest_before``, the greatest never-null ``value`` among the group's earlier rows; null for its first.
-
-    ``order`` must be unique within a group, and ``chunk`` must never decrease along it. For a struct
-    that starts with the ``order`` columns this is the value of the row before.
-    """
-
-    def earlier(*partition: ColumnOrName) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-    local = rows.withColumn("_chunk", chunk).withColumns(
-        {
-            "_in_chunk": F.max(value).over(earlier(*keys, "_chunk")),
-            "_is_last": F.isnull(F.lead(value).over(Window.partitionBy(*keys, "_chunk").orderBy(*order))),
-        }
-    )
-    # A chunk's last row stands for it in the window over the whole group, and then answers for the others.
-    lasts = local.where("_is_last").withColumn("_carried", F.max(F.greatest("_in_chunk", value)).over(earlier(*keys)))
-    carried = lasts.where("_in_chunk IS NOT NULL").select(*keys, "_chunk", "_carried")
-    others = local.where("NOT _is_last").join(carried, [*keys, "_chunk"])
-    return lasts.unionByName(others).selectExpr(
-        "* EXCEPT (_chunk, _in_chunk, _is_last, _carried)", "greatest(_in_chunk, _carried) AS greatest_before"
-    )

@@ -51,8 +51,9 @@ IMAGE_KEYS = ("img_url", "img", "img-ref")
 LOADED = "loaded"
 UNREADABLE = ("corrupt", "not_list", "bad_record")
 
+ALL_OBJECTS = "forall(objects, element -> element IS NOT NULL)"
+
 _FILE = ("file_id", "folder", "file_name", "landed_at")
-_ALL_OBJECTS = "array_size(array_compact(objects)) = array_size(objects)"
 
 _PLATFORM = "CASE {} END".format(
     " ".join(f"WHEN folder IN ('{top}', '{top}/res') THEN '{platform}'" for top, platform in FOLDER_PLATFORMS.items())
@@ -63,12 +64,12 @@ _REASON_TO_SKIP = f"""CASE
     WHEN {" OR ".join(f"contains(file_name, '{mark}')" for mark in OUTPUT_MARKS)} THEN 'excluded_name' END"""
 
 
-def _typed_records() -> str:
-    """SQL that reads every JSON object in ``objects`` with the fields of all sites, since sites share folders."""
+def _record_fields() -> dict[str, str]:
+    """SQL that reads the JSON object in ``record``, for the fields of all sites, since sites share folders."""
     types = {key: data_type for schema in RECORD_SCHEMAS.values() for key, data_type in schema.items()}
     values = {key: typed_sql(f"record['{key}']", data_type) for key, data_type in types.items()}
     values["img_url"] = f"coalesce({', '.join(values.pop(key) for key in IMAGE_KEYS)})"
-    return "transform(objects, record -> named_struct({}))".format(", ".join(f"'{k}', {v}" for k, v in values.items()))
+    return values
 
 
 def with_document(files: DataFrame, body: str = "body") -> DataFrame:
@@ -79,35 +80,34 @@ def with_document(files: DataFrame, body: str = "body") -> DataFrame:
     return parsed.withColumn("objects", F.explode(F.array(shaped("document", "array<map<string, variant>>"))))
 
 
-def read_files(files: DataFrame) -> DataFrame:
-    """Every file with its ``status`` and, if that is 'loaded', its ``platform`` and typed ``records``.
-
-    Only unreadable files keep their ``body``, for the quarantine. Skipped files are never parsed.
-    """
+def with_status(files: DataFrame) -> DataFrame:
+    """Add ``status``, 'loaded' or the first reason not to load the file, and ``n_records``. Skipped files aren't parsed."""
     named = files.selectExpr("*", f"{_REASON_TO_SKIP} AS skipped").selectExpr("*", "IF(skipped IS NULL, body, NULL) AS text")
     status = f"""CASE WHEN skipped IS NOT NULL THEN skipped
                       WHEN document IS NULL THEN 'corrupt'
                       WHEN objects IS NULL THEN 'not_list'
-                      WHEN NOT {_ALL_OBJECTS} THEN 'bad_record'
+                      WHEN NOT {ALL_OBJECTS} THEN 'bad_record'
                       ELSE '{LOADED}' END AS status"""
+    judged = with_document(named, "text").selectExpr("* EXCEPT (skipped, text, document)", status)
+    return judged.selectExpr("*", f"bigint(IF(status = '{LOADED}', array_size(objects), 0)) AS n_records")
+
+
+def read_files(files: DataFrame) -> DataFrame:
+    """One row per loaded record, with ``record_no`` from 0, ``platform`` and typed fields, and one per file without any.
+
+    Only unreadable files keep their ``body``, for the quarantine.
+    """
     return (
-        with_document(named, "text")
-        .selectExpr("*", status)
-        .selectExpr(
-            *_FILE,
-            "status",
-            f"{_PLATFORM} AS platform",
-            f"bigint(IF(status = '{LOADED}', array_size(objects), 0)) AS n_records",
-            f"IF(status = '{LOADED}', {_typed_records()}, NULL) AS records",
-            f"IF(status IN {UNREADABLE}, body, NULL) AS body",
-        )
+        with_status(files)
+        .selectExpr(*_FILE, "status", "objects", f"{_PLATFORM} AS platform", f"IF(status IN {UNREADABLE}, body, NULL) AS body")
+        .selectExpr("* EXCEPT (objects)", f"posexplode_outer(IF(status = '{LOADED}', objects, NULL)) AS (record_no, record)")
+        .selectExpr("* EXCEPT (record)", *(f"{value} AS {name}" for name, value in _record_fields().items()))
     )
 
 
 def loaded_records(read: DataFrame) -> DataFrame:
-    """One row per record of the files that :func:`read_files` loaded, numbered ``record_no`` from 0."""
-    records = read.selectExpr("file_id", "landed_at", "platform", "posexplode_outer(records) AS (record_no, record)")
-    return records.where("record_no IS NOT NULL").select("file_id", "record_no", "landed_at", "platform", "record.*")
+    """The records that :func:`read_files` found."""
+    return read.where("record_no IS NOT NULL").selectExpr("file_id", "record_no", "landed_at", "platform", *_record_fields())
 
 
 def unreadable_files(read: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def key_census(files: DataFrame) -> DataFrame:
     # Every record also gives one entry without a key. Those count the folder's records in the same pass.
     entries = (
         with_document(files)
-        .selectExpr("folder", "file_id", "landed_at", f"explode(IF({_ALL_OBJECTS}, objects, NULL)) AS record")
+        .selectExpr("folder", "file_id", "landed_at", f"explode(IF({ALL_OBJECTS}, objects, NULL)) AS record")
         .selectExpr("folder", "file_id", "landed_at", "inline(array_append(map_entries(record), NULL))")
     )
     per_file = entries.groupBy(

@@ -26,7 +26,7 @@ TRAINING_SET_SCHEMA = "platform string, name string, price bigint, segment strin
 def _parse_once(files: DataFrame) -> tuple[DataFrame, int]:
     """The files as :func:`read_files` gives them, kept for several outputs, and how many records they hold."""
     tally = Observation()
-    counts = F.expr("coalesce(sum(n_records), 0) AS records"), F.expr(f"count_if(status IN {UNREADABLE}) AS unreadable")
+    counts = F.expr("count(record_no) AS records"), F.expr(f"count_if(status IN {UNREADABLE}) AS unreadable")
     read = materialize(read_files(files).observe(tally, *counts))
     log.info("Loaded %(records)d records; skipped %(unreadable)d unreadable files.", tally.get)
     return read, tally.get["records"]

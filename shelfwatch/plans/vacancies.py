@@ -15,8 +15,8 @@ STORE_SCHEMA = """
 
 def collect_searches(pages: DataFrame, output: str) -> DataFrame:
     """Write each search's vacancies as a JSON snapshot and unreadable responses to a table. Returns the vacancies."""
-    spark, responses = pages.sparkSession, materialize(job_board.read_responses(pages))
-    vacancies = job_board.listed_vacancies(responses)
+    spark, responses = pages.sparkSession, materialize(job_board.read_responses(pages.dropDuplicates(["response_id"])))
+    vacancies = job_board.numbered_by_search(job_board.fetched_vacancies(responses))
     together(
         spark,
         lambda: write_snapshot(job_board.as_documents(vacancies), output, "vacancies"),
@@ -36,7 +36,7 @@ def seed_store(vacancies: DataFrame, output: str) -> None:
 def merge_pages(pages: DataFrame, output: str) -> DataFrame:
     """Merge fetched responses into the vacancy store and return it; vacancies without an id are set aside."""
     spark, store = pages.sparkSession, Table(pages.sparkSession, f"{output}/store")
-    fetched = materialize(job_board.fetched_vacancies(job_board.with_items(pages)))
+    fetched = materialize(job_board.fetched_vacancies(job_board.read_responses(pages)))
     tables = {
         "store": job_board.merge_fetched(store.latest(STORE_SCHEMA), fetched),
         "fetched_without_id": fetched.where("id IS NULL").distinct(),

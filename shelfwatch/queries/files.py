@@ -15,7 +15,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain for every file whether the loader takes it and, if not, why."""
-    return snapshot_files.read_files(_files(spark, data_dir)).select("file_id", "folder", "status", "n_records")
+    return snapshot_files.with_status(_files(spark, data_dir)).select("file_id", "folder", "status", "n_records")
 
 
 def load_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:

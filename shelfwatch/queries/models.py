@@ -25,7 +25,7 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_examples(spread(_labeled(spark, data_dir))).select("label_id", features.terms_of().alias("terms"))
+    return usable_examples(spread(_labeled(spark, data_dir))).select("label_id", features.title_terms().alias("terms"))
 
 
 def _keyword_rules(spark: SparkSession, data_dir: str) -> SegmentRules:

@@ -1,6 +1,6 @@
 """Streaming jobs on loaded listings. Deliveries must land in the order of ``loaded_at``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +9,7 @@ from shelfwatch.functions.times import HOUR, period_of, utc_day
 from shelfwatch.ml.segment_model import SegmentModel, score
 from shelfwatch.operators.listings import OFFER, priced_sightings, with_amount
 from shelfwatch.operators.segments import classify
-from shelfwatch.operators.skew import greatest_per_group, with_greatest_before
+from shelfwatch.operators.skew import greatest_per_group, with_greatest_before, with_hot_keys_apart
 from shelfwatch.streaming.landing import Stream
 
 MAX_DELAY_HOURS = 24
@@ -85,16 +85,21 @@ def first_arrivals(stream: Stream) -> DataFrame:
     return stream.table("first_arrivals").appended(FIRST_ARRIVAL_SCHEMA)
 
 
-def price_drops(arrivals: DataFrame) -> DataFrame:
-    """The rows that are newer than all of their offer that arrived before, and enough cheaper than the newest of those."""
-    # Of one crawl's rows for an offer only the first to arrive can count.
+def _with_newest_before(arrivals: DataFrame, hour: Column | None) -> DataFrame:
+    """Each crawl's first row for an offer, with the time and amount of the newest crawl that arrived before it."""
+    offer = ["key_hash", *OFFER]
     firsts = (
-        arrivals.groupBy("snapshot_ts", *OFFER)
+        arrivals.groupBy(*offer, "snapshot_ts")
         .agg(F.expr("min(struct(loaded_at, listing_id, amount)) AS first"))
-        .selectExpr(*OFFER, "snapshot_ts", "first.*", "struct(snapshot_ts, first.amount) AS seen")
+        .selectExpr(*offer, "snapshot_ts", "first.*", "struct(snapshot_ts, first.amount) AS seen")
     )
+    return with_greatest_before(firsts, offer, hour, ["loaded_at", "listing_id"], "seen")
+
+
+def price_drops(arrivals: DataFrame) -> DataFrame:
+    """The rows that are newer than all of their offer that arrived before, and enough cheaper than the newest of those."""
     return (
-        with_greatest_before(firsts, OFFER, period_of("loaded_at", HOUR), ["loaded_at", "listing_id"], "seen")
+        with_hot_keys_apart(arrivals, OFFER, period_of("loaded_at", HOUR), _with_newest_before)
         .where("snapshot_ts > greatest_before.snapshot_ts")
         .where(f"100BD * amount <= {100 - MIN_DROP_PERCENT}BD * greatest_before.amount")
         .selectExpr("listing_id", *OFFER, "snapshot_ts", "amount", "greatest_before.amount AS previous_amount")

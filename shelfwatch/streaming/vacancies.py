@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.times import utc_day
-from shelfwatch.operators.job_board import fetched_vacancies, with_items
+from shelfwatch.operators.job_board import fetched_vacancies, read_responses
 from shelfwatch.operators.salaries import in_bands
 from shelfwatch.streaming.landing import Stream
 
@@ -28,13 +28,10 @@ def start_band_counts(stream: Stream) -> list[StreamingQuery]:
 
     def write(batch: DataFrame, label: str) -> None:
         # Copies of a response collapse before the shuffle; a stateful dropDuplicates would send all to one task.
-        memberships = in_bands(fetched_vacancies(with_items(batch))).select(
-            "response_id", "place", utc_day("fetched_at").alias("fetch_day"), "band_min"
-        )
-        known = seen.appended(SEEN_SCHEMA)
-        fresh = memberships.distinct().join(known, "response_id", "left_anti")
+        fresh = batch.dropDuplicates(["response_id"]).join(seen.appended(SEEN_SCHEMA), "response_id", "left_anti")
         totals = (
-            fresh.selectExpr("fetch_day", "band_min", "1L AS n_vacancies")
+            in_bands(fetched_vacancies(read_responses(fresh)))
+            .select(utc_day("fetched_at").alias("fetch_day"), "band_min", F.expr("1L AS n_vacancies"))
             .union(daily_bands(stream))
             .groupBy("fetch_day", "band_min")
             .agg(F.expr("sum(n_vacancies) AS n_vacancies"))
