@@ -10,9 +10,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.config.rules import SegmentRules
 from shelfwatch.functions.printed import floor_area
+from shelfwatch.functions.text import digest, or_empty
 from shelfwatch.ml.features import fit_vocabulary, with_term_counts, words_sql
 from shelfwatch.operators.listings import PROPERTY_PLATFORM, with_amount
+from shelfwatch.operators.segments import classify, segment_by_price
+from shelfwatch.operators.skew import salted_join
 from shelfwatch.sources.workspace import materialize_counted
 
 VOCABULARY_SIZE = 1_000
@@ -21,6 +25,7 @@ AREA_CLASSES_PER_DOUBLING = 4
 # A title whose length is a multiple of this is held out, so all its repeats are held out together.
 HELD_OUT_LENGTH_STEP = 5
 _HIGHEST_LOG_PRICE = math.log(2**63)
+_TITLE = ("title", "platform", "name", "location")
 
 
 def with_usage(listings: DataFrame) -> DataFrame:
@@ -38,24 +43,38 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     return rows.withColumn("terms", F.concat(F.expr(words_sql("concat_ws(' ', name, location)")), extras))
 
 
-def estimate_prices(listings: DataFrame) -> DataFrame:
-    """Every named listing with the ``estimate`` of a model that saw only the 'train' rows; null without any."""
-    rows = with_usage(listings)
-    # One example per title, at its commonest price: a promoted offer gets no extra weight, a misread price no say.
-    titles = (
-        rows.where("usage = 'train'")
-        .groupBy("platform", "name", "location", "amount")
-        .count()
-        .groupBy("platform", "name", "location")
-        .agg(F.expr("ln(max(struct(count, -amount, amount)).amount) AS label"))
+def with_estimate(listings: DataFrame) -> DataFrame:
+    """:func:`with_usage`, plus the ``estimate`` of a model that saw only the 'train' rows; null without any.
+
+    Each distinct title is read, learnt from and estimated once, at its commonest price. So a promoted
+    offer gets no extra weight, and a misread price has no say.
+    """
+    rows = with_usage(listings).withColumn("title", digest("platform", "name", or_empty("location")))
+    prices = rows.fillna({"location": ""}).groupBy(*_TITLE, F.expr("IF(usage = 'train', amount, NULL) AS amount")).count()
+    commonest = F.expr("ln(max(IF(amount > 0, struct(count, -amount, amount), NULL)).amount) AS label")
+    titles, n_examples = materialize_counted(
+        _with_terms(prices.groupBy(*_TITLE).agg(commonest)).select("title", "label", "terms"), "label IS NOT NULL"
     )
-    examples, n_examples = materialize_counted(_with_terms(titles).select("label", "terms"))
     if not n_examples:
-        return rows.selectExpr("listing_id", "amount", "usage", "double(NULL) AS estimate")
+        return rows.selectExpr("* EXCEPT (title)", "double(NULL) AS estimate")
 
+    examples = titles.where("label IS NOT NULL")
     vocabulary = fit_vocabulary(examples, VOCABULARY_SIZE)
     regression = LinearRegression(featuresCol="term_counts", regParam=RIDGE_PENALTY, solver="normal")
     model = regression.fit(with_term_counts(examples, vocabulary, binary=True))
-    return model.transform(with_term_counts(_with_terms(rows), vocabulary, binary=True)).selectExpr(
-        "listing_id", "amount", "usage", f"exp(least(greatest(prediction, 0), {_HIGHEST_LOG_PRICE}D)) AS estimate"
+    estimates = model.transform(with_term_counts(titles, vocabulary, binary=True)).selectExpr(
+        "title", f"exp(least(greatest(prediction, 0), {_HIGHEST_LOG_PRICE}D)) AS estimate"
+    )
+    return salted_join(rows, estimates, ["title"], "listing_id").drop("title")
+
+
+def segment_unpriced(listings: DataFrame, rules: SegmentRules) -> DataFrame:
+    """Each named listing without a price, with the segment of its estimated price beside the rules' own guess."""
+    return classify(with_estimate(listings).where("usage = 'unpriced'"), rules).select(
+        "listing_id",
+        "platform",
+        "estimate",
+        segment_by_price(rules, "estimate").alias("estimated_segment"),
+        F.expr("predicted_segment AS rule_segment"),
+        F.expr("confidence AS rule_confidence"),
     )

@@ -7,13 +7,14 @@ the centres, a few numbers per platform, leave the cluster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.config.rules import SEGMENTS
 from shelfwatch.functions.json_values import constant
 from shelfwatch.operators.listings import latest_offers
 from shelfwatch.operators.skew import values_at_ranks
 from shelfwatch.sources.tables import collect_settings
 from shelfwatch.sources.workspace import materialize
 
-N_TIERS = 4
+N_TIERS = len(SEGMENTS)
 MAX_ITERATIONS = 20
 
 _TIERS = """array<struct<
@@ -71,3 +72,16 @@ def fit_tiers(listings: DataFrame) -> DataFrame:
         .select(F.inline(constant(tiers, _TIERS)))
         .selectExpr("platform", "tier", "exp(centre) AS centre_price", "n_offers", "min_price", "max_price")
     )
+
+
+def as_thresholds(tiers: DataFrame) -> DataFrame:
+    """Tiers as rows of ``segment_thresholds``: ranges from 0 that meet halfway, on the log scale, between centres."""
+    by_price = "OVER (PARTITION BY platform ORDER BY centre_price, tier)"
+    ranges = tiers.selectExpr(
+        "platform",
+        f"bigint(row_number() {by_price}) AS priority",
+        f"coalesce(ceil(sqrt(centre_price * lag(centre_price) {by_price})), 0) AS min_price",
+        f"ceil(sqrt(centre_price * lead(centre_price) {by_price})) AS max_price",
+    )
+    segment = F.get(constant(SEGMENTS, "array<string>"), F.expr("int(priority) - 1"))
+    return ranges.select("platform", "priority", segment.alias("segment"), "min_price", "max_price")

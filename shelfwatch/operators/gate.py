@@ -1,4 +1,4 @@
-"""Deciding which fetched pages are worth extracting, and which must be fetched again."""
+"""Deciding which fetched pages are worth extracting."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,6 @@ CAPTCHA = "captcha"
 GUARDED_SITE = "dns"
 MIN_PAGE_LENGTH = 10_000
 
-CRAWL = ("run_id", "site", "category_code", "category")
-
 
 def shows_captcha() -> Column:
     """Whether ``html`` mentions a captcha anywhere, in any letter case."""
@@ -60,31 +58,3 @@ def before_stop(rows: DataFrame, stops: DataFrame) -> DataFrame:
     """The rows, with a ``run_id``, ``page_id`` and ``page_no``, that come before their run's captcha."""
     joined = salted_join(rows, stops, ["run_id"], "page_id", "left")
     return joined.where("captcha_page_no IS NULL OR page_no < captcha_page_no").drop("captcha_page_no")
-
-
-def refetch_list(pages: DataFrame) -> DataFrame:
-    """The page numbers, up to each crawl's highest, that have no good fetch, and where to resume.
-
-    Attempts are first folded into one row per page number, which is all that the windows see.
-    """
-    crawl = ", ".join(CRAWL)
-    attempts = (
-        with_verdict(pages.where("page_no >= 1"))
-        .groupBy(*CRAWL, F.expr("page_no AS fetched_no"))
-        .agg(
-            F.expr("count(*) AS n_attempts"),
-            F.expr(f"bool_or(verdict = '{OK}') AS succeeded"),
-            F.expr("max_by(verdict, struct(fetched_at, page_id)) AS last_verdict"),
-        )
-    )
-    numbers = attempts.selectExpr(
-        "*", f"lag(fetched_no, 1, 0) OVER (PARTITION BY {crawl} ORDER BY fetched_no) + 1 AS gap_start"
-    ).selectExpr("*", "explode(sequence(gap_start, fetched_no)) AS page_no")
-    return numbers.where("page_no < fetched_no OR NOT succeeded").selectExpr(
-        *CRAWL,
-        "page_no",
-        "IF(page_no = fetched_no, n_attempts, 0) AS n_attempts",
-        "IF(page_no = fetched_no, last_verdict, 'absent') AS reason",
-        "concat('catalog/', category_code, '/', category, '/') AS category_path",
-        f"min(page_no) OVER (PARTITION BY {crawl}) AS resume_page",
-    )

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.config.selectors import CARD, Selector
+from shelfwatch.config.selectors import CARD, Selector, selectors_in
 from shelfwatch.functions.text import SPACE
-from shelfwatch.operators.cards import plain_text_sql, words_sql
+from shelfwatch.operators.cards import plain_text_sql, read_cards, words_sql
 from shelfwatch.operators.extraction_health import cardless_pages
+from shelfwatch.operators.gate import accepted_pages
+from shelfwatch.operators.sites import PROCUREMENT_SITE, plain_listings
 from shelfwatch.operators.skew import salted_join, top_per_group
 from shelfwatch.sources.workspace import materialize
 
@@ -103,6 +105,10 @@ def _field_candidates(in_cards: DataFrame, layout: Sequence[str]) -> DataFrame:
     )
 
 
+def _last_priority(selectors: Sequence[Selector]) -> int:
+    return max((selector.priority for selector in selectors), default=0)
+
+
 def induce_selectors(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
     """Card, name, price and image selectors for every layout on which no card is found today.
 
@@ -130,14 +136,13 @@ def induce_selectors(pages: DataFrame, selectors: Sequence[Selector]) -> DataFra
         _field_candidates(placed.where("pos > card_pos"), layout), [*layout, "field_name"], most_exact_first, 1
     )
     cards = layouts.selectExpr("*", f"'{CARD}' AS field_name", "card_tag AS tag", "card_token AS token", "n_cards AS n_found")
-    last_priority = max((selector.priority for selector in selectors), default=0)
     by_use = "OVER (PARTITION BY site ORDER BY n_pages DESC, card_tag, card_token)"
     return (
         cards.unionByName(fields.join(layouts, layout).select(*cards.columns))
         .selectExpr(
             "site",
             "field_name",
-            f"bigint({last_priority}) + dense_rank() {by_use} AS priority",
+            f"bigint({_last_priority(selectors)}) + dense_rank() {by_use} AS priority",
             "tag AS tag_name",
             "IF(token = '', NULL, 'class') AS attr",
             "IF(token = '', 'any', 'token') AS test",
@@ -148,3 +153,15 @@ def induce_selectors(pages: DataFrame, selectors: Sequence[Selector]) -> DataFra
             "n_found / n_cards AS coverage",
         )
     )
+
+
+def recover_listings(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
+    """The listings on accepted shop pages that only the proposed selectors can read."""
+    shops = pages.where(f"site <> '{PROCUREMENT_SITE}'")
+    proposed = selectors_in(induce_selectors(shops, selectors))
+    # The known card selectors still come first, which is how pages that are read already drop out.
+    tried = [selector for selector in selectors if selector.field_name == CARD] + proposed
+    cards = read_cards(accepted_pages(shops).select("page_id", "site", "fetched_at", "html"), tried)
+    return plain_listings(cards.where(f"card_priority > {_last_priority(selectors)}")).selectExpr(
+        "page_id", "card_no", "site AS platform", "fetched_at AS snapshot_ts", "name", "price", "img_url"
+    )

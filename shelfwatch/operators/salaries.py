@@ -11,12 +11,11 @@ from shelfwatch.functions.numbers import finite
 from shelfwatch.functions.text import or_empty, trimmed
 from shelfwatch.functions.times import collection_date
 from shelfwatch.operators.periods import compare_periods
-from shelfwatch.operators.skew import greatest_per_group, salted_join
+from shelfwatch.operators.skew import explode_range, greatest_per_group, salted_join
 
 FIRST_BAND = 20_000
 BAND_WIDTH = 10_000
 MEMBERS_PER_PART = 10_000
-_BANDS_PER_ARRAY = 10_000
 
 SALARY_PERCENTILES = (25, 50, 75, 90)
 
@@ -61,18 +60,13 @@ def band_members(vacancies: DataFrame) -> DataFrame:
 def band_counts(vacancies: DataFrame) -> DataFrame:
     """Each collection's bands from the first up to that of its highest salary, empty ones included."""
     filled = band_members(vacancies).groupBy(*_BAND).count()
-    # Each filled band also brings the empty ones below it, a bounded stretch at a time.
-    stretch = BAND_WIDTH * _BANDS_PER_ARRAY
+    # Each filled band also brings the empty ones below it.
     filled_below = f"lag(band_min, 1, {FIRST_BAND - BAND_WIDTH}) OVER (PARTITION BY collection_name ORDER BY band_min)"
-    return (
-        filled.selectExpr("collection_name", "count", "band_min AS filled", f"{filled_below} + {BAND_WIDTH} AS lowest")
-        .selectExpr("*", f"explode(sequence(lowest, filled, {stretch})) AS start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {stretch - BAND_WIDTH}, filled), {BAND_WIDTH})) AS band_min")
-        .selectExpr(
-            *_BAND,
-            f"concat(band_min, ' - ', band_min + {BAND_WIDTH}) AS band_label",
-            "IF(band_min = filled, count, 0) AS n_vacancies",
-        )
+    spans = filled.selectExpr("collection_name", "count", "band_min AS filled", f"{filled_below} + {BAND_WIDTH} AS lowest")
+    return explode_range(spans, "band_min", "lowest", "filled", BAND_WIDTH).selectExpr(
+        *_BAND,
+        f"concat(band_min, ' - ', band_min + {BAND_WIDTH}) AS band_label",
+        "IF(band_min = filled, count, 0) AS n_vacancies",
     )
 
 

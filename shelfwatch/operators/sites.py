@@ -4,6 +4,7 @@ The records differ by site on purpose, down to how a gap is marked, because stor
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -145,9 +146,9 @@ _READINGS = {"avito": _avito, "wildberries": _wildberries, "ozon": _ozon, "dns":
 MARKETPLACES = tuple(_READINGS)
 
 
-def _cards_of(sites: Sequence[str], pages: DataFrame, selectors: Sequence[Selector], **options) -> DataFrame:
+def _cards_of(sites: Sequence[str], pages: DataFrame, selectors: Sequence[Selector], keep_empty_pages: bool = False) -> DataFrame:
     own_selectors = [selector for selector in (*selectors, _PRINTED_PRICE) if selector.site in sites]
-    return read_cards(pages.where(F.col("site").isin(*sites)), own_selectors, **options)
+    return read_cards(pages.where(F.col("site").isin(*sites)), own_selectors, keep_empty_pages)
 
 
 def site_cards(pages: DataFrame, site: str, selectors: Sequence[Selector]) -> DataFrame:
@@ -158,22 +159,25 @@ def site_cards(pages: DataFrame, site: str, selectors: Sequence[Selector]) -> Da
     return cards.withColumns(columns).select("page_id", "card_no", *columns)
 
 
-def marketplace_cards(pages: DataFrame, selectors: Sequence[Selector], keep_empty_pages: bool = False) -> DataFrame:
-    """The cards of all marketplaces in one pass, with ``outcome``, ``name``, ``price``, ``rating`` and ``img_url``."""
+@cache
+def _common_columns() -> dict[str, Column]:
     readings = [(F.expr(f"site = '{site}'"), read()) for site, read in _READINGS.items()]
 
     def by_site(pick: Callable[[CardReading], Column]) -> Column:
         return F.coalesce(*(F.when(is_site, pick(reading)) for is_site, reading in readings))
 
-    return _cards_of(MARKETPLACES, pages, selectors, keep_empty_pages=keep_empty_pages).withColumns(
-        {
-            "outcome": by_site(CardReading.outcome),
-            "name": by_site(lambda reading: reading.first_of("name")),
-            "price": by_site(lambda reading: reading.first_of("price", "price_sell")),
-            "rating": by_site(lambda reading: reading.first_of("rating")),
-            "img_url": by_site(lambda reading: reading.first_of("img_url", "img", "img_ref")),
-        }
-    )
+    return {
+        "outcome": by_site(CardReading.outcome),
+        "name": by_site(lambda reading: reading.first_of("name")),
+        "price": by_site(lambda reading: reading.first_of("price", "price_sell")),
+        "rating": by_site(lambda reading: reading.first_of("rating")),
+        "img_url": by_site(lambda reading: reading.first_of("img_url", "img", "img_ref")),
+    }
+
+
+def marketplace_cards(pages: DataFrame, selectors: Sequence[Selector], keep_empty_pages: bool = False) -> DataFrame:
+    """The cards of all marketplaces in one pass, with ``outcome``, ``name``, ``price``, ``rating`` and ``img_url``."""
+    return _cards_of(MARKETPLACES, pages, selectors, keep_empty_pages).withColumns(_common_columns())
 
 
 def extract_listings(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
@@ -191,6 +195,16 @@ def extract_listings(pages: DataFrame, selectors: Sequence[Selector]) -> DataFra
     )
 
 
+def plain_listings(cards: DataFrame) -> DataFrame:
+    """The named cards of any site, read without site-specific rules: ``name``, ``price`` and ``img_url``."""
+    columns = {
+        "name": _plain("name"),
+        "price": F.nullifzero(digit_value(_plain("price"))),
+        "img_url": non_empty(_lazy_image("src", "data-src", "data-url")),
+    }
+    return cards.withColumns(columns).where("name <> ''")
+
+
 def registry_numbers(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
     """The notice number in the link of every card on procurement register pages, leading zeros kept."""
     cards = _cards_of([PROCUREMENT_SITE], pages.select("page_id", "run_id", "page_no", "site", "html"), selectors)

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import ColumnOrName
+from shelfwatch.sources.workspace import materialize
 
 HOT_KEY_ROWS = 20_000
 # A key that is not among the largest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
-VALUE_CHUNKS_PER_DOUBLING = 256
+VALUE_CHUNKS_PER_DOUBLING = 32
+NUMBERS_PER_ARRAY = 10_000
 
 
 class HotKeys(NamedTuple):
@@ -83,6 +85,14 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return rows.withColumn("place", place).where(f"place <= {count}")
 
 
+def explode_range(rows: DataFrame, name: str, first: str, last: str, step: int = 1) -> DataFrame:
+    """One row per row and number from column ``first`` to column ``last``, without building one long array."""
+    stretch = step * NUMBERS_PER_ARRAY
+    stretches = rows.selectExpr("*", f"explode(sequence(bigint({first}), {last}, {stretch})) AS _start")
+    numbers = f"sequence(_start, least(_start + {stretch - step}, {last}), {step})"
+    return stretches.selectExpr("* EXCEPT (_start)", f"explode({numbers}) AS {name}")
+
+
 def _earlier(partition: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -148,9 +158,8 @@ def values_at_ranks(
     expressions to add up per group in the same pass.
     """
     sums = sums or {}
-    histogram = rows.groupBy(*keys, value).agg(
-        F.expr(f"sum({weight}) AS _repeats"), *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
-    )
+    totals = (F.expr(f"sum({term}) AS {name}") for name, term in {"_repeats": weight, **sums}.items())
+    histogram = materialize(rows.groupBy(*keys, value).agg(*totals))
     chunk = F.expr(f"floor(log2({value}) * {VALUE_CHUNKS_PER_DOUBLING})")
     placed = with_running_total(histogram, keys, chunk, [value], "_repeats")
     picks = [f"max(IF(_repeats > 0 AND weight_before < {rank}, {value}, NULL)) AS {name}" for name, rank in ranks.items()]

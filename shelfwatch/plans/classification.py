@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import SegmentRules
-from shelfwatch.ml.segment_model import SegmentModel, TooFewExamples, Training, score, train
+from shelfwatch.ml.segment_model import SegmentModel, TooFewExamples, Training, score, score_batch, train
 from shelfwatch.operators.labels import add_examples, confident_labels, distinct_examples
 from shelfwatch.operators.listings import with_amount
 from shelfwatch.operators.segments import BY_DEFAULT, classify, segment_shares
@@ -48,7 +48,8 @@ def classify_listings(
 ) -> DataFrame:
     """Write the listings with their segments to ``classified``, and each segment's count and share to ``statistics``."""
     spark = listings.sparkSession
-    classified = Table(spark, f"{output}/classified").write(score(with_amount(listings, use_sale_price), model, rules))
+    scored = score_batch(with_amount(listings, use_sale_price), model, rules, "listing_id")
+    classified = Table(spark, f"{output}/classified").write(scored)
     Table(spark, f"{output}/statistics").add(segment_shares(classified, ["listing_id"]))
     return classified
 

@@ -122,7 +122,7 @@ def classify_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model, load it again and score every listing; the rules answer where it can't."""
     rules, output = load_rules(spark, data_dir), new_folder(spark, "scored-listings")
     classification.train_if_possible(_labeled(spark, data_dir), rules, f"{output}/model")
-    listings, model = spread(read_table(spark, data_dir, "listings")), SegmentModel.load(spark, f"{output}/model")
+    listings, model = read_table(spark, data_dir, "listings"), SegmentModel.load(spark, f"{output}/model")
     scored = classification.classify_listings(listings, rules, output, model)
     return scored.select("listing_id", "method", "predicted_segment", "confidence")
 
@@ -137,9 +137,20 @@ def label_train_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn prices from titles, so that unpriced listings get an estimate instead of a keyword guess."""
-    return price_model.estimate_prices(spread(read_table(spark, data_dir, "listings")))
+    estimated = price_model.with_estimate(read_table(spark, data_dir, "listings"))
+    return estimated.select("listing_id", "amount", "usage", "estimate")
+
+
+def segment_unpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give unpriced listings the segment of their estimated price, beside the rules' keyword guess."""
+    return price_model.segment_unpriced(read_table(spark, data_dir, "listings"), load_rules(spark, data_dir))
 
 
 def fit_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive four price tiers per platform from the data, as proposals for thresholds."""
     return price_tiers.fit_tiers(read_table(spark, data_dir, "listings"))
+
+
+def propose_segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the fitted price tiers into a table that can replace ``segment_thresholds``."""
+    return price_tiers.as_thresholds(fit_price_tiers(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.config.rules import load_rules
 from shelfwatch.config.selectors import load_selectors
-from shelfwatch.operators import cards, extraction_health, gate, induction, listings, sites
+from shelfwatch.operators import cards, extraction_health, gate, induction, listings, refetch, sites
 from shelfwatch.plans import crawl_report, site_snapshots
 from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import read_table, spread
@@ -29,7 +29,7 @@ def page_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages that each crawl still lacks, why, and where to resume."""
-    return gate.refetch_list(read_table(spark, data_dir, "crawl_pages"))
+    return refetch.crawl_gaps(read_table(spark, data_dir, "crawl_pages"))
 
 
 def find_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +104,11 @@ def induce_site_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return induction.induce_selectors(_pages(spark, data_dir), load_selectors(spark, data_dir))
 
 
+def recover_unread_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the listings that the profiles miss, on redesigned pages and new sites, with proposed selectors."""
+    return induction.recover_listings(_pages(spark, data_dir), load_selectors(spark, data_dir))
+
+
 def clean_card_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn printed prices into whole roubles and discounts into bare digits."""
     return listings.card_prices(read_table(spark, data_dir, "card_texts"))

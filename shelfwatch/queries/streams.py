@@ -8,7 +8,7 @@ from shelfwatch.config.rules import load_rules
 from shelfwatch.config.selectors import load_selectors
 from shelfwatch.ml.segment_model import SegmentModel
 from shelfwatch.plans.classification import train_if_possible
-from shelfwatch.sources.tables import read_table, spread
+from shelfwatch.sources.tables import read_table
 from shelfwatch.sources.workspace import new_folder
 from shelfwatch.streaming import files, listings, pages, vacancies
 from shelfwatch.streaming.landing import Job, Stream, backfill
@@ -18,7 +18,7 @@ ARRIVAL = {"crawl_pages": "landed_at", "listing_files": "landed_at", "listings":
 
 
 def _backfill(spark: SparkSession, data_dir: str, table: str, job: Job) -> Stream:
-    return backfill(job, spread(read_table(spark, data_dir, table)), ARRIVAL[table], new_folder(spark, "stream"))
+    return backfill(job, read_table(spark, data_dir, table), ARRIVAL[table], new_folder(spark, "stream"))
 
 
 def scheduled_crawl_stream(spark: SparkSession, data_dir: str) -> DataFrame:

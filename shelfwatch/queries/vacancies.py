@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators import job_board, salaries
+from shelfwatch.operators import job_board, refetch, salaries
 from shelfwatch.plans import vacancies
 from shelfwatch.sources.tables import read_table, spread
 from shelfwatch.sources.workspace import new_folder
@@ -21,6 +21,11 @@ def collect_vacancy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return vacancies.collect_searches(_responses(spark, data_dir), new_folder(spark, "searches"))
 
 
+def vacancy_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pages that each search announced or tried but never delivered in readable form."""
+    return refetch.search_gaps(_responses(spark, data_dir))
+
+
 def upsert_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge freshly fetched responses into a store with one current row per vacancy."""
     output = new_folder(spark, "vacancy-store")

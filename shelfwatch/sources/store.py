@@ -41,10 +41,13 @@ FORMAT_OPTIONS = {
 Schema = StructType | str
 
 
+def _parsed(schema: Schema) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    return spark.range(1).select(F.lit(None).cast(_parsed(schema)).alias("row")).select("row.*").limit(0)
 
 
 @dataclass(frozen=True)
@@ -90,8 +93,10 @@ class Table:
 
     def latest_partitions(self, schema: Schema, partition_by: Sequence[str]) -> DataFrame:
         """Every partition as the newest complete version that holds it left it."""
-        newest = {}
-        for folder in self._complete():
+        folders, newest = list(self._complete()), {}
+        if len(folders) == 1:
+            return self._read(folders, schema)
+        for folder in folders:
             partitions = [""]
             for column in partition_by:
                 partitions = [
@@ -118,7 +123,7 @@ class Table:
     def _read(self, folders: list[str], schema: Schema) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        fields = _parsed(schema)
         reader = self.spark.read.format(self.format).options(**FORMAT_OPTIONS[self.format], basePath=self.path)
         return reader.schema(fields).load(folders).selectExpr(*map(quoted, fields.names))
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shelfwatch.sources import filesystem
 from shelfwatch.sources.deliveries import DELIVERIES, cut_by_arrival
 from shelfwatch.sources.store import Table
-from shelfwatch.sources.tables import SCHEMAS
+from shelfwatch.sources.tables import SCHEMAS, spread
 
 _SECONDS_BETWEEN_CHECKS = 1
 
@@ -85,6 +85,6 @@ def backfill(job: Job, table: DataFrame, arrival: str, folder: str, deliveries:
     """Take a stored table through a job in its order of arrival, stopping and resuming after each delivery."""
     stream = Stream(table.sparkSession, f"{folder}/landing", f"{folder}/output")
     for _, delivery in cut_by_arrival(table, arrival, deliveries):
-        delivery.write.mode("append").parquet(stream.landing)
+        spread(delivery).write.mode("append").parquet(stream.landing)
         run(job, stream)
     return stream

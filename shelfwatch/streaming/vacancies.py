@@ -27,8 +27,11 @@ def start_band_counts(stream: Stream) -> list[StreamingQuery]:
     bands, seen = stream.table("bands"), stream.table("seen_responses")
 
     def write(batch: DataFrame, label: str) -> None:
+        # Ids mostly rise, so the batch's range skips nearly all files of the table.
+        lowest, highest = batch.selectExpr("min(response_id)", "max(response_id)").first()
+        known = seen.appended(SEEN_SCHEMA).where(F.col("response_id").between(lowest, highest))
         # Copies of a response collapse before the shuffle; a stateful dropDuplicates would send all to one task.
-        fresh = batch.dropDuplicates(["response_id"]).join(seen.appended(SEEN_SCHEMA), "response_id", "left_anti")
+        fresh = batch.dropDuplicates(["response_id"]).join(known, "response_id", "left_anti")
         totals = (
             in_bands(fetched_vacancies(read_responses(fresh)))
             .select(utc_day("fetched_at").alias("fetch_day"), "band_min", F.expr("1L AS n_vacancies"))

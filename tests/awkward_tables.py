@@ -144,7 +144,7 @@ def crawl_pages(pick: random.Random) -> list[dict]:
                 "site": site,
                 "category_code": pick.choice(["17a", ""]),
                 "category": "пк и ноутбуки",
-                "page_no": pick.choice([0, 1, 1, 2, 3, 5, 9]),
+                "page_no": pick.choice([0, 1, 1, 2, 3, 5, 9]) + {7: 250, 8: 10_500}.get(page_id, 0),
                 "url": pick.choice(["https://shop.example/catalog/"] * 4 + ["https://shop.example/CATALOG", "/", None]),
                 "fetched_at": at(days=pick.choice([0, 1, 4]), minutes=10 * pick.randrange(-3, 9)) + pick.choice([0, 0, 1]) * TICK,
                 "landed_at": at(days=pick.randrange(9)),
@@ -216,7 +216,7 @@ def vacancy_pages(pick: random.Random) -> list[dict]:
         return pick.choice([vacancy] * 12 + [None, 3, {}, {"ID": "upper"}])
 
     broken = [None, "", "[]", '{"items": null}', '{"items": {}}', '{"items": "[]"}', '{"items": [{}]} x', '{"items": [{']
-    broken += ['[{"items": [{}]}]', '{"items": [1], "items": [{"id": "twice"}]}']
+    broken += ['[{"items": [{}]}]', '{"items": [1], "items": [{"id": "twice"}]}', '{"pages": 600}', '{"pages": "9"}']
     bodies = broken + [json.dumps({"items": [item() for _ in range(pick.randrange(6))]}) for _ in range(70)]
     rows = [
         {

@@ -4,16 +4,23 @@ import math
 from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
+from itertools import pairwise
 from operator import itemgetter
 from statistics import fmean, median
 
 from pyspark.sql import functions as F
 
+from shelfwatch.config.rules import SEGMENTS, default_rules, load_rules
+from shelfwatch.ml.price_model import segment_unpriced
+from shelfwatch.ml.price_tiers import as_thresholds
+from shelfwatch.operators import components, skew
+from shelfwatch.operators.listings import priced
 from shelfwatch.operators.reports import distinct_offers
+from shelfwatch.operators.segments import classify
 from shelfwatch.queries import listings, models, offers, vacancies
 from shelfwatch.sources.tables import read_table
 from tests.brute_force.values import finite, first_known
-from tests.support import assert_same_rows, dicts, grouped, read_rows
+from tests.support import assert_same_rows, dicts, grouped, read_rows, write_rows
 
 
 def listings_in(data_dir: str) -> list[dict]:
@@ -105,7 +112,19 @@ def test_price_tiers_equal_plain_k_means(spark, data_dir):
     assert_same_rows(models.fit_price_tiers(spark, data_dir), expected)
 
 
-def test_relisted_offers_equal_a_plain_graph_search(spark, data_dir):
+def test_proposed_thresholds_put_each_tier_in_its_own_segment(spark, tmp_path):
+    tiers = spark.createDataFrame([("shop", n, 10.0**n) for n in (2, 1, 4, 3)], "platform string, tier int, centre_price double")
+    as_thresholds(tiers).write.parquet(f"{tmp_path}/segment_thresholds.parquet")
+    write_rows(tmp_path / "segment_keywords.parquet", "segment_keywords", [])
+    edges = pairwise([0, 32, 317, 3_163, None])
+    expected = tuple(("shop", segment, *bounds) for segment, bounds in zip(SEGMENTS, edges, strict=True))
+    assert load_rules(spark, str(tmp_path)).ranges == expected
+
+
+def test_relisted_offers_equal_a_plain_graph_search(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 600)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+
     def links(row: dict) -> list[tuple]:
         by_image = [(row["platform"], row["img_url"])] if row["img_url"] else []
         return by_image + ([(row["platform"], row["name"], row["location"] or "")] if (row["name"] or "").strip() else [])
@@ -142,3 +161,16 @@ def test_price_estimates_beat_the_platform_median_on_held_out_titles(spark, samp
     model_error = median(abs(math.log(row["estimate"] / row["amount"])) for row in usages["test"])
     plain_error = median(abs(math.log(usual[row["platform"]] / row["amount"])) for row in usages["test"])
     assert model_error <= 0.5 * plain_error
+
+
+def test_estimated_segments_beat_keyword_guesses_where_prices_are_hidden(spark, sample_dir):
+    rows, hidden = read_table(spark, sample_dir, "listings"), "length(name) % 5 = 0"
+    truth = classify(priced(rows.where(hidden)), default_rules()).select("listing_id", "predicted_segment")
+    blinded = rows.withColumns({price: F.expr(f"IF({hidden}, NULL, {price})") for price in ("price", "price_sell")})
+    by_estimate, by_rules = (
+        segment_unpriced(blinded, default_rules())
+        .join(truth, "listing_id")
+        .selectExpr(*(f"avg(int({guess} = predicted_segment))" for guess in ("estimated_segment", "rule_segment")))
+        .first()
+    )
+    assert by_estimate > max(by_rules + 0.1, 0.7)

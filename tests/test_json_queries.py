@@ -92,6 +92,18 @@ def test_collect_vacancy_pages(spark, data_dir):
     assert_same_rows(vacancies.collect_vacancy_pages(spark, data_dir), [row.values() for row in listed_vacancies(data_dir)])
 
 
+def test_vacancy_refetch_list(spark, data_dir):
+    expected = []
+    responses = {row["response_id"]: {**row, "body": parse(row["body"])} for row in read_rows(data_dir, "vacancy_pages")}
+    for search_id, own in grouped(responses.values(), itemgetter("search_id")).items():
+        n_pages = max(max(row["page_no"] + 1, dig(row["body"], int, "pages") or 0) for row in own)
+        attempts = Counter(row["page_no"] for row in own)
+        lacking = set(range(n_pages)) - {row["page_no"] for row in own if dig(row["body"], list, "items") is not None}
+        expected += [(search_id, n, attempts[n], "unreadable" if attempts[n] else "absent", min(lacking)) for n in lacking]
+    assert expected
+    assert_same_rows(vacancies.vacancy_refetch_list(spark, data_dir), expected)
+
+
 def test_upsert_vacancies(spark, data_dir):
     stored = {}
     for row in sorted(read_rows(data_dir, "vacancies"), key=itemgetter("doc_id")):

@@ -1,5 +1,7 @@
 """Reading broken markup, selectors that the built-in profiles don't use, and proposing new selectors."""
 
+from collections import Counter
+
 import pytest
 
 from shelfwatch.config.selectors import Selector, default_selectors, load_selectors, selectors_in
@@ -7,8 +9,10 @@ from shelfwatch.operators.cards import count_cards, field_texts
 from shelfwatch.operators.extraction_health import cardless_pages
 from shelfwatch.operators.induction import induce_selectors
 from shelfwatch.operators.markup import read_markup
-from shelfwatch.queries.pages import induce_site_profile
+from shelfwatch.queries.pages import induce_site_profile, recover_unread_listings
 from shelfwatch.sources.tables import read_table
+from tests.brute_force.pages import read_pages
+from tests.brute_force.values import digit_value
 from tests.support import assert_same_rows, dicts, frame
 
 # Deliberately broken markup, made up for the test, with each element's tag, attributes and text.
@@ -34,14 +38,14 @@ def pages_of(spark, sources, site="shop"):
 
 
 @pytest.fixture(scope="module")
-def read_pages(spark):
+def readings(spark):
     pages = dicts(read_markup(pages_of(spark, READINGS).select("page_id", "html")).orderBy("page_id"))
     return dict(zip(READINGS, pages, strict=True))
 
 
 @pytest.mark.parametrize("html", READINGS)
-def test_markup_is_read_leniently(read_pages, html):
-    page = read_pages[html]
+def test_markup_is_read_leniently(readings, html):
+    page = readings[html]
     found = [(e["tag"], dict(e["attrs"]), "".join(page["texts"][e["text_from"] : e["text_to"]])) for e in page["elements"]]
     assert found == READINGS[html]
 
@@ -107,3 +111,15 @@ def test_proposed_selectors_read_the_pages_that_had_no_cards(spark, sample_dir):
     n_printed = unread.selectExpr("sum(regexp_count(html, 'руб'))").first()[0]
     assert sum(row["field_name"] == "price" and "руб" in row["plain_text"] for row in texts) >= 0.95 * n_printed
     assert sum(row["field_name"] == "name" and len(row["plain_text"]) > 10 for row in texts) >= 0.9 * n_printed
+
+
+def test_recovered_listings_have_the_prices_printed_on_the_unread_pages(spark, sample_dir):
+    printed = Counter(
+        (page.row["page_id"], digit_value(text))
+        for page in read_pages(sample_dir)
+        if page.is_ok and not page.cards and page.row["site"] != "zakupki"
+        for text in page.root.stretches()
+        if "руб" in text
+    )
+    recovered = Counter((row["page_id"], row["price"] or 0) for row in dicts(recover_unread_listings(spark, sample_dir)))
+    assert (printed & recovered).total() >= 0.95 * max(printed.total(), recovered.total()) > 0
