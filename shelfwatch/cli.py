@@ -134,7 +134,8 @@ def bootstrap(run: Run) -> None:
 
 def validate(run: Run) -> None:
     """Separate usable listings from faulty ones."""
-    _show(exports.separate_faulty(run.table("listings", run.options.listings), run.options.output).groupBy("faults").count())
+    checked = exports.separate_faulty(run.table("listings", run.options.listings), run.options.output)
+    _show(checked.groupBy("faults").count())
 
 
 def archive(run: Run) -> None:
@@ -149,7 +150,9 @@ def json_to_table(run: Run) -> None:
 
 def merge_offers(run: Run) -> None:
     """Merge a load of listings into the table of current offers."""
-    offer_store.apply_load(run.table("listings", run.options.listings), run.options.name, run.rules(), run.options.output)
+    offer_store.apply_load(
+        run.table("listings", run.options.listings), run.options.name, run.rules(), run.options.output
+    )
 
 
 def collect_vacancies(run: Run) -> None:
@@ -263,7 +266,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfwatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for action, usage in COMMANDS.items():
-        command = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
+        command = commands.add_parser(
+            action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__
+        )
         command.set_defaults(action=action)
         for word in usage.split():
             if "|" in word:

@@ -41,7 +41,8 @@ def kind_of(name: str) -> Column:
 def typed_sql(value: str, data_type: str) -> str:
     """SQL that reads a variant as 'string', 'bigint' or 'double', and as null if it has another JSON type."""
     if data_type == "double":
-        fits = f"left(schema_of_variant({value}), 3) IN ('BIG', 'DEC', 'DOU') AND abs(try_cast({value} AS double)) < double('inf')"
+        is_number = f"left(schema_of_variant({value}), 3) IN ('BIG', 'DEC', 'DOU')"
+        fits = f"{is_number} AND abs(try_cast({value} AS double)) < double('inf')"
     else:
         fits = f"schema_of_variant({value}) = '{data_type.upper()}'"
     return f"CASE WHEN {fits} THEN try_cast({value} AS {data_type}) END"

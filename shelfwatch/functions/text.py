@@ -61,6 +61,15 @@ def word_set(text: ColumnOrName) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)))
 
 
+def occurrences_sql(sorted_words: str) -> str:
+    """SQL for a row per element of a sorted array, as ``word``, with ``is_first`` true once per distinct one.
+
+    Summing the flag counts the arrays that hold a word, without the second shuffle of a distinct count.
+    """
+    flagged = f"transform({sorted_words}, (word, i) -> (word, NOT word <=> get({sorted_words}, i - 1)))"
+    return f"inline({flagged}) AS (word, is_first)"
+
+
 def digest(*texts: ColumnOrName) -> Column:
     """128 bits of SHA-256 that stand for the texts in a shuffle; null if one of them is null."""
     *leading, last = texts

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import BUDGET, LUXURY, PREMIUM, Keyword
 from shelfwatch.functions.json_values import constant
-from shelfwatch.functions.text import count_characters, sql_text
+from shelfwatch.functions.text import count_characters, occurrences_sql, sql_text
 from shelfwatch.sources.tables import collect_settings
 
 VOCABULARY_SIZE = 50
@@ -54,26 +54,25 @@ def with_numeric_features(rows: DataFrame, keywords: Sequence[Keyword], amount:
     return named.withColumn("numeric", numeric).drop("_name", "_lowered")
 
 
-def words_sql(text: str) -> str:
+def tokens_sql(text: str) -> str:
     """SQL for the lower-cased words of a SQL text that have two characters or more."""
     return rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}_]{{2,}}+', 0)"
 
 
 def title_terms() -> Column:
     """The words of ``platform`` and ``name``, and each two neighbouring ones."""
-    words = words_sql("concat_ws(' ', platform, name)")
+    words = tokens_sql("concat_ws(' ', platform, name)")
     pairs = "transform(slice(words, 2, array_size(words)), (word, i) -> concat(words[i], ' ', word))"
     return F.expr(f"transform(array({words}), words -> concat(words, {pairs}))[0]")
 
 
 def commonest_terms(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` most frequent of the documents' ``terms``, with ``term_index``, counts and smoothed ``idf``."""
-    # In a document's sorted terms the first of each run counts the document. The term '' counts all documents.
-    occurrences = documents.selectExpr("sort_array(array_append(terms, '')) AS terms").selectExpr(
-        "inline(transform(terms, (term, i) -> (term, NOT term <=> get(terms, i - 1)))) AS (term, is_first)"
-    )
+    # The term '' is added to every document, and so counts them in the same pass.
     return (
-        occurrences.groupBy("term")
+        documents.selectExpr("sort_array(array_append(terms, '')) AS terms")
+        .selectExpr(occurrences_sql("terms"))
+        .groupBy(F.expr("word AS term"))
         .agg(F.expr("count(*) AS n_occurrences"), F.expr("count_if(is_first) AS n_docs"))
         .orderBy(F.expr("term <> ''"), F.desc("n_occurrences"), "term")
         .limit(size + 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwatch.config.rules import SegmentRules
 from shelfwatch.functions.printed import floor_area
 from shelfwatch.functions.text import digest, or_empty
-from shelfwatch.ml.features import fit_vocabulary, with_term_counts, words_sql
+from shelfwatch.ml.features import fit_vocabulary, tokens_sql, with_term_counts
 from shelfwatch.operators.listings import PROPERTY_PLATFORM, with_amount
 from shelfwatch.operators.segments import classify, segment_by_price
 from shelfwatch.operators.skew import salted_join
@@ -40,7 +40,7 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     area_class = F.floor(F.log2(floor_area("name")) * AREA_CLASSES_PER_DOUBLING)
     area_term = F.when(F.expr(f"platform = '{PROPERTY_PLATFORM}'"), F.concat(F.lit("area:"), area_class))
     extras = F.array(F.expr("concat('platform:', platform)"), F.coalesce(area_term, F.lit("area:none")))
-    return rows.withColumn("terms", F.concat(F.expr(words_sql("concat_ws(' ', name, location)")), extras))
+    return rows.withColumn("terms", F.concat(F.expr(tokens_sql("concat_ws(' ', name, location)")), extras))
 
 
 def with_estimate(listings: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def with_estimate(listings: DataFrame) -> DataFrame:
     offer gets no extra weight, and a misread price has no say.
     """
     rows = with_usage(listings).withColumn("title", digest("platform", "name", or_empty("location")))
-    prices = rows.fillna({"location": ""}).groupBy(*_TITLE, F.expr("IF(usage = 'train', amount, NULL) AS amount")).count()
+    to_learn = F.expr("IF(usage = 'train', amount, NULL) AS amount")
+    prices = rows.fillna({"location": ""}).groupBy(*_TITLE, to_learn).count()
     commonest = F.expr("ln(max(IF(amount > 0, struct(count, -amount, amount), NULL)).amount) AS label")
     titles, n_examples = materialize_counted(
         _with_terms(prices.groupBy(*_TITLE).agg(commonest)).select("title", "label", "terms"), "label IS NOT NULL"

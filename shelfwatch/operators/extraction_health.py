@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.config.selectors import CARD, Selector
 from shelfwatch.functions.json_values import constant
+from shelfwatch.functions.text import occurrences_sql
 from shelfwatch.functions.times import utc_day
 from shelfwatch.operators.cards import locate_cards, read_cards, words_sql
 from shelfwatch.operators.gate import OK, accepted_pages, with_verdict
@@ -84,16 +85,12 @@ def unmatched_classes(pages: DataFrame, selectors: Sequence[Selector], count: in
     classes_of_divs = f"""filter(
         transform(elements, e -> IF(e.tag = 'div', array_distinct({words_sql("e.attrs['class']")}), NULL)),
         tokens -> tokens IS NOT NULL)"""
-    # In a page's sorted tokens the first of each run counts the page, so no distinct count is shuffled.
     tokens = (
         cardless_pages(pages, selectors)
         .selectExpr("site", f"sort_array(flatten({classes_of_divs})) AS tokens")
-        .selectExpr(
-            "site",
-            "inline(transform(tokens, (token, i) -> (token, NOT token <=> get(tokens, i - 1)))) AS (class_token, is_first)",
-        )
+        .selectExpr("site", occurrences_sql("tokens"))
     )
-    counts = tokens.groupBy("site", "class_token").agg(
+    counts = tokens.groupBy("site", F.expr("word AS class_token")).agg(
         F.expr("count(*) AS n_elements"), F.expr("count_if(is_first) AS n_pages")
     )
     ranked = top_per_group(counts, ["site"], [F.desc("n_elements"), "class_token"], count)

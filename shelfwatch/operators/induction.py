@@ -76,7 +76,9 @@ def _layout_of_each_page(elements: DataFrame) -> DataFrame:
             F.expr("count_if(is_card) AS n_cards"),
             F.expr("count_if(is_card AND has_image) AS n_pictured"),
         )
-        .selectExpr(*_CLASS, "(n_cards + n_pictured) * (n_cards / sum(n_uses) OVER (PARTITION BY site, token)) AS score")
+        .selectExpr(
+            *_CLASS, "(n_cards + n_pictured) * (n_cards / sum(n_uses) OVER (PARTITION BY site, token)) AS score"
+        )
     )
     candidates = classed.where("is_card").select("page_id", *_CLASS)
     return (
@@ -135,7 +137,9 @@ def induce_selectors(pages: DataFrame, selectors: Sequence[Selector]) -> DataFra
     fields = top_per_group(
         _field_candidates(placed.where("pos > card_pos"), layout), [*layout, "field_name"], most_exact_first, 1
     )
-    cards = layouts.selectExpr("*", f"'{CARD}' AS field_name", "card_tag AS tag", "card_token AS token", "n_cards AS n_found")
+    cards = layouts.selectExpr(
+        "*", f"'{CARD}' AS field_name", "card_tag AS tag", "card_token AS token", "n_cards AS n_found"
+    )
     by_use = "OVER (PARTITION BY site ORDER BY n_pages DESC, card_tag, card_token)"
     return (
         cards.unionByName(fields.join(layouts, layout).select(*cards.columns))

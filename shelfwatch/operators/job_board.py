@@ -33,10 +33,14 @@ def read_responses(pages: DataFrame) -> DataFrame:
     allow_repeated_keys(pages.sparkSession)
     parsed = pages.withColumn("items", F.explode(F.array(shaped(parse_whole("body"), ITEMS_SCHEMA, "$.items"))))
     return (
-        parsed.selectExpr("* EXCEPT (body)", "items IS NOT NULL AS is_readable", "IF(items IS NULL, body, NULL) AS body")
+        parsed.selectExpr(
+            "* EXCEPT (body)", "items IS NOT NULL AS is_readable", "IF(items IS NULL, body, NULL) AS body"
+        )
         .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (place, item)")
         .selectExpr(
-            "* EXCEPT (item)", *(f"{typed_sql(f'item.{path}', kind)} AS {name}" for name, (path, kind) in VACANCY_FIELDS.items())
+            "* EXCEPT (item)", *(
+                f"{typed_sql(f'item.{path}', kind)} AS {name}" for name, (path, kind) in VACANCY_FIELDS.items()
+            )
         )
     )
 

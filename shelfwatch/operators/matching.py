@@ -32,7 +32,9 @@ def link_relisted(listings: DataFrame) -> DataFrame:
         ).selectExpr("*", "coalesce(image, title, binary(string(listing_id))) AS node")
     )
     variants, n_edges = materialize_counted(
-        keyed.groupBy("node", "image", "title").agg(F.expr("min(listing_id) AS first_id"), F.expr("count(*) AS n_rows")),
+        keyed.groupBy("node", "image", "title").agg(
+            F.expr("min(listing_id) AS first_id"), F.expr("count(*) AS n_rows")
+        ),
         "image <> title",
     )
     components = connected_components(variants.where("image <> title").selectExpr("image AS a", "title AS b"), n_edges)
@@ -40,10 +42,14 @@ def link_relisted(listings: DataFrame) -> DataFrame:
         variants.groupBy("node", "image")
         .agg(F.expr("min(first_id) AS first_id"), F.expr("sum(n_rows) AS n_rows"))
         .join(components, "node", "left")
-        .selectExpr("node", "first_id", "n_rows", "image IS NOT NULL AS is_image", "coalesce(component, node) AS component")
+        .selectExpr(
+            "node", "first_id", "n_rows", "image IS NOT NULL AS is_image", "coalesce(component, node) AS component"
+        )
     )
     groups = nodes.groupBy("component").agg(
-        F.expr("min(first_id) AS group_id"), F.expr("sum(n_rows) AS group_size"), F.expr("count_if(is_image) AS n_images")
+        F.expr("min(first_id) AS group_id"), F.expr("sum(n_rows) AS group_size"), F.expr(
+            "count_if(is_image) AS n_images"
+        )
     )
     group_of_node = salted_join(nodes, groups, ["component"], "node")
     linked = salted_join(keyed, group_of_node, ["node"], "listing_id")
@@ -77,7 +83,10 @@ def _offer_blocks(offers: DataFrame) -> DataFrame:
     """The offers of each word set in arrays of bounded size."""
     return (
         offers.selectExpr("*", f"pmod(hash(listing_id), {_SALTS}) AS salt")
-        .selectExpr("*", f"(row_number() OVER (PARTITION BY set_id, salt ORDER BY listing_id) - 1) div {OFFERS_PER_BLOCK} AS block")
+        .selectExpr(
+            "*",
+            f"(row_number() OVER (PARTITION BY set_id, salt ORDER BY listing_id) - 1) div {OFFERS_PER_BLOCK} AS block",
+        )
         .groupBy("set_id", "salt", "block")
         .agg(F.expr("collect_list(struct(listing_id, amount)) AS offers"))
     )
@@ -104,6 +113,9 @@ def similar_products(listings: DataFrame, min_similarity: Fraction = MIN_SIMILAR
         .selectExpr("similarity", "one", "explode(smaller_offers) AS other")
         .selectExpr("similarity", "least(one, other) AS a", "greatest(one, other) AS b")
         .selectExpr(
-            "a.listing_id AS listing_id_a", "b.listing_id AS listing_id_b", "similarity", "b.amount - a.amount AS price_gap"
+            "a.listing_id AS listing_id_a",
+            "b.listing_id AS listing_id_b",
+            "similarity",
+            "b.amount - a.amount AS price_gap",
         )
     )

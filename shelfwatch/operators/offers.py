@@ -4,6 +4,8 @@ An ordinary offer's timeline is one window. A promoted offer can fill a large pa
 so its repeats are folded by aggregation first, and its timeline is worked on an hour at a time.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,13 @@ _BY_OFFER = f"PARTITION BY {', '.join(_HASHED_OFFER)}"
 def merge_sightings(state: DataFrame, listings: DataFrame, rules: SegmentRules) -> DataFrame:
     """The offers' state after a load. The merge is associative, so the order and cut of loads don't matter."""
     fresh = with_amount(listings.where(IS_SIGHTING)).selectExpr(
-        *OFFER, "listing_id", "name", "amount", "snapshot_ts AS first_seen", "snapshot_ts AS last_seen", "1L AS n_sightings"
+        *OFFER,
+        "listing_id",
+        "name",
+        "amount",
+        "snapshot_ts AS first_seen",
+        "snapshot_ts AS last_seen",
+        "1L AS n_sightings",
     )
     seen = ("min(first_seen) AS first_seen", "sum(n_sightings) AS n_sightings")
     merged = greatest_per_group(
@@ -43,6 +51,10 @@ def merge_sightings(state: DataFrame, listings: DataFrame, rules: SegmentRules)
     )
 
 
+def _along_timelines(listings: DataFrame, work: Callable[[DataFrame, Column | None], DataFrame]) -> DataFrame:
+    return with_hot_keys_apart(priced_sightings(listings), OFFER, period_of("snapshot_ts", HOUR), work)
+
+
 def _price_points(sightings: DataFrame) -> DataFrame:
     """One amount per offer and crawl time: that of the last listing loaded."""
     return sightings.groupBy(*_HASHED_OFFER, "snapshot_ts").agg(F.expr("max_by(amount, listing_id) AS amount"))
@@ -55,8 +67,7 @@ def _runs(points: DataFrame, partition: str) -> DataFrame:
         points.selectExpr(
             "*",
             f"lag(amount) {in_order} AS previous_amount",
-            f"""count(*) OVER ({partition} ORDER BY snapshot_ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
-                - row_number() {in_order} + 1 AS n_left""",
+            f"count(*) OVER ({partition}) - row_number() {in_order} + 1 AS n_left",
         )
         .where("NOT amount <=> previous_amount")
         .selectExpr(
@@ -103,7 +114,7 @@ def price_history(listings: DataFrame) -> DataFrame:
             return _runs(points, _BY_OFFER)
         return _join_hourly_runs(_runs(points.withColumn("hour", hour), f"{_BY_OFFER}, hour"))
 
-    return with_hot_keys_apart(priced_sightings(listings), OFFER, period_of("snapshot_ts", HOUR), periods).drop("key_hash")
+    return _along_timelines(listings, periods).drop("key_hash")
 
 
 def segment_transitions(listings: DataFrame, rules: SegmentRules) -> DataFrame:
@@ -116,7 +127,7 @@ def segment_transitions(listings: DataFrame, rules: SegmentRules) -> DataFrame:
 
     ends = {"from_segment": "previous_amount", "to_segment": "amount"}
     return (
-        with_hot_keys_apart(priced_sightings(listings), OFFER, period_of("snapshot_ts", HOUR), steps)
+        _along_timelines(listings, steps)
         .where("amount <> previous_amount")
         .withColumns({end: F.coalesce(segment_by_price(rules, amount), F.lit(MIDDLE)) for end, amount in ends.items()})
         .where("from_segment <> to_segment")
@@ -151,12 +162,13 @@ def daily_changes(listings: DataFrame) -> DataFrame:
 
 def price_index(listings: DataFrame) -> DataFrame:
     """A chained Jevons index per platform: it starts at 100 and follows only offers seen on consecutive crawl days."""
-    return _compare_crawl_days(listings, {"log_ratios": "ln(amount / previous_amount)"}).selectExpr(
+    days = _compare_crawl_days(listings, {"log_ratios": "ln(amount / previous_amount)"})
+    return days.selectExpr("*", "log_ratios / greatest(n_kept, 1) AS log_ratio").selectExpr(
         "platform",
         "crawl_day",
         "n_kept AS n_matched",
-        "exp(log_ratios / greatest(n_kept, 1)) AS day_ratio",
-        "100 * exp(sum(log_ratios / greatest(n_kept, 1)) OVER (PARTITION BY platform ORDER BY crawl_day)) AS price_index",
+        "exp(log_ratio) AS day_ratio",
+        "100 * exp(sum(log_ratio) OVER (PARTITION BY platform ORDER BY crawl_day)) AS price_index",
     )
 
 
@@ -170,7 +182,8 @@ def _with_usual_amount(rows: DataFrame) -> DataFrame:
             "*", f"row_number() OVER ({_BY_OFFER} ORDER BY amount) AS place", f"count(*) OVER ({_BY_OFFER}) AS n_values"
         )
         .selectExpr(
-            "* EXCEPT (key_hash, place)", f"max(IF(place = (n_values + 1) div 2, amount, NULL)) OVER ({_BY_OFFER}) AS usual_amount"
+            "* EXCEPT (key_hash, place)",
+            f"max(IF(place = (n_values + 1) div 2, amount, NULL)) OVER ({_BY_OFFER}) AS usual_amount",
         )
     )
     if hot is None:
@@ -207,7 +220,8 @@ def _highest_before(sightings: DataFrame, period: int) -> DataFrame:
     entries = placed.selectExpr(
         *_HASHED_OFFER,
         f"pmod(unix_micros(snapshot_ts), {period}) AS moment",
-        f"stack(2, period, claim, amount, NULL, period + {steps}, NULL, NULL, amount) AS (period, claim, recent, expiring)",
+        f"""stack(2, period, claim, amount, NULL,
+                     period + {steps}, NULL, NULL, amount) AS (period, claim, recent, expiring)""",
     )
     maxima = [
         f"max(recent) OVER ({_BY_OFFER}, period ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
@@ -222,14 +236,18 @@ def _highest_before(sightings: DataFrame, period: int) -> DataFrame:
         )
         entries = entries.join(whole_periods.where("n_claims > 0"), [*_HASHED_OFFER, "period"])
         maxima.append("in_whole_periods")
-    return entries.selectExpr(*OFFER, "claim", f"greatest({', '.join(maxima)}) AS highest_before").where("claim IS NOT NULL")
+    return entries.selectExpr(*OFFER, "claim", f"greatest({', '.join(maxima)}) AS highest_before").where(
+        "claim IS NOT NULL"
+    )
 
 
 def _claims_with_history(sightings: DataFrame, hour: Column | None) -> DataFrame:
     claimed, claim = "price > 0 AND old_price > price", ("listing_id", "price", "old_price")
     if hour is None:
         marked = sightings.selectExpr(
-            "*", f"IF({claimed}, struct({', '.join(claim)}), NULL) AS claim", f"bool_or({claimed}) OVER ({_BY_OFFER}) AS ever"
+            "*",
+            f"IF({claimed}, struct({', '.join(claim)}), NULL) AS claim",
+            f"bool_or({claimed}) OVER ({_BY_OFFER}) AS ever",
         )
         return _highest_before(marked.where("ever"), DISCOUNT_LOOKBACK).select("claim.*", "highest_before")
     # The claims of one crawl are answered together, and told apart again afterwards.
@@ -237,12 +255,16 @@ def _claims_with_history(sightings: DataFrame, hour: Column | None) -> DataFrame
         F.expr("max(amount) AS amount"), F.expr(f"IF(bool_or({claimed}), snapshot_ts, NULL) AS claim")
     )
     history = _highest_before(crawls, HOUR).withColumnRenamed("claim", "snapshot_ts")
-    return salted_join(sightings.where(claimed), history, [*OFFER, "snapshot_ts"], "listing_id").select(*claim, "highest_before")
+    return salted_join(sightings.where(claimed), history, [*OFFER, "snapshot_ts"], "listing_id").select(
+        *claim, "highest_before"
+    )
 
 
 def check_claimed_discounts(listings: DataFrame) -> DataFrame:
     """Whether each crossed-out old price was really asked for the offer in the two weeks before."""
-    claims = with_hot_keys_apart(priced_sightings(listings), OFFER, period_of("snapshot_ts", HOUR), _claims_with_history)
+    claims = with_hot_keys_apart(
+        priced_sightings(listings), OFFER, period_of("snapshot_ts", HOUR), _claims_with_history
+    )
     verdict = """CASE WHEN highest_before IS NULL THEN 'no_history'
                       WHEN highest_before >= old_price THEN 'confirmed' ELSE 'unconfirmed' END"""
     return claims.withColumn("verdict", F.expr(verdict))

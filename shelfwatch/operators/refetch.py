@@ -31,7 +31,9 @@ def _lacking_pages(numbers: DataFrame, walk: Sequence[str], first_page: int) ->
             F.expr("map_from_entries(collect_list(IF(succeeded, NULL, (page_no, (n_attempts, reason))))) AS failed"),
         )
         .selectExpr("*", f"lag(highest, 1, {first_page - 1}) OVER ({by_walk} ORDER BY block) + 1 AS start")
-        .selectExpr("*", "IF(start < lowest, start, get(array_except(sequence(lowest, highest), good), 0)) AS first_gap")
+        .selectExpr(
+            "*", "IF(start < lowest, start, get(array_except(sequence(lowest, highest), good), 0)) AS first_gap"
+        )
         .selectExpr("*", f"min(first_gap) OVER ({by_walk}) AS resume_page")
     )
     return (
@@ -60,7 +62,9 @@ def crawl_gaps(pages: DataFrame) -> DataFrame:
         )
     )
     return _lacking_pages(numbers, CRAWL, first_page=1).selectExpr(
-        "* EXCEPT (resume_page)", "concat('catalog/', category_code, '/', category, '/') AS category_path", "resume_page"
+        "* EXCEPT (resume_page)",
+        "concat('catalog/', category_code, '/', category, '/') AS category_path",
+        "resume_page",
     )
 
 

@@ -34,7 +34,11 @@ def mean_salaries(vacancies: DataFrame) -> DataFrame:
     return (
         with_salary(vacancies)
         .groupBy("collection_name")
-        .agg(F.expr("count(*) AS n_docs"), F.expr("count(midpoint) AS n_salaried"), F.expr("avg(midpoint) AS mean_salary"))
+        .agg(
+            F.expr("count(*) AS n_docs"),
+            F.expr("count(midpoint) AS n_salaried"),
+            F.expr("avg(midpoint) AS mean_salary"),
+        )
     )
 
 
@@ -49,7 +53,9 @@ def in_bands(rows: DataFrame) -> DataFrame:
     )
     memberships = """stack(2, from_band, IF(from_band = to_band, 'both', 'from'), nullif(to_band, from_band), 'to')
         AS (band_min, matched_by)"""
-    return rows.selectExpr("*", *bands).selectExpr("* EXCEPT (from_band, to_band)", memberships).where("band_min IS NOT NULL")
+    return rows.selectExpr("*", *bands).selectExpr("* EXCEPT (from_band, to_band)", memberships).where(
+        "band_min IS NOT NULL"
+    )
 
 
 def band_members(vacancies: DataFrame) -> DataFrame:
@@ -62,7 +68,9 @@ def band_counts(vacancies: DataFrame) -> DataFrame:
     filled = band_members(vacancies).groupBy(*_BAND).count()
     # Each filled band also brings the empty ones below it.
     filled_below = f"lag(band_min, 1, {FIRST_BAND - BAND_WIDTH}) OVER (PARTITION BY collection_name ORDER BY band_min)"
-    spans = filled.selectExpr("collection_name", "count", "band_min AS filled", f"{filled_below} + {BAND_WIDTH} AS lowest")
+    spans = filled.selectExpr(
+        "collection_name", "count", "band_min AS filled", f"{filled_below} + {BAND_WIDTH} AS lowest"
+    )
     return explode_range(spans, "band_min", "lowest", "filled", BAND_WIDTH).selectExpr(
         *_BAND,
         f"concat(band_min, ' - ', band_min + {BAND_WIDTH}) AS band_label",
@@ -76,7 +84,10 @@ def band_documents(vacancies: DataFrame, bands: DataFrame) -> DataFrame:
     A band with more members than fit one document comes in ``n_parts`` of them, numbered ``part`` from 0.
     """
     parted = bands.selectExpr(
-        *_BAND, "band_label AS range", "n_vacancies AS count", f"greatest(ceil(n_vacancies / {MEMBERS_PER_PART}), 1) AS n_parts"
+        *_BAND,
+        "band_label AS range",
+        "n_vacancies AS count",
+        f"greatest(ceil(n_vacancies / {MEMBERS_PER_PART}), 1) AS n_parts",
     )
     filled = (
         salted_join(band_members(vacancies), parted.where("count > 0"), _BAND, "doc_id")
@@ -88,7 +99,9 @@ def band_documents(vacancies: DataFrame, bands: DataFrame) -> DataFrame:
 
 def salaries_by_area(vacancies: DataFrame, areas: DataFrame) -> DataFrame:
     """Mean midpoint per area and currency beside that of the country, counting each vacancy's newest document."""
-    salaried = with_salary(vacancies).where("midpoint IS NOT NULL").selectExpr("*", "IF(id IS NULL, doc_id, NULL) AS own")
+    salaried = with_salary(vacancies).where("midpoint IS NOT NULL").selectExpr(
+        "*", "IF(id IS NULL, doc_id, NULL) AS own"
+    )
     newest = greatest_per_group(salaried, ["id", "own"], ["doc_id"], ["area_id", "currency", "midpoint"])
     totals = newest.groupBy("area_id", "currency").agg(F.expr("count(*) AS n"), F.expr("sum(midpoint) AS total"))
     places = areas.groupBy("area_id").agg(F.expr("min(struct(country_id, area_name IS NULL, area_name)) AS place"))

@@ -118,7 +118,8 @@ def keyword_audit(listings: DataFrame, rules: SegmentRules) -> DataFrame:
     )
     # Titles are first folded into the few combinations of keywords that occur.
     occurs = ", ".join(f"contains(title, {sql_text(rule.keyword)})" for rule in rules.keywords)
-    combinations = titled.groupBy("predicted_segment", F.expr(f"CAST(array({occurs}) AS array<boolean>) AS occurs")).count()
+    combination = F.expr(f"CAST(array({occurs}) AS array<boolean>) AS occurs")
+    combinations = titled.groupBy("predicted_segment", combination).count()
     # One combination without rows keeps the keywords in the report even if there are no listings.
     padded = combinations.unionByName(listings.sparkSession.range(1).toDF("count"), allowMissingColumns=True)
     listed = constant(
@@ -153,7 +154,9 @@ def price_subtotals(listings: DataFrame, rules: SegmentRules) -> DataFrame:
     """
     histogram = (
         classify(with_amount(listings), rules)
-        .groupBy("platform", F.expr("predicted_segment AS segment"), utc_day("snapshot_ts").alias("crawl_day"), "amount")
+        .groupBy(
+            "platform", F.expr("predicted_segment AS segment"), utc_day("snapshot_ts").alias("crawl_day"), "amount"
+        )
         .agg(F.expr("count(*) AS n"), F.expr(f"count_if(confidence = {BY_DEFAULT}) AS n_defaulted"))
     )
     keys = ["grain", *GRAINS["day"]]
@@ -163,9 +166,16 @@ def price_subtotals(listings: DataFrame, rules: SegmentRules) -> DataFrame:
         "price_total": "IF(amount > 0, double(amount) * n, NULL)",
     }
     medians = values_at_ranks(
-        _at_every_grain(histogram), keys, "amount", {"median_price": "(n_values + 1) div 2"}, "IF(amount > 0, n, 0)", totals
+        _at_every_grain(histogram),
+        keys,
+        "amount",
+        {"median_price": "(n_values + 1) div 2"},
+        "IF(amount > 0, n, 0)",
+        totals,
+    )
+    return medians.selectExpr(
+        *keys, "n_listings", "n_defaulted", "try_divide(price_total, n_values) AS mean_price", "median_price"
     )
-    return medians.selectExpr(*keys, "n_listings", "n_defaulted", "try_divide(price_total, n_values) AS mean_price", "median_price")
 
 
 def top_rated_offers(listings: DataFrame, rules: SegmentRules, count: int = 10) -> DataFrame:

@@ -38,7 +38,7 @@ def _at_least(size: str, share: Fraction) -> str:
 
 
 def _width(size: str, threshold: Fraction) -> str:
-    by_size = f"CASE WHEN {size} <= {_MAX_SIZE_FOR_TRIPLES} THEN 3 WHEN {size} <= {_MAX_SIZE_FOR_DOUBLES} THEN 2 ELSE 1 END"
+    by_size = f"IF({size} <= {_MAX_SIZE_FOR_TRIPLES}, 3, IF({size} <= {_MAX_SIZE_FOR_DOUBLES}, 2, 1))"
     return f"least({by_size}, {_at_least(size, threshold)})"
 
 

@@ -146,7 +146,9 @@ _READINGS = {"avito": _avito, "wildberries": _wildberries, "ozon": _ozon, "dns":
 MARKETPLACES = tuple(_READINGS)
 
 
-def _cards_of(sites: Sequence[str], pages: DataFrame, selectors: Sequence[Selector], keep_empty_pages: bool = False) -> DataFrame:
+def _cards_of(
+    sites: Sequence[str], pages: DataFrame, selectors: Sequence[Selector], keep_empty_pages: bool = False
+) -> DataFrame:
     own_selectors = [selector for selector in (*selectors, _PRINTED_PRICE) if selector.site in sites]
     return read_cards(pages.where(F.col("site").isin(*sites)), own_selectors, keep_empty_pages)
 

@@ -63,7 +63,9 @@ def with_hot_keys_apart(
     hot, hashed = find_hot_keys(rows, keys), rows.withColumn("key_hash", F.xxhash64(*keys))
     if hot is None:
         return work(hashed.repartition("key_hash"), None)
-    return work(hashed.where(~hot.is_hot).repartition("key_hash"), None).unionByName(work(hashed.where(hot.is_hot), chunk))
+    return work(hashed.where(~hot.is_hot).repartition("key_hash"), None).unionByName(
+        work(hashed.where(hot.is_hot), chunk)
+    )
 
 
 def greatest_per_group(
@@ -97,7 +99,9 @@ def _earlier(partition: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_chunk_context(rows: DataFrame, keys: Sequence[str], summary: Column, context: Mapping[str, Column]) -> DataFrame:
+def _with_chunk_context(
+    rows: DataFrame, keys: Sequence[str], summary: Column, context: Mapping[str, Column]
+) -> DataFrame:
     """Add ``context`` to rows with a ``_chunk``: windows over one row per chunk, which holds its ``_summary``."""
     columns = [*keys, "_chunk"]
     chunks = rows.groupBy(*columns).agg(summary.alias("_summary")).withColumns(dict(context))
@@ -162,6 +166,8 @@ def values_at_ranks(
     histogram = materialize(rows.groupBy(*keys, value).agg(*totals))
     chunk = F.expr(f"floor(log2({value}) * {VALUE_CHUNKS_PER_DOUBLING})")
     placed = with_running_total(histogram, keys, chunk, [value], "_repeats")
-    picks = [f"max(IF(_repeats > 0 AND weight_before < {rank}, {value}, NULL)) AS {name}" for name, rank in ranks.items()]
+    picks = [
+        f"max(IF(_repeats > 0 AND weight_before < {rank}, {value}, NULL)) AS {name}" for name, rank in ranks.items()
+    ]
     groups = placed.withColumnRenamed("group_weight", "n_values").groupBy(*keys, "n_values")
     return groups.agg(*map(F.expr, picks), *(F.expr(f"sum({name}) AS {name}") for name in sums))

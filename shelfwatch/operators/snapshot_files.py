@@ -73,7 +73,7 @@ def _record_fields() -> dict[str, str]:
 
 
 def with_document(files: DataFrame, body: str = "body") -> DataFrame:
-    """Add the parsed ``document``, and ``objects``: its elements as maps if it is an array, null where one is no object."""
+    """Add the parsed ``document`` and, for an array, ``objects``: its elements as maps, null if they are no objects."""
     allow_repeated_keys(files.sparkSession)
     # A generator is evaluated once, whereas a plain column would be parsed again by every filter on it.
     parsed = files.withColumn("document", F.explode(F.array(parse_whole(body))))
@@ -81,8 +81,10 @@ def with_document(files: DataFrame, body: str = "body") -> DataFrame:
 
 
 def with_status(files: DataFrame) -> DataFrame:
-    """Add ``status``, 'loaded' or the first reason not to load the file, and ``n_records``. Skipped files aren't parsed."""
-    named = files.selectExpr("*", f"{_REASON_TO_SKIP} AS skipped").selectExpr("*", "IF(skipped IS NULL, body, NULL) AS text")
+    """Add ``n_records`` and ``status``: 'loaded', or the first reason against it. Skipped files aren't parsed."""
+    named = files.selectExpr("*", f"{_REASON_TO_SKIP} AS skipped").selectExpr(
+        "*", "IF(skipped IS NULL, body, NULL) AS text"
+    )
     status = f"""CASE WHEN skipped IS NOT NULL THEN skipped
                       WHEN document IS NULL THEN 'corrupt'
                       WHEN objects IS NULL THEN 'not_list'
@@ -93,21 +95,27 @@ def with_status(files: DataFrame) -> DataFrame:
 
 
 def read_files(files: DataFrame) -> DataFrame:
-    """One row per loaded record, with ``record_no`` from 0, ``platform`` and typed fields, and one per file without any.
+    """One row per loaded record, with ``record_no`` from 0, ``platform`` and typed fields, and one per other file.
 
     Only unreadable files keep their ``body``, for the quarantine.
     """
     return (
         with_status(files)
-        .selectExpr(*_FILE, "status", "objects", f"{_PLATFORM} AS platform", f"IF(status IN {UNREADABLE}, body, NULL) AS body")
-        .selectExpr("* EXCEPT (objects)", f"posexplode_outer(IF(status = '{LOADED}', objects, NULL)) AS (record_no, record)")
+        .selectExpr(
+            *_FILE, "status", "objects", f"{_PLATFORM} AS platform", f"IF(status IN {UNREADABLE}, body, NULL) AS body"
+        )
+        .selectExpr(
+            "* EXCEPT (objects)", f"posexplode_outer(IF(status = '{LOADED}', objects, NULL)) AS (record_no, record)"
+        )
         .selectExpr("* EXCEPT (record)", *(f"{value} AS {name}" for name, value in _record_fields().items()))
     )
 
 
 def loaded_records(read: DataFrame) -> DataFrame:
     """The records that :func:`read_files` found."""
-    return read.where("record_no IS NOT NULL").selectExpr("file_id", "record_no", "landed_at", "platform", *_record_fields())
+    return read.where("record_no IS NOT NULL").selectExpr(
+        "file_id", "record_no", "landed_at", "platform", *_record_fields()
+    )
 
 
 def unreadable_files(read: DataFrame) -> DataFrame:
@@ -124,7 +132,9 @@ def snapshot_times(files: DataFrame) -> DataFrame:
 
 def repeated_files(files: DataFrame) -> DataFrame:
     """The files whose text equals that of one that landed earlier. Only digests are shuffled, never texts."""
-    prints = materialize(files.where("body <> ''").select("file_id", "folder", "landed_at", digest("body").alias("text")))
+    prints = materialize(
+        files.where("body <> ''").select("file_id", "folder", "landed_at", digest("body").alias("text"))
+    )
     originals = (
         prints.groupBy("text")
         .agg(F.expr("min(struct(landed_at, file_id, folder)) AS original"), F.expr("count(*) AS group_size"))
@@ -133,7 +143,9 @@ def repeated_files(files: DataFrame) -> DataFrame:
     return (
         salted_join(prints, originals, ["text"], "file_id")
         .where("file_id <> original.file_id")
-        .selectExpr("file_id", "original.file_id AS original_file_id", "group_size", "folder = original.folder AS same_folder")
+        .selectExpr(
+            "file_id", "original.file_id AS original_file_id", "group_size", "folder = original.folder AS same_folder"
+        )
     )
 
 

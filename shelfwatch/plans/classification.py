@@ -44,9 +44,13 @@ def load_files(files: DataFrame, output: str) -> DataFrame:
 
 
 def classify_listings(
-    listings: DataFrame, rules: SegmentRules, output: str, model: SegmentModel | None = None, use_sale_price: bool = True
+    listings: DataFrame,
+    rules: SegmentRules,
+    output: str,
+    model: SegmentModel | None = None,
+    use_sale_price: bool = True,
 ) -> DataFrame:
-    """Write the listings with their segments to ``classified``, and each segment's count and share to ``statistics``."""
+    """Write the listings with their segments to ``classified``, and the segments' shares to ``statistics``."""
     spark = listings.sparkSession
     scored = score_batch(with_amount(listings, use_sale_price), model, rules, "listing_id")
     classified = Table(spark, f"{output}/classified").write(scored)
@@ -68,7 +72,9 @@ def classify_files(
         return scored
     classified = Table(spark, f"{output}/classified").write(scored)
     tables = {"statistics": segment_shares(classified, RECORD_KEY), "quarantine": unreadable_files(read)}
-    together(spark, lambda: write_snapshot(classified, output, "classified"), lambda: write_tables(spark, output, tables))
+    together(
+        spark, lambda: write_snapshot(classified, output, "classified"), lambda: write_tables(spark, output, tables)
+    )
     return classified
 
 
@@ -101,7 +107,7 @@ def extend_training_set(files: DataFrame, rules: SegmentRules, path: str) -> Dat
 def train_and_save(
     labeled: DataFrame, rules: SegmentRules, path: str, keys: Sequence[str] = ("label_id",), label: str | None = None
 ) -> Training:
-    """Train the segment model, report its held-out accuracy and save it. With too few examples it raises and saves nothing."""
+    """Train the segment model, report its held-out accuracy and save it; raises if there are too few examples."""
     spark, training = labeled.sparkSession, train(labeled, rules, keys)
     accuracy, _ = together(spark, training.test_accuracy, lambda: training.model.save(spark, path, label))
     log.info("Saved a model to %s; its accuracy on the held-out rows is %s.", path, accuracy)
@@ -134,4 +140,6 @@ def bootstrap(files: DataFrame, rules: SegmentRules, output: str, run: str = "fi
         "predicted_segment AS rule_segment",
         f"confidence > {BY_DEFAULT} AS auto_labeled",
     )
-    return Table(spark, f"{output}/classified").write(score(compared, SegmentModel.load(spark, model_path, run), rules), run)
+    return Table(spark, f"{output}/classified").write(
+        score(compared, SegmentModel.load(spark, model_path, run), rules), run
+    )

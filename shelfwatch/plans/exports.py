@@ -33,7 +33,9 @@ def archive_listings(listings: DataFrame, path: str) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived listings with their ``snapshot_date``."""
-    archived = Table(spark, path, "json").latest_partitions(f"{SCHEMAS['listings']}, snapshot_date date", ARCHIVE_FOLDERS)
+    archived = Table(spark, path, "json").latest_partitions(
+        f"{SCHEMAS['listings']}, snapshot_date date", ARCHIVE_FOLDERS
+    )
     # A folder name can't tell '' from null, and a listing always has a platform.
     return archived.fillna({"platform": ""})
 
@@ -50,7 +52,10 @@ def separate_faulty(listings: DataFrame, output: str) -> DataFrame:
     Returns the rows of both with ``is_valid`` and ``faults``.
     """
     spark, checked = listings.sparkSession, with_faults(listings)
-    tables = {"valid_listings": checked.where("is_valid").drop("is_valid", "faults"), "quarantine": checked.where("NOT is_valid")}
+    tables = {
+        "valid_listings": checked.where("is_valid").drop("is_valid", "faults"),
+        "quarantine": checked.where("NOT is_valid"),
+    }
     write_tables(spark, output, tables)
     valid, faulty = (Table(spark, f"{output}/{name}").latest(rows.schema) for name, rows in tables.items())
     return valid.selectExpr("*", "'' AS faults", "true AS is_valid").unionByName(faulty)

@@ -56,7 +56,7 @@ SITE_OUTPUTS = {
 
 
 class SiteRun(NamedTuple):
-    """The site's listings, how many cards were kept, skipped or in error, and the snapshot's path if one was written."""
+    """The site's listings, how many cards were kept, skipped or in error, and the snapshot's path if there is one."""
 
     listings: DataFrame
     counts: Mapping[str, int]
@@ -70,7 +70,9 @@ def _as_listings(records: DataFrame, site: str) -> DataFrame:
     return tagged.unionByName(shape, allowMissingColumns=True)
 
 
-def snapshot_site(pages: DataFrame, site: str, selectors: Sequence[Selector], output: str, guard: bool = True) -> SiteRun:
+def snapshot_site(
+    pages: DataFrame, site: str, selectors: Sequence[Selector], output: str, guard: bool = True
+) -> SiteRun:
     """Extract one marketplace's listings and write them with their reports; write nothing if there are none.
 
     ``guard`` turns away the guarded site's redirected and incomplete pages. Switch it off for pages

@@ -46,7 +46,7 @@ def merge_pages(pages: DataFrame, output: str) -> DataFrame:
 
 
 def write_salary_bands(vacancies: DataFrame, output: str) -> DataFrame:
-    """Write the band counts as a table, and a JSON folder per collection with every band's members. Returns the counts."""
+    """Write and return the band counts, and write a JSON folder per collection with every band's members."""
     spark = vacancies.sparkSession
     bands = Table(spark, f"{output}/band_counts").write(band_counts(vacancies))
     Table(spark, f"{output}/bands", "json").add(band_documents(vacancies, bands), partition_by=["collection_name"])

@@ -103,8 +103,8 @@ HAVING count(*) > 0
 """
 
 PRICE_SUMMARY = """
-SELECT platform, count(*) AS n_listings, count(amount) AS n_priced, (sum(amount) // count(amount))::BIGINT AS mean_price,
-       min(amount) AS min_price, max(amount) AS max_price
+SELECT platform, count(*) AS n_listings, count(amount) AS n_priced,
+       (sum(amount) // count(amount))::BIGINT AS mean_price, min(amount) AS min_price, max(amount) AS max_price
 FROM (SELECT platform, nullif(greatest(coalesce(price, price_sell), 0), 0) AS amount FROM listings)
 GROUP BY platform
 """
@@ -149,7 +149,7 @@ SELECT unnest(range(1, 8))::INT AS line_no,
        unnest(list_transform(figures, lambda figure: coalesce(figure, 0))) AS figure
 FROM (
     SELECT [count(*), {rounded_ratio("sum(price)", "count(price)", 2)}, min(price), max(price),
-            {rounded_ratio(f"sum({finite('rating')}::DECIMAL(18, 6)) * 1000000", f"count({finite('rating')}) * 1000000", 2)},
+            {rounded_ratio("sum(stars) * 1000000", "count(stars) * 1000000", 2)},
             count(*) FILTER (discount <> ''), count(*) FILTER (quantit <> '')] AS figures
-    FROM listings WHERE platform = 'ozon')
+    FROM (SELECT *, {finite("rating")}::DECIMAL(18, 6) AS stars FROM listings WHERE platform = 'ozon'))
 """

@@ -128,7 +128,7 @@ def classify_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_train_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from nothing: label the snapshots' listings by the rules, train on them, and classify all with the model."""
+    """Start from nothing: label loaded listings by the rules, train on them, and classify all with the model."""
     files = spread(read_table(spark, data_dir, "listing_files"))
     return classification.bootstrap(files, load_rules(spark, data_dir), new_folder(spark, "bootstrap")).select(
         "file_id", "record_no", "rule_segment", "auto_labeled", "method", "predicted_segment", "confidence"

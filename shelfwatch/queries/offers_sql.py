@@ -18,7 +18,8 @@ _PRICE_POINTS = f"""(
 
 _CLOSING_PRICES = f"""
 closing AS (
-    SELECT platform, img_url, {utc_day("snapshot_ts")} AS crawl_day, last(amount ORDER BY snapshot_ts, listing_id) AS amount
+    SELECT platform, img_url, {utc_day("snapshot_ts")} AS crawl_day,
+           last(amount ORDER BY snapshot_ts, listing_id) AS amount
     FROM {PRICED_SIGHTINGS} GROUP BY ALL),
 days AS (
     SELECT platform, crawl_day, lag(crawl_day) OVER (PARTITION BY platform ORDER BY crawl_day) AS previous_day
@@ -108,7 +109,7 @@ GROUP BY c.listing_id, c.price, c.old_price
 
 TOP_RATED_OFFERS = f"""
 SELECT platform, predicted_segment AS segment,
-       (row_number() OVER (PARTITION BY platform, predicted_segment ORDER BY rating DESC, amount, img_url))::INT AS place,
+       (row_number() OVER (PARTITION BY platform, segment ORDER BY rating DESC, amount, img_url))::INT AS place,
        img_url, name, amount, rating
 FROM {classified(LATEST_OFFERS)} WHERE rating > 0 AND rating <= 5 QUALIFY place <= 10
 """

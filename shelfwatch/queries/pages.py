@@ -58,7 +58,7 @@ def ozon_pages_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dns_pages_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot the listings on whole dns catalogue pages, with old price, reviews and availability, and report on them."""
+    """Snapshot the listings on whole dns catalogue pages, with old price, reviews and stock, and report on them."""
     return _site_listings(spark, data_dir, "dns")
 
 

@@ -14,7 +14,9 @@ from shelfwatch.streaming import files, listings, pages, vacancies
 from shelfwatch.streaming.landing import Job, Stream, backfill
 
 # The column that says when a row of each table arrived.
-ARRIVAL = {"crawl_pages": "landed_at", "listing_files": "landed_at", "listings": "loaded_at", "vacancy_pages": "fetched_at"}
+ARRIVAL = {
+    "crawl_pages": "landed_at", "listing_files": "landed_at", "listings": "loaded_at", "vacancy_pages": "fetched_at"
+}
 
 
 def _backfill(spark: SparkSession, data_dir: str, table: str, job: Job) -> Stream:

@@ -18,8 +18,8 @@ GROUP BY site, burst
 """
 
 STREAM_SEGMENT_WINDOWS = f"""
-SELECT time_bucket(INTERVAL 6 HOURS, {utc("snapshot_ts")}) - to_hours(back) AS window_start, platform, predicted_segment,
-       count(*) AS n_listings, avg(amount) FILTER (amount > 0) AS mean_price
+SELECT time_bucket(INTERVAL 6 HOURS, {utc("snapshot_ts")}) - to_hours(back) AS window_start,
+       platform, predicted_segment, count(*) AS n_listings, avg(amount) FILTER (amount > 0) AS mean_price
 FROM (SELECT *, unnest([0, 6, 12, 18]) AS back FROM {CLASSIFIED_LISTINGS} WHERE {_ON_TIME})
 GROUP BY ALL
 """

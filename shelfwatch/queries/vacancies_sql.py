@@ -20,7 +20,8 @@ SALARY_BAND_MEMBERS = f"""
 SELECT doc_id, band_min, collection_name, id, name,
        CASE WHEN has_low AND has_high THEN 'both' WHEN has_low THEN 'from' ELSE 'to' END AS matched_by
 FROM (
-    SELECT *, low >= band_min AND low < band_min + 10000 AS has_low, high >= band_min AND high < band_min + 10000 AS has_high
+    SELECT *, low >= band_min AND low < band_min + 10000 AS has_low,
+           high >= band_min AND high < band_min + 10000 AS has_high
     FROM {_DOCUMENTS} JOIN {_BANDS} USING (collection_name))
 WHERE has_low OR has_high
 """
@@ -56,6 +57,8 @@ FROM (SELECT *, avg(midpoint) OVER (PARTITION BY country_id, currency) AS in_cou
 GROUP BY ALL
 """
 
+_SAME_CURRENCY = "dated.currency IS NOT DISTINCT FROM earlier.currency"
+
 VACANCY_CHURN = rf"""
 WITH dated AS (
     SELECT id, midpoint, currency, try_strptime(collection_name, '%d-%m-%Y')::DATE AS collection_date
@@ -70,8 +73,8 @@ earlier AS (
 SELECT collection_date, previous_date,
        count(*) FILTER (earlier.id IS NULL) AS n_opened, count(*) FILTER (dated.id IS NULL) AS n_closed,
        count(*) FILTER (dated.id = earlier.id) AS n_kept,
-       count(*) FILTER (dated.currency IS NOT DISTINCT FROM earlier.currency AND dated.midpoint > earlier.midpoint) AS n_raised,
-       count(*) FILTER (dated.currency IS NOT DISTINCT FROM earlier.currency AND dated.midpoint < earlier.midpoint) AS n_lowered
+       count(*) FILTER ({_SAME_CURRENCY} AND dated.midpoint > earlier.midpoint) AS n_raised,
+       count(*) FILTER ({_SAME_CURRENCY} AND dated.midpoint < earlier.midpoint) AS n_lowered
 FROM dated FULL JOIN earlier USING (collection_date, id) JOIN dates USING (collection_date)
 WHERE previous_date IS NOT NULL GROUP BY ALL
 """

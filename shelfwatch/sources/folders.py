@@ -28,7 +28,9 @@ def _whole_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", ignoreCorruptFiles=True, ignoreMissingFiles=True
     )
-    return reader.load(path).selectExpr("path", "modificationTime AS modified", "try_validate_utf8(string(content)) AS text")
+    return reader.load(path).selectExpr(
+        "path", "modificationTime AS modified", "try_validate_utf8(string(content)) AS text"
+    )
 
 
 def read_saved_pages(spark: SparkSession, path: str, site: str) -> DataFrame:
@@ -105,10 +107,12 @@ def read_area_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_labeled_file(spark: SparkSession, path: str) -> DataFrame:
-    """A hand-kept JSON array of labelled listings, each identified by ``file_id`` and ``record_no``; no rows if missing."""
+    """A hand-kept JSON array of labelled listings, keyed by ``file_id`` and ``record_no``; no rows if missing."""
     records = "from_json(text, 'array<struct<name: string, price: bigint, platform: string, segment: string>>')"
     return (
         _whole_files(spark, path, ".json")
-        .selectExpr("xxhash64(substring_index(path, '/', -1)) AS file_id", f"posexplode({records}) AS (record_no, record)")
+        .selectExpr(
+            "xxhash64(substring_index(path, '/', -1)) AS file_id", f"posexplode({records}) AS (record_no, record)"
+        )
         .select("file_id", "record_no", "record.*")
     )

@@ -37,7 +37,7 @@ def _add_to_report(report: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 def start_classification(stream: Stream, rules: SegmentRules) -> list[StreamingQuery]:
-    """Append landed records with their segments to ``classified`` and bad files to ``quarantine``, and update ``report``."""
+    """Append landed records to ``classified`` and unreadable files to ``quarantine``, and update ``report``."""
 
     def write(read: DataFrame, label: str) -> None:
         read.persist()

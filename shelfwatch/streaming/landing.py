@@ -49,7 +49,9 @@ class Stream:
         writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, number: write(batch, f"batch_{number}"))
         return self._start(writer, name)
 
-    def publish(self, rows: DataFrame, name: str, mode: str, finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    def publish(
+        self, rows: DataFrame, name: str, mode: str, finish: Callable[[DataFrame], DataFrame] | None = None
+    ) -> StreamingQuery:
         """Write what each batch of a stateful query emits, after ``finish``, as a version of :meth:`table`."""
         table = self.table(name)
 

@@ -16,10 +16,14 @@ MAX_DELAY_HOURS = 24
 WINDOW_LENGTH, WINDOW_STEP = "24 hours", "6 hours"
 MIN_DROP_PERCENT = 10
 
-WINDOW_SCHEMA = "window_start timestamp, platform string, predicted_segment string, n_listings bigint, mean_price double"
-FIRST_ARRIVAL_SCHEMA = "platform string, img_url string, crawl_day date, listing_id bigint, snapshot_ts timestamp, amount bigint"
-ALERT_SCHEMA = "listing_id bigint, platform string, img_url string, snapshot_ts timestamp, amount bigint, previous_amount bigint"
-LAST_PRICE_SCHEMA = "platform string, img_url string, snapshot_ts timestamp, loaded_at timestamp, listing_id bigint, amount bigint"
+WINDOW_SCHEMA = """
+    window_start timestamp, platform string, predicted_segment string, n_listings bigint, mean_price double"""
+FIRST_ARRIVAL_SCHEMA = """
+    platform string, img_url string, crawl_day date, listing_id bigint, snapshot_ts timestamp, amount bigint"""
+ALERT_SCHEMA = """
+    listing_id bigint, platform string, img_url string, snapshot_ts timestamp, amount bigint, previous_amount bigint"""
+LAST_PRICE_SCHEMA = """
+    platform string, img_url string, snapshot_ts timestamp, loaded_at timestamp, listing_id bigint, amount bigint"""
 
 _TIMING_FAULT = f"""CASE
     WHEN snapshot_ts IS NULL THEN 'no_snapshot_time'
@@ -52,7 +56,9 @@ def start_segment_windows(stream: Stream, rules: SegmentRules) -> list[Streaming
 def segment_windows(stream: Stream) -> DataFrame:
     """Every window as its last update left it, which is the one with the highest count."""
     updates = stream.table("window_updates").appended(WINDOW_SCHEMA)
-    return greatest_per_group(updates, ["window_start", "platform", "predicted_segment"], ["n_listings"], ["mean_price"])
+    return greatest_per_group(
+        updates, ["window_start", "platform", "predicted_segment"], ["n_listings"], ["mean_price"]
+    )
 
 
 def _not_passed_on_yet(touched: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def _with_newest_before(arrivals: DataFrame, hour: Column | None) -> DataFrame:
 
 
 def price_drops(arrivals: DataFrame) -> DataFrame:
-    """The rows that are newer than all of their offer that arrived before, and enough cheaper than the newest of those."""
+    """The rows that are newer than their offer's earlier arrivals, and enough cheaper than the newest of those."""
     return (
         with_hot_keys_apart(arrivals, OFFER, period_of("loaded_at", HOUR), _with_newest_before)
         .where("snapshot_ts > greatest_before.snapshot_ts")
@@ -119,10 +125,14 @@ def start_price_drop_alerts(stream: Stream) -> list[StreamingQuery]:
         arrivals = batch.select(*known.columns).union(known)
         alerts.add(price_drops(arrivals), label)
         earliness = arrivals.selectExpr("*", "struct(-unix_micros(loaded_at), ~listing_id) AS earliness")
-        newest = greatest_per_group(earliness, OFFER, ["snapshot_ts", "earliness"], ["loaded_at", "listing_id", "amount"])
+        newest = greatest_per_group(
+            earliness, OFFER, ["snapshot_ts", "earliness"], ["loaded_at", "listing_id", "amount"]
+        )
         last_prices.add(newest.drop("earliness"), label)
 
-    sightings = priced_sightings(stream.read("listings")).select(*OFFER, "snapshot_ts", "loaded_at", "listing_id", "amount")
+    sightings = priced_sightings(stream.read("listings")).select(
+        *OFFER, "snapshot_ts", "loaded_at", "listing_id", "amount"
+    )
     return [stream.for_each_batch(sightings, "alerts", write)]
 
 

@@ -15,25 +15,77 @@ ODD_NUMBERS = [None, math.nan, math.inf, -math.inf]
 
 PLATFORMS = ["avito", "avito", "ozon", "ozon", "wildberries", "dns", "citilink", "yandex", "Ozon", "a/b=c %", ""]
 NAMES = [
-    *(None, "", " ", "\xa0\u2009\n", "!!!", "ПК Core I9 игровой", "Офисный  i3", "RTX\xa04090", "Wi3 Link", "ПРЕМИУМ эконом"),
+    *(
+        None,
+        "",
+        " ",
+        "\xa0\u2009\n",
+        "!!!",
+        "ПК Core I9 игровой",
+        "Офисный  i3",
+        "RTX\xa04090",
+        "Wi3 Link",
+        "ПРЕМИУМ эконом",
+    ),
     *('a "quoted", back\\slash\\', "line\nbreak\r\nand\rreturn", " padded\t", "🔥 й Ⅻ x² ₅ ٣", "null", "#comment"),
-    *("Квартира 45,5 м², 2 этаж", "Дом 1.2.5М2", "Комната 0 м²", "Студия 30\xa0М² 12 м²", "a b c d", "d c b a e", "A,B;C d"),
+    *(
+        "Квартира 45,5 м², 2 этаж",
+        "Дом 1.2.5М2",
+        "Комната 0 м²",
+        "Студия 30\xa0М² 12 м²",
+        "a b c d",
+        "d c b a e",
+        "A,B;C d",
+    ),
     *("one two three four five six seven eight nine", "one two three four five six seven eight ten", "snake_case x y"),
 ]
 LOCATIONS = [
-    *(None, "", "Туман, центр", "м. Сокол", "М.Сокол, 5 мин", "10 км. от м.\xa0Сокол ", "метро\xa0Динамо", "Метрологов, 3"),
+    *(
+        None,
+        "",
+        "Туман, центр",
+        "м. Сокол",
+        "М.Сокол, 5 мин",
+        "10 км. от м.\xa0Сокол ",
+        "метро\xa0Динамо",
+        "Метрологов, 3",
+    ),
     *("м.", "м., м. Сокол", "м, дом", "МЕТРО Динамо\n", "м..x", "дом", "5м. Аэропорт"),
 ]
-PRICES = [None, None, 0, 0, -1, 1, 9, 10, 90, 91, 100, 1000, 29_999, 30_000, 50_000, 200_000, 10**7, 10**8, LARGEST, LARGEST - 1]
+PRICES = [
+    None,
+    None,
+    0,
+    0,
+    -1,
+    1,
+    9,
+    10,
+    90,
+    91,
+    100,
+    1000,
+    29_999,
+    30_000,
+    50_000,
+    200_000,
+    10**7,
+    10**8,
+    LARGEST,
+    LARGEST - 1,
+]
 TICK = timedelta(microseconds=1)
 
 
 def listings(pick: random.Random) -> list[dict]:
     hours = [0, 1, 23, 24, 25, 72, 96, 335, 336, 337, 360, 672]
-    delays = [timedelta(0), timedelta(minutes=5), timedelta(hours=24), timedelta(hours=24) + TICK, -TICK, timedelta(days=4)]
+    delays = [
+        timedelta(0), timedelta(minutes=5), timedelta(hours=24), timedelta(hours=24) + TICK, -TICK, timedelta(days=4)
+    ]
     rows = []
     for listing_id in pick.sample(range(-200, 5_000), 2_500):
-        moment = at(hours=pick.choice(hours), minutes=pick.choice([0, 0, 10, 20, 59])) + pick.choice([-1, 0, 0, 1]) * TICK
+        moment = at(hours=pick.choice(hours), minutes=pick.choice([0, 0, 10, 20, 59]))
+        moment += pick.choice([-1, 0, 0, 1]) * TICK
         promoted = pick.random() < 1 / 3
         rows.append(
             {
@@ -58,11 +110,67 @@ def listings(pick: random.Random) -> list[dict]:
 
 
 def listing_files(pick: random.Random) -> list[dict]:
-    values = [None, "", "text", "Игровой ПК", "12", 0, -5, 45_000, 4.5, 100.0, 1e3, 2**63, LARGEST, True, [], [1, {}], {"k": 1}]
-    keys = ["name", "name", "price", "price", "price_sell", "rating", "img", "img_url", "img-ref", "platform", "Name", "a.b", ""]
+    values = [
+        None,
+        "",
+        "text",
+        "Игровой ПК",
+        "12",
+        0,
+        -5,
+        45_000,
+        4.5,
+        100.0,
+        1e3,
+        2**63,
+        LARGEST,
+        True,
+        [],
+        [1, {}],
+        {"k": 1},
+    ]
+    keys = [
+        "name",
+        "name",
+        "price",
+        "price",
+        "price_sell",
+        "rating",
+        "img",
+        "img_url",
+        "img-ref",
+        "platform",
+        "Name",
+        "a.b",
+        "",
+    ]
     bodies = [
-        *(None, "", " ", "null", "7", '"text"', "[]", " [ ]\n", "{}", "[{}]", "[null]", "[{}, 1]", "[[]]", "[{}] x", "[{}]]"),
-        *("[{}], [{}]", '[{"name": "cut', "[{},]", "[{'name': 'x'}]", '[{"rating": NaN}]', '[{"price": 01}]', "\ufeff[]"),
+        *(
+            None,
+            "",
+            " ",
+            "null",
+            "7",
+            '"text"',
+            "[]",
+            " [ ]\n",
+            "{}",
+            "[{}]",
+            "[null]",
+            "[{}, 1]",
+            "[[]]",
+            "[{}] x",
+            "[{}]]",
+        ),
+        *(
+            "[{}], [{}]",
+            '[{"name": "cut',
+            "[{},]",
+            "[{'name': 'x'}]",
+            '[{"rating": NaN}]',
+            '[{"price": 01}]',
+            "\ufeff[]",
+        ),
         '[{"name": "first", "n\\u0061me": "last", "price": 1, "price": "2", "x": {"y": 1, "y": 2}}]',
         '{"a": {"b": 1, "c": {}}, "a.b": 2, "d": [1, 2], "e": null, "f": false}',
         '{"a.b": 2, "a": {"b": "x"}, "s": "{\\"not\\": 1}", "": {"": 3}}',
@@ -70,14 +178,21 @@ def listing_files(pick: random.Random) -> list[dict]:
         '{"n":' * 11 + '"deep"' + "}" * 11,
     ]
     bodies += [
-        json.dumps([{pick.choice(keys): pick.choice(values) for _ in range(6)} for _ in range(6)], ensure_ascii=n % 2 == 0)
+        json.dumps(
+            [{pick.choice(keys): pick.choice(values) for _ in range(6)} for _ in range(6)], ensure_ascii=n % 2 == 0
+        )
         for n in range(30)
     ]
     folders = ["avito", "avito/res", "ozon", "ozon/res", "wildberries", "electronics-stores/res"] * 3
     folders += ["dns", "Avito", "ozon/results", "avito/res/res", ""]
     names = [
         *("a_2026_01_12_10_20_30.json", "b 2026_01_13_23_59.json", "c_2026-01-12_00-00.json", "d20260112_010203.json"),
-        *("e_2026_02_30_10_20.json", "f_2026_01_12_24_00.json", "g_2026_01_12_23_59_60.json", "h_2024_02_29_00_00.json"),
+        *(
+            "e_2026_02_30_10_20.json",
+            "f_2026_01_12_24_00.json",
+            "g_2026_01_12_23_59_60.json",
+            "h_2024_02_29_00_00.json",
+        ),
         *("plain.json", "i_2026_01_12_10_20.JSON", "j_2026_01_12_10_20.json.tmp", "unlabeled.json", "Classified.json"),
         *("12026_01_12_10_20.json", "k_2026_01_12.json", "classified_20260112_000000.json"),
     ]
@@ -94,8 +209,35 @@ def listing_files(pick: random.Random) -> list[dict]:
 
 
 PRINTED = [
-    *("", " ", "10 999 ₽", "15,000", "1\xa0999,50 руб.", "0 ₽", "٢٠٧ ₽", "４０ P", "𝟗𝟗", "x²", "9" * 20, "-15%", "−7%", "4,8", "4.8"),
-    *("4 , 8", "5.", "4.8 из 5", "1\u2009234 отзыва", "1 2345", "12 отз., 3", "1 234 56", "нет", "\n Игровой  ПК\xa0", "007"),
+    *(
+        "",
+        " ",
+        "10 999 ₽",
+        "15,000",
+        "1\xa0999,50 руб.",
+        "0 ₽",
+        "٢٠٧ ₽",
+        "４０ P",
+        "𝟗𝟗",
+        "x²",
+        "9" * 20,
+        "-15%",
+        "−7%",
+        "4,8",
+        "4.8",
+    ),
+    *(
+        "4 , 8",
+        "5.",
+        "4.8 из 5",
+        "1\u2009234 отзыва",
+        "1 2345",
+        "12 отз., 3",
+        "1 234 56",
+        "нет",
+        "\n Игровой  ПК\xa0",
+        "007",
+    ),
 ]
 
 
@@ -120,10 +262,20 @@ def _markup(selectors: list[Selector], pick: random.Random, depth: int) -> str:
         if depth < 2 or (depth == 2 and pick.random() < 0.4):
             inner = [selector for selector in pool if selector.inside] if depth == 2 else []
             tag, start = _start_tag(pick.choice(inner or pool), pick)
-            pieces += [start, _markup(selectors, pick, depth + 1), pick.choice([f"</{tag}>"] * 12 + ["", f"</{tag.upper()} >"])]
+            pieces += [
+                start, _markup(selectors, pick, depth + 1), pick.choice([f"</{tag}>"] * 12 + ["", f"</{tag.upper()} >"])
+            ]
         else:
             pieces.append(pick.choice(PRINTED).replace("\xa0", "&nbsp;").replace("₽", pick.choice(["₽", "&#8381;"])))
-        noise = ["<!-- <div class='tile'> -->", "<script>a='<img></div>'</script>", "</u>", "<br>", "<b>", " 1 < 2 ", "<p>5 ₽</p>"]
+        noise = [
+            "<!-- <div class='tile'> -->",
+            "<script>a='<img></div>'</script>",
+            "</u>",
+            "<br>",
+            "<b>",
+            " 1 < 2 ",
+            "<p>5 ₽</p>",
+        ]
         pieces.append(pick.choice([""] * 40 + noise + ["<span>7 ₽</span>"]))
     return "".join(pieces)
 
@@ -146,9 +298,12 @@ def crawl_pages(pick: random.Random) -> list[dict]:
                 "category": "пк и ноутбуки",
                 "page_no": pick.choice([0, 1, 1, 2, 3, 5, 9]) + {7: 250, 8: 10_500}.get(page_id, 0),
                 "url": pick.choice(["https://shop.example/catalog/"] * 4 + ["https://shop.example/CATALOG", "/", None]),
-                "fetched_at": at(days=pick.choice([0, 1, 4]), minutes=10 * pick.randrange(-3, 9)) + pick.choice([0, 0, 1]) * TICK,
+                "fetched_at": at(days=pick.choice([0, 1, 4]), minutes=10 * pick.randrange(-3, 9))
+                + pick.choice([0, 0, 1]) * TICK,
                 "landed_at": at(days=pick.randrange(9)),
-                "html": pick.choice([html] * 20 + [None, "", html + "<!-- CaPtChA -->", "<div class='a b a'><DIV class=b>"]),
+                "html": pick.choice(
+                    [html] * 20 + [None, "", html + "<!-- CaPtChA -->", "<div class='a b a'><DIV class=b>"]
+                ),
             }
         )
     return rows
@@ -161,7 +316,9 @@ def card_texts(pick: random.Random) -> list[dict]:
             "card_id": card_id,
             "site": "ozon",
             **{f"{field}_text": pick.choice([None, *PRINTED]) for field in ("price", "discount", "rating", "reviews")},
-            "img": None if card_id % 20 == 0 else {k: pick.choice(addresses) for k in ("src", "data_src", "data_url", "srcset")},
+            "img": None if card_id % 20 == 0 else {
+                k: pick.choice(addresses) for k in ("src", "data_src", "data_url", "srcset")
+            },
         }
         for card_id in range(500)
     ]
@@ -183,7 +340,11 @@ def labeled_listings(pick: random.Random) -> list[dict]:
 def _salary(pick: random.Random, ends: list) -> dict | None:
     if pick.random() < 0.1:
         return None
-    return {"from": pick.choice(ends), "to": pick.choice(ends), "currency": pick.choice(["RUR", "RUR", "USD", None, "unknown"])}
+    return {
+        "from": pick.choice(ends),
+        "to": pick.choice(ends),
+        "currency": pick.choice(["RUR", "RUR", "USD", None, "unknown"]),
+    }
 
 
 SALARY_ENDS = [None, None, 0.0, -5.0, 19_999.99, 20_000.0, 29_999.999999999996, 30_000.0, 35_000.5, 120_000.0]
@@ -215,7 +376,9 @@ def vacancy_pages(pick: random.Random) -> list[dict]:
         }
         return pick.choice([vacancy] * 12 + [None, 3, {}, {"ID": "upper"}])
 
-    broken = [None, "", "[]", '{"items": null}', '{"items": {}}', '{"items": "[]"}', '{"items": [{}]} x', '{"items": [{']
+    broken = [
+        None, "", "[]", '{"items": null}', '{"items": {}}', '{"items": "[]"}', '{"items": [{}]} x', '{"items": [{'
+    ]
     broken += ['[{"items": [{}]}]', '{"items": [1], "items": [{"id": "twice"}]}', '{"pages": 600}', '{"pages": "9"}']
     bodies = broken + [json.dumps({"items": [item() for _ in range(pick.randrange(6))]}) for _ in range(70)]
     rows = [
@@ -232,7 +395,13 @@ def vacancy_pages(pick: random.Random) -> list[dict]:
 
 
 def area_tree(_: random.Random) -> list[dict]:
-    towns = [{"id": "10", "name": None}, None, {"id": "10", "name": "Б"}, {"id": None, "name": "В"}, {"id": "13", "name": None}]
+    towns = [
+        {"id": "10", "name": None},
+        None,
+        {"id": "10", "name": "Б"},
+        {"id": None, "name": "В"},
+        {"id": "13", "name": None},
+    ]
     regions = [{"id": "1", "name": "Край", "areas": towns}, None, {"id": "11", "name": "Город", "areas": []}]
     return [
         {"id": "5", "name": "Страна", "areas": [*regions, {"id": "12", "name": "Округ", "areas": None}]},
@@ -246,13 +415,17 @@ def _write_settings(folder: Path) -> None:
     rules = default_rules()
     ranges = [{**rule._asdict(), "priority": priority} for priority, rule in enumerate(rules.ranges)]
     write_rows(folder / "segment_thresholds.parquet", "segment_thresholds", ranges[::-1])
-    write_rows(folder / "segment_keywords.parquet", "segment_keywords", [rule._asdict() for rule in rules.keywords][::-1])
+    write_rows(
+        folder / "segment_keywords.parquet", "segment_keywords", [rule._asdict() for rule in rules.keywords][::-1]
+    )
     write_rows(folder / "site_selectors.parquet", "site_selectors", [s._asdict() for s in default_selectors()][::-1])
 
 
 def write(folder: Path, seed: int = 1) -> str:
     """Write all input tables into the folder."""
-    for make in (listings, listing_files, crawl_pages, card_texts, labeled_listings, vacancies, vacancy_pages, area_tree):
+    for make in (
+        listings, listing_files, crawl_pages, card_texts, labeled_listings, vacancies, vacancy_pages, area_tree
+    ):
         write_rows(folder / f"{make.__name__}.parquet", make.__name__, make(random.Random(seed)))
     _write_settings(folder)
     return str(folder)

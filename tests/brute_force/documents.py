@@ -8,7 +8,9 @@ from tests.brute_force.values import first_known
 from tests.support import read_rows
 
 BROKEN = object()
-KINDS = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+KINDS = {
+    str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"
+}
 
 
 def parse(text: str | None) -> object:
@@ -43,7 +45,9 @@ def dig(value: object, kind: type, *path: str) -> object:
 def status(file: dict) -> str:
     value, name = parse(file["body"]), file["file_name"]
     faults = {
-        "other_folder": file["folder"].removesuffix("/res") not in ("avito", "ozon", "wildberries", "electronics-stores"),
+        "other_folder": file["folder"].removesuffix("/res") not in (
+            "avito", "ozon", "wildberries", "electronics-stores"
+        ),
         "other_suffix": not name.endswith(".json"),
         "excluded_name": "labeled" in name or "classified" in name,
         "corrupt": value is BROKEN,

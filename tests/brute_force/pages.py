@@ -165,7 +165,9 @@ def read_pages(data_dir: str) -> list[Page]:
     everything, pages = sorted(read_rows(data_dir, "site_selectors"), key=lambda selector: selector["priority"]), []
     for row in read_rows(data_dir, "crawl_pages"):
         root, own = parse(row["html"]), [selector for selector in everything if selector["site"] == row["site"]]
-        tried = [(s["priority"], [n for n in root.descendants() if matches(n, s)]) for s in own if s["field_name"] == "card"]
+        tried = [
+            (s["priority"], [n for n in root.descendants() if matches(n, s)]) for s in own if s["field_name"] == "card"
+        ]
         priority, nodes = next((attempt for attempt in tried if attempt[1]), (None, []))
         pages.append(Page(row, root, own, priority, [Card(number, node, own) for number, node in enumerate(nodes)]))
     return pages

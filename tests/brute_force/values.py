@@ -43,6 +43,8 @@ class Rules:
             found = [
                 (rule["segment"], 0.9)
                 for rule in self.ranges
-                if rule["platform"] == judged_as and amount in range(rule["min_price"], first_known(rule["max_price"], 2**63))
+                if rule["platform"] == judged_as and amount in range(
+                    rule["min_price"], first_known(rule["max_price"], 2**63)
+                )
             ]
         return found[0] if found else ("Средний", 0.5)

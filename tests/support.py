@@ -54,7 +54,9 @@ ARROW_TYPES = {
     "area_tree": {**_AREA, "areas": pa.list_(pa.struct({**_AREA, "areas": pa.list_(pa.struct(_AREA))}))},
     "segment_thresholds": {**_texts("platform segment"), **_longs("priority min_price max_price")},
     "segment_keywords": {"priority": _LONG, **_texts("segment keyword")},
-    "site_selectors": {"priority": _LONG, "patterns": pa.list_(_TEXT), **_texts("site field_name tag_name attr test inside")},
+    "site_selectors": {
+        "priority": _LONG, "patterns": pa.list_(_TEXT), **_texts("site field_name tag_name attr test inside")
+    },
 }
 
 
@@ -113,7 +115,9 @@ def _same(left: object, right: object) -> bool:
 def assert_same_rows(result: DataFrame, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
     """The same rows as often, in any order, doubles to nine digits."""
     wanted = tuples(expected) if isinstance(expected, DataFrame | pa.Table) else expected
-    got, wanted = (sorted((tuple(map(_plain, row)) for row in rows), key=_sort_key) for rows in (tuples(result), wanted))
+    got, wanted = (
+        sorted((tuple(map(_plain, row)) for row in rows), key=_sort_key) for rows in (tuples(result), wanted)
+    )
     for got_row, wanted_row in zip(got, wanted, strict=False):
         assert len(got_row) == len(wanted_row) and all(map(_same, got_row, wanted_row)), f"{got_row} != {wanted_row}"
     assert len(got) == len(wanted)

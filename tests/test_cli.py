@@ -34,7 +34,9 @@ def table(folder: Path) -> list[dict]:
 
 
 def json_lines(folder: Path, pattern: str) -> list[dict]:
-    return [json.loads(line) for part in folder.glob(f"{pattern}/part-*") for line in part.read_text().split("\n") if line]
+    return [
+        json.loads(line) for part in folder.glob(f"{pattern}/part-*") for line in part.read_text().split("\n") if line
+    ]
 
 
 def test_saved_pages_become_snapshots_that_the_classifier_loads(spark, tmp_path):
@@ -46,8 +48,12 @@ def test_saved_pages_become_snapshots_that_the_classifier_loads(spark, tmp_path)
     for site in ("dns", "avito"):
         run("site", site, "--html", tmp_path / "pages" / site, "--output", store)
 
-    laptop = {"name": "Ноутбук", "img": "https://cdn.example/1.jpg", "price": 10_999, "old_price": 12_000, "rating": 4.5}
-    assert json_lines(store, "electronics-stores/dns_pc_*.json") == [{**laptop, "reviews_count": None, "availability": None}]
+    laptop = {
+        "name": "Ноутбук", "img": "https://cdn.example/1.jpg", "price": 10_999, "old_price": 12_000, "rating": 4.5
+    }
+    assert json_lines(store, "electronics-stores/dns_pc_*.json") == [
+        {**laptop, "reviews_count": None, "availability": None}
+    ]
     assert table(store / "tables/dns/discount_share")[0]["percent"] == 100
     assert table(store / "tables/avito/price_bands")[0]["band_min"] == 20_000_000
     assert table(store / "tables/avito/listings")[0]["parse_date"]
@@ -80,13 +86,18 @@ def test_a_missing_input_is_reported_and_nothing_is_written(spark, tmp_path, cap
 
 def test_snapshot_folders_are_classified_labelled_and_refused_for_training(spark, tmp_path, caplog):
     root = tmp_path / "snapshots"
-    put(root / "wildberries/pc 2026_01_12_10_00.json", json.dumps([{"name": "Игровой ПК", "price_sell": 20_000}], indent=2))
+    put(
+        root / "wildberries/pc 2026_01_12_10_00.json",
+        json.dumps([{"name": "Игровой ПК", "price_sell": 20_000}], indent=2),
+    )
     put(root / "wildberries/res/cut.json", '[{"name": "a"}, {"na')
     put(root / "wildberries/old/other.json", '[{"name": "a"}]')
 
     run("classify", "--folders", root, "--output", tmp_path / "a", "--mode", "model", "--model", tmp_path / "none")
     run("classify", "--folders", root, "--output", tmp_path / "b", "--ignore-sale-price")
-    answers = [(row["method"], row["predicted_segment"]) for out in "ab" for row in table(tmp_path / out / "classified")]
+    answers = [
+        (row["method"], row["predicted_segment"]) for out in "ab" for row in table(tmp_path / out / "classified")
+    ]
     assert answers == [("rules", "Бюджетный"), ("rules", "Премиум")]
     assert [(row["file_name"], row["status"]) for row in table(tmp_path / "a/quarantine")] == [("cut.json", "corrupt")]
 
@@ -108,11 +119,16 @@ def test_json_files_of_any_shape_become_a_wide_table(spark, tmp_path):
         {"name_": "c", "range.last": "9"},
         {"Name": "b", "name_": "a", "row_no_": "7.5", "tags": "[1,2]"},
     ]
-    assert [(row["file_name"], row["reason"]) for row in table(tmp_path / "unconvertible_files")] == [("number.json", "not_a_table")]
+    assert [(row["file_name"], row["reason"]) for row in table(tmp_path / "unconvertible_files")] == [
+        ("number.json", "not_a_table")
+    ]
 
 
 def test_salary_jobs_read_exported_collections(spark, tmp_path, capsys, monkeypatch):
-    documents = [{"_id": {"$oid": "0"}, "id": str(n), "name": "Повар", "salary": {"from": 25_000, "to": 45_000}} for n in range(30)]
+    documents = [
+        {"_id": {"$oid": "0"}, "id": str(n), "name": "Повар", "salary": {"from": 25_000, "to": 45_000}}
+        for n in range(30)
+    ]
     put(tmp_path / "in/12-01-2026.json", "\n".join(map(json.dumps, [*documents, {"id": "none", "salary": None}])))
     put(tmp_path / "in/old drafts.jsonl", json.dumps({"salary": {"to": 20_000}}))
 
@@ -135,7 +151,9 @@ def test_salary_jobs_read_exported_collections(spark, tmp_path, capsys, monkeypa
 def test_area_tree_is_flattened_from_its_export(spark, tmp_path):
     tree = [{"id": "1", "name": "Страна", "areas": [{"id": "2", "name": "Город", "areas": []}]}]
     run("areas", "--tree", put(tmp_path / "areas.json", json.dumps(tree, indent=1)), "--output", tmp_path / "out")
-    assert table(tmp_path / "out") == [{"country_id": "1", "country_name": "Страна", "area_id": "2", "area_name": "Город"}]
+    assert table(tmp_path / "out") == [
+        {"country_id": "1", "country_name": "Страна", "area_id": "2", "area_name": "Город"}
+    ]
 
 
 @pytest.mark.parametrize(
@@ -159,6 +177,16 @@ def test_table_jobs_fill_their_outputs(spark, awkward_dir, tmp_path, command, so
 
 def test_a_stream_can_run_once_over_what_has_landed(spark, small_dir, tmp_path):
     put(tmp_path / "landing/first.parquet", Path(small_dir, "crawl_pages.parquet").read_bytes())
-    run("stream", "extract-pages", "--once", "--landing", tmp_path / "landing", "--output", tmp_path, "--settings", small_dir)
+    run(
+        "stream",
+        "extract-pages",
+        "--once",
+        "--landing",
+        tmp_path / "landing",
+        "--output",
+        tmp_path,
+        "--settings",
+        small_dir,
+    )
     run("query", "extract_all_sites", "--tables", small_dir, "--output", tmp_path / "batch")
     assert len(table(tmp_path / "listings")) == len(table(tmp_path / "batch")) > 0

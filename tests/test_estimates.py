@@ -24,7 +24,9 @@ from tests.support import assert_same_rows, dicts, grouped, read_rows, write_row
 
 
 def listings_in(data_dir: str) -> list[dict]:
-    return [{**row, "amount": first_known(row["price"], row["price_sell"], 0)} for row in read_rows(data_dir, "listings")]
+    return [
+        {**row, "amount": first_known(row["price"], row["price_sell"], 0)} for row in read_rows(data_dir, "listings")
+    ]
 
 
 def sightings_in(data_dir: str) -> list[dict]:
@@ -43,7 +45,9 @@ def test_price_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir
     assert result.keys() == platforms.keys()
     for platform, rows in result.items():
         amounts = [row["amount"] for row in platforms[platform]]
-        assert [(row["pct"], row["n_priced"]) for row in rows] == [(pct, len(amounts)) for pct in (5, 25, 50, 75, 90, 99)]
+        assert [(row["pct"], row["n_priced"]) for row in rows] == [
+            (pct, len(amounts)) for pct in (5, 25, 50, 75, 90, 99)
+        ]
         assert rows == sorted(rows, key=itemgetter("price"))
         for row in rows:
             assert_near_rank(row["price"], amounts, row["pct"] / 100, 0.005)
@@ -69,7 +73,9 @@ def test_salary_percentiles_are_within_a_percent_of_their_rank(spark, data_dir):
 def test_distinct_offers_are_within_five_percent(spark, data_dir):
     days = grouped(sightings_in(data_dir), lambda row: (row["platform"], row["snapshot_ts"].date()))
     result = dicts(offers.approx_distinct_offers(spark, data_dir))
-    assert {(row["platform"], row["crawl_day"]): row["n_sightings"] for row in result} == {k: len(v) for k, v in days.items()}
+    assert {(row["platform"], row["crawl_day"]): row["n_sightings"] for row in result} == {
+        k: len(v) for k, v in days.items()
+    }
     for row in result:
         for column, length in (("offers_day", 1), ("offers_week", 7), ("offers_to_date", 1_000)):
             span = [(row["platform"], row["crawl_day"] - timedelta(back)) for back in range(length)]
@@ -78,7 +84,9 @@ def test_distinct_offers_are_within_five_percent(spark, data_dir):
 
 
 def test_distinct_offers_ignore_repeats_and_layout_beyond_the_exact_range(spark):
-    rows = spark.range(60_000).selectExpr("'ozon' AS platform", "string(id) AS img_url", "timestamp_seconds(id) AS snapshot_ts")
+    rows = spark.range(60_000).selectExpr(
+        "'ozon' AS platform", "string(id) AS img_url", "timestamp_seconds(id) AS snapshot_ts"
+    )
     once = distinct_offers(rows.coalesce(1)).drop("n_sightings")
     assert abs(once.first().offers_day - 60_000) < 3_000
     for other in (rows.union(rows).repartition(5), rows.orderBy(F.desc("img_url")).coalesce(1)):
@@ -89,7 +97,9 @@ def plain_tiers(amounts: list[int]) -> list[tuple]:
     points = [math.log(amount) for amount in amounts]
     centres, assigned = [sorted(points)[math.ceil(len(points) * (2 * tier + 1) / 8) - 1] for tier in range(4)], None
     for _ in range(20):
-        before, assigned = assigned, [min((abs(point - c), tier) for tier, c in enumerate(centres))[1] for point in points]
+        before, assigned = assigned, [
+            min((abs(point - c), tier) for tier, c in enumerate(centres))[1] for point in points
+        ]
         for tier, members in grouped(zip(assigned, points, strict=True), itemgetter(0)).items():
             centres[tier] = float(sum(Fraction(point) for _, point in members) / len(members))
         if before == assigned:
@@ -102,7 +112,9 @@ def plain_tiers(amounts: list[int]) -> list[tuple]:
 
 
 def test_price_tiers_equal_plain_k_means(spark, data_dir):
-    priced = sorted((row for row in sightings_in(data_dir) if row["amount"] > 0), key=itemgetter("snapshot_ts", "listing_id"))
+    priced = sorted(
+        (row for row in sightings_in(data_dir) if row["amount"] > 0), key=itemgetter("snapshot_ts", "listing_id")
+    )
     latest = {(row["platform"], row["img_url"]): row for row in priced}
     expected = [
         (platform, *tier)
@@ -113,7 +125,9 @@ def test_price_tiers_equal_plain_k_means(spark, data_dir):
 
 
 def test_proposed_thresholds_put_each_tier_in_its_own_segment(spark, tmp_path):
-    tiers = spark.createDataFrame([("shop", n, 10.0**n) for n in (2, 1, 4, 3)], "platform string, tier int, centre_price double")
+    tiers = spark.createDataFrame(
+        [("shop", n, 10.0**n) for n in (2, 1, 4, 3)], "platform string, tier int, centre_price double"
+    )
     as_thresholds(tiers).write.parquet(f"{tmp_path}/segment_thresholds.parquet")
     write_rows(tmp_path / "segment_keywords.parquet", "segment_keywords", [])
     edges = pairwise([0, 32, 317, 3_163, None])
@@ -127,7 +141,9 @@ def test_relisted_offers_equal_a_plain_graph_search(spark, data_dir, monkeypatch
 
     def links(row: dict) -> list[tuple]:
         by_image = [(row["platform"], row["img_url"])] if row["img_url"] else []
-        return by_image + ([(row["platform"], row["name"], row["location"] or "")] if (row["name"] or "").strip() else [])
+        return by_image + (
+            [(row["platform"], row["name"], row["location"] or "")] if (row["name"] or "").strip() else []
+        )
 
     rows = {row["listing_id"]: row for row in read_rows(data_dir, "listings")}
     unvisited = grouped(((link, key) for key, row in rows.items() for link in links(row)), itemgetter(0))
@@ -151,13 +167,18 @@ def test_price_estimates_cover_every_named_listing(spark, data_dir):
         usage = "unpriced" if source["amount"] <= 0 else "train" if len(source["name"]) % 5 else "test"
         assert (row["amount"], row["usage"]) == (source["amount"], usage)
         assert 0 < row["estimate"] < math.inf
-        assert answers.setdefault(itemgetter("platform", "name", "location")(source), row["estimate"]) == row["estimate"]
+        title = itemgetter("platform", "name", "location")(source)
+        assert answers.setdefault(title, row["estimate"]) == row["estimate"]
 
 
 def test_price_estimates_beat_the_platform_median_on_held_out_titles(spark, sample_dir):
     platforms = read_table(spark, sample_dir, "listings").select("listing_id", "platform")
-    usages = grouped(dicts(models.estimate_missing_prices(spark, sample_dir).join(platforms, "listing_id")), itemgetter("usage"))
-    usual = {p: median(row["amount"] for row in rows) for p, rows in grouped(usages["train"], itemgetter("platform")).items()}
+    usages = grouped(
+        dicts(models.estimate_missing_prices(spark, sample_dir).join(platforms, "listing_id")), itemgetter("usage")
+    )
+    usual = {
+        p: median(row["amount"] for row in rows) for p, rows in grouped(usages["train"], itemgetter("platform")).items()
+    }
     model_error = median(abs(math.log(row["estimate"] / row["amount"])) for row in usages["test"])
     plain_error = median(abs(math.log(usual[row["platform"]] / row["amount"])) for row in usages["test"])
     assert model_error <= 0.5 * plain_error

@@ -34,7 +34,9 @@ def test_listing_file_audit(spark, data_dir):
 
 
 def test_load_listing_files(spark, data_dir):
-    assert_same_rows(files.load_listing_files(spark, data_dir), [record.values() for record in loaded_records(data_dir)])
+    assert_same_rows(
+        files.load_listing_files(spark, data_dir), [record.values() for record in loaded_records(data_dir)]
+    )
 
 
 def test_classify_listing_files(spark, data_dir):
@@ -46,7 +48,9 @@ def test_auto_label_listing_files(spark, data_dir):
 
 
 def test_merge_auto_labels(spark, data_dir):
-    merged = {(platform, name, price): (label, "auto", None) for _, _, name, price, platform, label in auto_labels(data_dir)}
+    merged = {
+        (platform, name, price): (label, "auto", None) for _, _, name, price, platform, label in auto_labels(data_dir)
+    }
     for row in sorted(read_rows(data_dir, "labeled_listings"), key=itemgetter("label_id")):
         if row["segment"]:
             example = first_known(row["platform"], "unknown"), row["name"] or "", row["price"] or 0
@@ -67,7 +71,9 @@ def test_json_key_census(spark, data_dir):
     tables = [(file, value) for file in read_rows(data_dir, "listing_files") if is_table(value := parse(file["body"]))]
     records = [(file, record) for file, table in tables for record in table]
     sizes = Counter(file["folder"] for file, _ in records)
-    entries = [((file["folder"], key, KINDS[type(value)]), file) for file, record in records for key, value in record.items()]
+    entries = [
+        ((file["folder"], key, KINDS[type(value)]), file) for file, record in records for key, value in record.items()
+    ]
     expected = []
     for key, own in grouped(entries, itemgetter(0)).items():
         landed = {file["file_id"]: file["landed_at"] for _, file in own}
@@ -89,17 +95,23 @@ def test_json_files_to_table(spark, data_dir):
 
 
 def test_collect_vacancy_pages(spark, data_dir):
-    assert_same_rows(vacancies.collect_vacancy_pages(spark, data_dir), [row.values() for row in listed_vacancies(data_dir)])
+    assert_same_rows(
+        vacancies.collect_vacancy_pages(spark, data_dir), [row.values() for row in listed_vacancies(data_dir)]
+    )
 
 
 def test_vacancy_refetch_list(spark, data_dir):
     expected = []
-    responses = {row["response_id"]: {**row, "body": parse(row["body"])} for row in read_rows(data_dir, "vacancy_pages")}
+    responses = {
+        row["response_id"]: {**row, "body": parse(row["body"])} for row in read_rows(data_dir, "vacancy_pages")
+    }
     for search_id, own in grouped(responses.values(), itemgetter("search_id")).items():
         n_pages = max(max(row["page_no"] + 1, dig(row["body"], int, "pages") or 0) for row in own)
         attempts = Counter(row["page_no"] for row in own)
         lacking = set(range(n_pages)) - {row["page_no"] for row in own if dig(row["body"], list, "items") is not None}
-        expected += [(search_id, n, attempts[n], "unreadable" if attempts[n] else "absent", min(lacking)) for n in lacking]
+        expected += [
+            (search_id, n, attempts[n], "unreadable" if attempts[n] else "absent", min(lacking)) for n in lacking
+        ]
     assert expected
     assert_same_rows(vacancies.vacancy_refetch_list(spark, data_dir), expected)
 

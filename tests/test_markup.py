@@ -46,7 +46,9 @@ def readings(spark):
 @pytest.mark.parametrize("html", READINGS)
 def test_markup_is_read_leniently(readings, html):
     page = readings[html]
-    found = [(e["tag"], dict(e["attrs"]), "".join(page["texts"][e["text_from"] : e["text_to"]])) for e in page["elements"]]
+    found = [
+        (e["tag"], dict(e["attrs"]), "".join(page["texts"][e["text_from"] : e["text_to"]])) for e in page["elements"]
+    ]
     assert found == READINGS[html]
 
 
@@ -82,7 +84,8 @@ def test_built_in_profiles_equal_the_table(spark, sample_dir):
 
 
 def test_each_layout_of_an_unknown_site_gets_its_own_selectors(spark):
-    tile = """<li class="col tile"><a class="col"><img class="lazy"></a><div class="col body"><p class="t">Доставка завтра</p>
+    tile = """<li class="col tile"><a class="col"><img class="lazy"></a>
+              <div class="col body"><p class="t">Доставка завтра</p>
               <p class="t head">Ноутбук <b>игровой</b> большой {0}</p><p class="t cost c{0}">{0} 990 ₽</p></div></li>"""
     row = '<tr class="line"><td><h3>Системный блок {0}</h3></td><td><span>{0} 500 руб.</span></td></tr>'
     sources = [f'<ul class="col all">{"".join(map(card.format, range(4)))}</ul>' for card in (tile, tile, row)]
@@ -121,5 +124,7 @@ def test_recovered_listings_have_the_prices_printed_on_the_unread_pages(spark, s
         for text in page.root.stretches()
         if "руб" in text
     )
-    recovered = Counter((row["page_id"], row["price"] or 0) for row in dicts(recover_unread_listings(spark, sample_dir)))
+    recovered = Counter(
+        (row["page_id"], row["price"] or 0) for row in dicts(recover_unread_listings(spark, sample_dir))
+    )
     assert (printed & recovered).total() >= 0.95 * max(printed.total(), recovered.total()) > 0

@@ -116,8 +116,12 @@ def test_model_scores_named_listings_and_its_saved_rules_the_rest(spark, data_di
 
 def test_stream_scores_as_one_batch_does_and_mostly_as_the_rules(spark, small_dir, saved_model, tmp_path):
     rows = read_table(spark, small_dir, "listings")
-    stream = backfill(partial(start_scoring, model=saved_model, rules=default_rules()), rows, "loaded_at", str(tmp_path))
-    assert_same_rows(stream.appended("scored").select(*ANSWER), score(with_amount(rows), saved_model, NO_RULES).select(*ANSWER))
+    stream = backfill(
+        partial(start_scoring, model=saved_model, rules=default_rules()), rows, "loaded_at", str(tmp_path)
+    )
+    assert_same_rows(
+        stream.appended("scored").select(*ANSWER), score(with_amount(rows), saved_model, NO_RULES).select(*ANSWER)
+    )
     n_listings, n_disagree = model_drift(stream).selectExpr("sum(n_listings)", "sum(n_disagree)").first()
     assert n_listings == rows.count()
     assert 0 < n_disagree < 0.25 * n_listings

@@ -75,7 +75,13 @@ def test_pages_to_segment_report(spark, data_dir):
     classified = classified_in(data_dir)
     sizes = Counter(row[2] for row in classified)
     expected = [
-        (*key, len(rows), len({row[0] for row in rows}), percent(len(rows), sizes[key[0]]), fmean(row[7] for row in rows))
+        (
+            *key,
+            len(rows),
+            len({row[0] for row in rows}),
+            percent(len(rows), sizes[key[0]]),
+            fmean(row[7] for row in rows),
+        )
         for key, rows in grouped(classified, lambda row: (row[2], row[6])).items()
     ]
     assert_same_rows(queries.pages_to_segment_report(spark, data_dir), expected)

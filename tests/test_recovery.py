@@ -45,7 +45,9 @@ def stop_after_first_write(patch: pytest.MonkeyPatch) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stream_that_is_stopped_inside_a_batch_ends_like_a_single_batch(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_a_stream_that_is_stopped_inside_a_batch_ends_like_a_single_batch(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
     job, table, arrival, result = JOBS[name]
     rows = read_rows(awkward_dir, table)
     if arrival:
@@ -55,7 +57,9 @@ def test_a_stream_that_is_stopped_inside_a_batch_ends_like_a_single_batch(spark,
     run(job, at_once)
 
     for part in range(3):
-        write_rows(Path(in_parts.landing, f"{part}.parquet"), table, rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3])
+        write_rows(
+            Path(in_parts.landing, f"{part}.parquet"), table, rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]
+        )
         if part == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 stop_after_first_write(patch)

@@ -9,12 +9,16 @@ from shelfwatch.operators.segments import classify
 from tests.support import assert_same_rows
 
 READINGS = {
-    printed.digit_value: {"10 999 ₽": 10_999, "20 000 руб.": 20_000, "15,000": 15_000, "1 999,50": 199_950, "٤٢²": 42, None: 0},
+    printed.digit_value: {
+        "10 999 ₽": 10_999, "20 000 руб.": 20_000, "15,000": 15_000, "1 999,50": 199_950, "٤٢²": 42, None: 0
+    },
     printed.discount_digits: {"-15%": "-15", "−15%": "15", None: ""},
     printed.rating_value: {"4,8": 4.8, "4.8 из 5": 4.8, "4, 8": 4.0, "5": 5.0, "нет": None, "9" * 400: None},
     printed.review_count: {"1 234 отзыва": 1_234, "12 отз., 3 вопроса": 12, "1 2345": 1, "9" * 20: None},
     printed.loose_metro: {"Москва, Физтех": "осква", "Туман, центр": "ан", "м. Сокол": "Сокол", "км.": ".", None: ""},
-    printed.marked_metro: {"Москва, Физтех": None, "10 км. от МКАД": None, "Метрологов": None, "у МЕТРО Сокол, 5": "Сокол"},
+    printed.marked_metro: {
+        "Москва, Физтех": None, "10 км. от МКАД": None, "Метрологов": None, "у МЕТРО Сокол, 5": "Сокол"
+    },
     printed.floor_area: {"2-к. квартира, 45,5\xa0м², 3/9 эт.": 45.5, "ДОМ 120М2": 120.0, "участок 6 сот.": None},
 }
 
@@ -26,7 +30,14 @@ def test_printed_values(spark, read):
 
 
 def test_ratios_round_half_to_even_exactly(spark):
-    cases = [(1225, 100, 12.2), (1235, 100, 12.4), (-1225, 100, -12.2), (1, 3, 0.3), (5 * 10**16 + 1, 10**18, 0.1), (1, 0, None)]
+    cases = [
+        (1225, 100, 12.2),
+        (1235, 100, 12.4),
+        (-1225, 100, -12.2),
+        (1, 3, 0.3),
+        (5 * 10**16 + 1, 10**18, 0.1),
+        (1, 0, None),
+    ]
     pairs = spark.createDataFrame([case[:2] for case in cases], "n bigint, d bigint")
     assert_same_rows(pairs.withColumn("ratio", rounded_ratio("n", "d", 1)), cases)
 

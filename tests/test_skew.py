@@ -26,7 +26,9 @@ def low_limits(monkeypatch):
 @pytest.fixture(scope="module")
 def lopsided(spark):
     return spark.range(3_000).selectExpr(
-        "id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 <> 1 THEN id % 97 END AS key", "1 + pmod(hash(id), 500) AS value"
+        "id",
+        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 <> 1 THEN id % 97 END AS key",
+        "1 + pmod(hash(id), 500) AS value",
     )
 
 
@@ -91,7 +93,9 @@ def test_similar_sets_of_all_sizes_equal_comparing_all_pairs(spark, threshold):
     for size in (1, 2, 3, 4, 5, 9, 15, 30, 34, 38, 95, 105, 300):
         pool = [f"w{n}" for n in pick.sample(range(400), size + size // 4 + 1)]
         for _ in range(14):
-            sets.append((len(sets), pick.choice("abc"), pick.sample(pool, pick.randint(max(size * 9 // 10, 1), len(pool)))))
+            sets.append(
+                (len(sets), pick.choice("abc"), pick.sample(pool, pick.randint(max(size * 9 // 10, 1), len(pool))))
+            )
     expected = [
         (a, b, float(share))
         for (a, a_source, a_words), (b, b_source, b_words) in combinations(sets, 2)
