@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.sources.workspace import materialize_counted
 
-EDGES_PER_TASK = 250_000
+# Larger blocks save passes, so a graph is cut finer only to keep the cores busy.
+MIN_EDGES_PER_TASK, EDGES_PER_TASK = 20_000, 250_000
 _ARROW_BATCHES_PER_BLOCK = 100
 
 
@@ -49,12 +50,12 @@ def connected_components(edges: DataFrame, n_edges: int) -> DataFrame:
     # The helper travels with the task, so executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     node_type = edges.schema["a"].dataType.simpleString()
-    passes = []
+    cores, passes = edges.sparkSession.sparkContext.defaultParallelism, []
     for number in count():
         # The first cut breaks hubs up. Later ones gather edges at a randomly preferred end, so that chains shrink.
         cut = f"least(xxhash64(a, {number}), xxhash64(b, {number}))" if number else "xxhash64(a, b)"
-        blocks = edges.repartition(max(math.ceil(n_edges / EDGES_PER_TASK), 1), F.expr(cut))
-        roots = blocks.mapInArrow(_local_roots, f"node {node_type}, root {node_type}")
+        tasks = max(math.ceil(n_edges / EDGES_PER_TASK), min(n_edges // MIN_EDGES_PER_TASK, cores), 1)
+        roots = edges.repartition(tasks, F.expr(cut)).mapInArrow(_local_roots, f"node {node_type}, root {node_type}")
         gathered = roots.groupBy("node").agg(F.expr("sort_array(collect_set(root)) AS roots"))
         parents, n_edges = materialize_counted(
             gathered.selectExpr("node", "roots[0] AS parent", "explode(roots) AS root"), "root <> parent"

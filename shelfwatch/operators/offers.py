@@ -22,6 +22,7 @@ from shelfwatch.operators.skew import (
     with_greatest_before,
     with_hot_keys_apart,
 )
+from shelfwatch.sources.workspace import materialize
 
 OUTLIER_FACTOR = 10
 MIN_SIGHTINGS_FOR_USUAL_PRICE = 3
@@ -112,7 +113,7 @@ def price_history(listings: DataFrame) -> DataFrame:
         points = _price_points(sightings)
         if hour is None:
             return _runs(points, _BY_OFFER)
-        return _join_hourly_runs(_runs(points.withColumn("hour", hour), f"{_BY_OFFER}, hour"))
+        return _join_hourly_runs(materialize(_runs(points.withColumn("hour", hour), f"{_BY_OFFER}, hour")))
 
     return _along_timelines(listings, periods).drop("key_hash")
 
