@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.config.rules import SEGMENTS
 from shelfwatch.functions.json_values import constant
 from shelfwatch.operators.listings import latest_offers
-from shelfwatch.operators.skew import values_at_ranks
+from shelfwatch.operators.ordering import values_at_ranks
 from shelfwatch.sources.tables import collect_settings
 from shelfwatch.sources.workspace import materialize
 

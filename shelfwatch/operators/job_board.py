@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.json_values import allow_repeated_keys, parse_whole, shaped, typed_sql
+from shelfwatch.operators.ordering import with_running_total
 from shelfwatch.operators.salaries import with_salary
-from shelfwatch.operators.skew import greatest_per_group, with_running_total
+from shelfwatch.operators.skew import greatest_per_group
 
 # The leaves stay variants here, so that a value of the wrong JSON type becomes null instead of being coerced.
 ITEMS_SCHEMA = """array<struct<

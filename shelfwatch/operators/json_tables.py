@@ -29,7 +29,8 @@ _MEMBERS = """filter(
     transform(map_entries(from_json(text, 'map<string, variant>')), (member, i) -> named_struct(
         'path', array_append(path, member.key), 'places', array_append(places, i), 'value', member.value,
         'text', IF(startswith(to_json(member.value), '{'), member_texts[i].value, NULL))),
-    (member, i) -> array_position(reverse(member_texts.key), member_texts[i].key) = array_size(member_texts) - i)"""
+    (member, i) -> NOT repeats_a_key
+        OR array_position(reverse(member_texts.key), member_texts[i].key) = array_size(member_texts) - i)"""
 
 
 def _with_content(cells: DataFrame, *keys: str) -> DataFrame:
@@ -53,8 +54,10 @@ def _array_cells(files: DataFrame) -> DataFrame:
 
 def _open_one_level(nodes: DataFrame) -> DataFrame:
     """Replace every node that is an object, and so has a ``text``, by its members."""
-    return nodes.selectExpr("*", "map_entries(from_json(text, 'map<string, string>')) AS member_texts").selectExpr(
-        "file_id", f"inline(IF(text IS NULL, array(struct(path, places, value, text)), {_MEMBERS}))"
+    return (
+        nodes.selectExpr("*", "map_entries(from_json(text, 'map<string, string>')) AS member_texts")
+        .selectExpr("*", "array_size(array_distinct(member_texts.key)) < array_size(member_texts) AS repeats_a_key")
+        .selectExpr("file_id", f"inline(IF(text IS NULL, array(struct(path, places, value, text)), {_MEMBERS}))")
     )
 
 

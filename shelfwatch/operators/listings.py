@@ -19,6 +19,8 @@ PROPERTY_PLATFORM = "avito"
 
 AMOUNT = "coalesce(price, price_sell, 0)"
 OFFER = ("platform", "img_url")
+HASHED_OFFER = ("key_hash", *OFFER)
+BY_OFFER = f"PARTITION BY {', '.join(HASHED_OFFER)}"
 IS_SIGHTING = "img_url <> '' AND snapshot_ts IS NOT NULL"
 
 # The attributes in which a lazily loaded image keeps its address, in the order in which they are tried.

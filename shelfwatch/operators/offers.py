@@ -1,36 +1,23 @@
-"""Following offers from crawl to crawl: current state, price history, daily changes and price checks.
+"""Following offers from crawl to crawl: current state, price history and daily changes.
 
 An ordinary offer's timeline is one window. A promoted offer can fill a large part of every crawl,
 so its repeats are folded by aggregation first, and its timeline is worked on an hour at a time.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import MIDDLE, SegmentRules
-from shelfwatch.functions.times import DAY, HOUR, period_of, utc_day
-from shelfwatch.operators.listings import IS_SIGHTING, OFFER, priced, priced_sightings, with_amount
+from shelfwatch.functions.times import HOUR, period_of, utc_day
+from shelfwatch.operators.listings import BY_OFFER, HASHED_OFFER, IS_SIGHTING, OFFER, priced_sightings, with_amount
+from shelfwatch.operators.ordering import with_greatest_before
 from shelfwatch.operators.periods import compare_periods
 from shelfwatch.operators.segments import classify, segment_by_price
-from shelfwatch.operators.skew import (
-    find_hot_keys,
-    greatest_per_group,
-    salted_join,
-    values_at_ranks,
-    with_greatest_before,
-    with_hot_keys_apart,
-)
+from shelfwatch.operators.skew import greatest_per_group, with_hot_keys_apart
 from shelfwatch.sources.workspace import materialize
 
-OUTLIER_FACTOR = 10
-MIN_SIGHTINGS_FOR_USUAL_PRICE = 3
-DISCOUNT_LOOKBACK = 14 * DAY
-
-_HASHED_OFFER = ("key_hash", *OFFER)
-_BY_OFFER = f"PARTITION BY {', '.join(_HASHED_OFFER)}"
-
 
 def merge_sightings(state: DataFrame, listings: DataFrame, rules: SegmentRules) -> DataFrame:
     """The offers' state after a load. The merge is associative, so the order and cut of loads don't matter."""
@@ -52,16 +39,12 @@ def merge_sightings(state: DataFrame, listings: DataFrame, rules: SegmentRules)
     )
 
 
-def _along_timelines(listings: DataFrame, work: Callable[[DataFrame, Column | None], DataFrame]) -> DataFrame:
-    return with_hot_keys_apart(priced_sightings(listings), OFFER, period_of("snapshot_ts", HOUR), work)
-
-
 def _price_points(sightings: DataFrame) -> DataFrame:
     """One amount per offer and crawl time: that of the last listing loaded."""
-    return sightings.groupBy(*_HASHED_OFFER, "snapshot_ts").agg(F.expr("max_by(amount, listing_id) AS amount"))
+    return sightings.groupBy(*HASHED_OFFER, "snapshot_ts").agg(F.expr("max_by(amount, listing_id) AS amount"))
 
 
-def _runs(points: DataFrame, partition: str) -> DataFrame:
+def _runs(points: DataFrame, partition: str = BY_OFFER) -> DataFrame:
     """The runs of equal amounts within each window partition."""
     in_order = f"OVER ({partition} ORDER BY snapshot_ts)"
     return (
@@ -72,7 +55,7 @@ def _runs(points: DataFrame, partition: str) -> DataFrame:
         )
         .where("NOT amount <=> previous_amount")
         .selectExpr(
-            *_HASHED_OFFER,
+            *HASHED_OFFER,
             "snapshot_ts AS valid_from",
             f"lead(snapshot_ts) {in_order} AS valid_to",
             "amount",
@@ -82,10 +65,12 @@ def _runs(points: DataFrame, partition: str) -> DataFrame:
     )
 
 
-def _join_hourly_runs(runs: DataFrame) -> DataFrame:
-    """Join up runs that go on across hours. Only an hour's first and last run can, so only those are gathered."""
+def _runs_hour_by_hour(sightings: DataFrame) -> DataFrame:
+    """Find the runs of each hour, then join up those that go on. Only an hour's first and last run can."""
+    points = _price_points(sightings).withColumn("hour", period_of("snapshot_ts", HOUR))
+    runs = materialize(_runs(points, f"{BY_OFFER}, hour"))
     at_edge = "previous_amount IS NULL OR valid_to IS NULL"
-    in_order = f"{_BY_OFFER} ORDER BY valid_from"
+    in_order = f"{BY_OFFER} ORDER BY valid_from"
     joined = (
         runs.where(at_edge)
         .selectExpr(
@@ -94,7 +79,7 @@ def _join_hourly_runs(runs: DataFrame) -> DataFrame:
             f"coalesce(valid_to, lead(valid_from) OVER ({in_order})) AS valid_to",
         )
         .selectExpr("*", f"count_if(NOT amount <=> previous_amount) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run")
-        .groupBy(*_HASHED_OFFER, "run")
+        .groupBy(*HASHED_OFFER, "run")
         .agg(
             F.expr("min(valid_from) AS valid_from"),
             F.expr("max_by(valid_to, valid_from) AS valid_to"),
@@ -108,27 +93,24 @@ def _join_hourly_runs(runs: DataFrame) -> DataFrame:
 
 def price_history(listings: DataFrame) -> DataFrame:
     """The periods during which each offer kept one price; the last one is open."""
+    sightings = priced_sightings(listings)
+    periods = with_hot_keys_apart(sightings, OFFER, lambda rows: _runs(_price_points(rows)), _runs_hour_by_hour)
+    return periods.drop("key_hash")
 
-    def periods(sightings: DataFrame, hour: Column | None) -> DataFrame:
-        points = _price_points(sightings)
-        if hour is None:
-            return _runs(points, _BY_OFFER)
-        return _join_hourly_runs(materialize(_runs(points.withColumn("hour", hour), f"{_BY_OFFER}, hour")))
 
-    return _along_timelines(listings, periods).drop("key_hash")
+def _steps(sightings: DataFrame, chunk: Column | None = None) -> DataFrame:
+    """Each price point with the ``previous_amount`` of its offer."""
+    points = _price_points(sightings).selectExpr("*", "struct(snapshot_ts, amount) AS point")
+    linked = with_greatest_before(points, HASHED_OFFER, ["snapshot_ts"], "point", chunk)
+    return linked.selectExpr(*OFFER, "amount", "greatest_before.amount AS previous_amount")
 
 
 def segment_transitions(listings: DataFrame, rules: SegmentRules) -> DataFrame:
     """How often, and by what mean price ratio, offers move from one segment to another between crawls."""
-
-    def steps(sightings: DataFrame, hour: Column | None) -> DataFrame:
-        points = _price_points(sightings).selectExpr("*", "struct(snapshot_ts, amount) AS point")
-        linked = with_greatest_before(points, _HASHED_OFFER, hour, ["snapshot_ts"], "point")
-        return linked.selectExpr(*OFFER, "amount", "greatest_before.amount AS previous_amount")
-
+    hour_by_hour = partial(_steps, chunk=period_of("snapshot_ts", HOUR))
     ends = {"from_segment": "previous_amount", "to_segment": "amount"}
     return (
-        _along_timelines(listings, steps)
+        with_hot_keys_apart(priced_sightings(listings), OFFER, _steps, hour_by_hour)
         .where("amount <> previous_amount")
         .withColumns({end: F.coalesce(segment_by_price(rules, amount), F.lit(MIDDLE)) for end, amount in ends.items()})
         .where("from_segment <> to_segment")
@@ -171,101 +153,3 @@ def price_index(listings: DataFrame) -> DataFrame:
         "exp(log_ratio) AS day_ratio",
         "100 * exp(sum(log_ratio) OVER (PARTITION BY platform ORDER BY crawl_day)) AS price_index",
     )
-
-
-def _with_usual_amount(rows: DataFrame) -> DataFrame:
-    """Add ``usual_amount``, the offer's lower median, and ``n_values``, its number of rows."""
-    hot = find_hot_keys(rows, OFFER)
-    ordinary = (
-        (rows if hot is None else rows.where(~hot.is_hot))
-        .withColumn("key_hash", F.xxhash64(*OFFER))
-        .selectExpr(
-            "*", f"row_number() OVER ({_BY_OFFER} ORDER BY amount) AS place", f"count(*) OVER ({_BY_OFFER}) AS n_values"
-        )
-        .selectExpr(
-            "* EXCEPT (key_hash, place)",
-            f"max(IF(place = (n_values + 1) div 2, amount, NULL)) OVER ({_BY_OFFER}) AS usual_amount",
-        )
-    )
-    if hot is None:
-        return ordinary
-    promoted = rows.where(hot.is_hot)
-    # One row per hot offer, of which there are at most a thousand.
-    medians = F.broadcast(values_at_ranks(promoted, OFFER, "amount", {"usual_amount": "(n_values + 1) div 2"}))
-    return ordinary.unionByName(promoted.join(medians, list(OFFER)))
-
-
-def price_outliers(listings: DataFrame) -> DataFrame:
-    """Listings priced at least ten times above or below their offer's median, such as kopecks read as roubles."""
-    rows = priced(listings.where("img_url <> ''")).select("listing_id", *OFFER, "amount")
-    direction = f"""CASE WHEN amount div {OUTLIER_FACTOR} >= usual_amount THEN 'high'
-                         WHEN usual_amount div {OUTLIER_FACTOR} >= amount THEN 'low' END AS direction"""
-    return (
-        _with_usual_amount(rows)
-        .where(f"n_values >= {MIN_SIGHTINGS_FOR_USUAL_PRICE}")
-        .selectExpr("listing_id", "platform", "amount", "usual_amount", direction)
-        .where("direction IS NOT NULL")
-    )
-
-
-def _highest_before(sightings: DataFrame, period: int) -> DataFrame:
-    """Each sighting's ``claim``, if it has one, with the offer's highest amount in the look-back before it.
-
-    With time cut into periods, a look-back is the earlier part of the sighting's own period, some whole
-    periods, and the later part of the period in which it starts. So every sighting is entered twice:
-    where it is ``recent``, and one look-back later, where it is ``expiring``. Running maxima then do in
-    linear time what a sliding window does in quadratic time.
-    """
-    steps = DISCOUNT_LOOKBACK // period
-    placed = sightings.withColumn("period", period_of("snapshot_ts", period))
-    entries = placed.selectExpr(
-        *_HASHED_OFFER,
-        f"pmod(unix_micros(snapshot_ts), {period}) AS moment",
-        f"""stack(2, period, claim, amount, NULL,
-                     period + {steps}, NULL, NULL, amount) AS (period, claim, recent, expiring)""",
-    )
-    maxima = [
-        f"max(recent) OVER ({_BY_OFFER}, period ORDER BY moment RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-        f"max(expiring) OVER ({_BY_OFFER}, period ORDER BY moment DESC)",
-    ]
-    if steps > 1:
-        between = f"OVER ({_BY_OFFER} ORDER BY period RANGE BETWEEN {steps - 1} PRECEDING AND 1 PRECEDING)"
-        whole_periods = (
-            placed.groupBy(*_HASHED_OFFER, "period")
-            .agg(F.expr("max(amount) AS amount"), F.expr("count(claim) AS n_claims"))
-            .selectExpr("* EXCEPT (amount)", f"max(amount) {between} AS in_whole_periods")
-        )
-        entries = entries.join(whole_periods.where("n_claims > 0"), [*_HASHED_OFFER, "period"])
-        maxima.append("in_whole_periods")
-    return entries.selectExpr(*OFFER, "claim", f"greatest({', '.join(maxima)}) AS highest_before").where(
-        "claim IS NOT NULL"
-    )
-
-
-def _claims_with_history(sightings: DataFrame, hour: Column | None) -> DataFrame:
-    claimed, claim = "price > 0 AND old_price > price", ("listing_id", "price", "old_price")
-    if hour is None:
-        marked = sightings.selectExpr(
-            "*",
-            f"IF({claimed}, struct({', '.join(claim)}), NULL) AS claim",
-            f"bool_or({claimed}) OVER ({_BY_OFFER}) AS ever",
-        )
-        return _highest_before(marked.where("ever"), DISCOUNT_LOOKBACK).select("claim.*", "highest_before")
-    # The claims of one crawl are answered together, and told apart again afterwards.
-    crawls = sightings.groupBy(*_HASHED_OFFER, "snapshot_ts").agg(
-        F.expr("max(amount) AS amount"), F.expr(f"IF(bool_or({claimed}), snapshot_ts, NULL) AS claim")
-    )
-    history = _highest_before(crawls, HOUR).withColumnRenamed("claim", "snapshot_ts")
-    return salted_join(sightings.where(claimed), history, [*OFFER, "snapshot_ts"], "listing_id").select(
-        *claim, "highest_before"
-    )
-
-
-def check_claimed_discounts(listings: DataFrame) -> DataFrame:
-    """Whether each crossed-out old price was really asked for the offer in the two weeks before."""
-    claims = with_hot_keys_apart(
-        priced_sightings(listings), OFFER, period_of("snapshot_ts", HOUR), _claims_with_history
-    )
-    verdict = """CASE WHEN highest_before IS NULL THEN 'no_history'
-                      WHEN highest_before >= old_price THEN 'confirmed' ELSE 'unconfirmed' END"""
-    return claims.withColumn("verdict", F.expr(verdict))

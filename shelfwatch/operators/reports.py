@@ -9,7 +9,8 @@ from shelfwatch.functions.numbers import finite, percent, rounded_ratio
 from shelfwatch.functions.printed import floor_area, marked_metro
 from shelfwatch.functions.times import utc_day
 from shelfwatch.operators.listings import IS_SIGHTING, PROPERTY_PLATFORM, latest_offers, priced, with_amount
-from shelfwatch.operators.skew import top_per_group, values_at_ranks
+from shelfwatch.operators.ordering import LOWER_MEDIAN, UPPER_MEDIAN, values_at_ranks
+from shelfwatch.operators.skew import top_per_group
 
 # The prices, in roubles, at which the bands start.
 PROPERTY_BANDS = (0, 1_000_000, 5_000_000, 10_000_000, 20_000_000, 50_000_000)
@@ -156,7 +157,7 @@ def metro_price_per_sqm(listings: DataFrame) -> DataFrame:
         .where("metro IS NOT NULL AND area > 0")
         .selectExpr("metro", "area", "amount / area AS per_sqm")
     )
-    middles = {"low": "(n_values + 1) div 2", "high": "n_values div 2 + 1"}
+    middles = {"low": LOWER_MEDIAN, "high": UPPER_MEDIAN}
     return values_at_ranks(offers, ["metro"], "per_sqm", middles, sums={"all_area": "area"}).selectExpr(
         "metro", "n_values AS n_offers", "(low + high) / 2 AS median_per_sqm", "all_area / n_values AS mean_area"
     )

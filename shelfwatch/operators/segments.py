@@ -15,7 +15,8 @@ from shelfwatch.functions.numbers import percent
 from shelfwatch.functions.text import sql_text
 from shelfwatch.functions.times import utc_day
 from shelfwatch.operators.listings import latest_offers, priced, with_amount
-from shelfwatch.operators.skew import top_per_group, values_at_ranks
+from shelfwatch.operators.ordering import LOWER_MEDIAN, values_at_ranks
+from shelfwatch.operators.skew import top_per_group
 
 BY_PRICE, BY_KEYWORD, BY_DEFAULT = 0.9, 0.7, 0.5
 
@@ -169,7 +170,7 @@ def price_subtotals(listings: DataFrame, rules: SegmentRules) -> DataFrame:
         _at_every_grain(histogram),
         keys,
         "amount",
-        {"median_price": "(n_values + 1) div 2"},
+        {"median_price": LOWER_MEDIAN},
         "IF(amount > 0, n, 0)",
         totals,
     )

@@ -27,11 +27,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SiteOutputs:
+    """What a site's job writes: where its snapshot goes, renamed keys, spreadsheet headers and reports."""
+
     snapshot_folder: str
     snapshot_prefix: str
     snapshot_keys: Mapping[str, str] = field(default_factory=dict)
     headers: Mapping[str, str] | None = None
     reports: Sequence[Callable[[DataFrame], DataFrame]] = ()
+    lists_error_cards: bool = False
 
 
 _PRICE_REPORTS = (reports.price_summary, reports.price_bands)
@@ -45,6 +48,7 @@ SITE_OUTPUTS = {
         snapshot_keys={"img_ref": "img-ref"},
         headers=OZON_HEADERS,
         reports=(reports.statistics_sheet, reports.price_summary, reports.rating_stats, reports.discount_share),
+        lists_error_cards=True,
     ),
     "dns": SiteOutputs(
         "electronics-stores",
@@ -95,7 +99,7 @@ def snapshot_site(
         return SiteRun(listings, counts, None)
 
     tables["listings"] = listings.withColumn("parse_date", F.current_timestamp())
-    if counts[ERROR]:
+    if outputs.lists_error_cards:
         tables["error_cards"] = cards.where(f"outcome = '{ERROR}'").select("page_id", "card_no")
     if outputs.reports:
         reported = _as_listings(listings, site)

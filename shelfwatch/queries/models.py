@@ -1,4 +1,4 @@
-"""Queries that build features, and train, judge and apply models."""
+"""Queries that build features, and train, evaluate and apply models."""
 
 import logging
 from collections.abc import Callable

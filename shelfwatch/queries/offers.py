@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.config.rules import load_rules
-from shelfwatch.operators import matching, offers, reports, segments
+from shelfwatch.operators import matching, offers, price_checks, reports, segments
 from shelfwatch.plans import offer_store
 from shelfwatch.sources.deliveries import cut_by_arrival
 from shelfwatch.sources.store import Table
@@ -45,12 +45,12 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch misread prices by comparing each with its offer's usual price."""
-    return offers.price_outliers(_listings(spark, data_dir))
+    return price_checks.price_outliers(_listings(spark, data_dir))
 
 
 def claimed_discount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether a crossed-out old price was really asked in the two weeks before."""
-    return offers.check_claimed_discounts(_listings(spark, data_dir))
+    return price_checks.check_claimed_discounts(_listings(spark, data_dir))
 
 
 def top_rated_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def _site_listings(spark: SparkSession, data_dir: str, site: str) -> DataFrame:
 
 
 def page_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page: missing, captcha, redirected, incomplete or ok. Rejected ones are also written to a table."""
+    """Check every page: missing, captcha, redirected, incomplete or ok. Rejected ones are also written to a table."""
     verdicts = materialize(gate.page_verdicts(read_table(spark, data_dir, "crawl_pages")))
     Table(spark, new_folder(spark, "rejected-pages")).add(verdicts.where(f"verdict <> '{gate.OK}'"))
     return verdicts.select("page_id", "site", "verdict", "html_length")

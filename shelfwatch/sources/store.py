@@ -3,6 +3,7 @@
 A table is a folder of versions, ``version=000001_<label>``. Every write makes a new version and
 marks it complete last, and readers see complete versions only. Nothing is overwritten or deleted.
 The label is the time of writing, or the name of a load or batch; a named one is written at most once.
+A table has one writer at a time.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence

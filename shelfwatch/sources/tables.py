@@ -30,6 +30,7 @@ SCHEMAS = {
 }
 
 MAX_SETTING_ROWS = 10_000
+MAX_TASKS_PER_SPLIT = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,12 +39,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Share a scan with fewer splits than there are cores among all of them, by its first column.
+    """Share a scan that would leave most cores idle among more tasks, by its first column.
 
     Meant for well-compressed input before costly per-row work. A large table is left as it is.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if 2 * table.rdd.getNumPartitions() > cores else table.repartition(cores, table.columns[0])
+    cores, splits = table.sparkSession.sparkContext.defaultParallelism, max(table.rdd.getNumPartitions(), 1)
+    if 2 * splits > cores:
+        return table
+    return table.repartition(min(cores, splits * MAX_TASKS_PER_SPLIT), table.columns[0])
 
 
 def collect_settings(rows: DataFrame, what: str) -> list[Row]:

@@ -18,7 +18,8 @@ _SECONDS_BETWEEN_CHECKS = 1
 class Stream:
     """Where a job reads and writes, and how often: every ``interval``, or without one once over what has landed.
 
-    Checkpoints lie beside the outputs, so a job that is started again takes only the deliveries that it hasn't seen.
+    Each job needs an ``output`` of its own. Its checkpoints lie there too, so a job that is started again
+    takes only the deliveries that it hasn't seen.
     """
 
     spark: SparkSession

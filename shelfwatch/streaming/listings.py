@@ -1,4 +1,6 @@
-"""Streaming jobs on loaded listings. Deliveries must land in the order of ``loaded_at``."""
+"""Streaming jobs on loaded listings. Files must land in the order of their rows' ``loaded_at``."""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.config.rules import SegmentRules
 from shelfwatch.functions.times import HOUR, period_of, utc_day
 from shelfwatch.ml.segment_model import SegmentModel, score
-from shelfwatch.operators.listings import OFFER, priced_sightings, with_amount
+from shelfwatch.operators.listings import HASHED_OFFER, OFFER, priced_sightings, with_amount
+from shelfwatch.operators.ordering import with_greatest_before
 from shelfwatch.operators.segments import classify
-from shelfwatch.operators.skew import greatest_per_group, with_greatest_before, with_hot_keys_apart
+from shelfwatch.operators.skew import greatest_per_group, with_hot_keys_apart
 from shelfwatch.streaming.landing import Stream
 
 MAX_DELAY_HOURS = 24
@@ -91,21 +94,21 @@ def first_arrivals(stream: Stream) -> DataFrame:
     return stream.table("first_arrivals").appended(FIRST_ARRIVAL_SCHEMA)
 
 
-def _with_newest_before(arrivals: DataFrame, hour: Column | None) -> DataFrame:
+def _with_newest_before(arrivals: DataFrame, chunk: Column | None = None) -> DataFrame:
     """Each crawl's first row for an offer, with the time and amount of the newest crawl that arrived before it."""
-    offer = ["key_hash", *OFFER]
     firsts = (
-        arrivals.groupBy(*offer, "snapshot_ts")
+        arrivals.groupBy(*HASHED_OFFER, "snapshot_ts")
         .agg(F.expr("min(struct(loaded_at, listing_id, amount)) AS first"))
-        .selectExpr(*offer, "snapshot_ts", "first.*", "struct(snapshot_ts, first.amount) AS seen")
+        .selectExpr(*HASHED_OFFER, "snapshot_ts", "first.*", "struct(snapshot_ts, first.amount) AS seen")
     )
-    return with_greatest_before(firsts, offer, hour, ["loaded_at", "listing_id"], "seen")
+    return with_greatest_before(firsts, HASHED_OFFER, ["loaded_at", "listing_id"], "seen", chunk)
 
 
 def price_drops(arrivals: DataFrame) -> DataFrame:
     """The rows that are newer than their offer's earlier arrivals, and enough cheaper than the newest of those."""
+    hour_by_hour = partial(_with_newest_before, chunk=period_of("loaded_at", HOUR))
     return (
-        with_hot_keys_apart(arrivals, OFFER, period_of("loaded_at", HOUR), _with_newest_before)
+        with_hot_keys_apart(arrivals, OFFER, _with_newest_before, hour_by_hour)
         .where("snapshot_ts > greatest_before.snapshot_ts")
         .where(f"100BD * amount <= {100 - MIN_DROP_PERCENT}BD * greatest_before.amount")
         .selectExpr("listing_id", *OFFER, "snapshot_ts", "amount", "greatest_before.amount AS previous_amount")

@@ -1,5 +1,6 @@
 """Incremental jobs give the same result however deliveries are cut, repeated or interrupted."""
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -83,6 +84,22 @@ def test_closed_periods_leave_the_state_and_late_rows_are_set_aside(spark, tmp_p
     assert_same_rows(stream.appended("set_aside").select("listing_id", "reason"), [(3, "late")])
 
 
+def test_a_running_stream_picks_up_deliveries_and_a_late_page_joins_two_sessions(spark, tmp_path):
+    def page(minute: int) -> dict:
+        return {"page_id": minute, "site": "ozon", "html": "<p>", "fetched_at": at(minutes=minute)}
+
+    stream = replace(stream_in(spark, tmp_path), interval="1 second")
+    (query,) = pages.start_health_watch(stream)
+    try:
+        for name, minutes, sizes in (("first", [5, 25], [(1,), (1,)]), ("late", [15], [(3,)])):
+            write_rows(tmp_path / name, "crawl_pages", [page(minute) for minute in minutes])
+            (tmp_path / name).rename(Path(stream.landing, f"{name}.parquet"))
+            query.processAllAvailable()
+            assert_same_rows(pages.crawl_sessions(stream).select("n_pages"), sizes)
+    finally:
+        query.stop()
+
+
 def test_offer_loads_can_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     rows = read_table(spark, awkward_dir, "listings")
     for part in (2, 0, 2, 1, 0):

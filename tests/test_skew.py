@@ -8,7 +8,7 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import components, matching, skew
+from shelfwatch.operators import components, matching, ordering, skew
 from shelfwatch.operators.similarity import similar_sets
 from tests.support import assert_same_rows, grouped, tuples
 from tests.test_against_sql import assert_matches_sql
@@ -64,7 +64,7 @@ def test_salted_join_shares_a_hot_key_among_tasks(spark, low_limits):
 
 
 def test_running_total_equals_a_window(lopsided):
-    totals = skew.with_running_total(lopsided, ["key"], F.expr("id div 100"), ["id"], "value")
+    totals = ordering.with_running_total(lopsided, ["key"], F.expr("id div 100"), ["id"], "value")
     plain = "sum(value) OVER (PARTITION BY key ORDER BY id) - value", "sum(value) OVER (PARTITION BY key)"
     assert_same_rows(totals.select("id", "weight_before", "group_weight"), lopsided.selectExpr("id", *plain))
 
@@ -73,7 +73,7 @@ def test_values_at_ranks_equal_sorting(lopsided):
     ranks = {"lowest": "1", "middle": "(n_values + 1) div 2", "highest": "n_values"}
     groups = {key: sorted(row[2] for row in rows) for key, rows in grouped(tuples(lopsided), itemgetter(1)).items()}
     expected = [(key, len(own), own[0], own[(len(own) - 1) // 2], own[-1]) for key, own in groups.items()]
-    assert_same_rows(skew.values_at_ranks(lopsided, ["key"], "value", ranks), expected)
+    assert_same_rows(ordering.values_at_ranks(lopsided, ["key"], "value", ranks), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_grid(spark, low_limits):
