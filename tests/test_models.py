@@ -16,6 +16,7 @@ from shelfwatch.operators.listings import with_amount
 from shelfwatch.plans import classification
 from shelfwatch.queries import listings, models
 from shelfwatch.sources.tables import read_table
+from shelfwatch.sources.workspace import materialize_counted
 from shelfwatch.streaming.landing import backfill
 from shelfwatch.streaming.listings import model_drift, start_scoring
 from tests.support import assert_same_rows, dicts, frame, grouped, read_rows
@@ -140,7 +141,9 @@ def test_too_few_examples_are_refused_and_nothing_is_saved(spark, tmp_path):
 
 
 def test_a_single_label_without_terms_or_price_spread_can_be_learnt(spark):
-    training = train(frame(spark, "labeled_listings", examples(50)), default_rules())
+    # Counting uses an observation, after which a model that holds on to the session can't be sent to tasks.
+    labeled, _ = materialize_counted(frame(spark, "labeled_listings", examples(50)))
+    training = train(labeled, default_rules())
     assert_same_rows(training.predictions.select("predicted_segment", "confidence").distinct(), [("Люкс", 1.0)])
     assert_same_rows(evaluation.feature_importance(spark, training.model).selectExpr("sum(importance)"), [(0.0,)])
 
