@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.sources.tables import spread
 from shelfwatch.sources.workspace import materialize
 
 # Only this many words get a frequency; all others count as rare. Any fixed order gives the same pairs.
@@ -65,9 +66,10 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     larger = _signatures(ordered, f"array({_width('n', threshold)})", threshold).withColumnRenamed("set_id", "larger")
     # The other source is part of the join key, so look-alikes within one source never meet.
     holders = smaller.select("signature", "other_source").distinct()
-    aimed = larger.join(holders, "signature").where("source <> other_source")
+    # Spark's size estimate ignores the explode and would broadcast. In a merge join it splits crowded signatures.
+    aimed = larger.join(holders.hint("merge"), "signature").where("source <> other_source")
     return (
-        aimed.join(smaller, ["signature", "other_source"])
+        aimed.join(smaller.hint("merge"), ["signature", "other_source"])
         .where(f"(m < n OR m = n AND smaller < larger) AND m >= {_at_least('n', threshold)}")
         .where(f"width + least(n - ends, m - smaller_ends) >= {_at_least('m + n', threshold / (1 + threshold))}")
         .select("larger", "smaller")
@@ -81,7 +83,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ``sets`` has a unique ``set_id``, a ``source`` and a non-empty array of distinct ``words``. Each pair
     comes once, as ``larger`` and ``smaller`` with its ``similarity``.
     """
-    pairs = _candidates(materialize(_rarest_first(sets)), threshold)
+    pairs = _candidates(spread(materialize(_rarest_first(sets))), threshold)
     for side in ("larger", "smaller"):
         pairs = pairs.join(sets.selectExpr(f"set_id AS {side}", f"words AS {side}_words"), side)
     return (

@@ -1,6 +1,7 @@
 """The plumbing that all streaming jobs share: source, sinks, trigger and checkpoints."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import SCHEMAS, spread
 
 _SECONDS_BETWEEN_CHECKS = 1
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -84,10 +86,24 @@ def run(job: Job, stream: Stream) -> None:
             query.stop()
 
 
+@contextmanager
+def _partitions_sized_to(table: DataFrame) -> Iterator[None]:
+    """Use no more partitions than the table or the cores can fill: Spark never merges those of a stream's state."""
+    spark = table.sparkSession
+    configured = spark.conf.get(_PARTITIONS)
+    useful = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    spark.conf.set(_PARTITIONS, min(int(configured), useful))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
+
+
 def backfill(job: Job, table: DataFrame, arrival: str, folder: str, deliveries: int = DELIVERIES) -> Stream:
     """Take a stored table through a job in its order of arrival, stopping and resuming after each delivery."""
     stream = Stream(table.sparkSession, f"{folder}/landing", f"{folder}/output")
-    for _, delivery in cut_by_arrival(table, arrival, deliveries):
-        spread(delivery).write.mode("append").parquet(stream.landing)
-        run(job, stream)
+    with _partitions_sized_to(table):
+        for _, delivery in cut_by_arrival(table, arrival, deliveries):
+            spread(delivery).write.mode("append").parquet(stream.landing)
+            run(job, stream)
     return stream

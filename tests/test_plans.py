@@ -69,6 +69,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, split_dir):
     assert "row_number(), 10, Partial" in plan_of(spark, split_dir, "top_rated_offers")
 
 
-def test_similar_products_are_found_by_equi_joins_only(spark, split_dir):
+def test_similar_products_meet_in_shuffled_equi_joins(spark, split_dir):
     plan = plan_of(spark, split_dir, "match_similar_products")
     assert count_nodes(plan, r"(CartesianProduct|\w*NestedLoopJoin)") == 0
+    assert count_nodes(plan, "SortMergeJoin") >= 2
