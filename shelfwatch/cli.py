@@ -19,7 +19,7 @@ from shelfwatch.operators.sites import MARKETPLACES, PROCUREMENT_SITE
 from shelfwatch.plans import classification, crawl_report, exports, offer_store, site_snapshots, vacancies
 from shelfwatch.queries import catalogue
 from shelfwatch.session import build_session
-from shelfwatch.sources import filesystem, folders
+from shelfwatch.sources import folders
 from shelfwatch.sources.store import FORMAT_OPTIONS, Table
 from shelfwatch.sources.tables import SCHEMAS, spread
 from shelfwatch.streaming import files as file_streams
@@ -115,15 +115,16 @@ def auto_label(run: Run) -> None:
     classification.auto_label(run.files(), run.rules(), run.options.output, not run.options.ignore_sale_price)
 
 
+def merge_labels(run: Run) -> None:
+    """Add listings labelled by the rules to a training set, which a table of stored labels can start."""
+    if run.options.stored:
+        classification.seed_training_set(run.table("labeled_listings", run.options.stored), run.options.output)
+    classification.extend_training_set(run.files(), run.rules(), run.options.output)
+
+
 def train(run: Run) -> None:
     """Train the segment model, report its held-out accuracy and save it."""
-    path, keys = run.options.labeled, classification.RECORD_KEY
-    if path.endswith(".json") or not filesystem.exists(run.spark, path):
-        labeled = folders.read_labeled_file(run.spark, path)
-    elif Table(run.spark, path).find():
-        labeled = classification.read_labeled_set(run.spark, path)
-    else:
-        labeled, keys = run.table("labeled_listings", path), ["label_id"]
+    labeled, keys = classification.read_examples(run.spark, run.options.labeled)
     classification.train_and_save(labeled, run.rules(), run.options.output, keys)
 
 
@@ -219,7 +220,10 @@ OPTIONS = {
     "--files": {"help": "Parquet table of snapshot files"},
     "--folders": {"nargs": "+", "metavar": "ROOT", "help": "folders with the platforms' folders of .json files inside"},
     "--listings": {"help": "Parquet table of listings"},
-    "--labeled": {"help": "labelled listings: the output of auto-label, a .json array, or a Parquet table"},
+    "--labeled": {
+        "help": "labelled listings: a Parquet table, a .json array, or what auto-label or merge-labels wrote"
+    },
+    "--stored": {"help": "Parquet table of labelled listings"},
     "--responses": {"help": "Parquet table of job-board responses"},
     "--vacancies": {"help": "Parquet table of vacancy collections"},
     "--exports": {"help": "vacancy collections as JSON lines, one file each"},
@@ -246,6 +250,7 @@ COMMANDS = {
     load: "--files|--folders --output",
     classify: "--files|--folders|--listings --output [--mode] [--model] [--ignore-sale-price] [--settings]",
     auto_label: "--files|--folders --output [--ignore-sale-price] [--settings]",
+    merge_labels: "--files|--folders --output [--stored] [--settings]",
     train: "--labeled --output [--settings]",
     bootstrap: "--files|--folders --output --name [--settings]",
     validate: "--listings --output",

@@ -1,8 +1,8 @@
 """Joins and per-group work that stay exact and parallel when one key holds much of the table."""
 
 import math
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,25 +12,30 @@ from shelfwatch.functions import ColumnOrName
 HOT_KEY_ROWS = 20_000
 # A key that is not among the largest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-MAX_SALTS = 4_096
+# Hot keys share about this many salts, which bounds the copies of lookup rows.
+SALT_BUDGET = 8_192
 NUMBERS_PER_ARRAY = 10_000
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-class HotKeys(NamedTuple):
-    is_hot: Column
-    most_rows: int
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash and row count of each key with over ``HOT_KEY_ROWS`` rows, the largest ``MAX_HOT_KEYS`` at most."""
+    sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.expr("count(*) AS n"))
+    return dict(sizes.where(f"n > {HOT_KEY_ROWS}").orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect())
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """A test for the at most ``MAX_HOT_KEYS`` keys with over ``HOT_KEY_ROWS`` rows; None if there are none."""
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).agg(F.expr("count(*) AS n"))
-    hot = sizes.where(f"n > {HOT_KEY_ROWS}").orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect()
-    if not hot:
-        return None
-    return HotKeys(F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(str(row.key_hash) for row in hot)})"), hot[0].n)
+def _hash_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hashes))})")
+
+
+def _salt_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
+    """Into how many parts a row's key is split: a power of two that follows its size, and 1 unless it is hot."""
+    rows_per_salt = max(HOT_KEY_ROWS / 4, sum(hot.values()) / SALT_BUDGET)
+    by_count = defaultdict(list)
+    for key_hash, n_rows in hot.items():
+        by_count[2 ** max(math.ceil(math.log2(n_rows / rows_per_salt)), 0)].append(key_hash)
+    return F.coalesce(*(F.when(_hash_among(keys, hashes), count) for count, hashes in by_count.items()), F.lit(1))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
@@ -39,9 +44,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id:
     Only the lookup rows of hot keys are copied. ``rows`` is read once more to find those keys.
     """
     hot = find_hot_keys(rows, keys)
-    if hot is None:
+    if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = F.when(hot.is_hot, min(4 * math.ceil(hot.most_rows / HOT_KEY_ROWS), MAX_SALTS)).otherwise(1)
+    salts = _salt_count(keys, hot)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -54,9 +59,10 @@ def with_hot_keys_apart(rows: DataFrame, keys: Sequence[str], ordinary: Step, ho
     shuffle, and Spark sorts fast by a leading number.
     """
     found, hashed = find_hot_keys(rows, keys), rows.withColumn("key_hash", F.xxhash64(*keys))
-    if found is None:
+    if not found:
         return ordinary(hashed.repartition("key_hash"))
-    return ordinary(hashed.where(~found.is_hot).repartition("key_hash")).unionByName(hot(hashed.where(found.is_hot)))
+    is_hot = _hash_among(keys, found)
+    return ordinary(hashed.where(~is_hot).repartition("key_hash")).unionByName(hot(hashed.where(is_hot)))
 
 
 def greatest_per_group(

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import SegmentRules
 from shelfwatch.ml.segment_model import SegmentModel, TooFewExamples, Training, score, score_batch, train
-from shelfwatch.operators.labels import add_examples, confident_labels, distinct_examples
+from shelfwatch.operators.labels import EXAMPLE, add_examples, confident_labels, distinct_examples
 from shelfwatch.operators.listings import with_amount
 from shelfwatch.operators.segments import BY_DEFAULT, classify, segment_shares
 from shelfwatch.operators.snapshot_files import UNREADABLE, loaded_records, read_files, unreadable_files
-from shelfwatch.sources.folders import write_snapshot
+from shelfwatch.sources import filesystem
+from shelfwatch.sources.folders import read_labeled_file, write_snapshot
 from shelfwatch.sources.store import Table, together, write_tables
+from shelfwatch.sources.tables import SCHEMAS
 from shelfwatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -104,6 +106,21 @@ def extend_training_set(files: DataFrame, rules: SegmentRules, path: str) -> Dat
     return table.write(add_examples(table.latest(TRAINING_SET_SCHEMA), fresh))
 
 
+def read_examples(spark: SparkSession, path: str) -> tuple[DataFrame, Sequence[str]]:
+    """The labelled listings at a path, with the columns that identify them; no rows if it is missing.
+
+    The path holds a JSON array, a labelled set, a merged training set or a ``labeled_listings`` table.
+    """
+    if path.endswith(".json") or not filesystem.exists(spark, path):
+        return read_labeled_file(spark, path), RECORD_KEY
+    version = Table(spark, path).find()
+    if version is None:
+        return spark.read.schema(SCHEMAS["labeled_listings"]).parquet(path), ["label_id"]
+    if any(name.endswith(".parquet") for name in filesystem.children(spark, version)):
+        return Table(spark, path).latest(TRAINING_SET_SCHEMA), EXAMPLE
+    return read_labeled_set(spark, path), RECORD_KEY
+
+
 def train_and_save(
     labeled: DataFrame, rules: SegmentRules, path: str, keys: Sequence[str] = ("label_id",), label: str | None = None
 ) -> Training:

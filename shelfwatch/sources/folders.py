@@ -91,12 +91,15 @@ def write_snapshot(records: DataFrame, folder: str, prefix: str) -> str:
 
 
 def read_vacancy_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Collections exported as JSON lines, a file each, as ``vacancies``. A file's stem names its collection."""
+    """Collections exported as JSON lines, a file each, as ``vacancies``. A file's stem names its collection.
+
+    No line is dropped: what can't be read in it is null.
+    """
     document = StructType(StructType.fromDDL(SCHEMAS["vacancies"]).fields[2:])
     name = F.expr(r"url_decode(replace(regexp_replace(_metadata.file_name, r'\.jsonl?(\.\w+)?$', ''), '+', '%2B'))")
     return (
         spark.read.schema(document)
-        .json(path, mode="DROPMALFORMED")
+        .json(path)
         .select(F.monotonically_increasing_id().alias("doc_id"), name.alias("collection_name"), *document.names)
     )
 

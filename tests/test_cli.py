@@ -109,6 +109,16 @@ def test_snapshot_folders_are_classified_labelled_and_refused_for_training(spark
     assert not (tmp_path / "model").exists()
 
 
+def test_a_model_trained_on_merged_labels_classifies_snapshot_files(spark, small_dir, tmp_path, caplog):
+    files, labels, model = f"{small_dir}/listing_files.parquet", tmp_path / "labels", tmp_path / "model"
+    run("merge-labels", "--files", files, "--stored", f"{small_dir}/labeled_listings.parquet", "--output", labels)
+    assert run("train", "--labeled", labels, "--output", model) == 0
+    assert "accuracy on the held-out rows" in caplog.text
+    run("classify", "--files", files, "--output", tmp_path, "--mode", "model", "--model", model)
+    methods = {(row["name"] is None, row["method"]) for row in table(tmp_path / "classified")}
+    assert methods - {(True, "rules")} == {(False, "model")}
+
+
 def test_json_files_of_any_shape_become_a_wide_table(spark, tmp_path):
     put(tmp_path / "in/list.json", '[{"name": "a", "Name": "b", "tags": [1, 2], "row_no": 7.5}]')
     put(tmp_path / "in/object.json", '{"name": "c", "range": {"last": 9}}')
@@ -163,6 +173,7 @@ def test_area_tree_is_flattened_from_its_export(spark, tmp_path):
         ("site dns --pages", "crawl_pages", "tables/dns/rejected_pages tables/dns/top_statuses"),
         ("procurement --pages", "crawl_pages", "stopped_runs"),
         ("load --files", "listing_files", "listings quarantine"),
+        ("classify --listings", "listings", "classified statistics"),
         ("validate --listings", "listings", "valid_listings quarantine"),
         ("merge-offers --name monday --listings", "listings", "offers set_aside"),
         ("collect-vacancies --responses", "vacancy_pages", "unreadable_responses"),
@@ -175,6 +186,12 @@ def test_table_jobs_fill_their_outputs(spark, awkward_dir, tmp_path, command, so
         assert table(tmp_path / output), output
 
 
+def test_the_archive_holds_every_listing(spark, awkward_dir, tmp_path):
+    run("archive", "--listings", f"{awkward_dir}/listings.parquet", "--output", tmp_path)
+    archived = json_lines(tmp_path, "*/platform=*/snapshot_date=*")
+    assert len(archived) == pq.read_metadata(f"{awkward_dir}/listings.parquet").num_rows
+
+
 def test_a_stream_can_run_once_over_what_has_landed(spark, small_dir, tmp_path):
     put(tmp_path / "landing/first.parquet", Path(small_dir, "crawl_pages.parquet").read_bytes())
     run(
