@@ -25,7 +25,7 @@ MIN_EDGES_PER_TASK, EDGES_PER_TASK = 20_000, 250_000
 _ARROW_BATCHES_PER_BLOCK = 100
 
 
-def _lowest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number in each one's component."""
     root = np.arange(n_nodes)
     while len(left):
@@ -42,7 +42,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = pa.chunked_array([batch[end] for end in ("a", "b") for batch in block])
         nodes = pc.unique(ends).sort()
         left, right = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-        yield pa.record_batch({"node": nodes, "root": nodes.take(_lowest_reachable(left, right, len(nodes)))})
+        yield pa.record_batch({"node": nodes, "root": nodes.take(lowest_reachable(left, right, len(nodes)))})
 
 
 def connected_components(edges: DataFrame, n_edges: int) -> DataFrame:

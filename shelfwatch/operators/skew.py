@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import ColumnOrName
+from shelfwatch.sources.workspace import materialize_measured
 
 HOT_KEY_ROWS = 20_000
 # A key that is not among the largest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 # Hot keys share about this many salts, which bounds the copies of lookup rows.
 SALT_BUDGET = 8_192
+MAX_BROADCAST_ENTRIES = 500_000
 NUMBERS_PER_ARRAY = 10_000
 
 Step = Callable[[DataFrame], DataFrame]
@@ -38,12 +40,20 @@ def _salt_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
     return F.coalesce(*(F.when(_hash_among(keys, hashes), count) for count, hashes in by_count.items()), F.lit(1))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
-    """An inner or left join that spreads the rows of hot keys over many tasks by their ``row_id``.
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    hot: dict[int, int] | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the rows of hot keys over many tasks by their ``row_id``.
 
-    Only the lookup rows of hot keys are copied. ``rows`` is read once more to find those keys.
+    Only the lookup rows of hot keys are copied. ``rows`` is read once more to find those keys, unless
+    ``hot`` holds the result of :func:`find_hot_keys` already.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = _salt_count(keys, hot)
@@ -52,6 +62,25 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id:
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def sized_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_id: str | None = None,
+    entries: str = "1",
+) -> DataFrame:
+    """Compute and measure ``lookup``, then join it without moving ``rows`` if it is small enough to broadcast.
+
+    ``entries`` is SQL for the size of a lookup row that holds an array. A larger lookup is joined by a
+    shuffle, which is salted by ``row_id`` if one is named.
+    """
+    table, measured = materialize_measured(lookup, size=f"coalesce(sum({entries}), 0)")
+    if measured["size"] <= MAX_BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, row_id, how) if row_id else rows.join(table, list(keys), how)
+
+
 def with_hot_keys_apart(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
     """Apply one step to the ordinary groups, each gathered whole by a single shuffle, and another to hot groups.
 

@@ -22,16 +22,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once into a table on shared storage, where they outlive any executor."""
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, computing named SQL aggregates of the rows on their way out."""
+    written = Observation()
+    table = materialize(rows.observe(written, *(F.expr(sql).alias(name) for name, sql in measures.items())))
+    return table, written.get
+
+
 def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """:func:`materialize`, counting the rows that meet a SQL condition on their way out."""
-    written = Observation()
-    table = materialize(rows.observe(written, F.expr(f"count_if({condition}) AS n")))
-    return table, written.get["n"]
+    table, measured = materialize_measured(rows, n=f"count_if({condition})")
+    return table, measured["n"]
