@@ -33,6 +33,11 @@ def row_key(*content: ColumnOrName) -> list[Column]:
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(*content).alias("content_hash")]
 
 
+def with_id(docs: DataFrame, columns: str) -> str:
+    """A schema of the documents' own ``doc_id``, whatever its type, and further columns."""
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}"
+
+
 def boxed(docs: DataFrame, *columns: Column) -> DataFrame:
     """Each row whole as the struct ``doc``, beside working columns whose names thus can't clash with its own."""
     return docs.select(F.struct("*").alias("doc"), *columns)

@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.text import or_empty
 from shelfwatch.llm import recipe
 from shelfwatch.llm.boilerplate import remove_boilerplate
+from shelfwatch.llm.language_model import score_texts, train_language_model
 from shelfwatch.llm.mixing import mixing_plan
+from shelfwatch.llm.packing import pack_pieces
 from shelfwatch.llm.quality import judge_documents
+from shelfwatch.llm.search import quantised, top_k_search
 from shelfwatch.llm.sharding import shard_documents
+from shelfwatch.llm.simhash import near_duplicate_groups
+from shelfwatch.llm.tokens import token_pieces
+from shelfwatch.llm.toxicity import score_documents, train_chain
 from shelfwatch.llm.url_filter import judge_urls
 from shelfwatch.sources.tables import spread
 
@@ -41,11 +47,58 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing_plan(read_corpus(spark, data_dir), recipe.MIX_TARGETS, recipe.MIX_KEEP_SHARE)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for every hundredth embedding, the ten others with the highest inner product in whole numbers."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding", recipe.VECTOR_SCALE).alias("vector"))
+    is_query = F.col("vec_id") % recipe.QUERY_STRIDE == 0
+    return top_k_search(vectors.where(is_query), vectors, recipe.N_NEIGHBOURS)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint in hexadecimal, and the smallest id among its near copies."""
+    groups = near_duplicate_groups(read_corpus(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document without the lines that many sources share."""
     return remove_boilerplate(read_corpus(spark, data_dir), count_as="n_removed_lines")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn junk and toxicity from the labelled documents as a chain, and score all documents with it."""
+    docs, chain = read_corpus(spark, data_dir), recipe.TOXICITY_CHAIN
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(
+        "doc_id", *(F.expr(label).alias(category) for category, label in chain.items())
+    )
+    scored = score_documents(docs, train_chain(docs, labels, list(chain)))
+    return scored.select("doc_id", "toxic", "toxic_probability", "junk_probability")
+
+
+def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences, and list each piece's place and the checksum of its ids."""
+    docs, tokenizer = read_corpus(spark, data_dir), recipe.tokenizer_path(tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer, recipe.END_OF_DOCUMENT, recipe.SEQUENCE_TOKENS)
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pack_pieces(summed, recipe.SEQUENCE_TOKENS)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the URL rules, or else by its host's standing in the link graph."""
     return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), recipe.URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train an n-gram model on six sevenths of the documents, and score all of them with it."""
+    docs, held_out = read_corpus(spark, data_dir), F.expr(recipe.HELD_OUT)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

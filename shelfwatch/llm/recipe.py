@@ -1,11 +1,19 @@
 """The production settings that the named queries and the corpus pipeline share."""
 
+import os
+from pathlib import Path
+
 from shelfwatch.llm.mixing import Shares, Tempered
 from shelfwatch.llm.url_filter import Rule
 
 N_SHARDS = 16
 SEQUENCE_TOKENS = 2_048
 TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+VECTOR_SCALE, QUERY_STRIDE, N_NEIGHBOURS = 1_024, 100, 10
+HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
+
+# Junk is predicted first, so that the model for toxicity knows whether it is looking at prose.
+TOXICITY_CHAIN = {"junk": "1 - quality", "toxic": "toxic"}
 
 # Large sources and topics are damped, and languages other than these four get the last twentieth.
 MIX_TARGETS = {
@@ -22,3 +30,10 @@ URL_RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
+
+
+def tokenizer_path(tokenizer_dir: str | None = None) -> Path:
+    """The production tokenizer in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Name the folder that holds {TOKENIZER_FILE}, or set TOKENIZER_DIR to it.")
+    return Path(folder, TOKENIZER_FILE)
