@@ -1,5 +1,7 @@
 """Building small tables, and comparing results."""
 
+import contextlib
+import io
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
@@ -88,6 +90,12 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def dicts(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
