@@ -154,7 +154,8 @@ def filter_documents(docs: DataFrame, host: str = "source", limits: QualityLimit
 
     All columns stay as they are, except for ``text`` and ``n_chars`` where a line was removed.
     """
-    changes = _verdicts(docs, host, limits).where("removed IS NOT NULL OR NOT kept").select(*ROW_KEY, "removed", "kept")
+    changed = _verdicts(docs, host, limits).where("removed IS NOT NULL OR NOT kept")
+    changes = changed.select(*ROW_KEY, "removed", "kept").distinct()
     kept = join_line_edits(boxed(docs, *_key(host)), changes).where("kept IS NOT FALSE")
     cleaned = without_lines(F.col("doc"), F.col("removed"), "n_chars" in docs.columns)
     return kept.select(F.inline(F.array(cleaned)))
