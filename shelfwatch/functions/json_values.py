@@ -1,56 +1,109 @@
-"""Strict, typed reading of JSON text through Spark's variant type.
+"""Strict, typed reading of JSON texts of any size, in the JVM.
 
-``from_json`` coerces: it reads the number 5 as the text '5' and accepts a file with garbage after
-its last bracket. Here a value of the wrong JSON type is null, and so is a text that isn't JSON.
+``from_json`` coerces: it reads the number 5 as the text '5' and accepts a file with garbage after its last
+bracket. Spark's variant type is strict, but gives up on large texts and on repeated keys. So here every
+string in a text is first *marked* with a leading letter, and the text is then taken apart level by level
+into the texts of its *values*. A value's first character tells its kind, and JSON's null is SQL's.
+
+The functions take and return SQL.
 """
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import ColumnOrName
+# The two limits of Spark's parser that no option lifts, a little below where they start.
+MAX_KEY_LENGTH, MAX_DEPTH = 49_990, 990
 
-# How the name of a variant's Spark type starts, and the kind of JSON value that it stands for.
-_KINDS = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
+_MARK = "s"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"?'
+_UNLIMITED = 2**31 - 1
+_STRICT = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}', 'maxNestingDepth', '{_UNLIMITED}')"""
+_KINDS = {_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys count; by default Spark rejects the whole text."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _whole(text: str, schema: str, seal: str) -> str:
+    """Spark's parser stops after the first value. So the text is read as the first of two items of an array.
 
+    The second holds the only unmarked string, and the parser reaches it only if nothing else follows the first.
+    """
+    marked = f"""regexp_replace({text}, r'"({_REST_OF_STRING})', '"{_MARK}$1')"""
+    pair = f"from_json(concat('[', {marked}, ',{seal}]'), 'array<{schema}>', {_STRICT})"
+    return f"""transform(array({pair}), pair -> IF(
+        array_size(pair) = 2 AND to_json(slice(pair, 2, 1)) = '[{seal}]', pair[0], NULL))[0]"""
 
-def parse_whole(name: str) -> Column:
-    """The named text as a variant, or null unless all of it is exactly one JSON value.
 
-    Spark's parser stops after the first value. So the text is parsed as the first item of an array
-    whose second item is the text's own hash, which the parser reaches only if nothing else follows.
-    """
-    seal = f"string(xxhash64({name}))"
-    sealed = f"""try_cast(try_parse_json(concat('[', {name}, ',"', {seal}, '"]')) AS array<variant>)"""
-    unsealed = f"CASE WHEN size(pair) = 2 AND try_cast(get(pair, 1) AS string) = {seal} THEN pair[0] END"
-    return F.expr(f"transform(array({sealed}), pair -> {unsealed})[0]")
+def whole_value(text: str) -> str:
+    """The value of a text that is exactly one JSON value; otherwise null."""
+    return _whole(text, "string", '"end"')
+
+
+def whole_array(text: str) -> str:
+    """The elements of a text that is exactly one JSON array; otherwise null."""
+    return _whole(text, "array<string>", '["end"]')
+
+
+def is_json(text: str) -> str:
+    return rf"({whole_value(text)} IS NOT NULL OR {text} RLIKE r'\A[ \t\r\n]*+null[ \t\r\n]*+\z') IS TRUE"
+
+
+def is_beyond_limits(text: str) -> str:
+    """Whether a text whose brackets all close has so long a key, or nests so deeply, that it can't be judged."""
+    keys = rf"""filter(regexp_extract_all({text}, r'"{_REST_OF_STRING}\s*+:?', 0), found -> endswith(found, ':'))"""
+    brackets = rf"""split(regexp_replace({text}, r'"{_REST_OF_STRING}|[^"\[\]{{}}]++', ''), '')"""
+    deeper = "seen.depth + IF(bracket IN ('[', '{'), 1, -1)"
+    return f"""aggregate(
+        {brackets},
+        named_struct('depth', 0, 'deepest', 0),
+        (seen, bracket) -> named_struct('depth', {deeper}, 'deepest', greatest(seen.depth, seen.deepest)),
+        seen -> seen.depth = 0
+            AND (seen.deepest > {MAX_DEPTH} OR exists({keys}, key -> length(key) > {MAX_KEY_LENGTH})))"""
+
+
+def is_object(value: str) -> str:
+    return f"startswith({value}, '{{') IS TRUE"
+
+
+def _parsed(value: str, opening: str, schema: str) -> str:
+    return f"from_json(IF(startswith({value}, '{opening}'), {value}, NULL), '{schema}', {_STRICT})"
+
+
+def elements(value: str) -> str:
+    """The values in an array; null for any other kind."""
+    return _parsed(value, "[", "array<string>")
+
+
+def members(value: str, keys: Sequence[str]) -> str:
+    """A struct of an object's values under these keys; null for any other kind. Of a repeated key the last counts."""
+    marked, plain = (", ".join(f"`{prefix}{key}`: string" for key in keys) for prefix in (_MARK, ""))
+    return f"CAST({_parsed(value, '{', f'struct<{marked}>')} AS struct<{plain}>)"
 
 
-def kind_of(name: str) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object' for the named variant; null if it is missing."""
-    branches = " ".join(f"WHEN '{start}' THEN '{kind}'" for start, kind in _KINDS.items())
-    return F.expr(f"IF({name} IS NULL, NULL, CASE left(schema_of_variant({name}), 3) {branches} ELSE 'number' END)")
+def entries(value: str) -> str:
+    """Every ``key`` of an object with its ``value``; null for any other kind. Of a repeated key the last counts."""
+    numbered = f"""transform(
+        map_entries({_parsed(value, "{", "map<string, string>")}),
+        (entry, place) -> named_struct('key', substring(entry.key, 2), 'place', place, 'value', entry.value))"""
+    last_of_each = "filter(sorted, (entry, i) -> NOT entry.key <=> get(sorted, i + 1).key)"
+    return f"transform(array(sort_array({numbered})), sorted -> {last_of_each})[0]"
 
 
-def typed_sql(value: str, data_type: str) -> str:
-    """SQL that reads a variant as 'string', 'bigint' or 'double', and as null if it has another JSON type."""
-    if data_type == "double":
-        is_number = f"left(schema_of_variant({value}), 3) IN ('BIG', 'DEC', 'DOU')"
-        fits = f"{is_number} AND abs(try_cast({value} AS double)) < double('inf')"
-    else:
-        fits = f"schema_of_variant({value}) = '{data_type.upper()}'"
-    return f"CASE WHEN {fits} THEN try_cast({value} AS {data_type}) END"
+def kind(value: str) -> str:
+    """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
+    branches = " ".join(f"WHEN '{first}' THEN '{name}'" for first, name in _KINDS.items())
+    return f"IF({value} IS NULL, 'null', CASE left({value}, 1) {branches} ELSE 'number' END)"
 
 
-def shaped(value: ColumnOrName, schema: str, path: str = "$") -> Column:
-    """The part of a variant at ``path`` in a declared shape; pieces of another shape are null."""
-    return F.try_variant_get(value, path, schema)
+def typed(value: str, data_type: str) -> str:
+    """A value as 'string', 'bigint' or 'double'; null if it is of another kind or doesn't fit."""
+    if data_type == "string":
+        return f"IF(startswith({value}, '{_MARK}'), substring({value}, 2), NULL)"
+    number = f"try_cast({value} AS {data_type})"
+    return f"IF(abs({number}) < double('inf'), {number}, NULL)" if data_type == "double" else number
 
 
 def constant(value: object, schema: str) -> Column:

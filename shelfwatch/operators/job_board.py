@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.json_values import allow_repeated_keys, parse_whole, shaped, typed_sql
+from shelfwatch.functions import json_values
 from shelfwatch.operators.ordering import with_running_total
 from shelfwatch.operators.salaries import with_salary
 from shelfwatch.operators.skew import greatest_per_group
 
-# The leaves stay variants here, so that a value of the wrong JSON type becomes null instead of being coerced.
-ITEMS_SCHEMA = """array<struct<
-    id: variant, name: variant, area: struct<id: variant>,
-    salary: struct<`from`: variant, `to`: variant, currency: variant>>>"""
+# The keys of an item, and of the objects inside it.
+ITEM_KEYS = {"id": (), "name": (), "area": ("id",), "salary": ("from", "to", "currency")}
 
 VACANCY_FIELDS = {
-    "id": ("id", "string"),
-    "name": ("name", "string"),
+    "id": ("item.id", "string"),
+    "name": ("item.name", "string"),
     "area_id": ("area.id", "string"),
     "salary_from": ("salary.`from`", "double"),
     "salary_to": ("salary.`to`", "double"),
@@ -25,24 +23,33 @@ _DETAILS = tuple(VACANCY_FIELDS)[1:]
 _RESPONSES_PER_CHUNK = 65_536
 
 
+def with_envelope(pages: DataFrame) -> DataFrame:
+    """Add the ``items`` of each response and the number of ``pages`` that it announces; null if it has none."""
+    # A generator is evaluated once, whereas a plain column would be parsed again by every filter on it.
+    envelope = json_values.members("document", ["items", "pages"])
+    items, n_pages = json_values.elements("envelope.items"), json_values.typed("envelope.pages", "bigint")
+    return (
+        pages.selectExpr("*", f"explode(array({json_values.whole_value('body')})) AS document")
+        .selectExpr("* EXCEPT (document)", f"{envelope} AS envelope")
+        .selectExpr("* EXCEPT (envelope)", f"inline(array(struct({items} AS items, {n_pages} AS pages)))")
+    )
+
+
 def read_responses(pages: DataFrame) -> DataFrame:
     """One row per item of each response, with its ``place`` from 0 and its typed fields.
 
     A response without items gives one row without a place. It ``is_readable`` if its body is a JSON object
     with an array of items; only the others keep their ``body``.
     """
-    allow_repeated_keys(pages.sparkSession)
-    parsed = pages.withColumn("items", F.explode(F.array(shaped(parse_whole("body"), ITEMS_SCHEMA, "$.items"))))
+    inner = (f"{json_values.members(f'item.{name}', keys)} AS {name}" for name, keys in ITEM_KEYS.items() if keys)
+    fields = ", ".join(f"{json_values.typed(*source)} AS {name}" for name, source in VACANCY_FIELDS.items())
     return (
-        parsed.selectExpr(
-            "* EXCEPT (body)", "items IS NOT NULL AS is_readable", "IF(items IS NULL, body, NULL) AS body"
-        )
-        .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (place, item)")
-        .selectExpr(
-            "* EXCEPT (item)", *(
-                f"{typed_sql(f'item.{path}', kind)} AS {name}" for name, (path, kind) in VACANCY_FIELDS.items()
-            )
-        )
+        with_envelope(pages)
+        .selectExpr("* EXCEPT (body, pages)", "items IS NOT NULL AS is_readable", "nvl2(items, NULL, body) AS body")
+        .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (place, value)")
+        .selectExpr("* EXCEPT (value)", f"{json_values.members('value', list(ITEM_KEYS))} AS item")
+        .selectExpr("*", *inner)
+        .selectExpr("* EXCEPT (item, area, salary)", f"inline(array(struct({fields})))")
     )
 
 

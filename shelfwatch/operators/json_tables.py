@@ -1,127 +1,206 @@
 """JSON files of any shape as tables.
 
-An array of objects gives a row per element. An object gives one row, in which nested objects are
-flattened to names joined by points.
+An array of objects gives a row per element. An object gives one row, in which nested objects are flattened
+to names joined by points. Flattening to any depth takes recursion, so a small Arrow function does it, in one
+pass. Rows are stored as JSON lines, which lets one distributed write hold any number of different columns.
 """
 
+import hashlib
+import json
+import re
+import sys
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import batched
+from json.encoder import encode_basestring
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from shelfwatch.functions.json_values import constant, kind_of, typed_sql
-from shelfwatch.operators.skew import greatest_per_group
-from shelfwatch.operators.snapshot_files import ALL_OBJECTS, with_document
-from shelfwatch.sources.store import quoted
-from shelfwatch.sources.workspace import materialize_counted
-
-COLUMNS_PER_SHEET = 1_000
-_LEVELS_PER_PASS = 4
-
-_STARTS_AS_OBJECT = r"body RLIKE r'\A[ \t\r\n]*+\{'"
-_CELL = ("file_id", "row_no", "column_name")
-_CONTENT = ("kind", "text_value", "number_value", "n_children", "json_text")
-
-# The members of the object in ``text``, in the order of the text; of a repeated key only the last.
-_MEMBERS = """filter(
-    transform(map_entries(from_json(text, 'map<string, variant>')), (member, i) -> named_struct(
-        'path', array_append(path, member.key), 'places', array_append(places, i), 'value', member.value,
-        'text', IF(startswith(to_json(member.value), '{'), member_texts[i].value, NULL))),
-    (member, i) -> NOT repeats_a_key
-        OR array_position(reverse(member_texts.key), member_texts[i].key) = array_size(member_texts) - i)"""
-
-
-def _with_content(cells: DataFrame, *keys: str) -> DataFrame:
-    return cells.withColumn("kind", kind_of("value")).selectExpr(
-        *keys,
-        "kind",
-        "IF(kind IN ('string', 'boolean'), CAST(value AS string), NULL) AS text_value",
-        f"IF(kind = 'number', {typed_sql('value', 'double')}, NULL) AS number_value",
-        """CASE kind WHEN 'array' THEN size(CAST(value AS array<variant>))
-                     WHEN 'object' THEN size(CAST(value AS map<string, variant>)) END AS n_children""",
-        "IF(kind IN ('number', 'array', 'object'), to_json(value), NULL) AS json_text",
-    )
+from shelfwatch.operators.skew import sized_join
 
+ROW_SCHEMA = """
+    file_id bigint, row_no int, line string,
+    cells array<struct<column_name: string, kind: string, text: string, n_children: int>>,
+    shape binary, columns array<struct<name: string, type: string>>, folder string, file_name string, reason string"""
 
-def _array_cells(files: DataFrame) -> DataFrame:
-    rows = with_document(files.where(f"NOT {_STARTS_AS_OBJECT}")).selectExpr(
-        "file_id", f"posexplode(IF({ALL_OBJECTS}, objects, NULL)) AS (row_no, record)"
-    )
-    return _with_content(rows.selectExpr("file_id", "row_no", "explode(record) AS (column_name, value)"), *_CELL)
+# Names that a stored row uses for itself. A column of such a name is stored with one more underscore.
+_OWN_NAMES = "(?:file_id|row_no|shape_id|version)_*"
+_ROWS_AT_A_TIME = 2_000
+_LONG_DIGITS = len(str(-(2**63)))
+_ESCAPE = re.compile(r"\\(?:\\|u[dD][89abAB]..\\u[dD][c-fC-F]..|(u[dD][89a-fA-F][0-9a-fA-F]{2}))")
+_LONG_TEXTS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
 
 
-def _open_one_level(nodes: DataFrame) -> DataFrame:
-    """Replace every node that is an object, and so has a ``text``, by its members."""
-    return (
-        nodes.selectExpr("*", "map_entries(from_json(text, 'map<string, string>')) AS member_texts")
-        .selectExpr("*", "array_size(array_distinct(member_texts.key)) < array_size(member_texts) AS repeats_a_key")
-        .selectExpr("file_id", f"inline(IF(text IS NULL, array(struct(path, places, value, text)), {_MEMBERS}))")
-    )
+class _Number(str):
+    """A JSON number as it was written."""
 
+    def is_long(self) -> bool:
+        return len(self) <= _LONG_DIGITS and self.lstrip("-").isdigit() and -(2**63) <= int(self) < 2**63
 
-def _object_cells(files: DataFrame) -> DataFrame:
-    nodes = (
-        with_document(files.where(_STARTS_AS_OBJECT))
-        .where("document IS NOT NULL")
-        .selectExpr(
-            "file_id",
-            "CAST(array() AS array<string>) AS path",
-            "CAST(array() AS array<int>) AS places",
-            "document AS value",
-            "body AS text",
-        )
+
+_KINDS = {str: "string", _Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+
+
+def _last_of_each_key(pairs: list[tuple[str, object]]) -> dict:
+    members = dict(pairs)
+    return members if len(members) == len(pairs) else {key: members[key] for key in reversed(dict(reversed(pairs)))}
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(constant)
+
+
+def _flattened(members: dict, prefix: str = "") -> Iterator[tuple[str, object]]:
+    for key, value in members.items():
+        yield from _flattened(value, f"{prefix}{key}.") if type(value) is dict else [(prefix + key, value)]
+
+
+def _table(body: str) -> list[dict] | None:
+    """Half a surrogate pair has no UTF-8, and is read as '?'."""
+    encodable = _ESCAPE.sub(lambda escape: "?" if escape[1] else escape[0], body)
+    document = json.loads(
+        encodable, parse_int=_Number, parse_float=_Number, parse_constant=_refuse, object_pairs_hook=_last_of_each_key
     )
-    leaves, unopened = [], True
-    while unopened:
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = _open_one_level(nodes)
-        nodes, unopened = materialize_counted(nodes, "text IS NOT NULL")
-        leaves.append(nodes.where("text IS NULL"))
-        nodes = nodes.where("text IS NOT NULL")
-    cells = _with_content(
-        reduce(DataFrame.union, leaves), "file_id", "0 AS row_no", "array_join(path, '.') AS column_name", "places"
+    if type(document) is dict:
+        return [dict(_flattened(document))]
+    return document if type(document) is list and all(type(row) is dict for row in document) else None
+
+
+def _json_text(value: object) -> str:
+    if type(value) is list:
+        return f"[{','.join(map(_json_text, value))}]"
+    if type(value) is dict:
+        return "{" + ",".join(f"{encode_basestring(key)}:{_json_text(each)}" for key, each in value.items()) + "}"
+    return value if type(value) is _Number else encode_basestring(value) if type(value) is str else json.dumps(value)
+
+
+def _column_type(values: list) -> str:
+    kinds = {_KINDS[kind] for kind in set(map(type, values))} - {"null"}
+    if kinds == {"number"}:
+        return "bigint" if all(value is None or value.is_long() for value in values) else "double"
+    return "string" if kinds <= {"string"} else "boolean" if kinds == {"boolean"} else "json"
+
+
+def _cell(name: str, value: object) -> tuple:
+    if isinstance(value, list | dict):
+        return name, _KINDS[type(value)], None, len(value)
+    return name, _KINDS[type(value)], json.dumps(value) if type(value) is bool else value, None
+
+
+def _rows(file_id: int, table: list[dict]) -> Iterator[dict]:
+    values = defaultdict(list)
+    for row in table:
+        for name, value in row.items():
+            values[name].append(value)
+    types = {name: _column_type(own) for name, own in values.items()}
+    keys = {name: f"{name}_" if re.fullmatch(_OWN_NAMES, name) else name for name in types}
+    shape = hashlib.sha256(json.dumps(sorted(types.items())).encode()).digest()[:16]
+    for row_no, row in enumerate(table):
+        stored = {"file_id": _Number(file_id), "row_no": _Number(row_no)} | {
+            keys[name]: _json_text(value) if types[name] == "json" and value is not None else value
+            for name, value in row.items()
+        }
+        cells, columns = [_cell(*member) for member in row.items()], None if row_no else list(types.items())
+        yield {"row_no": row_no, "line": _json_text(stored), "cells": cells, "shape": shape, "columns": columns}
+
+
+def _convert(file: dict) -> list[dict]:
+    try:
+        table = _table(file.pop("body") or "")
+        rows = [{"reason": "not_a_table"}] if table is None else list(_rows(file["file_id"], table))
+    except ValueError:
+        rows = [{"reason": "broken"}]
+    except RecursionError:
+        rows = [{"reason": "nested_too_deeply"}]
+    return [row | file for row in rows]
+
+
+def convert_files(files: DataFrame) -> DataFrame:
+    """One row per row of each file's table, and one with a ``reason`` for each file that gives no table.
+
+    A table's row has its ``cells``, its JSON ``line``, and the ``shape`` that stands for its file's columns and their
+    types, which its first row lists as ``columns``. A column is 'bigint', 'double', 'boolean' or 'string' if all its
+    values in the file are, and otherwise 'json', which holds their JSON texts. Where names clash, the later wins.
+    """
+    schema = StructType.fromDDL(ROW_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for file in batch.to_pylist() for row in _convert(file))
+        for some in batched(rows, _ROWS_AT_A_TIME):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    # The reader travels with the task, so executors need no copy of this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return files.select("file_id", "folder", "file_name", "body").mapInArrow(convert, schema)
+
+
+def table_cells(converted: DataFrame) -> DataFrame:
+    """One row per cell, with its JSON ``kind`` and its content in the column for that kind."""
+    number = "IF(kind = 'number', double(text), NULL)"
+    return converted.selectExpr("file_id", "row_no", "inline(cells)").selectExpr(
+        "* EXCEPT (text, n_children)",
+        "IF(kind <> 'number', text, NULL) AS text_value",
+        f"IF(abs({number}) < double('inf'), {number}, NULL) AS number_value",
+        "n_children",
     )
-    return greatest_per_group(cells, _CELL, ["places"], _CONTENT).drop("places")
 
 
-def table_cells(files: DataFrame) -> DataFrame:
-    """One row per cell of each file's table, with its JSON ``kind`` and its content in the column for that kind.
+def unconvertible_files(converted: DataFrame) -> DataFrame:
+    """The files that give no table, with the ``reason``: 'broken', 'not_a_table' or 'nested_too_deeply'."""
+    return converted.where("reason IS NOT NULL").select("file_id", "folder", "file_name", "reason")
+
+
+def with_shape_ids(converted: DataFrame) -> DataFrame:
+    """The rows of all tables with ``shape_id``: the lowest id among the files of equal column names and types."""
+    ids = converted.where("row_no = 0").groupBy("shape").agg(F.expr("min(file_id) AS shape_id"))
+    return sized_join(converted, ids, ["shape"], row_id="line")
 
-    Where two names clash, the later in the text wins. Files of any other shape give nothing.
-    """
-    return _array_cells(files).unionByName(_object_cells(files))
 
+def shape_catalogue(shaped: DataFrame) -> DataFrame:
+    """One row per file that has rows, with its ``shape_id`` and ``columns``."""
+    return shaped.where("row_no = 0").select("shape_id", "columns", "file_id", "folder", "file_name")
 
-def unconvertible_files(files: DataFrame) -> DataFrame:
-    """The files that give no table, with the ``reason``: 'broken' or 'not_a_table'."""
-    return (
-        with_document(files)
-        .where(f"document IS NULL OR NOT ({_STARTS_AS_OBJECT} OR ({ALL_OBJECTS}) IS TRUE)")
-        .selectExpr("file_id", "folder", "file_name", "IF(document IS NULL, 'broken', 'not_a_table') AS reason")
+
+def read_lines(lines: DataFrame) -> DataFrame:
+    """Stored rows as their ``file_id``, their ``row_no`` and ``cells``, a map from column names to texts."""
+    parsed = lines.select(F.from_json("line", "map<string, string>", _LONG_TEXTS).alias("stored"))
+    names = rf"(key, text) -> regexp_replace(key, r'\A({_OWN_NAMES})_\z', '$1')"
+    return parsed.selectExpr(
+        "bigint(stored.file_id) AS file_id",
+        "int(stored.row_no) AS row_no",
+        f"transform_keys(map_filter(stored, (key, text) -> key NOT IN ('file_id', 'row_no')), {names}) AS cells",
     )
 
 
-def _headers(names: tuple[str, ...]) -> Iterator[str]:
-    """The names as column headers, which have to differ in more than letter case and can't be empty."""
-    taken = {"", "file_id", "row_no", "version"}
-    for name in names:
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        yield name
-
-
-def wide_sheets(cells: DataFrame) -> Iterator[DataFrame]:
-    """The cells with one text column per name, nested values as JSON; a further sheet per thousand names."""
-    names = (row.column_name for row in cells.select("column_name").distinct().orderBy("column_name").toLocalIterator())
-    for sheet in batched(names, COLUMNS_PER_SHEET):
-        rows = (
-            cells.where(F.col("column_name").between(sheet[0], sheet[-1]))
-            .groupBy("file_id", "row_no")
-            .agg(F.expr("map_from_entries(collect_list((column_name, coalesce(text_value, json_text)))) AS cells"))
-            .withColumn("names", constant(sheet, "array<string>"))
+def as_columns(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Rows from :func:`read_lines` with one typed column per name."""
+    columns = (rows["cells"][name].cast(kind.replace("json", "string")).alias(name) for name, kind in types.items())
+    return rows.select("file_id", "row_no", *columns)
+
+
+def column_summaries(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per file and column of rows from :func:`read_lines`: its type, how filled it is, and its values added up."""
+    # Every row also gives one entry without a name. Those count the file's rows in the same pass.
+    totals = (
+        rows.selectExpr("file_id", "inline(array_append(map_entries(cells), NULL)) AS (column_name, text)")
+        .groupBy("file_id", "column_name")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(text) AS n_filled"),
+            F.expr(r"sum(IF(text RLIKE r'\A[-+.\dE]++\z', try_cast(text AS double), NULL)) AS number_sum"),
+            F.expr("coalesce(sum(length(text)), 0) AS text_length"),
         )
-        columns = (f"cells[names[{i}]] AS {quoted(header)}" for i, header in enumerate(_headers(sheet)))
-        yield rows.selectExpr("file_id", "row_no", *columns)
+        .withColumn("n_rows", F.expr("max(n_rows) OVER (PARTITION BY file_id)"))
+    )
+    declared = catalogue.selectExpr("file_id", "shape_id", "inline(columns) AS (column_name, column_type)")
+    return declared.join(totals, ["file_id", "column_name"]).selectExpr(
+        "* EXCEPT (number_sum, text_length)",
+        "IF(column_type IN ('bigint', 'double'), number_sum, NULL) AS number_sum",
+        "IF(column_type = 'string', text_length, NULL) AS text_length",
+    )

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.json_values import allow_repeated_keys, parse_whole, shaped, typed_sql
 from shelfwatch.operators.gate import OK, with_verdict
+from shelfwatch.operators.job_board import with_envelope
 from shelfwatch.operators.skew import explode_range
 
 CRAWL = ("run_id", "site", "category_code", "category")
@@ -70,13 +70,10 @@ def crawl_gaps(pages: DataFrame) -> DataFrame:
 
 def search_gaps(responses: DataFrame) -> DataFrame:
     """The pages of each search without a readable response, up to the last one that was fetched or announced."""
-    allow_repeated_keys(responses.sparkSession)
-    envelope = shaped(parse_whole("body"), "struct<items: array<variant>, pages: variant>")
-    last_announced = f"try_cast(try_subtract({typed_sql('envelope.pages', 'bigint')}, 1) AS int)"
     # Each response also enters the last page that it announces, as a page without an attempt.
-    mentions = responses.withColumn("envelope", envelope).selectExpr(
+    mentions = with_envelope(responses).selectExpr(
         "search_id",
-        f"""stack(2, page_no, response_id, envelope.items IS NOT NULL, {last_announced}, NULL, false)
+        """stack(2, page_no, response_id, items IS NOT NULL, try_cast(try_subtract(pages, 1) AS int), NULL, false)
             AS (page_no, response_id, is_readable)""",
     )
     numbers = mentions.groupBy("search_id", "page_no").agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.json_values import allow_repeated_keys, kind_of, parse_whole, shaped, typed_sql
+from shelfwatch.functions import json_values
 from shelfwatch.functions.text import digest
 from shelfwatch.functions.times import SECOND, time_in_file_name, whole_periods
 from shelfwatch.operators.skew import salted_join
@@ -46,12 +46,14 @@ RECORD_SCHEMAS = {
         "availability": "string",
     },
 }
-IMAGE_KEYS = ("img_url", "img", "img-ref")
+# Sites share folders, so every record is read with the keys of all of them.
+RECORD_TYPES = {key: data_type for schema in RECORD_SCHEMAS.values() for key, data_type in schema.items()}
+RECORD_COLUMNS = {key: key.replace("-", "_") for key in RECORD_TYPES}
 
 LOADED = "loaded"
-UNREADABLE = ("corrupt", "not_list", "bad_record")
+UNREADABLE = ("corrupt", "not_list", "bad_record", "beyond_limits")
 
-ALL_OBJECTS = "forall(objects, element -> element IS NOT NULL)"
+_ALL_OBJECTS = f"forall(elements, element -> {json_values.is_object('element')})"
 
 _FILE = ("file_id", "folder", "file_name", "landed_at")
 
@@ -64,20 +66,10 @@ _REASON_TO_SKIP = f"""CASE
     WHEN {" OR ".join(f"contains(file_name, '{mark}')" for mark in OUTPUT_MARKS)} THEN 'excluded_name' END"""
 
 
-def _record_fields() -> dict[str, str]:
-    """SQL that reads the JSON object in ``record``, for the fields of all sites, since sites share folders."""
-    types = {key: data_type for schema in RECORD_SCHEMAS.values() for key, data_type in schema.items()}
-    values = {key: typed_sql(f"record['{key}']", data_type) for key, data_type in types.items()}
-    values["img_url"] = f"coalesce({', '.join(values.pop(key) for key in IMAGE_KEYS)})"
-    return values
-
-
-def with_document(files: DataFrame, body: str = "body") -> DataFrame:
-    """Add the parsed ``document`` and, for an array, ``objects``: its elements as maps, null if they are no objects."""
-    allow_repeated_keys(files.sparkSession)
+def _with_elements(files: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``elements``: the values in the body, if all of it is one JSON array."""
     # A generator is evaluated once, whereas a plain column would be parsed again by every filter on it.
-    parsed = files.withColumn("document", F.explode(F.array(parse_whole(body))))
-    return parsed.withColumn("objects", F.explode(F.array(shaped("document", "array<map<string, variant>>"))))
+    return files.selectExpr("*", f"explode(array({json_values.whole_array(body)})) AS elements")
 
 
 def with_status(files: DataFrame) -> DataFrame:
@@ -86,35 +78,48 @@ def with_status(files: DataFrame) -> DataFrame:
         "*", "IF(skipped IS NULL, body, NULL) AS text"
     )
     status = f"""CASE WHEN skipped IS NOT NULL THEN skipped
-                      WHEN document IS NULL THEN 'corrupt'
-                      WHEN objects IS NULL THEN 'not_list'
-                      WHEN NOT {ALL_OBJECTS} THEN 'bad_record'
-                      ELSE '{LOADED}' END AS status"""
-    judged = with_document(named, "text").selectExpr("* EXCEPT (skipped, text, document)", status)
-    return judged.selectExpr("*", f"bigint(IF(status = '{LOADED}', array_size(objects), 0)) AS n_records")
+                      WHEN {_ALL_OBJECTS} THEN '{LOADED}'
+                      WHEN elements IS NOT NULL THEN 'bad_record'
+                      WHEN {json_values.is_json("text")} THEN 'not_list'
+                      WHEN {json_values.is_beyond_limits("text")} THEN 'beyond_limits'
+                      ELSE 'corrupt' END"""
+    judged = _with_elements(named, "text").selectExpr("* EXCEPT (skipped, text)", f"explode(array({status})) AS status")
+    return judged.selectExpr("*", f"bigint(IF(status = '{LOADED}', array_size(elements), 0)) AS n_records")
 
 
 def read_files(files: DataFrame) -> DataFrame:
     """One row per loaded record, with ``record_no`` from 0, ``platform`` and typed fields, and one per other file.
 
-    Only unreadable files keep their ``body``, for the quarantine.
+    Each record is typed on its own, so an odd value costs only its field. Only unreadable files keep their
+    ``body``, for the quarantine.
     """
+    fields = ", ".join(
+        f"{json_values.typed(f'record.`{key}`', data_type)} AS {RECORD_COLUMNS[key]}"
+        for key, data_type in RECORD_TYPES.items()
+    )
     return (
         with_status(files)
         .selectExpr(
-            *_FILE, "status", "objects", f"{_PLATFORM} AS platform", f"IF(status IN {UNREADABLE}, body, NULL) AS body"
+            *_FILE, "status", "elements", f"{_PLATFORM} AS platform", f"IF(status IN {UNREADABLE}, body, NULL) AS body"
         )
         .selectExpr(
-            "* EXCEPT (objects)", f"posexplode_outer(IF(status = '{LOADED}', objects, NULL)) AS (record_no, record)"
+            "* EXCEPT (elements)", f"posexplode_outer(IF(status = '{LOADED}', elements, NULL)) AS (record_no, element)"
         )
-        .selectExpr("* EXCEPT (record)", *(f"{value} AS {name}" for name, value in _record_fields().items()))
+        .selectExpr("* EXCEPT (element)", f"{json_values.members('element', list(RECORD_TYPES))} AS record")
+        # Behind a generator, filters on what is derived from the fields can't copy their parsing into every branch.
+        .selectExpr("* EXCEPT (record)", f"inline(array(struct({fields})))")
     )
 
 
 def loaded_records(read: DataFrame) -> DataFrame:
-    """The records that :func:`read_files` found."""
+    """The records that :func:`read_files` found, with their picture's address from whichever key as ``image``."""
     return read.where("record_no IS NOT NULL").selectExpr(
-        "file_id", "record_no", "landed_at", "platform", *_record_fields()
+        "file_id",
+        "record_no",
+        "landed_at",
+        "platform",
+        *RECORD_COLUMNS.values(),
+        "coalesce(img_url, img, img_ref) AS image",
     )
 
 
@@ -153,13 +158,12 @@ def key_census(files: DataFrame) -> DataFrame:
     """Per folder, record key and kind of value: in how many records and files it occurs, and since when."""
     # Every record also gives one entry without a key. Those count the folder's records in the same pass.
     entries = (
-        with_document(files)
-        .selectExpr("folder", "file_id", "landed_at", f"explode(IF({ALL_OBJECTS}, objects, NULL)) AS record")
-        .selectExpr("folder", "file_id", "landed_at", "inline(array_append(map_entries(record), NULL))")
+        _with_elements(files)
+        .selectExpr("folder", "file_id", "landed_at", f"explode(IF({_ALL_OBJECTS}, elements, NULL)) AS record")
+        .selectExpr("folder", "file_id", "landed_at", f"inline(array_append({json_values.entries('record')}, NULL))")
     )
-    per_file = entries.groupBy(
-        "folder", "file_id", "landed_at", F.expr("key AS json_key"), kind_of("value").alias("kind")
-    ).count()
+    kind = F.expr(f"{json_values.kind('value')} AS kind")
+    per_file = entries.groupBy("folder", "file_id", "landed_at", F.expr("key AS json_key"), kind).count()
     return (
         per_file.groupBy("folder", "json_key", "kind")
         .agg(F.expr("sum(count) AS n_records"), F.expr("count(*) AS n_files"), F.expr("min(landed_at) AS first_landed"))

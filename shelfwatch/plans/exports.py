@@ -1,14 +1,15 @@
 """Writing listings and converted files out for other tools: an archive, spreadsheets, a validated table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.functions.times import utc_day
-from shelfwatch.operators.json_tables import table_cells, unconvertible_files, wide_sheets
+from shelfwatch.operators import json_tables
 from shelfwatch.operators.listings import with_faults
 from shelfwatch.sources.store import Table, together, write_tables
-from shelfwatch.sources.tables import SCHEMAS
+from shelfwatch.sources.tables import SCHEMAS, collect_settings
+from shelfwatch.sources.workspace import materialize
 
 # The columns of each site's spreadsheet, in order, with their headers.
 OZON_HEADERS = {
@@ -24,6 +25,10 @@ CITILINK_HEADERS = {"name": "Название", "price": "Цена", "img": "И
 
 ARCHIVE_FOLDERS = ("platform", "snapshot_date")
 
+CATALOGUE_SCHEMA = """
+    shape_id bigint, columns array<struct<name: string, type: string>>, file_id bigint, folder string,
+    file_name string"""
+
 
 def archive_listings(listings: DataFrame, path: str) -> None:
     """Write listings as JSON in folders by platform and crawl day, superseding just those platforms' days."""
@@ -41,9 +46,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_display_table(rows: DataFrame, headers: Mapping[str, str], path: str) -> DataFrame:
-    """Write the columns as CSV under their headers, and return them as read back; missing texts are ''."""
-    written = Table(rows.sparkSession, path, "csv").write(rows.select(*headers).toDF(*headers.values()))
-    return written.toDF(*headers).fillna("")
+    """Write the columns as CSV under their headers, and return them as read back."""
+    Table(rows.sparkSession, path, "csv").add(rows.select(*headers).toDF(*headers.values()))
+    return read_display_table(rows, headers, path)
+
+
+def read_display_table(like: DataFrame, headers: Mapping[str, str], path: str) -> DataFrame:
+    """The newest CSV at the path, with the names and types of its columns in ``like``; missing texts are ''."""
+    schema = like.select(*headers).toDF(*headers.values()).schema
+    return Table(like.sparkSession, path, "csv").latest(schema).toDF(*headers).fillna("")
 
 
 def separate_faulty(listings: DataFrame, output: str) -> DataFrame:
@@ -62,13 +73,53 @@ def separate_faulty(listings: DataFrame, output: str) -> DataFrame:
 
 
 def convert_json_files(files: DataFrame, output: str) -> DataFrame:
-    """Write the files' tables as cells and as wide sheets, and list the files that give none. Returns the cells."""
-    spark = files.sparkSession
-    cells, _ = together(
+    """Write the files' tables as one wide table, ``rows``, and list the files that give none. Returns the cells.
+
+    The table is JSON lines with one key per column name. :func:`read_wide_table` reads it.
+    """
+    spark, converted = files.sparkSession, materialize(json_tables.convert_files(files))
+    together(
         spark,
-        lambda: Table(spark, f"{output}/cells").write(table_cells(files)),
-        lambda: Table(spark, f"{output}/unconvertible_files").add(unconvertible_files(files)),
+        lambda: Table(spark, f"{output}/rows", "text").add(converted.select("line").dropna()),
+        lambda: Table(spark, f"{output}/unconvertible_files").add(json_tables.unconvertible_files(converted)),
     )
-    for number, sheet in enumerate(wide_sheets(cells), 1):
-        Table(spark, f"{output}/sheet_{number}").add(sheet)
-    return cells
+    return json_tables.table_cells(converted)
+
+
+def read_wide_table(spark: SparkSession, output: str, names: Sequence[str] | None = None) -> DataFrame:
+    """What :func:`convert_json_files` wrote, with a text column for each of the names, by default for all."""
+    rows = json_tables.read_lines(Table(spark, f"{output}/rows", "text").latest("line string"))
+    if names is None:
+        found = collect_settings(rows.selectExpr("explode(map_keys(cells))").distinct(), "columns in one table")
+        names = sorted(name for (name,) in found)
+    return json_tables.as_columns(rows, dict.fromkeys(names, "string"))
+
+
+def _shape_rows(spark: SparkSession, output: str) -> DataFrame:
+    return Table(spark, f"{output}/shapes", "text").latest("line string, shape_id bigint")
+
+
+def write_shape_tables(files: DataFrame, output: str) -> DataFrame:
+    """Write a folder of JSON lines in ``shapes`` for each set of typed columns, all in one distributed write.
+
+    ``catalogue`` lists each file's shape and columns, and :func:`read_shape` reads one shape. Returns a summary of
+    every column of every file, as read back.
+    """
+    spark, converted = files.sparkSession, materialize(json_tables.convert_files(files).drop("cells"))
+    shaped = json_tables.with_shape_ids(converted)
+    catalogue, *_ = together(
+        spark,
+        lambda: Table(spark, f"{output}/catalogue").write(json_tables.shape_catalogue(shaped)),
+        lambda: Table(spark, f"{output}/shapes", "text").add(shaped.select("line", "shape_id"), None, ["shape_id"]),
+        lambda: Table(spark, f"{output}/unconvertible_files").add(json_tables.unconvertible_files(converted)),
+    )
+    return json_tables.column_summaries(json_tables.read_lines(_shape_rows(spark, output)), catalogue)
+
+
+def read_shape(spark: SparkSession, output: str, shape_id: int) -> DataFrame:
+    """One table of :func:`write_shape_tables` with its own typed columns, after ``file_id`` and ``row_no``."""
+    catalogue = Table(spark, f"{output}/catalogue").latest(CATALOGUE_SCHEMA)
+    if (first_file := catalogue.where(f"shape_id = {shape_id:d} AND file_id = shape_id").first()) is None:
+        raise ValueError(f"There is no shape {shape_id} in {output}.")
+    lines = _shape_rows(spark, output).where(f"shape_id = {shape_id:d}")
+    return json_tables.as_columns(json_tables.read_lines(lines), dict(first_file.columns))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.functions.text import sql_text
 from shelfwatch.sources import filesystem
+from shelfwatch.sources.overlooked import overlooked_files
 from shelfwatch.sources.store import FORMAT_OPTIONS, no_rows
 from shelfwatch.sources.tables import SCHEMAS
 
@@ -28,8 +29,9 @@ def _whole_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", ignoreCorruptFiles=True, ignoreMissingFiles=True
     )
-    return reader.load(path).selectExpr(
-        "path", "modificationTime AS modified", "try_validate_utf8(string(content)) AS text"
+    listed = reader.load(path).selectExpr("path", "modificationTime AS modified", "content")
+    return listed.union(overlooked_files(spark, path, suffix)).selectExpr(
+        "path", "modified", "try_validate_utf8(string(content)) AS text"
     )
 
 

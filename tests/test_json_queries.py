@@ -3,10 +3,13 @@
 from collections import Counter
 from operator import itemgetter
 
-from shelfwatch.queries import files, streams, vacancies
+import pytest
+
+from shelfwatch.operators import snapshot_files
+from shelfwatch.queries import files, pages, streams, vacancies
 from tests.brute_force.documents import KINDS, dig, flattened, is_table, listed_vacancies, loaded_records, parse, status
 from tests.brute_force.values import Rules, finite, first_known
-from tests.support import assert_same_rows, grouped, read_rows
+from tests.support import assert_same_rows, dicts, frame, grouped, read_rows
 
 
 def classified_records(data_dir: str) -> list[tuple]:
@@ -25,6 +28,40 @@ def auto_labels(data_dir: str) -> list[tuple]:
     ]
 
 
+def table_of(file: dict) -> list[dict]:
+    document = parse(file["body"])
+    return [dict(flattened(document))] if isinstance(document, dict) else document if is_table(document) else []
+
+
+def test_a_file_of_over_128_mib_loads_whole(spark):
+    record = """concat('{"name": "', repeat('x', 1000), '", "price": 2}')"""
+    body = f"concat('[', repeat(concat({record}, ','), int(id)), {record}, ']') AS body"
+    file = spark.range(135_000, 135_001).selectExpr(
+        "id AS file_id", "'ozon' AS folder", "'a.json' AS file_name", "now() AS landed_at", body
+    )
+    records = snapshot_files.loaded_records(snapshot_files.read_files(file))
+    assert records.selectExpr("count(name)", "sum(price)").first() == (135_001, 270_002)
+
+
+@pytest.mark.parametrize(
+    ("member", "name_length"),
+    [(f'"name": "{"x" * 21_000_000}"', 21_000_000), (f'"price": {"9" * 1_001}', None)],
+    ids=["string", "number"],
+)
+def test_an_oversized_value_costs_no_record(spark, member, name_length):
+    file = {"folder": "ozon", "file_name": "a.json", "body": f'[{{{member}}}, {{"name": "a", "price": 5}}]'}
+    records = snapshot_files.loaded_records(snapshot_files.read_files(frame(spark, "listing_files", [file])))
+    assert_same_rows(records.selectExpr("length(name)", "price"), [(name_length, None), (1, 5)])
+
+
+def test_a_limit_of_the_parser_is_not_reported_as_corruption(spark):
+    long_key, deep = f'[{{"{"k" * 60_000}": 1}}]', f'[{{"name": {"[" * 1_100}{"]" * 1_100}}}]'
+    statuses = {long_key: "beyond_limits", deep: "beyond_limits", deep[:-1]: "corrupt", "[{}] x": "corrupt"}
+    rows = [{"folder": "ozon", "file_name": "a.json", "body": body} for body in statuses]
+    quarantine = snapshot_files.unreadable_files(snapshot_files.read_files(frame(spark, "listing_files", rows)))
+    assert_same_rows(quarantine.select("body", "status"), statuses.items())
+
+
 def test_listing_file_audit(spark, data_dir):
     expected = [
         (file["file_id"], file["folder"], status(file), len(parse(file["body"])) if status(file) == "loaded" else 0)
@@ -84,9 +121,7 @@ def test_json_key_census(spark, data_dir):
 def test_json_files_to_table(spark, data_dir):
     expected = []
     for file in read_rows(data_dir, "listing_files"):
-        document = parse(file["body"])
-        rows = [dict(flattened(document))] if isinstance(document, dict) else document if is_table(document) else []
-        for row_no, row in enumerate(rows):
+        for row_no, row in enumerate(table_of(file)):
             for name, value in row.items():
                 text = str(value).lower() if isinstance(value, bool) else dig(value, str)
                 children = len(value) if isinstance(value, list | dict) else None
@@ -94,6 +129,43 @@ def test_json_files_to_table(spark, data_dir):
     assert_same_rows(files.json_files_to_table(spark, data_dir), expected)
 
 
+def test_json_shape_tables(spark, data_dir):
+    def column_type(values: list) -> str:
+        fits = {"string": str, "bigint": int, "double": float, "boolean": bool}
+        return next((name for name, kind in fits.items() if None not in [dig(v, kind) for v in values]), "json")
+
+    expected, shape_ids = [], {}
+    for file in sorted(read_rows(data_dir, "listing_files"), key=itemgetter("file_id")):
+        rows = table_of(file)
+        names = {name for row in rows for name in row}
+        filled = {name: [row[name] for row in rows if row.get(name) is not None] for name in names}
+        types = {name: column_type(values) for name, values in filled.items()}
+        shape_id = shape_ids.setdefault(frozenset(types.items()), file["file_id"])
+        for name, values in filled.items():
+            total = sum(map(float, values)) if types[name] in ("bigint", "double") else None
+            length = sum(map(len, values)) if types[name] == "string" else None
+            expected.append((file["file_id"], name, shape_id, types[name], len(rows), len(values), total, length))
+    assert_same_rows(files.json_shape_tables(spark, data_dir), expected)
+
+
+def test_spreadsheets_give_back_what_the_jobs_found(spark, data_dir):
+    sheets = files.export_job_spreadsheets(spark, data_dir)
+    bodies = {file["file_id"]: parse(file["body"]) for file in read_rows(data_dir, "listing_files")}
+    kinds = {"string": str, "bigint": int, "double": float}
+    rows = [
+        {"sheet": "classified", "platform": platform, "predicted_segment": segment, "confidence": confidence}
+        | {
+            key.replace("-", "_"): dig(bodies[file_id][record_no], kinds[kind], key)
+            for key, kind in snapshot_files.RECORD_TYPES.items()
+        }
+        for file_id, record_no, platform, _, _, segment, confidence in classified_records(data_dir)
+    ]
+    for site in ("avito", "wildberries", "dns"):
+        rows += [row | {"sheet": site} for row in dicts(getattr(pages, f"{site}_pages_to_listings")(spark, data_dir))]
+    blanks = {name: "" if kind == "string" else None for name, kind in sheets.dtypes}
+    assert_same_rows(sheets, [[first_known(row.get(name), blank) for name, blank in blanks.items()] for row in rows])
+
+
 def test_collect_vacancy_pages(spark, data_dir):
     assert_same_rows(
         vacancies.collect_vacancy_pages(spark, data_dir), [row.values() for row in listed_vacancies(data_dir)]

@@ -1,13 +1,12 @@
 """Properties of the physical plans that decide how a query behaves on large tables."""
 
-import contextlib
-import io
 import re
 
 import pytest
 
 from shelfwatch.queries import catalogue
 from shelfwatch.sources import tables
+from tests.support import physical_plan
 
 QUERIES = catalogue()
 
@@ -23,9 +22,7 @@ def split_dir(spark, small_dir, tmp_path_factory) -> str:
 
 
 def plan_of(spark, data_dir: str, name: str) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        QUERIES[name](spark, data_dir).explain("formatted")
-    return printed.getvalue()
+    return physical_plan(QUERIES[name](spark, data_dir), "formatted")
 
 
 def count_nodes(plan: str, node: str) -> int:
@@ -60,9 +57,16 @@ def test_filters_and_columns_reach_the_scan(spark, split_dir):
     assert "body" not in plan_of(spark, split_dir, "snapshot_times_from_names")
 
 
-@pytest.mark.parametrize("name", ["listing_file_audit", "json_key_census", "vacancy_refetch_list"])
-def test_json_is_parsed_once(spark, split_dir, name):
-    assert plan_of(spark, split_dir, name).count("parseJson") == 1
+@pytest.mark.parametrize(
+    ("name", "schema"),
+    [
+        ("listing_file_audit", "ArrayType(ArrayType("),
+        ("json_key_census", "ArrayType(ArrayType("),
+        ("vacancy_refetch_list", "StructField("),
+    ],
+)
+def test_json_is_parsed_once(spark, split_dir, name, schema):
+    assert plan_of(spark, split_dir, name).count(f"from_json({schema}") == 1
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, split_dir):
