@@ -12,17 +12,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def long_array(values: Sequence[int]) -> Column:
-    """A constant ``array<bigint>`` that reaches the JVM in one call, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+def let_sql(name: str, value: str, body: str) -> str:
+    """:func:`let` in SQL, where the body knows the value by its name."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def count_at_most(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, found by bisection."""
+def long_array_sql(values: Sequence[int]) -> str:
+    """SQL for a constant ``array<bigint>`` that is a single node of the plan, however long it is."""
+    return f"from_json('{json.dumps(list(values))}', 'array<bigint>')"
 
-    def advance(count: Column, power: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), power)
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
 
-    highest_power = F.ceil(F.log2(F.size(ascending) + 1)).cast("int")
-    return F.aggregate(F.sequence(highest_power, F.lit(0)), F.lit(0), advance)
+def count_at_most_sql(ascending: str, value: str) -> str:
+    """SQL for how many elements of a sorted array are at most a value, found by bisection."""
+    further = "counted + shiftleft(1, power)"
+    return f"""aggregate(
+        sequence(int(log2(size({ascending}) + 1.5D)), 0), 0,
+        (counted, power) -> IF(get({ascending}, {further} - 1) <= {value}, {further}, counted))"""

@@ -3,36 +3,34 @@
 Selectors are data: one literal holds every site's profile, and one expression applies any of them
 to a page's element array. Pages of all sites therefore go through a single stage without a shuffle,
 in a batch or a stream, and the plan doesn't grow with the number of sites.
+
+A selector is matched once per page, into the sorted positions of its elements. A card then finds its
+first one by bisection, so the work stays near-linear even if unclosed cards all contain each other.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.config.selectors import CARD, Selector
+from shelfwatch.functions.arrays import count_at_most_sql, let_sql
 from shelfwatch.functions.json_values import constant
 from shelfwatch.functions.text import SPACE, WHITE_SPACE
-from shelfwatch.operators.markup import ELEMENT, read_markup
+from shelfwatch.operators.markup import read_markup
 
-_SELECTORS = """array<struct<
+_SELECTOR = """struct<
     field_name: string, priority: bigint, tag_name: string, attr: string, test: string,
-    patterns: array<string>, inside: string>>"""
-_PROFILES = f"map<string, struct<cards: {_SELECTORS}, levels: array<{_SELECTORS}>>>"
-
-
-def _between(array: str, start: str, stop: str) -> str:
-    """SQL for ``array[start:stop]``."""
-    return f"slice({array}, {start} + 1, {stop} - ({start}))"
-
+    patterns: array<string>, inside: string, in_turn: boolean>"""
+_PROFILES = f"map<string, struct<cards: array<{_SELECTOR}>, levels: array<array<{_SELECTOR}>>>>"
 
-def _descendants(element: str) -> str:
-    return _between("elements", f"{element}.pos + 1", f"{element}.last + 1")
+# Pairs of a site and the name of one of its fields.
+Fields = Collection[tuple[str, str]]
 
 
 def _stretches(element: str) -> str:
-    return _between("texts", f"{element}.text_from", f"{element}.text_to")
+    return f"slice(texts, {element}.text_from + 1, {element}.text_to - {element}.text_from)"
 
 
 def plain_text_sql(element: str) -> str:
@@ -49,59 +47,88 @@ def words_sql(value: str) -> str:
     return f"regexp_extract_all({value}, r'[^{SPACE}]+', 0)"
 
 
-def _has_tag(element: str) -> str:
-    return f"(s.tag_name IS NULL OR s.tag_name = {element}.tag)"
+def _first_above(ascending: str, value: str) -> str:
+    return f"get({ascending}, {count_at_most_sql(ascending, value)})"
 
 
-def _has_pattern(element: str) -> str:
-    return f"exists(s.patterns, pattern -> contains({element}.attrs[s.attr], pattern) IS TRUE)"
+_HAS_PATTERN = "exists(s.patterns, pattern -> contains(opening.attrs[s.attr], pattern) IS TRUE)"
 
+# Whether a start tag, ``opening``, passes selector ``s``.
+_PASSES = f"""(s.tag_name IS NULL OR s.tag_name = opening.tag) AND CASE
+    WHEN s.test = 'token' THEN {_HAS_PATTERN} AND arrays_overlap({words_sql("opening.attrs[s.attr]")}, s.patterns)
+    WHEN s.test IN ('contains', 'price_parent') THEN {_HAS_PATTERN}
+    WHEN s.test = 'equals' THEN array_contains(s.patterns, opening.attrs[s.attr])
+    WHEN s.test = 'present' THEN opening.attrs[s.attr] IS NOT NULL
+    WHEN s.test = 'rouble_text' THEN array_contains(s.patterns, opening.tag)
+    ELSE s.test = 'any' END"""
 
-_OWNS_A_PRICE = rf"""exists({_descendants("e")}, leaf ->
-    leaf.tag = 'span' AND leaf.last = leaf.pos AND {plain_text_sql("leaf")} RLIKE r'\p{{Nd}}{SPACE}*[₽P]'
-    AND NOT exists({_between("elements", "e.pos + 1", "leaf.pos")}, nearer ->
-        nearer.last >= leaf.pos AND {_has_tag("nearer")} AND {_has_pattern("nearer")}))"""
+_OPENINGS = """transform(alike, positions -> named_struct(
+    'tag', elements[positions[0]].tag, 'attrs', elements[positions[0]].attrs, 'positions', positions))"""
 
-# Whether element ``e`` passes selector ``s``.
-_MATCHES = rf"""{_has_tag("e")} AND CASE s.test
-    WHEN 'token' THEN {_has_pattern("e")} AND arrays_overlap({words_sql("e.attrs[s.attr]")}, s.patterns)
-    WHEN 'contains' THEN {_has_pattern("e")}
-    WHEN 'equals' THEN array_contains(s.patterns, e.attrs[s.attr])
-    WHEN 'any' THEN true
-    WHEN 'present' THEN e.attrs[s.attr] IS NOT NULL
-    WHEN 'price_parent' THEN {_has_pattern("e")} AND {_OWNS_A_PRICE}
-    WHEN 'rouble_text' THEN array_contains(s.patterns, e.tag)
-        AND exists({_stretches("e")}, text -> contains(text, '₽'))
-        AND exists({_stretches("e")}, text -> text RLIKE r'\p{{Nd}}')
-    ELSE false END"""
+
+def _price_parents() -> str:
+    """Of the ``passed`` elements, those that are the nearest one around a printed price.
+
+    Elements and prices are sorted by how many passed elements enclose their content, and then by position. In
+    that order each price follows its nearest parent, or another price of that parent.
+    """
+    prices = rf"""filter(elements, leaf ->
+        leaf.tag = 'span' AND leaf.last = leaf.pos AND {plain_text_sql("leaf")} RLIKE r'\p{{Nd}}{SPACE}*[₽P]').pos"""
+    depth = f"{count_at_most_sql('passed', 'pos - 1')} - {count_at_most_sql('ends', 'pos - 1')}"
+    events = f"""sort_array(concat(
+        transform(passed, pos -> named_struct('depth', {depth} + 1, 'pos', pos, 'is_price', false)),
+        transform({prices}, pos -> named_struct('depth', {depth}, 'pos', pos, 'is_price', true))))"""
+    ordered = let_sql("ends", "sort_array(transform(passed, pos -> elements[pos].last))", events)
+    parents = "sort_array(filter(events, (event, i) -> NOT event.is_price AND get(events, i + 1).is_price).pos)"
+    return let_sql("events", ordered, parents)
+
+
+def _with_text(positions: str, pattern: str) -> str:
+    """Of some elements, those that hold a stretch of text in which the pattern occurs."""
+    stretches = f"filter(transform(texts, (text, i) -> IF(text RLIKE r'{pattern}', i, -1)), i -> i >= 0)"
+    holds_one = f"{_first_above('stretches', 'elements[pos].text_from - 1')} < elements[pos].text_to"
+    return let_sql("stretches", stretches, f"filter({positions}, pos -> {holds_one})")
+
+
+# The sorted positions of the page's elements that selector ``s`` matches.
+_MATCHES = let_sql(
+    "passed",
+    f"sort_array(flatten(filter(openings, opening -> {_PASSES}).positions))",
+    f"""CASE WHEN size(passed) > 0 AND s.test = 'price_parent' THEN {_price_parents()}
+             WHEN size(passed) > 0 AND s.test = 'rouble_text' THEN {_with_text(_with_text("passed", "₽"), r"\p{Nd}")}
+             ELSE passed END""",
+)
 
 # The first card selector that matches anything wins the page.
 _WINNER = f"""aggregate(
     profile.cards,
-    named_struct('priority', bigint(NULL), 'cards', CAST(array() AS array<{ELEMENT}>)),
-    (won, s) -> IF(
-        size(won.cards) > 0, won, named_struct('priority', s.priority, 'cards', filter(elements, e -> {_MATCHES}))))"""
-
-_IN_CONTAINER = """(s.inside IS NULL OR exists(
-    slice(filter(found, hit -> hit.field_name = s.inside), 1, 1),
-    box -> e.pos > box.element.pos AND e.pos <= box.element.last))"""
-
-# For every card, the first match of each field selector. A level is searched after the levels that hold its containers.
-_HITS_OF_CARDS = f"""transform(transform(cards, card -> {_descendants("card")}), content -> aggregate(
-    profile.levels,
-    CAST(array() AS array<struct<field_name: string, priority: bigint, element: {ELEMENT}>>),
+    named_struct('priority', bigint(NULL), 'cards', CAST(array() AS array<int>)),
+    (won, s) -> IF(size(won.cards) > 0, won, named_struct('priority', s.priority, 'cards', {_MATCHES})))"""
+
+_MATCHED_LEVELS = f"""transform(IF(n_cards > 0, profile.levels, NULL), level -> filter(
+    transform(level, s -> named_struct('s', s, 'positions', {_MATCHES})), matched -> size(matched.positions) > 0))"""
+
+_FIRST_IN_SCOPE = let_sql(
+    "scope",
+    "IF(matched.s.inside IS NULL, card, get(filter(found, box -> box.s.field_name = matched.s.inside), 0).pos)",
+    let_sql("next", _first_above("matched.positions", "scope"), "IF(next <= elements[scope].last, next, NULL)"),
+)
+
+# The hits of the element at position ``card``. A level is searched after the levels that hold its containers.
+_HITS = f"""aggregate(
+    matched_levels,
+    CAST(array() AS array<struct<s: {_SELECTOR}, pos: int>>),
     (found, level) -> concat(found, filter(
-        transform(level, s -> named_struct(
-            'field_name', s.field_name,
-            'priority', s.priority,
-            'element', get(filter(content, e -> {_MATCHES} AND {_IN_CONTAINER}), 0))),
-        hit -> hit.element IS NOT NULL)),
-    found -> transform(found, hit -> named_struct(
-        'field_name', hit.field_name,
-        'priority', hit.priority,
-        'plain_text', {plain_text_sql("hit.element")},
-        'tight_text', {_tight_text("hit.element")},
-        'attrs', hit.element.attrs))))"""
+        transform(level, matched -> named_struct('s', matched.s, 'pos', {_FIRST_IN_SCOPE})),
+        hit -> hit.pos IS NOT NULL)),
+    found -> transform(
+        filter(found, (hit, i) -> hit.s.in_turn OR NOT hit.s.field_name <=> get(found, i - 1).s.field_name),
+        hit -> named_struct(
+            'field_name', hit.s.field_name,
+            'priority', hit.s.priority,
+            'plain_text', {plain_text_sql("elements[hit.pos]")},
+            'tight_text', {_tight_text("elements[hit.pos]")},
+            'attrs', elements[hit.pos].attrs)))"""
 
 _WINNING_HITS = """map_from_entries(transform(
     filter(hits, (hit, i) -> NOT hit.field_name <=> get(hits, i - 1).field_name), hit -> (hit.field_name, hit)))"""
@@ -124,25 +151,26 @@ def _levels(fields: dict[str, list[dict]]) -> list[list[dict]]:
     return levels
 
 
-def _site_profile(selectors: Sequence[Selector]) -> Column:
+def _site_profile(selectors: Sequence[Selector], in_turn: Fields) -> Column:
     sites = defaultdict(lambda: defaultdict(list))
     for selector in sorted(selectors, key=lambda selector: selector.priority):
-        sites[selector.site][selector.field_name].append(_as_data(selector))
+        site, field = selector.site, selector.field_name
+        sites[site][field].append(_as_data(selector) | {"in_turn": (site, field) in in_turn})
     profiles = {site: {"cards": fields.pop(CARD, []), "levels": _levels(fields)} for site, fields in sites.items()}
     return F.try_element_at(constant(profiles, _PROFILES), "site")
 
 
-def locate_cards(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
+def locate_cards(pages: DataFrame, selectors: Sequence[Selector], in_turn: Fields = ()) -> DataFrame:
     """Read pages with a ``site`` and ``html``, and find their cards.
 
-    Adds ``cards`` (their elements in document order, nested ones included), ``n_cards`` and the winning
+    Adds ``cards`` (their positions in document order, nested ones included), ``n_cards`` and the winning
     selector's ``card_priority``, besides ``elements``, ``texts`` and the site's ``profile``. Every
     column of ``pages`` passes through Python, so select the needed ones first.
     """
     return (
         read_markup(pages)
-        .withColumn("profile", _site_profile(selectors))
-        .withColumn("won", F.expr(_WINNER))
+        .withColumn("profile", _site_profile(selectors, in_turn))
+        .withColumn("won", F.expr(let_sql("openings", _OPENINGS, _WINNER)))
         .selectExpr(
             "* EXCEPT (won)",
             "won.cards",
@@ -152,17 +180,22 @@ def locate_cards(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
     )
 
 
-def read_cards(pages: DataFrame, selectors: Sequence[Selector], keep_empty_pages: bool = False) -> DataFrame:
+def read_cards(
+    pages: DataFrame, selectors: Sequence[Selector], keep_empty_pages: bool = False, in_turn: Fields = ()
+) -> DataFrame:
     """One row per card, numbered ``card_no`` from 0, with the columns of its page and ``card_priority``.
 
-    ``hits`` lists the first match of every field selector that has one, in priority order, with its
-    ``plain_text``, ``tight_text`` (each stretch trimmed before joining) and ``attrs``. ``fields`` maps
-    each field name to its first hit. With ``keep_empty_pages`` a page without cards gives one row of nulls.
+    ``fields`` maps each field name to the first match of its first selector that has one, with its ``plain_text``,
+    ``tight_text`` (each stretch trimmed before joining) and ``attrs``. ``hits`` lists these and, in priority order,
+    those of all further selectors of the fields that are tried ``in_turn``. With ``keep_empty_pages`` a page without
+    cards gives one row of nulls.
     """
     generator = "inline_outer" if keep_empty_pages else "inline"
     page_columns = [name for name in pages.columns if name != "html"]
-    cards = f"transform({_HITS_OF_CARDS}, (hits, card_no) -> struct(card_no, hits, {_WINNING_HITS}))"
-    located = locate_cards(pages, selectors)
+    matched_levels = let_sql("openings", _OPENINGS, _MATCHED_LEVELS)
+    hits_of_cards = let_sql("matched_levels", matched_levels, f"transform(cards, card -> {_HITS})")
+    cards = f"transform({hits_of_cards}, (hits, card_no) -> struct(card_no, hits, {_WINNING_HITS}))"
+    located = locate_cards(pages, selectors, in_turn)
     return located.selectExpr(*page_columns, "card_priority", f"{generator}({cards}) AS (card_no, hits, fields)")
 
 

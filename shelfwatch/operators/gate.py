@@ -18,11 +18,11 @@ def shows_captcha() -> Column:
     return F.expr("html RLIKE '(?i)captcha'")
 
 
-def catalogue_fault(min_length: int = MIN_PAGE_LENGTH) -> Column:
+def catalogue_fault(min_length: int = MIN_PAGE_LENGTH, check_url: bool = True) -> Column:
     """'wrong_url' or 'too_small' for a page of the guarded site that isn't a whole catalogue page, otherwise null."""
     return F.expr(f"""
         CASE WHEN site <> '{GUARDED_SITE}' THEN NULL
-             WHEN url IS NULL OR url NOT RLIKE '(?i)catalog' THEN 'wrong_url'
+             WHEN {check_url} AND (url IS NULL OR url NOT RLIKE '(?i)catalog') THEN 'wrong_url'
              WHEN html IS NULL OR length(html) < {min_length} THEN 'too_small' END""")
 
 
@@ -44,11 +44,6 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
     return with_verdict(pages).withColumn("html_length", F.expr("bigint(length(html))")).drop("html")
 
 
-def rejected_pages(pages: DataFrame) -> DataFrame:
-    """:func:`page_verdicts` of the pages that aren't 'ok'."""
-    return page_verdicts(pages).where(f"verdict <> '{OK}'")
-
-
 def captcha_stops(pages: DataFrame) -> DataFrame:
     """Each run that met a captcha, with ``captcha_page_no``, the lowest page number that showed one."""
     return pages.where(shows_captcha()).groupBy("run_id").agg(F.expr("min(page_no) AS captcha_page_no"))

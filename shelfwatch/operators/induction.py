@@ -1,9 +1,10 @@
 """Proposing selectors for pages that the current profiles can't read.
 
-A listing shows itself by content: a printed price, a longer text for a title, usually a picture.
-The smallest elements that hold both a price and a title are taken as *records*. The class whose
-elements most reliably wrap exactly one record, pictures included, is proposed for cards. Within
-those cards, each field gets the class whose first match most often has the right kind of content.
+A listing shows itself by content: a printed price, a longer text for a title, usually a photo. The smallest
+elements that hold both a price and a title are taken as *records*. An element's *marks* are the ways in which a
+selector could name it: by a class, the stem of a generated class, another attribute, or its tag alone. The mark
+that most reliably wraps exactly one record, photo included, is proposed for cards. Within those cards, each
+field gets the mark whose first match most often has the right content.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.config.selectors import CARD, Selector, selectors_in
+from shelfwatch.functions.arrays import count_at_most_sql, let_sql
+from shelfwatch.functions.printed import digit_value
 from shelfwatch.functions.text import SPACE
 from shelfwatch.operators.cards import plain_text_sql, read_cards, words_sql
 from shelfwatch.operators.extraction_health import cardless_pages
@@ -20,41 +23,73 @@ from shelfwatch.operators.sites import PROCUREMENT_SITE, plain_listings
 from shelfwatch.operators.skew import salted_join, top_per_group
 from shelfwatch.sources.workspace import materialize
 
-PRICE_PATTERN = rf"\p{{Nd}}{SPACE}*+(?:₽|(?iu:руб|р\.))"
-MIN_TITLE_LETTERS = 8
-# Text split by more tags than this belongs to a container, not to a single field.
-MAX_FIELD_STRETCHES = 4
-# Emphasis inside a text doesn't make its element a container.
-INLINE_TAGS = ("b", "br", "em", "i", "mark", "small", "sub", "sup", "u", "wbr")
-
-_CLASS = ["site", "tag", "token"]
+_CURRENCY = r"(?:₽|(?iu:руб\p{L}*+\.?|р\.))"
+PRICE_PATTERN = rf"\p{{Nd}}{SPACE}*+{_CURRENCY}"
+# An amount with nothing around it, unlike an instalment, a saving or a delivery fee.
+FULL_PRICE_PATTERN = rf"\A(?iu:от|цена:?)?[\p{{Nd}}{SPACE}.,]++{_CURRENCY}\z"
+MIN_TITLE_LETTERS, MAX_PRICE_LETTERS = 8, 16
+# Tags that split or style a text without making their parent a container, and those of them that cross it out.
+STRIKING_TAGS = ("del", "s", "strike")
+INLINE_TAGS = ("b", "br", "em", "i", "mark", "small", "span", "strong", "sub", "sup", "u", "wbr", *STRIKING_TAGS)
+
+# A selector's tests, the most exact first.
+_TESTS = ("token", "equals", "contains", "present", "any")
+_LOOSENESS = f"array_position(array{_TESTS}, mark.test)"
+_LAYOUT = ["site", "card_mark"]
 _LATER_ON_PAGE = "OVER (PARTITION BY page_id ORDER BY pos DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _FROM_HERE_ON = "OVER (PARTITION BY page_id ORDER BY pos DESC ROWS UNBOUNDED PRECEDING)"
+_UP_TO_HERE = "OVER (PARTITION BY page_id ORDER BY pos ROWS UNBOUNDED PRECEDING)"
+_IN_CARD = "OVER (PARTITION BY page_id, card_pos)"
+
+
+def _marks() -> str:
+    def mark(attr: str, test: str, pattern: str) -> str:
+        return f"named_struct('tag', e.tag, 'attr', {attr}, 'test', '{test}', 'pattern', {pattern})"
+
+    def each(values: str, attr: str, test: str, pattern: str) -> str:
+        return f"transform({values}, x -> {mark(attr, test, pattern)})"
+
+    classes = words_sql("coalesce(e.attrs['class'], '')")
+    stems = f"array_remove(transform({classes}, x -> regexp_extract(x, '(.+(?:__|--)).')), '')"
+    labels = "filter(map_entries(e.attrs), x -> x.key RLIKE '^(data-(?!src|url)|itemprop$|itemtype$)')"
+    return f"""array_distinct(concat(
+        {each(classes, "'class'", "token", "x")}, {each(stems, "'class'", "contains", "x")},
+        {each(labels, "x.key", "equals", "x.value")}, {each(labels, "x.key", "present", "''")},
+        array({mark("''", "any", "''")})))"""
 
 
 def _describe_elements(pages: DataFrame) -> DataFrame:
-    """One row per element with its class ``tokens``, its ``role`` as a field, and what it wraps."""
-    own_text = f"""IF(
-        e.text_to - e.text_from BETWEEN 1 AND {MAX_FIELD_STRETCHES}
-            AND forall(slice(elements, e.pos + 2, e.last - e.pos), child -> child.tag IN {INLINE_TAGS}),
-        {plain_text_sql("e")}, NULL)"""
-    described = f"""named_struct(
-        'pos', e.pos, 'last', e.last, 'tag', e.tag, 'text', {own_text},
-        'tokens', array_distinct({words_sql("e.attrs['class']")}))"""
-    role = rf"""CASE WHEN tag = 'img' THEN 'image'
-                     WHEN text RLIKE r'{PRICE_PATTERN}' THEN 'price'
-                     WHEN regexp_count(text, r'\p{{L}}') >= {MIN_TITLE_LETTERS} THEN 'name' END AS role"""
+    """One row per element with its ``marks``, its ``role`` as a field, and what it wraps."""
+    holds_a_block = f"get(blocks, {count_at_most_sql('blocks', 'e.pos')}) <= e.last"
+    described = rf"""transform(elements, e -> named_struct(
+        'pos', e.pos, 'last', e.last, 'marks', {_marks()}, 'strikes', e.tag IN {STRIKING_TAGS},
+        'is_photo', e.tag = 'img' AND (e.attrs['src'] RLIKE r'(?i)\.svg\b') IS NOT TRUE,
+        'text', IF({holds_a_block}, NULL, {plain_text_sql("e")})))"""
+    blocks = f"filter(elements, e -> e.tag NOT IN {INLINE_TAGS}).pos"
+    role = f"""CASE WHEN is_photo THEN 'image'
+                    WHEN n_prices = 1 AND n_letters <= {MAX_PRICE_LETTERS} THEN 'price'
+                    WHEN n_prices = 0 AND n_letters >= {MIN_TITLE_LETTERS} THEN 'name' END"""
 
     def wraps(condition: str) -> str:
         return f"(min(IF({condition}, pos, NULL)) {_LATER_ON_PAGE} <= last) IS TRUE"
 
+    measures = {
+        "n_prices": F.regexp_count("text", F.lit(PRICE_PATTERN)),
+        "n_letters": F.regexp_count("text", F.lit(r"\p{L}")),
+        "is_full_price": F.col("text").rlike(FULL_PRICE_PATTERN),
+        "amount": digit_value(F.col("text")),
+        "text_length": F.length("text"),
+        "text_hash": F.xxhash64("text"),
+    }
     return (
-        pages.selectExpr("page_id", "site", f"inline(transform(elements, e -> {described}))")
-        .selectExpr("* EXCEPT (text)", role, "length(text) AS text_length")
+        pages.selectExpr("page_id", "site", f"inline({let_sql('blocks', blocks, described)})")
+        .withColumns(measures)
+        .selectExpr("* EXCEPT (text, is_photo, n_prices, n_letters)", f"{role} AS role")
         .selectExpr(
-            "*",
+            "* EXCEPT (strikes)",
             f"""{wraps("role = 'price'")} AND {wraps("role = 'name'")} AS is_complete""",
             f"""{wraps("role = 'image'")} AS has_image""",
+            f"{wraps('strikes')} OR (max(IF(strikes, last, NULL)) {_UP_TO_HERE} >= pos) IS TRUE AS is_struck",
         )
         .selectExpr("*", f"is_complete AND NOT {wraps('is_complete')} AS is_record")
         .selectExpr("*", f"min(IF(is_record, pos, NULL)) {_LATER_ON_PAGE} AS next_record")
@@ -66,44 +101,69 @@ def _describe_elements(pages: DataFrame) -> DataFrame:
 
 
 def _layout_of_each_page(elements: DataFrame) -> DataFrame:
-    """Per page its best card class, judged over all pages of the site, as ``card_tag`` and ``card_token``."""
-    classed = elements.withColumn("token", F.explode("tokens"))
-    # A class that also styles other things, with whatever tag, is a weaker sign of a card.
+    """Per page its best ``card_mark``, judged over all pages of the site."""
+    marked = elements.selectExpr("page_id", "site", "is_card", "has_image", "explode(marks) AS mark")
+    # A mark that also styles other things, with whatever tag, is a weaker sign of a card.
+    alike = "PARTITION BY site, mark.attr, mark.test, mark.pattern, IF(mark.test = 'any', mark.tag, '')"
     scores = (
-        classed.groupBy(*_CLASS)
+        marked.groupBy("site", "mark")
         .agg(
             F.expr("count(*) AS n_uses"),
             F.expr("count_if(is_card) AS n_cards"),
             F.expr("count_if(is_card AND has_image) AS n_pictured"),
         )
+        .selectExpr("*", f"n_cards / sum(n_uses) OVER ({alike}) AS reliability")
         .selectExpr(
-            *_CLASS, "(n_cards + n_pictured) * (n_cards / sum(n_uses) OVER (PARTITION BY site, token)) AS score"
+            "site",
+            "mark",
+            "(n_cards + n_pictured) * reliability AS score",
+            "mark.test = 'any' OR reliability < 0.5 AS is_last_resort",
         )
     )
-    candidates = classed.where("is_card").select("page_id", *_CLASS)
     return (
-        salted_join(candidates, scores.where("score > 0"), _CLASS, "page_id")
+        salted_join(marked.where("is_card"), scores.where("score > 0"), ["site", "mark"], "page_id")
         .groupBy("page_id")
-        .agg(F.expr("min(named_struct('rank', -score, 'card_tag', tag, 'card_token', token)) AS best"))
-        .select("page_id", "best.card_tag", "best.card_token")
+        .agg(F.expr(f"min(struct(is_last_resort, -score, {_LOOSENESS}, mark)).mark AS card_mark"))
+    )
+
+
+def _with_field_names(in_cards: DataFrame) -> DataFrame:
+    """Add ``field_name`` to the elements that show their card's photo, title or current price.
+
+    The current price is the lowest full one that isn't crossed out. The title is the first text that the page's other
+    cards don't repeat, unless it is less than half as long as another.
+    """
+    same_text = "OVER (PARTITION BY page_id, text_hash)"
+    price = f"min(IF(role = 'price', struct(is_struck, NOT is_full_price, amount), NULL)) {_IN_CARD}"
+    title = f"min(IF(role = 'name', struct(is_short, recurs, pos, text_hash), NULL)) {_IN_CARD}"
+    return (
+        in_cards.selectExpr(
+            "*",
+            f"min(card_pos) {same_text} < max(card_pos) {same_text} AS recurs",
+            f"2 * text_length < max(IF(role = 'name', text_length, NULL)) {_IN_CARD} AS is_short",
+        )
+        .selectExpr("*", f"{price} AS price", f"{title} AS title")
+        .selectExpr(
+            "*",
+            """IF(CASE role WHEN 'price' THEN amount = price.amount AND is_struck = price.is_struck
+                            WHEN 'name' THEN text_hash = title.text_hash ELSE true END, role, NULL) AS field_name""",
+        )
     )
 
 
-def _field_candidates(in_cards: DataFrame, layout: Sequence[str]) -> DataFrame:
-    """Per layout, field and class: in how many cards the class's first match is that field."""
-    card = "page_id, card_pos"
-    right_role = f"""CASE WHEN role <> 'name'
-        OR text_length = max(IF(role = 'name', text_length, NULL)) OVER (PARTITION BY {card}) THEN role END"""
+def _field_candidates(in_cards: DataFrame) -> DataFrame:
+    """Per layout, field and mark: in how many cards the mark's first match is that field, and how often it matches."""
     first_matches = (
-        in_cards.withColumn("field_name", F.expr(right_role))
-        .withColumn("token", F.expr("explode(concat(array(''), coalesce(tokens, array())))"))
-        .groupBy(*layout, "page_id", "card_pos", "tag", "token")
+        _with_field_names(in_cards)
+        .withColumn("mark", F.explode("marks"))
+        .groupBy("page_id", "card_pos", *_LAYOUT, "mark")
         .agg(F.expr("min_by(field_name, pos) AS field_name"), F.expr("count(*) AS n_matches"))
     )
     return (
-        first_matches.where("field_name IS NOT NULL")
-        .groupBy(*layout, "field_name", "tag", "token")
+        first_matches.groupBy(*_LAYOUT, "mark", "field_name")
         .agg(F.expr("count(*) AS n_found"), F.expr("sum(n_matches) AS n_matches"))
+        .withColumn("n_matches", F.expr("sum(n_matches) OVER (PARTITION BY site, card_mark, mark)"))
+        .where("field_name IS NOT NULL")
     )
 
 
@@ -116,41 +176,39 @@ def induce_selectors(pages: DataFrame, selectors: Sequence[Selector]) -> DataFra
 
     The rows have the columns of ``site_selectors`` and priorities after all existing ones, so they can
     be appended to it. ``n_pages`` and ``n_cards`` count the layout's pages and cards, and ``coverage``
-    is the share of those cards in which the selector finds its field.
+    is the share of those cards in which the selector finds its field. What stands only once on every page,
+    like the frame of a page without offers, is no layout.
     """
     elements = materialize(_describe_elements(cardless_pages(pages, selectors)))
-    layout = ["site", "card_tag", "card_token"]
-    enclosing = """max(IF(tag = card_tag AND array_contains(tokens, card_token), struct(pos, last), NULL))
-        OVER (PARTITION BY page_id ORDER BY pos ROWS UNBOUNDED PRECEDING) AS card"""
     placed = materialize(
         elements.join(_layout_of_each_page(elements), "page_id")
-        .selectExpr("*", enclosing)
+        .selectExpr("*", f"max(IF(array_contains(marks, card_mark), struct(pos, last), NULL)) {_UP_TO_HERE} AS card")
         .where("pos <= card.last")
         .selectExpr("* EXCEPT (card)", "card.pos AS card_pos")
     )
     layouts = (
         placed.where("pos = card_pos")
-        .groupBy(*layout)
+        .groupBy(*_LAYOUT)
         .agg(F.expr("count(DISTINCT page_id) AS n_pages"), F.expr("count(*) AS n_cards"))
+        .where("n_cards > n_pages OR card_mark.test <> 'any'")
     )
-    most_exact_first = [F.desc("n_found"), F.expr("token = ''"), "n_matches", "tag", "token"]
-    fields = top_per_group(
-        _field_candidates(placed.where("pos > card_pos"), layout), [*layout, "field_name"], most_exact_first, 1
-    )
-    cards = layouts.selectExpr(
-        "*", f"'{CARD}' AS field_name", "card_tag AS tag", "card_token AS token", "n_cards AS n_found"
-    )
-    by_use = "OVER (PARTITION BY site ORDER BY n_pages DESC, card_tag, card_token)"
+    most_exact_first = [F.desc("n_found"), F.expr("mark.test = 'any'"), "n_matches", F.expr(_LOOSENESS), "mark"]
+    candidates = _field_candidates(placed.where("pos > card_pos"))
+    fields = top_per_group(candidates, [*_LAYOUT, "field_name"], most_exact_first, 1)
+    cards = layouts.selectExpr("*", f"'{CARD}' AS field_name", "card_mark AS mark", "n_cards AS n_found")
+    # A bare tag would also match in other layouts, so those that need one come last.
+    by_use = "OVER (PARTITION BY site ORDER BY needs_a_bare_tag, n_pages DESC, card_mark)"
     return (
-        cards.unionByName(fields.join(layouts, layout).select(*cards.columns))
+        cards.unionByName(fields.join(layouts, _LAYOUT).select(*cards.columns))
+        .selectExpr("*", "bool_or(mark.test = 'any') OVER (PARTITION BY site, card_mark) AS needs_a_bare_tag")
         .selectExpr(
             "site",
             "field_name",
             f"bigint({_last_priority(selectors)}) + dense_rank() {by_use} AS priority",
-            "tag AS tag_name",
-            "IF(token = '', NULL, 'class') AS attr",
-            "IF(token = '', 'any', 'token') AS test",
-            "array_remove(array(token), '') AS patterns",
+            "mark.tag AS tag_name",
+            "nullif(mark.attr, '') AS attr",
+            "mark.test",
+            "array_remove(array(mark.pattern), '') AS patterns",
             "string(NULL) AS inside",
             "n_pages",
             "n_cards",
@@ -160,12 +218,15 @@ def induce_selectors(pages: DataFrame, selectors: Sequence[Selector]) -> DataFra
 
 
 def recover_listings(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
-    """The listings on accepted shop pages that only the proposed selectors can read."""
+    """The listings on accepted shop pages that only the proposed selectors can read, each by its own layout's."""
     shops = pages.where(f"site <> '{PROCUREMENT_SITE}'")
     proposed = selectors_in(induce_selectors(shops, selectors))
     # The known card selectors still come first, which is how pages that are read already drop out.
     tried = [selector for selector in selectors if selector.field_name == CARD] + proposed
-    cards = read_cards(accepted_pages(shops).select("page_id", "site", "fetched_at", "html"), tried)
-    return plain_listings(cards.where(f"card_priority > {_last_priority(selectors)}")).selectExpr(
+    sources = accepted_pages(shops).select("page_id", "site", "fetched_at", "html")
+    cards = read_cards(sources, tried, in_turn={(selector.site, selector.field_name) for selector in proposed})
+    own_fields = "transform(filter(hits, hit -> hit.priority = card_priority), hit -> (hit.field_name, hit))"
+    recovered = cards.where(f"card_priority > {_last_priority(selectors)}")
+    return plain_listings(recovered.withColumn("fields", F.map_from_entries(F.expr(own_fields)))).selectExpr(
         "page_id", "card_no", "site AS platform", "fetched_at AS snapshot_ts", "name", "price", "img_url"
     )

@@ -1,7 +1,7 @@
 """Raw HTML to arrays of elements and texts, the one step of extraction that needs Python.
 
 Matching start and end tags in broken markup takes a stack, and Spark's XML functions fail on it.
-Everything after that, from selectors to fields, is done by Spark expressions on the two arrays.
+Everything after that, from selectors to fields, is done by Spark expressions on those arrays.
 """
 
 import re
@@ -72,12 +72,12 @@ class _KnownTags(dict):
         return known
 
 
-def _read_page(html: str, known_tags: _KnownTags) -> tuple[list[list[int]], list[str]]:
-    """A page's elements, as their positions and the number of their start tag, and its texts.
+def _read_page(html: str, known_tags: _KnownTags) -> tuple[list[list[int]], list[str], list[list[int]]]:
+    """A page's elements, as their positions and the number of their start tag, its texts, and its look-alikes.
 
     An end tag closes the nearest open element of its name and all inside it; nothing else closes one.
     """
-    elements, texts, unclosed, open_count = [], [], [], defaultdict(int)
+    elements, texts, alike, unclosed, open_count = [], [], defaultdict(list), [], defaultdict(int)
     pieces = iter([*_MARKUP.split(html), ""])
     for text, markup in zip(pieces, pieces, strict=True):
         if text:
@@ -86,6 +86,7 @@ def _read_page(html: str, known_tags: _KnownTags) -> tuple[list[list[int]], list
         if kind >= _START:
             pos, at_text = len(elements), len(texts)
             elements.append(element := [pos, pos, at_text, at_text, number])
+            alike[number].append(pos)
             if kind == _START:
                 unclosed.append((tag, element))
                 open_count[tag] += 1
@@ -97,16 +98,17 @@ def _read_page(html: str, known_tags: _KnownTags) -> tuple[list[list[int]], list
                 open_count[closed] -= 1
     for _, element in unclosed:
         element[1], element[3] = len(elements) - 1, len(texts)
-    return elements, texts
+    return elements, texts, list(alike.values())
 
 
 def _read_pages(pages: pa.RecordBatch) -> pa.RecordBatch:
-    known_tags, numbers, ends, texts = _KnownTags(), [], [0], []
+    known_tags, numbers, ends, texts, alike = _KnownTags(), [], [0], [], []
     for html in pages["html"].to_pylist():
-        own_elements, own_texts = _read_page(html or "", known_tags)
+        own_elements, own_texts, own_alike = _read_page(html or "", known_tags)
         numbers.extend(chain.from_iterable(own_elements))
         ends.append(ends[-1] + len(own_elements))
         texts.append(own_texts)
+        alike.append(own_alike)
     *positions, tag_numbers = np.array(numbers, np.int32).reshape(-1, len(_POSITIONS) + 1).T
     start_tag = pa.struct({"tag": pa.string(), "attrs": pa.map_(pa.string(), pa.string())})
     described = pa.array(known_tags.start_tags, start_tag).take(tag_numbers).flatten()
@@ -115,6 +117,7 @@ def _read_pages(pages: pa.RecordBatch) -> pa.RecordBatch:
         pages.drop_columns("html")
         .append_column("elements", pa.ListArray.from_arrays(ends, elements))
         .append_column("texts", pa.array(texts, pa.list_(pa.string())))
+        .append_column("alike", pa.array(alike, pa.list_(pa.list_(pa.int32()))))
     )
 
 
@@ -125,8 +128,11 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def read_markup(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``elements``, in document order, and ``texts``, the decoded stretches between tags."""
+    """Replace ``html`` by ``elements``, in document order, and ``texts``, the decoded stretches between tags.
+
+    ``alike`` groups the positions of the elements that have the same start tag, attributes included.
+    """
     # The reader travels with the task, so executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    added = StructType.fromDDL(f"elements array<{ELEMENT}>, texts array<string>")
+    added = StructType.fromDDL(f"elements array<{ELEMENT}>, texts array<string>, alike array<array<int>>")
     return pages.mapInArrow(_read_batches, StructType([*(f for f in pages.schema if f.name != "html"), *added]))

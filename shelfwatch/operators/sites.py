@@ -23,7 +23,7 @@ from shelfwatch.functions.printed import (
 )
 from shelfwatch.functions.text import first_non_empty, non_empty, or_empty
 from shelfwatch.operators.cards import read_cards
-from shelfwatch.operators.gate import accepted_pages
+from shelfwatch.operators.gate import OK, accepted_pages, with_verdict
 
 KEPT, SKIPPED, ERROR = "kept", "skipped", "error"
 
@@ -32,6 +32,9 @@ PROCUREMENT_SITE = "zakupki"
 # A property card without price markup still prints its price somewhere.
 _PRINTED_PRICE = Selector("avito", "printed_price", 1, "*", None, "rouble_text", ["span", "p", "strong"])
 
+# The fields whose selectors are tried until one yields a value, not just until one finds an element.
+_TRIED_IN_TURN = {("wildberries", field) for field in ("price", "discount", "rating", "reviews")}
+
 
 class CardReading(NamedTuple):
     """A site's record columns, and the conditions under which a card gives a record or is an error."""
@@ -146,11 +149,17 @@ _READINGS = {"avito": _avito, "wildberries": _wildberries, "ozon": _ozon, "dns":
 MARKETPLACES = tuple(_READINGS)
 
 
-def _cards_of(
+def _read_cards(
     sites: Sequence[str], pages: DataFrame, selectors: Sequence[Selector], keep_empty_pages: bool = False
 ) -> DataFrame:
     own_selectors = [selector for selector in (*selectors, _PRINTED_PRICE) if selector.site in sites]
-    return read_cards(pages.where(F.col("site").isin(*sites)), own_selectors, keep_empty_pages)
+    return read_cards(pages, own_selectors, keep_empty_pages, _TRIED_IN_TURN)
+
+
+def _cards_of(
+    sites: Sequence[str], pages: DataFrame, selectors: Sequence[Selector], keep_empty_pages: bool = False
+) -> DataFrame:
+    return _read_cards(sites, pages.where(F.col("site").isin(*sites)), selectors, keep_empty_pages)
 
 
 def site_cards(pages: DataFrame, site: str, selectors: Sequence[Selector]) -> DataFrame:
@@ -177,24 +186,53 @@ def _common_columns() -> dict[str, Column]:
     }
 
 
+def _with_common_columns(cards: DataFrame) -> DataFrame:
+    # Behind a generator, a filter on the outcome doesn't read every field a second time.
+    columns = F.struct(*(column.alias(name) for name, column in _common_columns().items()))
+    return cards.select("*", F.inline(F.array(columns)))
+
+
 def marketplace_cards(pages: DataFrame, selectors: Sequence[Selector], keep_empty_pages: bool = False) -> DataFrame:
     """The cards of all marketplaces in one pass, with ``outcome``, ``name``, ``price``, ``rating`` and ``img_url``."""
-    return _cards_of(MARKETPLACES, pages, selectors, keep_empty_pages).withColumns(_common_columns())
+    return _with_common_columns(_cards_of(MARKETPLACES, pages, selectors, keep_empty_pages))
+
+
+_LISTING = (
+    "page_id",
+    "card_no",
+    "site AS platform",
+    "fetched_at AS snapshot_ts",
+    "nullif(name, '') AS name",
+    "nullif(price, 0) AS price",
+    "nullif(rating, 0) AS rating",
+    "nullif(img_url, '') AS img_url",
+)
 
 
 def extract_listings(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
     """The listings on all accepted marketplace pages in one schema, with null for every kind of gap."""
     cards = marketplace_cards(accepted_pages(pages).select("page_id", "site", "fetched_at", "html"), selectors)
-    return cards.where(f"outcome = '{KEPT}'").selectExpr(
+    return cards.where(f"outcome = '{KEPT}'").selectExpr(*_LISTING)
+
+
+def gate_and_extract(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
+    """:func:`extract_listings`, plus a row with a ``rejection`` for each page that is turned away, in one pass."""
+    described = ", ".join(name for name in pages.columns if name != "html")
+    judged = with_verdict(pages).selectExpr(
         "page_id",
-        "card_no",
-        "site AS platform",
-        "fetched_at AS snapshot_ts",
-        "nullif(name, '') AS name",
-        "nullif(price, 0) AS price",
-        "nullif(rating, 0) AS rating",
-        "nullif(img_url, '') AS img_url",
+        "site",
+        "fetched_at",
+        f"IF(verdict = '{OK}', NULL, struct({described}, verdict, bigint(length(html)) AS html_length)) AS rejection",
+        f"IF(verdict = '{OK}' AND site IN {MARKETPLACES}, html, NULL) AS html",
     )
+    cards = _with_common_columns(_read_cards(MARKETPLACES, judged, selectors, keep_empty_pages=True))
+    wanted = f"rejection IS NOT NULL OR card_no IS NOT NULL AND outcome = '{KEPT}'"
+    return cards.where(wanted).selectExpr(*_LISTING, "rejection")
+
+
+def rejections(extracted: DataFrame) -> DataFrame:
+    """The pages that :func:`gate_and_extract` turned away, with ``verdict`` and ``html_length`` for their source."""
+    return extracted.where("rejection IS NOT NULL").select("rejection.*")
 
 
 def plain_listings(cards: DataFrame) -> DataFrame:

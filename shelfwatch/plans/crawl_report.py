@@ -7,26 +7,25 @@ from pyspark.sql import DataFrame
 from shelfwatch.config.rules import SegmentRules
 from shelfwatch.config.selectors import Selector
 from shelfwatch.functions.times import utc_day
-from shelfwatch.operators.gate import rejected_pages
 from shelfwatch.operators.segments import classify, platform_shares
-from shelfwatch.operators.sites import extract_listings
+from shelfwatch.operators.sites import gate_and_extract, rejections
 from shelfwatch.sources.store import Table, together
 from shelfwatch.sources.workspace import materialize
 
 
-def classified_listings(pages: DataFrame, selectors: Sequence[Selector], rules: SegmentRules) -> DataFrame:
-    """The listings on the accepted pages with their segments. Keeps no state, so it serves a stream as well."""
-    return classify(extract_listings(pages, selectors), rules, "price")
+def classified_listings(extracted: DataFrame, rules: SegmentRules) -> DataFrame:
+    """The listings that :func:`gate_and_extract` found, with their segments."""
+    return classify(extracted.where("rejection IS NULL").drop("rejection"), rules, "price")
 
 
 def report_crawl(pages: DataFrame, selectors: Sequence[Selector], rules: SegmentRules, output: str) -> DataFrame:
     """Write ``rejected_pages``, ``listings`` by platform and crawl day, and ``report``, which is also returned."""
-    spark = pages.sparkSession
-    listings = materialize(classified_listings(pages, selectors, rules).withColumn("crawl_day", utc_day("snapshot_ts")))
+    spark, extracted = pages.sparkSession, materialize(gate_and_extract(pages, selectors))
+    listings = classified_listings(extracted, rules).withColumn("crawl_day", utc_day("snapshot_ts"))
     report, *_ = together(
         spark,
         lambda: Table(spark, f"{output}/report").write(platform_shares(listings)),
         lambda: Table(spark, f"{output}/listings").add(listings, partition_by=["platform", "crawl_day"]),
-        lambda: Table(spark, f"{output}/rejected_pages").add(rejected_pages(pages)),
+        lambda: Table(spark, f"{output}/rejected_pages").add(rejections(extracted)),
     )
     return report

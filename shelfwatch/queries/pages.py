@@ -109,6 +109,12 @@ def recover_unread_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return induction.recover_listings(_pages(spark, data_dir), load_selectors(spark, data_dir))
 
 
+def recover_redesigned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn selectors for the designs that sites are trying out, and extract the listings on those pages."""
+    pages = spread(read_table(spark, data_dir, "redesigned_pages"))
+    return induction.recover_listings(pages, load_selectors(spark, data_dir))
+
+
 def clean_card_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn printed prices into whole roubles and discounts into bare digits."""
     return listings.card_prices(read_table(spark, data_dir, "card_texts"))

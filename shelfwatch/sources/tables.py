@@ -28,6 +28,7 @@ SCHEMAS = {
         site string, field_name string, priority bigint, tag_name string, attr string, test string,
         patterns array<string>, inside string""",
 }
+SCHEMAS["redesigned_pages"] = SCHEMAS["crawl_pages"]
 
 MAX_SETTING_ROWS = 10_000
 MAX_TASKS_PER_SPLIT = 16

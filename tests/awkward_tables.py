@@ -427,6 +427,7 @@ def write(folder: Path, seed: int = 1) -> str:
         listings, listing_files, crawl_pages, card_texts, labeled_listings, vacancies, vacancy_pages, area_tree
     ):
         write_rows(folder / f"{make.__name__}.parquet", make.__name__, make(random.Random(seed)))
+    write_rows(folder / "redesigned_pages.parquet", "redesigned_pages", [])
     _write_settings(folder)
     return str(folder)
 

@@ -60,6 +60,7 @@ ARROW_TYPES = {
         "priority": _LONG, "patterns": pa.list_(_TEXT), **_texts("site field_name tag_name attr test inside")
     },
 }
+ARROW_TYPES["redesigned_pages"] = ARROW_TYPES["crawl_pages"]
 
 
 def at(**offset: float) -> datetime:

@@ -1,5 +1,7 @@
 """Reading broken markup, selectors that the built-in profiles don't use, and proposing new selectors."""
 
+import re
+import time
 from collections import Counter
 
 import pytest
@@ -7,13 +9,14 @@ import pytest
 from shelfwatch.config.selectors import Selector, default_selectors, load_selectors, selectors_in
 from shelfwatch.operators.cards import count_cards, field_texts
 from shelfwatch.operators.extraction_health import cardless_pages
-from shelfwatch.operators.induction import induce_selectors
+from shelfwatch.operators.induction import induce_selectors, recover_listings
 from shelfwatch.operators.markup import read_markup
-from shelfwatch.queries.pages import induce_site_profile, recover_unread_listings
+from shelfwatch.operators.sites import extract_listings
+from shelfwatch.queries.pages import induce_site_profile, recover_redesigned_listings, recover_unread_listings
 from shelfwatch.sources.tables import read_table
 from tests.brute_force.pages import read_pages
 from tests.brute_force.values import digit_value
-from tests.support import assert_same_rows, dicts, frame
+from tests.support import assert_same_rows, dicts, frame, read_rows
 
 # Deliberately broken markup, made up for the test, with each element's tag, attributes and text.
 READINGS = {
@@ -58,6 +61,31 @@ def test_degenerate_pages_take_linear_time(spark):
     assert_same_rows(counted.select("n_cards"), [(50_000,), (0,), (0,), (0,)])
 
 
+@pytest.mark.parametrize(
+    ("site", "card", "end"),
+    [
+        (
+            "wildberries",
+            '<article class="product-card"><span class="product-card__name">ПК {0}</span><img src="{0}.jpg">'
+            '<ins class="price__lower-price">{0} ₽</ins>',
+            "</article>",
+        ),
+        ("avito", '<div class="item"><a class="title">ПК {0}</a><span>{0} ₽</span>', "</div>"),
+    ],
+    ids=["wildberries", "avito"],
+)
+def test_fields_of_unclosed_cards_are_read_about_as_fast_as_those_of_closed_ones(spark, site, card, end):
+    def seconds(markup: str) -> float:
+        page = pages_of(spark, ["".join(map(markup.format, range(1, 2_001)))], site).coalesce(1)
+        started = time.perf_counter()
+        listings = extract_listings(page, default_selectors()).select("card_no", "name", "price")
+        assert_same_rows(listings, [(n - 1, f"ПК {n}", n) for n in range(1, 2_001)])
+        return time.perf_counter() - started
+
+    closed = seconds(card + end)
+    assert seconds(card) <= 3 * closed
+
+
 def test_containers_can_nest_and_unusable_selectors_match_nothing(spark):
     def tag(field: str, name: str, inside: str | None = None, priority: int = 1, test: str = "any") -> Selector:
         return Selector("shop", field, priority, name, None, test, [], inside)
@@ -104,6 +132,32 @@ def test_each_layout_of_an_unknown_site_gets_its_own_selectors(spark):
     )
 
 
+def test_the_current_price_is_recovered_from_everyday_markup(spark):
+    layouts = [
+        '<span class="old-price">20 000 ₽</span><span class="price">15 000 ₽</span>',
+        '<s>20 000 ₽</s><span class="price">15 000 ₽</span>',
+        '<p class="cost"><span>15 000</span><span>₽</span></p>',
+        '<p class="cost"><b>1</b><b>5</b> <b>0</b><b>0</b><b>0</b> <i>руб.</i></p>',
+        '<p class="a">1 250 ₽/мес</p><p class="b">−5 000 ₽</p><p class="c"><del>9 000 ₽</del></p><p class="d">15 000 ₽</p>',
+    ]
+    cards = ["".join(f'<li class="c{n}"><h3>Системный блок {k}</h3>{prices}</li>' for k in range(3)) for n, prices in enumerate(layouts)]
+    assert_same_rows(
+        recover_listings(pages_of(spark, cards), []).select("page_id", "name", "price"),
+        [(n, f"Системный блок {k}", 15_000) for n in range(len(layouts)) for k in range(3)],
+    )
+
+
+def test_redesigned_pages_give_a_named_listing_for_nearly_every_photo(spark, sample_dir):
+    recovered = dicts(recover_redesigned_listings(spark, sample_dir))
+    pages = {page["page_id"]: page["html"] for page in read_rows(sample_dir, "redesigned_pages")}
+    read = {row["page_id"] for row in recovered}
+    photos = {(page_id, name) for page_id in read for name in re.findall(r"/\w+\.jpg", pages[page_id])}
+    found = {(row["page_id"], name) for row in recovered for name in re.findall(r"/\w+\.jpg", row["img_url"] or "")}
+    assert len(read) > 0.7 * len(pages)
+    assert len(found) > 0.9 * len(photos)
+    assert sum(row["price"] is not None for row in recovered) > 0.85 * len(recovered)
+
+
 def test_proposed_selectors_read_the_pages_that_had_no_cards(spark, sample_dir):
     pages, known = read_table(spark, sample_dir, "crawl_pages"), load_selectors(spark, sample_dir)
     unread = pages.join(cardless_pages(pages, known).select("page_id"), "page_id")
