@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.arrays import long_array
+from shelfwatch.functions.arrays import long_array_sql
 from shelfwatch.llm.documents import boxed
 from shelfwatch.llm.packing_plan import Pattern, plan_packing
 from shelfwatch.sources.workspace import materialize
@@ -41,8 +41,8 @@ def _slots(spark: SparkSession, plan: list[Pattern]) -> DataFrame:
 def _ranked(pieces: DataFrame, histogram: dict[int, int], window: int) -> DataFrame:
     """The boxed pieces, each with its ``length`` and its ``rank`` from 0 among the pieces of that length."""
     part_pieces = max(sum(histogram.values()) / MAX_PARTS, MIN_PART_PIECES)
-    n_parts = long_array([math.ceil(histogram.get(length, 1) / part_pieces) for length in range(window + 1)])
-    part = F.pmod(F.xxhash64("doc_id", "start"), n_parts[F.col("length")])
+    n_parts = long_array_sql([math.ceil(histogram.get(length, 1) / part_pieces) for length in range(window + 1)])
+    part = F.expr(f"pmod(xxhash64(doc_id, start), {n_parts}[length])")
     parted = boxed(pieces, F.col("length"), part.alias("part"))
     sizes = parted.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.arrays import count_at_most, long_array
+from shelfwatch.functions.arrays import count_at_most_sql, long_array_sql
 from shelfwatch.functions.text import or_empty
 from shelfwatch.llm.documents import boxed
 from shelfwatch.sources.workspace import materialize_measured
@@ -108,14 +108,15 @@ def shard_documents(docs: DataFrame, n_shards: int, tolerance: float = 0.001) ->
 
     rows_below = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = [below - rows_below[number - number % ranges_per_shard] for number, below in enumerate(rows_below)]
-    ranged = rows.withColumn("range", count_at_most(long_array([each.key for each in splitters]), F.col("key")))
+    boundaries = long_array_sql([splitter.key for splitter in splitters])
+    ranged = rows.withColumn("range", F.expr(count_at_most_sql(boundaries, "key")))
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "doc.doc_id"))
     placed = ranged.repartitionById(n_ranges, "range").withColumn("place", place)
     doc = (
         F.col("doc")
         .withField("size", F.col("size"))
         .withField("shard", F.expr(f"int(range div {ranges_per_shard})"))
-        .withField("slot", long_array(first_slots)[F.col("range")] + F.col("place") - 1)
+        .withField("slot", F.expr(f"{long_array_sql(first_slots)}[range] + place - 1"))
     )
     return placed.select(doc.alias("doc")).select("doc.*")
 
