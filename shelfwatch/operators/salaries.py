@@ -11,16 +11,16 @@ from shelfwatch.functions.numbers import finite
 from shelfwatch.functions.text import or_empty, trimmed
 from shelfwatch.functions.times import collection_date
 from shelfwatch.operators.periods import compare_periods
-from shelfwatch.operators.skew import explode_range, greatest_per_group, salted_join
+from shelfwatch.operators.skew import explode_range, greatest_per_group
 
 FIRST_BAND = 20_000
 BAND_WIDTH = 10_000
-MEMBERS_PER_PART = 10_000
 
 SALARY_PERCENTILES = (25, 50, 75, 90)
 
 _MIDPOINT = "coalesce(salary_from / 2 + salary_to / 2, salary_from, salary_to) AS midpoint"
 _BAND = ("collection_name", "band_min")
+_BAND_LABEL = f"concat(band_min, ' - ', band_min + {BAND_WIDTH})"
 
 
 def with_salary(vacancies: DataFrame) -> DataFrame:
@@ -73,28 +73,19 @@ def band_counts(vacancies: DataFrame) -> DataFrame:
     )
     return explode_range(spans, "band_min", "lowest", "filled", BAND_WIDTH).selectExpr(
         *_BAND,
-        f"concat(band_min, ' - ', band_min + {BAND_WIDTH}) AS band_label",
+        f"{_BAND_LABEL} AS band_label",
         "IF(band_min = filled, count, 0) AS n_vacancies",
     )
 
 
-def band_documents(vacancies: DataFrame, bands: DataFrame) -> DataFrame:
-    """The :func:`band_counts` as documents with the band's ``range``, ``count`` and member ``vacancies``.
+def band_records(vacancies: DataFrame, bands: DataFrame) -> DataFrame:
+    """A 'band' ``record`` with the ``count`` of each of the :func:`band_counts`, and a 'vacancy' one per member.
 
-    A band with more members than fit one document comes in ``n_parts`` of them, numbered ``part`` from 0.
+    Both name their band's ``range``. No record grows with its band, so the shape is the same at every size.
     """
-    parted = bands.selectExpr(
-        *_BAND,
-        "band_label AS range",
-        "n_vacancies AS count",
-        f"greatest(ceil(n_vacancies / {MEMBERS_PER_PART}), 1) AS n_parts",
-    )
-    filled = (
-        salted_join(band_members(vacancies), parted.where("count > 0"), _BAND, "doc_id")
-        .groupBy(*parted.columns, F.expr("pmod(xxhash64(doc_id), n_parts) AS part"))
-        .agg(F.expr("sort_array(collect_list(struct(id, name))) AS vacancies"))
-    )
-    return filled.unionByName(parted.where("count = 0").selectExpr("*", "0L AS part", "array() AS vacancies"))
+    summaries = bands.selectExpr("'band' AS record", *_BAND, "band_label AS range", "n_vacancies AS count")
+    members = band_members(vacancies).selectExpr("'vacancy' AS record", *_BAND, f"{_BAND_LABEL} AS range", "id", "name")
+    return summaries.unionByName(members, allowMissingColumns=True)
 
 
 def salaries_by_area(vacancies: DataFrame, areas: DataFrame) -> DataFrame:

@@ -3,28 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.config.rules import SegmentRules
-from shelfwatch.operators.listings import IS_SIGHTING
+from shelfwatch.operators.listings import IS_SIGHTING, OFFER
 from shelfwatch.operators.offers import merge_sightings
-from shelfwatch.sources.store import Table, write_tables
+from shelfwatch.sources.keyed import KeyedTable
+from shelfwatch.sources.store import Table, together
 
 OFFER_STATE_SCHEMA = """
     platform string, img_url string, listing_id bigint, name string, amount bigint, predicted_segment string,
     first_seen timestamp, last_seen timestamp, n_sightings bigint"""
 
 
+def _offers(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(Table(spark, f"{output}/offers"), OFFER_STATE_SCHEMA, OFFER)
+
+
 def current_offers(spark: SparkSession, output: str) -> DataFrame:
     """The offers as the last complete load left them."""
-    return Table(spark, f"{output}/offers").latest(OFFER_STATE_SCHEMA)
+    return _offers(spark, output).current()
 
 
 def apply_load(load: DataFrame, load_name: str, rules: SegmentRules, output: str) -> None:
     """Merge a load of listings into ``offers``, and add its rows without offer or crawl time to ``set_aside``.
 
-    A load is known by its name, so applying it again, also after a stop, changes nothing.
+    Only the offers in the load are read and written. A load is known by its name, so applying it again, also
+    after a stop, changes nothing.
     """
-    spark = load.sparkSession
-    tables = {
-        "offers": merge_sightings(current_offers(spark, output), load, rules),
-        "set_aside": load.where(f"({IS_SIGHTING}) IS NOT TRUE"),
-    }
-    write_tables(spark, output, tables, load_name)
+    spark, offers = load.sparkSession, _offers(load.sparkSession, output)
+    together(
+        spark,
+        lambda: offers.update(merge_sightings(offers.rows_for(load.where(IS_SIGHTING)), load, rules), load_name),
+        lambda: Table(spark, f"{output}/set_aside").add(load.where(f"({IS_SIGHTING}) IS NOT TRUE"), load_name),
+    )

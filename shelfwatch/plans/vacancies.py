@@ -1,11 +1,12 @@
 """Job-board responses to vacancy lists and a vacancy store, and collections to salary-band files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.operators import job_board
-from shelfwatch.operators.salaries import band_counts, band_documents
+from shelfwatch.operators.salaries import band_counts, band_records
 from shelfwatch.sources.folders import write_snapshot
-from shelfwatch.sources.store import Table, together, write_tables
+from shelfwatch.sources.keyed import KeyedTable
+from shelfwatch.sources.store import Table, together
 from shelfwatch.sources.workspace import materialize
 
 STORE_SCHEMA = """
@@ -25,29 +26,33 @@ def collect_searches(pages: DataFrame, output: str) -> DataFrame:
     return vacancies
 
 
+def _store(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(Table(spark, f"{output}/store"), STORE_SCHEMA, ["id"])
+
+
 def seed_store(vacancies: DataFrame, output: str) -> None:
     """Start the vacancy store from stored collections, unless it exists; documents without an id are set aside."""
-    spark = vacancies.sparkSession
-    if Table(spark, f"{output}/store").find() is None:
+    spark, store = vacancies.sparkSession, _store(vacancies.sparkSession, output)
+    if store.table.find() is None:
         Table(spark, f"{output}/documents_without_id").add(vacancies.where("id IS NULL"), "seed")
-        Table(spark, f"{output}/store").add(job_board.initial_store(vacancies), "seed")
+        store.update(job_board.initial_store(vacancies), "seed")
 
 
 def merge_pages(pages: DataFrame, output: str) -> DataFrame:
     """Merge fetched responses into the vacancy store and return it; vacancies without an id are set aside."""
-    spark, store = pages.sparkSession, Table(pages.sparkSession, f"{output}/store")
+    spark, store = pages.sparkSession, _store(pages.sparkSession, output)
     fetched = materialize(job_board.fetched_vacancies(job_board.read_responses(pages)))
-    tables = {
-        "store": job_board.merge_fetched(store.latest(STORE_SCHEMA), fetched),
-        "fetched_without_id": fetched.where("id IS NULL").distinct(),
-    }
-    write_tables(spark, output, tables)
-    return store.latest(STORE_SCHEMA).drop("response_id", "place")
+    together(
+        spark,
+        lambda: store.update(job_board.merge_fetched(store.rows_for(fetched), fetched)),
+        lambda: Table(spark, f"{output}/fetched_without_id").add(fetched.where("id IS NULL").distinct()),
+    )
+    return store.current().drop("response_id", "place")
 
 
 def write_salary_bands(vacancies: DataFrame, output: str) -> DataFrame:
     """Write and return the band counts, and write a JSON folder per collection with every band's members."""
     spark = vacancies.sparkSession
     bands = Table(spark, f"{output}/band_counts").write(band_counts(vacancies))
-    Table(spark, f"{output}/bands", "json").add(band_documents(vacancies, bands), partition_by=["collection_name"])
+    Table(spark, f"{output}/bands", "json").add(band_records(vacancies, bands), partition_by=["collection_name"])
     return bands

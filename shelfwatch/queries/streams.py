@@ -26,7 +26,7 @@ def _backfill(spark: SparkSession, data_dir: str, table: str, job: Job) -> Strea
 def scheduled_crawl_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, extract and classify pages as they land, without losing or doubling a listing across stops."""
     job = partial(pages.start_extraction, selectors=load_selectors(spark, data_dir), rules=load_rules(spark, data_dir))
-    return _backfill(spark, data_dir, "crawl_pages", job).appended("listings").drop("rating", "img_url")
+    return pages.extracted_listings(_backfill(spark, data_dir, "crawl_pages", job)).drop("rating", "img_url")
 
 
 def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:

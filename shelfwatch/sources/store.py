@@ -6,11 +6,12 @@ The label is the time of writing, or the name of a load or batch; a named one is
 A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ VERSION_PREFIX = "version="
 # Options under which each format gives back exactly what was written.
 FORMAT_OPTIONS = {
     "parquet": {},
+    "text": {},
     "json": {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
     "csv": {
         "header": "true",
@@ -46,6 +48,10 @@ def _parsed(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _number(folder: str) -> int:
+    return int(folder.rpartition(VERSION_PREFIX)[2].partition("_")[0])
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(_parsed(schema)).alias("row")).select("row.*").limit(0)
@@ -53,7 +59,11 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A versioned folder. State is read with :meth:`latest`, an append-only log with :meth:`appended`."""
+    """A versioned folder. State is read with :meth:`latest`, an append-only log with :meth:`appended`.
+
+    An instance lists the folder once and then follows its own writes, so a writer that keeps it does the same
+    work for its millionth version as for its first. Make a new instance to see what others have written since.
+    """
 
     spark: SparkSession
     path: str
@@ -67,36 +77,46 @@ class Table:
 
     def write(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """:meth:`add` the rows and return that version as it is read back."""
-        return self._read([self.add(rows, label, partition_by)], rows.schema)
+        return self.read([self.add(rows, label, partition_by)], rows.schema)
 
     def commit(self, fill: Callable[[str], None], label: str | None = None) -> str:
         """Have ``fill`` write the folder of a new version, unless the label already has one; return the folder."""
         if label and (folder := self.find(label)):
             return folder
-        number = max((number for number, _, _ in self._versions()), default=0) + 1
-        folder = f"{self.path}/{VERSION_PREFIX}{number:06d}_{label or datetime.now(UTC).strftime('%Y%m%d_%H%M%S')}"
+        number = _number(self._attempts[None][-1]) + 1 if self._attempts[None] else 1
+        name = label or datetime.now(UTC).strftime("%Y%m%d_%H%M%S")
+        folder = f"{self.path}/{VERSION_PREFIX}{number:06d}_{name}"
+        for key in (None, name):
+            self._attempts[key].append(folder)
         fill(folder)
         filesystem.touch(self.spark, f"{folder}/{COMPLETE}")
+        if "folders" in vars(self):
+            self.folders.append(folder)
         return folder
 
     def find(self, label: str | None = None) -> str | None:
         """The folder of the newest complete version, with this label if one is given."""
-        return next(self._complete(label), None)
+        return next(filter(self._is_complete, reversed(self._attempts[label])), None)
+
+    @cached_property
+    def folders(self) -> list[str]:
+        """The folders of all complete versions, oldest first."""
+        return list(filter(self._is_complete, self._attempts[None]))
 
     def latest(self, schema: Schema) -> DataFrame:
         """The newest complete version; no rows if there is none."""
         folder = self.find()
-        return self._read([folder] if folder else [], schema)
+        return self.read([folder] if folder else [], schema)
 
     def appended(self, schema: Schema) -> DataFrame:
         """The rows of all complete versions."""
-        return self._read(list(self._complete()), schema)
+        return self.read(self.folders, schema)
 
     def latest_partitions(self, schema: Schema, partition_by: Sequence[str]) -> DataFrame:
         """Every partition as the newest complete version that holds it left it."""
-        folders, newest = list(self._complete()), {}
+        folders, newest = self.folders[::-1], {}
         if len(folders) == 1:
-            return self._read(folders, schema)
+            return self.read(folders, schema)
         for folder in folders:
             partitions = [""]
             for column in partition_by:
@@ -108,20 +128,23 @@ class Table:
                 ]
             for partition in partitions:
                 newest.setdefault(partition, folder + partition)
-        return self._read(list(newest.values()), schema)
-
-    def _versions(self) -> Iterator[tuple[int, str, str]]:
-        for name in filesystem.children(self.spark, self.path):
-            if name.startswith(VERSION_PREFIX):
-                number, _, label = name.removeprefix(VERSION_PREFIX).partition("_")
-                yield int(number), label, f"{self.path}/{name}"
-
-    def _complete(self, wanted_label: str | None = None) -> Iterator[str]:
-        for _, label, folder in sorted(self._versions(), reverse=True):
-            if wanted_label in (None, label) and filesystem.exists(self.spark, f"{folder}/{COMPLETE}"):
-                yield folder
-
-    def _read(self, folders: list[str], schema: Schema) -> DataFrame:
+        return self.read(list(newest.values()), schema)
+
+    @cached_property
+    def _attempts(self) -> dict[str | None, list[str]]:
+        """The folders of each label, complete or not and oldest first, and under None those of all labels."""
+        names = (name for name in filesystem.children(self.spark, self.path) if name.startswith(VERSION_PREFIX))
+        attempts = defaultdict(list)
+        for name in sorted(names, key=_number):
+            for key in (None, name.partition("_")[2]):
+                attempts[key].append(f"{self.path}/{name}")
+        return attempts
+
+    def _is_complete(self, folder: str) -> bool:
+        return filesystem.exists(self.spark, f"{folder}/{COMPLETE}")
+
+    def read(self, folders: list[str], schema: Schema) -> DataFrame:
+        """The rows in some of this table's folders."""
         if not folders:
             return no_rows(self.spark, schema)
         fields = _parsed(schema)

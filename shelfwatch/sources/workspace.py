@@ -17,6 +17,13 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark's own iterative algorithms cut their lineage on shared storage."""
+    root = _shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path on shared storage."""
     return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -8,8 +8,8 @@ from shelfwatch.config.rules import SegmentRules
 from shelfwatch.operators.listings import with_amount
 from shelfwatch.operators.segments import classify
 from shelfwatch.operators.snapshot_files import loaded_records, read_files, unreadable_files
-from shelfwatch.sources.store import write_tables
-from shelfwatch.streaming.landing import Stream
+from shelfwatch.sources.store import together
+from shelfwatch.streaming.landing import Stream, computed_once
 
 REPORT_SCHEMA = "platform string, predicted_segment string, n_listings bigint, n_files bigint, last_landed timestamp"
 
@@ -38,15 +38,16 @@ def _add_to_report(report: DataFrame, classified: DataFrame) -> DataFrame:
 
 def start_classification(stream: Stream, rules: SegmentRules) -> list[StreamingQuery]:
     """Append landed records to ``classified`` and unreadable files to ``quarantine``, and update ``report``."""
+    records, quarantine, report = map(stream.table, ("classified", "quarantine", "report"))
 
     def write(read: DataFrame, label: str) -> None:
-        read.persist()
-        try:
+        with computed_once(read):
             classified = classify(with_amount(loaded_records(read)), rules)
-            report = _add_to_report(segment_totals(stream), classified)
-            tables = {"classified": classified, "quarantine": unreadable_files(read), "report": report}
-            write_tables(stream.spark, stream.output, tables, label)
-        finally:
-            read.unpersist()
+            together(
+                stream.spark,
+                lambda: records.add(classified, label),
+                lambda: quarantine.add(unreadable_files(read), label),
+                lambda: report.add(_add_to_report(report.latest(REPORT_SCHEMA), classified), label),
+            )
 
     return [stream.for_each_batch(read_files(stream.read("listing_files")), "classified", write)]

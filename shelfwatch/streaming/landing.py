@@ -1,38 +1,53 @@
 """The plumbing that all streaming jobs share: source, sinks, trigger and checkpoints."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfwatch.sources import filesystem
 from shelfwatch.sources.deliveries import DELIVERIES, cut_by_arrival
-from shelfwatch.sources.store import Table
+from shelfwatch.sources.store import Table, together
 from shelfwatch.sources.tables import SCHEMAS, spread
 
+BATCH_BYTES = 32 * 2**30
+
 _SECONDS_BETWEEN_CHECKS = 1
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch for several outputs. It is read in any case, since only then does Spark commit a stream's state."""
+    try:
+        batch.persist().write.format("noop").mode("append").save()
+        yield
+    finally:
+        batch.unpersist()
+
+
 @dataclass(frozen=True)
 class Stream:
     """Where a job reads and writes, and how often: every ``interval``, or without one once over what has landed.
 
     Each job needs an ``output`` of its own. Its checkpoints lie there too, so a job that is started again
-    takes only the deliveries that it hasn't seen.
+    takes only the deliveries that it hasn't seen. A backlog is worked off in batches of ``batch_bytes``.
     """
 
     spark: SparkSession
     landing: str
     output: str
     interval: str | None = None
+    batch_bytes: int | None = BATCH_BYTES
 
     def read(self, table: str) -> DataFrame:
         """The landing folder as a stream of rows of the named input table."""
         filesystem.make_folder(self.spark, self.landing)
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(self.landing)
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        return self.spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(self.landing)
 
     def table(self, name: str) -> Table:
         """A versioned output table."""
@@ -53,17 +68,15 @@ class Stream:
         return self._start(writer, name)
 
     def publish(
-        self, rows: DataFrame, name: str, mode: str, finish: Callable[[DataFrame], DataFrame] | None = None
+        self, rows: DataFrame, name: str, split: Callable[[DataFrame], Mapping[str, DataFrame]], mode: str = "append"
     ) -> StreamingQuery:
-        """Write what each batch of a stateful query emits, after ``finish``, as a version of :meth:`table`."""
-        table = self.table(name)
+        """Compute each batch once, and write the named parts that ``split`` makes of it as versions of their tables."""
+        table = cache(self.table)
 
         def write(batch: DataFrame, label: str) -> None:
-            if table.find(label):
-                # The version was written before a stop, but Spark commits its state only if the batch is read.
-                batch.write.format("noop").mode("append").save()
-            else:
-                table.add(finish(batch) if finish else batch, label)
+            with computed_once(batch):
+                parts = split(batch).items()
+                together(self.spark, *(partial(table(part).add, content, label) for part, content in parts))
 
         return self.for_each_batch(rows, name, write, mode)
 
@@ -101,7 +114,8 @@ def _partitions_sized_to(table: DataFrame) -> Iterator[None]:
 
 def backfill(job: Job, table: DataFrame, arrival: str, folder: str, deliveries: int = DELIVERIES) -> Stream:
     """Take a stored table through a job in its order of arrival, stopping and resuming after each delivery."""
-    stream = Stream(table.sparkSession, f"{folder}/landing", f"{folder}/output")
+    # The files of one delivery are in no order among themselves, so each delivery has to be one batch.
+    stream = Stream(table.sparkSession, f"{folder}/landing", f"{folder}/output", batch_bytes=None)
     with _partitions_sized_to(table):
         for _, delivery in cut_by_arrival(table, arrival, deliveries):
             spread(delivery).write.mode("append").parquet(stream.landing)

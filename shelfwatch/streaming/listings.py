@@ -1,5 +1,6 @@
-"""Streaming jobs on loaded listings. Files must land in the order of their rows' ``loaded_at``."""
+"""Streaming jobs on loaded listings, whose files should land in the order of their rows' ``loaded_at``."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,12 @@ from shelfwatch.operators.listings import HASHED_OFFER, OFFER, priced_sightings,
 from shelfwatch.operators.ordering import with_greatest_before
 from shelfwatch.operators.segments import classify
 from shelfwatch.operators.skew import greatest_per_group, with_hot_keys_apart
+from shelfwatch.sources.keyed import KeyedTable
+from shelfwatch.sources.tables import SCHEMAS
 from shelfwatch.streaming.landing import Stream
 
 MAX_DELAY_HOURS = 24
-WINDOW_LENGTH, WINDOW_STEP = "24 hours", "6 hours"
+WINDOW_HOURS, WINDOW_STEP_HOURS = 24, 6
 MIN_DROP_PERCENT = 10
 
 WINDOW_SCHEMA = """
@@ -27,6 +30,7 @@ ALERT_SCHEMA = """
     listing_id bigint, platform string, img_url string, snapshot_ts timestamp, amount bigint, previous_amount bigint"""
 LAST_PRICE_SCHEMA = """
     platform string, img_url string, snapshot_ts timestamp, loaded_at timestamp, listing_id bigint, amount bigint"""
+SET_ASIDE_SCHEMA = f"{SCHEMAS['listings']}, reason string"
 
 _TIMING_FAULT = f"""CASE
     WHEN snapshot_ts IS NULL THEN 'no_snapshot_time'
@@ -34,26 +38,59 @@ _TIMING_FAULT = f"""CASE
     WHEN unix_micros(loaded_at) - unix_micros(snapshot_ts) > {MAX_DELAY_HOURS * HOUR} THEN 'late' END"""
 
 
-def _on_time(stream: Stream, fault: str) -> tuple[DataFrame, DataFrame]:
-    """The listings without the fault, under a watermark that none of them can fall behind, and the others."""
+def _start_windowed(
+    stream: Stream,
+    name: str,
+    fault: str,
+    step_hours: int,
+    aggregate: Callable[[DataFrame, Column], DataFrame],
+    finish: Callable[[DataFrame], DataFrame],
+) -> list[StreamingQuery]:
+    """Aggregate the listings without the fault by day-long windows, and publish the changed ones after ``finish``.
+
+    The watermark drops the state of closed windows. If files land in order, no row that is on time can fall behind
+    it. Otherwise Spark would drop such rows silently, so each batch also carries its input: a row whose first
+    window is older than all that changed has missed it, and goes to ``set_aside`` like the faulty ones.
+    """
     listings = stream.read("listings").selectExpr("*", f"{fault} AS reason")
     usable = listings.where("reason IS NULL").withWatermark("snapshot_ts", f"{MAX_DELAY_HOURS} hours")
-    return usable, listings.where("reason IS NOT NULL")
+    changes = aggregate(usable, F.window("snapshot_ts", f"{WINDOW_HOURS} hours", f"{step_hours} hours"))
+    both = changes.selectExpr("struct(*) AS change").unionByName(listings, allowMissingColumns=True)
+    first_window = (period_of("snapshot_ts", step_hours * HOUR) + 1) * step_hours * HOUR - WINDOW_HOURS * HOUR
+
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        changed = batch.where("change IS NOT NULL").select("change.*")
+        (oldest_open,) = changed.selectExpr("unix_micros(min(window.start))").first()
+        missed = F.when(first_window >= F.lit(oldest_open), None).otherwise("out_of_order")
+        judged = batch.where("change IS NULL").drop("change").withColumn("reason", F.coalesce("reason", missed))
+        return {name: finish(changed), "set_aside": judged.where("reason IS NOT NULL")}
+
+    return [stream.publish(both, name, split, "update")]
+
+
+def set_aside(stream: Stream) -> DataFrame:
+    """The listings that a windowed job left out, with the ``reason``.
+
+    An 'out_of_order' row was on time, but its file landed after later ones had closed its day or its first window.
+    It still counts in those of its windows that were open.
+    """
+    return stream.table("set_aside").appended(SET_ASIDE_SCHEMA)
 
 
 def start_segment_windows(stream: Stream, rules: SegmentRules) -> list[StreamingQuery]:
     """Keep rolling counts and mean prices per platform and segment; rows that aren't on time go to ``set_aside``.
 
-    Each batch adds the windows that it changed to ``window_updates``. The watermark drops the state of closed windows.
+    Each batch adds the windows that it changed to ``window_updates``.
     """
-    usable, set_aside = _on_time(stream, _TIMING_FAULT)
-    windows = (
-        classify(with_amount(usable), rules)
-        .groupBy(F.window("snapshot_ts", WINDOW_LENGTH, WINDOW_STEP), "platform", "predicted_segment")
-        .agg(F.expr("count(*) AS n_listings"), F.expr("avg(IF(amount > 0, amount, NULL)) AS mean_price"))
-        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
-    )
-    return [stream.publish(windows, "window_updates", "update"), stream.append(set_aside, "set_aside")]
+
+    def totals(usable: DataFrame, window: Column) -> DataFrame:
+        groups = classify(with_amount(usable), rules).groupBy(window, "platform", "predicted_segment")
+        return groups.agg(F.expr("count(*) AS n_listings"), F.expr("avg(IF(amount > 0, amount, NULL)) AS mean_price"))
+
+    def by_start(changed: DataFrame) -> DataFrame:
+        return changed.selectExpr("window.start AS window_start", "* EXCEPT (window)")
+
+    return _start_windowed(stream, "window_updates", _TIMING_FAULT, WINDOW_STEP_HOURS, totals, by_start)
 
 
 def segment_windows(stream: Stream) -> DataFrame:
@@ -76,17 +113,20 @@ def start_first_arrivals(stream: Stream) -> list[StreamingQuery]:
     ``dropDuplicates`` would keep any row of a batch, and send all rows of a promoted offer to one task.
     An aggregate keeps the earliest and folds repeats before the shuffle. The watermark drops closed days.
     """
-    usable, set_aside = _on_time(stream, f"IF(img_url <> '', {_TIMING_FAULT}, 'no_image')")
-    days = (
-        usable.selectExpr("*", "coalesce(price, price_sell) AS amount", "current_timestamp() AS batch_time")
-        .groupBy("img_url", "platform", F.window("snapshot_ts", "1 day"))
-        .agg(
-            F.expr("min(struct(loaded_at, listing_id, snapshot_ts, amount)) AS first"),
-            F.expr("min(batch_time) AS first_batch"),
-            F.expr("max(batch_time) AS last_batch"),
+
+    def earliest(usable: DataFrame, day: Column) -> DataFrame:
+        return (
+            usable.selectExpr("*", "coalesce(price, price_sell) AS amount", "current_timestamp() AS batch_time")
+            .groupBy("img_url", "platform", day)
+            .agg(
+                F.expr("min(struct(loaded_at, listing_id, snapshot_ts, amount)) AS first"),
+                F.expr("min(batch_time) AS first_batch"),
+                F.expr("max(batch_time) AS last_batch"),
+            )
         )
-    )
-    return [stream.publish(days, "first_arrivals", "update", _not_passed_on_yet), stream.append(set_aside, "set_aside")]
+
+    fault = f"IF(img_url <> '', {_TIMING_FAULT}, 'no_image')"
+    return _start_windowed(stream, "first_arrivals", fault, WINDOW_HOURS, earliest, _not_passed_on_yet)
 
 
 def first_arrivals(stream: Stream) -> DataFrame:
@@ -121,17 +161,17 @@ def start_price_drop_alerts(stream: Stream) -> list[StreamingQuery]:
     The last prices are a table and not per-key state, whose function would get all rows of a promoted
     offer in one task. Alerts are written first, so a batch that is run again finds the prices it started from.
     """
-    alerts, last_prices = stream.table("alerts"), stream.table("last_prices")
+    alerts, last_prices = stream.table("alerts"), KeyedTable(stream.table("last_prices"), LAST_PRICE_SCHEMA, OFFER)
 
     def write(batch: DataFrame, label: str) -> None:
-        known = last_prices.latest(LAST_PRICE_SCHEMA)
+        known = last_prices.rows_for(batch)
         arrivals = batch.select(*known.columns).union(known)
         alerts.add(price_drops(arrivals), label)
         earliness = arrivals.selectExpr("*", "struct(-unix_micros(loaded_at), ~listing_id) AS earliness")
         newest = greatest_per_group(
             earliness, OFFER, ["snapshot_ts", "earliness"], ["loaded_at", "listing_id", "amount"]
         )
-        last_prices.add(newest.drop("earliness"), label)
+        last_prices.update(newest.drop("earliness"), label)
 
     sightings = priced_sightings(stream.read("listings")).select(
         *OFFER, "snapshot_ts", "loaded_at", "listing_id", "amount"

@@ -9,24 +9,36 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.config.rules import SegmentRules
 from shelfwatch.config.selectors import Selector
 from shelfwatch.functions.times import MINUTE, period_of
-from shelfwatch.operators.gate import CAPTCHA, OK, rejected_pages, with_verdict
+from shelfwatch.operators.gate import CAPTCHA, OK, with_verdict
+from shelfwatch.operators.sites import gate_and_extract, rejections
 from shelfwatch.plans.crawl_report import classified_listings
 from shelfwatch.streaming.landing import Stream
 
 SESSION_GAP = 10 * MINUTE
 
+LISTING_SCHEMA = """
+    page_id bigint, card_no int, platform string, snapshot_ts timestamp, name string, price bigint, rating double,
+    img_url string, predicted_segment string, confidence double"""
 SESSION_SCHEMA = """
     site string, first_fetch timestamp, last_fetch timestamp, n_pages bigint, n_rejected bigint, n_captcha bigint,
     first_failure timestamp"""
 
 
 def start_extraction(stream: Stream, selectors: Sequence[Selector], rules: SegmentRules) -> list[StreamingQuery]:
-    """Append the classified listings of landed pages to ``listings``, and pages turned away to ``rejected_pages``."""
-    pages = stream.read("crawl_pages")
-    return [
-        stream.append(classified_listings(pages, selectors, rules), "listings"),
-        stream.append(rejected_pages(pages), "rejected_pages"),
-    ]
+    """Append the classified listings of landed pages to ``listings``, and pages turned away to ``rejected_pages``.
+
+    Each page is read and checked once for both.
+    """
+
+    def split(extracted: DataFrame) -> dict[str, DataFrame]:
+        return {"listings": classified_listings(extracted, rules), "rejected_pages": rejections(extracted)}
+
+    return [stream.publish(gate_and_extract(stream.read("crawl_pages"), selectors), "listings", split)]
+
+
+def extracted_listings(stream: Stream) -> DataFrame:
+    """All listings so far."""
+    return stream.table("listings").appended(LISTING_SCHEMA)
 
 
 def _join_slots(slots: DataFrame) -> DataFrame:
@@ -63,7 +75,7 @@ def start_health_watch(stream: Stream) -> list[StreamingQuery]:
             F.expr(f"min(IF(verdict <> '{OK}', fetched_at, NULL)) AS first_failure"),
         )
     )
-    return [stream.publish(slots, "sessions", "complete", _join_slots)]
+    return [stream.publish(slots, "sessions", lambda batch: {"sessions": _join_slots(batch)}, "complete")]
 
 
 def crawl_sessions(stream: Stream) -> DataFrame:

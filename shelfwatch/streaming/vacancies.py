@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwatch.functions.times import utc_day
 from shelfwatch.operators.job_board import fetched_vacancies, read_responses
 from shelfwatch.operators.salaries import in_bands
+from shelfwatch.sources.keyed import KeyedTable
 from shelfwatch.streaming.landing import Stream
 
 BAND_SCHEMA = "fetch_day date, band_min bigint, n_vacancies bigint"
@@ -24,22 +25,19 @@ def start_band_counts(stream: Stream) -> list[StreamingQuery]:
     The ids already counted are a table, ``seen_responses``. It is written after the counts, so a batch
     that is run again finds the ids it started from.
     """
-    bands, seen = stream.table("bands"), stream.table("seen_responses")
+    bands, seen = stream.table("bands"), KeyedTable(stream.table("seen_responses"), SEEN_SCHEMA, ["response_id"])
 
     def write(batch: DataFrame, label: str) -> None:
-        # Ids mostly rise, so the batch's range skips nearly all files of the table.
-        lowest, highest = batch.selectExpr("min(response_id)", "max(response_id)").first()
-        known = seen.appended(SEEN_SCHEMA).where(F.col("response_id").between(lowest, highest))
         # Copies of a response collapse before the shuffle; a stateful dropDuplicates would send all to one task.
-        fresh = batch.dropDuplicates(["response_id"]).join(known, "response_id", "left_anti")
+        fresh = batch.dropDuplicates(["response_id"]).join(seen.rows_for(batch), "response_id", "left_anti")
         totals = (
             in_bands(fetched_vacancies(read_responses(fresh)))
             .select(utc_day("fetched_at").alias("fetch_day"), "band_min", F.expr("1L AS n_vacancies"))
-            .union(daily_bands(stream))
+            .union(bands.latest(BAND_SCHEMA))
             .groupBy("fetch_day", "band_min")
             .agg(F.expr("sum(n_vacancies) AS n_vacancies"))
         )
         bands.add(totals, label)
-        seen.add(batch.select("response_id").distinct(), label)
+        seen.update(batch.select("response_id").distinct(), label)
 
     return [stream.for_each_batch(stream.read("vacancy_pages"), "bands", write)]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfwatch.config.rules import default_rules
+from shelfwatch.config.selectors import default_selectors
 from shelfwatch.plans import classification, offer_store
 from shelfwatch.plans import vacancies as vacancy_plans
 from shelfwatch.queries import offers_sql
@@ -19,9 +20,11 @@ from tests.support import assert_same_rows, at, read_rows, run_sql, write_rows
 
 RULES = default_rules()
 WINDOWS = partial(listings.start_segment_windows, rules=RULES)
+EXTRACTION = partial(pages.start_extraction, selectors=default_selectors(), rules=RULES)
 
 # Each job with its input table, the column that orders its deliveries, and the reader of its result.
 JOBS = {
+    "extraction": (EXTRACTION, "crawl_pages", "landed_at", pages.extracted_listings),
     "crawl health": (pages.start_health_watch, "crawl_pages", "landed_at", pages.crawl_sessions),
     "files": (partial(files.start_classification, rules=RULES), "listing_files", "landed_at", files.segment_totals),
     "windows": (WINDOWS, "listings", "loaded_at", listings.segment_windows),
@@ -35,6 +38,11 @@ def stream_in(spark, folder: Path) -> Stream:
     return Stream(spark, str(folder / "landing"), str(folder / "output"))
 
 
+def listing(listing_id: int, crawl_day: float, load_day: float) -> dict:
+    times = {"snapshot_ts": at(days=crawl_day), "loaded_at": at(days=load_day)}
+    return {"listing_id": listing_id, "platform": str(listing_id), "img_url": "a", **times}
+
+
 def stop_after_first_write(patch: pytest.MonkeyPatch) -> None:
     add = Table.add
 
@@ -71,17 +79,27 @@ def test_a_stream_that_is_stopped_inside_a_batch_ends_like_a_single_batch(
 
 @pytest.mark.parametrize(("job", "open_keys"), [(WINDOWS, 4), (listings.start_first_arrivals, 1)])
 def test_closed_periods_leave_the_state_and_late_rows_are_set_aside(spark, tmp_path, job, open_keys):
-    def listing(listing_id: int, crawl_day: int, load_day: int) -> dict:
-        times = {"snapshot_ts": at(days=crawl_day), "loaded_at": at(days=load_day)}
-        return {"listing_id": listing_id, "platform": "ozon", "img_url": "a", **times}
-
     stream = stream_in(spark, tmp_path)
     write_rows(Path(stream.landing, "all.parquet"), "listings", [listing(1, 0, 0), listing(2, 9, 9), listing(3, 1, 9)])
     queries = job(stream)
     for query in queries:
         query.awaitTermination()
     assert queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] == open_keys
-    assert_same_rows(stream.appended("set_aside").select("listing_id", "reason"), [(3, "late")])
+    assert_same_rows(listings.set_aside(stream).select("listing_id", "reason"), [(3, "late")])
+
+
+@pytest.mark.parametrize(
+    ("name", "counted", "missed"),
+    [("windows", {"1": 4, "3": 2, "4": 4}, [2, 3]), ("first arrivals", {"1": 1, "4": 1}, [2, 3])],
+)
+def test_every_row_of_a_delivery_out_of_order_is_counted_or_set_aside(spark, tmp_path, name, counted, missed):
+    job, _, _, result = JOBS[name]
+    stream = stream_in(spark, tmp_path)
+    for number, rows in enumerate([[listing(1, 9, 9)], [listing(2, 0, 0), listing(3, 7.6, 7.6), listing(4, 8.1, 8.1)]]):
+        write_rows(Path(stream.landing, f"{number}.parquet"), "listings", rows)
+        run(job, stream)
+    assert dict(result(stream).groupBy("platform").count().collect()) == counted
+    assert_same_rows(listings.set_aside(stream).select("listing_id", "reason"), [(n, "out_of_order") for n in missed])
 
 
 def test_a_running_stream_picks_up_deliveries_and_a_late_page_joins_two_sessions(spark, tmp_path):
