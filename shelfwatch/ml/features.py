@@ -59,9 +59,9 @@ def tokens_sql(text: str) -> str:
     return rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}_]{{2,}}+', 0)"
 
 
-def title_terms() -> Column:
-    """The words of ``platform`` and ``name``, and each two neighbouring ones."""
-    words = tokens_sql("concat_ws(' ', platform, name)")
+def title_terms(title: str = "concat_ws(' ', platform, name)") -> Column:
+    """The words of a SQL text, by default ``platform`` and ``name``, and each two neighbouring ones."""
+    words = tokens_sql(title)
     pairs = "transform(slice(words, 2, array_size(words)), (word, i) -> concat(words[i], ' ', word))"
     return F.expr(f"transform(array({words}), words -> concat(words, {pairs}))[0]")
 
@@ -124,9 +124,16 @@ def term_weight_rows(documents: DataFrame, vocabulary: Vocabulary, key: str) ->
     return cells.selectExpr(key, "term", "bigint(tf) AS tf", "weight")
 
 
-def label_counts(examples: DataFrame) -> dict[str, int]:
-    """How many examples each segment has, the segments in code-point order."""
-    return dict(sorted(collect_settings(examples.groupBy("segment").count(), "distinct labels")))
+def summarize(examples: DataFrame) -> tuple[dict[str, int], float, float]:
+    """From one scan: each segment's number of examples, and the mean and population deviation of all prices.
+
+    Segments come in code-point order. Unknown and negative prices count as 0.
+    """
+    measures = "count(*)", "avg(greatest(price, 0))", "stddev_pop(greatest(price, 0))"
+    rows = collect_settings(examples.rollup("segment").agg(*map(F.expr, measures)), "distinct labels")
+    summaries = {segment: summary for segment, *summary in rows}
+    _, mean, deviation = summaries.pop(None, (0, 0.0, 0.0))
+    return {segment: summaries[segment][0] for segment in sorted(summaries)}, mean, deviation
 
 
 def label_index(labels: Sequence[str]) -> Column:
@@ -134,12 +141,6 @@ def label_index(labels: Sequence[str]) -> Column:
     return (F.array_position(constant(list(labels), "array<string>"), F.col("segment")) - 1).cast("int")
 
 
-def price_moments(examples: DataFrame) -> tuple[float, float]:
-    """Mean and population standard deviation of the prices, unknown and negative ones counting as 0."""
-    mean, deviation = examples.selectExpr("avg(greatest(price, 0))", "stddev_pop(greatest(price, 0))").first()
-    return mean or 0.0, deviation or 0.0
-
-
 def standardized(price: str, mean: float, deviation: float) -> Column:
     """A SQL price in standard deviations from the mean; 0 if all prices are equal."""
     return F.expr(f"({price} - {mean!r}D) / {deviation!r}D" if deviation else "0D")

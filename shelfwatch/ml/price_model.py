@@ -1,11 +1,12 @@
 """Estimating a price from a listing's platform, title and location, for listings that show none.
 
 Prices are multiplicative: twice the area or a better graphics card scales them. So this is a ridge
-regression on the logarithm of the price. It is solved from the normal equations, in one pass.
+regression on the logarithm of the price. Terms are hashed, so even the rarest model number has a weight.
 """
 
 import math
 
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 from shelfwatch.config.rules import SegmentRules
 from shelfwatch.functions.printed import floor_area
 from shelfwatch.functions.text import digest, or_empty
-from shelfwatch.ml.features import fit_vocabulary, tokens_sql, with_term_counts
+from shelfwatch.ml.features import tokens_sql
 from shelfwatch.operators.listings import PROPERTY_PLATFORM, with_amount
 from shelfwatch.operators.segments import classify, segment_by_price
 from shelfwatch.operators.skew import salted_join
 from shelfwatch.sources.workspace import materialize_counted
 
-VOCABULARY_SIZE = 1_000
+HASHED_TERMS = 2**18
 RIDGE_PENALTY = 0.01
+MAX_ITERATIONS = 30
 AREA_CLASSES_PER_DOUBLING = 4
 # A title whose length is a multiple of this is held out, so all its repeats are held out together.
 HELD_OUT_LENGTH_STEP = 5
@@ -29,10 +31,10 @@ _TITLE = ("title", "platform", "name", "location")
 
 
 def with_usage(listings: DataFrame) -> DataFrame:
-    """The named listings with their ``amount`` and ``usage``: 'unpriced', 'test' or 'train'."""
+    """The listings with their ``amount`` and ``usage``: 'unpriced', 'test' or 'train'."""
     usage = f"""CASE WHEN amount <= 0 THEN 'unpriced'
                      WHEN length(name) % {HELD_OUT_LENGTH_STEP} = 0 THEN 'test' ELSE 'train' END AS usage"""
-    return with_amount(listings.where("name <> ''")).selectExpr("*", usage)
+    return with_amount(listings.fillna({"name": ""})).selectExpr("*", usage)
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:
@@ -43,11 +45,12 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     return rows.withColumn("terms", F.concat(F.expr(tokens_sql("concat_ws(' ', name, location)")), extras))
 
 
-def with_estimate(listings: DataFrame) -> DataFrame:
+def with_estimate(listings: DataFrame, n_hashed_terms: int = HASHED_TERMS) -> DataFrame:
     """:func:`with_usage`, plus the ``estimate`` of a model that saw only the 'train' rows; null without any.
 
     Each distinct title is read, learnt from and estimated once, at its commonest price. So a promoted
-    offer gets no extra weight, and a misread price has no say.
+    offer gets no extra weight, and a misread price has no say. A nameless listing is never learnt from, and
+    is estimated from its platform and location.
     """
     rows = with_usage(listings).withColumn("title", digest("platform", "name", or_empty("location")))
     to_learn = F.expr("IF(usage = 'train', amount, NULL) AS amount")
@@ -59,18 +62,18 @@ def with_estimate(listings: DataFrame) -> DataFrame:
     if not n_examples:
         return rows.selectExpr("* EXCEPT (title)", "double(NULL) AS estimate")
 
-    examples = titles.where("label IS NOT NULL")
-    vocabulary = fit_vocabulary(examples, VOCABULARY_SIZE)
-    regression = LinearRegression(featuresCol="term_counts", regParam=RIDGE_PENALTY, solver="normal")
-    model = regression.fit(with_term_counts(examples, vocabulary, binary=True))
-    estimates = model.transform(with_term_counts(titles, vocabulary, binary=True)).selectExpr(
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_hashed_terms, binary=True)
+    hashed = hashing.transform(titles)
+    regression = LinearRegression(regParam=RIDGE_PENALTY, solver="l-bfgs", maxIter=MAX_ITERATIONS)
+    model = regression.fit(hashed.where("label IS NOT NULL"))
+    estimates = model.transform(hashed).selectExpr(
         "title", f"exp(least(greatest(prediction, 0), {_HIGHEST_LOG_PRICE}D)) AS estimate"
     )
     return salted_join(rows, estimates, ["title"], "listing_id").drop("title")
 
 
 def segment_unpriced(listings: DataFrame, rules: SegmentRules) -> DataFrame:
-    """Each named listing without a price, with the segment of its estimated price beside the rules' own guess."""
+    """Each listing without a price, with the segment of its estimated price beside the rules' own guess."""
     return classify(with_estimate(listings).where("usage = 'unpriced'"), rules).select(
         "listing_id",
         "platform",

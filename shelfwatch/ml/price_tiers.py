@@ -75,13 +75,22 @@ def fit_tiers(listings: DataFrame) -> DataFrame:
 
 
 def as_thresholds(tiers: DataFrame) -> DataFrame:
-    """Tiers as rows of ``segment_thresholds``: ranges from 0 that meet halfway, on the log scale, between centres."""
-    by_price = "OVER (PARTITION BY platform ORDER BY centre_price, tier)"
-    ranges = tiers.selectExpr(
-        "platform",
-        f"bigint(row_number() {by_price}) AS priority",
-        f"coalesce(ceil(sqrt(centre_price * lag(centre_price) {by_price})), 0) AS min_price",
-        f"ceil(sqrt(centre_price * lead(centre_price) {by_price})) AS max_price",
+    """Tiers as rows of ``segment_thresholds``, under which every offer gets the segment of its own tier.
+
+    Ranges start at 0 and meet halfway, on the log scale, between centres. A tier without offers gets none.
+    """
+    by_price = "OVER (PARTITION BY platform ORDER BY min_price)"
+    halfway = f"ceil(sqrt(centre_price * lag(centre_price) {by_price}))"
+    start = f"least(coalesce(greatest({halfway}, lag(max_price) {by_price} + 1), 0), min_price)"
+    segment = F.element_at(constant(SEGMENTS, "array<string>"), F.col("tier"))
+    return (
+        tiers.where("n_offers > 0")
+        .select("platform", segment.alias("segment"), F.expr(f"{start} AS min_price"))
+        .selectExpr(
+            "platform",
+            f"bigint(row_number() {by_price}) AS priority",
+            "segment",
+            "min_price",
+            f"lead(min_price) {by_price} AS max_price",
+        )
     )
-    segment = F.get(constant(SEGMENTS, "array<string>"), F.expr("int(priority) - 1"))
-    return ranges.select("platform", "priority", segment.alias("segment"), "min_price", "max_price")

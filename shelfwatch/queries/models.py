@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import SegmentRules, load_keywords, load_rules
-from shelfwatch.ml import evaluation, features, price_model, price_tiers
+from shelfwatch.ml import evaluation, features, keywords, price_model, price_tiers
 from shelfwatch.ml.segment_model import SegmentModel, TooFewExamples, train
 from shelfwatch.ml.split import with_split
 from shelfwatch.operators.labels import usable_examples
 from shelfwatch.operators.listings import with_amount
 from shelfwatch.plans import classification
-from shelfwatch.sources.store import no_rows, together
+from shelfwatch.sources.store import Table, no_rows
 from shelfwatch.sources.tables import read_table, spread
-from shelfwatch.sources.workspace import new_folder
+from shelfwatch.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +60,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_prices_encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the training prices and number the segment labels."""
     examples = usable_examples(_labeled(spark, data_dir))
-    labels, (mean, deviation) = together(
-        spark, lambda: features.label_counts(examples), lambda: features.price_moments(examples)
-    )
+    labels, mean, deviation = features.summarize(examples)
     return examples.select(
         "label_id",
         "segment",
@@ -137,7 +135,7 @@ def label_train_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn prices from titles, so that unpriced listings get an estimate instead of a keyword guess."""
-    estimated = price_model.with_estimate(read_table(spark, data_dir, "listings"))
+    estimated = price_model.with_estimate(read_table(spark, data_dir, "listings").where("name <> ''"))
     return estimated.select("listing_id", "amount", "usage", "estimate")
 
 
@@ -154,3 +152,11 @@ def fit_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def propose_segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the fitted price tiers into a table that can replace ``segment_thresholds``."""
     return price_tiers.as_thresholds(fit_price_tiers(spark, data_dir))
+
+
+def propose_segment_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find new title keywords that tell the segment, and write a table that can replace ``segment_keywords``."""
+    rules = load_rules(spark, data_dir)
+    proposals = materialize(keywords.propose_keywords(read_table(spark, data_dir, "listings"), rules))
+    Table(spark, new_folder(spark, "segment-keywords")).add(keywords.extended_keywords(proposals, rules))
+    return proposals

@@ -1,6 +1,6 @@
 """What the feature queries return, in DuckDB's SQL over views named like the input tables."""
 
-from shelfwatch.queries.common_sql import USABLE_EXAMPLES
+from shelfwatch.queries.common_sql import CLASSIFIED_LISTINGS, LATEST_OFFERS, USABLE_EXAMPLES, classified
 
 _TERMS = rf"""(
     SELECT label_id, unnest(words || list_transform(words[2:], lambda word, i: words[i] || ' ' || word)) AS term
@@ -48,3 +48,21 @@ FROM (
     SELECT *, avg(base) OVER () AS price_mean, stddev_pop(base) OVER () AS price_std
     FROM (SELECT *, greatest(amount, 0) AS base FROM {USABLE_EXAMPLES}))
 """
+
+PROPOSE_SEGMENT_KEYWORDS = rf"""
+WITH examples AS MATERIALIZED (
+    SELECT lower(name) AS title, predicted_segment AS segment, regexp_extract_all(title, '[\pL\pN_]{{2,}}') AS words
+    FROM {classified(LATEST_OFFERS)}),
+defaulted AS MATERIALIZED (SELECT lower(name) AS title FROM {CLASSIFIED_LISTINGS} WHERE amount = 0 AND confidence = 0.5),
+candidates AS (
+    SELECT keyword FROM (
+        SELECT unnest(list_distinct(words || list_transform(words[2:], lambda word, i: words[i] || ' ' || word)))
+            AS keyword
+        FROM examples)
+    WHERE keyword NOT IN (SELECT keyword FROM segment_keywords) GROUP BY keyword HAVING count(*) >= 10),
+proposals AS (
+    SELECT keyword, segment, sum(count(*)) OVER (PARTITION BY keyword)::BIGINT AS n_hits, count(*) AS n_agree
+    FROM candidates JOIN examples ON contains(title, keyword)
+    GROUP BY keyword, segment QUALIFY n_hits >= 10 AND 10 * n_agree >= 7 * n_hits)
+SELECT *, (SELECT count(*) FROM defaulted WHERE contains(title, keyword)) AS n_defaulted FROM proposals
+"""

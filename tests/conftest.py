@@ -16,6 +16,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # A plan whose generated code is too large must fail here, and not just run slowly.
+        "spark.sql.codegen.fallback": "false",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="warehouse-"),
     }
@@ -40,6 +42,11 @@ def sample_dir() -> str:
     return _sample_tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _sample_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))

@@ -20,7 +20,7 @@ from shelfwatch.operators.segments import classify
 from shelfwatch.queries import listings, models, offers, vacancies
 from shelfwatch.sources.tables import read_table
 from tests.brute_force.values import finite, first_known
-from tests.support import assert_same_rows, dicts, grouped, read_rows, write_rows
+from tests.support import assert_same_rows, at, dicts, grouped, read_rows, write_rows
 
 
 def listings_in(data_dir: str) -> list[dict]:
@@ -126,7 +126,8 @@ def test_price_tiers_equal_plain_k_means(spark, data_dir):
 
 def test_proposed_thresholds_put_each_tier_in_its_own_segment(spark, tmp_path):
     tiers = spark.createDataFrame(
-        [("shop", n, 10.0**n) for n in (2, 1, 4, 3)], "platform string, tier int, centre_price double"
+        [("shop", n, 10.0**n, 1, 10**n, 10**n) for n in (2, 1, 4, 3)],
+        "platform string, tier int, centre_price double, n_offers bigint, min_price bigint, max_price bigint",
     )
     as_thresholds(tiers).write.parquet(f"{tmp_path}/segment_thresholds.parquet")
     write_rows(tmp_path / "segment_keywords.parquet", "segment_keywords", [])
@@ -135,6 +136,29 @@ def test_proposed_thresholds_put_each_tier_in_its_own_segment(spark, tmp_path):
     assert load_rules(spark, str(tmp_path)).ranges == expected
 
 
+def test_empty_and_twin_tiers_get_no_range(spark, tmp_path):
+    prices = {"flat": [1_000] * 9, "two": [100] * 7 + [10_000] * 2}
+    rows = [
+        {"listing_id": n, "platform": platform, "img_url": str(n), "snapshot_ts": at(), "price": price}
+        for platform, own in prices.items()
+        for n, price in enumerate(own)
+    ]
+    write_rows(tmp_path / "listings.parquet", "listings", rows)
+    proposed = dicts(models.propose_segment_thresholds(spark, str(tmp_path)).orderBy("platform", "priority"))
+    edge = proposed[-1]["min_price"]
+    assert edge in (1_000, 1_001)
+    assert [tuple(row.values()) for row in proposed] == [
+        ("flat", 1, SEGMENTS[0], 0, None), ("two", 1, SEGMENTS[0], 0, edge), ("two", 2, SEGMENTS[3], edge, None)
+    ]
+
+
+def test_every_unpriced_listing_gets_an_estimated_segment_even_without_a_name(spark, awkward_dir):
+    unpriced = [row for row in listings_in(awkward_dir) if row["amount"] <= 0]
+    assert not all(row["name"] for row in unpriced)
+    segmented = models.segment_unpriced_listings(spark, awkward_dir).where(F.col("estimated_segment").isin(*SEGMENTS))
+    assert_same_rows(segmented.select("listing_id"), [(row["listing_id"],) for row in unpriced])
+
+
 def test_relisted_offers_equal_a_plain_graph_search(spark, data_dir, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 600)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)

@@ -5,6 +5,7 @@ from functools import partial
 from operator import itemgetter
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import SegmentRules, default_rules
@@ -12,9 +13,10 @@ from shelfwatch.ml import evaluation
 from shelfwatch.ml.features import NUMERIC_FEATURES
 from shelfwatch.ml.segment_model import SegmentModel, TooFewExamples, score, train
 from shelfwatch.ml.split import with_fold, with_split
+from shelfwatch.operators.labels import usable_examples
 from shelfwatch.operators.listings import with_amount
 from shelfwatch.plans import classification
-from shelfwatch.queries import listings, models
+from shelfwatch.queries import listings, models, streams
 from shelfwatch.sources.tables import read_table
 from shelfwatch.sources.workspace import materialize_counted
 from shelfwatch.streaming.landing import backfill
@@ -71,6 +73,50 @@ def test_forest_is_accurate_on_held_out_rows(spark, sample_dir, training):
     assert_same_rows(training.predictions.select(columns), models.stratified_split(spark, sample_dir).select(columns))
 
 
+def test_the_forest_sees_the_exact_term_weights_and_grows_full_leaves(spark, sample_dir, training):
+    encoder, usable = training.model.encoder, usable_examples(read_table(spark, sample_dir, "labeled_listings"))
+    vectors = encoder.encode(usable, "price").select("label_id", vector_to_array(F.col("features"))).collect()
+    assert_same_rows(
+        models.tfidf_weights(spark, sample_dir).drop("tf"),
+        [
+            (label_id, name, value)
+            for label_id, vector in vectors
+            for (kind, name), value in zip(encoder.inputs, vector, strict=True)
+            if kind == "term" and value
+        ],
+    )
+    assert training.model.forest.getMinInstancesPerNode() == 1
+
+
+def test_training_query_is_accurate_on_over_ten_thousand_examples(spark, large_dir):
+    rows = dicts(models.train_segment_model(spark, large_dir))
+    held_out = [row["predicted_segment"] == row["segment"] for row in rows if row["split"] == "test"]
+    assert len(rows) >= 10_000
+    assert sum(held_out) >= 0.78 * len(held_out)
+
+
+def test_report_queries_describe_a_model_of_their_own(spark, small_dir):
+    sizes = Counter(row["segment"] for row in read_rows(small_dir, "labeled_listings") if row["segment"])
+    report = dicts(models.model_class_report(spark, small_dir))
+    assert {row["segment"]: row["n_train"] + row["n_test"] for row in report} == sizes
+    assert report[0]["accuracy"] == sum(row["n_correct"] for row in report) / sum(row["n_test"] for row in report)
+    assert models.model_feature_importance(spark, small_dir).where("place = 1").first().feature == "price"
+
+
+def test_scoring_queries_agree_in_batch_and_stream(spark, small_dir):
+    named = Counter("rules" if row["name"] is None else "model" for row in read_rows(small_dir, "listings"))
+    scored, drift = dicts(models.classify_with_saved_model(spark, small_dir)), streams.stream_model_scoring(spark, small_dir)
+    assert Counter(row["method"] for row in scored) == named
+    assert drift.selectExpr("sum(n_by_model)", "sum(n_listings * mean_confidence)").first() == pytest.approx(
+        (named["model"], sum(row["confidence"] for row in scored))
+    )
+
+
+def test_bootstrap_query_mostly_reproduces_its_own_labels(spark, small_dir):
+    labeled = models.label_train_classify(spark, small_dir).where("auto_labeled AND method = 'model'")
+    assert labeled.selectExpr("avg(int(predicted_segment = rule_segment))").first()[0] >= 0.8
+
+
 def test_reloaded_model_predicts_the_same(spark, sample_dir, training, saved_model):
     assert saved_model.encoder == training.model.encoder
     examples = read_table(spark, sample_dir, "labeled_listings").where("segment <> ''")
