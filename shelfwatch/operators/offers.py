@@ -6,7 +6,7 @@ so its repeats are folded by aggregation first, and its timeline is worked on an
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import MIDDLE, SegmentRules
@@ -18,6 +18,8 @@ from shelfwatch.operators.segments import classify, segment_by_price
 from shelfwatch.operators.skew import greatest_per_group, with_hot_keys_apart
 from shelfwatch.sources.workspace import materialize
 
+DAYS_UNTIL_GONE = 3
+
 
 def merge_sightings(state: DataFrame, listings: DataFrame, rules: SegmentRules) -> DataFrame:
     """The offers' state after a load. The merge is associative, so the order and cut of loads don't matter."""
@@ -153,3 +155,32 @@ def price_index(listings: DataFrame) -> DataFrame:
         "exp(log_ratio) AS day_ratio",
         "100 * exp(sum(log_ratio) OVER (PARTITION BY platform ORDER BY crawl_day)) AS price_index",
     )
+
+
+def time_on_market(listings: DataFrame, rules: SegmentRules) -> DataFrame:
+    """Kaplan-Meier curves of how many days offers stay listed, per platform and the segment they started in.
+
+    An offer has ended if its platform was still crawled ``DAYS_UNTIL_GONE`` days after its last sighting. Otherwise
+    it is open, and counts as listed for as long as it was seen.
+    """
+    offers = (
+        classify(with_amount(listings.where(IS_SIGHTING)), rules)
+        .groupBy(F.xxhash64(*OFFER), *OFFER)
+        .agg(
+            F.expr("min(struct(snapshot_ts, listing_id, predicted_segment AS segment)) AS first"),
+            F.max(utc_day("snapshot_ts")).alias("last_day"),
+        )
+    )
+    n_days = (F.datediff("last_day", utc_day("first.snapshot_ts")) + 1).alias("n_days")
+    has_ended = f"datediff(max(last_day) OVER (PARTITION BY platform), last_day) >= {DAYS_UNTIL_GONE}"
+    curve = Window.partitionBy("platform", "segment")
+    return (
+        offers.groupBy("platform", F.col("first.segment").alias("segment"), n_days, "last_day")
+        .count()
+        .selectExpr("*", f"{has_ended} AS has_ended")
+        .groupBy("platform", "segment", "n_days")
+        .agg(F.expr("sum(IF(has_ended, count, 0)) AS n_ended"), F.expr("sum(IF(has_ended, 0, count)) AS n_open"))
+        .withColumn("n_at_risk", F.expr("sum(n_ended + n_open)").over(curve.orderBy(F.desc("n_days"))))
+        .withColumn("share_listed", F.product(F.expr("1 - n_ended / n_at_risk")).over(curve.orderBy("n_days")))
+        .select("platform", "segment", "n_days", "n_at_risk", "n_ended", "n_open", "share_listed")
+    )

@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.skew import find_hot_keys, salt_count
 from shelfwatch.sources.tables import spread
 from shelfwatch.sources.workspace import materialize
 
@@ -64,12 +65,16 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
         "signature", "source AS other_source", "set_id AS smaller", "n AS m", "ends AS smaller_ends"
     )
     larger = _signatures(ordered, f"array({_width('n', threshold)})", threshold).withColumnRenamed("set_id", "larger")
+    # The larger sets of a crowded signature are shared among salts, and its smaller ones go to each of those.
+    salts = salt_count(["signature"], find_hot_keys(larger, ["signature"]))
+    larger = larger.withColumn("salt", F.pmod(F.hash("larger"), salts))
+    smaller = smaller.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # The other source is part of the join key, so look-alikes within one source never meet.
-    holders = smaller.select("signature", "other_source").distinct()
-    # Spark's size estimate ignores the explode and would broadcast. In a merge join it splits crowded signatures.
-    aimed = larger.join(holders.hint("merge"), "signature").where("source <> other_source")
+    holders = smaller.select("signature", "salt", "other_source").distinct()
+    # Spark's size estimate ignores the explode and would broadcast.
+    aimed = larger.join(holders.hint("merge"), ["signature", "salt"]).where("source <> other_source")
     return (
-        aimed.join(smaller.hint("merge"), ["signature", "other_source"])
+        aimed.join(smaller.hint("merge"), ["signature", "salt", "other_source"])
         .where(f"(m < n OR m = n AND smaller < larger) AND m >= {_at_least('n', threshold)}")
         .where(f"width + least(n - ends, m - smaller_ends) >= {_at_least('m + n', threshold / (1 + threshold))}")
         .select("larger", "smaller")

@@ -31,7 +31,7 @@ def _hash_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hashes))})")
 
 
-def _salt_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
+def salt_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
     """Into how many parts a row's key is split: a power of two that follows its size, and 1 unless it is hot."""
     rows_per_salt = max(HOT_KEY_ROWS / 4, sum(hot.values()) / SALT_BUDGET)
     by_count = defaultdict(list)
@@ -56,7 +56,7 @@ def salted_join(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = _salt_count(keys, hot)
+    salts = salt_count(keys, hot)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -114,8 +114,12 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 
 
 def explode_range(rows: DataFrame, name: str, first: str, last: str, step: int = 1) -> DataFrame:
-    """One row per row and number from column ``first`` to column ``last``, without building one long array."""
+    """One row per row and number from column ``first`` to column ``last``, without building one long array.
+
+    A long range is cut into stretches, and those are shared among all cores before they are counted out.
+    """
     stretch = step * NUMBERS_PER_ARRAY
     stretches = rows.selectExpr("*", f"explode(sequence(bigint({first}), {last}, {stretch})) AS _start")
     numbers = f"sequence(_start, least(_start + {stretch - step}, {last}), {step})"
-    return stretches.selectExpr("* EXCEPT (_start)", f"explode({numbers}) AS {name}")
+    shared = stretches.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return shared.selectExpr("* EXCEPT (_start)", f"explode({numbers}) AS {name}")

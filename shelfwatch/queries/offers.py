@@ -43,6 +43,11 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.segment_transitions(_listings(spark, data_dir), load_rules(spark, data_dir))
 
 
+def offer_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long offers stay listed per platform and segment, allowing for those that are listed still."""
+    return offers.time_on_market(_listings(spark, data_dir), load_rules(spark, data_dir))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch misread prices by comparing each with its offer's usual price."""
     return price_checks.price_outliers(_listings(spark, data_dir))

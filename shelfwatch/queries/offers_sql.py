@@ -138,3 +138,18 @@ FROM words a JOIN words b ON a.word = b.word AND a.listing_id < b.listing_id AND
 GROUP BY a.listing_id, b.listing_id, a.n, b.n, a.amount, b.amount
 HAVING 5 * count(*) >= 4 * (a.n + b.n - count(*))
 """
+
+OFFER_TIME_ON_MARKET = f"""
+WITH offers AS (
+    SELECT platform, arg_min(predicted_segment, (snapshot_ts, listing_id)) AS segment,
+           max({utc_day("snapshot_ts")}) AS last_day, (last_day - min({utc_day("snapshot_ts")}) + 1)::INT AS n_days
+    FROM {CLASSIFIED_LISTINGS} WHERE img_url <> '' AND snapshot_ts IS NOT NULL GROUP BY platform, img_url),
+steps AS (
+    SELECT platform, segment, n_days,
+           sum(count(*)) OVER (PARTITION BY platform, segment ORDER BY n_days DESC)::BIGINT AS n_at_risk,
+           count(*) FILTER (has_ended) AS n_ended, count(*) FILTER (NOT has_ended) AS n_open
+    FROM (SELECT *, max(last_day) OVER (PARTITION BY platform) - last_day >= 3 AS has_ended FROM offers)
+    GROUP BY platform, segment, n_days)
+SELECT *, product(1 - n_ended / n_at_risk) OVER (PARTITION BY platform, segment ORDER BY n_days) AS share_listed
+FROM steps
+"""

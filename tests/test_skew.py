@@ -63,6 +63,13 @@ def test_salted_join_shares_a_hot_key_among_tasks(spark, low_limits):
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 600
 
 
+def test_a_long_range_is_counted_out_by_several_tasks(spark):
+    numbers = skew.explode_range(spark.sql("SELECT 1 AS first, 3000000 AS last"), "n", "first", "last")
+    shares = numbers.groupBy(F.spark_partition_id()).agg(F.count("n"), F.sum("n")).collect()
+    assert sum(total for _, _, total in shares) == 3_000_000 * 3_000_001 // 2
+    assert max(count for _, count, _ in shares) <= 3_000_000 / spark.sparkContext.defaultParallelism + 10_000
+
+
 def test_running_total_equals_a_window(lopsided):
     totals = ordering.with_running_total(lopsided, ["key"], F.expr("id div 100"), ["id"], "value")
     plain = "sum(value) OVER (PARTITION BY key ORDER BY id) - value", "sum(value) OVER (PARTITION BY key)"
