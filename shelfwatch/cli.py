@@ -20,7 +20,7 @@ from shelfwatch.plans import classification, crawl_report, exports, offer_store,
 from shelfwatch.queries import catalogue
 from shelfwatch.session import build_session
 from shelfwatch.sources import folders
-from shelfwatch.sources.store import FORMAT_OPTIONS, Table
+from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import SCHEMAS, spread
 from shelfwatch.streaming import files as file_streams
 from shelfwatch.streaming import landing
@@ -81,7 +81,7 @@ def _show(result: DataFrame) -> None:
 def site(run: Run) -> None:
     """Turn one marketplace's pages into a listing snapshot with tables and reports."""
     name, has_addresses = run.options.site, not run.options.html
-    site_snapshots.snapshot_site(run.pages(name), name, run.selectors(), run.options.output, guard=has_addresses)
+    site_snapshots.snapshot_site(run.pages(name), name, run.selectors(), run.options.output, check_url=has_addresses)
 
 
 def procurement(run: Run) -> None:
@@ -145,10 +145,15 @@ def archive(run: Run) -> None:
 
 
 def json_to_table(run: Run) -> None:
-    """Convert JSON files of any shape to tables."""
+    """Convert JSON files of any shape to one wide table."""
     exports.convert_json_files(run.files(), run.options.output)
 
 
+def json_to_shapes(run: Run) -> None:
+    """Convert JSON files to one typed table per set of columns."""
+    exports.write_shape_tables(run.files(), run.options.output)
+
+
 def merge_offers(run: Run) -> None:
     """Merge a load of listings into the table of current offers."""
     offer_store.apply_load(
@@ -199,7 +204,8 @@ def stream(run: Run) -> None:
     """Run a streaming job on a landing folder, every minute or once over what has landed."""
     options = run.options
     interval = None if options.once else options.every
-    landing.run(STREAM_JOBS[options.job](run), landing.Stream(run.spark, options.landing, options.output, interval))
+    source = landing.Stream(run.spark, options.landing, options.output, interval, options.batch_bytes)
+    landing.run(STREAM_JOBS[options.job](run), source)
 
 
 def query(run: Run) -> None:
@@ -238,8 +244,9 @@ OPTIONS = {
     "--name": {"help": "name of this run or load; what is already written under it isn't written again"},
     "--collection": {"help": "use only this collection"},
     "--every": {"default": "1 minute", "help": "time between batches (default: %(default)s)"},
+    "--batch-bytes": {"type": int, "default": landing.BATCH_BYTES, "help": "most input per batch (default: 32 GiB)"},
     "--once": {"action": "store_true", "help": "process what has landed, then stop"},
-    "--format": {"choices": list(FORMAT_OPTIONS), "default": "parquet"},
+    "--format": {"choices": ["parquet", "json", "csv"], "default": "parquet"},
 }
 
 # Each command's options as a usage line would list them: [optional], and one|of|these.
@@ -256,13 +263,14 @@ COMMANDS = {
     validate: "--listings --output",
     archive: "--listings --output",
     json_to_table: "--files|--folders --output",
+    json_to_shapes: "--files|--folders --output",
     merge_offers: "--listings --name --output [--settings]",
     collect_vacancies: "--responses --output",
     merge_vacancies: "--responses --output [--vacancies]",
     areas: "--tree --output",
     salary_mean: "--vacancies|--exports [--collection]",
     salary_bands: "--vacancies|--exports --output [--collection]",
-    stream: "job --landing --output [--every] [--once] [--model] [--settings]",
+    stream: "job --landing --output [--every] [--once] [--batch-bytes] [--model] [--settings]",
     query: "query --tables [--output] [--format]",
 }
 

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import SegmentRules
-from shelfwatch.ml.segment_model import SegmentModel, TooFewExamples, Training, score, score_batch, train
-from shelfwatch.operators.labels import EXAMPLE, add_examples, confident_labels, distinct_examples
+from shelfwatch.ml.segment_model import TEST_ACCURACY, SegmentModel, TooFewExamples, Training, score, score_batch, train
+from shelfwatch.operators.labels import EXAMPLE, confident_labels, distinct_examples, new_examples
 from shelfwatch.operators.listings import with_amount
 from shelfwatch.operators.segments import BY_DEFAULT, classify, segment_shares
-from shelfwatch.operators.snapshot_files import UNREADABLE, loaded_records, read_files, unreadable_files
+from shelfwatch.operators.snapshot_files import RECORD_COLUMNS, UNREADABLE, loaded_records, read_files, unreadable_files
+from shelfwatch.plans.exports import write_display_table
 from shelfwatch.sources import filesystem
 from shelfwatch.sources.folders import read_labeled_file, write_snapshot
-from shelfwatch.sources.store import Table, together, write_tables
+from shelfwatch.sources.keyed import KeyedTable
+from shelfwatch.sources.store import Table, together
 from shelfwatch.sources.tables import SCHEMAS
 from shelfwatch.sources.workspace import materialize
 
@@ -24,6 +26,15 @@ RECORD_KEY = ("file_id", "record_no")
 LABELED_SCHEMA = "file_id bigint, record_no int, name string, price bigint, platform string, segment string"
 TRAINING_SET_SCHEMA = "platform string, name string, price bigint, segment string, origin string, label_id bigint"
 
+# The columns of the classifier's two spreadsheets, in order, with their headers.
+SHEET_HEADERS = {
+    "platform": "platform",
+    **{column: key for key, column in RECORD_COLUMNS.items()},
+    "predicted_segment": "predicted_segment",
+    "confidence": "confidence",
+}
+STATISTICS_HEADERS = {"predicted_segment": "predicted_segment", "n_listings": "Количество", "percent": "Процент"}
+
 
 def _parse_once(files: DataFrame) -> tuple[DataFrame, int]:
     """The files as :func:`read_files` gives them, kept for several outputs, and how many records they hold."""
@@ -65,7 +76,8 @@ def classify_files(
 ) -> DataFrame:
     """:func:`classify_listings` for the records of snapshot files, also as a 'classified' JSON snapshot.
 
-    Unreadable files go to ``quarantine``. Nothing is written if no record loads.
+    Both tables are also written as CSV, to ``sheet`` and ``statistics_sheet``. Unreadable files go to
+    ``quarantine``. Nothing is written if no record loads.
     """
     spark, (read, n_records) = files.sparkSession, _parse_once(files)
     scored = score(with_amount(loaded_records(read), use_sale_price), model, rules)
@@ -73,9 +85,18 @@ def classify_files(
         log.warning("There are no records to classify, so nothing is written.")
         return scored
     classified = Table(spark, f"{output}/classified").write(scored)
-    tables = {"statistics": segment_shares(classified, RECORD_KEY), "quarantine": unreadable_files(read)}
+
+    def write_statistics() -> None:
+        shares = Table(spark, f"{output}/statistics").write(segment_shares(classified, RECORD_KEY))
+        in_order = shares.coalesce(1).sortWithinPartitions("place")
+        write_display_table(in_order, STATISTICS_HEADERS, f"{output}/statistics_sheet")
+
     together(
-        spark, lambda: write_snapshot(classified, output, "classified"), lambda: write_tables(spark, output, tables)
+        spark,
+        write_statistics,
+        lambda: write_snapshot(classified.withColumnsRenamed(SHEET_HEADERS), output, "classified"),
+        lambda: write_display_table(classified, SHEET_HEADERS, f"{output}/sheet"),
+        lambda: Table(spark, f"{output}/quarantine").add(unreadable_files(read)),
     )
     return classified
 
@@ -92,18 +113,26 @@ def auto_label(files: DataFrame, rules: SegmentRules, path: str, use_sale_price:
     return read_labeled_set(files.sparkSession, path)
 
 
+def _training_set(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(Table(spark, path), TRAINING_SET_SCHEMA, EXAMPLE)
+
+
 def seed_training_set(labeled: DataFrame, path: str) -> None:
     """Start the training set at the path from labelled listings, unless it exists."""
-    table = Table(labeled.sparkSession, path)
-    if table.find() is None:
-        table.add(distinct_examples(labeled))
+    examples = _training_set(labeled.sparkSession, path)
+    if examples.table.find() is None:
+        examples.update(distinct_examples(labeled))
 
 
 def extend_training_set(files: DataFrame, rules: SegmentRules, path: str) -> DataFrame:
-    """Add the files' confidently classified records to the training set at the path, and return the new set."""
-    table = Table(files.sparkSession, path)
-    fresh = confident_labels(classify(with_amount(loaded_records(read_files(files))), rules))
-    return table.write(add_examples(table.latest(TRAINING_SET_SCHEMA), fresh))
+    """Add the files' confidently classified records to the training set at the path, and return the new set.
+
+    Only new examples are written, so no stored label changes.
+    """
+    examples = _training_set(files.sparkSession, path)
+    fresh = materialize(confident_labels(classify(with_amount(loaded_records(read_files(files))), rules)))
+    examples.update(new_examples(examples.rows_for(fresh), fresh))
+    return examples.current()
 
 
 def read_examples(spark: SparkSession, path: str) -> tuple[DataFrame, Sequence[str]]:
@@ -117,7 +146,7 @@ def read_examples(spark: SparkSession, path: str) -> tuple[DataFrame, Sequence[s
     if version is None:
         return spark.read.schema(SCHEMAS["labeled_listings"]).parquet(path), ["label_id"]
     if any(name.endswith(".parquet") for name in filesystem.children(spark, version)):
-        return Table(spark, path).latest(TRAINING_SET_SCHEMA), EXAMPLE
+        return _training_set(spark, path).current(), EXAMPLE
     return read_labeled_set(spark, path), RECORD_KEY
 
 
@@ -126,9 +155,11 @@ def train_and_save(
 ) -> Training:
     """Train the segment model, report its held-out accuracy and save it; raises if there are too few examples."""
     spark, training = labeled.sparkSession, train(labeled, rules, keys)
-    accuracy, _ = together(spark, training.test_accuracy, lambda: training.model.save(spark, path, label))
-    log.info("Saved a model to %s; its accuracy on the held-out rows is %s.", path, accuracy)
-    return training
+    hits = Observation()
+    observed = training.predictions.observe(hits, F.expr(f"{TEST_ACCURACY} AS accuracy"))
+    predictions, _ = together(spark, lambda: materialize(observed), lambda: training.model.save(spark, path, label))
+    log.info("Saved a model to %s; its accuracy on the held-out rows is %s.", path, hits.get["accuracy"])
+    return training._replace(predictions=predictions)
 
 
 def train_if_possible(

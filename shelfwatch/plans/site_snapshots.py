@@ -7,6 +7,7 @@ Snapshots go to ``<output>/<the site's folder>``, where the classifier looks for
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -35,12 +36,13 @@ class SiteOutputs:
     headers: Mapping[str, str] | None = None
     reports: Sequence[Callable[[DataFrame], DataFrame]] = ()
     lists_error_cards: bool = False
+    dates_its_sheet: bool = False
 
 
 _PRICE_REPORTS = (reports.price_summary, reports.price_bands)
 
 SITE_OUTPUTS = {
-    "avito": SiteOutputs("avito/res", "avito_parsed", reports=_PRICE_REPORTS),
+    "avito": SiteOutputs("avito/res", "avito_parsed", reports=_PRICE_REPORTS, dates_its_sheet=True),
     "wildberries": SiteOutputs("wildberries", "wildberries_pc"),
     "ozon": SiteOutputs(
         "ozon",
@@ -60,11 +62,12 @@ SITE_OUTPUTS = {
 
 
 class SiteRun(NamedTuple):
-    """The site's listings, how many cards were kept, skipped or in error, and the snapshot's path if there is one."""
+    """The site's listings, its counts of cards by outcome, the snapshot's path if any, and the sheet as read back."""
 
     listings: DataFrame
     counts: Mapping[str, int]
     snapshot: str | None
+    sheet: DataFrame
 
 
 def _as_listings(records: DataFrame, site: str) -> DataFrame:
@@ -75,17 +78,17 @@ def _as_listings(records: DataFrame, site: str) -> DataFrame:
 
 
 def snapshot_site(
-    pages: DataFrame, site: str, selectors: Sequence[Selector], output: str, guard: bool = True
+    pages: DataFrame, site: str, selectors: Sequence[Selector], output: str, check_url: bool = True
 ) -> SiteRun:
-    """Extract one marketplace's listings and write them with their reports; write nothing if there are none.
+    """Extract one marketplace's listings and, if there are any, write them with their reports and a CSV ``sheet``.
 
-    ``guard`` turns away the guarded site's redirected and incomplete pages. Switch it off for pages
-    whose address is unknown, such as saved files.
+    The guarded site's redirected and incomplete pages go to ``rejected_pages``, also if no listing is found.
+    Switch ``check_url`` off for pages whose address is unknown, such as saved files; their size is still checked.
     """
     spark, outputs, table_folder = pages.sparkSession, SITE_OUTPUTS[site], f"{output}/tables/{site}"
     tables = {}
-    if guard and site == gate.GUARDED_SITE:
-        checked = pages.where(f"site = '{site}'").withColumn("reason", gate.catalogue_fault())
+    if site == gate.GUARDED_SITE:
+        checked = pages.where(f"site = '{site}'").withColumn("reason", gate.catalogue_fault(check_url=check_url))
         tables["rejected_pages"] = checked.where("reason IS NOT NULL").drop("html")
         pages = checked.where("reason IS NULL")
 
@@ -94,9 +97,14 @@ def snapshot_site(
     cards = materialize(site_cards(pages, site, selectors).observe(tally, *outcomes))
     listings, counts = cards.where(f"outcome = '{KEPT}'").drop("outcome"), tally.get
     log.info("Cards of %s: %d kept, %d skipped, %d in error.", site, counts[KEPT], counts[SKIPPED], counts[ERROR])
+    sheet = listings.drop("page_id", "card_no")
+    if outputs.dates_its_sheet:
+        sheet = sheet.withColumn("parse_date", F.lit(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}"))
+    headers = outputs.headers or {name: name for name in sheet.columns}
     if not counts[KEPT]:
-        log.warning("No listing was found on the pages of %s, so nothing is written.", site)
-        return SiteRun(listings, counts, None)
+        log.warning("No listing was found on the pages of %s, so no snapshot is written.", site)
+        write_tables(spark, table_folder, tables)
+        return SiteRun(listings, counts, None, sheet.select(*headers))
 
     tables["listings"] = listings.withColumn("parse_date", F.current_timestamp())
     if outputs.lists_error_cards:
@@ -107,12 +115,11 @@ def snapshot_site(
     records = listings.drop("page_id", "card_no").withColumnsRenamed(dict(outputs.snapshot_keys))
     writes = [
         partial(write_snapshot, records, f"{output}/{outputs.snapshot_folder}", outputs.snapshot_prefix),
+        partial(write_display_table, sheet, headers, f"{table_folder}/sheet"),
         partial(write_tables, spark, table_folder, tables),
     ]
-    if outputs.headers:
-        writes.append(partial(write_display_table, listings, outputs.headers, f"{table_folder}/display"))
-    snapshot, *_ = together(spark, *writes)
-    return SiteRun(listings, counts, snapshot)
+    snapshot, sheet, _ = together(spark, *writes)
+    return SiteRun(listings, counts, snapshot, sheet)
 
 
 def collect_registry_numbers(pages: DataFrame, selectors: Sequence[Selector], output: str) -> DataFrame:

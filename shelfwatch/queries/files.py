@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.config.rules import load_rules
+from shelfwatch.config.selectors import load_selectors
 from shelfwatch.operators import snapshot_files
-from shelfwatch.plans import classification, exports
+from shelfwatch.plans import classification, exports, spreadsheets
 from shelfwatch.sources.tables import read_table, spread
 from shelfwatch.sources.workspace import new_folder
 
@@ -21,7 +22,9 @@ def listing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all platforms' snapshots into one table tagged by platform, quarantining unreadable files."""
     loaded = classification.load_files(_files(spark, data_dir), new_folder(spark, "loaded-files"))
-    return loaded.select("file_id", "record_no", "platform", "name", "price", "price_sell", "rating", "img_url")
+    return loaded.selectExpr(
+        "file_id", "record_no", "platform", "name", "price", "price_sell", "rating", "image AS img_url"
+    )
 
 
 def classify_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +34,13 @@ def classify_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("file_id", "record_no", "platform", "name", "amount", "predicted_segment", "confidence")
 
 
+def export_job_spreadsheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the results of the classifier and of the avito, wildberries and dns jobs as CSV, and read them back."""
+    files, pages = _files(spark, data_dir), spread(read_table(spark, data_dir, "crawl_pages"))
+    rules, selectors = load_rules(spark, data_dir), load_selectors(spark, data_dir)
+    return spreadsheets.write_job_sheets(files, pages, rules, selectors, new_folder(spark, "sheets"))
+
+
 def auto_label_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a labelled training set of the loaded listings that the rules classify with confidence."""
     return classification.auto_label(_files(spark, data_dir), load_rules(spark, data_dir), new_folder(spark, "labeled"))
@@ -59,5 +69,10 @@ def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert JSON files of any shape to wide tables, and return their cells."""
-    return exports.convert_json_files(_files(spark, data_dir), new_folder(spark, "json-tables")).drop("json_text")
+    """Convert JSON files of any shape to a wide table, and return their cells."""
+    return exports.convert_json_files(_files(spark, data_dir), new_folder(spark, "json-tables"))
+
+
+def json_shape_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert JSON files to one typed table per set of columns, and summarise each file's columns as read back."""
+    return exports.write_shape_tables(_files(spark, data_dir), new_folder(spark, "json-shapes"))

@@ -2,13 +2,14 @@
 
 import csv
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfwatch.cli import main
-from shelfwatch.operators import salaries
+from shelfwatch.plans.exports import read_shape, read_wide_table
 
 DNS_CARD = """<div class="catalog-product"><img class="catalog-product__image" data-src="//cdn.example/1.jpg">
     <a class="catalog-product__name">Ноутбук</a><div class="catalog-product__rating"><b>4,5</b></div>
@@ -33,6 +34,13 @@ def table(folder: Path) -> list[dict]:
     return [row for part in sorted(folder.rglob("part-*.parquet")) for row in pq.ParquetFile(part).read().to_pylist()]
 
 
+def sheet(folder: Path) -> list[list[str]]:
+    """The header and the rows of the newest CSV in a table's folder."""
+    parts = sorted(max(folder.glob("version=*")).glob("part-*"))
+    files = [list(csv.reader(part.read_text().splitlines(keepends=True))) for part in parts]
+    return [files[0][0], *(row for rows in files for row in rows[1:])]
+
+
 def json_lines(folder: Path, pattern: str) -> list[dict]:
     return [
         json.loads(line) for part in folder.glob(f"{pattern}/part-*") for line in part.read_text().split("\n") if line
@@ -40,8 +48,9 @@ def json_lines(folder: Path, pattern: str) -> list[dict]:
 
 
 def test_saved_pages_become_snapshots_that_the_classifier_loads(spark, tmp_path):
-    put(tmp_path / "pages/dns/page_1.html", DNS_CARD)
-    put(tmp_path / "pages/avito/page 1.html", AVITO_CARDS)
+    put(tmp_path / "pages/dns/page_1.html", DNS_CARD.ljust(10_000))
+    put(tmp_path / "pages/dns/page_2.html", DNS_CARD.ljust(9_999))
+    put(tmp_path / "pages/avito/_page 1.html", AVITO_CARDS)
     put(tmp_path / "pages/avito/unreadable.html", b"\xff\xfe" + AVITO_CARDS.encode())
     put(tmp_path / "pages/avito/notes.txt", AVITO_CARDS)
     store = tmp_path / "store"
@@ -57,6 +66,10 @@ def test_saved_pages_become_snapshots_that_the_classifier_loads(spark, tmp_path)
     assert table(store / "tables/dns/discount_share")[0]["percent"] == 100
     assert table(store / "tables/avito/price_bands")[0]["band_min"] == 20_000_000
     assert table(store / "tables/avito/listings")[0]["parse_date"]
+    assert [(row["page_no"], row["reason"]) for row in table(store / "tables/dns/rejected_pages")] == [(2, "too_small")]
+    header, house = sheet(store / "tables/avito/sheet")
+    assert (header[0], house[0], header[-1]) == ("name", "Дом", "parse_date")
+    assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", house[-1])
 
     # The output lies inside a platform's folder, and the second run must not load the first one's.
     for _ in range(2):
@@ -64,6 +77,16 @@ def test_saved_pages_become_snapshots_that_the_classifier_loads(spark, tmp_path)
     found = sorted((row["name"], row["predicted_segment"]) for row in json_lines(store, "avito/classified_*.json"))
     assert found == [("Дом", "Премиум")] * 2 + [("Ноутбук", "Бюджетный")] * 2
     assert {row["percent"] for row in table(store / "avito/statistics")} == {50}
+    header, *shares = sheet(store / "avito/statistics_sheet")
+    assert header == ["predicted_segment", "Количество", "Процент"]
+    assert sorted(shares) == [["Бюджетный", "1", "50.0"], ["Премиум", "1", "50.0"]]
+    assert {"img", "img_url", "img-ref"} < set(sheet(store / "avito/sheet")[0])
+
+
+def test_rejected_pages_are_recorded_even_without_a_listing(spark, tmp_path):
+    run("site", "dns", "--html", put(tmp_path / "short.html", DNS_CARD), "--output", tmp_path / "out")
+    assert [path.name for path in tmp_path.glob("out/*/*/*")] == ["rejected_pages"]
+    assert [row["reason"] for row in table(tmp_path / "out")] == ["too_small"]
 
 
 def test_ozon_job_writes_a_spreadsheet_statistics_and_its_error_cards(spark, tmp_path):
@@ -71,8 +94,9 @@ def test_ozon_job_writes_a_spreadsheet_statistics_and_its_error_cards(spark, tmp
     assert [list(row) for row in json_lines(tmp_path, "ozon/*")] == [
         ["name", "price", "discount", "price_discount", "quantit", "img-ref", "rating"]
     ]
-    with next(tmp_path.glob("tables/ozon/display/*/part-*")).open(encoding="utf-8") as sheet:
-        assert [(row["Название"], row["Цена со скидкой"]) for row in csv.DictReader(sheet)] == [("Неттоп", "500")]
+    assert [row[:4:3] for row in sheet(tmp_path / "tables/ozon/sheet")] == [
+        ["Название", "Цена со скидкой"], ["Неттоп", "500"]
+    ]
     assert [row["figure"] for row in table(tmp_path / "tables/ozon/statistics_sheet")] == [1, 500, 500, 500, 0, 0, 0]
     assert [row["card_no"] for row in table(tmp_path / "tables/ozon/error_cards")] == [1]
 
@@ -87,10 +111,11 @@ def test_a_missing_input_is_reported_and_nothing_is_written(spark, tmp_path, cap
 def test_snapshot_folders_are_classified_labelled_and_refused_for_training(spark, tmp_path, caplog):
     root = tmp_path / "snapshots"
     put(
-        root / "wildberries/pc 2026_01_12_10_00.json",
+        root / "wildberries/_pc 2026_01_12_10_00.json",
         json.dumps([{"name": "Игровой ПК", "price_sell": 20_000}], indent=2),
     )
     put(root / "wildberries/res/cut.json", '[{"name": "a"}, {"na')
+    put(root / "wildberries/empty.json", "")
     put(root / "wildberries/old/other.json", '[{"name": "a"}]')
 
     run("classify", "--folders", root, "--output", tmp_path / "a", "--mode", "model", "--model", tmp_path / "none")
@@ -99,7 +124,8 @@ def test_snapshot_folders_are_classified_labelled_and_refused_for_training(spark
         (row["method"], row["predicted_segment"]) for out in "ab" for row in table(tmp_path / out / "classified")
     ]
     assert answers == [("rules", "Бюджетный"), ("rules", "Премиум")]
-    assert [(row["file_name"], row["status"]) for row in table(tmp_path / "a/quarantine")] == [("cut.json", "corrupt")]
+    quarantined = sorted((row["file_name"], row["status"]) for row in table(tmp_path / "a/quarantine"))
+    assert quarantined == [("cut.json", "corrupt"), ("empty.json", "corrupt")]
 
     run("auto-label", "--folders", root, "--output", tmp_path / "labels")
     by_hand = put(tmp_path / "by_hand.json", json.dumps([{"name": "a", "segment": "Люкс"}] * 3))
@@ -124,17 +150,30 @@ def test_json_files_of_any_shape_become_a_wide_table(spark, tmp_path):
     put(tmp_path / "in/object.json", '{"name": "c", "range": {"last": 9}}')
     put(tmp_path / "in/number.json", "5")
     run("json-to-table", "--folders", tmp_path / "in", "--output", tmp_path)
-    rows = [{k: v for k, v in row.items() if isinstance(v, str)} for row in table(tmp_path / "sheet_1")]
-    assert sorted(rows, key=len) == [
-        {"name_": "c", "range.last": "9"},
-        {"Name": "b", "name_": "a", "row_no_": "7.5", "tags": "[1,2]"},
-    ]
+    wide = read_wide_table(spark, str(tmp_path))
+    assert wide.columns == ["file_id", "row_no", "Name", "name", "range.last", "row_no", "tags"]
+    assert {row[2:] for row in wide.collect()} == {(None, "c", "9", None, None), ("b", "a", None, "7.5", "[1,2]")}
     assert [(row["file_name"], row["reason"]) for row in table(tmp_path / "unconvertible_files")] == [
         ("number.json", "not_a_table")
     ]
 
 
-def test_salary_jobs_read_exported_collections(spark, tmp_path, capsys, monkeypatch):
+def test_each_shape_reads_back_with_its_own_typed_columns(spark, tmp_path):
+    put(tmp_path / "in/a.json", '[{"n": 1, "x": 2, "ok": true, "any": "1", "N": null}, {"x": 0.5, "any": [1]}]')
+    put(tmp_path / "in/b.json", '[{"N": "я", "any": {}, "ok": false, "x": 1e2, "n": -9223372036854775808}]')
+    put(tmp_path / "in/wide.json", json.dumps({"by_id": {str(n): n for n in range(5_000)}}))
+    run("json-to-shapes", "--folders", tmp_path / "in", "--output", tmp_path)
+    shapes = {row["file_name"]: (row["shape_id"], len(row["columns"])) for row in table(tmp_path / "catalogue")}
+    assert shapes["a.json"] == shapes["b.json"]
+    assert shapes["wide.json"][1] == 5_000
+    typed = read_shape(spark, str(tmp_path), shapes["a.json"][0])
+    assert dict(typed.dtypes[2:]) == {"n": "bigint", "x": "double", "ok": "boolean", "any": "string", "N": "string"}
+    assert {(row["n"], row["x"], row["ok"], row["any"], row["N"]) for row in typed.collect()} == {
+        (1, 2.0, True, '"1"', None), (None, 0.5, None, "[1]", None), (-(2**63), 100.0, False, "{}", "я")
+    }
+
+
+def test_salary_jobs_read_exported_collections(spark, tmp_path, capsys):
     documents = [
         {"_id": {"$oid": "0"}, "id": str(n), "name": "Повар", "salary": {"from": 25_000, "to": 45_000}}
         for n in range(30)
@@ -146,15 +185,12 @@ def test_salary_jobs_read_exported_collections(spark, tmp_path, capsys, monkeypa
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|12-01-2026|31|30|35000.0|" in shown and "|olddrafts|1|1|20000.0|" in shown
 
-    monkeypatch.setattr(salaries, "MEMBERS_PER_PART", 10)
     run("salary-bands", "--exports", tmp_path / "in", "--collection", "12-01-2026", "--output", tmp_path)
-    bands = json_lines(tmp_path, "bands/*/collection_name=*")
-    assert sorted((band["range"], band["count"], band["part"]) for band in bands) == [
-        *(("20000 - 30000", 30, part) for part in range(3)),
-        ("30000 - 40000", 0, 0),
-        *(("40000 - 50000", 30, part) for part in range(3)),
+    records = json_lines(tmp_path, "bands/*/collection_name=*")
+    assert sorted((record["range"], record["count"]) for record in records if record["record"] == "band") == [
+        ("20000 - 30000", 30), ("30000 - 40000", 0), ("40000 - 50000", 30)
     ]
-    members = sorted((band["band_min"], int(one["id"]), one["name"]) for band in bands for one in band["vacancies"])
+    members = sorted((one["band_min"], int(one["id"]), one["name"]) for one in records if one["record"] == "vacancy")
     assert members == [(band, n, "Повар") for band in (20_000, 40_000) for n in range(30)]
 
 
@@ -207,3 +243,4 @@ def test_a_stream_can_run_once_over_what_has_landed(spark, small_dir, tmp_path):
     )
     run("query", "extract_all_sites", "--tables", small_dir, "--output", tmp_path / "batch")
     assert len(table(tmp_path / "listings")) == len(table(tmp_path / "batch")) > 0
+    assert {row["verdict"] for row in table(tmp_path / "rejected_pages")} - {"ok"}
