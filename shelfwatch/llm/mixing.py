@@ -125,15 +125,13 @@ def _calibrate(
         raise ValueError(f"The targets name more than {MAX_CELLS} combinations of values.")
     table = totals.groupBy(_cell(named).alias("cell")).agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
     tokens, margins = table["tokens"].to_numpy().astype(float), np.unravel_index(table["cell"].to_numpy(), shape)
-    available = [np.bincount(values, tokens, size) for values, size in zip(margins, shape, strict=True)]
-    weights = [target.weigh(held) for target, held in zip(targets, available, strict=True)]
     # A cell that one margin excludes has nothing to offer to the others.
-    usable = tokens * np.all([weight[values] > 0 for weight, values in zip(weights, margins, strict=True)], axis=0)
+    usable = tokens.copy()
+    for target, values, size in zip(targets, margins, shape, strict=True):
+        usable *= target.weigh(np.ones(size))[values] > 0
+    available = [np.bincount(values, usable, size) for values, size in zip(margins, shape, strict=True)]
     budget = min(keep_share * tokens.sum(), usable.sum())
-    goals = [
-        attainable(weight, np.bincount(values, usable, len(weight)), budget)
-        for weight, values in zip(weights, margins, strict=True)
-    ]
+    goals = [attainable(target.weigh(held), held, budget) for target, held in zip(targets, available, strict=True)]
     rates = pa.table({"cell": table["cell"], "probability": rake(tokens, margins[::-1], goals[::-1])})
     return totals.sparkSession.createDataFrame(rates)
 
