@@ -53,7 +53,8 @@ PROPOSE_SEGMENT_KEYWORDS = rf"""
 WITH examples AS MATERIALIZED (
     SELECT lower(name) AS title, predicted_segment AS segment, regexp_extract_all(title, '[\pL\pN_]{{2,}}') AS words
     FROM {classified(LATEST_OFFERS)}),
-defaulted AS MATERIALIZED (SELECT lower(name) AS title FROM {CLASSIFIED_LISTINGS} WHERE amount = 0 AND confidence = 0.5),
+defaulted AS MATERIALIZED (
+    SELECT lower(name) AS title FROM {CLASSIFIED_LISTINGS} WHERE amount = 0 AND confidence = 0.5),
 candidates AS (
     SELECT keyword FROM (
         SELECT unnest(list_distinct(words || list_transform(words[2:], lambda word, i: words[i] || ' ' || word)))

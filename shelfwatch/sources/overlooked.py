@@ -44,7 +44,8 @@ def _list(root: str, suffix: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         entry = waiting.pop()
         found = store.get_file_info(fs.FileSelector(entry.path)) if entry.type == fs.FileType.Directory else [entry]
         waiting += (each for each in found if each.type == fs.FileType.Directory)
-        paths = [each.path for each in found if each.is_file and each.path.endswith(suffix) and _is_overlooked(each, top)]
+        files = (each for each in found if each.is_file and each.path.endswith(suffix))
+        paths = [file.path for file in files if _is_overlooked(file, top)]
         yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
 

@@ -138,9 +138,13 @@ def test_the_current_price_is_recovered_from_everyday_markup(spark):
         '<s>20 000 ₽</s><span class="price">15 000 ₽</span>',
         '<p class="cost"><span>15 000</span><span>₽</span></p>',
         '<p class="cost"><b>1</b><b>5</b> <b>0</b><b>0</b><b>0</b> <i>руб.</i></p>',
-        '<p class="a">1 250 ₽/мес</p><p class="b">−5 000 ₽</p><p class="c"><del>9 000 ₽</del></p><p class="d">15 000 ₽</p>',
+        '<p class="a">1 250 ₽/мес</p><p class="b">−5 000 ₽</p>'
+        '<p class="c"><del>9 000 ₽</del></p><p class="d">15 000 ₽</p>',
+    ]
+    cards = [
+        "".join(f'<li class="c{n}"><h3>Системный блок {k}</h3>{prices}</li>' for k in range(3))
+        for n, prices in enumerate(layouts)
     ]
-    cards = ["".join(f'<li class="c{n}"><h3>Системный блок {k}</h3>{prices}</li>' for k in range(3)) for n, prices in enumerate(layouts)]
     assert_same_rows(
         recover_listings(pages_of(spark, cards), []).select("page_id", "name", "price"),
         [(n, f"Системный блок {k}", 15_000) for n in range(len(layouts)) for k in range(3)],

@@ -105,7 +105,8 @@ def test_report_queries_describe_a_model_of_their_own(spark, small_dir):
 
 def test_scoring_queries_agree_in_batch_and_stream(spark, small_dir):
     named = Counter("rules" if row["name"] is None else "model" for row in read_rows(small_dir, "listings"))
-    scored, drift = dicts(models.classify_with_saved_model(spark, small_dir)), streams.stream_model_scoring(spark, small_dir)
+    scored = dicts(models.classify_with_saved_model(spark, small_dir))
+    drift = streams.stream_model_scoring(spark, small_dir)
     assert Counter(row["method"] for row in scored) == named
     assert drift.selectExpr("sum(n_by_model)", "sum(n_listings * mean_confidence)").first() == pytest.approx(
         (named["model"], sum(row["confidence"] for row in scored))

@@ -12,16 +12,17 @@ from tests import awkward_tables
 from tests.support import assert_same_rows, at, write_rows
 
 BUDGET, MIDDLE, PREMIUM, LUXURY = "Бюджетный", "Средний", "Премиум", "Люкс"
+IDS = ("listing_id", "doc_id", "label_id", "page_id")
 
 
 @pytest.fixture
 def ask(spark, tmp_path) -> Callable[..., DataFrame]:
-    """Run a named query on the given tables, with the built-in settings. Listings are numbered from 1."""
+    """Run a named query on the given tables, with the built-in settings. Rows are numbered from 1."""
 
     def run(name: str, **tables: list[dict]) -> DataFrame:
         awkward_tables.write_empty(tmp_path)
         for table, rows in tables.items():
-            numbered = [{"listing_id": n, "doc_id": n, "label_id": n, "page_id": n} | row for n, row in enumerate(rows, 1)]
+            numbered = [dict.fromkeys(IDS, n) | row for n, row in enumerate(rows, 1)]
             write_rows(tmp_path / f"{table}.parquet", table, numbered)
         return catalogue()[name](spark, str(tmp_path))
 
@@ -39,21 +40,24 @@ def day(number: int) -> date:
 
 
 def vacancy(key: str | None, low: float | None, high: float | None = None, currency: str | None = "RUR", **fields):
-    return {"id": key, "collection_name": "12-01-2026", "salary": {"from": low, "to": high, "currency": currency}} | fields
+    salary = {"from": low, "to": high, "currency": currency}
+    return {"id": key, "collection_name": "12-01-2026", "salary": salary} | fields
 
 
 def test_price_history_starts_a_new_period_when_a_price_returns(ask):
     rows = [seen("a", 0, 100), seen("a", 1, 70), seen("a", 1, 100), seen("a", 90, 80), seen("a", 95, 0)]
     rows += [seen("a", 99, None, price_sell=100), seen("a", None, 5), seen("", 3, 5)]
+    fell, rose = at(hours=90), at(hours=99)
     assert_same_rows(
         ask("offer_price_history", listings=rows).drop("platform", "img_url"),
-        [(at(), at(hours=90), 100, None, 2), (at(hours=90), at(hours=99), 80, 100, 1), (at(hours=99), None, 100, 80, 1)],
+        [(at(), fell, 100, None, 2), (fell, rose, 80, 100, 1), (rose, None, 100, 80, 1)],
     )
 
 
 # Days 0, 2 and 3. Offer a closes day 0 at 100, d is away on day 2, and e is unpriced on day 3.
 THREE_DAYS = [
-    *(seen("a", 1, 10), seen("a", 23.9, 400), seen("a", 23.9, 100), seen("b", 2, 100), seen("c", 2, 9), seen("d", 2, 9)),
+    *(seen("a", 1, 10), seen("a", 23.9, 400), seen("a", 23.9, 100)),
+    *(seen("b", 2, 100), seen("c", 2, 9), seen("d", 2, 9)),
     *(seen("a", 48, 50), seen("b", 49, 1_600), seen("c", 49, 9), seen("e", 49, 9)),
     *(seen("d", 72, 1), seen("e", 72, 0)),
 ]
@@ -127,7 +131,8 @@ def test_a_keyword_needs_ten_examples_and_seven_tenths_of_its_hits(ask):
 
 
 def test_churn_orders_collections_by_date_and_compares_like_currencies(ask):
-    before = [vacancy("1", 100), vacancy("2", 100, 300), vacancy("3", 100), vacancy("4", 100, None, None), vacancy("5", 1)]
+    before = [vacancy("1", 100), vacancy("2", 100, 300), vacancy("3", 100)]
+    before += [vacancy("4", 100, None, None), vacancy("5", 1)]
     after = [vacancy("1", 50), vacancy("1", 101), vacancy("2", 200), vacancy("3", 9, None, "USD")]
     after += [vacancy("4", None, 99, None), vacancy("6", 1), vacancy("7", None), vacancy(None, 1)]
     named = {"31-01-2026": before, "01-02-2026": after, "30-02-2026": before, "1-03-2026": before}
@@ -152,7 +157,7 @@ def test_salaries_of_a_region_with_towns_belong_to_no_area(ask):
 def test_normalising_turns_markers_into_nulls(ask):
     rows = [
         seen("a", 0, 2, name="\xa0Мини \n ПК ", old_price=3, rating=5.0, rating_count="1 234 отзыва", quantit="мало"),
-        seen("", 0, 0, name=" ", price_sell=9, sell="-", discount="−23% 7", rating=0.0, reviews_count=0, availability=""),
+        seen("", 0, 0, name=" ", price_sell=9, sell="-", discount="−23% 7", rating=0.0, reviews_count=0, quantit=""),
         seen(None, 0, None, price_sell=9, old_price=90, sell="9" * 20, rating=5.1, rating_count="нет"),
     ]
     assert_same_rows(
@@ -173,7 +178,8 @@ def test_features_count_code_points_and_find_keywords_inside_words(ask):
 
 
 def test_term_weights_have_unit_length_and_skip_single_letters(ask):
-    rows = [{"platform": "aa", "name": "x AA", "segment": BUDGET}, {"platform": "aa", "segment": BUDGET}, {"name": "bb"}]
+    rows = [{"platform": "aa", "name": "x AA", "segment": BUDGET}, {"platform": "aa", "segment": BUDGET}]
+    rows.append({"name": "unlabelled"})
     rare = math.log(3 / 2) + 1
     assert_same_rows(
         ask("tfidf_weights", labeled_listings=rows),
@@ -208,7 +214,8 @@ def test_subtotals_take_the_lower_median_and_keep_rows_without_a_day(ask):
 
 
 def test_price_per_square_metre_uses_each_flat_as_last_seen(ask):
-    flats = [("a", 0, 1, "2-к, 50 м²"), ("a", 1, 5_000, "2-к, 50 м²"), ("b", 0, 2_500, "12,5\xa0М2"), ("c", 0, 9, "0 м²")]
+    flats = [("a", 0, 1, "2-к, 50 м²"), ("a", 1, 5_000, "2-к, 50 м²")]
+    flats += [("b", 0, 2_500, "12,5\xa0М2"), ("c", 0, 9, "0 м²")]
     rows = [seen(*flat[:3], name=flat[3], platform="avito", location="Город, м. Парк") for flat in flats]
     rows.append(seen("d", 0, 9, name="9 м²", platform="avito", location="Москва"))
     assert_same_rows(ask("metro_price_per_sqm", listings=rows), [("Парк", 2, 150.0, 31.25)])
@@ -218,7 +225,8 @@ def test_products_match_in_any_word_order_and_ties_go_to_the_first_platform(ask)
     rows = [seen("a", 0, 45_000, name="ПК, Мини"), seen("a", 0, 45_000, name="мини-пк мини", platform="citilink")]
     rows += [seen("b", 0, 46_000, name="пк мини"), seen("c", 0, 1, name="мини пк", platform="avito")]
     rows += [seen("d", 0, 5, name="моноблок"), seen("e", 0, 6, name="моноблок")]
-    assert_same_rows(ask("cross_platform_price_gaps", listings=rows), [("мини пк", 2, 3, 2, 45_000, 46_000, "citilink")])
+    gaps = ask("cross_platform_price_gaps", listings=rows)
+    assert_same_rows(gaps, [("мини пк", 2, 3, 2, 45_000, 46_000, "citilink")])
 
 
 def test_a_lacking_page_gets_the_reason_of_its_last_attempt(ask):
