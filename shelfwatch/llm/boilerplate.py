@@ -48,7 +48,7 @@ def remove_boilerplate(
 
     No row is dropped, and only ``text`` and ``n_chars`` change; a text that loses every line becomes ''. Null
     texts and lines without a word stay. A null site is one more site. Repeated rows and null or repeated ids
-    are treated like any others, and texts of any length are read whole.
+    are treated like any others, texts of any length are read whole, and an empty table stays empty.
     """
     keyed = docs.select(*row_key("text"), F.xxhash64(site).alias("site_hash"), "text")
     numbered = keyed.select(*ROW_KEY, "site_hash", F.posexplode(normalised_lines("text")).alias("line_no", "line"))

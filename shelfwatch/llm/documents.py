@@ -21,11 +21,8 @@ def words(text: ColumnOrName) -> Column:
 
 def normalised_lines(text: ColumnOrName) -> Column:
     """The lines in lower case with one space between words. A line without a word is ''."""
-    return F.transform(F.split(F.regexp_replace(F.lower(or_empty(text)), _IRREGULAR_GAP, " "), "\n"), _trim)
-
-
-def _trim(line: Column) -> Column:
-    return F.trim(line)
+    evenly_spaced = F.regexp_replace(F.lower(or_empty(text)), _IRREGULAR_GAP, " ")
+    return F.transform(F.split(evenly_spaced, "\n"), lambda line: F.trim(line))
 
 
 def row_key(*content: ColumnOrName) -> list[Column]:
@@ -33,6 +30,14 @@ def row_key(*content: ColumnOrName) -> list[Column]:
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(*content).alias("content_hash")]
 
 
+def keep_cores_busy(table: DataFrame) -> DataFrame:
+    """Deal out a stored table whose rows lie in too few splits for the cores. A large table is left as it is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    # A row's generated id starts a new multiple of 2 ** 33 in every split, and no column is read for it.
+    first_rows = table.select(F.monotonically_increasing_id().alias("id")).where(f"id % {2**33} = 0")
+    return table if len(first_rows.take(cores // 2 + 1)) > cores // 2 else table.repartition(cores)
+
+
 def with_id(docs: DataFrame, columns: str) -> str:
     """A schema of the documents' own ``doc_id``, whatever its type, and further columns."""
     return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}"

@@ -21,6 +21,7 @@ from shelfwatch.sources.workspace import materialize
 # The fitted table is collected and broadcast. Its size follows from the targets, not from the corpus.
 MAX_CELLS = 1_000_000
 MAX_SWEEPS, TOLERANCE = 500, 1e-6
+VOCABULARY_TOPIC = "vocabulary_topic"
 N_TOPICS, TOPIC_WORD_BYTES = 8, 8
 
 
@@ -100,10 +101,9 @@ def _describe(docs: DataFrame, margins: Sequence[str]) -> DataFrame:
     """The boxed documents with their ``tokens``, and their ``values`` of the margins as text."""
 
     def measure(found: Column) -> Column:
-        labels = {name: F.col("doc")[name].cast("string") for name in margins}
-        if "topic" in labels and "topic" not in docs.columns:
-            labels["topic"] = vocabulary_topic(found)
-        return F.array(F.struct((F.size(found) + 1).alias("tokens"), F.array(*labels.values()).alias("values")))
+        labels = (vocabulary_topic(found) if name == VOCABULARY_TOPIC else F.col("doc")[name] for name in margins)
+        values = F.array(*(label.cast("string") for label in labels))
+        return F.array(F.struct((F.size(found) + 1).alias("tokens"), values.alias("values")))
 
     return boxed(docs).select("doc", F.inline(let(words("doc.text"), measure)))
 
@@ -154,13 +154,13 @@ def _draw(docs: DataFrame, targets: Mapping[str, Target], keep_share: float, see
 def mixing_plan(docs: DataFrame, targets: Mapping[str, Target], keep_share: float, seed: int = 42) -> DataFrame:
     """One row per document: ``doc_id``, its value of each margin, ``n_tokens``, ``probability`` and ``sampled``.
 
-    ``targets`` maps columns to their wanted shares of a sample with ``keep_share`` of all tokens. ``topic`` is
-    :func:`vocabulary_topic` unless there is such a column. No document is drawn twice, so a value with too few
-    tokens is taken whole. Where targets contradict each other, the first is favoured.
+    ``targets`` maps columns to their wanted shares of a sample with ``keep_share`` of all tokens. A corpus
+    without a column of topics can name ``VOCABULARY_TOPIC`` instead. No document is drawn twice, so a value with
+    too few tokens is taken whole. Where targets contradict each other, the first is favoured.
 
     Tokens are a text's words plus one, so one for null, and texts of any length count whole. Null values
     belong to the unnamed rest of their margin. Rows equal in id and text draw the same lot; null ids are
-    allowed, and other columns are ignored.
+    allowed, other columns are ignored, and an empty table gives no rows.
     """
     return _draw(docs, targets, keep_share, seed).select(
         "doc.doc_id",

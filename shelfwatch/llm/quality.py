@@ -144,7 +144,7 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
 
     Equal texts of one host count as one document, so mere copies never deplete each other. A null text is
     empty and fails; a null host is one more host. Rows with null or repeated ids, and repeated rows, each get
-    their own result. Texts of any length are read whole, and other columns are ignored.
+    their own result. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _verdicts(docs, host, limits).drop("removed", *ROW_KEY)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.text import or_empty
 from shelfwatch.llm import recipe
 from shelfwatch.llm.boilerplate import remove_boilerplate
+from shelfwatch.llm.documents import keep_cores_busy
 from shelfwatch.llm.language_model import score_texts, train_language_model
 from shelfwatch.llm.mixing import mixing_plan
 from shelfwatch.llm.packing import pack_pieces
@@ -16,12 +17,15 @@ from shelfwatch.llm.simhash import near_duplicate_groups
 from shelfwatch.llm.tokens import token_pieces
 from shelfwatch.llm.toxicity import score_documents, train_chain
 from shelfwatch.llm.url_filter import judge_urls
-from shelfwatch.sources.tables import spread
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` with whatever columns it has, in enough tasks to use the cores."""
-    return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    return keep_cores_busy(_table(spark, data_dir, name))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +35,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes, and list each one's place and checksum."""
-    return shard_documents(read_corpus(spark, data_dir).select("doc_id", "text"), recipe.N_SHARDS).select(
+    return shard_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), recipe.N_SHARDS).select(
         "doc_id",
         "size",
         F.crc32(or_empty("text")).alias("text_crc32"),
@@ -69,7 +73,7 @@ def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn junk and toxicity from the labelled documents as a chain, and score all documents with it."""
     docs, chain = read_corpus(spark, data_dir), recipe.TOXICITY_CHAIN
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(
+    labels = _table(spark, data_dir, "labels").select(
         "doc_id", *(F.expr(label).alias(category) for category, label in chain.items())
     )
     scored = score_documents(docs, train_chain(docs, labels, list(chain)))
@@ -86,7 +90,7 @@ def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the URL rules, or else by its host's standing in the link graph."""
-    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), recipe.URL_RULES)
+    return judge_urls(_table(spark, data_dir, "pages"), recipe.URL_RULES)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

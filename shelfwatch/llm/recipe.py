@@ -3,7 +3,7 @@
 import os
 from pathlib import Path
 
-from shelfwatch.llm.mixing import Shares, Tempered
+from shelfwatch.llm.mixing import VOCABULARY_TOPIC, Shares, Tempered
 from shelfwatch.llm.url_filter import Rule
 
 N_SHARDS = 16
@@ -19,7 +19,7 @@ TOXICITY_CHAIN = {"junk": "1 - quality", "toxic": "toxic"}
 MIX_TARGETS = {
     "source": Tempered(0.5),
     "lang": Shares({"en": 0.50, "de": 0.17, "fr": 0.17, "es": 0.11}),
-    "topic": Tempered(0.7, heaviest=100),
+    VOCABULARY_TOPIC: Tempered(0.7, heaviest=100),
 }
 MIX_KEEP_SHARE = 0.6
 

@@ -138,7 +138,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int = 10) -> Data
 
     Both tables have a ``vec_id`` and a ``vector`` of whole numbers, such as :func:`quantised` makes; other
     columns are ignored. A candidate with the query's own id is skipped, and ties go to the smaller id. A query
-    with fewer candidates gets all of them.
+    with fewer candidates gets all of them, so an empty table gives no rows.
 
     Rows with a null id, vector or component take no part. Shorter vectors are filled up with zeros, and a score
     beyond bigint becomes its least or greatest value. A repeated query id is searched once, with its least

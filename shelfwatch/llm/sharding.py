@@ -91,7 +91,7 @@ def shard_documents(docs: DataFrame, n_shards: int, tolerance: float = 0.001) ->
     misses its target by at most ``tolerance`` of a shard, or by half a document if that is more. Equal texts
     lie side by side and are parted only where a boundary falls among them. Rows equal in both id and text
     share a shard; null ids are allowed. With few or very long documents, shards can stay empty. Columns that
-    already have one of the three names are replaced, and all others are carried along.
+    already have one of the three names are replaced, and all others are carried along. An empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1.")

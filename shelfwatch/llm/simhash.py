@@ -83,7 +83,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and a group is all that links reach. Its
     id is its smallest ``doc_id``, or null if it has only null ids. Null texts and texts without words have
     fingerprint 0 and link like any others. Texts of any length are read whole. Repeated rows each get their
-    result, and other columns are ignored.
+    result, other columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.selectExpr("doc_id", "fingerprint", "coalesce(first.doc_id, doc_id) AS component_id")

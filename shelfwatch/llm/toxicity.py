@@ -160,7 +160,7 @@ def score_documents(docs: DataFrame, chain: ClassifierChain, threshold: float =
 
     Whole texts are read, however long, and nothing is shuffled. A null or empty text gets the probability of a
     text without any telling word. A probability equal to the threshold flags. Repeated rows and null ids each get
-    their row, and other columns are ignored.
+    their row, other columns are ignored, and an empty table gives no rows.
     """
     schema = with_id(docs, ", ".join(f"`{name}_probability` double" for name in chain.categories))
     scored = docs.select("doc_id", "text").mapInArrow(partial(_predict, chain), schema)

@@ -138,7 +138,8 @@ def judge_urls(
 
     A url that is null or lacks ``://`` has an empty host and path, and is allowed like every host that no
     seed reaches. Null html has no links, and html of any length is read whole. A link counts once however
-    often it is repeated. Repeated rows and null ids each get their row; other columns are ignored.
+    often it is repeated. Repeated rows and null ids each get their row, other columns are ignored, and an empty
+    table gives no rows.
     """
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     links = materialize(host_links(pages))

@@ -54,8 +54,8 @@ def scattered_points() -> np.ndarray:
 
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3, 5])
 def test_the_trees_miss_no_pair(max_distance):
-    points = scattered_points()
-    found = [pairs for tree in vantage.tree_metrics(max_distance) for pairs in vantage.close_pairs(points, tree, max_distance)]
+    points, trees = scattered_points(), vantage.tree_metrics(max_distance)
+    found = [pairs for tree in trees for pairs in vantage.close_pairs(points, tree, max_distance)]
     assert set(map(tuple, np.concatenate(found).tolist())) == all_close_pairs(points, max_distance)
 
 

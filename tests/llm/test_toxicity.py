@@ -76,7 +76,8 @@ def test_later_models_learn_from_out_of_fold_predictions_within_the_bounds(train
 def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark, chain, tmp_path):
     rows = [*odd_documents(), document(1, f"{'ka ' * 300_000} ZORBARD. zorbish zorbling")]
     save_chain(spark, chain, str(tmp_path / "chain.json"))
-    scored = score_documents(with_clashing_columns(as_frame(spark, rows)), load_chain(spark, str(tmp_path / "chain.json")))
+    reloaded = load_chain(spark, str(tmp_path / "chain.json"))
+    scored = score_documents(with_clashing_columns(as_frame(spark, rows)), reloaded)
     assert_same_rows(scored.select("doc_id", "toxic"), [(row["doc_id"], row["doc_id"] == 1) for row in rows])
 
 
