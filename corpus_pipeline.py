@@ -10,40 +10,40 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm import recipe
 from shelfwatch.llm.boilerplate import remove_boilerplate
-from shelfwatch.llm.documents import WORD
+from shelfwatch.llm.documents import WORD, keep_cores_busy
 from shelfwatch.llm.mixing import mix_documents
 from shelfwatch.llm.packing import pack_pieces
 from shelfwatch.llm.quality import filter_documents
 from shelfwatch.llm.simhash import drop_near_duplicates
 from shelfwatch.llm.tokens import token_pieces
-from shelfwatch.sources.tables import spread
 from shelfwatch.sources.workspace import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's template lines, and drop short, repetitive and depleted documents."""
-    return filter_documents(spread(docs))
+    return filter_documents(keep_cores_busy(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and drop the documents that then have no word."""
-    return remove_boilerplate(spread(docs)).where(F.col("text").rlike(WORD))
+    return remove_boilerplate(keep_cores_busy(docs)).where(F.col("text").rlike(WORD))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact and near copies."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(keep_cores_busy(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents to the target shares of source, language and topic."""
-    return mix_documents(spread(docs), recipe.MIX_TARGETS, recipe.MIX_KEEP_SHARE)
+    return mix_documents(keep_cores_busy(docs), recipe.MIX_TARGETS, recipe.MIX_KEEP_SHARE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack: one row per piece, with its ids, their checksum, and its place in a sequence."""
-    pieces = token_pieces(spread(docs), recipe.tokenizer_path(), recipe.END_OF_DOCUMENT, recipe.SEQUENCE_TOKENS)
-    return pack_pieces(pieces, recipe.SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    window = recipe.SEQUENCE_TOKENS
+    pieces = token_pieces(keep_cores_busy(docs), recipe.tokenizer_path(), recipe.END_OF_DOCUMENT, window)
+    return pack_pieces(pieces, window).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
