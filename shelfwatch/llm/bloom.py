@@ -56,11 +56,6 @@ class LogFrequencyFilter(NamedTuple):
     starts: np.ndarray
     sizes: np.ndarray
 
-    @classmethod
-    def of(cls, parts: list[np.ndarray]) -> "LogFrequencyFilter":
-        sizes = np.array(list(map(len, parts)))
-        return cls(np.concatenate(parts), np.cumsum(sizes) - sizes, sizes.astype(np.uint64))
-
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Each key's level, 0 if it is absent. False positives can raise a level, but nothing lowers one."""
         found, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys))

@@ -15,18 +15,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import broadcast, hash_strings, look_up, run_starts, segment_sums, split_words, text_slices
+from shelfwatch.llm.batches import hash_strings, look_up, run_starts, segment_sums, split_words, text_slices
 from shelfwatch.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, build_words, scaled, scramble
 from shelfwatch.llm.documents import with_id
 from shelfwatch.sources.workspace import materialize_measured
 
 TEXT_BYTES_PER_SHARD, TEXT_BYTES_PER_BLOCK = 8 * 2**20, 8 * 2**20
 MIN_SHARDS = 64
-MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 192 * 2**20
+# Keys of several words keep this many bits more than it takes to number the corpus' bytes. They then collide far
+# less often than the filter errs, and travel in less than half the space.
+SPARE_KEY_BITS = 10
 
 # The keys of the start and the end of a text. The keys of single tokens are even, those of longer n-grams odd.
 START, END = np.uint64(2**62), np.uint64(2**63)
@@ -50,6 +54,7 @@ class Smoothing(NamedTuple):
 
 class Totals(NamedTuple):
     smoothing: Smoothing
+    key_bits: int
     n_tokens: int
     n_distinct: int
 
@@ -94,30 +99,41 @@ class _Tokens(NamedTuple):
     def is_start(self) -> np.ndarray:
         return self.codes == len(self.keys) - 2
 
-    def longer_grams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def longer_grams(self, order: int, key_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """From pairs up, the key of the n-gram that ends at each token, and whether it lies inside its text."""
         single, inner = self.keys[self.codes], ~self.is_start()
         keys, inside = single, np.ones(len(single), bool)
         for _ in range(order - 1):
-            keys, inside = (scramble(np.roll(keys, 1)) + single) | 1, np.roll(inside, 1) & inner
-            yield keys, inside
+            keys, inside = scramble(np.roll(keys, 1)) + single, np.roll(inside, 1) & inner
+            yield keys & (2**64 - 2 ** (64 - key_bits)) | 1, inside
 
-    def tally(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+    def tally(self, order: int, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
         """The ascending keys of all n-grams, and their counts."""
-        longer = (keys[inside] for keys, inside in self.longer_grams(order))
+        longer = (keys[inside] for keys, inside in self.longer_grams(order, key_bits))
         keys = np.sort(np.concatenate([self.keys[self.codes], *longer]))
         starts = run_starts(keys)
         return keys[starts], np.diff(starts, append=len(keys))
 
 
-def _unpacked(column: pa.Array | pa.ChunkedArray, data_type: type) -> np.ndarray:
-    return np.frombuffer(b"".join(value.as_buffer() for value in column), data_type)
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed. Ascending keys shrink well as the differences between neighbours, taken byte by byte."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(column: Iterable[pa.BinaryScalar], data_type: type) -> np.ndarray:
+    """The values of several :func:`_packed` arrays, one after another."""
+    parts = [np.zeros(0, data_type)]
+    for packet in column:
+        planes = np.frombuffer(zstandard.decompress(packet.as_py()), np.uint8).reshape(parts[0].itemsize, -1)
+        parts.append(np.frombuffer(planes.T.tobytes(), data_type).cumsum(dtype=data_type))
+    return np.concatenate(parts)
 
 
 def _cut(keys: np.ndarray, n_shards: int, shards: np.ndarray, values: np.ndarray) -> pa.Array:
     """The values of ascending keys, packed into one binary for each of the listed shards."""
     edges = [*np.searchsorted(scaled(keys, n_shards), shards), len(keys)]
-    return pa.array([values[start:end].tobytes() for start, end in pairwise(edges)], pa.binary())
+    return pa.array([_packed(values[start:end]) for start, end in pairwise(edges)], pa.binary())
 
 
 def _filled_shards(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -125,10 +141,10 @@ def _filled_shards(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return shards[run_starts(shards)]
 
 
-def _count_packets(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_packets(order: int, key_bits: int, n_shards: int, batches: Iterator[pa.RecordBatch]):
     """Most n-grams occur once in a slice, and those travel without a count."""
     for batch in text_slices(batches):
-        keys, counts = _Tokens.of(batch["text"]).tally(order)
+        keys, counts = _Tokens.of(batch["text"]).tally(order, key_bits)
         shards, once, often = _filled_shards(keys, n_shards), keys[counts == 1], keys[counts > 1]
         yield pa.record_batch(
             {
@@ -163,7 +179,9 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
     """
     if smoothing.order < 1 or not 0 <= smoothing.weight < 1:
         raise ValueError("The order must be at least 1, and the weight from 0 to below 1.")
-    n_shards = max(math.ceil(_text_bytes(docs) / TEXT_BYTES_PER_SHARD), MIN_SHARDS)
+    n_bytes = _text_bytes(docs)
+    n_shards = max(math.ceil(n_bytes / TEXT_BYTES_PER_SHARD), MIN_SHARDS)
+    key_bits = min(n_bytes.bit_length() + SPARE_KEY_BITS, 63)
 
     def build(shard: tuple[pa.Scalar, ...], packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = _add_up(packets)
@@ -178,9 +196,8 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
         }
         yield pa.RecordBatch.from_pylist([row])
 
-    packets = docs.select("text").mapInArrow(
-        partial(_count_packets, smoothing.order, n_shards), "shard bigint, once binary, often binary, counts binary"
-    )
+    count = partial(_count_packets, smoothing.order, key_bits, n_shards)
+    packets = docs.select("text").mapInArrow(count, "shard bigint, once binary, often binary, counts binary")
     shards, measured = materialize_measured(
         packets.groupBy("shard").applyInArrow(
             build, "shard bigint, filter binary, words binary, word_counts binary, n_tokens bigint"
@@ -189,7 +206,7 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
         n_tokens="coalesce(sum(n_tokens), 0)",
         n_distinct="coalesce(sum(length(words) div 8), 0)",
     )
-    totals = Totals(smoothing, measured["n_tokens"], measured["n_distinct"])
+    totals = Totals(smoothing, key_bits, measured["n_tokens"], measured["n_distinct"])
     return LanguageModel(shards, n_shards, measured["n_bytes"], totals)
 
 
@@ -198,7 +215,7 @@ def _score(batch: pa.RecordBatch, totals: Totals, exact: Lookup, levels: Lookup)
     outcomes = totals.n_tokens + totals.n_distinct + 1
     word_counts, level = exact(tokens.keys), levels(tokens.keys)[tokens.codes]
     probability = (LEVEL_COUNTS[level] + 1) / outcomes
-    for keys, inside in tokens.longer_grams(totals.smoothing.order):
+    for keys, inside in tokens.longer_grams(totals.smoothing.order, totals.key_bits):
         context = np.roll(level, 1) * inside
         # An n-gram is no commoner than its beginning or its end, which saves probes and stops most false positives.
         level = np.minimum(context, level)
@@ -221,20 +238,24 @@ def _score(batch: pa.RecordBatch, totals: Totals, exact: Lookup, levels: Lookup)
 
 
 def _gathered(shards: Iterable, n_shards: int) -> _Counts:
-    """The counts in rows of shards that come in the order of their numbers. A missing shard is an empty one."""
-    filters, words, word_counts = [np.zeros(1, np.uint64)] * n_shards, [], []
+    """The counts in rows of shards, taken over one row at a time. A missing shard shares the first, empty word."""
+    bits, vocabulary = bytearray(8), {}
+    starts, sizes = np.zeros(n_shards, np.int64), np.ones(n_shards, np.uint64)
     for row in shards:
-        filters[row["shard"] % n_shards] = np.frombuffer(row["filter"], np.uint64)
-        words.append(row["words"])
-        word_counts.append(row["word_counts"])
-    counts = np.frombuffer(b"".join(word_counts), np.int64)
-    narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-    return _Counts(LogFrequencyFilter.of(filters), np.frombuffer(b"".join(words), np.uint64), narrow)
-
-
-def _score_in_place(counts: Broadcast, totals: Totals, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = row["shard"] % n_shards
+        starts[number], sizes[number] = len(bits) // 8, len(row["filter"]) // 8
+        bits += row["filter"]
+        counts = np.frombuffer(row["word_counts"], np.int64)
+        vocabulary[number] = row["words"], counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    words, counts = zip((b"", np.zeros(0, np.uint8)), *map(vocabulary.get, sorted(vocabulary)), strict=True)
+    whole = LogFrequencyFilter(np.frombuffer(bits, np.uint64), starts, sizes)
+    return _Counts(whole, np.frombuffer(b"".join(words), np.uint64), np.concatenate(counts))
+
+
+def _score_in_place(arrays: Broadcast, totals: Totals, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = _Counts(LogFrequencyFilter(*arrays.value[0]), *arrays.value[1:])
     for batch in text_slices(batches):
-        yield _score(batch, totals, counts.value.exact, counts.value.filter.levels)
+        yield _score(batch, totals, counts.exact, counts.filter.levels)
 
 
 def _score_by_exchange(docs: DataFrame, model: LanguageModel, schema: str) -> DataFrame:
@@ -242,23 +263,20 @@ def _score_by_exchange(docs: DataFrame, model: LanguageModel, schema: str) -> Da
     totals, n_shards = model.totals, model.n_shards
     n_blocks = math.ceil(_text_bytes(docs) / TEXT_BYTES_PER_BLOCK)
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
-    answer_schema = pa.schema({"block": pa.int64(), "keys": pa.binary(), "exact": pa.binary(), "levels": pa.binary()})
 
     def ask(block: pa.Table) -> pa.Table:
-        slices = text_slices(block.to_batches())
-        keys = np.sort(np.concatenate([_Tokens.of(each["text"]).tally(totals.smoothing.order)[0] for each in slices]))
+        slices = (_Tokens.of(each["text"]) for each in text_slices(block.to_batches()))
+        keys = np.sort(np.concatenate([tokens.tally(totals.smoothing.order, totals.key_bits)[0] for tokens in slices]))
         keys = keys[run_starts(keys)]
         shards = _filled_shards(keys, n_shards)
         sender = np.full(len(shards), block["block"][0].as_py())
         return pa.table({"block": sender, "shard": shards, "keys": _cut(keys, n_shards, shards, keys)})
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        counts, answers = _gathered(shard.to_pylist(), 1), questions.to_pylist()
-        for row in answers:
-            keys = np.frombuffer(row["keys"], np.uint64)
-            row["exact"] = counts.exact(keys).astype(np.int64).tobytes()
-            row["levels"] = counts.filter.levels(keys).tobytes()
-        return pa.Table.from_pylist(answers, answer_schema)
+        counts, asked = _gathered(shard.to_pylist(), 1), [_unpacked([keys], np.uint64) for keys in questions["keys"]]
+        exact = pa.array((_packed(counts.exact(keys).astype(np.int64)) for keys in asked), pa.binary())
+        levels = pa.array((_packed(counts.filter.levels(keys)) for keys in asked), pa.binary())
+        return pa.table({"block": questions["block"], "keys": questions["keys"], "exact": exact, "levels": levels})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         keys = _unpacked(answers["keys"], np.uint64)
@@ -285,5 +303,6 @@ def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int
     docs, schema = docs.select("doc_id", "text"), with_id(docs, _SCORES)
     if model.n_bytes > max_broadcast_bytes:
         return _score_by_exchange(docs, model, schema)
-    counts = broadcast(docs.sparkSession, _gathered(sorted(model.shards.toLocalIterator(True)), model.n_shards))
-    return docs.mapInArrow(partial(_score_in_place, counts, model.totals), schema)
+    counts = _gathered(model.shards.toLocalIterator(), model.n_shards)
+    arrays = docs.sparkSession.sparkContext.broadcast((tuple(counts.filter), counts.words, counts.word_counts))
+    return docs.mapInArrow(partial(_score_in_place, arrays, model.totals), schema)

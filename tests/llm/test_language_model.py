@@ -68,10 +68,11 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     keys, absent = chance.integers(0, 2**64 - 1, (2, 50_000), np.uint64)
     counts = np.append(chance.zipf(1.7, len(keys) - 1), 10**14)
     words = build_words(keys, counts)
-    levels, true_levels = LogFrequencyFilter.of([words]).levels(keys), np.searchsorted(LEVEL_FLOORS, counts, "right")
+    stored = LogFrequencyFilter(words, np.array([0]), np.array([len(words)]))
+    levels, true_levels = stored.levels(keys), np.searchsorted(LEVEL_FLOORS, counts, "right")
     assert (levels >= true_levels).all()
     assert (levels > true_levels).mean() < 0.01
-    assert (LogFrequencyFilter.of([words]).levels(absent) > 0).mean() < 0.01
+    assert (stored.levels(absent) > 0).mean() < 0.01
     assert np.abs(np.log(LEVEL_COUNTS[true_levels] / counts)).max() < math.log(1.25)
     assert words.nbytes < keys.nbytes
 
