@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import or_empty
@@ -30,10 +30,11 @@ THRESHOLD = 0.5
 
 
 class SampleBounds(NamedTuple):
-    """The most labelled documents, and the most bytes of their text, that a chain is fitted on."""
+    """The most labelled documents that a chain is fitted on, and their most bytes, together and each."""
 
     documents: int = 20_000
     text_bytes: int = 40_000_000
+    longest_text: int = 2_000_000
 
 
 class ClassifierChain(NamedTuple):
@@ -108,8 +109,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[st
         share = min(bounds.documents / 2 / n, bounds.text_bytes / 2 / max(n_bytes, 1), 1.0)
         rate = F.when(F.col("flagged") == flagged, share).otherwise(rate)
     lot = F.shiftrightunsigned(F.xxhash64("content_hash"), 11) / 2**53 / rate
-    drawn = texts.where(lot < 1).orderBy(lot).limit(bounds.documents)
-    chosen = drawn.select(*ROW_KEY, "truths", (1 / rate).alias("weight"))
+    drawn = texts.where((lot < 1) & (F.col("size") <= bounds.longest_text)).orderBy(lot).limit(bounds.documents)
+    within = drawn.withColumn("so_far", F.sum("size").over(Window.orderBy(lot))).where(f"so_far <= {bounds.text_bytes}")
+    chosen = within.select(*ROW_KEY, "truths", (1 / rate).alias("weight"))
     sample = sized_join(docs.select(*row_key("text"), "text"), chosen, ROW_KEY)
     schema = "content_hash bigint, truths array<double>, weight double, features array<int>, values array<float>"
     return sample.mapInArrow(_with_features, schema).dropDuplicates(["content_hash"]).toArrow().sort_by("content_hash")

@@ -13,6 +13,7 @@ halves. Each tree measures its own part with that smaller radius, and leaves com
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,7 @@ VANTAGE_TRIALS = 6
 # A split must leave at most this share of the comparisons.
 MAX_WORK_LEFT = 0.9
 MAX_PENDING_PAIRS = 500_000
+_BATCHES_PER_DESCENT = 50
 
 ALL_BITS = 2**64 - 1
 
@@ -108,9 +110,10 @@ def _descend(node: Node | int, points: np.ndarray) -> Iterator[tuple[int, np.nda
 
 
 def _route(tops: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
+    for group in batched(filter(len, batches), _BATCHES_PER_DESCENT):
+        points = np.concatenate([batch["fingerprint"].to_numpy() for batch in group]).view(np.uint64)
         for tree, top in enumerate(tops.value):
-            shards, members = zip(*_descend(top, batch["fingerprint"].to_numpy().view(np.uint64)), strict=True)
+            shards, members = zip(*_descend(top, points), strict=True)
             shard = np.repeat(shards, list(map(len, members)))
             fingerprint = np.concatenate(members).view(np.int64)
             yield pa.record_batch({"tree": np.full(len(shard), tree), "shard": shard, "fingerprint": fingerprint})
