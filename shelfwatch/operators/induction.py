@@ -35,6 +35,8 @@ INLINE_TAGS = ("b", "br", "em", "i", "mark", "small", "span", "strong", "sub", "
 # A selector's tests, the most exact first.
 _TESTS = ("token", "equals", "contains", "present", "any")
 _LOOSENESS = f"array_position(array{_TESTS}, mark.test)"
+# A mark that also styles other things, with whatever tag, is a weaker sign.
+_ON_ANY_TAG = "mark.attr, mark.test, mark.pattern, IF(mark.test = 'any', mark.tag, '')"
 _LAYOUT = ["site", "card_mark"]
 _LATER_ON_PAGE = "OVER (PARTITION BY page_id ORDER BY pos DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _FROM_HERE_ON = "OVER (PARTITION BY page_id ORDER BY pos DESC ROWS UNBOUNDED PRECEDING)"
@@ -103,8 +105,6 @@ def _describe_elements(pages: DataFrame) -> DataFrame:
 def _layout_of_each_page(elements: DataFrame) -> DataFrame:
     """Per page its best ``card_mark``, judged over all pages of the site."""
     marked = elements.selectExpr("page_id", "site", "is_card", "has_image", "explode(marks) AS mark")
-    # A mark that also styles other things, with whatever tag, is a weaker sign of a card.
-    alike = "PARTITION BY site, mark.attr, mark.test, mark.pattern, IF(mark.test = 'any', mark.tag, '')"
     scores = (
         marked.groupBy("site", "mark")
         .agg(
@@ -112,7 +112,7 @@ def _layout_of_each_page(elements: DataFrame) -> DataFrame:
             F.expr("count_if(is_card) AS n_cards"),
             F.expr("count_if(is_card AND has_image) AS n_pictured"),
         )
-        .selectExpr("*", f"n_cards / sum(n_uses) OVER ({alike}) AS reliability")
+        .selectExpr("*", f"n_cards / sum(n_uses) OVER (PARTITION BY site, {_ON_ANY_TAG}) AS reliability")
         .selectExpr(
             "site",
             "mark",
@@ -162,7 +162,7 @@ def _field_candidates(in_cards: DataFrame) -> DataFrame:
     return (
         first_matches.groupBy(*_LAYOUT, "mark", "field_name")
         .agg(F.expr("count(*) AS n_found"), F.expr("sum(n_matches) AS n_matches"))
-        .withColumn("n_matches", F.expr("sum(n_matches) OVER (PARTITION BY site, card_mark, mark)"))
+        .withColumn("n_matches", F.expr(f"sum(n_matches) OVER (PARTITION BY site, card_mark, {_ON_ANY_TAG})"))
         .where("field_name IS NOT NULL")
     )
 

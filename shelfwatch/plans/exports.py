@@ -95,10 +95,6 @@ def read_wide_table(spark: SparkSession, output: str, names: Sequence[str] | Non
     return json_tables.as_columns(rows, dict.fromkeys(names, "string"))
 
 
-def _shape_rows(spark: SparkSession, output: str) -> DataFrame:
-    return Table(spark, f"{output}/shapes", "text").latest("line string, shape_id bigint")
-
-
 def write_shape_tables(files: DataFrame, output: str) -> DataFrame:
     """Write a folder of JSON lines in ``shapes`` for each set of typed columns, all in one distributed write.
 
@@ -106,14 +102,14 @@ def write_shape_tables(files: DataFrame, output: str) -> DataFrame:
     every column of every file, as read back.
     """
     spark, converted = files.sparkSession, materialize(json_tables.convert_files(files).drop("cells"))
-    shaped = json_tables.with_shape_ids(converted)
+    shaped, shapes = json_tables.with_shape_ids(converted), Table(spark, f"{output}/shapes", "text")
     catalogue, *_ = together(
         spark,
         lambda: Table(spark, f"{output}/catalogue").write(json_tables.shape_catalogue(shaped)),
-        lambda: Table(spark, f"{output}/shapes", "text").add(shaped.select("line", "shape_id"), None, ["shape_id"]),
+        lambda: shapes.add(shaped.select("line", "shape_id"), partition_by=["shape_id"]),
         lambda: Table(spark, f"{output}/unconvertible_files").add(json_tables.unconvertible_files(converted)),
     )
-    return json_tables.column_summaries(json_tables.read_lines(_shape_rows(spark, output)), catalogue)
+    return json_tables.column_summaries(json_tables.read_lines(shapes.latest("line string")), catalogue)
 
 
 def read_shape(spark: SparkSession, output: str, shape_id: int) -> DataFrame:
@@ -121,5 +117,6 @@ def read_shape(spark: SparkSession, output: str, shape_id: int) -> DataFrame:
     catalogue = Table(spark, f"{output}/catalogue").latest(CATALOGUE_SCHEMA)
     if (first_file := catalogue.where(f"shape_id = {shape_id:d} AND file_id = shape_id").first()) is None:
         raise ValueError(f"There is no shape {shape_id} in {output}.")
-    lines = _shape_rows(spark, output).where(f"shape_id = {shape_id:d}")
+    shapes = Table(spark, f"{output}/shapes", "text")
+    lines = shapes.read([f"{shapes.find()}/shape_id={shape_id}"], "line string")
     return json_tables.as_columns(json_tables.read_lines(lines), dict(first_file.columns))
