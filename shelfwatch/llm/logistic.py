@@ -8,7 +8,7 @@ FEATURE_BITS = 22
 # A model keeps the features that speak most clearly for its category, by the G-test.
 MAX_FEATURES, MIN_EVIDENCE = 8_192, 9.0
 L1_PENALTY, L2_PENALTY = 0.2, 0.01
-ITERATIONS = 400
+ITERATIONS = 200
 NEVER = -30.0
 
 

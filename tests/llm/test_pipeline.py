@@ -19,7 +19,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         *(document(n, clean[n], f"site{n % 12}", "de") for n in range(44, 120)),
         *(document(200 + n, prose("mirrored", 500) + " " * n, f"site{n}") for n in range(12)),
         document(300, "buy now " * 40),
-        *odd_documents(),
+        # The very long texts would hold nearly all tokens, and leave mixing nothing to choose among the others.
+        *(row for row in odd_documents() if len(row["text"] or "") < 1_000),
     ]
     docs, kept = with_clashing_columns(as_frame(spark, rows)), {}
     for name, stage in corpus_pipeline.STAGES:
@@ -36,8 +37,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert kept["packing"].keys() == kept["mixing"].keys()
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
-def test_later_stages_cope_with_odd_rows_that_the_first_would_drop(spark, tmp_path, name, stage):
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, name, stage):
     result = stage(spark, with_clashing_columns(as_frame(spark, odd_documents())), str(tmp_path))
     assert set() < {row["doc_id"] for row in dicts(result)} <= {row["doc_id"] for row in odd_documents()}
 
