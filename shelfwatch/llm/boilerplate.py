@@ -18,7 +18,6 @@ from shelfwatch.sources.workspace import materialize
 SKETCH_BITS = 10
 # An estimate decides only if it lies this many standard errors, and one site, away from the threshold.
 STANDARD_ERRORS = 6
-MIRROR_CHARACTERS = 300
 
 
 def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -38,11 +37,16 @@ def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int = SK
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, max_loss: float = 0.8, count_as: str | None = None
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = 10,
+    max_loss: float = 0.8,
+    mirror_characters: int = 300,
+    count_as: str | None = None,
 ) -> DataFrame:
     """Every document without the lines that occur on ``min_sites`` or more sites, whatever their case or spacing.
 
-    A document that would lose ``MIRROR_CHARACTERS`` or more, and over the share ``max_loss`` of its own, is a
+    A document that would lose ``mirror_characters`` or more, and over the share ``max_loss`` of its own, is a
     copy of a widely mirrored text. It is left whole, so that near-duplicate removal can keep one of the copies;
     a ``max_loss`` of 1 turns that off. ``count_as`` names a column for the number of lines removed.
 
@@ -66,7 +70,7 @@ def remove_boilerplate(
     )
     removed = F.col("removed")
     if max_loss < 1:
-        mirrored = (F.col("lost") >= MIRROR_CHARACTERS) & (F.col("lost") > max_loss * F.length("doc.text"))
+        mirrored = (F.col("lost") >= mirror_characters) & (F.col("lost") > max_loss * F.length("doc.text"))
         removed = F.when(~mirrored, removed)
     cleaned = without_lines(F.col("doc"), removed, "n_chars" in docs.columns)
     if count_as:
