@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm import recipe
 from shelfwatch.llm.boilerplate import remove_boilerplate
-from shelfwatch.llm.documents import WORD, keep_cores_busy
+from shelfwatch.llm.documents import keep_cores_busy
 from shelfwatch.llm.mixing import mix_documents
 from shelfwatch.llm.packing import pack_pieces
 from shelfwatch.llm.quality import filter_documents
@@ -25,8 +25,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and drop the documents that then have no word."""
-    return remove_boilerplate(keep_cores_busy(docs)).where(F.col("text").rlike(WORD))
+    """Remove the lines that many sources share. Mirrored texts, however short, are left to the next stage."""
+    return remove_boilerplate(keep_cores_busy(docs), mirror_characters=0)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
