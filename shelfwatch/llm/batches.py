@@ -12,7 +12,7 @@ import xxhash
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 class Words(NamedTuple):
@@ -35,10 +35,10 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsClasses(value))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of ``text``, which bounds a task's working memory."""
+def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``n_bytes`` of ``text``, which bounds a task's working memory."""
     for batch in batches:
-        part = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        part = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64) // n_bytes
         for start, end in pairwise([*run_starts(part), len(batch)]):
             yield batch.slice(start, end - start)
 

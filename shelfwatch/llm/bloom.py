@@ -39,9 +39,13 @@ def _probe(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.
     return scaled(mixed, n_words), bits
 
 
-def build_words(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The words of a filter that holds these counts, sized for them."""
-    levels = np.searchsorted(LEVEL_FLOORS, counts, "right")
+def quantise(counts: np.ndarray | int) -> np.ndarray:
+    """The level of each count."""
+    return np.searchsorted(LEVEL_FLOORS, counts, "right")
+
+
+def build_words(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The words of a filter that holds these levels, sized for them."""
     words = np.zeros(levels.sum() * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]

@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.batches import hash_strings, look_up, run_starts, segment_sums, split_words, text_slices
-from shelfwatch.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, build_words, scaled, scramble
+from shelfwatch.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, build_words, quantise, scaled, scramble
 from shelfwatch.llm.documents import with_id
 from shelfwatch.sources.workspace import materialize_measured
 
-TEXT_BYTES_PER_SHARD, TEXT_BYTES_PER_BLOCK = 8 * 2**20, 8 * 2**20
-MIN_SHARDS = 64
+TEXT_BYTES_PER_SHARD, TEXT_BYTES_PER_BLOCK = 4 * 2**20, 4 * 2**20
+# Scoring a token takes over a hundred bytes of working memory, beside a filter that the worker holds too.
+TEXT_BYTES_PER_SCORE = 2**20
+MIN_SHARDS, SHARDS_PER_TASK = 32, 4
 MAX_BROADCAST_BYTES = 192 * 2**20
 # Keys of several words keep this many bits more than it takes to number the corpus' bytes. They then collide far
 # less often than the filter errs, and travel in less than half the space.
@@ -51,6 +53,11 @@ class Smoothing(NamedTuple):
     weight: float = 0.15
     min_count: int = 2
 
+    @property
+    def implied_levels(self) -> int:
+        """The levels below that of ``min_count``, which needn't be inserted for n-grams of several words."""
+        return max(int(quantise(self.min_count)) - 1, 0)
+
 
 class Totals(NamedTuple):
     smoothing: Smoothing
@@ -148,7 +155,7 @@ def _count_packets(order: int, key_bits: int, n_shards: int, batches: Iterator[p
         shards, once, often = _filled_shards(keys, n_shards), keys[counts == 1], keys[counts > 1]
         yield pa.record_batch(
             {
-                "shard": shards,
+                "shard": shards.astype(np.int32),
                 "once": _cut(once, n_shards, shards, once),
                 "often": _cut(often, n_shards, shards, often),
                 "counts": _cut(often, n_shards, shards, counts[counts > 1].astype(np.uint32)),
@@ -187,9 +194,10 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
         keys, counts = _add_up(packets)
         is_single = keys & 1 == 0
         stored, is_token = is_single | (counts >= smoothing.min_count), is_single & (keys != START)
+        levels = quantise(counts[stored]) - smoothing.implied_levels * ~is_single[stored]
         row = {
             "shard": shard[0].as_py(),
-            "filter": build_words(keys[stored], counts[stored]).tobytes(),
+            "filter": build_words(keys[stored], levels).tobytes(),
             "words": keys[is_token].tobytes(),
             "word_counts": counts[is_token].tobytes(),
             "n_tokens": counts[is_token].sum(),
@@ -197,11 +205,11 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
         yield pa.RecordBatch.from_pylist([row])
 
     count = partial(_count_packets, smoothing.order, key_bits, n_shards)
-    packets = docs.select("text").mapInArrow(count, "shard bigint, once binary, often binary, counts binary")
+    packets = docs.select("text").mapInArrow(count, "shard int, once binary, often binary, counts binary")
+    n_tasks = max(n_shards // SHARDS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
+    by_shard = packets.repartitionById(min(n_tasks, n_shards), "shard").groupBy("shard")
     shards, measured = materialize_measured(
-        packets.groupBy("shard").applyInArrow(
-            build, "shard bigint, filter binary, words binary, word_counts binary, n_tokens bigint"
-        ),
+        by_shard.applyInArrow(build, "shard bigint, filter binary, words binary, word_counts binary, n_tokens bigint"),
         n_bytes="coalesce(sum(length(filter) + 2 * length(words)), 0)",
         n_tokens="coalesce(sum(n_tokens), 0)",
         n_distinct="coalesce(sum(length(words) div 8), 0)",
@@ -221,7 +229,8 @@ def _score(batch: pa.RecordBatch, totals: Totals, exact: Lookup, levels: Lookup)
         level = np.minimum(context, level)
         asked = np.flatnonzero(level)
         distinct, back = np.unique(keys[asked], return_inverse=True)
-        level[asked] = np.minimum(level[asked], levels(distinct)[back])
+        found = levels(distinct)
+        level[asked] = np.minimum(level[asked], (found + totals.smoothing.implied_levels * (found > 0))[back])
         frequency = LEVEL_COUNTS[level] / np.maximum(LEVEL_COUNTS, 1)[context]
         probability += weight * (context > 0) * (frequency - probability)
 
@@ -254,7 +263,7 @@ def _gathered(shards: Iterable, n_shards: int) -> _Counts:
 
 def _score_in_place(arrays: Broadcast, totals: Totals, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = _Counts(LogFrequencyFilter(*arrays.value[0]), *arrays.value[1:])
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, TEXT_BYTES_PER_SCORE):
         yield _score(batch, totals, counts.exact, counts.filter.levels)
 
 

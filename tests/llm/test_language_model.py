@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from shelfwatch.llm import queries
-from shelfwatch.llm.bloom import LEVEL_COUNTS, LEVEL_FLOORS, LogFrequencyFilter, build_words
+from shelfwatch.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, build_words, quantise
 from shelfwatch.llm.language_model import Smoothing, score_texts, train_language_model
 from tests.llm.corpus import as_frame, document, lowered_words, odd_documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, dicts, read_rows
@@ -35,7 +35,7 @@ class PlainModel:
 
     def stored(self, gram: tuple) -> float:
         count = self.counts[gram]
-        return LEVEL_COUNTS[np.searchsorted(LEVEL_FLOORS, count, "right")] if len(gram) == 1 or count > 1 else 0
+        return LEVEL_COUNTS[quantise(count)] if len(gram) == 1 or count > 1 else 0
 
     def score(self, text: str | None) -> float:
         total = 0.0
@@ -67,9 +67,9 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     chance = np.random.default_rng(0)
     keys, absent = chance.integers(0, 2**64 - 1, (2, 50_000), np.uint64)
     counts = np.append(chance.zipf(1.7, len(keys) - 1), 10**14)
-    words = build_words(keys, counts)
+    words = build_words(keys, quantise(counts))
     stored = LogFrequencyFilter(words, np.array([0]), np.array([len(words)]))
-    levels, true_levels = stored.levels(keys), np.searchsorted(LEVEL_FLOORS, counts, "right")
+    levels, true_levels = stored.levels(keys), quantise(counts)
     assert (levels >= true_levels).all()
     assert (levels > true_levels).mean() < 0.01
     assert (stored.levels(absent) > 0).mean() < 0.01
