@@ -9,7 +9,7 @@ first one by bisection, so the work stays near-linear even if unclosed cards all
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +62,6 @@ _PASSES = f"""(s.tag_name IS NULL OR s.tag_name = opening.tag) AND CASE
     WHEN s.test = 'rouble_text' THEN array_contains(s.patterns, opening.tag)
     ELSE s.test = 'any' END"""
 
-_OPENINGS = """transform(alike, positions -> named_struct(
-    'tag', elements[positions[0]].tag, 'attrs', elements[positions[0]].attrs, 'positions', positions))"""
-
 
 def _price_parents() -> str:
     """Of the ``passed`` elements, those that are the nearest one around a printed price.
@@ -73,7 +70,8 @@ def _price_parents() -> str:
     that order each price follows its nearest parent, or another price of that parent.
     """
     prices = rf"""filter(elements, leaf ->
-        leaf.tag = 'span' AND leaf.last = leaf.pos AND {plain_text_sql("leaf")} RLIKE r'\p{{Nd}}{SPACE}*[₽P]').pos"""
+        leaf.last = leaf.pos AND openings[leaf.opening].tag = 'span'
+        AND {plain_text_sql("leaf")} RLIKE r'\p{{Nd}}{SPACE}*[₽P]').pos"""
     depth = f"{count_at_most_sql('passed', 'pos - 1')} - {count_at_most_sql('ends', 'pos - 1')}"
     events = f"""sort_array(concat(
         transform(passed, pos -> named_struct('depth', {depth} + 1, 'pos', pos, 'is_price', false)),
@@ -90,23 +88,34 @@ def _with_text(positions: str, pattern: str) -> str:
     return let_sql("stretches", stretches, f"filter({positions}, pos -> {holds_one})")
 
 
-# The sorted positions of the page's elements that selector ``s`` matches.
-_MATCHES = let_sql(
-    "passed",
-    f"sort_array(flatten(filter(openings, opening -> {_PASSES}).positions))",
-    f"""CASE WHEN size(passed) > 0 AND s.test = 'price_parent' THEN {_price_parents()}
-             WHEN size(passed) > 0 AND s.test = 'rouble_text' THEN {_with_text(_with_text("passed", "₽"), r"\p{Nd}")}
-             ELSE passed END""",
-)
+# The tests that also look at the content of the elements that ``passed``.
+_CONTENT_TESTS = {"price_parent": _price_parents(), "rouble_text": _with_text(_with_text("passed", "₽"), r"\p{Nd}")}
+
+
+def _matches(selectors: Iterable[Selector]) -> str:
+    """The sorted positions of the elements that ``s``, one of the selectors, matches. Unused tests are left out."""
+    passed, used = f"sort_array(flatten(filter(openings, opening -> {_PASSES}).positions))", {s.test for s in selectors}
+    for test in sorted(used & _CONTENT_TESTS.keys()):
+        narrowed = f"IF(s.test = '{test}' AND size(passed) > 0, {_CONTENT_TESTS[test]}, passed)"
+        passed = let_sql("passed", passed, narrowed)
+    return passed
+
+
+def _winner(selectors: Sequence[Selector]) -> str:
+    """The first card selector that matches anything wins the page."""
+    matches = _matches(selector for selector in selectors if selector.field_name == CARD)
+    return f"""aggregate(
+        profile.cards,
+        named_struct('priority', bigint(NULL), 'cards', CAST(array() AS array<int>)),
+        (won, s) -> IF(size(won.cards) > 0, won, named_struct('priority', s.priority, 'cards', {matches})))"""
+
 
-# The first card selector that matches anything wins the page.
-_WINNER = f"""aggregate(
-    profile.cards,
-    named_struct('priority', bigint(NULL), 'cards', CAST(array() AS array<int>)),
-    (won, s) -> IF(size(won.cards) > 0, won, named_struct('priority', s.priority, 'cards', {_MATCHES})))"""
+def _matched_levels(selectors: Sequence[Selector]) -> str:
+    """The profile's levels, with only the selectors that match something on the page."""
+    matches = _matches(selector for selector in selectors if selector.field_name != CARD)
+    return f"""transform(IF(n_cards > 0, profile.levels, NULL), level -> filter(
+        transform(level, s -> named_struct('s', s, 'positions', {matches})), matched -> size(matched.positions) > 0))"""
 
-_MATCHED_LEVELS = f"""transform(IF(n_cards > 0, profile.levels, NULL), level -> filter(
-    transform(level, s -> named_struct('s', s, 'positions', {_MATCHES})), matched -> size(matched.positions) > 0))"""
 
 _FIRST_IN_SCOPE = let_sql(
     "scope",
@@ -128,7 +137,7 @@ _HITS = f"""aggregate(
             'priority', hit.s.priority,
             'plain_text', {plain_text_sql("elements[hit.pos]")},
             'tight_text', {_tight_text("elements[hit.pos]")},
-            'attrs', elements[hit.pos].attrs)))"""
+            'attrs', openings[elements[hit.pos].opening].attrs)))"""
 
 _WINNING_HITS = """map_from_entries(transform(
     filter(hits, (hit, i) -> NOT hit.field_name <=> get(hits, i - 1).field_name), hit -> (hit.field_name, hit)))"""
@@ -164,13 +173,13 @@ def locate_cards(pages: DataFrame, selectors: Sequence[Selector], in_turn: Field
     """Read pages with a ``site`` and ``html``, and find their cards.
 
     Adds ``cards`` (their positions in document order, nested ones included), ``n_cards`` and the winning
-    selector's ``card_priority``, besides ``elements``, ``texts`` and the site's ``profile``. Every
+    selector's ``card_priority``, besides what :func:`read_markup` adds and the site's ``profile``. Every
     column of ``pages`` passes through Python, so select the needed ones first.
     """
     return (
         read_markup(pages)
         .withColumn("profile", _site_profile(selectors, in_turn))
-        .withColumn("won", F.expr(let_sql("openings", _OPENINGS, _WINNER)))
+        .withColumn("won", F.expr(_winner(selectors)))
         .selectExpr(
             "* EXCEPT (won)",
             "won.cards",
@@ -192,8 +201,7 @@ def read_cards(
     """
     generator = "inline_outer" if keep_empty_pages else "inline"
     page_columns = [name for name in pages.columns if name != "html"]
-    matched_levels = let_sql("openings", _OPENINGS, _MATCHED_LEVELS)
-    hits_of_cards = let_sql("matched_levels", matched_levels, f"transform(cards, card -> {_HITS})")
+    hits_of_cards = let_sql("matched_levels", _matched_levels(selectors), f"transform(cards, card -> {_HITS})")
     cards = f"transform({hits_of_cards}, (hits, card_no) -> struct(card_no, hits, {_WINNING_HITS}))"
     located = locate_cards(pages, selectors, in_turn)
     return located.selectExpr(*page_columns, "card_priority", f"{generator}({cards}) AS (card_no, hits, fields)")

@@ -74,10 +74,12 @@ def selector_drift(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame
 
 
 def cardless_pages(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
-    """The accepted pages on which no card is found, as their ``elements`` and ``texts``."""
+    """The accepted pages on which no card is found, as their ``texts`` and ``elements`` with tag and attributes."""
     card_selectors = [selector for selector in selectors if selector.field_name == CARD]
     located = locate_cards(accepted_pages(pages).select("page_id", "site", "html"), card_selectors)
-    return located.where("n_cards = 0").select("page_id", "site", "elements", "texts")
+    described = """transform(elements, e -> struct(
+        e.pos, e.last, e.text_from, e.text_to, openings[e.opening].tag AS tag, openings[e.opening].attrs AS attrs))"""
+    return located.where("n_cards = 0").selectExpr("page_id", "site", f"{described} AS elements", "texts")
 
 
 def unmatched_classes(pages: DataFrame, selectors: Sequence[Selector], count: int = 20) -> DataFrame:

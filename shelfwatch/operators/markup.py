@@ -7,10 +7,10 @@ Everything after that, from selectors to fields, is done by Spark expressions on
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence, Sized
 from html import unescape
 from html.entities import html5
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # An element's descendants are the elements after ``pos`` up to ``last``; its text is
-# ``texts[text_from:text_to]``. Positions count from 0.
-ELEMENT = "struct<pos: int, last: int, text_from: int, text_to: int, tag: string, attrs: map<string, string>>"
+# ``texts[text_from:text_to]``. Its start tag is ``openings[opening]``. Positions count from 0.
+_POSITIONS = ("pos", "last", "text_from", "text_to", "opening")
+_READ = f"""
+    elements array<struct<{", ".join(f"{name}: int" for name in _POSITIONS)}>>, texts array<string>,
+    openings array<struct<tag: string, attrs: map<string, string>, positions: array<int>>>"""
 
-_POSITIONS = ("pos", "last", "text_from", "text_to")
 _PAGES_AT_A_TIME = 200
 
 # Elements that never have content: HTML's void elements, and the two whose content is code.
@@ -72,8 +74,8 @@ class _KnownTags(dict):
         return known
 
 
-def _read_page(html: str, known_tags: _KnownTags) -> tuple[list[list[int]], list[str], list[list[int]]]:
-    """A page's elements, as their positions and the number of their start tag, its texts, and its look-alikes.
+def _read_page(html: str, known_tags: _KnownTags) -> tuple[list[list[int]], list[str], dict[int, list[int]]]:
+    """A page's elements, its texts, and the positions at which it uses each of the known start tags.
 
     An end tag closes the nearest open element of its name and all inside it; nothing else closes one.
     """
@@ -85,8 +87,9 @@ def _read_page(html: str, known_tags: _KnownTags) -> tuple[list[list[int]], list
         kind, tag, number = known_tags[markup]
         if kind >= _START:
             pos, at_text = len(elements), len(texts)
-            elements.append(element := [pos, pos, at_text, at_text, number])
-            alike[number].append(pos)
+            same = alike[number]
+            elements.append(element := [pos, pos, at_text, at_text, elements[same[0]][4] if same else len(alike) - 1])
+            same.append(pos)
             if kind == _START:
                 unclosed.append((tag, element))
                 open_count[tag] += 1
@@ -98,26 +101,25 @@ def _read_page(html: str, known_tags: _KnownTags) -> tuple[list[list[int]], list
                 open_count[closed] -= 1
     for _, element in unclosed:
         element[1], element[3] = len(elements) - 1, len(texts)
-    return elements, texts, list(alike.values())
+    return elements, texts, alike
+
+
+def _per_page(pages: Sequence[Sized], fields: list, names: Sequence[str]) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, *accumulate(map(len, pages))], pa.StructArray.from_arrays(fields, list(names)))
 
 
 def _read_pages(pages: pa.RecordBatch) -> pa.RecordBatch:
-    known_tags, numbers, ends, texts, alike = _KnownTags(), [], [0], [], []
-    for html in pages["html"].to_pylist():
-        own_elements, own_texts, own_alike = _read_page(html or "", known_tags)
-        numbers.extend(chain.from_iterable(own_elements))
-        ends.append(ends[-1] + len(own_elements))
-        texts.append(own_texts)
-        alike.append(own_alike)
-    *positions, tag_numbers = np.array(numbers, np.int32).reshape(-1, len(_POSITIONS) + 1).T
+    known_tags, flat = _KnownTags(), chain.from_iterable
+    elements, texts, alike = zip(*(_read_page(html or "", known_tags) for html in pages["html"].to_pylist()))
+    positions = np.fromiter(flat(flat(elements)), np.int32).reshape(-1, len(_POSITIONS)).T
     start_tag = pa.struct({"tag": pa.string(), "attrs": pa.map_(pa.string(), pa.string())})
-    described = pa.array(known_tags.start_tags, start_tag).take(tag_numbers).flatten()
-    elements = pa.StructArray.from_arrays([*positions, *described], [*_POSITIONS, "tag", "attrs"])
+    described = pa.array(known_tags.start_tags, start_tag).take(np.fromiter(flat(alike), np.int32)).flatten()
+    uses = pa.array(flat(page.values() for page in alike), pa.list_(pa.int32()))
     return (
         pages.drop_columns("html")
-        .append_column("elements", pa.ListArray.from_arrays(ends, elements))
+        .append_column("elements", _per_page(elements, list(positions), _POSITIONS))
         .append_column("texts", pa.array(texts, pa.list_(pa.string())))
-        .append_column("alike", pa.array(alike, pa.list_(pa.list_(pa.int32()))))
+        .append_column("openings", _per_page(alike, [*described, uses], ["tag", "attrs", "positions"]))
     )
 
 
@@ -130,9 +132,9 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def read_markup(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``elements``, in document order, and ``texts``, the decoded stretches between tags.
 
-    ``alike`` groups the positions of the elements that have the same start tag, attributes included.
+    ``openings`` lists the distinct start tags, each with the positions of its elements.
     """
     # The reader travels with the task, so executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    added = StructType.fromDDL(f"elements array<{ELEMENT}>, texts array<string>, alike array<array<int>>")
+    added = StructType.fromDDL(_READ)
     return pages.mapInArrow(_read_batches, StructType([*(f for f in pages.schema if f.name != "html"), *added]))

@@ -13,15 +13,11 @@ from shelfwatch.sources.store import Table, together
 from shelfwatch.sources.workspace import materialize
 
 
-def classified_listings(extracted: DataFrame, rules: SegmentRules) -> DataFrame:
-    """The listings that :func:`gate_and_extract` found, with their segments."""
-    return classify(extracted.where("rejection IS NULL").drop("rejection"), rules, "price")
-
-
 def report_crawl(pages: DataFrame, selectors: Sequence[Selector], rules: SegmentRules, output: str) -> DataFrame:
     """Write ``rejected_pages``, ``listings`` by platform and crawl day, and ``report``, which is also returned."""
     spark, extracted = pages.sparkSession, materialize(gate_and_extract(pages, selectors))
-    listings = classified_listings(extracted, rules).withColumn("crawl_day", utc_day("snapshot_ts"))
+    classified = classify(extracted.where("rejection IS NULL").drop("rejection"), rules, "price")
+    listings = classified.withColumn("crawl_day", utc_day("snapshot_ts"))
     report, *_ = together(
         spark,
         lambda: Table(spark, f"{output}/report").write(platform_shares(listings)),

@@ -53,12 +53,14 @@ class Stream:
         """A versioned output table."""
         return Table(self.spark, f"{self.output}/{name}")
 
-    def append(self, rows: DataFrame, name: str) -> StreamingQuery:
+    def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the rows, exactly once, to a Parquet table that :meth:`appended` reads."""
-        return self._start(rows.writeStream.format("parquet").option("path", f"{self.output}/{name}"), name)
+        writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+        return self._start(writer.option("path", f"{self.output}/{name}"), name)
 
-    def appended(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.output}/{name}")
+    def appended(self, name: str, schema: str | None = None) -> DataFrame:
+        """A partitioned table needs its schema, since it has no file until it has a row."""
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(f"{self.output}/{name}")
 
     def for_each_batch(
         self, rows: DataFrame, name: str, write: Callable[[DataFrame, str], object], mode: str = "append"

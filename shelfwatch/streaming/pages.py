@@ -10,35 +10,41 @@ from shelfwatch.config.rules import SegmentRules
 from shelfwatch.config.selectors import Selector
 from shelfwatch.functions.times import MINUTE, period_of
 from shelfwatch.operators.gate import CAPTCHA, OK, with_verdict
+from shelfwatch.operators.segments import classify
 from shelfwatch.operators.sites import gate_and_extract, rejections
-from shelfwatch.plans.crawl_report import classified_listings
+from shelfwatch.sources.tables import SCHEMAS
 from shelfwatch.streaming.landing import Stream
 
 SESSION_GAP = 10 * MINUTE
 
-LISTING_SCHEMA = """
+EXTRACTED_SCHEMA = f"""
     page_id bigint, card_no int, platform string, snapshot_ts timestamp, name string, price bigint, rating double,
-    img_url string, predicted_segment string, confidence double"""
+    img_url string, predicted_segment string, confidence double,
+    rejection struct<{SCHEMAS["crawl_pages"].replace("html string", "verdict string, html_length bigint")}>,
+    kind string"""
 SESSION_SCHEMA = """
     site string, first_fetch timestamp, last_fetch timestamp, n_pages bigint, n_rejected bigint, n_captcha bigint,
     first_failure timestamp"""
 
 
 def start_extraction(stream: Stream, selectors: Sequence[Selector], rules: SegmentRules) -> list[StreamingQuery]:
-    """Append the classified listings of landed pages to ``listings``, and pages turned away to ``rejected_pages``.
+    """Append the classified listings of landed pages, and the pages turned away, to two partitions of ``extracted``.
 
-    Each page is read and checked once for both.
+    Each page is read and checked once, and both kinds of rows are committed together.
     """
-
-    def split(extracted: DataFrame) -> dict[str, DataFrame]:
-        return {"listings": classified_listings(extracted, rules), "rejected_pages": rejections(extracted)}
-
-    return [stream.publish(gate_and_extract(stream.read("crawl_pages"), selectors), "listings", split)]
+    classified = classify(gate_and_extract(stream.read("crawl_pages"), selectors), rules, "price")
+    kinds = classified.selectExpr("*", "IF(rejection IS NULL, 'listings', 'rejected_pages') AS kind")
+    return [stream.append(kinds, "extracted", ["kind"])]
 
 
 def extracted_listings(stream: Stream) -> DataFrame:
     """All listings so far."""
-    return stream.table("listings").appended(LISTING_SCHEMA)
+    return stream.appended("extracted", EXTRACTED_SCHEMA).where("kind = 'listings'").drop("rejection", "kind")
+
+
+def rejected_pages(stream: Stream) -> DataFrame:
+    """All pages turned away so far, with their ``verdict``."""
+    return rejections(stream.appended("extracted", EXTRACTED_SCHEMA).where("kind = 'rejected_pages'"))
 
 
 def _join_slots(slots: DataFrame) -> DataFrame:

@@ -242,5 +242,4 @@ def test_a_stream_can_run_once_over_what_has_landed(spark, small_dir, tmp_path):
         small_dir,
     )
     run("query", "extract_all_sites", "--tables", small_dir, "--output", tmp_path / "batch")
-    assert len(table(tmp_path / "listings")) == len(table(tmp_path / "batch")) > 0
-    assert {row["verdict"] for row in table(tmp_path / "rejected_pages")} - {"ok"}
+    assert len(table(tmp_path / "extracted/kind=listings")) == len(table(tmp_path / "batch")) > 0

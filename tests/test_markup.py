@@ -49,9 +49,9 @@ def readings(spark):
 @pytest.mark.parametrize("html", READINGS)
 def test_markup_is_read_leniently(readings, html):
     page = readings[html]
-    found = [
-        (e["tag"], dict(e["attrs"]), "".join(page["texts"][e["text_from"] : e["text_to"]])) for e in page["elements"]
-    ]
+    elements = [element | page["openings"][element["opening"]] for element in page["elements"]]
+    found = [(e["tag"], dict(e["attrs"]), "".join(page["texts"][e["text_from"] : e["text_to"]])) for e in elements]
+    assert all(e["pos"] in e["positions"] for e in elements)
     assert found == READINGS[html]
 
 

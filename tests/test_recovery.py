@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfwatch.config.rules import default_rules
 from shelfwatch.config.selectors import default_selectors
+from shelfwatch.operators.gate import page_verdicts
 from shelfwatch.plans import classification, offer_store
 from shelfwatch.plans import vacancies as vacancy_plans
 from shelfwatch.queries import offers_sql
@@ -24,7 +25,6 @@ EXTRACTION = partial(pages.start_extraction, selectors=default_selectors(), rule
 
 # Each job with its input table, the column that orders its deliveries, and the reader of its result.
 JOBS = {
-    "extraction": (EXTRACTION, "crawl_pages", "landed_at", pages.extracted_listings),
     "crawl health": (pages.start_health_watch, "crawl_pages", "landed_at", pages.crawl_sessions),
     "files": (partial(files.start_classification, rules=RULES), "listing_files", "landed_at", files.segment_totals),
     "windows": (WINDOWS, "listings", "loaded_at", listings.segment_windows),
@@ -102,6 +102,17 @@ def test_every_row_of_a_delivery_out_of_order_is_counted_or_set_aside(spark, tmp
     assert_same_rows(listings.set_aside(stream).select("listing_id", "reason"), [(n, "out_of_order") for n in missed])
 
 
+def test_one_read_of_the_landed_pages_gives_listings_and_rejections(spark, awkward_dir, tmp_path):
+    stream, rows = stream_in(spark, tmp_path), read_rows(awkward_dir, "crawl_pages")
+    write_rows(Path(stream.landing, "all.parquet"), "crawl_pages", rows)
+    (query,) = EXTRACTION(stream)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == len(rows)
+    assert pages.extracted_listings(stream).count()
+    verdicts = page_verdicts(read_table(spark, awkward_dir, "crawl_pages"))
+    assert_same_rows(pages.rejected_pages(stream), verdicts.where("verdict <> 'ok'"))
+
+
 def test_a_running_stream_picks_up_deliveries_and_a_late_page_joins_two_sessions(spark, tmp_path):
     def page(minute: int) -> dict:
         return {"page_id": minute, "site": "ozon", "html": "<p>", "fetched_at": at(minutes=minute)}
