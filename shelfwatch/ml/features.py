@@ -92,11 +92,11 @@ def fit_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabul
     return dict(sorted((row.term, row.idf) for row in commonest_terms(documents, size).collect()))
 
 
-def with_term_counts(documents: DataFrame, vocabulary: Vocabulary, binary: bool = False) -> DataFrame:
-    """Add the vector ``term_counts``: how often, or whether, each term of the vocabulary is among the ``terms``."""
+def with_term_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the vector ``term_counts``: how often each term of the vocabulary is among the ``terms``."""
     if not vocabulary:
         return documents.withColumn("term_counts", array_to_vector(F.expr("CAST(array() AS array<double>)")))
-    counter = CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "term_counts", binary=binary)
+    counter = CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "term_counts")
     return counter.transform(documents)
 
 

@@ -193,7 +193,7 @@ def column_summaries(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(text) AS n_filled"),
-            F.expr(r"sum(IF(text RLIKE r'\A[-+.\dE]++\z', try_cast(text AS double), NULL)) AS number_sum"),
+            F.expr(r"sum(IF(text RLIKE r'\A[-+.\deE]++\z', try_cast(text AS double), NULL)) AS number_sum"),
             F.expr("coalesce(sum(length(text)), 0) AS text_length"),
         )
         .withColumn("n_rows", F.expr("max(n_rows) OVER (PARTITION BY file_id)"))
