@@ -1,8 +1,8 @@
 """Exact top-k search by distributed histogram selection.
 
-Queries are broadcast in blocks of bounded size, and the candidates never move. In each round every task
+Queries are broadcast in blocks of bounded size, and the candidates never move. In each pass every task
 scores its candidates and counts the scores in 256 bins per query. Spark adds the histograms up, and the bin
-that holds a query's k-th score is the range of its next round. Once few enough scores are left above a
+that holds a query's k-th score is the range of its next pass. Once few enough scores are left above a
 query's floor, or the floor is the k-th score itself, a last scan keeps those scores and ranks them.
 """
 

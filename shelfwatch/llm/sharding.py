@@ -1,8 +1,8 @@
 """Sharding by histogram sort: shards of nearly equal bytes, in a repeatable pseudo-random order.
 
-Rounds over a narrow table count the exact bytes below candidate key boundaries, and probe more finely
+Passes over a narrow table count the exact bytes below candidate key boundaries, and probe more finely
 wherever a boundary is still too far from its target. The documents then move once. Each shard is made of
-several key ranges that are found in the same rounds, so no task has to hold or number a whole shard.
+several key ranges that are found in the same passes, so no task has to hold or number a whole shard.
 Only Spark's own functions are used.
 """
 
@@ -20,7 +20,7 @@ from shelfwatch.sources.workspace import materialize_measured
 
 KEY_BITS, ID_BITS = 62, 24
 PROBE_BITS = 8
-# The probes of one round are collected, and the ranges become part of the plan.
+# The probes of one pass are collected, and the ranges become part of the plan.
 MAX_PROBES, MAX_RANGES = 2**18, 2**16
 RANGE_BYTES = 256 * 2**20
 

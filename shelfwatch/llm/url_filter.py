@@ -39,12 +39,12 @@ class Rule(NamedTuple):
 class Propagation(NamedTuple):
     """How far reputation travels. Each seed starts with 1, and each link passes on ``damping`` of its share.
 
-    Rounds end when no host still receives ``tolerance``, or after ``max_rounds`` links. A host is blocked if
+    Propagation ends when no host still receives ``tolerance``, or after ``max_hops`` links. A host is blocked if
     its distrust is at least ``min_distrust`` and above its trust.
     """
 
     damping: float = 0.85
-    max_rounds: int = 20
+    max_hops: int = 20
     tolerance: float = 1e-4
     min_distrust: float = 0.01
 
@@ -96,7 +96,7 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
     """The ``trust`` and ``distrust`` of every host that a seed reaches, and whether it is ``blocked``.
 
     ``links`` is as :func:`host_links` gives it and ``seeds`` as :func:`seed_hosts` does. Seeds keep their own
-    verdict, and one that is listed both ways is blocked. Every round is written to shared storage.
+    verdict, and one that is listed both ways is blocked. Every hop is written to shared storage.
     """
     keys = ["host", "trusted"]
     steps = links.selectExpr("stack(2, host, target, true, target, host, false) AS (host, next, trusted)")
@@ -105,7 +105,7 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
     hubs = find_hot_keys(steps, keys)
 
     arrivals = [materialize(seeds.select(*keys).dropna().distinct().withColumn("mass", F.lit(1.0)))]
-    for _ in range(settings.max_rounds):
+    for _ in range(settings.max_hops):
         passed_on = salted_join(steps, arrivals[-1], keys, "next", hot=hubs)
         received = passed_on.groupBy(F.col("next").alias("host"), "trusted").agg(F.expr("sum(mass * share) AS mass"))
         table, measured = materialize_measured(received, most="coalesce(max(mass), 0D)")
@@ -113,9 +113,9 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
         if measured["most"] < settings.tolerance:
             break
 
-    rounds = (table.withColumn("is_seed", F.lit(number == 0)) for number, table in enumerate(arrivals))
+    hops = (table.withColumn("is_seed", F.lit(number == 0)) for number, table in enumerate(arrivals))
     totals = (
-        reduce(DataFrame.unionByName, rounds)
+        reduce(DataFrame.unionByName, hops)
         .groupBy("host")
         .agg(
             # Rounding keeps ties from depending on the order of addition.

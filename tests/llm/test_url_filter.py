@@ -72,14 +72,14 @@ def test_linking_to_spam_blocks_a_host_but_being_linked_from_it_does_not(spark):
 
 
 def test_reputation_matches_power_iteration_on_a_graph_with_a_hub(spark, without_broadcasts):
-    chance, n_hosts, settings = random.Random(3), 40, Propagation(max_rounds=6)
+    chance, n_hosts, settings = random.Random(3), 40, Propagation(max_hops=6)
     edges = {tuple(chance.sample(range(n_hosts), 2)) for _ in range(80)} | {(0, n) for n in range(1, n_hosts)}
     linked = np.zeros((n_hosts, n_hosts))
     linked[tuple(np.array(list(edges)).T)] = 1
     expected = {}
     for name, matrix, seed in (("trust", linked, 0), ("distrust", linked.T, 7)):
         step = settings.damping * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
-        expected[name] = sum(np.linalg.matrix_power(step, n)[seed] for n in range(settings.max_rounds + 1))
+        expected[name] = sum(np.linalg.matrix_power(step, n)[seed] for n in range(settings.max_hops + 1))
 
     links = spark.createDataFrame([(str(a), str(b)) for a, b in edges], "host string, target string")
     seeds = spark.createDataFrame([("0", True), ("7", False), ("7", False)], "host string, trusted boolean")
