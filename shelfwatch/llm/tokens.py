@@ -1,6 +1,6 @@
 """Turn documents into token ids, and cut those into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property, partial
 from itertools import batched, pairwise
 from pathlib import Path
@@ -11,17 +11,45 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfwatch.llm.batches import broadcast, segment_sums, split_words, stretches, text_slices
+from shelfwatch.llm.batches import broadcast, hash_strings, look_up, segment_sums, split_words, stretches, text_slices
 from shelfwatch.llm.documents import with_id
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 500_000
+# How many words and ids together a worker remembers.
+MAX_REMEMBERED = 5_000_000
 WORDS_PER_CALL = 256
 
 # A tokenizer that gives this text the ids of its words, one after another, drops white space.
 _PROBE = " It's  one,\ttwo\n\nthree\r\n4 5\v é\f. "
 
 
+class _Memory:
+    """The ids of words that were encoded before, in flat arrays and by the words' hashes.
+
+    Common words turn up early, so a full memory simply takes no more.
+    """
+
+    def __init__(self):
+        self.keys, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.ids, self.ends = np.zeros(0, ID_TYPE), np.zeros(1, np.int32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each word's number, or -1."""
+        return look_up(self.keys, self.numbers, keys, missing=-1)
+
+    def recall(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self.ends[numbers + 1] - self.ends[numbers]
+        return self.ids[stretches(self.ends[numbers], sizes)], sizes
+
+    def learn(self, ascending_keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        if len(self.ids) + len(ids) + len(self.keys) <= MAX_REMEMBERED:
+            places = np.searchsorted(self.keys, ascending_keys)
+            self.numbers = np.insert(self.numbers, places, len(self.keys) + np.arange(len(sizes)))
+            self.keys = np.insert(self.keys, places, ascending_keys)
+            self.ends = np.concatenate([self.ends, len(self.ids) + np.cumsum(sizes)], dtype=np.int32)
+            self.ids = np.concatenate([self.ids, ids])
+
+
 class Encoder:
     """A tokenizer in the format of the ``tokenizers`` library, which each Python worker loads once.
 
@@ -30,8 +58,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self.definition = definition
-        self.remembered: dict[str, bytes] = {}
+        self.definition, self.memory = definition, _Memory()
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -42,17 +69,18 @@ class Encoder:
 
     @cached_property
     def drops_white_space(self) -> bool:
-        return self._encode_text(_PROBE).tobytes() == b"".join(self._encode_words(_PROBE.split()))
+        return np.array_equal(self._encode_text(_PROBE), self._encode_words(_PROBE.split())[0])
 
     def _encode_text(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_words(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [np.zeros(0, ID_TYPE)], [np.zeros(0, int)]
         for group in batched(words, WORDS_PER_CALL):
             encoding = self.tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, ID_TYPE).tobytes()
-            edges = np.searchsorted(encoding.word_ids, np.arange(len(group) + 1)) * ID_TYPE.itemsize
-            yield from (packed[start:end] for start, end in pairwise(edges.tolist()))
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(group)))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and how many each text has. A null text is empty."""
@@ -60,17 +88,19 @@ class Encoder:
             encoded = [self._encode_text(text or "") for text in texts.to_pylist()]
             return np.concatenate(encoded), np.array(list(map(len, encoded)))
         words = split_words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self.remembered.get, distinct))
-        unknown = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(unknown, self._encode_words([distinct[at] for at in unknown]), strict=True):
-            packed[at] = self.remembered[distinct[at]] = ids
-        # Common words turn up early, so the latest arrivals are the ones to forget.
-        while len(self.remembered) > MAX_REMEMBERED_WORDS:
-            self.remembered.popitem()
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        positions = stretches((np.cumsum(sizes) - sizes)[words.codes], sizes[words.codes])
-        return np.frombuffer(b"".join(packed), ID_TYPE)[positions], segment_sums(sizes[words.codes], words.counts)
+        keys = hash_strings(words.distinct)
+        by_key = np.argsort(keys)
+        numbers = self.memory.find(keys[by_key])
+        old, new = by_key[numbers >= 0], by_key[numbers < 0]
+        fresh = self._encode_words(words.distinct.take(new).to_numpy(zero_copy_only=False))
+        self.memory.learn(keys[new], *fresh)
+
+        ids, sizes = map(np.concatenate, zip(self.memory.recall(numbers[numbers >= 0]), fresh, strict=True))
+        entry = np.empty(len(keys), np.int32)
+        entry[np.concatenate([old, new])] = np.arange(len(keys))
+        entries = entry[words.codes]
+        positions = stretches((np.cumsum(sizes) - sizes)[entries], sizes[entries])
+        return ids[positions], segment_sums(sizes[entries], words.counts)
 
 
 def _cut(encoder: Broadcast, end_id: int, max_length: int, batches: Iterator[pa.RecordBatch]):
