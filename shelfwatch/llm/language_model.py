@@ -1,21 +1,20 @@
 """Language-model scoring with n-gram counts that are held in a log-frequency Bloom filter.
 
-Tasks count their own n-grams by hash and send them, in one packet per range of hashes, to be added up. A very
-common n-gram thus costs one entry per packet. Each range becomes a *shard*: a filter, and the exact counts of
-its words. The shards are measured, and broadcast as one filter if they fit ``max_broadcast_bytes``. A larger
+Tasks count their own n-grams by hash, and :mod:`shelfwatch.llm.key_counts` adds them up. Each range of hashes
+becomes a *shard*: a filter, and the exact counts of its words.
+
+The shards are measured, and broadcast as one filter if they fit ``max_broadcast_bytes``. A larger
 model stays distributed and the probes travel to it instead, which gives the same scores.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from shelfwatch.llm.batches import hash_strings, look_up, run_starts, segment_sums, split_words, text_slices
 from shelfwatch.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, build_words, quantise, scaled, scramble
 from shelfwatch.llm.documents import with_id
+from shelfwatch.llm.key_counts import PACKET_SCHEMA, add_up, deliver, first_packets
 from shelfwatch.sources.workspace import materialize_measured
 
 TEXT_BYTES_PER_SHARD, TEXT_BYTES_PER_BLOCK = 4 * 2**20, 4 * 2**20
@@ -122,57 +122,9 @@ class _Tokens(NamedTuple):
         return keys[starts], np.diff(starts, append=len(keys))
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Compressed. Ascending keys shrink well as the differences between neighbours, taken byte by byte."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
-
-
-def _unpacked(column: Iterable[pa.BinaryScalar], data_type: type) -> np.ndarray:
-    """The values of several :func:`_packed` arrays, one after another."""
-    parts = [np.zeros(0, data_type)]
-    for packet in column:
-        planes = np.frombuffer(zstandard.decompress(packet.as_py()), np.uint8).reshape(parts[0].itemsize, -1)
-        parts.append(np.frombuffer(planes.T.tobytes(), data_type).cumsum(dtype=data_type))
-    return np.concatenate(parts)
-
-
-def _cut(keys: np.ndarray, n_shards: int, shards: np.ndarray, values: np.ndarray) -> pa.Array:
-    """The values of ascending keys, packed into one binary for each of the listed shards."""
-    edges = [*np.searchsorted(scaled(keys, n_shards), shards), len(keys)]
-    return pa.array([_packed(values[start:end]) for start, end in pairwise(edges)], pa.binary())
-
-
-def _filled_shards(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    shards = scaled(keys, n_shards)
-    return shards[run_starts(shards)]
-
-
-def _count_packets(order: int, key_bits: int, n_shards: int, batches: Iterator[pa.RecordBatch]):
-    """Most n-grams occur once in a slice, and those travel without a count."""
+def _count(order: int, key_bits: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        keys, counts = _Tokens.of(batch["text"]).tally(order, key_bits)
-        shards, once, often = _filled_shards(keys, n_shards), keys[counts == 1], keys[counts > 1]
-        yield pa.record_batch(
-            {
-                "shard": shards.astype(np.int32),
-                "once": _cut(once, n_shards, shards, once),
-                "often": _cut(often, n_shards, shards, often),
-                "counts": _cut(often, n_shards, shards, counts[counts > 1].astype(np.uint32)),
-            }
-        )
-
-
-def _add_up(packets: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in packets:
-        counted = np.concatenate([keys, _unpacked(batch["often"], np.uint64)])
-        beyond_one = np.concatenate([counts, _unpacked(batch["counts"], np.uint32)]) - 1
-        merged = np.sort(np.concatenate([counted, _unpacked(batch["once"], np.uint64)]))
-        starts = run_starts(merged)
-        keys, counts = merged[starts], np.diff(starts, append=len(merged))
-        np.add.at(counts, np.searchsorted(keys, counted), beyond_one)
-    return keys, counts
+        yield first_packets(*_Tokens.of(batch["text"]).tally(order, key_bits), n_shards)
 
 
 def _text_bytes(docs: DataFrame) -> int:
@@ -191,7 +143,7 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
     key_bits = min(n_bytes.bit_length() + SPARE_KEY_BITS, 63)
 
     def build(shard: tuple[pa.Scalar, ...], packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _add_up(packets)
+        keys, counts = add_up(packets)
         is_single = keys & 1 == 0
         stored, is_token = is_single | (counts >= smoothing.min_count), is_single & (keys != START)
         levels = quantise(counts[stored]) - smoothing.implied_levels * ~is_single[stored]
@@ -204,8 +156,8 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
         }
         yield pa.RecordBatch.from_pylist([row])
 
-    count = partial(_count_packets, smoothing.order, key_bits, n_shards)
-    packets = docs.select("text").mapInArrow(count, "shard int, once binary, often binary, counts binary")
+    count = partial(_count, smoothing.order, key_bits, n_shards)
+    packets = deliver(docs.select("text").mapInArrow(count, PACKET_SCHEMA), n_shards)
     n_tasks = max(n_shards // SHARDS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
     by_shard = packets.repartitionById(min(n_tasks, n_shards), "shard").groupBy("shard")
     shards, measured = materialize_measured(
@@ -267,6 +219,10 @@ def _score_in_place(arrays: Broadcast, totals: Totals, batches: Iterator[pa.Reco
         yield _score(batch, totals, counts.exact, counts.filter.levels)
 
 
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
 def _score_by_exchange(docs: DataFrame, model: LanguageModel, schema: str) -> DataFrame:
     """Blocks of documents send their distinct n-grams to the shards, and are scored with the answers."""
     totals, n_shards = model.totals, model.n_shards
@@ -277,26 +233,28 @@ def _score_by_exchange(docs: DataFrame, model: LanguageModel, schema: str) -> Da
         slices = (_Tokens.of(each["text"]) for each in text_slices(block.to_batches()))
         keys = np.sort(np.concatenate([tokens.tally(totals.smoothing.order, totals.key_bits)[0] for tokens in slices]))
         keys = keys[run_starts(keys)]
-        shards = _filled_shards(keys, n_shards)
-        sender = np.full(len(shards), block["block"][0].as_py())
-        return pa.table({"block": sender, "shard": shards, "keys": _cut(keys, n_shards, shards, keys)})
+        shards = scaled(keys, n_shards)
+        starts = run_starts(shards)
+        lists = pa.ListArray.from_arrays(np.append(starts, len(keys)).astype(np.int32), keys.view(np.int64))
+        return pa.table({"block": pa.repeat(block["block"][0], len(starts)), "shard": shards[starts], "keys": lists})
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        counts, asked = _gathered(shard.to_pylist(), 1), [_unpacked([keys], np.uint64) for keys in questions["keys"]]
-        exact = pa.array((_packed(counts.exact(keys).astype(np.int64)) for keys in asked), pa.binary())
-        levels = pa.array((_packed(counts.filter.levels(keys)) for keys in asked), pa.binary())
-        return pa.table({"block": questions["block"], "keys": questions["keys"], "exact": exact, "levels": levels})
+        counts, keys = _gathered(shard.to_pylist(), 1), _flat(questions["keys"]).view(np.uint64)
+        offsets = np.append(0, pc.list_value_length(questions["keys"]).to_numpy().cumsum()).astype(np.int32)
+        found = {"exact": counts.exact(keys).astype(np.int64), "levels": counts.filter.levels(keys).view(np.int8)}
+        lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in found.items()}
+        return pa.table({"block": questions["block"], "keys": questions["keys"], **lists})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = _unpacked(answers["keys"], np.uint64)
+        keys = _flat(answers["keys"]).view(np.uint64)
         order = np.argsort(keys, kind="stable")
-        exact = partial(look_up, keys[order], _unpacked(answers["exact"], np.int64)[order])
-        levels = partial(look_up, keys[order], _unpacked(answers["levels"], np.uint8)[order])
+        exact = partial(look_up, keys[order], _flat(answers["exact"])[order])
+        levels = partial(look_up, keys[order], _flat(answers["levels"])[order])
         return pa.Table.from_batches([_score(each, totals, exact, levels) for each in text_slices(block.to_batches())])
 
-    questions = blocks.applyInArrow(ask, "block bigint, shard bigint, keys binary").groupBy("shard")
+    questions = blocks.applyInArrow(ask, "block bigint, shard bigint, keys array<bigint>").groupBy("shard")
     answers = questions.cogroup(model.shards.groupBy("shard")).applyInArrow(
-        answer, "block bigint, keys binary, exact binary, levels binary"
+        answer, "block bigint, keys array<bigint>, exact array<bigint>, levels array<tinyint>"
     )
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 

@@ -95,6 +95,11 @@ def test_held_out_text_beats_its_own_words_in_another_order(spark, model):
         assert natural["score"] > 0.5 * max(disordered["score"], natural["base_score"])
 
 
+def test_counts_that_are_merged_on_the_way_give_the_same_model(spark, training, model, monkeypatch):
+    monkeypatch.setattr("shelfwatch.llm.key_counts.FAN_OUT", 5)
+    assert_same_rows(train_language_model(as_frame(spark, training)).shards, model.shards)
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, training, model, monkeypatch):
     monkeypatch.setattr("shelfwatch.llm.language_model.TEXT_BYTES_PER_BLOCK", 100_000)
     docs = as_frame(spark, [*training, document(500, "quite unknown words")])
