@@ -83,6 +83,7 @@ def _lazy_image(*attributes: str) -> Column:
     return with_scheme(F.coalesce(direct, first_srcset_address(_attribute("image", "srcset"))))
 
 
+@cache
 def _avito() -> CardReading:
     price_text = F.coalesce(_plain("price"), non_empty(_attribute("price_meta", "content")), _plain("printed_price"))
     record = {
@@ -95,6 +96,7 @@ def _avito() -> CardReading:
     return CardReading(record, is_listing=record["name"] != "")
 
 
+@cache
 def _wildberries() -> CardReading:
     record = {
         "name": or_empty(_plain("name")),
@@ -107,6 +109,7 @@ def _wildberries() -> CardReading:
     return CardReading(record, is_listing=(record["name"] != "") | (record["price_sell"] > 0))
 
 
+@cache
 def _ozon() -> CardReading:
     price = digit_value(_plain("price"))
     rating = bare_decimal(F.coalesce(non_empty(_plain("rating")), F.lit("0")))
@@ -122,6 +125,7 @@ def _ozon() -> CardReading:
     return CardReading(record, is_listing=_has("name") | (price > 0), is_error=F.isnull(rating))
 
 
+@cache
 def _dns() -> CardReading:
     record = {
         "name": _tight("name"),
@@ -135,6 +139,7 @@ def _dns() -> CardReading:
     return CardReading(record, is_listing=record["name"] != "")
 
 
+@cache
 def _citilink() -> CardReading:
     record = {
         "name": _plain("name"),
