@@ -35,12 +35,30 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsClasses(value))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``n_bytes`` of ``text``, which bounds a task's working memory."""
+def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of neighbours whose sizes add up to about the limit."""
+    for start, end in pairwise([*run_starts(np.cumsum(sizes, dtype=np.int64) // limit), len(sizes)]):
+        yield slice(start, end)
+
+
+def text_slices(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most about ``n_bytes`` in the column, which bounds a task's working memory."""
     for batch in batches:
-        part = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64) // n_bytes
-        for start, end in pairwise([*run_starts(part), len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from (batch[rows] for rows in spans(pc.binary_length(batch[column]).fill_null(0).to_numpy(), n_bytes))
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """:func:`text_slices` that also joins small batches, so that all but the last have about ``n_bytes``."""
+    waiting, size = [], 0
+    for batch in text_slices(batches, n_bytes // 8):
+        waiting.append(batch)
+        if (size := size + batch.nbytes) >= n_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -54,11 +54,16 @@ def build_words(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 class LogFrequencyFilter(NamedTuple):
-    """Filters for equal ranges of keys, one after another in ``words``."""
+    """Filters for equal ranges of keys, one after another in ``words``.
+
+    A part of a larger filter lacks ``n_before`` ranges at the start and ``n_after`` at the end, and knows no key there.
+    """
 
     words: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
+    n_before: int = 0
+    n_after: int = 0
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Each key's level, 0 if it is absent. False positives can raise a level, but nothing lowers one."""
@@ -66,7 +71,7 @@ class LogFrequencyFilter(NamedTuple):
         for level in range(1, TOP_LEVEL + 1):
             if not len(rising):
                 break
-            part = scaled(keys, len(self.sizes))
+            part = scaled(keys, self.n_before + len(self.sizes) + self.n_after) - self.n_before
             word, bits = _probe(keys, level, self.sizes[part])
             present = self.words[self.starts[part] + word] & bits == bits
             keys, rising = keys[present], rising[present]

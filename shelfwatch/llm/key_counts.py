@@ -6,43 +6,32 @@ however large the corpus is, and a very common key is added up in a tree.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.batches import run_starts
 from shelfwatch.llm.bloom import scaled
+from shelfwatch.llm.compression import pack, pack_keys, unpack_all, unpack_keys
 
 FAN_OUT = 256
 PACKET_SCHEMA = "shard int, once binary, often binary, counts binary"
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Ascending keys compress well as the differences between neighbours, taken byte by byte."""
-    steps = np.diff(values.view(np.uint64), prepend=np.uint64(0))
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpacked(column: pa.Array) -> np.ndarray:
-    planes = (np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1) for packed in column)
-    return np.concatenate([np.frombuffer(each.T.tobytes(), np.uint64).cumsum() for each in planes])
-
-
 def _cut(keys: np.ndarray, counts: np.ndarray, n_ranges: int) -> pa.RecordBatch:
     """Most keys occur once, and those travel without a count."""
     ranges, once = scaled(keys, n_ranges), counts == 1
     filled = ranges[run_starts(ranges)]
 
-    def column(values: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    def column(values: np.ndarray, chosen: np.ndarray, encode: Callable = pack_keys) -> pa.Array:
         values, edges = values[chosen], np.searchsorted(ranges[chosen], [*filled, n_ranges])
-        return pa.array([_packed(values[start:end]) for start, end in pairwise(edges)], pa.binary())
+        return pa.array([encode(values[start:end]) for start, end in pairwise(edges)], pa.binary())
 
-    packed = {"once": column(keys, once), "often": column(keys, ~once), "counts": column(counts, ~once)}
+    packed = {"once": column(keys, once), "often": column(keys, ~once), "counts": column(counts, ~once, pack)}
     return pa.record_batch({"shard": filled.astype(np.int32), **packed})
 
 
@@ -55,9 +44,9 @@ def add_up(packets: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The ascending keys in some packets, and their total counts."""
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in packets:
-        counted = np.concatenate([keys, _unpacked(batch["often"])])
-        beyond_one = np.concatenate([counts, _unpacked(batch["counts"]).view(np.int64)]) - 1
-        merged = np.sort(np.concatenate([counted, _unpacked(batch["once"])]))
+        counted = np.concatenate([keys, *map(unpack_keys, batch["often"])])
+        beyond_one = np.concatenate([counts, unpack_all(batch["counts"]).astype(np.int64)]) - 1
+        merged = np.sort(np.concatenate([counted, *map(unpack_keys, batch["once"])]))
         starts = run_starts(merged)
         keys, counts = merged[starts], np.diff(starts, append=len(merged))
         np.add.at(counts, np.searchsorted(keys, counted), beyond_one)

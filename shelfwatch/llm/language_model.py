@@ -8,38 +8,37 @@ model stays distributed and the probes travel to it instead, which gives the sam
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import hash_strings, look_up, run_starts, segment_sums, split_words, text_slices
-from shelfwatch.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, build_words, quantise, scaled, scramble
+from shelfwatch.llm.batches import segment_sums, text_blocks, text_slices
+from shelfwatch.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, build_words, quantise
+from shelfwatch.llm.compression import pack, unpack
 from shelfwatch.llm.documents import with_id
 from shelfwatch.llm.key_counts import PACKET_SCHEMA, add_up, deliver, first_packets
-from shelfwatch.sources.workspace import materialize_measured
+from shelfwatch.llm.model_shards import PROBE_SCHEMA, Answers, Counts, Exchange
+from shelfwatch.llm.ngrams import START, Tokens, is_single
+from shelfwatch.sources.workspace import materialize_counted, materialize_measured
 
-TEXT_BYTES_PER_SHARD, TEXT_BYTES_PER_BLOCK = 4 * 2**20, 4 * 2**20
-# Scoring a token takes over a hundred bytes of working memory, beside a filter that the worker holds too.
+# The more text is tallied at once, the more of its n-grams coincide, and the better the others compress.
+TEXT_BYTES_PER_SHARD, TEXT_BYTES_PER_BLOCK = 4 * 2**20, 8 * 2**20
 TEXT_BYTES_PER_SCORE = 2**20
+BLOCKS_PER_TASK = 8
 MIN_SHARDS, SHARDS_PER_TASK = 32, 4
 MAX_BROADCAST_BYTES = 192 * 2**20
 # Keys of several words keep this many bits more than it takes to number the corpus' bytes. They then collide far
 # less often than the filter errs, and travel in less than half the space.
 SPARE_KEY_BITS = 10
 
-# The keys of the start and the end of a text. The keys of single tokens are even, those of longer n-grams odd.
-START, END = np.uint64(2**62), np.uint64(2**63)
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
-Lookup = Callable[[np.ndarray], np.ndarray]
-
 
 class Smoothing(NamedTuple):
     """An interpolated model of n-grams up to ``order``.
@@ -65,6 +64,11 @@ class Totals(NamedTuple):
     n_tokens: int
     n_distinct: int
 
+    @property
+    def n_outcomes(self) -> int:
+        """The sum of all words' counts plus one, with one more for an unknown word."""
+        return self.n_tokens + self.n_distinct + 1
+
 
 class LanguageModel(NamedTuple):
     """A table of shards on shared storage, how many there are, their size, and the totals of the training texts."""
@@ -75,56 +79,9 @@ class LanguageModel(NamedTuple):
     totals: Totals
 
 
-class _Counts(NamedTuple):
-    """What scoring reads: the filter, and ascending keys of words with their exact counts."""
-
-    filter: LogFrequencyFilter
-    words: np.ndarray
-    word_counts: np.ndarray
-
-    def exact(self, keys: np.ndarray) -> np.ndarray:
-        return look_up(self.words, self.word_counts, keys)
-
-
-class _Tokens(NamedTuple):
-    """The tokens of some texts as positions among distinct ``keys``, and how many each text has."""
-
-    keys: np.ndarray
-    codes: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Tokens":
-        """Each text's start, its words with A to Z lower-cased, and its end."""
-        words = split_words(pc.ascii_lower(texts))
-        keys = np.append(hash_strings(words.distinct) & ~np.uint64(1), [START, END])
-        ends = np.cumsum(words.counts)
-        marks = np.tile([len(keys) - 2, len(keys) - 1], len(texts))
-        codes = np.insert(words.codes, np.column_stack([ends - words.counts, ends]).ravel(), marks)
-        return cls(keys, codes, words.counts + 2)
-
-    def is_start(self) -> np.ndarray:
-        return self.codes == len(self.keys) - 2
-
-    def longer_grams(self, order: int, key_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From pairs up, the key of the n-gram that ends at each token, and whether it lies inside its text."""
-        single, inner = self.keys[self.codes], ~self.is_start()
-        keys, inside = single, np.ones(len(single), bool)
-        for _ in range(order - 1):
-            keys, inside = scramble(np.roll(keys, 1)) + single, np.roll(inside, 1) & inner
-            yield keys & (2**64 - 2 ** (64 - key_bits)) | 1, inside
-
-    def tally(self, order: int, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending keys of all n-grams, and their counts."""
-        longer = (keys[inside] for keys, inside in self.longer_grams(order, key_bits))
-        keys = np.sort(np.concatenate([self.keys[self.codes], *longer]))
-        starts = run_starts(keys)
-        return keys[starts], np.diff(starts, append=len(keys))
-
-
 def _count(order: int, key_bits: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        yield first_packets(*_Tokens.of(batch["text"]).tally(order, key_bits), n_shards)
+    for batch in text_blocks(batches, TEXT_BYTES_PER_BLOCK):
+        yield first_packets(*Tokens.of(batch["text"]).tally(order, key_bits), n_shards)
 
 
 def _text_bytes(docs: DataFrame) -> int:
@@ -144,9 +101,9 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
 
     def build(shard: tuple[pa.Scalar, ...], packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = add_up(packets)
-        is_single = keys & 1 == 0
-        stored, is_token = is_single | (counts >= smoothing.min_count), is_single & (keys != START)
-        levels = quantise(counts[stored]) - smoothing.implied_levels * ~is_single[stored]
+        single = is_single(keys)
+        stored, is_token = single | (counts >= smoothing.min_count), single & (keys != START)
+        levels = quantise(counts[stored]) - smoothing.implied_levels * ~single[stored]
         row = {
             "shard": shard[0].as_py(),
             "filter": build_words(keys[stored], levels).tobytes(),
@@ -170,93 +127,81 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
     return LanguageModel(shards, n_shards, measured["n_bytes"], totals)
 
 
-def _score(batch: pa.RecordBatch, totals: Totals, exact: Lookup, levels: Lookup) -> pa.RecordBatch:
-    tokens, weight = _Tokens.of(batch["text"]), totals.smoothing.weight
-    outcomes = totals.n_tokens + totals.n_distinct + 1
-    word_counts, level = exact(tokens.keys), levels(tokens.keys)[tokens.codes]
-    probability = (LEVEL_COUNTS[level] + 1) / outcomes
+def _probabilities(tokens: Tokens, word_levels: np.ndarray, totals: Totals, counts: Counts | Answers) -> np.ndarray:
+    """The smoothed probability of each token, given those before it."""
+    level, weight = word_levels[tokens.codes], totals.smoothing.weight
+    probability = (LEVEL_COUNTS[level] + 1) / totals.n_outcomes
     for keys, inside in tokens.longer_grams(totals.smoothing.order, totals.key_bits):
         context = np.roll(level, 1) * inside
         # An n-gram is no commoner than its beginning or its end, which saves probes and stops most false positives.
         level = np.minimum(context, level)
         asked = np.flatnonzero(level)
         distinct, back = np.unique(keys[asked], return_inverse=True)
-        found = levels(distinct)
+        found = counts.levels(distinct)
         level[asked] = np.minimum(level[asked], (found + totals.smoothing.implied_levels * (found > 0))[back])
         frequency = LEVEL_COUNTS[level] / np.maximum(LEVEL_COUNTS, 1)[context]
         probability += weight * (context > 0) * (frequency - probability)
+    return np.minimum(probability, 1)
+
 
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return segment_sums(values[~tokens.is_start()], tokens.counts - 1)
-
-    scores = {
-        "n_tokens": tokens.counts - 1,
-        "n_known": per_text(np.sign(word_counts).astype(np.int64)[tokens.codes]),
-        "base_score": per_text(np.log10((word_counts + 1.0) / outcomes)[tokens.codes]),
-        "score": per_text(np.log10(np.minimum(probability, 1))),
-    }
-    return pa.record_batch({"doc_id": batch["doc_id"], **scores})
-
-
-def _gathered(shards: Iterable, n_shards: int) -> _Counts:
-    """The counts in rows of shards, taken over one row at a time. A missing shard shares the first, empty word."""
-    bits, vocabulary = bytearray(8), {}
-    starts, sizes = np.zeros(n_shards, np.int64), np.ones(n_shards, np.uint64)
-    for row in shards:
-        number = row["shard"] % n_shards
-        starts[number], sizes[number] = len(bits) // 8, len(row["filter"]) // 8
-        bits += row["filter"]
-        counts = np.frombuffer(row["word_counts"], np.int64)
-        vocabulary[number] = row["words"], counts.astype(np.min_scalar_type(counts.max(initial=0)))
-    words, counts = zip((b"", np.zeros(0, np.uint8)), *map(vocabulary.get, sorted(vocabulary)), strict=True)
-    whole = LogFrequencyFilter(np.frombuffer(bits, np.uint64), starts, sizes)
-    return _Counts(whole, np.frombuffer(b"".join(words), np.uint64), np.concatenate(counts))
+def _score(doc_ids: pa.Array, tokens: Tokens, totals: Totals, counts: Counts | Answers) -> Iterator[pa.RecordBatch]:
+    word_counts, word_levels = counts.exact(tokens.keys), counts.levels(tokens.keys)
+    known, base = np.sign(word_counts).astype(np.int64), np.log10((word_counts + 1.0) / totals.n_outcomes)
+    for texts, step in tokens.steps():
+        per_token = {
+            "n_known": known[step.codes],
+            "base_score": base[step.codes],
+            "score": np.log10(_probabilities(step, word_levels, totals, counts)),
+        }
+        sums = {name: segment_sums(values[~step.is_start()], step.counts - 1) for name, values in per_token.items()}
+        yield pa.record_batch({"doc_id": doc_ids[texts], "n_tokens": step.counts - 1, **sums})
 
 
 def _score_in_place(arrays: Broadcast, totals: Totals, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = _Counts(LogFrequencyFilter(*arrays.value[0]), *arrays.value[1:])
+    counts = Counts(LogFrequencyFilter(*arrays.value[0]), *arrays.value[1:])
     for batch in text_slices(batches, TEXT_BYTES_PER_SCORE):
-        yield _score(batch, totals, counts.exact, counts.filter.levels)
+        yield from _score(batch["doc_id"], Tokens.of(batch["text"]), totals, counts)
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_blocks(batches, TEXT_BYTES_PER_BLOCK):
+        packed = {name: [pack(values)] for name, values in Tokens.of(batch["text"])._asdict().items()}
+        yield pa.record_batch({"doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]), **packed})
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def _block_tokens(block: pa.RecordBatch | pa.Table) -> Tokens:
+    keys, codes, counts = (unpack(block[name][0]) for name in Tokens._fields)
+    return Tokens(keys, codes, counts.astype(np.int64))
 
 
 def _score_by_exchange(docs: DataFrame, model: LanguageModel, schema: str) -> DataFrame:
-    """Blocks of documents send their distinct n-grams to the shards, and are scored with the answers."""
-    totals, n_shards = model.totals, model.n_shards
-    n_blocks = math.ceil(_text_bytes(docs) / TEXT_BYTES_PER_BLOCK)
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
-
-    def ask(block: pa.Table) -> pa.Table:
-        slices = (_Tokens.of(each["text"]) for each in text_slices(block.to_batches()))
-        keys = np.sort(np.concatenate([tokens.tally(totals.smoothing.order, totals.key_bits)[0] for tokens in slices]))
-        keys = keys[run_starts(keys)]
-        shards = scaled(keys, n_shards)
-        starts = run_starts(shards)
-        lists = pa.ListArray.from_arrays(np.append(starts, len(keys)).astype(np.int32), keys.view(np.int64))
-        return pa.table({"block": pa.repeat(block["block"][0], len(starts)), "shard": shards[starts], "keys": lists})
-
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        counts, keys = _gathered(shard.to_pylist(), 1), _flat(questions["keys"]).view(np.uint64)
-        offsets = np.append(0, pc.list_value_length(questions["keys"]).to_numpy().cumsum()).astype(np.int32)
-        found = {"exact": counts.exact(keys).astype(np.int64), "levels": counts.filter.levels(keys).view(np.int8)}
-        lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in found.items()}
-        return pa.table({"block": questions["block"], "keys": questions["keys"], **lists})
+    """Blocks of documents send their distinct n-grams to the shards, and are scored with the answers.
+
+    No text moves: each task cuts its own documents into blocks of packed tokens. Those are written to shared
+    storage, so a block that is read again after a lost executor still has the number and the keys that it asked with.
+    """
+    totals, cores = model.totals, docs.sparkSession.sparkContext.defaultParallelism
+    exchange = Exchange.plan(model.n_shards, model.n_bytes, _text_bytes(docs), cores)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    packed = docs.mapInArrow(_pack_blocks, f"doc_ids array<{id_type}>, keys binary, codes binary, counts binary")
+    # The hash of a single bigint is one to one, and deals the blocks evenly among the copies of the model.
+    blocks, n_blocks = materialize_counted(packed.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+
+    def distinct_keys(tokens: Tokens) -> np.ndarray:
+        return tokens.tally(totals.smoothing.order, totals.key_bits)[0]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            yield exchange.probes(block["block"][0].as_py(), distinct_keys(_block_tokens(block)))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = _flat(answers["keys"]).view(np.uint64)
-        order = np.argsort(keys, kind="stable")
-        exact = partial(look_up, keys[order], _flat(answers["exact"])[order])
-        levels = partial(look_up, keys[order], _flat(answers["levels"])[order])
-        return pa.Table.from_batches([_score(each, totals, exact, levels) for each in text_slices(block.to_batches())])
-
-    questions = blocks.applyInArrow(ask, "block bigint, shard bigint, keys array<bigint>").groupBy("shard")
-    answers = questions.cogroup(model.shards.groupBy("shard")).applyInArrow(
-        answer, "block bigint, keys array<bigint>, exact array<bigint>, levels array<tinyint>"
-    )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+        tokens, doc_ids = _block_tokens(block), block["doc_ids"][0].values
+        return pa.Table.from_batches(_score(doc_ids, tokens, totals, Answers(distinct_keys(tokens), answers)))
+
+    answers = exchange.answer(blocks.drop("doc_ids").mapInArrow(ask, PROBE_SCHEMA), model.shards)
+    n_tasks = max(n_blocks // BLOCKS_PER_TASK, cores)
+    asked, answered = (rows.repartition(n_tasks, "block").groupBy("block") for rows in (blocks, answers))
+    return asked.cogroup(answered).applyInArrow(score, schema)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -270,6 +215,6 @@ def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int
     docs, schema = docs.select("doc_id", "text"), with_id(docs, _SCORES)
     if model.n_bytes > max_broadcast_bytes:
         return _score_by_exchange(docs, model, schema)
-    counts = _gathered(model.shards.toLocalIterator(), model.n_shards)
+    counts = Counts.gather(model.shards.toLocalIterator(), range(model.n_shards), model.n_shards)
     arrays = docs.sparkSession.sparkContext.broadcast((tuple(counts.filter), counts.words, counts.word_counts))
     return docs.mapInArrow(partial(_score_in_place, arrays, model.totals), schema)

@@ -6,10 +6,12 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwatch.llm import queries
 from shelfwatch.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, build_words, quantise
+from shelfwatch.llm.compression import pack, pack_keys, unpack, unpack_keys
 from shelfwatch.llm.language_model import Smoothing, score_texts, train_language_model
 from tests.llm.corpus import as_frame, document, lowered_words, odd_documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, dicts, read_rows
@@ -106,6 +108,23 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, training, m
     assert_same_rows(score_texts(docs, model, max_broadcast_bytes=0), score_texts(docs, model))
 
 
+def test_many_equal_rows_are_scored_in_small_blocks_by_several_copies_of_the_model(spark, model, monkeypatch):
+    docs = as_frame(spark, [*(document(n, phrased(n)) for n in range(40)), *[document(None, phrased(7))] * 200])
+    expected = dicts(score_texts(docs, model))
+    monkeypatch.setattr("shelfwatch.llm.language_model.TEXT_BYTES_PER_BLOCK", 10_000)
+    monkeypatch.setattr("shelfwatch.llm.model_shards.TEXT_BYTES_PER_COPY", 10_000)
+    monkeypatch.setattr("shelfwatch.llm.model_shards.PART_BYTES", model.n_bytes // 9)
+    monkeypatch.setattr("shelfwatch.llm.ngrams.TOKENS_PER_STEP", 500)
+    assert_same_rows(score_texts(docs, model, max_broadcast_bytes=0), [tuple(row.values()) for row in expected])
+
+
+@pytest.mark.parametrize("values", [[], [0], [0, 255, 256], [1, 2**32, 2**63, 2**64 - 1]])
+def test_packed_numbers_come_back_unchanged(values):
+    numbers = np.array(values, np.uint64)
+    assert unpack(pa.scalar(pack(numbers))).tolist() == values
+    assert unpack_keys(pa.scalar(pack_keys(numbers))).tolist() == values
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [-1, 1_000])
 def test_empty_tables(spark, max_broadcast_bytes):
     untaught = train_language_model(as_frame(spark, []))
