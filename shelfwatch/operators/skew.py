@@ -16,6 +16,8 @@ MAX_HOT_KEYS = 1_000
 # Hot keys share about this many salts, which bounds the copies of lookup rows.
 SALT_BUDGET = 8_192
 MAX_BROADCAST_ENTRIES = 500_000
+# A bitmap of keys has this many 64-bit words at most. With fewer bits per key, it rules out too few rows to pay.
+BITMAP_WORDS, MIN_BITS_PER_KEY = 2**20, 2
 NUMBERS_PER_ARRAY = 10_000
 
 Step = Callable[[DataFrame], DataFrame]
@@ -62,6 +64,24 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def screened_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join that shuffles only the rows that may have a partner.
+
+    The lookup's keys are hashed into a bitmap of bounded size, which is broadcast. Rows whose bit is clear have no
+    partner and stay where they are, so a left or anti join reads ``rows`` twice. Keys need equal types on both sides.
+    """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise ValueError("Equal keys of different types would have different hashes.")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word, bit = f"pmod(shiftright({key_hash}, 6), {BITMAP_WORDS})", f"shiftleft(1L, int({key_hash} & 63))"
+    bitmap = F.broadcast(lookup.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    is_marked = F.expr(f"{word} = _word AND (_bits & {bit}) <> 0")
+    joined = rows.join(bitmap, is_marked, "semi").join(lookup, list(keys), how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(rows.join(bitmap, is_marked, "anti"), allowMissingColumns=True)
+
+
 def sized_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -73,12 +93,16 @@ def sized_join(
     """Compute and measure ``lookup``, then join it without moving ``rows`` if it is small enough to broadcast.
 
     ``entries`` is SQL for the size of a lookup row that holds an array. A larger lookup is joined by a
-    shuffle, which is salted by ``row_id`` if one is named.
+    shuffle: :func:`salted_join` if a ``row_id`` is named, or else :func:`screened_join` while its bitmap has room.
     """
-    table, measured = materialize_measured(lookup, size=f"coalesce(sum({entries}), 0)")
+    table, measured = materialize_measured(lookup, size=f"coalesce(sum({entries}), 0)", n_rows="count(*)")
     if measured["size"] <= MAX_BROADCAST_ENTRIES:
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, row_id, how) if row_id else rows.join(table, list(keys), how)
+    if row_id:
+        return salted_join(rows, table, keys, row_id, how)
+    if measured["n_rows"] * MIN_BITS_PER_KEY <= BITMAP_WORDS * 64:
+        return screened_join(rows, table, keys, how)
+    return rows.join(table, list(keys), how)
 
 
 def with_hot_keys_apart(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:

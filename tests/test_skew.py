@@ -54,6 +54,20 @@ def test_salted_join_equals_a_plain_join(spark, lopsided, low_limits, how):
     assert_same_rows(skew.salted_join(lopsided, lookup, ["key"], "id", how), lopsided.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("n_words", [1, 4, 2**20])
+def test_a_lookup_too_large_to_broadcast_joins_alike_whatever_its_bitmap(spark, lopsided, monkeypatch, how, n_words):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(skew, "BITMAP_WORDS", n_words)
+    lookup = spark.range(60).selectExpr("nullif(id % 50, 7) AS key", "-id AS found")
+    assert_same_rows(skew.sized_join(lopsided, lookup, ["key"], how), lopsided.join(lookup, "key", how))
+
+
+def test_screened_join_refuses_keys_that_hash_differently(spark, lopsided):
+    with pytest.raises(ValueError, match="types"):
+        skew.screened_join(lopsided, spark.range(3).selectExpr("int(id) AS key"), ["key"])
+
+
 def test_salted_join_shares_a_hot_key_among_tasks(spark, low_limits):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
