@@ -81,7 +81,10 @@ class LanguageModel(NamedTuple):
 
 def _count(order: int, key_bits: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches, TEXT_BYTES_PER_BLOCK):
-        yield first_packets(*Tokens.of(batch["text"]).tally(order, key_bits), n_shards)
+        tokens = Tokens.of(batch["text"])
+        # Arrow would hold on to the memory in which it split the words while NumPy needs as much again.
+        pa.default_memory_pool().release_unused()
+        yield first_packets(*tokens.tally(order, key_bits), n_shards)
 
 
 def _text_bytes(docs: DataFrame) -> int:
