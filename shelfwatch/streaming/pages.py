@@ -12,7 +12,9 @@ from shelfwatch.functions.times import MINUTE, period_of
 from shelfwatch.operators.gate import CAPTCHA, OK, with_verdict
 from shelfwatch.operators.segments import classify
 from shelfwatch.operators.sites import gate_and_extract, rejections
+from shelfwatch.sources.keyed import KeyedTable
 from shelfwatch.sources.tables import SCHEMAS
+from shelfwatch.sources.workspace import materialize
 from shelfwatch.streaming.landing import Stream
 
 SESSION_GAP = 10 * MINUTE
@@ -25,6 +27,7 @@ EXTRACTED_SCHEMA = f"""
 SESSION_SCHEMA = """
     site string, first_fetch timestamp, last_fetch timestamp, n_pages bigint, n_rejected bigint, n_captcha bigint,
     first_failure timestamp"""
+SESSION_KEY = ["site", "first_fetch"]
 
 
 def start_extraction(stream: Stream, selectors: Sequence[Selector], rules: SegmentRules) -> list[StreamingQuery]:
@@ -47,11 +50,30 @@ def rejected_pages(stream: Stream) -> DataFrame:
     return rejections(stream.appended("extracted", EXTRACTED_SCHEMA).where("kind = 'rejected_pages'"))
 
 
-def _join_slots(slots: DataFrame) -> DataFrame:
-    timeline = "OVER (PARTITION BY site ORDER BY slot)"
+def _slots(pages: DataFrame) -> DataFrame:
+    """One short session per site and slot of one session gap, since a slot's pages always belong together."""
     return (
-        slots.selectExpr("*", f"unix_micros(first_fetch) - unix_micros(lag(last_fetch) {timeline}) AS pause")
-        .selectExpr("*", f"count_if(pause > {SESSION_GAP}) {timeline} AS session")
+        with_verdict(pages)
+        .groupBy("site", period_of("fetched_at", SESSION_GAP).alias("slot"))
+        .agg(
+            F.expr("min(fetched_at) AS first_fetch"),
+            F.expr("max(fetched_at) AS last_fetch"),
+            F.expr("count(*) AS n_pages"),
+            F.expr(f"count_if(verdict <> '{OK}') AS n_rejected"),
+            F.expr(f"count_if(verdict = '{CAPTCHA}') AS n_captcha"),
+            F.expr(f"min(IF(verdict <> '{OK}', fetched_at, NULL)) AS first_failure"),
+        )
+        .drop("slot")
+    )
+
+
+def _join_sessions(parts: DataFrame) -> DataFrame:
+    """Merge the sessions of a site that overlap or lie within one gap of each other."""
+    timeline = "PARTITION BY site ORDER BY first_fetch"
+    reached = f"max(last_fetch) OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        parts.selectExpr("*", f"unix_micros(first_fetch) - unix_micros({reached}) AS pause")
+        .selectExpr("*", f"count_if(pause > {SESSION_GAP}) OVER ({timeline}) AS session")
         .groupBy("site", "session")
         .agg(
             F.expr("min(first_fetch) AS first_fetch"),
@@ -63,27 +85,34 @@ def _join_slots(slots: DataFrame) -> DataFrame:
     )
 
 
+def _session_table(stream: Stream) -> KeyedTable:
+    """A session is ``absorbed`` once a late page has made it part of one that starts earlier."""
+    return KeyedTable(stream.table("sessions"), f"{SESSION_SCHEMA}, absorbed boolean", SESSION_KEY)
+
+
+def _standing(sessions: KeyedTable) -> DataFrame:
+    return sessions.current().where("NOT absorbed").drop("absorbed")
+
+
 def start_health_watch(stream: Stream) -> list[StreamingQuery]:
     """Keep ``sessions`` current: each site's bursts of crawling, with their rejected and captcha pages.
 
-    The state is one row per site and slot of one session gap, since a slot's pages always share a session.
-    It grows with time and not with pages, so no page has to be dropped for being late.
+    The stored sessions are the only state, so no page has to be dropped for being late. A batch rewrites just
+    the sessions of its own sites, from its earliest page on.
     """
-    slots = (
-        with_verdict(stream.read("crawl_pages"))
-        .groupBy("site", period_of("fetched_at", SESSION_GAP).alias("slot"))
-        .agg(
-            F.expr("min(fetched_at) AS first_fetch"),
-            F.expr("max(fetched_at) AS last_fetch"),
-            F.expr("count(*) AS n_pages"),
-            F.expr(f"count_if(verdict <> '{OK}') AS n_rejected"),
-            F.expr(f"count_if(verdict = '{CAPTCHA}') AS n_captcha"),
-            F.expr(f"min(IF(verdict <> '{OK}', fetched_at, NULL)) AS first_failure"),
-        )
-    )
-    return [stream.publish(slots, "sessions", lambda batch: {"sessions": _join_slots(batch)}, "complete")]
+    sessions = _session_table(stream)
+
+    def write(pages: DataFrame, label: str) -> None:
+        slots = materialize(_slots(pages))
+        reach = slots.groupBy("site").agg(F.expr(f"unix_micros(min(first_fetch)) - {SESSION_GAP} AS since"))
+        near = _standing(sessions).join(reach, "site").where("unix_micros(last_fetch) >= since").drop("since")
+        joined = _join_sessions(near.unionByName(slots))
+        absorbed = near.join(joined, SESSION_KEY, "anti").withColumn("absorbed", F.lit(True))
+        sessions.update(joined.withColumn("absorbed", F.lit(False)).unionByName(absorbed), label)
+
+    return [stream.for_each_batch(stream.read("crawl_pages"), "sessions", write)]
 
 
 def crawl_sessions(stream: Stream) -> DataFrame:
     """The sessions after the last delivery."""
-    return stream.table("sessions").latest(SESSION_SCHEMA)
+    return _standing(_session_table(stream))

@@ -129,6 +129,18 @@ def test_a_running_stream_picks_up_deliveries_and_a_late_page_joins_two_sessions
         query.stop()
 
 
+def test_a_batch_of_pages_rewrites_only_the_sessions_that_it_reaches(spark, tmp_path):
+    stream = stream_in(spark, tmp_path)
+    # The second delivery has a page just before the last session, one inside it, and one a full gap after its end.
+    for name, minutes in (("first", [0, 100, 200, 210, 220, 230]), ("second", [195, 205, 240])):
+        rows = [{"page_id": n, "site": "ozon", "html": "<p>", "fetched_at": at(minutes=n)} for n in minutes]
+        write_rows(Path(stream.landing, f"{name}.parquet"), "crawl_pages", rows)
+        run(pages.start_health_watch, stream)
+    assert_same_rows(pages.crawl_sessions(stream).select("n_pages"), [(1,), (1,), (7,)])
+    written = spark.read.parquet(stream.table("sessions").find())
+    assert_same_rows(written.select("n_pages", "absorbed"), [(7, False), (4, True)])
+
+
 def test_offer_loads_can_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     rows = read_table(spark, awkward_dir, "listings")
     for part in (2, 0, 2, 1, 0):
