@@ -11,7 +11,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfwatch.llm.batches import broadcast, hash_strings, look_up, segment_sums, split_words, stretches, text_slices
+from shelfwatch.llm.batches import (
+    Words,
+    broadcast,
+    hash_strings,
+    look_up,
+    segment_sums,
+    split_words,
+    stretches,
+    text_slices,
+)
 from shelfwatch.llm.documents import with_id
 
 ID_TYPE = np.dtype("<u4")
@@ -21,6 +30,33 @@ WORDS_PER_CALL = 256
 
 # A tokenizer that gives this text the ids of its words, one after another, drops white space.
 _PROBE = " It's  one,\ttwo\n\nthree\r\n4 5\v é\f. "
+_SENTENCES = "The cat's asleep. It's Anna's, isn't it. Yes, in the U.S. at 4.30 p.m., e.g. McCoy said so... Zqx."
+
+
+def _plain_parts(words: pa.Array) -> Words:
+    """Each word without the capital that opens a sentence, and with a closing point or comma as a part of its own.
+
+    Both must stand next to one of a to z, so neither is part of an accented letter, a number or a run of marks.
+    """
+    _, offsets, characters = words.cast(pa.large_string()).buffers()
+    edges = np.frombuffer(offsets, np.int64, len(words) + 1)
+    data = np.append(np.frombuffer(characters, np.uint8, edges[-1]), np.zeros(2, np.uint8))
+    starts, ends, is_long = edges[:-1], edges[1:], np.diff(edges) > 1
+
+    def holds(positions: np.ndarray, first: str, last: str) -> np.ndarray:
+        return is_long & (data[positions] >= ord(first)) & (data[positions] <= ord(last))
+
+    data[starts[holds(starts, "A", "Z") & holds(starts + 1, "a", "z")]] += ord("a") - ord("A")
+    closed = np.isin(data[ends - 1], list(b".,")) & holds(ends - 2, "a", "z")
+    cuts = np.insert(edges, np.flatnonzero(closed) + 1, ends[closed] - 1)
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    return Words(parts.dictionary, parts.indices.to_numpy(), 1 + closed)
+
+
+def _spell_out(ids: np.ndarray, sizes: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """From the ids of the distinct words and how many each has, those of the texts that consist of them."""
+    lengths = sizes[words.codes]
+    return ids[stretches((np.cumsum(sizes) - sizes)[words.codes], lengths)], segment_sums(lengths, words.counts)
 
 
 class _Memory:
@@ -54,7 +90,8 @@ class Encoder:
     """A tokenizer in the format of the ``tokenizers`` library, which each Python worker loads once.
 
     If it drops white space, a word's ids don't depend on its neighbours. Then each distinct word is
-    encoded once and remembered, which is many times faster than encoding whole texts.
+    encoded once and remembered, which is many times faster than encoding whole texts. If it also lower-cases and
+    splits off punctuation, a word is the same at the start, in the middle and at the end of a sentence.
     """
 
     def __init__(self, definition: str):
@@ -71,6 +108,13 @@ class Encoder:
     def drops_white_space(self) -> bool:
         return np.array_equal(self._encode_text(_PROBE), self._encode_words(_PROBE.split())[0])
 
+    @cached_property
+    def ignores_place_in_sentence(self) -> bool:
+        words = [*_SENTENCES.split(), *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
+        parts = _plain_parts(pa.array(words))
+        plain = parts.distinct.take(parts.codes).to_pylist()
+        return np.array_equal(self._encode_words(words)[0], self._encode_words(plain)[0])
+
     def _encode_text(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
@@ -88,6 +132,11 @@ class Encoder:
             encoded = [self._encode_text(text or "") for text in texts.to_pylist()]
             return np.concatenate(encoded), np.array(list(map(len, encoded)))
         words = split_words(texts)
+        if self.ignores_place_in_sentence:
+            return _spell_out(*self._encode_by_word(_plain_parts(words.distinct)), words)
+        return self._encode_by_word(words)
+
+    def _encode_by_word(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         keys = hash_strings(words.distinct)
         by_key = np.argsort(keys)
         numbers = self.memory.find(keys[by_key])
@@ -98,9 +147,7 @@ class Encoder:
         ids, sizes = map(np.concatenate, zip(self.memory.recall(numbers[numbers >= 0]), fresh, strict=True))
         entry = np.empty(len(keys), np.int32)
         entry[np.concatenate([old, new])] = np.arange(len(keys))
-        entries = entry[words.codes]
-        positions = stretches((np.cumsum(sizes) - sizes)[entries], sizes[entries])
-        return ids[positions], segment_sums(sizes[entries], words.counts)
+        return _spell_out(ids, sizes, words._replace(codes=entry[words.codes]))
 
 
 def _cut(encoder: Broadcast, end_id: int, max_length: int, batches: Iterator[pa.RecordBatch]):
