@@ -25,7 +25,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share. Mirrored texts, however short, are left to the next stage."""
+    """Remove the lines that many sources share. Whole copies on several sources are left to the next stage."""
     return remove_boilerplate(keep_cores_busy(docs), mirror_characters=0)
 
 

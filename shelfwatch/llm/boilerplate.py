@@ -19,6 +19,8 @@ SKETCH_BITS = 10
 # An estimate decides only if it lies this many standard errors, and one site, away from the threshold.
 STANDARD_ERRORS = 6
 
+_DOCUMENT = [*ROW_KEY, "text_hash", "n_lines"]
+
 
 def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """The ``line_hash`` values that ``sightings`` shows with at least ``min_sites`` values of ``site_hash``."""
@@ -36,6 +38,34 @@ def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int = SK
     return candidates.where(certain).unionByName(confirmed).select("line_hash")
 
 
+def _sightings(docs: DataFrame, site: str) -> DataFrame:
+    """One row per line with a word. ``text_hash`` and ``n_lines`` stand for all such lines of its document."""
+    keyed = docs.select(*row_key("text"), F.xxhash64(site).alias("site_hash"), normalised_lines("text").alias("lines"))
+    worded = F.array_remove("lines", "")
+    described = keyed.withColumns({"text_hash": F.xxhash64(worded), "n_lines": F.size(worded)})
+    # For an inner explode Spark adds a filter, which would normalise each text again.
+    numbered = described.select(*_DOCUMENT, "site_hash", F.posexplode_outer("lines").alias("line_no", "line"))
+    return numbered.where("line <> ''").select(
+        *_DOCUMENT, "site_hash", "line_no", F.xxhash64("line").alias("line_hash"), F.length("line").alias("length")
+    )
+
+
+def _edits(shared: DataFrame) -> DataFrame:
+    """Per document, its ``shared`` lines as ``removed``, their length as ``lost``, and whether it ``is_copy``."""
+    sites = F.min("first_site").alias("first_site"), F.max("last_site").alias("last_site")
+    edits = materialize(
+        shared.groupBy(*_DOCUMENT, "line_no", "length")
+        .agg(F.min("site_hash").alias("first_site"), F.max("site_hash").alias("last_site"))
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_list("line_no").alias("removed"), F.sum("length").alias("lost"), *sites)
+    )
+    wholly_shared = edits.where("size(removed) = n_lines").groupBy("text_hash").agg(*sites)
+    copies = wholly_shared.where("first_site <> last_site").selectExpr("text_hash", "true AS is_copy")
+    return sized_join(edits, copies, ["text_hash"], "left", "id_hash").selectExpr(
+        *ROW_KEY, "removed", "lost", "is_copy IS TRUE AS is_copy"
+    )
+
+
 def remove_boilerplate(
     docs: DataFrame,
     site: str = "source",
@@ -46,32 +76,21 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Every document without the lines that occur on ``min_sites`` or more sites, whatever their case or spacing.
 
-    A document that would lose ``mirror_characters`` or more, and over the share ``max_loss`` of its own, is a
-    copy of a widely mirrored text. It is left whole, so that near-duplicate removal can keep one of the copies;
-    a ``max_loss`` of 1 turns that off. ``count_as`` names a column for the number of lines removed.
+    Only copies of a mirrored text are left whole, so that near-duplicate removal can keep one of them. A copy has no
+    line of its own, and another site has a document of just the same lines in the same order. It must also stand to
+    lose ``mirror_characters`` or more, and over the share ``max_loss`` of its characters; a ``max_loss`` of 1 spares
+    nothing. ``count_as`` names a column for the number of lines removed.
 
     No row is dropped, and only ``text`` and ``n_chars`` change; a text that loses every line becomes ''. Null
     texts and lines without a word stay. A null site is one more site. Repeated rows and null or repeated ids
     are treated like any others, texts of any length are read whole, and an empty table stays empty.
     """
-    keyed = docs.select(*row_key("text"), F.xxhash64(site).alias("site_hash"), "text")
-    numbered = keyed.select(*ROW_KEY, "site_hash", F.posexplode(normalised_lines("text")).alias("line_no", "line"))
-    sightings = materialize(
-        numbered.where("line <> ''").select(
-            *ROW_KEY, "site_hash", "line_no", F.xxhash64("line").alias("line_hash"), F.length("line").alias("length")
-        )
-    )
-    edits = (
-        sized_join(sightings, widespread_lines(sightings, min_sites), ["line_hash"], "semi", "id_hash")
-        .select(*ROW_KEY, "line_no", "length")
-        .distinct()
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_list("line_no").alias("removed"), F.sum("length").alias("lost"))
-    )
+    sightings = materialize(_sightings(docs, site))
+    edits = _edits(sized_join(sightings, widespread_lines(sightings, min_sites), ["line_hash"], "semi", "id_hash"))
     removed = F.col("removed")
     if max_loss < 1:
         mirrored = (F.col("lost") >= mirror_characters) & (F.col("lost") > max_loss * F.length("doc.text"))
-        removed = F.when(~mirrored, removed)
+        removed = F.when(~(F.col("is_copy") & mirrored), removed)
     cleaned = without_lines(F.col("doc"), removed, "n_chars" in docs.columns)
     if count_as:
         cleaned = let(cleaned, lambda doc: doc.withField(count_as, F.coalesce(F.array_size(removed), F.lit(0))))

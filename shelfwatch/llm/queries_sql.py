@@ -52,11 +52,17 @@ widespread AS (
     GROUP BY ALL HAVING count(DISTINCT (source IS NULL, source)) >= 10),
 edits AS (
     SELECT doc_id, count(is_shared)::INT AS n_removed, sum(length(normal)) FILTER (is_shared) AS lost,
-           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (is_shared IS NULL), '') AS rest
-    FROM lines LEFT JOIN widespread USING (normal) GROUP BY ALL)
+           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (is_shared IS NULL), '') AS rest,
+           count(*) FILTER (is_shared IS NULL AND normal <> '') AS n_own,
+           string_agg(normal, chr(10) ORDER BY line_no) FILTER (normal <> '') AS whole
+    FROM lines LEFT JOIN widespread USING (normal) GROUP BY ALL),
+judged AS (
+    SELECT edits.*, n_own = 0 AND count(DISTINCT (source IS NULL, source)) OVER (PARTITION BY whole) > 1
+                    AND lost >= 300 AND lost > 0.8 * length(text) AS is_mirror
+    FROM edits JOIN documents USING (doc_id) WHERE n_removed > 0)
 SELECT documents.doc_id, coalesce(rest, text) AS text, lang, source, coalesce(length(rest), n_chars) AS n_chars,
        coalesce(n_removed, 0) AS n_removed_lines
-FROM documents LEFT JOIN edits ON documents.doc_id = edits.doc_id AND (lost < 300 OR lost <= 0.8 * length(text))"""
+FROM documents LEFT JOIN judged ON documents.doc_id = judged.doc_id AND NOT is_mirror"""
 
 NEAREST_NEIGHBOURS = """
 WITH vectors AS (

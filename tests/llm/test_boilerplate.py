@@ -1,8 +1,9 @@
 """Line deduplication by the spread of lines over sites."""
 
+import corpus_pipeline
 from shelfwatch.llm import queries, queries_sql
 from shelfwatch.llm.boilerplate import remove_boilerplate, widespread_lines
-from tests.llm.corpus import as_frame, document, odd_documents, prose, run_sql, with_clashing_columns
+from tests.llm.corpus import as_frame, document, odd_documents, prose, run_sql, with_clashing_columns, write_documents
 from tests.support import assert_same_rows, dicts
 
 BANNER = "We use cookies."
@@ -37,6 +38,29 @@ def test_mirrored_texts_are_left_for_near_duplicate_removal(spark):
     assert_same_rows(remove_boilerplate(mirrors, max_loss=1, count_as="n").select("text", "n"), [("", 1)] * 10)
 
 
+def test_short_texts_lose_a_long_shared_footer_unless_they_are_copies(spark, tmp_path):
+    footer, mirrored = prose("footer", 200), prose("mirrored", 100)
+    rows = [
+        *(document(n, f"{prose(n, 4)}\n{footer}", f"site{n}") for n in range(12)),
+        *(document(n, footer, "site0") for n in (20, 21)),
+        *(document(100 + n, mirrored, f"site{n}") for n in range(10)),
+    ]
+    expected = [*((n, prose(n, 4)) for n in range(12)), (20, ""), (21, ""), *((100 + n, mirrored) for n in range(10))]
+    tables = write_documents(tmp_path, rows)
+    cleaned = queries.boilerplate_removed(spark, tables)
+    for result in (cleaned, corpus_pipeline.deduplicate_lines(spark, as_frame(spark, rows), tables)):
+        assert_same_rows(result.select("doc_id", "text"), expected)
+    assert_same_rows(cleaned, run_sql(tables, "documents", queries_sql.BOILERPLATE_REMOVED))
+
+
+def test_a_mirrored_text_survives_where_some_of_its_sites_add_a_banner(spark, without_broadcasts):
+    texts = [prose("mirrored", 100) + f"\n{BANNER}" * (n % 2) for n in range(10)]
+    mirrors = [document(None, text, f"site{n}") for n, text in enumerate(texts)]
+    others = [document(n, f"{prose(n, 20)}\n{BANNER}", f"site{n}") for n in range(10)]
+    cleaned = remove_boilerplate(as_frame(spark, mirrors + others))
+    assert_same_rows(cleaned.select("text"), [(text,) for text in (*texts, *(prose(n, 20) for n in range(10)))])
+
+
 def test_empty_table(spark):
     assert dicts(remove_boilerplate(as_frame(spark, []))) == []
 
