@@ -44,13 +44,13 @@ class Smoothing(NamedTuple):
     """An interpolated model of n-grams up to ``order``.
 
     Where its context is known, each longer n-gram's relative frequency gets the share ``weight``, and the next
-    shorter model the rest. N-grams of several words need ``min_count`` occurrences to be stored, so that a training
-    text isn't scored by recalling just itself.
+    shorter model the rest. Every n-gram is stored, unless a ``min_count`` above 1 asks to leave out those of several
+    words that occur less often.
     """
 
     order: int = 3
     weight: float = 0.15
-    min_count: int = 2
+    min_count: int = 1
 
     @property
     def implied_levels(self) -> int:

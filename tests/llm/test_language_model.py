@@ -26,7 +26,8 @@ def grams(text: str | None) -> list[tuple]:
 
 
 class PlainModel:
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, texts: list[str | None], min_count: int = 1):
+        self.min_count = min_count
         self.counts = Counter(gram[cut:] for text in texts for gram in grams(text) for cut in range(len(gram)))
         singles = [n for gram, n in self.counts.items() if len(gram) == 1 and gram != (START,)]
         self.n_tokens, self.outcomes = sum(singles), sum(singles) + len(singles) + 1
@@ -37,7 +38,7 @@ class PlainModel:
 
     def stored(self, gram: tuple) -> float:
         count = self.counts[gram]
-        return LEVEL_COUNTS[quantise(count)] if len(gram) == 1 or count > 1 else 0
+        return LEVEL_COUNTS[quantise(count)] if len(gram) == 1 or count >= self.min_count else 0
 
     def score(self, text: str | None) -> float:
         total = 0.0
@@ -79,8 +80,10 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     assert words.nbytes < keys.nbytes
 
 
-def test_scores_match_exact_counts_but_for_false_positives(spark, training, model):
-    rows, plain = [*training, document(500, phrased(500))], PlainModel([row["text"] for row in training])
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_scores_match_exact_counts_but_for_false_positives(spark, training, min_count):
+    model = train_language_model(with_clashing_columns(as_frame(spark, training)), Smoothing(min_count=min_count))
+    rows, plain = [*training, document(500, phrased(500))], PlainModel([row["text"] for row in training], min_count)
     scored = score_texts(with_clashing_columns(as_frame(spark, rows)), model)
     assert model.totals.n_tokens == plain.n_tokens
     assert_same_rows(scored.drop("score"), [(row["doc_id"], *plain.base(row["text"])) for row in rows])
@@ -88,6 +91,13 @@ def test_scores_match_exact_counts_but_for_false_positives(spark, training, mode
     assert sorted(row["score"] for row in dicts(scored)) == pytest.approx(expected, rel=0.02)
 
 
+def test_word_order_that_was_seen_only_once_counts(spark):
+    docs = as_frame(spark, [document(0, "a b c d e f"), document(1, "f e d c b a")])
+    scores = dict(score_texts(docs, train_language_model(docs.where("doc_id = 0"))).select("doc_id", "score").collect())
+    assert scores[0] == pytest.approx(PlainModel(["a b c d e f"]).score("a b c d e f"))
+    assert scores[0] > scores[1]
+
+
 def test_held_out_text_beats_its_own_words_in_another_order(spark, model):
     texts = [phrased(seed) for seed in range(500, 520)]
     shuffled = [" ".join(random.Random(0).sample(text.split(), 200)) for text in texts]
