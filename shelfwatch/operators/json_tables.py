@@ -1,15 +1,14 @@
 """JSON files of any shape as tables.
 
 An array of objects gives a row per element. An object gives one row, in which nested objects are flattened
-to names joined by points. Flattening to any depth takes recursion, so a small Arrow function does it, in one
-pass. Rows are stored as JSON lines, which lets one distributed write hold any number of different columns.
+to names joined by points. Flattening to any depth takes recursion, so an Arrow function takes each file apart into
+cells, in one pass. Spark derives column types, shapes and rows from those. Rows are stored as JSON lines, which lets
+one distributed write hold any number of different columns.
 """
 
-import hashlib
 import json
 import re
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import batched
 from json.encoder import encode_basestring
@@ -22,16 +21,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwatch.operators.skew import sized_join
+from shelfwatch.sources.workspace import materialize
 
-ROW_SCHEMA = """
-    file_id bigint, row_no int, line string,
-    cells array<struct<column_name: string, kind: string, text: string, n_children: int>>,
-    shape binary, columns array<struct<name: string, type: string>>, folder string, file_name string, reason string"""
+CELL_SCHEMA = """
+    file_no bigint, file_id bigint, folder string, file_name string, reason string,
+    row_no int, cell_no bigint, column_name string, kind string, text string, n_children int"""
+_FILE = ["file_no", "file_id", "folder", "file_name"]
 
 # Names that a stored row uses for itself. A column of such a name is stored with one more underscore.
 _OWN_NAMES = "(?:file_id|row_no|shape_id|version)_*"
-_ROWS_AT_A_TIME = 2_000
-_LONG_DIGITS = len(str(-(2**63)))
+_CELLS_AT_A_TIME = 10_000
 _ESCAPE = re.compile(r"\\(?:\\|u[dD][89abAB]..\\u[dD][c-fC-F]..|(u[dD][89a-fA-F][0-9a-fA-F]{2}))")
 _LONG_TEXTS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
 
@@ -39,9 +38,6 @@ _LONG_TEXTS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
 class _Number(str):
     """A JSON number as it was written."""
 
-    def is_long(self) -> bool:
-        return len(self) <= _LONG_DIGITS and self.lstrip("-").isdigit() and -(2**63) <= int(self) < 2**63
-
 
 _KINDS = {str: "string", _Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 
@@ -79,92 +75,128 @@ def _json_text(value: object) -> str:
     return value if type(value) is _Number else encode_basestring(value) if type(value) is str else json.dumps(value)
 
 
-def _column_type(values: list) -> str:
-    kinds = {_KINDS[kind] for kind in set(map(type, values))} - {"null"}
-    if kinds == {"number"}:
-        return "bigint" if all(value is None or value.is_long() for value in values) else "double"
-    return "string" if kinds <= {"string"} else "boolean" if kinds == {"boolean"} else "json"
-
+def _cell(name: str, value: object) -> dict:
+    text = value if value is None or isinstance(value, str) else _json_text(value)
+    n_children = len(value) if isinstance(value, list | dict) else None
+    return {"column_name": name, "kind": _KINDS[type(value)], "text": text, "n_children": n_children}
 
-def _cell(name: str, value: object) -> tuple:
-    if isinstance(value, list | dict):
-        return name, _KINDS[type(value)], None, len(value)
-    return name, _KINDS[type(value)], json.dumps(value) if type(value) is bool else value, None
 
-
-def _rows(file_id: int, table: list[dict]) -> Iterator[dict]:
-    values = defaultdict(list)
-    for row in table:
-        for name, value in row.items():
-            values[name].append(value)
-    types = {name: _column_type(own) for name, own in values.items()}
-    keys = {name: f"{name}_" if re.fullmatch(_OWN_NAMES, name) else name for name in types}
-    shape = hashlib.sha256(json.dumps(sorted(types.items())).encode()).digest()[:16]
+def _cells(table: list[dict]) -> Iterator[dict]:
     for row_no, row in enumerate(table):
-        stored = {"file_id": _Number(file_id), "row_no": _Number(row_no)} | {
-            keys[name]: _json_text(value) if types[name] == "json" and value is not None else value
-            for name, value in row.items()
-        }
-        cells, columns = [_cell(*member) for member in row.items()], None if row_no else list(types.items())
-        yield {"row_no": row_no, "line": _json_text(stored), "cells": cells, "shape": shape, "columns": columns}
+        for cell in [_cell(*member) for member in row.items()] or [{}]:
+            yield cell | {"row_no": row_no}
 
 
-def _convert(file: dict) -> list[dict]:
+def _flatten(file: dict) -> Iterator[dict]:
     try:
         table = _table(file.pop("body") or "")
-        rows = [{"reason": "not_a_table"}] if table is None else list(_rows(file["file_id"], table))
+        cells = [{"reason": "not_a_table"}] if table is None else list(_cells(table))
     except ValueError:
-        rows = [{"reason": "broken"}]
+        cells = [{"reason": "broken"}]
     except RecursionError:
-        rows = [{"reason": "nested_too_deeply"}]
-    return [row | file for row in rows]
+        cells = [{"reason": "nested_too_deeply"}]
+    return ({**file, **cell, "cell_no": cell_no} for cell_no, cell in enumerate(cells))
 
 
-def convert_files(files: DataFrame) -> DataFrame:
-    """One row per row of each file's table, and one with a ``reason`` for each file that gives no table.
+def flatten_files(files: DataFrame) -> DataFrame:
+    """One row per cell of each file's table, and one with a ``reason`` for each file that gives no table.
 
-    A table's row has its ``cells``, its JSON ``line``, and the ``shape`` that stands for its file's columns and their
-    types, which its first row lists as ``columns``. A column is 'bigint', 'double', 'boolean' or 'string' if all its
-    values in the file are, and otherwise 'json', which holds their JSON texts. Where names clash, the later wins.
+    A cell has its JSON ``kind`` and its ``text``, which is JSON unless it is a string. A row without cells gives one
+    without a ``column_name``. Where names clash, the later wins. ``file_no`` tells files apart even if their ids
+    repeat; it is generated, so write the result before grouping by it.
     """
-    schema = StructType.fromDDL(ROW_SCHEMA)
+    schema = StructType.fromDDL(CELL_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in batch.to_pylist() for row in _convert(file))
-        for some in batched(rows, _ROWS_AT_A_TIME):
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = (cell for batch in batches for file in batch.to_pylist() for cell in _flatten(file))
+        for some in batched(cells, _CELLS_AT_A_TIME):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     # The reader travels with the task, so executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return files.select("file_id", "folder", "file_name", "body").mapInArrow(convert, schema)
+    numbered = files.withColumn("file_no", F.monotonically_increasing_id())
+    return numbered.select(*_FILE, "body").mapInArrow(flatten, schema)
 
 
-def table_cells(converted: DataFrame) -> DataFrame:
+def table_cells(cells: DataFrame) -> DataFrame:
     """One row per cell, with its JSON ``kind`` and its content in the column for that kind."""
     number = "IF(kind = 'number', double(text), NULL)"
-    return converted.selectExpr("file_id", "row_no", "inline(cells)").selectExpr(
-        "* EXCEPT (text, n_children)",
-        "IF(kind <> 'number', text, NULL) AS text_value",
+    return cells.where("column_name IS NOT NULL").selectExpr(
+        "file_id",
+        "row_no",
+        "column_name",
+        "kind",
+        "IF(kind IN ('string', 'boolean'), text, NULL) AS text_value",
         f"IF(abs({number}) < double('inf'), {number}, NULL) AS number_value",
         "n_children",
     )
 
 
-def unconvertible_files(converted: DataFrame) -> DataFrame:
+def unconvertible_files(cells: DataFrame) -> DataFrame:
     """The files that give no table, with the ``reason``: 'broken', 'not_a_table' or 'nested_too_deeply'."""
-    return converted.where("reason IS NOT NULL").select("file_id", "folder", "file_name", "reason")
+    return cells.where("reason IS NOT NULL").select("file_id", "folder", "file_name", "reason")
+
+
+def _typed(cells: DataFrame) -> DataFrame:
+    """The cells of all tables, gathered by file, with the ``type`` of their column.
+
+    A column is 'bigint', 'double', 'boolean' or 'string' if all its values in the file are, and otherwise 'json'.
+    """
+    own_type = """CASE
+        WHEN kind = 'number' THEN IF(try_cast(text AS bigint) IS NULL, 'double', 'bigint')
+        WHEN kind IN ('array', 'object') THEN 'json'
+        WHEN kind <> 'null' THEN kind END"""
+    common_type = """CASE
+        WHEN size(types) <= 1 THEN coalesce(get(types, 0), 'string')
+        WHEN sort_array(types) = array('bigint', 'double') THEN 'double'
+        ELSE 'json' END"""
+    return (
+        cells.where("reason IS NULL")
+        .repartition("file_no")
+        .selectExpr("*", f"collect_set({own_type}) OVER (PARTITION BY file_no, column_name) AS types")
+        .selectExpr("* EXCEPT (types)", f"{common_type} AS type")
+    )
+
 
+def _quoted(text: str) -> str:
+    return f"btrim(to_json(array({text})), '[]')"
 
-def with_shape_ids(converted: DataFrame) -> DataFrame:
-    """The rows of all tables with ``shape_id``: the lowest id among the files of equal column names and types."""
-    ids = converted.where("row_no = 0").groupBy("shape").agg(F.expr("min(file_id) AS shape_id"))
-    return sized_join(converted, ids, ["shape"], row_id="line")
+
+def stored_lines(cells: DataFrame) -> DataFrame:
+    """Each row of each table as its ``file_no`` and its JSON ``line``. A 'json' column holds its values' JSON texts."""
+    key = _quoted(rf"IF(column_name RLIKE r'\A{_OWN_NAMES}\z', column_name || '_', column_name)")
+    value = f"CASE WHEN kind = 'null' THEN 'null' WHEN type = 'json' THEN {_quoted('json')} ELSE json END"
+    members = "array_join(sort_array(collect_list(struct(cell_no, member))).member, '')"
+    line = f"""concat('{{"file_id":', coalesce(string(file_id), 'null'), ',"row_no":', row_no, {members}, '}}')"""
+    return (
+        _typed(cells)
+        .selectExpr("*", f"IF(kind = 'string', {_quoted('text')}, text) AS json")
+        .selectExpr("*", f"concat(',', {key}, ':', {value}) AS member")
+        .groupBy("file_no", "file_id", "row_no")
+        .agg(F.expr(f"{line} AS line"))
+        .select("file_no", "line")
+    )
+
+
+def file_shapes(cells: DataFrame) -> DataFrame:
+    """Each file that has rows with its ``columns``, and as ``shape_id`` the lowest id of equal names and types."""
+    named = "IF(column_name IS NULL, NULL, struct(first_cell, struct(column_name AS name, type) AS declared))"
+    files = materialize(
+        _typed(cells)
+        .groupBy(*_FILE, "column_name", "type")
+        .agg(F.expr("min(cell_no) AS first_cell"))
+        .groupBy(*_FILE)
+        .agg(F.expr(f"sort_array(collect_list({named})).declared AS columns"))
+        .selectExpr("*", "unhex(sha2(to_json(sort_array(columns)), 256)) AS shape")
+    )
+    ids = files.groupBy("shape").agg(F.expr("min(file_id) AS shape_id"))
+    return sized_join(files, ids, ["shape"], row_id="file_no").select("shape_id", "columns", *_FILE)
 
 
-def shape_catalogue(shaped: DataFrame) -> DataFrame:
-    """One row per file that has rows, with its ``shape_id`` and ``columns``."""
-    return shaped.where("row_no = 0").select("shape_id", "columns", "file_id", "folder", "file_name")
+def with_shape_ids(lines: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each ``line`` of :func:`stored_lines` with the ``shape_id`` that :func:`file_shapes` gave its file."""
+    return lines.join(shapes.select("file_no", "shape_id"), "file_no").select("line", "shape_id")
 
 
 def read_lines(lines: DataFrame) -> DataFrame:
