@@ -1,20 +1,23 @@
 """The files that all of Spark's readers pass over in silence: empty ones, and those named ``_*`` or ``.*``.
 
 Tasks list and read them through Arrow's file systems, so neither names nor contents gather in one process.
+The tree is listed level by level, and the folders of each level are dealt out among the tasks.
 """
 
 import logging
 import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.sources import filesystem
 from shelfwatch.sources.store import no_rows
+from shelfwatch.sources.workspace import materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -37,16 +40,28 @@ def _is_overlooked(file: fs.FileInfo, below: str) -> bool:
     return file.size == 0 or any(name.startswith(_HIDDEN) and "=" not in name for name in (*folders, file.base_name))
 
 
-def _list(root: str, suffix: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list(root: str, suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The folders and the overlooked files directly in each path. A path that is a file stands for itself."""
     store, top = _open_store(root)
-    waiting = [store.get_file_info(top)]
-    while waiting:
-        entry = waiting.pop()
-        found = store.get_file_info(fs.FileSelector(entry.path)) if entry.type == fs.FileType.Directory else [entry]
-        waiting += (each for each in found if each.type == fs.FileType.Directory)
-        files = (each for each in found if each.is_file and each.path.endswith(suffix))
-        paths = [file.path for file in files if _is_overlooked(file, top)]
-        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+    for batch in batches:
+        for entry in store.get_file_info(batch["path"].to_pylist()):
+            found = store.get_file_info(fs.FileSelector(entry.path)) if entry.type == fs.FileType.Directory else [entry]
+            files = (each for each in found if each.is_file and each.path.endswith(suffix))
+            rows = [{"path": file.path, "is_folder": False} for file in files if _is_overlooked(file, top)]
+            rows += ({"path": each.path, "is_folder": True} for each in found if each.type == fs.FileType.Directory)
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+
+def _find(spark: SparkSession, root: str, top: str, suffix: str) -> DataFrame:
+    folders, n_folders, files = spark.range(1, numPartitions=1).select(F.lit(top).alias("path")), 1, []
+    while n_folders:
+        dealt = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
+        listed = dealt.mapInArrow(partial(_list, root, suffix), "path string, is_folder boolean")
+        level, n_folders = materialize_counted(listed, "is_folder")
+        folders = level.where("is_folder").select("path")
+        files.append(level.where("NOT is_folder").select("path"))
+    return reduce(DataFrame.union, files)
 
 
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,11 +77,10 @@ def overlooked_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     """The ``path``, ``modified`` time and ``content`` of such files below a path."""
     root = filesystem.qualified(spark, path)
     try:
-        _open_store(root)
+        _, top = _open_store(root)
     except (OSError, pa.ArrowException) as error:
         log.warning("Empty and hidden files below %s are not read, as Arrow can't open it: %s", path, error)
         return no_rows(spark, _SCHEMA)
     # The helpers travel with the task, so executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    paths = spark.range(1, numPartitions=1).mapInArrow(partial(_list, root, suffix), "path string")
-    return paths.repartition("path").mapInArrow(partial(_read, root), _SCHEMA)
+    return _find(spark, root, top, suffix).repartition("path").mapInArrow(partial(_read, root), _SCHEMA)
