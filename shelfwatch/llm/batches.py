@@ -61,6 +61,19 @@ def text_blocks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.
         yield pa.concat_batches(waiting)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts that aren't null in a row, and the edges between the texts, from 0 on."""
+    wide = texts.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def as_strings(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The texts between these edges of the bytes, which aren't copied."""
+    return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+
+
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space; none for null."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
