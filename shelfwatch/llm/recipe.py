@@ -9,6 +9,7 @@ from shelfwatch.llm.url_filter import Rule
 N_SHARDS = 16
 SEQUENCE_TOKENS = 2_048
 TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 VECTOR_SCALE, QUERY_STRIDE, N_NEIGHBOURS = 1_024, 100, 10
 HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
 
@@ -32,8 +33,8 @@ URL_RULES = (
 )
 
 
-def tokenizer_path(tokenizer_dir: str | None = None) -> Path:
-    """The production tokenizer in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+def tokenizer_path(tokenizer_dir: str | None = None, name: str = TOKENIZER_FILE) -> Path:
+    """A tokenizer's file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
     if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
-        raise ValueError(f"Name the folder that holds {TOKENIZER_FILE}, or set TOKENIZER_DIR to it.")
-    return Path(folder, TOKENIZER_FILE)
+        raise ValueError(f"Name the folder that holds {name}, or set TOKENIZER_DIR to it.")
+    return Path(folder, name)

@@ -1,6 +1,6 @@
 """Turn documents into token ids, and cut those into pieces that fit a training sequence."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
 from itertools import batched, pairwise
 from pathlib import Path
@@ -59,7 +59,7 @@ def _spell_out(ids: np.ndarray, sizes: np.ndarray, words: Words) -> tuple[np.nda
     return ids[stretches((np.cumsum(sizes) - sizes)[words.codes], lengths)], segment_sums(lengths, words.counts)
 
 
-class _Memory:
+class WordMemory:
     """The ids of words that were encoded before, in flat arrays and by the words' hashes.
 
     Common words turn up early, so a full memory simply takes no more.
@@ -85,6 +85,30 @@ class _Memory:
             self.ends = np.concatenate([self.ends, len(self.ids) + np.cumsum(sizes)], dtype=np.int32)
             self.ids = np.concatenate([self.ids, ids])
 
+    def encode(self, words: Words, encode_unseen: Callable[[pa.Array], tuple]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts in a row, and how many each has. Only words that aren't remembered are encoded."""
+        keys = hash_strings(words.distinct)
+        by_key = np.argsort(keys)
+        numbers = self.find(keys[by_key])
+        old, new = by_key[numbers >= 0], by_key[numbers < 0]
+        fresh = encode_unseen(words.distinct.take(new))
+        self.learn(keys[new], *fresh)
+
+        ids, sizes = map(np.concatenate, zip(self.recall(numbers[numbers >= 0]), fresh, strict=True))
+        entry = np.empty(len(keys), np.int32)
+        entry[np.concatenate([old, new])] = np.arange(len(keys))
+        return _spell_out(ids, sizes, words._replace(codes=entry[words.codes]))
+
+
+def encode_words(tokenizer: Tokenizer, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of words that are each encoded on their own, and how many each has."""
+    ids, sizes = [np.zeros(0, ID_TYPE)], [np.zeros(0, int)]
+    for group in batched(words, WORDS_PER_CALL):
+        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, ID_TYPE))
+        sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(group)))
+    return np.concatenate(ids), np.concatenate(sizes)
+
 
 class Encoder:
     """A tokenizer in the format of the ``tokenizers`` library, which each Python worker loads once.
@@ -95,7 +119,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self.definition, self.memory = definition, _Memory()
+        self.definition, self.memory = definition, WordMemory()
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -119,12 +143,7 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
     def _encode_words(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [np.zeros(0, ID_TYPE)], [np.zeros(0, int)]
-        for group in batched(words, WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(group)))
-        return np.concatenate(ids), np.concatenate(sizes)
+        return encode_words(self.tokenizer, words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and how many each text has. A null text is empty."""
@@ -137,17 +156,7 @@ class Encoder:
         return self._encode_by_word(words)
 
     def _encode_by_word(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        keys = hash_strings(words.distinct)
-        by_key = np.argsort(keys)
-        numbers = self.memory.find(keys[by_key])
-        old, new = by_key[numbers >= 0], by_key[numbers < 0]
-        fresh = self._encode_words(words.distinct.take(new).to_numpy(zero_copy_only=False))
-        self.memory.learn(keys[new], *fresh)
-
-        ids, sizes = map(np.concatenate, zip(self.memory.recall(numbers[numbers >= 0]), fresh, strict=True))
-        entry = np.empty(len(keys), np.int32)
-        entry[np.concatenate([old, new])] = np.arange(len(keys))
-        return _spell_out(ids, sizes, words._replace(codes=entry[words.codes]))
+        return self.memory.encode(words, lambda unseen: self._encode_words(unseen.to_numpy(zero_copy_only=False)))
 
 
 def _cut(encoder: Broadcast, end_id: int, max_length: int, batches: Iterator[pa.RecordBatch]):
@@ -167,9 +176,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | Path, end_id: int, max_l
     """Each document's token ids, followed by ``end_id`` and cut after every ``max_length`` of them.
 
     A piece has its ``doc_id``, its ``start`` and ``length`` in the document's ``doc_tokens``, and its ``ids`` as
-    little-endian unsigned 32-bit numbers. A null or empty text gives one piece with just ``end_id``. Repeated
-    rows and null ids are encoded like any others, and other columns are ignored. Executors get the tokenizer by
-    broadcast, so its file is needed only where the job is submitted.
+    little-endian unsigned 32-bit numbers. A null or empty text gives one piece with just ``end_id``, a very long one
+    as many pieces as it takes, and an empty table none. Repeated rows and null ids are encoded like any others, and
+    other columns are ignored. Executors get the tokenizer by broadcast, so its file is needed only where the job is
+    submitted.
     """
     encoder = broadcast(docs.sparkSession, Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
     schema = with_id(docs, "start bigint, length bigint, doc_tokens bigint, ids binary")
