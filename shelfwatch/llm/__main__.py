@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.llm import queries, recipe
 from shelfwatch.llm.boilerplate import remove_boilerplate
+from shelfwatch.llm.decontamination import drop_contaminated
 from shelfwatch.llm.mixing import mix_documents
 from shelfwatch.llm.packing import assemble_sequences, pack_pieces
 from shelfwatch.llm.quality import filter_documents
@@ -21,7 +22,7 @@ def _sequences(docs: DataFrame) -> DataFrame:
     return assemble_sequences(pack_pieces(pieces, recipe.SEQUENCE_TOKENS), recipe.SEQUENCE_TOKENS)
 
 
-# Steps that turn documents into documents or training sequences, and steps that report on a folder of tables.
+# Steps that turn documents into documents or training sequences, and steps that read a folder of tables.
 REWRITES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "filter": filter_documents,
     "dedup-lines": remove_boilerplate,
@@ -35,6 +36,12 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "score-toxicity": queries.toxicity_scores,
     "score-language": queries.language_model_scores,
     "search": queries.nearest_neighbours,
+    "audit-sources": queries.source_divergence,
+    "align-tokens": queries.token_alignment,
+    "find-contamination": queries.benchmark_contamination,
+    "decontaminate": lambda spark, tables: drop_contaminated(
+        queries.read_corpus(spark, tables), queries.read_corpus(spark, tables, "benchmark")
+    ),
 }
 
 

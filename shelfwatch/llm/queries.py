@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import or_empty
 from shelfwatch.llm import recipe
+from shelfwatch.llm.alignment import align_tokenizers
 from shelfwatch.llm.boilerplate import remove_boilerplate
+from shelfwatch.llm.decontamination import find_contamination
+from shelfwatch.llm.divergence import audit_sources
 from shelfwatch.llm.documents import keep_cores_busy
 from shelfwatch.llm.language_model import score_texts, train_language_model
 from shelfwatch.llm.mixing import mixing_plan
@@ -106,3 +109,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source and language, the sources least like it and the terms that it overuses most."""
+    return audit_sources(read_corpus(spark, data_dir))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Line up two tokenizers on every document, and weigh its links by how many documents share them."""
+    paths = (recipe.tokenizer_path(tokenizer_dir, name) for name in (recipe.BYTE_LEVEL_FILE, recipe.SENTENCE_PIECE_FILE))
+    aligned = align_tokenizers(read_corpus(spark, data_dir), *paths, store_as=lambda groups: F.sha2(groups, 256))
+    return aligned.documents.selectExpr("* EXCEPT (groups)", "IF(n_groups > 0, groups, '') AS groups_sha256")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of every document that lie in ten-word windows of benchmark items, and digest those items."""
+    return find_contamination(read_corpus(spark, data_dir), _table(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )

@@ -73,3 +73,57 @@ FROM (SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.vect
       FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
       WHERE query.vec_id % 100 = 0)
 QUALIFY rank <= 10"""
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SOURCE_DIVERGENCE = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents),
+occurrences AS (SELECT row_no, lang, source, unnest(terms) AS term FROM texts),
+kept AS (SELECT lang, term, count(*) AS in_lang FROM occurrences GROUP BY ALL HAVING count(DISTINCT row_no) >= 3),
+groups AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, in_lang::HUGEINT AS in_lang, coalesce(n, 0)::HUGEINT AS n
+    FROM groups JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM occurrences GROUP BY ALL) USING (lang, source, term)),
+shares AS (
+    SELECT lang, source, term, n,
+           1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p,
+           1 + 1000000000 * (in_lang + 1) // sum(in_lang + 1) OVER (PARTITION BY lang, source) AS q
+    FROM counts),
+gaps AS (
+    SELECT lang, own.source, other.source AS item, sum((own.p - other.p) * (own.p - other.p) // other.p) AS value
+    FROM shares own JOIN shares other USING (lang, term) GROUP BY ALL),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM (SELECT lang, own.source, other.source AS item FROM groups own JOIN groups other USING (lang))
+    LEFT JOIN gaps USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200"""
+
+_PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_CONTAMINATION = f"""
+WITH texts AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, {_PLAIN_WORDS} AS words FROM documents),
+windows AS (
+    SELECT item_id::VARCHAR AS item, words[first:first + 9] AS wanted
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - 9, 1) + 1)) AS first
+          FROM (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark) WHERE len(words) > 0)),
+passages AS (
+    SELECT row_no, start, word,
+           list(word) OVER (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)),
+hits AS (
+    SELECT row_no, count(DISTINCT position) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM (SELECT row_no, item, unnest(range(start, start + len(wanted))) AS position
+          FROM passages JOIN windows ON word = wanted[1] AND ahead[:len(wanted)] = wanted)
+    GROUP BY row_no)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, hits.row_no IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (row_no)"""

@@ -88,7 +88,8 @@ def write_documents(folder: Path, rows: Sequence[dict]) -> str:
     return str(folder)
 
 
-def run_sql(data_dir: str, table: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, tables: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in tables.split():
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return connection.sql(statement).to_arrow_table()
