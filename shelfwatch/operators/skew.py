@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import ColumnOrName
+from shelfwatch.sources.store import quoted
 from shelfwatch.sources.workspace import materialize_measured
 
 HOT_KEY_ROWS = 20_000
@@ -15,7 +16,7 @@ HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 # Hot keys share about this many salts, which bounds the copies of lookup rows.
 SALT_BUDGET = 8_192
-MAX_BROADCAST_ENTRIES = 500_000
+MAX_BROADCAST_ENTRIES, TEXT_BYTES_PER_ENTRY = 500_000, 64
 # A bitmap of keys has this many 64-bit words at most. With fewer bits per key, it rules out too few rows to pay.
 BITMAP_WORDS, MIN_BITS_PER_KEY = 2**20, 2
 NUMBERS_PER_ARRAY = 10_000
@@ -92,10 +93,13 @@ def sized_join(
 ) -> DataFrame:
     """Compute and measure ``lookup``, then join it without moving ``rows`` if it is small enough to broadcast.
 
-    ``entries`` is SQL for the size of a lookup row that holds an array. A larger lookup is joined by a
-    shuffle: :func:`salted_join` if a ``row_id`` is named, or else :func:`screened_join` while its bitmap has room.
+    ``entries`` is SQL for the size of a lookup row that holds an array, and long texts count as further entries.
+    A larger lookup is joined by a shuffle: :func:`salted_join` if a ``row_id`` is named, or else :func:`screened_join`
+    while its bitmap has room.
     """
-    table, measured = materialize_measured(lookup, size=f"coalesce(sum({entries}), 0)", n_rows="count(*)")
+    texts = (quoted(name) for name, data_type in lookup.dtypes if data_type in ("string", "binary"))
+    size = " + ".join([entries, *(f"coalesce(octet_length({text}) div {TEXT_BYTES_PER_ENTRY}, 0)" for text in texts)])
+    table, measured = materialize_measured(lookup, size=f"coalesce(sum({size}), 0)", n_rows="count(*)")
     if measured["size"] <= MAX_BROADCAST_ENTRIES:
         return rows.join(F.broadcast(table), list(keys), how)
     if row_id:
