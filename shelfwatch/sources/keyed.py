@@ -3,10 +3,15 @@
 Each update is a version that holds only the rows it changed, and a key's newest row counts. Every eighth
 version also takes in the seven before it, every sixty-fourth the sixty-three, and so on. So a reader needs few
 versions, and a row is rewritten only a logarithmic number of times.
+
+A version is sorted by the hash of its keys, across its files too, and written in small pages. Parquet's own indexes
+then lead a small load to one page per key. A load with more than ``MAX_SOUGHT_KEYS`` scans the state instead.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +20,16 @@ from shelfwatch.operators.skew import greatest_per_group
 from shelfwatch.sources.store import Table
 
 VERSIONS_PER_MERGE = 8
-# Files are sorted by bucket, so a small load skips most of their pages.
-N_BUCKETS = 4_096
+ROWS_PER_PAGE = 500
+MAX_SOUGHT_KEYS, KEYS_PER_SCAN = 2_000, 500
+
+# Spark hands a list of up to ten values to Parquet one by one. Of a longer list, pages are matched only by its range.
+_KEYS_PER_LIST = 10
+_BOOKKEEPING = ("_hash", "_revision")
 
-_BOOKKEEPING = ("_bucket", "_revision")
+
+def _among(hashes: Sequence[int]) -> str:
+    return " OR ".join(f"_hash IN ({', '.join(map(str, some))})" for some in batched(hashes, _KEYS_PER_LIST))
 
 
 def _span(revision: int) -> int:
@@ -44,20 +55,23 @@ class KeyedTable:
         """The current rows of the keys that occur in a load."""
         if not (folders := self._folders()):
             return self.current()
-        wanted = load.select(*self.keys)
-        buckets = [str(bucket) for (bucket,) in self._bucketed(wanted).select("_bucket").distinct().collect()]
-        stored = self._read(folders)
-        if 2 * len(buckets) < N_BUCKETS:
-            stored = stored.where(f"_bucket IN ({', '.join(buckets) or 'NULL'})")
-        touched = stored.join(wanted.distinct(), list(self.keys), "semi").select(*stored.columns)
+        wanted, stored = load.select(*self.keys).distinct(), self._read(folders)
+        hashes = sorted(row["_hash"] for row in self._hashed(wanted).select("_hash").take(MAX_SOUGHT_KEYS + 1))
+        if len(hashes) <= MAX_SOUGHT_KEYS:
+            scans = (stored.where(_among(some)) for some in batched(hashes, KEYS_PER_SCAN))
+            # Versions that were written without hashes are read whole, until a merge takes them in.
+            stored = reduce(DataFrame.union, scans, stored.where("_hash IS NULL"))
+        touched = stored.join(wanted, list(self.keys), "semi").select(*stored.columns)
         return self._newest(touched).drop(*_BOOKKEEPING)
 
     def update(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace the rows of these keys, all or none of them. A label is applied at most once."""
         revision = len(self.table.folders) + 1
         absorbed = self._folders(after=revision - _span(revision))
-        changed = self._read(absorbed).unionByName(self._bucketed(rows).selectExpr("*", f"{revision}L AS _revision"))
-        self.table.add((self._newest(changed) if absorbed else changed).sortWithinPartitions("_bucket"), label)
+        fresh = rows.selectExpr("*", f"{revision}L AS _revision")
+        changed = self._hashed(self._read(absorbed).drop("_hash").unionByName(fresh))
+        ordered = (self._newest(changed) if absorbed else changed).orderBy("_hash")
+        self.table.add(ordered, label, **{"parquet.page.row.count.limit": ROWS_PER_PAGE})
 
     def _folders(self, after: int = 0) -> list[str]:
         """The versions that together hold all updates after the given one."""
@@ -68,10 +82,10 @@ class KeyedTable:
         return folders
 
     def _read(self, folders: list[str]) -> DataFrame:
-        return self.table.read(folders, f"{self.schema}, _bucket int, _revision bigint")
+        return self.table.read(folders, f"{self.schema}, _hash bigint, _revision bigint")
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_bucket", F.pmod(F.xxhash64(*self.keys), F.lit(N_BUCKETS)).cast("int"))
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_hash", F.xxhash64(*self.keys))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         others = [name for name in rows.columns if name not in (*self.keys, "_revision")]

@@ -69,11 +69,11 @@ class Table:
     path: str
     format: str = "parquet"
 
-    def add(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> str:
+    def add(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = (), **options) -> str:
         """Write the rows as a new version, unless the label already has one; return the version's folder."""
         laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
         writer = laid_out.write.format(self.format).options(**FORMAT_OPTIONS[self.format]).partitionBy(*partition_by)
-        return self.commit(writer.save, label)
+        return self.commit(writer.options(**options).save, label)
 
     def write(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """:meth:`add` the rows and return that version as it is read back."""
