@@ -117,10 +117,11 @@ def _matched_levels(selectors: Sequence[Selector]) -> str:
         transform(level, s -> named_struct('s', s, 'positions', {matches})), matched -> size(matched.positions) > 0))"""
 
 
+_END_OF_SCOPE = "least(elements[scope].last, IF(ends_at_next_card, get(cards, place + 1) - 1, NULL))"
 _FIRST_IN_SCOPE = let_sql(
     "scope",
     "IF(matched.s.inside IS NULL, card, get(filter(found, box -> box.s.field_name = matched.s.inside), 0).pos)",
-    let_sql("next", _first_above("matched.positions", "scope"), "IF(next <= elements[scope].last, next, NULL)"),
+    let_sql("next", _first_above("matched.positions", "scope"), f"IF(next <= {_END_OF_SCOPE}, next, NULL)"),
 )
 
 # The hits of the element at position ``card``. A level is searched after the levels that hold its containers.
@@ -190,20 +191,25 @@ def locate_cards(pages: DataFrame, selectors: Sequence[Selector], in_turn: Field
 
 
 def read_cards(
-    pages: DataFrame, selectors: Sequence[Selector], keep_empty_pages: bool = False, in_turn: Fields = ()
+    pages: DataFrame,
+    selectors: Sequence[Selector],
+    keep_empty_pages: bool = False,
+    in_turn: Fields = (),
+    ends_at_next_card: bool = False,
 ) -> DataFrame:
     """One row per card, numbered ``card_no`` from 0, with the columns of its page and ``card_priority``.
 
     ``fields`` maps each field name to the first match of its first selector that has one, with its ``plain_text``,
     ``tight_text`` (each stretch trimmed before joining) and ``attrs``. ``hits`` lists these and, in priority order,
     those of all further selectors of the fields that are tried ``in_turn``. With ``keep_empty_pages`` a page without
-    cards gives one row of nulls.
+    cards gives one row of nulls. With ``ends_at_next_card``, an unclosed card doesn't take the fields of later ones.
     """
     generator = "inline_outer" if keep_empty_pages else "inline"
     page_columns = [name for name in pages.columns if name != "html"]
-    hits_of_cards = let_sql("matched_levels", _matched_levels(selectors), f"transform(cards, card -> {_HITS})")
+    each_card = f"transform(cards, (card, place) -> {_HITS})"
+    hits_of_cards = let_sql("matched_levels", _matched_levels(selectors), each_card)
     cards = f"transform({hits_of_cards}, (hits, card_no) -> struct(card_no, hits, {_WINNING_HITS}))"
-    located = locate_cards(pages, selectors, in_turn)
+    located = locate_cards(pages, selectors, in_turn).withColumn("ends_at_next_card", F.lit(ends_at_next_card))
     return located.selectExpr(*page_columns, "card_priority", f"{generator}({cards}) AS (card_no, hits, fields)")
 
 

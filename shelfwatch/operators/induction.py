@@ -224,7 +224,8 @@ def recover_listings(pages: DataFrame, selectors: Sequence[Selector]) -> DataFra
     # The known card selectors still come first, which is how pages that are read already drop out.
     tried = [selector for selector in selectors if selector.field_name == CARD] + proposed
     sources = accepted_pages(shops).select("page_id", "site", "fetched_at", "html")
-    cards = read_cards(sources, tried, in_turn={(selector.site, selector.field_name) for selector in proposed})
+    fields = {(selector.site, selector.field_name) for selector in proposed}
+    cards = read_cards(sources, tried, in_turn=fields, ends_at_next_card=True)
     own_fields = "transform(filter(hits, hit -> hit.priority = card_priority), hit -> (hit.field_name, hit))"
     recovered = cards.where(f"card_priority > {_last_priority(selectors)}")
     return plain_listings(recovered.withColumn("fields", F.map_from_entries(F.expr(own_fields)))).selectExpr(

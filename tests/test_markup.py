@@ -151,6 +151,21 @@ def test_the_current_price_is_recovered_from_everyday_markup(spark):
     )
 
 
+def test_an_unclosed_card_is_recovered_without_the_price_or_photo_of_the_next(spark):
+    def card(n: int, closed: bool, complete: bool) -> str:
+        rest = f'<img class="pic" src="/{n}.jpg"><p class="cost">{n}5 000 ₽</p>' if complete else "<p>Без цены</p>"
+        return f'<div class="offer"><h3>Системный блок для дома {n}</h3>{rest}{"</div>" * closed}'
+
+    page = "".join(card(n, closed=n not in (3, 6), complete=n != 3) for n in range(1, 9))
+    assert_same_rows(
+        recover_listings(pages_of(spark, [page]), []).select("name", "price", "img_url"),
+        [
+            (f"Системный блок для дома {n}", *((n * 10_000 + 5_000, f"/{n}.jpg") if n != 3 else (None, None)))
+            for n in range(1, 9)
+        ],
+    )
+
+
 def test_redesigned_pages_give_a_named_listing_for_nearly_every_photo(spark, sample_dir):
     recovered = dicts(recover_redesigned_listings(spark, sample_dir))
     pages = {page["page_id"]: page["html"] for page in read_rows(sample_dir, "redesigned_pages")}
