@@ -14,25 +14,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two limits of Spark's parser that no option lifts, a little below where they start.
-MAX_KEY_LENGTH, MAX_DEPTH = 49_990, 990
+from shelfwatch.functions.arrays import let_sql
 
 _MARK = "s"
-_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"?'
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_BLANK = r" \t\r\n"
 _UNLIMITED = 2**31 - 1
 _STRICT = f"""map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'maxStringLen', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}', 'maxNestingDepth', '{_UNLIMITED}')"""
 _KINDS = {_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
-
-def _whole(text: str, schema: str, seal: str) -> str:
+_TOKEN = rf'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}})*+"|{_NUMBER}|true|false|null|[^{_BLANK}]'
+# JSON's grammar: what is expected, the token that comes, and what is expected in its place. Expected can be a value
+# (v), a key (k), a colon, the inside of an array (a) or its rest (A), and the inside of an object (o) or its rest (O).
+_VALUES = {"string": "", "scalar": "", "[": "a", "{": "o"}
+_GRAMMAR = {
+    "v": _VALUES,
+    "k": {"string": ":vO"},
+    ":": {":": ""},
+    "a": {"]": ""} | {token: f"{expected}A" for token, expected in _VALUES.items()},
+    "A": {"]": "", ",": "vA"},
+    "o": {"}": "", "string": ":vO"},
+    "O": {"}": "", ",": "k"},
+}
+
+
+def _marked(text: str, exact_numbers: bool) -> str:
+    """The parser would respell a number as a double. To keep it exact, it becomes a string that ends in the mark."""
+    if not exact_numbers:
+        return f"""regexp_replace({text}, r'"({_IN_STRING}"?)', '"{_MARK}$1')"""
+    return f"""regexp_replace({text}, r'"({_IN_STRING})"?|({_NUMBER})(?![{_BLANK}]*+:)', '"$2{_MARK}$1"')"""
+
+
+def _whole(text: str, schema: str, seal: str, exact_numbers: bool = False) -> str:
     """Spark's parser stops after the first value. So the text is read as the first of two items of an array.
 
     The second holds the only unmarked string, and the parser reaches it only if nothing else follows the first.
     """
-    marked = f"""regexp_replace({text}, r'"({_REST_OF_STRING})', '"{_MARK}$1')"""
-    pair = f"from_json(concat('[', {marked}, ',{seal}]'), 'array<{schema}>', {_STRICT})"
+    pair = f"from_json(concat('[', {_marked(text, exact_numbers)}, ',{seal}]'), 'array<{schema}>', {_STRICT})"
     return f"""transform(array({pair}), pair -> IF(
         array_size(pair) = 2 AND to_json(slice(pair, 2, 1)) = '[{seal}]', pair[0], NULL))[0]"""
 
@@ -42,26 +63,26 @@ def whole_value(text: str) -> str:
     return _whole(text, "string", '"end"')
 
 
-def whole_array(text: str) -> str:
+def whole_array(text: str, exact_numbers: bool = False) -> str:
     """The elements of a text that is exactly one JSON array; otherwise null."""
-    return _whole(text, "array<string>", '["end"]')
+    return _whole(text, "array<string>", '["end"]', exact_numbers)
 
 
 def is_json(text: str) -> str:
     return rf"({whole_value(text)} IS NOT NULL OR {text} RLIKE r'\A[ \t\r\n]*+null[ \t\r\n]*+\z') IS TRUE"
 
 
-def is_beyond_limits(text: str) -> str:
-    """Whether a text whose brackets all close has so long a key, or nests so deeply, that it can't be judged."""
-    keys = rf"""filter(regexp_extract_all({text}, r'"{_REST_OF_STRING}\s*+:?', 0), found -> endswith(found, ':'))"""
-    brackets = rf"""split(regexp_replace({text}, r'"{_REST_OF_STRING}|[^"\[\]{{}}]++', ''), '')"""
-    deeper = "seen.depth + IF(bracket IN ('[', '{'), 1, -1)"
-    return f"""aggregate(
-        {brackets},
-        named_struct('depth', 0, 'deepest', 0),
-        (seen, bracket) -> named_struct('depth', {deeper}, 'deepest', greatest(seen.depth, seen.deepest)),
-        seen -> seen.depth = 0
-            AND (seen.deepest > {MAX_DEPTH} OR exists({keys}, key -> length(key) > {MAX_KEY_LENGTH})))"""
+def is_well_formed(text: str) -> str:
+    """Whether a text is one JSON array or object, judged token by token.
+
+    That is slow, but knows neither of the parser's limits: 1,000 levels, and keys of 50,000 characters.
+    """
+    rules = (f"'{top} {token}', '{pushed}'" for top, moves in _GRAMMAR.items() for token, pushed in moves.items())
+    sort = """CASE WHEN length(token) = 1 AND token NOT BETWEEN '0' AND '9' THEN token
+                   WHEN startswith(token, '"') THEN 'string' ELSE 'scalar' END"""
+    step = f"try_element_at(map({', '.join(rules)}), concat(left(expected, 1), ' ', {sort})) || substring(expected, 2)"
+    is_whole = f"aggregate(regexp_extract_all({text}, r'{_TOKEN}', 0), 'v', (expected, token) -> {step}) = ''"
+    return f"(right(btrim({text}, '{_BLANK}'), 1) IN (']', '}}') AND {is_whole}) IS TRUE"
 
 
 def is_object(value: str) -> str:
@@ -98,14 +119,63 @@ def kind(value: str) -> str:
     return f"IF({value} IS NULL, 'null', CASE left({value}, 1) {branches} ELSE 'number' END)"
 
 
+def _without_closing_mark(value: str) -> str:
+    return f"trim(TRAILING '{_MARK}' FROM {value})"
+
+
 def typed(value: str, data_type: str) -> str:
     """A value as 'string', 'bigint' or 'double'; null if it is of another kind or doesn't fit."""
     if data_type == "string":
         return f"IF(startswith({value}, '{_MARK}'), substring({value}, 2), NULL)"
-    number = f"try_cast({value} AS {data_type})"
+    number = f"try_cast({_without_closing_mark(value)} AS {data_type})"
     return f"IF(abs({number}) < double('inf'), {number}, NULL)" if data_type == "double" else number
 
 
+def quoted(text: str) -> str:
+    """A text as a JSON string, with no more escapes than it needs."""
+    return f"btrim(to_json(array({text})), '[]')"
+
+
+def _restored(container: str) -> str:
+    """The JSON text of an array or object without its marks, and without white space."""
+    plain = f"IF(startswith(own, '{_MARK}'), {quoted('substring(own, 2)')}, {_without_closing_mark('own')})"
+    unmarked = let_sql("own", elements("concat('[', piece, ']')") + "[0]", plain)
+    pieces = f"""regexp_extract_all({container}, r'"{_IN_STRING}"|[^"{_BLANK}]++', 0)"""
+    return f"""array_join(transform({pieces}, piece -> IF(startswith(piece, '"'), {unmarked}, piece)), '')"""
+
+
+def cells(value: str) -> str:
+    """The members of an object in order, each with its ``name``, ``kind``, ``text`` and ``n_children``.
+
+    The text is the content of a string, null for null, and otherwise JSON. Of a repeated key the last counts.
+    """
+    inner = "member.value"
+    text = f"""CASE WHEN left({inner}, 1) = '{_MARK}' THEN substring({inner}, 2)
+                    WHEN left({inner}, 1) IN ('[', '{{') THEN {_restored(inner)}
+                    ELSE {_without_closing_mark(inner)} END"""
+    keys = f"array_distinct(map_keys({_parsed(inner, '{', 'map<string, string>')}))"
+    in_order = f"sort_array(transform({entries(value)}, each -> struct(each.place AS place, each AS entry))).entry"
+    return f"""transform({in_order}, member -> named_struct(
+        'name', member.key, 'kind', {kind(inner)}, 'text', {text},
+        'n_children', array_size(coalesce({elements(inner)}, {keys}))))"""
+
+
+def cell_json(cell: str) -> str:
+    """One of the :func:`cells` as JSON."""
+    return f"IF({cell}.kind = 'string', {quoted(f'{cell}.text')}, coalesce({cell}.text, 'null'))"
+
+
+def keys_and_values(line: str) -> str:
+    """The keys and the values, in turn and as texts, of an object that has no white space and no nested values.
+
+    It is read as an array, in which a key may be of any length.
+    """
+    # With one more item at the end, a colon or a comma follows every string.
+    listed = f"concat('[', substring({line}, 2, length({line}) - 2), ',0]')"
+    flat = f"""regexp_replace({listed}, r'("{_IN_STRING}")[:,]', '$1,')"""
+    return let_sql("items", f"from_json({flat}, 'array<string>', {_STRICT})", "slice(items, 1, size(items) - 1)")
+
+
 def constant(value: object, schema: str) -> Column:
     """A nested Python value as one literal of the given type."""
     return F.from_json(F.lit(json.dumps(value)), schema)

@@ -1,212 +1,131 @@
 """JSON files of any shape as tables.
 
-An array of objects gives a row per element. An object gives one row, in which nested objects are flattened
-to names joined by points. Flattening to any depth takes recursion, so an Arrow function takes each file apart into
-cells, in one pass. Spark derives column types, shapes and rows from those. Rows are stored as JSON lines, which lets
-one distributed write hold any number of different columns.
+An array of objects gives a row per element, and is taken apart by Spark's own functions. An object gives one row, in
+which nested objects are flattened to names joined by points; only that, and what Spark's parser refuses, takes Python.
+Rows are stored as JSON lines, which lets one distributed write hold any number of different columns.
 """
 
-import json
-import re
-import sys
-from collections.abc import Iterator
-from itertools import batched
-from json.encoder import encode_basestring
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from shelfwatch.functions import json_values, nested_json
+from shelfwatch.functions.json_values import quoted
 from shelfwatch.operators.skew import sized_join
 from shelfwatch.sources.workspace import materialize
 
-CELL_SCHEMA = """
-    file_no bigint, file_id bigint, folder string, file_name string, reason string,
-    row_no int, cell_no bigint, column_name string, kind string, text string, n_children int"""
 _FILE = ["file_no", "file_id", "folder", "file_name"]
 
 # Names that a stored row uses for itself. A column of such a name is stored with one more underscore.
 _OWN_NAMES = "(?:file_id|row_no|shape_id|version)_*"
-_CELLS_AT_A_TIME = 10_000
-_ESCAPE = re.compile(r"\\(?:\\|u[dD][89abAB]..\\u[dD][c-fC-F]..|(u[dD][89a-fA-F][0-9a-fA-F]{2}))")
-_LONG_TEXTS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
-
-
-class _Number(str):
-    """A JSON number as it was written."""
-
-
-_KINDS = {str: "string", _Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
-
-
-def _last_of_each_key(pairs: list[tuple[str, object]]) -> dict:
-    members = dict(pairs)
-    return members if len(members) == len(pairs) else {key: members[key] for key in reversed(dict(reversed(pairs)))}
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(constant)
-
-
-def _flattened(members: dict, prefix: str = "") -> Iterator[tuple[str, object]]:
-    for key, value in members.items():
-        yield from _flattened(value, f"{prefix}{key}.") if type(value) is dict else [(prefix + key, value)]
 
+_NUMBER = "IF(kind = 'number', double(text), NULL)"
+TEXT_VALUE = "IF(kind IN ('string', 'boolean'), text, NULL) AS text_value"
+NUMBER_VALUE = f"IF(abs({_NUMBER}) < double('inf'), {_NUMBER}, NULL) AS number_value"
 
-def _table(body: str) -> list[dict] | None:
-    """Half a surrogate pair has no UTF-8, and is read as '?'."""
-    encodable = _ESCAPE.sub(lambda escape: "?" if escape[1] else escape[0], body)
-    document = json.loads(
-        encodable, parse_int=_Number, parse_float=_Number, parse_constant=_refuse, object_pairs_hook=_last_of_each_key
-    )
-    if type(document) is dict:
-        return [dict(_flattened(document))]
-    return document if type(document) is list and all(type(row) is dict for row in document) else None
-
-
-def _json_text(value: object) -> str:
-    if type(value) is list:
-        return f"[{','.join(map(_json_text, value))}]"
-    if type(value) is dict:
-        return "{" + ",".join(f"{encode_basestring(key)}:{_json_text(each)}" for key, each in value.items()) + "}"
-    return value if type(value) is _Number else encode_basestring(value) if type(value) is str else json.dumps(value)
-
-
-def _cell(name: str, value: object) -> dict:
-    text = value if value is None or isinstance(value, str) else _json_text(value)
-    n_children = len(value) if isinstance(value, list | dict) else None
-    return {"column_name": name, "kind": _KINDS[type(value)], "text": text, "n_children": n_children}
-
+# The type that a cell alone would give its column. A null has none, and neither has a number too large for a double.
+_OWN_TYPE = """CASE
+    WHEN cell.kind IN ('array', 'object') THEN 'json'
+    WHEN cell.kind IN ('string', 'boolean') THEN cell.kind
+    WHEN try_cast(cell.text AS bigint) IS NOT NULL THEN 'bigint'
+    WHEN abs(try_cast(cell.text AS double)) < double('inf') THEN 'double' END"""
 
-def _cells(table: list[dict]) -> Iterator[dict]:
-    for row_no, row in enumerate(table):
-        for cell in [_cell(*member) for member in row.items()] or [{}]:
-            yield cell | {"row_no": row_no}
 
+def table_rows(files: DataFrame) -> DataFrame:
+    """Each row of each file's table with its ``cells``, and a row with a ``reason`` for each file that gives no table.
 
-def _flatten(file: dict) -> Iterator[dict]:
-    try:
-        table = _table(file.pop("body") or "")
-        cells = [{"reason": "not_a_table"}] if table is None else list(_cells(table))
-    except ValueError:
-        cells = [{"reason": "broken"}]
-    except RecursionError:
-        cells = [{"reason": "nested_too_deeply"}]
-    return ({**file, **cell, "cell_no": cell_no} for cell_no, cell in enumerate(cells))
-
-
-def flatten_files(files: DataFrame) -> DataFrame:
-    """One row per cell of each file's table, and one with a ``reason`` for each file that gives no table.
-
-    A cell has its JSON ``kind`` and its ``text``, which is JSON unless it is a string. A row without cells gives one
-    without a ``column_name``. Where names clash, the later wins. ``file_no`` tells files apart even if their ids
-    repeat; it is generated, so write the result before grouping by it.
+    A cell has its column's ``name``, its JSON ``kind`` and its ``text``, which is JSON unless it is a string. Where
+    names clash, the later wins. ``file_no`` tells files apart even if their ids repeat; it is generated, so write the
+    result before grouping by it.
     """
-    schema = StructType.fromDDL(CELL_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-
-    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = (cell for batch in batches for file in batch.to_pylist() for cell in _flatten(file))
-        for some in batched(cells, _CELLS_AT_A_TIME):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
-    # The reader travels with the task, so executors need no copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    numbered = files.withColumn("file_no", F.monotonically_increasing_id())
-    return numbered.select(*_FILE, "body").mapInArrow(flatten, schema)
+    records = json_values.whole_array("body", exact_numbers=True)
+    is_table = f"forall(records, record -> {json_values.is_object('record')})"
+    return (
+        files.withColumn("file_no", F.monotonically_increasing_id())
+        .selectExpr(*_FILE, "body", f"explode(array({records})) AS records")
+        .selectExpr(*_FILE, f"inline(array(IF({is_table}, (records, NULL AS rest), (NULL AS records, body AS rest))))")
+        .withColumn("other", nested_json.as_table(F.expr("IF(records IS NULL, coalesce(rest, ''), NULL)")))
+        .selectExpr(*_FILE, "other", "posexplode_outer(records) AS (record_no, record)")
+        .selectExpr(*_FILE, "other.reason", "record_no", "record", "posexplode_outer(other.rows) AS (row_no, cells)")
+        .where("reason IS NOT NULL OR record_no IS NOT NULL OR row_no IS NOT NULL")
+        .selectExpr(
+            *_FILE,
+            "reason",
+            "coalesce(row_no, record_no) AS row_no",
+            f"coalesce(cells, {json_values.cells('record')}) AS cells",
+        )
+    )
 
 
-def table_cells(cells: DataFrame) -> DataFrame:
+def table_cells(rows: DataFrame) -> DataFrame:
     """One row per cell, with its JSON ``kind`` and its content in the column for that kind."""
-    number = "IF(kind = 'number', double(text), NULL)"
-    return cells.where("column_name IS NOT NULL").selectExpr(
-        "file_id",
-        "row_no",
-        "column_name",
-        "kind",
-        "IF(kind IN ('string', 'boolean'), text, NULL) AS text_value",
-        f"IF(abs({number}) < double('inf'), {number}, NULL) AS number_value",
-        "n_children",
-    )
+    cells = rows.selectExpr("file_id", "row_no", "inline(cells)")
+    return cells.selectExpr("file_id", "row_no", "name AS column_name", "kind", TEXT_VALUE, NUMBER_VALUE, "n_children")
 
 
-def unconvertible_files(cells: DataFrame) -> DataFrame:
+def unconvertible_files(rows: DataFrame) -> DataFrame:
     """The files that give no table, with the ``reason``: 'broken', 'not_a_table' or 'nested_too_deeply'."""
-    return cells.where("reason IS NOT NULL").select("file_id", "folder", "file_name", "reason")
+    return rows.where("reason IS NOT NULL").select("file_id", "folder", "file_name", "reason")
 
 
-def _typed(cells: DataFrame) -> DataFrame:
-    """The cells of all tables, gathered by file, with the ``type`` of their column.
+def file_columns(rows: DataFrame) -> DataFrame:
+    """Each file that has rows, with the ``name`` and ``type`` of its ``columns`` in the order in which they appear.
 
     A column is 'bigint', 'double', 'boolean' or 'string' if all its values in the file are, and otherwise 'json'.
+    Cells are folded where they are read, so only a row per file and column is shuffled.
     """
-    own_type = """CASE
-        WHEN kind = 'number' THEN IF(try_cast(text AS bigint) IS NULL, 'double', 'bigint')
-        WHEN kind IN ('array', 'object') THEN 'json'
-        WHEN kind <> 'null' THEN kind END"""
-    common_type = """CASE
-        WHEN size(types) <= 1 THEN coalesce(get(types, 0), 'string')
-        WHEN sort_array(types) = array('bigint', 'double') THEN 'double'
-        ELSE 'json' END"""
+    types = ["string", "bigint", "double", "boolean", "json"]
+    bit = {name: 2**number for number, name in enumerate(types, 1)}
+    common_type = f"""CASE WHEN seen <= {bit["string"]} THEN 'string'
+                           WHEN seen = {bit["bigint"]} THEN 'bigint'
+                           WHEN seen & ~{bit["bigint"]} = {bit["double"]} THEN 'double'
+                           WHEN seen = {bit["boolean"]} THEN 'boolean'
+                           ELSE 'json' END"""
+    own_bit = f"shiftleft(1, int(array_position(array{tuple(types)}, {_OWN_TYPE})))"
+    named = f"IF(name IS NULL, NULL, struct(first_cell, struct(name, {common_type} AS type) AS declared))"
     return (
-        cells.where("reason IS NULL")
-        .repartition("file_no")
-        .selectExpr("*", f"collect_set({own_type}) OVER (PARTITION BY file_no, column_name) AS types")
-        .selectExpr("* EXCEPT (types)", f"{common_type} AS type")
+        rows.where("reason IS NULL")
+        .selectExpr(*_FILE, "row_no", "posexplode_outer(cells) AS (cell_no, cell)")
+        .groupBy(*_FILE, F.expr("cell.name AS name"))
+        .agg(
+            F.expr(f"coalesce(bit_or({own_bit}), 0) AS seen"),
+            F.expr("min(shiftleft(bigint(row_no), 32) + cell_no) AS first_cell"),
+        )
+        .groupBy(*_FILE)
+        .agg(F.expr(f"sort_array(collect_list({named})).declared AS columns"))
     )
 
 
-def _quoted(text: str) -> str:
-    return f"btrim(to_json(array({text})), '[]')"
+def with_shape_ids(files: DataFrame) -> DataFrame:
+    """The result of :func:`file_columns` with ``shape_id``, the lowest id of the files with equal names and types."""
+    shaped = materialize(files.selectExpr("*", "unhex(sha2(to_json(sort_array(columns)), 256)) AS shape"))
+    ids = shaped.groupBy("shape").agg(F.expr("min(file_id) AS shape_id"))
+    return sized_join(shaped, ids, ["shape"], row_id="file_no").select("shape_id", "columns", *_FILE)
 
 
-def stored_lines(cells: DataFrame) -> DataFrame:
-    """Each row of each table as its ``file_no`` and its JSON ``line``. A 'json' column holds its values' JSON texts."""
-    key = _quoted(rf"IF(column_name RLIKE r'\A{_OWN_NAMES}\z', column_name || '_', column_name)")
-    value = f"CASE WHEN kind = 'null' THEN 'null' WHEN type = 'json' THEN {_quoted('json')} ELSE json END"
-    members = "array_join(sort_array(collect_list(struct(cell_no, member))).member, '')"
-    line = f"""concat('{{"file_id":', coalesce(string(file_id), 'null'), ',"row_no":', row_no, {members}, '}}')"""
-    return (
-        _typed(cells)
-        .selectExpr("*", f"IF(kind = 'string', {_quoted('text')}, text) AS json")
-        .selectExpr("*", f"concat(',', {key}, ':', {value}) AS member")
-        .groupBy("file_no", "file_id", "row_no")
-        .agg(F.expr(f"{line} AS line"))
-        .select("file_no", "line")
-    )
+def stored_lines(rows: DataFrame, files: DataFrame, *carry: str) -> DataFrame:
+    """Each row of each table as a JSON ``line``, with the ``carry`` columns of its file in :func:`file_columns`.
 
-
-def file_shapes(cells: DataFrame) -> DataFrame:
-    """Each file that has rows with its ``columns``, and as ``shape_id`` the lowest id of equal names and types."""
-    named = "IF(column_name IS NULL, NULL, struct(first_cell, struct(column_name AS name, type) AS declared))"
-    files = materialize(
-        _typed(cells)
-        .groupBy(*_FILE, "column_name", "type")
-        .agg(F.expr("min(cell_no) AS first_cell"))
-        .groupBy(*_FILE)
-        .agg(F.expr(f"sort_array(collect_list({named})).declared AS columns"))
-        .selectExpr("*", "unhex(sha2(to_json(sort_array(columns)), 256)) AS shape")
-    )
-    ids = files.groupBy("shape").agg(F.expr("min(file_id) AS shape_id"))
-    return sized_join(files, ids, ["shape"], row_id="file_no").select("shape_id", "columns", *_FILE)
-
-
-def with_shape_ids(lines: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Each ``line`` of :func:`stored_lines` with the ``shape_id`` that :func:`file_shapes` gave its file."""
-    return lines.join(shapes.select("file_no", "shape_id"), "file_no").select("line", "shape_id")
+    A 'json' column holds its values' JSON texts.
+    """
+    key = quoted(rf"IF(cell.name RLIKE r'\A{_OWN_NAMES}\z', cell.name || '_', cell.name)")
+    json = json_values.cell_json("cell")
+    value = f"""CASE WHEN {_OWN_TYPE} IS NULL THEN 'null'
+                     WHEN cell.n_children IS NOT NULL OR array_contains(as_json, cell.name) THEN {quoted(json)}
+                     ELSE {json} END"""
+    members = f"array_join(transform(cells, cell -> concat(',', {key}, ':', {value})), '')"
+    line = f"""concat('{{"file_id":', coalesce(string(file_id), 'null'), ',"row_no":', row_no, {members}, '}}')"""
+    declared = files.selectExpr("file_no", *carry, "filter(columns, column -> column.type = 'json').name AS as_json")
+    size = "1 + octet_length(to_json(as_json)) div 64"
+    typed = sized_join(rows, declared, ["file_no"], row_id="row_no", entries=size)
+    return typed.selectExpr(f"{line} AS line", *carry)
 
 
 def read_lines(lines: DataFrame) -> DataFrame:
     """Stored rows as their ``file_id``, their ``row_no`` and ``cells``, a map from column names to texts."""
-    parsed = lines.select(F.from_json("line", "map<string, string>", _LONG_TEXTS).alias("stored"))
-    names = rf"(key, text) -> regexp_replace(key, r'\A({_OWN_NAMES})_\z', '$1')"
-    return parsed.selectExpr(
-        "bigint(stored.file_id) AS file_id",
-        "int(stored.row_no) AS row_no",
-        f"transform_keys(map_filter(stored, (key, text) -> key NOT IN ('file_id', 'row_no')), {names}) AS cells",
+    names, texts = (f"filter(items, (item, i) -> i > 3 AND i % 2 = {side})" for side in (0, 1))
+    restored = rf"transform({names}, name -> regexp_replace(name, r'\A({_OWN_NAMES})_\z', '$1'))"
+    return lines.selectExpr(f"explode(array({json_values.keys_and_values('line')})) AS items").selectExpr(
+        "bigint(items[1]) AS file_id", "int(items[3]) AS row_no", f"map_from_arrays({restored}, {texts}) AS cells"
     )
 
 
@@ -217,7 +136,10 @@ def as_columns(rows: DataFrame, types: dict[str, str]) -> DataFrame:
 
 
 def column_summaries(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per file and column of rows from :func:`read_lines`: its type, how filled it is, and its values added up."""
+    """Per file and column of rows from :func:`read_lines`: its type, how filled it is, and its values added up.
+
+    A column of the catalogue that wasn't read back keeps its row, without figures.
+    """
     # Every row also gives one entry without a name. Those count the file's rows in the same pass.
     totals = (
         rows.selectExpr("file_id", "inline(array_append(map_entries(cells), NULL)) AS (column_name, text)")
@@ -231,7 +153,7 @@ def column_summaries(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
         .withColumn("n_rows", F.expr("max(n_rows) OVER (PARTITION BY file_id)"))
     )
     declared = catalogue.selectExpr("file_id", "shape_id", "inline(columns) AS (column_name, column_type)")
-    return declared.join(totals, ["file_id", "column_name"]).selectExpr(
+    return declared.join(totals, ["file_id", "column_name"], "left").selectExpr(
         "* EXCEPT (number_sum, text_length)",
         "IF(column_type IN ('bigint', 'double'), number_sum, NULL) AS number_sum",
         "IF(column_type = 'string', text_length, NULL) AS text_length",

@@ -66,13 +66,13 @@ _REASON_TO_SKIP = f"""CASE
     WHEN {" OR ".join(f"contains(file_name, '{mark}')" for mark in OUTPUT_MARKS)} THEN 'excluded_name' END"""
 
 
-def _with_elements(files: DataFrame, body: str = "body") -> DataFrame:
+def _with_elements(files: DataFrame, body: str = "body", exact_numbers: bool = False) -> DataFrame:
     """Add ``elements``: the values in the body, if all of it is one JSON array."""
     # A generator is evaluated once, whereas a plain column would be parsed again by every filter on it.
-    return files.selectExpr("*", f"explode(array({json_values.whole_array(body)})) AS elements")
+    return files.selectExpr("*", f"explode(array({json_values.whole_array(body, exact_numbers)})) AS elements")
 
 
-def with_status(files: DataFrame) -> DataFrame:
+def with_status(files: DataFrame, exact_numbers: bool = False) -> DataFrame:
     """Add ``n_records`` and ``status``: 'loaded', or the first reason against it. Skipped files aren't parsed."""
     named = files.selectExpr("*", f"{_REASON_TO_SKIP} AS skipped").selectExpr(
         "*", "IF(skipped IS NULL, body, NULL) AS text"
@@ -81,31 +81,33 @@ def with_status(files: DataFrame) -> DataFrame:
                       WHEN {_ALL_OBJECTS} THEN '{LOADED}'
                       WHEN elements IS NOT NULL THEN 'bad_record'
                       WHEN {json_values.is_json("text")} THEN 'not_list'
-                      WHEN {json_values.is_beyond_limits("text")} THEN 'beyond_limits'
+                      WHEN {json_values.is_well_formed("text")} THEN 'beyond_limits'
                       ELSE 'corrupt' END"""
-    judged = _with_elements(named, "text").selectExpr("* EXCEPT (skipped, text)", f"explode(array({status})) AS status")
+    parsed = _with_elements(named, "text", exact_numbers)
+    judged = parsed.selectExpr("* EXCEPT (skipped, text)", f"explode(array({status})) AS status")
     return judged.selectExpr("*", f"bigint(IF(status = '{LOADED}', array_size(elements), 0)) AS n_records")
 
 
-def read_files(files: DataFrame) -> DataFrame:
+def read_files(files: DataFrame, keep_cells: bool = False) -> DataFrame:
     """One row per loaded record, with ``record_no`` from 0, ``platform`` and typed fields, and one per other file.
 
     Each record is typed on its own, so an odd value costs only its field. Only unreadable files keep their
-    ``body``, for the quarantine.
+    ``body``, for the quarantine. With ``keep_cells``, a record also has all its members, declared or not, as ``cells``.
     """
     fields = ", ".join(
         f"{json_values.typed(f'record.`{key}`', data_type)} AS {RECORD_COLUMNS[key]}"
         for key, data_type in RECORD_TYPES.items()
     )
+    cells = [f"{json_values.cells('element')} AS cells"] if keep_cells else []
     return (
-        with_status(files)
+        with_status(files, exact_numbers=keep_cells)
         .selectExpr(
             *_FILE, "status", "elements", f"{_PLATFORM} AS platform", f"IF(status IN {UNREADABLE}, body, NULL) AS body"
         )
         .selectExpr(
             "* EXCEPT (elements)", f"posexplode_outer(IF(status = '{LOADED}', elements, NULL)) AS (record_no, element)"
         )
-        .selectExpr("* EXCEPT (element)", f"{json_values.members('element', list(RECORD_TYPES))} AS record")
+        .selectExpr("* EXCEPT (element)", *cells, f"{json_values.members('element', list(RECORD_TYPES))} AS record")
         # Behind a generator, filters on what is derived from the fields can't copy their parsing into every branch.
         .selectExpr("* EXCEPT (record)", f"inline(array(struct({fields})))")
     )
@@ -120,6 +122,7 @@ def loaded_records(read: DataFrame) -> DataFrame:
         "platform",
         *RECORD_COLUMNS.values(),
         "coalesce(img_url, img, img_ref) AS image",
+        *({"cells"} & set(read.columns)),
     )
 
 

@@ -77,13 +77,14 @@ def convert_json_files(files: DataFrame, output: str) -> DataFrame:
 
     The table is JSON lines with one key per column name. :func:`read_wide_table` reads it.
     """
-    spark, cells = files.sparkSession, materialize(json_tables.flatten_files(files))
+    spark, rows = files.sparkSession, materialize(json_tables.table_rows(files))
+    wide = Table(spark, f"{output}/rows", "text")
     together(
         spark,
-        lambda: Table(spark, f"{output}/rows", "text").add(json_tables.stored_lines(cells).select("line")),
-        lambda: Table(spark, f"{output}/unconvertible_files").add(json_tables.unconvertible_files(cells)),
+        lambda: wide.add(json_tables.stored_lines(rows, json_tables.file_columns(rows))),
+        lambda: Table(spark, f"{output}/unconvertible_files").add(json_tables.unconvertible_files(rows)),
     )
-    return json_tables.table_cells(cells)
+    return json_tables.table_cells(rows)
 
 
 def read_wide_table(spark: SparkSession, output: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -101,14 +102,14 @@ def write_shape_tables(files: DataFrame, output: str) -> DataFrame:
     ``catalogue`` lists each file's shape and columns, and :func:`read_shape` reads one shape. Returns a summary of
     every column of every file, as read back.
     """
-    spark, cells = files.sparkSession, materialize(json_tables.flatten_files(files))
-    shaped, shapes = json_tables.file_shapes(cells), Table(spark, f"{output}/shapes", "text")
-    lines = json_tables.with_shape_ids(json_tables.stored_lines(cells), shaped)
+    spark, rows = files.sparkSession, materialize(json_tables.table_rows(files))
+    shaped = json_tables.with_shape_ids(json_tables.file_columns(rows))
+    shapes = Table(spark, f"{output}/shapes", "text")
     catalogue, *_ = together(
         spark,
         lambda: Table(spark, f"{output}/catalogue").write(shaped.drop("file_no")),
-        lambda: shapes.add(lines, partition_by=["shape_id"]),
-        lambda: Table(spark, f"{output}/unconvertible_files").add(json_tables.unconvertible_files(cells)),
+        lambda: shapes.add(json_tables.stored_lines(rows, shaped, "shape_id"), partition_by=["shape_id"]),
+        lambda: Table(spark, f"{output}/unconvertible_files").add(json_tables.unconvertible_files(rows)),
     )
     return json_tables.column_summaries(json_tables.read_lines(shapes.latest("line string")), catalogue)
 

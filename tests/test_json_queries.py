@@ -57,6 +57,11 @@ def test_an_oversized_value_costs_no_record(spark, member, name_length):
 def test_a_limit_of_the_parser_is_not_reported_as_corruption(spark):
     long_key, deep = f'[{{"{"k" * 60_000}": 1}}]', f'[{{"name": {"[" * 1_100}{"]" * 1_100}}}]'
     statuses = {long_key: "beyond_limits", deep: "beyond_limits", deep[:-1]: "corrupt", "[{}] x": "corrupt"}
+    nested = "[" * 1_100 + "%s" + "]" * 1_100
+    valid = ['{"a": [-0.5e+3, true, null, {}], "\\u00e9\\"]": "я"}, 7', " \n"]
+    invalid = ["1,", "01", "1 2", "{1: 2}", '{"a"}', '{"a": 1,}', "[}", "s", '"\\x"', '"\t"', "NaN", "tru", '"a": 1']
+    statuses |= {nested % inner: "beyond_limits" for inner in valid} | {nested % inner: "corrupt" for inner in invalid}
+    statuses |= dict.fromkeys([f"{deep} x", f"{deep} []", f"{'[' * 995}{']' * 995} junk", f"{long_key}]"], "corrupt")
     rows = [{"folder": "ozon", "file_name": "a.json", "body": body} for body in statuses]
     quarantine = snapshot_files.unreadable_files(snapshot_files.read_files(frame(spark, "listing_files", rows)))
     assert_same_rows(quarantine.select("body", "status"), statuses.items())
