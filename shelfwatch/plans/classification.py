@@ -12,9 +12,10 @@ from shelfwatch.operators.labels import EXAMPLE, confident_labels, distinct_exam
 from shelfwatch.operators.listings import with_amount
 from shelfwatch.operators.segments import BY_DEFAULT, classify, segment_shares
 from shelfwatch.operators.snapshot_files import RECORD_COLUMNS, UNREADABLE, loaded_records, read_files, unreadable_files
+from shelfwatch.operators.whole_records import identified, with_whole_record
 from shelfwatch.plans.exports import write_display_table
 from shelfwatch.sources import filesystem
-from shelfwatch.sources.folders import read_labeled_file, write_snapshot
+from shelfwatch.sources.folders import read_labeled_file, read_snapshot_lines, write_snapshot_lines
 from shelfwatch.sources.keyed import KeyedTable
 from shelfwatch.sources.store import Table, together
 from shelfwatch.sources.tables import SCHEMAS
@@ -36,11 +37,11 @@ SHEET_HEADERS = {
 STATISTICS_HEADERS = {"predicted_segment": "predicted_segment", "n_listings": "Количество", "percent": "Процент"}
 
 
-def _parse_once(files: DataFrame) -> tuple[DataFrame, int]:
+def _parse_once(files: DataFrame, keep_cells: bool = False) -> tuple[DataFrame, int]:
     """The files as :func:`read_files` gives them, kept for several outputs, and how many records they hold."""
     tally = Observation()
     counts = F.expr("count(record_no) AS records"), F.expr(f"count_if(status IN {UNREADABLE}) AS unreadable")
-    read = materialize(read_files(files).observe(tally, *counts))
+    read = materialize(read_files(files, keep_cells).observe(tally, *counts))
     log.info("Loaded %(records)d records; skipped %(unreadable)d unreadable files.", tally.get)
     return read, tally.get["records"]
 
@@ -76,11 +77,12 @@ def classify_files(
 ) -> DataFrame:
     """:func:`classify_listings` for the records of snapshot files, also as a 'classified' JSON snapshot.
 
-    Both tables are also written as CSV, to ``sheet`` and ``statistics_sheet``. Unreadable files go to
-    ``quarantine``. Nothing is written if no record loads.
+    The snapshot holds each record whole, with undeclared keys and oddly typed values too, and the table has the same
+    text as ``record``. Both tables are also written as CSV, to ``sheet`` and ``statistics_sheet``. Unreadable files go
+    to ``quarantine``. Nothing is written if no record loads.
     """
-    spark, (read, n_records) = files.sparkSession, _parse_once(files)
-    scored = score(with_amount(loaded_records(read), use_sale_price), model, rules)
+    spark, (read, n_records) = files.sparkSession, _parse_once(files, keep_cells=True)
+    scored = with_whole_record(score(with_amount(loaded_records(read), use_sale_price), model, rules))
     if not n_records:
         log.warning("There are no records to classify, so nothing is written.")
         return scored
@@ -94,13 +96,19 @@ def classify_files(
     together(
         spark,
         write_statistics,
-        lambda: write_snapshot(classified.withColumnsRenamed(SHEET_HEADERS), output, "classified"),
+        lambda: write_snapshot_lines(classified.select("record"), output, "classified"),
         lambda: write_display_table(classified, SHEET_HEADERS, f"{output}/sheet"),
         lambda: Table(spark, f"{output}/quarantine").add(unreadable_files(read)),
     )
     return classified
 
 
+def read_classified_records(spark: SparkSession, output: str) -> DataFrame:
+    """Each ``record`` of the last 'classified' snapshot in the folder, with its ``file_id`` and ``record_no``."""
+    table = Table(spark, f"{output}/classified").latest("file_id bigint, record_no int, record string")
+    return identified(read_snapshot_lines(spark, output, "classified"), table)
+
+
 def read_labeled_set(spark: SparkSession, path: str) -> DataFrame:
     """The labelled set last written to the path; no rows if there is none."""
     return Table(spark, path, "json").latest(LABELED_SCHEMA)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.config.rules import load_rules
 from shelfwatch.config.selectors import load_selectors
-from shelfwatch.operators import snapshot_files
+from shelfwatch.operators import snapshot_files, whole_records
 from shelfwatch.plans import classification, exports, spreadsheets
 from shelfwatch.sources.tables import read_table, spread
 from shelfwatch.sources.workspace import new_folder
@@ -34,6 +34,13 @@ def classify_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("file_id", "record_no", "platform", "name", "amount", "predicted_segment", "confidence")
 
 
+def export_classified_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the classified JSON with every record whole, and list each value in it as read back."""
+    output = new_folder(spark, "classified-records")
+    classification.classify_files(_files(spark, data_dir), load_rules(spark, data_dir), output)
+    return whole_records.record_leaves(classification.read_classified_records(spark, output))
+
+
 def export_job_spreadsheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the results of the classifier and of the avito, wildberries and dns jobs as CSV, and read them back."""
     files, pages = _files(spark, data_dir), spread(read_table(spark, data_dir, "crawl_pages"))

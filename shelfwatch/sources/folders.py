@@ -1,5 +1,6 @@
 """Folders of loose files, read as the same tables that a warehouse would hold."""
 
+import fnmatch
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwatch.functions import json_values
 from shelfwatch.functions.text import sql_text
 from shelfwatch.sources import filesystem
 from shelfwatch.sources.overlooked import overlooked_files
@@ -21,8 +23,23 @@ log = logging.getLogger(__name__)
 RECORDS_PER_PART = 10_000
 
 
+class UnreadableFile(ValueError):
+    """A file that a job can't do without isn't what it has to be."""
+
+
+def decoded(files: DataFrame) -> DataFrame:
+    """The ``path``, ``modified`` time and ``text`` of files with a ``content``; the text is null unless it is UTF-8."""
+    return files.selectExpr("path", "modified", "try_validate_utf8(string(content)) AS text")
+
+
+def with_names(files: DataFrame, root: str) -> DataFrame:
+    """Add ``names``: the folders between the root and a file, and then the file's own."""
+    prefix = len(filesystem.qualified(files.sparkSession, root).rstrip("/")) + 1
+    return files.selectExpr("*", f"split(substring(path, {prefix + 1}), '/') AS names")
+
+
 def _whole_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    """The ``path``, ``modified`` time and ``text`` of the files below a path; the text is null unless it is UTF-8."""
+    """The files below a path, :func:`decoded`."""
     if not filesystem.exists(spark, path):
         log.warning("Nothing to read: %s does not exist.", path)
         return no_rows(spark, "path string, modified timestamp, text string")
@@ -30,9 +47,7 @@ def _whole_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
         recursiveFileLookup=True, pathGlobFilter=f"*{suffix}", ignoreCorruptFiles=True, ignoreMissingFiles=True
     )
     listed = reader.load(path).selectExpr("path", "modificationTime AS modified", "content")
-    return listed.union(overlooked_files(spark, path, suffix)).selectExpr(
-        "path", "modified", "try_validate_utf8(string(content)) AS text"
-    )
+    return decoded(listed.union(overlooked_files(spark, path, suffix)))
 
 
 def read_saved_pages(spark: SparkSession, path: str, site: str) -> DataFrame:
@@ -58,12 +73,10 @@ def read_saved_pages(spark: SparkSession, path: str, site: str) -> DataFrame:
     )
 
 
-def _snapshot_tree(spark: SparkSession, root: str) -> DataFrame:
-    prefix = len(filesystem.qualified(spark, root).rstrip("/")) + 1
+def as_snapshot_files(files: DataFrame) -> DataFrame:
+    """Decoded files, :func:`with_names`, as ``listing_files``."""
     return (
-        _whole_files(spark, root, ".json")
-        .selectExpr("*", r"path RLIKE r'\.json/part-[^/]*$' AS is_part")
-        .selectExpr("*", f"split(substring(path, {prefix + 1}), '/') AS names")
+        files.selectExpr("*", r"path RLIKE r'\.json/part-[^/]*$' AS is_part")
         .selectExpr("*", "array_size(names) - int(is_part) AS depth")
         .selectExpr(
             "xxhash64(path) AS file_id",
@@ -80,18 +93,37 @@ def read_snapshot_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
 
     Each part of a snapshot from :func:`write_snapshot` counts as a file of the snapshot's name that holds an array.
     """
-    return reduce(DataFrame.union, (_snapshot_tree(spark, root) for root in roots))
+    trees = (with_names(_whole_files(spark, root, ".json"), root) for root in roots)
+    return as_snapshot_files(reduce(DataFrame.union, trees))
 
 
-def write_snapshot(records: DataFrame, folder: str, prefix: str) -> str:
-    """Write the records to ``<folder>/<prefix>_<UTC time>.json``, a folder of JSON lines in unescaped UTF-8."""
+def _new_snapshot(spark: SparkSession, folder: str, prefix: str) -> str:
     now = datetime.now(UTC)
-    while filesystem.exists(records.sparkSession, path := f"{folder}/{prefix}_{now:%Y_%m_%d_%H_%M_%S}.json"):
+    while filesystem.exists(spark, path := f"{folder}/{prefix}_{now:%Y_%m_%d_%H_%M_%S}.json"):
         now += timedelta(seconds=1)
+    return path
+
+
+def write_snapshot(records: DataFrame, folder: str, prefix: str) -> str:
+    """Write the records to ``<folder>/<prefix>_<UTC time>.json``, a folder of JSON lines in unescaped UTF-8."""
+    path = _new_snapshot(records.sparkSession, folder, prefix)
     records.write.options(**FORMAT_OPTIONS["json"], maxRecordsPerFile=RECORDS_PER_PART).json(path)
     return path
 
 
+def write_snapshot_lines(lines: DataFrame, folder: str, prefix: str) -> str:
+    """:func:`write_snapshot` for records that are a single column of JSON text already."""
+    path = _new_snapshot(lines.sparkSession, folder, prefix)
+    lines.write.option("maxRecordsPerFile", RECORDS_PER_PART).text(path)
+    return path
+
+
+def read_snapshot_lines(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    """Each ``record`` of the folder's newest snapshot with this prefix, as JSON text; no rows if there is none."""
+    names = fnmatch.filter(filesystem.children(spark, folder), f"{prefix}_????_??_??_??_??_??.json")
+    return spark.read.text(f"{folder}/{names[-1]}").toDF("record") if names else no_rows(spark, "record string")
+
+
 def read_vacancy_exports(spark: SparkSession, path: str) -> DataFrame:
     """Collections exported as JSON lines, a file each, as ``vacancies``. A file's stem names its collection.
 
@@ -112,12 +144,22 @@ def read_area_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_labeled_file(spark: SparkSession, path: str) -> DataFrame:
-    """A hand-kept JSON array of labelled listings, keyed by ``file_id`` and ``record_no``; no rows if missing."""
-    records = "from_json(text, 'array<struct<name: string, price: bigint, platform: string, segment: string>>')"
+    """A hand-kept JSON array of labelled listings, keyed by ``file_id`` and ``record_no``; no rows if missing.
+
+    A price loses its fraction. Anything but a whole array of objects raises :class:`UnreadableFile`, since
+    training on what is left of it would go unnoticed.
+    """
+    records, is_object = json_values.whole_array("text"), json_values.is_object("record")
+    parsed = _whole_files(spark, path, ".json").selectExpr(
+        "path", "xxhash64(substring_index(path, '/', -1)) AS file_id", f"explode(array({records})) AS records"
+    )
+    if broken := parsed.where(f"forall(records, record -> {is_object}) IS NOT TRUE").select("path").first():
+        raise UnreadableFile(f"{broken.path} is unreadable: it must be one whole JSON array of objects, in UTF-8.")
+    fields = {name: json_values.typed(f"record.{name}", "string") for name in ("name", "price", "platform", "segment")}
+    whole, fractional = (json_values.typed("record.price", data_type) for data_type in ("bigint", "double"))
+    fields["price"] = f"coalesce({whole}, try_cast({fractional} AS bigint))"
     return (
-        _whole_files(spark, path, ".json")
-        .selectExpr(
-            "xxhash64(substring_index(path, '/', -1)) AS file_id", f"posexplode({records}) AS (record_no, record)"
-        )
-        .select("file_id", "record_no", "record.*")
+        parsed.selectExpr("file_id", "posexplode(records) AS (record_no, text)")
+        .selectExpr("* EXCEPT (text)", f"{json_values.members('text', list(fields))} AS record")
+        .selectExpr("file_id", "record_no", *(f"{value} AS {name}" for name, value in fields.items()))
     )

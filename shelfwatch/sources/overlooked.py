@@ -24,8 +24,10 @@ log = logging.getLogger(__name__)
 _HIDDEN = ("_", ".")
 _SCHEMA = "path string, modified timestamp, content binary"
 
+Suffix = str | tuple[str, ...]
 
-def _open_store(root: str) -> tuple[fs.FileSystem, str]:
+
+def open_store(root: str) -> tuple[fs.FileSystem, str]:
     """The store of a path as Hadoop writes it, and the path inside that store."""
     if root.startswith("file:"):
         return fs.LocalFileSystem(), root.removeprefix("file:")
@@ -40,9 +42,9 @@ def _is_overlooked(file: fs.FileInfo, below: str) -> bool:
     return file.size == 0 or any(name.startswith(_HIDDEN) and "=" not in name for name in (*folders, file.base_name))
 
 
-def _list(root: str, suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list(root: str, suffix: Suffix, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The folders and the overlooked files directly in each path. A path that is a file stands for itself."""
-    store, top = _open_store(root)
+    store, top = open_store(root)
     for batch in batches:
         for entry in store.get_file_info(batch["path"].to_pylist()):
             found = store.get_file_info(fs.FileSelector(entry.path)) if entry.type == fs.FileType.Directory else [entry]
@@ -53,7 +55,7 @@ def _list(root: str, suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator
                 yield pa.RecordBatch.from_pylist(rows)
 
 
-def _find(spark: SparkSession, root: str, top: str, suffix: str) -> DataFrame:
+def _find(spark: SparkSession, root: str, top: str, suffix: Suffix) -> DataFrame:
     folders, n_folders, files = spark.range(1, numPartitions=1).select(F.lit(top).alias("path")), 1, []
     while n_folders:
         dealt = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
@@ -65,7 +67,7 @@ def _find(spark: SparkSession, root: str, top: str, suffix: str) -> DataFrame:
 
 
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, top = _open_store(root)
+    store, top = open_store(root)
     for batch in batches:
         for file in store.get_file_info(batch["path"].to_pylist()):
             with store.open_input_file(file.path) as opened:
@@ -73,11 +75,11 @@ def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_pylist([row])
 
 
-def overlooked_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+def overlooked_files(spark: SparkSession, path: str, suffix: Suffix) -> DataFrame:
     """The ``path``, ``modified`` time and ``content`` of such files below a path."""
     root = filesystem.qualified(spark, path)
     try:
-        _, top = _open_store(root)
+        _, top = open_store(root)
     except (OSError, pa.ArrowException) as error:
         log.warning("Empty and hidden files below %s are not read, as Arrow can't open it: %s", path, error)
         return no_rows(spark, _SCHEMA)
