@@ -12,31 +12,40 @@ CAPTCHA = "captcha"
 GUARDED_SITE = "dns"
 MIN_PAGE_LENGTH = 10_000
 
+_SHOWS_CAPTCHA = "html RLIKE '(?i)captcha'"
+
 
 def shows_captcha() -> Column:
     """Whether ``html`` mentions a captcha anywhere, in any letter case."""
-    return F.expr("html RLIKE '(?i)captcha'")
+    return F.expr(_SHOWS_CAPTCHA)
+
+
+def _catalogue_fault(min_length: int, check_url: bool) -> str:
+    return f"""CASE WHEN site <> '{GUARDED_SITE}' THEN NULL
+                    WHEN {check_url} AND (url IS NULL OR url NOT RLIKE '(?i)catalog') THEN 'wrong_url'
+                    WHEN html IS NULL OR length(html) < {min_length} THEN 'too_small' END"""
 
 
 def catalogue_fault(min_length: int = MIN_PAGE_LENGTH, check_url: bool = True) -> Column:
     """'wrong_url' or 'too_small' for a page of the guarded site that isn't a whole catalogue page, otherwise null."""
-    return F.expr(f"""
-        CASE WHEN site <> '{GUARDED_SITE}' THEN NULL
-             WHEN {check_url} AND (url IS NULL OR url NOT RLIKE '(?i)catalog') THEN 'wrong_url'
-             WHEN html IS NULL OR length(html) < {min_length} THEN 'too_small' END""")
+    return F.expr(_catalogue_fault(min_length, check_url))
+
+
+def verdict_sql(min_length: int = MIN_PAGE_LENGTH, check_url: bool = True) -> str:
+    """SQL for the first of 'missing', 'captcha', 'wrong_url' and 'too_small' that applies to a page, else 'ok'."""
+    return f"""CASE WHEN html IS NULL OR html = '' THEN 'missing'
+                    WHEN {_SHOWS_CAPTCHA} THEN '{CAPTCHA}'
+                    ELSE coalesce({_catalogue_fault(min_length, check_url)}, '{OK}') END"""
 
 
-def with_verdict(pages: DataFrame, min_length: int = MIN_PAGE_LENGTH) -> DataFrame:
-    """Add ``verdict``: the first of 'missing', 'captcha', 'wrong_url' and 'too_small' that applies, else 'ok'."""
-    missing = F.expr("CASE WHEN html IS NULL OR html = '' THEN 'missing' END")
-    return pages.withColumn(
-        "verdict", F.coalesce(missing, F.when(shows_captcha(), CAPTCHA), catalogue_fault(min_length), F.lit(OK))
-    )
+def with_verdict(pages: DataFrame, min_length: int = MIN_PAGE_LENGTH, check_url: bool = True) -> DataFrame:
+    """Add ``verdict``. Pages that were saved as files have no address, and are judged without ``check_url``."""
+    return pages.withColumn("verdict", F.expr(verdict_sql(min_length, check_url)))
 
 
-def accepted_pages(pages: DataFrame) -> DataFrame:
+def accepted_pages(pages: DataFrame, check_url: bool = True) -> DataFrame:
     """The pages whose verdict is 'ok'."""
-    return with_verdict(pages).where(f"verdict = '{OK}'").drop("verdict")
+    return with_verdict(pages, check_url=check_url).where(f"verdict = '{OK}'").drop("verdict")
 
 
 def page_verdicts(pages: DataFrame) -> DataFrame:

@@ -214,9 +214,10 @@ _LISTING = (
 )
 
 
-def extract_listings(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
+def extract_listings(pages: DataFrame, selectors: Sequence[Selector], check_url: bool = True) -> DataFrame:
     """The listings on all accepted marketplace pages in one schema, with null for every kind of gap."""
-    cards = marketplace_cards(accepted_pages(pages).select("page_id", "site", "fetched_at", "html"), selectors)
+    accepted = accepted_pages(pages, check_url)
+    cards = marketplace_cards(accepted.select("page_id", "site", "fetched_at", "html"), selectors)
     return cards.where(f"outcome = '{KEPT}'").selectExpr(*_LISTING)
 
 

@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfwatch.sources import filesystem
@@ -17,6 +19,7 @@ BATCH_BYTES = 32 * 2**30
 
 _SECONDS_BETWEEN_CHECKS = 1
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @contextmanager
@@ -49,6 +52,23 @@ class Stream:
         limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
         return self.spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(self.landing)
 
+    def follow(self, name: str, schema: str) -> DataFrame:
+        """A table that :meth:`append` writes, as a stream in which each of its batches arrives whole."""
+        return self.spark.readStream.schema(schema).parquet(f"{self.output}/{name}")
+
+    def ticks(self) -> DataFrame:
+        """A stream of the times that were given to :meth:`advance_clock`."""
+        filesystem.make_folder(self.spark, f"{self.output}/clock")
+        return self.follow("clock", "time timestamp")
+
+    def advance_clock(self, until: datetime) -> None:
+        """Tell a job that waits for time to pass that its next batch will have all that landed up to this time.
+
+        Such a job otherwise knows the time only from its input, and would wait for good when that dries up.
+        """
+        tick = self.spark.range(1, numPartitions=1).select(F.lit(until).alias("time"))
+        tick.write.mode("append").parquet(f"{self.output}/clock")
+
     def table(self, name: str) -> Table:
         """A versioned output table."""
         return Table(self.spark, f"{self.output}/{name}")
@@ -90,36 +110,45 @@ class Stream:
 Job = Callable[[Stream], Sequence[StreamingQuery]]
 
 
-def run(job: Job, stream: Stream) -> None:
-    """Start a job's queries and wait until all have ended. If one fails, the others are stopped."""
-    queries = job(stream)
-    try:
-        while not all([query.awaitTermination(_SECONDS_BETWEEN_CHECKS) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
-
-
 @contextmanager
-def _partitions_sized_to(table: DataFrame) -> Iterator[None]:
-    """Use no more partitions than the table or the cores can fill: Spark never merges those of a stream's state."""
-    spark = table.sparkSession
-    configured = spark.conf.get(_PARTITIONS)
-    useful = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    spark.conf.set(_PARTITIONS, min(int(configured), useful))
+def _at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), limit))
     try:
         yield
     finally:
-        spark.conf.set(_PARTITIONS, configured)
+        spark.conf.set(setting, configured)
 
 
-def backfill(job: Job, table: DataFrame, arrival: str, folder: str, deliveries: int = DELIVERIES) -> Stream:
-    """Take a stored table through a job in its order of arrival, stopping and resuming after each delivery."""
+def run(job: Job, stream: Stream) -> None:
+    """Start a job's queries and wait until all have ended. If one fails, the others are stopped."""
+    # Spark would look up every file of a batch in a task of its own.
+    with _at_most(stream.spark, _LISTING_TASKS, stream.spark.sparkContext.defaultParallelism):
+        queries = job(stream)
+        try:
+            while not all([query.awaitTermination(_SECONDS_BETWEEN_CHECKS) for query in queries]):
+                pass
+        finally:
+            for query in queries:
+                query.stop()
+
+
+def backfill(
+    job: Job, table: DataFrame, arrival: str, folder: str, deliveries: int = DELIVERIES, quiet_micros: int = 0
+) -> Stream:
+    """Take a stored table through a job in its order of arrival, stopping and resuming after each delivery.
+
+    With ``quiet_micros``, the job's clock ends that long after the last arrival.
+    """
+    spark = table.sparkSession
     # The files of one delivery are in no order among themselves, so each delivery has to be one batch.
-    stream = Stream(table.sparkSession, f"{folder}/landing", f"{folder}/output", batch_bytes=None)
-    with _partitions_sized_to(table):
-        for _, delivery in cut_by_arrival(table, arrival, deliveries):
+    stream = Stream(spark, f"{folder}/landing", f"{folder}/output", batch_bytes=None)
+    # Spark never merges the partitions of a stream's state, so use no more than the table or the cores can fill.
+    with _at_most(spark, _PARTITIONS, max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)):
+        for number, (_, delivery) in enumerate(cut_by_arrival(table, arrival, deliveries), 1):
             spread(delivery).write.mode("append").parquet(stream.landing)
+            if quiet_micros and number == deliveries:
+                (last,) = table.selectExpr(f"coalesce(unix_micros(max({arrival})), 0)").first()
+                stream.advance_clock(datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last + quiet_micros))
             run(job, stream)
     return stream
