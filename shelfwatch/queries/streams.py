@@ -10,7 +10,7 @@ from shelfwatch.ml.segment_model import SegmentModel
 from shelfwatch.plans.classification import train_if_possible
 from shelfwatch.sources.tables import read_table
 from shelfwatch.sources.workspace import new_folder
-from shelfwatch.streaming import files, listings, pages, vacancies
+from shelfwatch.streaming import files, listings, pages, refetches, silences, vacancies
 from shelfwatch.streaming.landing import Job, Stream, backfill
 
 # The column that says when a row of each table arrived.
@@ -19,8 +19,9 @@ ARRIVAL = {
 }
 
 
-def _backfill(spark: SparkSession, data_dir: str, table: str, job: Job) -> Stream:
-    return backfill(job, read_table(spark, data_dir, table), ARRIVAL[table], new_folder(spark, "stream"))
+def _backfill(spark: SparkSession, data_dir: str, table: str, job: Job, quiet_micros: int = 0) -> Stream:
+    rows, folder = read_table(spark, data_dir, table), new_folder(spark, "stream")
+    return backfill(job, rows, ARRIVAL[table], folder, quiet_micros=quiet_micros)
 
 
 def scheduled_crawl_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,17 @@ def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.crawl_sessions(_backfill(spark, data_dir, "crawl_pages", pages.start_health_watch))
 
 
+def stream_refetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each rejected fetch with the good refetch that repairs it within an hour, or report it as unrecovered."""
+    stream = _backfill(spark, data_dir, "crawl_pages", refetches.start_refetch_watch, refetches.SETTLING_TIME)
+    return refetches.refetch_outcomes(stream)
+
+
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise one alert when a site brings no usable page for an hour, and say whether it was blocked or stopped."""
+    return silences.silence_alerts(_backfill(spark, data_dir, "crawl_pages", silences.start_silence_watch))
+
+
 def stream_classify_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify snapshot files as they land, and keep the segment report current."""
     job = partial(files.start_classification, rules=load_rules(spark, data_dir))

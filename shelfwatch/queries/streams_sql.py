@@ -17,6 +17,30 @@ FROM (
 GROUP BY site, burst
 """
 
+STREAM_REFETCH_OUTCOMES = f"""
+WITH fetches AS (
+    SELECT *, (run_id, site, category_code, category, page_no) AS page, epoch_us(fetched_at) AS time
+    FROM {JUDGED_PAGES} WHERE epoch_us(landed_at) - time BETWEEN 0 AND 24 * 3600000000)
+SELECT bad.page_id, bad.site, bad.verdict, if(good.page_id IS NULL, 'unrecovered', 'recovered') AS outcome,
+       good.page_id AS repair_page_id, (good.time - bad.time) // 1000000 AS wait_seconds
+FROM (FROM fetches WHERE verdict <> 'ok') bad
+LEFT JOIN (FROM fetches WHERE verdict = 'ok') good
+    ON good.page = bad.page AND good.time > bad.time AND good.time <= bad.time + 3600000000
+QUALIFY row_number() OVER (PARTITION BY bad.page_id ORDER BY good.time, good.page_id) = 1
+"""
+
+STREAM_SILENCE_ALERTS = f"""
+WITH fresh AS (
+    SELECT site, verdict, {utc("fetched_at")} AS time FROM {JUDGED_PAGES}
+    WHERE epoch_us(landed_at) - epoch_us(fetched_at) BETWEEN 0 AND 600000000)
+SELECT sign.site, sign.time AS silent_since, count(later.verdict) AS n_rejected,
+       if(n_rejected > 0, 'blocked', 'stopped') AS cause
+FROM (SELECT DISTINCT site, time FROM fresh WHERE verdict = 'ok') sign
+LEFT JOIN fresh later ON later.site = sign.site AND later.time > sign.time AND later.time <= sign.time + INTERVAL 1 HOUR
+WHERE sign.time + INTERVAL 70 MINUTES < (SELECT {utc("max(landed_at)")} FROM crawl_pages)
+GROUP BY sign.site, sign.time HAVING count(*) FILTER (later.verdict = 'ok') = 0
+"""
+
 STREAM_SEGMENT_WINDOWS = f"""
 SELECT time_bucket(INTERVAL 6 HOURS, {utc("snapshot_ts")}) - to_hours(back) AS window_start,
        platform, predicted_segment, count(*) AS n_listings, avg(amount) FILTER (amount > 0) AS mean_price
