@@ -34,14 +34,15 @@ def percent(part: str, whole: str) -> Column:
 
 
 @cache
-def _foreign_digits() -> tuple[str, str]:
+def foreign_digits() -> tuple[str, str]:
+    """The decimal digits beyond ASCII, and the digits from 0 to 9 that they stand for."""
     digits = "".join(filter(str.isdecimal, map(chr, range(0x80, _END_OF_PLANES_WITH_DIGITS))))
     return digits, "".join(str(unicodedata.decimal(digit)) for digit in digits)
 
 
 def ascii_digits(text: ColumnOrName) -> Column:
     """The text with the decimal digits of every script rewritten as 0 to 9."""
-    return F.translate(text, *_foreign_digits())
+    return F.translate(text, *foreign_digits())
 
 
 def first_number(text: ColumnOrName, pattern: str, data_type: str) -> Column:

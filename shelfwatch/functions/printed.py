@@ -8,16 +8,20 @@ from shelfwatch.functions.numbers import ascii_digits, first_number
 from shelfwatch.functions.text import SPACE, non_empty, or_empty, trimmed
 
 DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
+GROUPED_NUMBER = "[0-9]++(?:[ \xa0\u2009][0-9]{3}(?![0-9]))*+"
+NO_DIGITS, NO_DISCOUNT = r"\P{Nd}++", r"[^\p{Nd}-]++"
+MARKED_METRO = rf"(?:\A|\P{{L}})(?iu:м\.|метро{SPACE})([^,]*+)"
+AREA = rf"(?<![0-9]){DECIMAL}(?={SPACE}*[мМ][²2])"
 
 
 def digit_value(text: ColumnOrName) -> Column:
     """All decimal digits of the text read as one number: '10 999 ₽' is 10999. 0 if none or beyond bigint."""
-    return F.coalesce(ascii_digits(F.regexp_replace(text, r"\P{Nd}++", "")).try_cast("bigint"), F.lit(0))
+    return F.coalesce(ascii_digits(F.regexp_replace(text, NO_DIGITS, "")).try_cast("bigint"), F.lit(0))
 
 
 def discount_digits(text: ColumnOrName) -> Column:
     """Only the decimal digits and ASCII hyphens of the text: '-15%' is '-15'. '' for null."""
-    return or_empty(F.regexp_replace(text, r"[^\p{Nd}-]++", ""))
+    return or_empty(F.regexp_replace(text, NO_DISCOUNT, ""))
 
 
 def comma_as_point(text: ColumnOrName) -> Column:
@@ -37,7 +41,7 @@ def rating_value(text: ColumnOrName) -> Column:
 
 def review_count(text: ColumnOrName) -> Column:
     """The first whole number of the text, with its thousands groups: '1 234 отзыва' is 1234."""
-    grouped = F.regexp_extract(text, "[0-9]++(?:[ \xa0\u2009][0-9]{3}(?![0-9]))*+", 0)
+    grouped = F.regexp_extract(text, GROUPED_NUMBER, 0)
     return F.regexp_replace(grouped, "[^0-9]", "").try_cast("bigint")
 
 
@@ -61,9 +65,9 @@ def loose_metro(location: ColumnOrName) -> Column:
 
 def marked_metro(location: ColumnOrName) -> Column:
     """The station after a real marker, 'м.' or 'метро', up to a comma; null without one."""
-    return non_empty(trimmed(F.regexp_extract(location, rf"(?:\A|\P{{L}})(?iu:м\.|метро{SPACE})([^,]*+)", 1)))
+    return non_empty(trimmed(F.regexp_extract(location, MARKED_METRO, 1)))
 
 
-def floor_area(title: ColumnOrName) -> Column:
+def floor_area(title: ColumnOrName, data_type: str = "double") -> Column:
     """The first number of the title that is followed by 'м²' or 'м2'."""
-    return first_number(comma_as_point(title), rf"(?<![0-9]){DECIMAL}(?={SPACE}*[мМ][²2])", "double")
+    return first_number(comma_as_point(title), AREA, data_type)

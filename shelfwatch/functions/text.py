@@ -14,6 +14,7 @@ from shelfwatch.functions import ColumnOrName
 # The characters with Unicode's White_Space property, spelled out and as a regular expression.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 SPACE = r"\p{IsWhite_Space}"
+PRODUCT_WORD = r"[\p{L}\p{N}]+"
 
 
 def sql_text(value: str) -> str:
@@ -58,7 +59,18 @@ def count_characters(text: ColumnOrName, character_class: str) -> Column:
 
 def word_set(text: ColumnOrName) -> Column:
     """The distinct lower-cased runs of letters and numbers, in code-point order."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(PRODUCT_WORD), 0)))
+
+
+def tokens_sql(text: str) -> str:
+    """SQL for the lower-cased words of a SQL text that have two characters or more."""
+    return rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}_]{{2,}}+', 0)"
+
+
+def terms_sql(text: str) -> str:
+    """SQL for those words, and then for each two neighbouring ones."""
+    pairs = "transform(slice(words, 2, array_size(words)), (word, i) -> concat(words[i], ' ', word))"
+    return f"transform(array({tokens_sql(text)}), words -> concat(words, {pairs}))[0]"
 
 
 def occurrences_sql(sorted_words: str) -> str:

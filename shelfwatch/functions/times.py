@@ -34,6 +34,11 @@ def utc_day(name: str) -> Column:
     return F.date_from_unix_date(period_of(name, DAY))
 
 
+def utc_week(name: str) -> Column:
+    """The Monday on or before the UTC date of the named timestamp."""
+    return F.trunc(utc_day(name), "week")
+
+
 def time_in_file_name(file_name: ColumnOrName) -> Column:
     """The UTC time that stands directly before a final '.json'; null if there is none or it is impossible."""
     stamp = F.regexp_extract(file_name, rf"({'|'.join(FILE_TIME_FORMS)})\.json\z", 1)

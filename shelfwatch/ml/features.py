@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import BUDGET, LUXURY, PREMIUM, Keyword
 from shelfwatch.functions.json_values import constant
-from shelfwatch.functions.text import count_characters, occurrences_sql, sql_text
+from shelfwatch.functions.text import count_characters, occurrences_sql, sql_text, terms_sql
 from shelfwatch.sources.tables import collect_settings
 
 VOCABULARY_SIZE = 50
@@ -54,16 +54,9 @@ def with_numeric_features(rows: DataFrame, keywords: Sequence[Keyword], amount:
     return named.withColumn("numeric", numeric).drop("_name", "_lowered")
 
 
-def tokens_sql(text: str) -> str:
-    """SQL for the lower-cased words of a SQL text that have two characters or more."""
-    return rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}_]{{2,}}+', 0)"
-
-
 def title_terms(title: str = "concat_ws(' ', platform, name)") -> Column:
     """The words of a SQL text, by default ``platform`` and ``name``, and each two neighbouring ones."""
-    words = tokens_sql(title)
-    pairs = "transform(slice(words, 2, array_size(words)), (word, i) -> concat(words[i], ' ', word))"
-    return F.expr(f"transform(array({words}), words -> concat(words, {pairs}))[0]")
+    return F.expr(terms_sql(title))
 
 
 def commonest_terms(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -120,7 +113,7 @@ def term_weight_rows(documents: DataFrame, vocabulary: Vocabulary, key: str) ->
         vector_to_array(F.col("term_counts")).alias("tf"),
         vector_to_array(F.col("term_weights")).alias("weight"),
     )
-    cells = arrays.selectExpr(key, "inline(arrays_zip(term, tf, weight))").where("tf > 0")
+    cells = arrays.selectExpr(key, "inline(filter(arrays_zip(term, tf, weight), cell -> cell.tf > 0))")
     return cells.selectExpr(key, "term", "bigint(tf) AS tf", "weight")
 
 

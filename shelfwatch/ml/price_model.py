@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import SegmentRules
 from shelfwatch.functions.printed import floor_area
-from shelfwatch.functions.text import digest, or_empty
-from shelfwatch.ml.features import tokens_sql
+from shelfwatch.functions.text import digest, or_empty, tokens_sql
 from shelfwatch.operators.listings import PROPERTY_PLATFORM, with_amount
 from shelfwatch.operators.segments import classify, segment_by_price
 from shelfwatch.operators.skew import salted_join

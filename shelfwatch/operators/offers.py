@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import MIDDLE, SegmentRules
-from shelfwatch.functions.times import HOUR, period_of, utc_day
+from shelfwatch.functions.times import HOUR, SECOND, period_of, utc_day
+from shelfwatch.operators.intervals import with_overlap
 from shelfwatch.operators.listings import BY_OFFER, HASHED_OFFER, IS_SIGHTING, OFFER, priced_sightings, with_amount
 from shelfwatch.operators.ordering import with_greatest_before
 from shelfwatch.operators.periods import compare_periods
+from shelfwatch.operators.refetch import failed_runs
 from shelfwatch.operators.segments import classify, segment_by_price
 from shelfwatch.operators.skew import greatest_per_group, with_hot_keys_apart
 from shelfwatch.sources.workspace import materialize
@@ -100,6 +102,19 @@ def price_history(listings: DataFrame) -> DataFrame:
     return periods.drop("key_hash")
 
 
+def blind_time(history: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each period of :func:`price_history` with the failed crawl runs of its site in it, and the time that they cover.
+
+    That is the time in which a change of price may have gone unseen.
+    """
+    periods = history.select(*OFFER, "valid_from", "valid_to", "amount")
+    failures = failed_runs(pages).withColumnRenamed("site", "platform")
+    ends = ("valid_from", "valid_to"), ("first_fetch", "last_fetch")
+    return with_overlap(periods, failures, ["platform"], *ends, row_id="img_url").selectExpr(
+        *periods.columns, "n_spans AS n_failed_runs", f"covered_micros div {SECOND} AS blind_seconds"
+    )
+
+
 def _steps(sightings: DataFrame, chunk: Column | None = None) -> DataFrame:
     """Each price point with the ``previous_amount`` of its offer."""
     points = _price_points(sightings).selectExpr("*", "struct(snapshot_ts, amount) AS point")

@@ -51,6 +51,21 @@ def with_running_total(
     )
 
 
+def with_totals_before(
+    rows: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[ColumnOrName], weights: Sequence[str]
+) -> DataFrame:
+    """:func:`with_running_total` for several columns at once: adds ``<weight>_before`` for each."""
+    summary = F.struct(*(F.sum(weight).alias(weight) for weight in weights))
+    context = {f"{weight}_before": F.sum(f"_summary.{weight}").over(_earlier(keys, ["_chunk"])) for weight in weights}
+    in_chunk = _earlier(["_chunk", *keys], order)
+    totals = {
+        name: F.coalesce(name, F.lit(0)) + F.coalesce(F.sum(weight).over(in_chunk), F.lit(0))
+        for name, weight in zip(context, weights, strict=True)
+    }
+    chunked = _with_chunk_context(rows.withColumn("_chunk", chunk), keys, summary, context)
+    return chunked.withColumns(totals).drop("_chunk")
+
+
 def with_greatest_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, chunk: Column | None = None
 ) -> DataFrame:

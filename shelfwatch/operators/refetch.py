@@ -68,6 +68,26 @@ def crawl_gaps(pages: DataFrame) -> DataFrame:
     )
 
 
+def failed_runs(pages: DataFrame) -> DataFrame:
+    """Each ``site`` and ``run_id`` for which :func:`crawl_gaps` lists a page, with its first and last fetch.
+
+    The lacking pages are only counted, so a stray high page number costs nothing.
+    """
+    span = F.expr("min(first_fetch) AS first_fetch"), F.expr("max(last_fetch) AS last_fetch")
+    return (
+        with_verdict(pages)
+        .selectExpr("*", "fetched_at AS first_fetch", "fetched_at AS last_fetch")
+        .groupBy(*CRAWL, "page_no")
+        .agg(*span, F.expr(f"bool_or(verdict = '{OK}') AS succeeded"))
+        .groupBy(*CRAWL)
+        .agg(*span, F.expr("count_if(succeeded AND page_no >= 1) < max(page_no) AS lacks_pages"))
+        .groupBy("site", "run_id")
+        .agg(*span, F.expr("bool_or(lacks_pages) AS has_failed"))
+        .where("has_failed")
+        .drop("has_failed")
+    )
+
+
 def search_gaps(responses: DataFrame) -> DataFrame:
     """The pages of each search without a readable response, up to the last one that was fetched or announced."""
     # Each response also enters the last page that it announces, as a page without an attempt.

@@ -149,14 +149,18 @@ def distinct_offers(listings: DataFrame) -> DataFrame:
     return spans.selectExpr("platform", "crawl_day", "n_sightings", *estimates)
 
 
-def metro_price_per_sqm(listings: DataFrame) -> DataFrame:
-    """The exact median price per square metre, and the mean area, of the property offers at each station."""
-    offers = (
+def property_offers(listings: DataFrame) -> DataFrame:
+    """The latest priced sighting of every property offer that names a ``metro`` station and an ``area``."""
+    return (
         latest_offers(listings.where(f"platform = '{PROPERTY_PLATFORM}'"), ["name", "location"])
-        .select("amount", marked_metro("location").alias("metro"), floor_area("name").alias("area"))
+        .withColumns({"metro": marked_metro("location"), "area": floor_area("name")})
         .where("metro IS NOT NULL AND area > 0")
-        .selectExpr("metro", "area", "amount / area AS per_sqm")
     )
+
+
+def metro_price_per_sqm(listings: DataFrame) -> DataFrame:
+    """The exact median price per square metre, and the mean area, of the property offers at each station."""
+    offers = property_offers(listings).selectExpr("metro", "area", "amount / area AS per_sqm")
     middles = {"low": LOWER_MEDIAN, "high": UPPER_MEDIAN}
     return values_at_ranks(offers, ["metro"], "per_sqm", middles, sums={"all_area": "area"}).selectExpr(
         "metro", "n_values AS n_offers", "(low + high) / 2 AS median_per_sqm", "all_area / n_values AS mean_area"

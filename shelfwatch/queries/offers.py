@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.config.rules import load_rules
-from shelfwatch.operators import matching, offers, price_checks, reports, segments
+from shelfwatch.operators import assortments, comparables, matching, offers, price_checks, reports, segments
 from shelfwatch.plans import offer_store
 from shelfwatch.sources.deliveries import cut_by_arrival
 from shelfwatch.sources.store import Table
@@ -28,6 +28,12 @@ def offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, new_folder(spark, "price-history")).write(offers.price_history(_listings(spark, data_dir)))
 
 
+def price_period_blind_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each price period fell into failed crawls of its site, when a change could have been missed."""
+    history = offers.price_history(_listings(spark, data_dir))
+    return offers.blind_time(history, read_table(spark, data_dir, "crawl_pages"))
+
+
 def daily_offer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each platform's consecutive crawl days: offers that appeared, vanished or changed price."""
     return offers.daily_changes(_listings(spark, data_dir))
@@ -68,6 +74,21 @@ def metro_price_per_sqm(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.metro_price_per_sqm(_listings(spark, data_dir))
 
 
+def value_by_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value each property offer by the five of its kind that are nearest in size at its metro station."""
+    return comparables.value_by_comparables(_listings(spark, data_dir))
+
+
+def approx_assortment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many products two platforms, or two weeks of one, share and how many each has alone."""
+    return assortments.assortment_overlaps(assortments.assortment_sketches(spread(_listings(spark, data_dir))))
+
+
+def weekly_title_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fifty title terms that lead each platform's offers week by week, and how their shares move."""
+    return assortments.title_trends(_listings(spark, data_dir))
+
+
 def approx_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different offers each platform showed per day, per trailing week and so far."""
     return reports.distinct_offers(_listings(spark, data_dir))

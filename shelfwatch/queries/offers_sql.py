@@ -11,6 +11,7 @@ from shelfwatch.queries.common_sql import (
     utc_day,
 )
 from shelfwatch.queries.listings_sql import EXTRACT_METRO
+from shelfwatch.queries.pages_sql import CRAWL_REFETCH_LIST
 
 _PRICE_POINTS = f"""(
     FROM {PRICED_SIGHTINGS}
@@ -153,3 +154,75 @@ steps AS (
 SELECT *, product(1 - n_ended / n_at_risk) OVER (PARTITION BY platform, segment ORDER BY n_days) AS share_listed
 FROM steps
 """
+
+PRICE_PERIOD_BLIND_TIME = f"""
+WITH periods AS ({OFFER_PRICE_HISTORY}),
+failed AS (
+    SELECT site, {utc("min(fetched_at)")} AS first_fetch, {utc("max(fetched_at)")} AS last_fetch
+    FROM crawl_pages SEMI JOIN ({CRAWL_REFETCH_LIST}) USING (site, run_id) GROUP BY site, run_id),
+shared AS (
+    SELECT platform, img_url, valid_from, epoch_us(greatest(first_fetch, valid_from)) AS since,
+           epoch_us(least(last_fetch, valid_to)) AS until
+    FROM periods JOIN failed
+        ON site = platform AND last_fetch >= valid_from AND first_fetch < coalesce(valid_to, 'infinity'::TIMESTAMP)),
+totals AS (
+    SELECT platform, img_url, valid_from, count(*) AS n, sum(greatest(until - greatest(since, reached), 0)) AS micros
+    FROM (SELECT *, max(until) OVER (
+              PARTITION BY platform, img_url, valid_from ORDER BY since ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+          ) AS reached FROM shared)
+    GROUP BY ALL)
+SELECT platform, img_url, valid_from, valid_to, amount, coalesce(n, 0) AS n_failed_runs,
+       (coalesce(micros, 0) // 1000000)::BIGINT AS blind_seconds
+FROM periods LEFT JOIN totals USING (platform, img_url, valid_from)
+"""
+
+VALUE_BY_COMPARABLES = rf"""
+WITH offers AS (
+    SELECT listing_id, metro, regexp_extract(lower(name), '\pL+') AS kind, amount,
+           replace(regexp_extract(lower(name), '([0-9]+(?:[.,][0-9]+)?)[{SPACE}]*м[²2]', 1), ',', '.') AS stated,
+           try_cast(stated AS DOUBLE) AS area, try_cast(stated AS DECIMAL(37, 18)) AS exact
+    FROM {LATEST_OFFERS} JOIN ({EXTRACT_METRO}) USING (listing_id) WHERE metro IS NOT NULL AND area > 0),
+nearest AS (
+    SELECT own.listing_id, other.listing_id AS other_id, other.amount / other.area AS per_sqm,
+           row_number() OVER (PARTITION BY own.listing_id ORDER BY abs(other.exact - own.exact), other_id) AS place
+    FROM offers own JOIN offers other USING (metro, kind) WHERE other.listing_id <> own.listing_id QUALIFY place <= 5)
+SELECT listing_id, metro, kind, area, amount, count(other_id)::INT AS n_comparables,
+       arg_min(other_id, place) AS nearest_id, area * median(per_sqm) AS estimate, amount / estimate AS price_ratio
+FROM offers LEFT JOIN nearest USING (listing_id) GROUP BY listing_id, metro, kind, area, amount
+"""
+
+_WEEK_START = f"date_trunc('week', {utc_day('snapshot_ts')})::DATE"
+
+# The true counts, which the estimates equal as long as no assortment outgrows its sketch.
+APPROX_ASSORTMENT_OVERLAP = rf"""
+WITH assortments AS (
+    SELECT platform, {_WEEK_START} AS week, list(DISTINCT array_to_string(words, ' ')) AS products
+    FROM (SELECT *, list_sort(list_distinct(regexp_extract_all(lower(name), '[\pL\pN]+'))) AS words FROM listings)
+    WHERE platform <> 'avito' AND snapshot_ts IS NOT NULL AND len(words) > 0 GROUP BY ALL)
+SELECT a.platform AS platform_a, a.week AS week_a, b.platform AS platform_b, b.week AS week_b,
+       len(list_intersect(a.products, b.products)) AS n_shared,
+       len(a.products) - n_shared AS n_only_a, len(b.products) - n_shared AS n_only_b
+FROM assortments a JOIN assortments b
+    ON a.week = b.week AND a.platform < b.platform OR a.platform = b.platform AND a.week < b.week
+"""
+
+WEEKLY_TITLE_TRENDS = rf"""
+WITH kept AS (
+    SELECT platform, {_WEEK_START} AS week_start,
+           regexp_extract_all(lower(last(name ORDER BY snapshot_ts, listing_id)), '[\pL\pN_]{{2,}}') AS words
+    FROM listings WHERE img_url <> '' AND snapshot_ts IS NOT NULL GROUP BY platform, img_url, week_start),
+sizes AS (SELECT platform, week_start, count(*) AS n_all FROM kept GROUP BY ALL),
+shares AS (
+    SELECT platform, week_start, term, count(*) AS n_offers, count(*) / any_value(n_all) AS share
+    FROM (SELECT *, unnest(list_distinct(words || list_transform(words[2:], lambda w, i: words[i] || ' ' || w))) AS term
+          FROM kept)
+    JOIN sizes USING (platform, week_start) GROUP BY ALL)
+SELECT now.platform, now.week_start,
+       row_number() OVER (PARTITION BY now.platform, now.week_start ORDER BY now.n_offers DESC, now.term)::INT AS place,
+       now.term, now.n_offers, now.share, if(n_all IS NULL, NULL, coalesce(earlier.share, 0)) AS previous_share
+FROM shares now
+LEFT JOIN sizes ON sizes.platform = now.platform AND sizes.week_start = now.week_start - 7
+LEFT JOIN shares earlier
+    ON earlier.platform = now.platform AND earlier.week_start = now.week_start - 7 AND earlier.term = now.term
+QUALIFY place <= 50
+"""

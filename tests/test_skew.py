@@ -42,6 +42,8 @@ def lopsided(spark):
         "match_similar_products",
         "repeated_snapshot_files",
         "stream_price_drop_alerts",
+        "price_period_blind_time",
+        "value_by_comparables",
     ],
 )
 def test_query_is_the_same_when_keys_are_hot(spark, awkward_dir, low_limits, name):

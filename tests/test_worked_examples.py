@@ -237,3 +237,130 @@ def test_a_lacking_page_gets_the_reason_of_its_last_attempt(ask):
         ask("crawl_refetch_list", crawl_pages=rows).drop(*crawl),
         [(2, 0, "absent", "catalog/7/пк/", 2), (3, 3, "missing", "catalog/7/пк/", 2)],
     )
+
+
+def test_blind_time_counts_each_failed_run_and_each_instant_once(ask):
+    def fetch(run_id: int, page_no: int, hours: float, html: str = "<p>", site: str = "ozon") -> dict:
+        page = {"run_id": run_id, "site": site, "category_code": "1", "category": "pc", "page_no": page_no}
+        return page | {"fetched_at": at(hours=hours), "html": html}
+
+    pages = [
+        *(fetch(1, 1, 8), fetch(1, 3, 12)),
+        *(fetch(2, 1, 7), fetch(2, 2, 9, "captcha")),
+        fetch(3, 2, 10),
+        *(fetch(4, 1, 20, ""), fetch(4, 1, 22)),
+        *(fetch(5, 2, -1), fetch(5, 2, 0)),
+        *(fetch(1, 1, 0, "", "avito"), fetch(1, 1, 30, "", "avito")),
+    ]
+    listings = [seen("a", 0, 100), seen("a", 10, 90), seen("a", 0, 5, platform="yandex")]
+    periods = ask("price_period_blind_time", listings=listings, crawl_pages=pages)
+    assert_same_rows(
+        periods.select("amount", "n_failed_runs", "blind_seconds"),
+        [(100, 3, 3 * 3_600), (90, 2, 2 * 3_600), (5, 0, 0)],
+    )
+
+
+def test_comparables_are_nearest_in_exact_decimals_and_ties_go_to_the_lower_id(ask):
+    titles = ["Квартира 45,1 м²", "КВАРТИРА, 44.9 м2", "1 квартира 45 м²", "Студия 45 м²"]
+    rows = [
+        seen(title, 0, price, platform="avito", name=title, location="м. Сокол")
+        for title, price in zip(titles, (451, 898, 1_350, 7), strict=True)
+    ]
+    assert_same_rows(
+        ask("value_by_comparables", listings=rows).drop("metro", "area", "amount"),
+        [
+            (1, "квартира", 2, 3, 45.1 * 25, 0.4),
+            (2, "квартира", 2, 3, 44.9 * 20, 1.0),
+            (3, "квартира", 2, 1, 45.0 * 15, 2.0),
+            (4, "студия", 0, None, None, None),
+        ],
+    )
+
+
+def test_assortments_are_compared_within_a_week_and_within_a_platform(ask):
+    rows = [seen(None, 0, 0, name="Acer ПК"), seen("a", 167, 5, name="Dell"), seen("a", 168, 5, name="HP")]
+    rows += [seen("b", 1, 5, name=name, platform="dns") for name in ("пк, ACER пк", "!!!", None)]
+    rows += [seen("c", 1, 5, name="Dell", platform="avito"), seen("d", None, 5, name="Dell", platform="dns")]
+    assert_same_rows(
+        ask("approx_assortment_overlap", listings=rows),
+        [("dns", day(0), "ozon", day(0), 1, 0, 1), ("ozon", day(0), "ozon", day(7), 0, 2, 1)],
+    )
+
+
+def test_title_trends_take_an_offers_last_title_of_the_week(ask):
+    rows = [seen("a", 0, 0, name="old title"), seen("a", 5, 0, name="HP x hp"), seen("b", 5, 0, name=None)]
+    rows += [seen("a", 168, 0, name="hp"), seen("b", 170, 0, name="Acer"), seen("a", 3 * 168, 0, name="hp")]
+    assert_same_rows(
+        ask("weekly_title_trends", listings=rows).drop("platform"),
+        [
+            (day(0), 1, "hp", 1, 0.5, None),
+            (day(0), 2, "hp hp", 1, 0.5, None),
+            (day(7), 1, "acer", 1, 0.5, 0.0),
+            (day(7), 2, "hp", 1, 0.5, 0.5),
+            (day(21), 1, "hp", 1, 1.0, None),
+        ],
+    )
+
+
+def test_card_images_come_from_the_first_filled_attribute(ask):
+    images = [{"src": "", "data_src": "//cdn/a.jpg", "srcset": "b"}, {"srcset": " /c.jpg 1x, d.jpg 2x"}, {}, None]
+    assert_same_rows(
+        ask("resolve_card_images", card_texts=[{"card_id": n, "img": image} for n, image in enumerate(images)]),
+        [(0, "https://cdn/a.jpg", "data_src"), (1, "/c.jpg", "srcset"), (2, None, None), (3, None, None)],
+    )
+
+
+def test_snapshot_files_are_timed_by_name_and_traced_to_their_first_copy(ask):
+    files = [
+        {"file_id": n, "folder": folder, "file_name": name, "landed_at": at(hours=hours), "body": body}
+        for n, folder, name, hours, body in [
+            (1, "ozon", "pc_2026-01-12_01-30.json", 2, "[{}]"),
+            (2, "avito", "flats_20260112_013001.json", 1, "[{}]"),
+            (3, "avito", "pc_2026_02_30_01_30.json", 1, "[{}]"),
+            (4, "avito", "plain.json", 0, "[{} ]"),
+        ]
+    ]
+    assert_same_rows(
+        ask("snapshot_times_from_names", listing_files=files),
+        [(1, at(minutes=90), 1_800), (2, at(minutes=90, seconds=1), -1_801), (3, None, None), (4, None, None)],
+    )
+    assert_same_rows(ask("repeated_snapshot_files", listing_files=files), [(1, 2, 3, False), (3, 2, 3, True)])
+
+
+def test_validation_names_every_fault(ask):
+    rows = [seen("a", 0, 0, name="ПК", rating=math.nan), seen("a", None, -1, name=" ", rating=5.1)]
+    assert_same_rows(
+        ask("validate_listings", listings=rows).drop("platform"),
+        [(1, True, ""), (2, False, "no_name_or_price,negative_price,rating_range,no_snapshot_time")],
+    )
+
+
+def test_reading_the_sale_price_moves_listings_out_of_the_default_segment(ask):
+    rows = [seen("a", 0, None, price_sell=600_000, name=name) for name in ("ПК", "ПК", "Core i3")]
+    assert_same_rows(
+        ask("sale_price_impact", listings=rows), [("ozon", MIDDLE, LUXURY, 2, 2), ("ozon", BUDGET, LUXURY, 1, 0)]
+    )
+
+
+def test_price_rating_and_availability_reports_pass_over_unknown_values(ask):
+    fields = [(10, 4.0, "мало"), (15, 5.0, "много"), (0, 0.0, "много"), (-3, math.inf, "нет"), (None, None, "")]
+    rows = [seen("a", 0, price, rating=rating, quantit=stock) for price, rating, stock in fields]
+    assert_same_rows(ask("price_summary", listings=rows), [("ozon", 5, 2, 12, 10, 15)])
+    assert_same_rows(ask("rating_stats", listings=rows), [("ozon", 2, 4.5, 4.0, 5.0)])
+    assert_same_rows(
+        ask("availability_top5", listings=rows).drop("platform"), [(1, "много", 2), (2, "мало", 1), (3, "нет", 1)]
+    )
+
+
+def test_offers_are_ranked_by_their_last_rating_and_then_by_price(ask):
+    rows = [seen("a", 0, 5, rating=5.0), seen("a", 1, 5, rating=3.0), seen("b", 0, 9, rating=4.0)]
+    rows += [seen("c", 0, 8, rating=4.0), seen("d", 0, 1, rating=5.5)]
+    assert_same_rows(ask("top_rated_offers", listings=rows).select("place", "img_url"), [(1, "c"), (2, "b"), (3, "a")])
+
+
+def test_only_a_newer_price_that_is_a_tenth_lower_raises_an_alert(ask):
+    prices = [(0, 100), (2, 90), (1, 10), (3, 82), (4, 0), (5, 73)]
+    rows = [seen("a", hours, price, loaded_at=at(hours=n)) for n, (hours, price) in enumerate(prices, 10)]
+    assert_same_rows(
+        ask("stream_price_drop_alerts", listings=rows).select("amount", "previous_amount"), [(90, 100), (73, 82)]
+    )
