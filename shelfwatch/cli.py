@@ -3,7 +3,8 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,9 @@ from shelfwatch.session import build_session
 from shelfwatch.sources import folders
 from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import SCHEMAS, spread
+from shelfwatch.sql import run_statement
+from shelfwatch.streaming import crawler_files, landing, refetches, silences
 from shelfwatch.streaming import files as file_streams
-from shelfwatch.streaming import landing
 from shelfwatch.streaming import listings as listing_streams
 from shelfwatch.streaming import pages as page_streams
 from shelfwatch.streaming import vacancies as vacancy_streams
@@ -191,6 +193,8 @@ def salary_bands(run: Run) -> None:
 STREAM_JOBS: dict[str, Callable[[Run], landing.Job]] = {
     "extract-pages": lambda run: partial(page_streams.start_extraction, selectors=run.selectors(), rules=run.rules()),
     "crawl-health": lambda run: page_streams.start_health_watch,
+    "refetches": lambda run: refetches.start_refetch_watch,
+    "silences": lambda run: silences.start_silence_watch,
     "classify-files": lambda run: partial(file_streams.start_classification, rules=run.rules()),
     "segment-windows": lambda run: partial(listing_streams.start_segment_windows, rules=run.rules()),
     "first-arrivals": lambda run: listing_streams.start_first_arrivals,
@@ -200,31 +204,58 @@ STREAM_JOBS: dict[str, Callable[[Run], landing.Job]] = {
 }
 
 
+def _source(run: Run, folder: str) -> landing.Stream:
+    interval = None if run.options.once else run.options.every
+    return landing.Stream(run.spark, folder, run.options.output, interval, run.options.batch_bytes)
+
+
 def stream(run: Run) -> None:
     """Run a streaming job on a landing folder, every minute or once over what has landed."""
-    options = run.options
-    interval = None if options.once else options.every
-    source = landing.Stream(run.spark, options.landing, options.output, interval, options.batch_bytes)
-    landing.run(STREAM_JOBS[options.job](run), source)
+    job, source = STREAM_JOBS[run.options.job](run), _source(run, run.options.landing)
+    if run.options.until:
+        landing.run(job, replace(source, interval=None))
+        source.advance_clock(run.options.until)
+    landing.run(job, source)
 
 
-def query(run: Run) -> None:
-    """Run a named query on a folder of tables, and show or write its result."""
-    result = catalogue()[run.options.query](run.spark, run.options.tables)
+def watch(run: Run) -> None:
+    """Classify the .html and .json files that crawlers save, every minute or once over what is there."""
+    first, *more = run.options.folders
+    job = partial(crawler_files.start_crawler_watch, selectors=run.selectors(), rules=run.rules(), more_roots=more)
+    landing.run(job, _source(run, first))
+
+
+def _deliver(run: Run, result: DataFrame) -> None:
     if run.options.output:
         log.info("Wrote %s.", Table(run.spark, run.options.output, run.options.format).add(result))
     else:
         _show(result)
 
 
+def query(run: Run) -> None:
+    """Run a named query on a folder of tables, and show or write its result."""
+    _deliver(run, catalogue()[run.options.query](run.spark, run.options.tables))
+
+
+def sql(run: Run) -> None:
+    """Run Spark SQL, with the library's functions, on a folder of tables."""
+    _deliver(run, run_statement(run.spark, run.options.tables, run.rules(), run.options.statement))
+
+
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 OPTIONS = {
     "site": {"choices": MARKETPLACES},
     "job": {"choices": list(STREAM_JOBS)},
     "query": {"choices": list(catalogue()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "statement": {"help": "SQL in which each input table is a view"},
     "--pages": {"help": "Parquet table of fetched pages"},
     "--html": {"help": "a saved .html file, or a folder of them"},
     "--files": {"help": "Parquet table of snapshot files"},
-    "--folders": {"nargs": "+", "metavar": "ROOT", "help": "folders with the platforms' folders of .json files inside"},
+    "--folders": {"nargs": "+", "metavar": "ROOT", "help": "folders with the platforms' folders of saved files inside"},
     "--listings": {"help": "Parquet table of listings"},
     "--labeled": {
         "help": "labelled listings: a Parquet table, a .json array, or what auto-label or merge-labels wrote"
@@ -246,6 +277,7 @@ OPTIONS = {
     "--every": {"default": "1 minute", "help": "time between batches (default: %(default)s)"},
     "--batch-bytes": {"type": int, "default": landing.BATCH_BYTES, "help": "most input per batch (default: 32 GiB)"},
     "--once": {"action": "store_true", "help": "process what has landed, then stop"},
+    "--until": {"type": _instant, "help": "ISO time, by default in UTC, up to which everything has landed"},
     "--format": {"choices": ["parquet", "json", "csv"], "default": "parquet"},
 }
 
@@ -270,8 +302,10 @@ COMMANDS = {
     areas: "--tree --output",
     salary_mean: "--vacancies|--exports [--collection]",
     salary_bands: "--vacancies|--exports --output [--collection]",
-    stream: "job --landing --output [--every] [--once] [--batch-bytes] [--model] [--settings]",
+    stream: "job --landing --output [--every] [--once] [--until] [--batch-bytes] [--model] [--settings]",
+    watch: "--folders --output [--every] [--once] [--batch-bytes] [--settings]",
     query: "query --tables [--output] [--format]",
+    sql: "statement --tables [--output] [--format] [--settings]",
 }
 
 
@@ -301,7 +335,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfwatch").setLevel(logging.INFO)
     try:
         options.action(Run(SparkSession.getActiveSession() or build_session(), options))
-    except TooFewExamples as refusal:
+    except (TooFewExamples, folders.UnreadableFile) as refusal:
         log.error("%s Nothing was saved.", refusal)
         return 1
     return 0

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.config.rules import FALLBACK_PLATFORM, MIDDLE, PriceRange, SegmentRules
+from shelfwatch.functions.arrays import let_sql
 from shelfwatch.functions.json_values import constant
 from shelfwatch.functions.numbers import percent
 from shelfwatch.functions.text import sql_text
@@ -39,8 +40,7 @@ def _in_range(rule: PriceRange, amount: str) -> str:
     return f"{amount} >= {rule.min_price}" + ("" if rule.max_price is None else f" AND {amount} < {rule.max_price}")
 
 
-def segment_by_price(rules: SegmentRules, amount: str = "amount") -> Column:
-    """The segment whose range on the row's ``platform`` holds the amount; null if none does."""
+def _by_price(rules: SegmentRules, amount: str) -> str:
     by_platform = groupby(sorted(rules.ranges, key=lambda rule: rule.platform), key=lambda rule: rule.platform)
     lookups = {
         platform: _first_that_holds([(_in_range(rule, amount), sql_text(rule.segment)) for rule in ranges])
@@ -48,7 +48,31 @@ def segment_by_price(rules: SegmentRules, amount: str = "amount") -> Column:
     }
     fallback = lookups.pop(FALLBACK_PLATFORM, "string(NULL)")
     own = [(f"platform = {sql_text(platform)}", lookup) for platform, lookup in lookups.items()]
-    return F.expr(_first_that_holds(own, fallback))
+    return _first_that_holds(own, fallback)
+
+
+def segment_by_price(rules: SegmentRules, amount: str = "amount") -> Column:
+    """The segment whose range on the row's ``platform`` holds the amount; null if none does."""
+    return F.expr(_by_price(rules, amount))
+
+
+def _title_to_go_by(amount: str) -> str:
+    return f"IF(coalesce({amount}, 0) = 0 AND name <> '', lower(name), NULL)"
+
+
+def _segment_found(rules: SegmentRules, amount: str) -> str:
+    keywords = [(f"contains(_title, {sql_text(rule.keyword)})", sql_text(rule.segment)) for rule in rules.keywords]
+    return f"IF(_title IS NULL, {_by_price(rules, f'coalesce({amount}, 0)')}, {_first_that_holds(keywords)})"
+
+
+_SEGMENT = f"coalesce(_found, {sql_text(MIDDLE)})"
+_CONFIDENCE = f"CASE WHEN _found IS NULL THEN {BY_DEFAULT}D WHEN _title IS NULL THEN {BY_PRICE}D ELSE {BY_KEYWORD}D END"
+
+
+def segment_sql(rules: SegmentRules) -> str:
+    """:func:`classify` as one SQL expression on ``platform``, ``name`` and ``amount``, which gives a struct."""
+    answer = f"struct({_SEGMENT} AS segment, {_CONFIDENCE} AS confidence)"
+    return let_sql("_title", _title_to_go_by("amount"), let_sql("_found", _segment_found(rules, "amount"), answer))
 
 
 def classify(rows: DataFrame, rules: SegmentRules, amount: str = "amount") -> DataFrame:
@@ -57,18 +81,10 @@ def classify(rows: DataFrame, rules: SegmentRules, amount: str = "amount") -> Da
     A named row whose amount is 0 or null goes by the first keyword in its title, with confidence 0.7.
     Any other goes by its platform's price ranges, with 0.9. If nothing fits it is the middle segment, with 0.5.
     """
-    known = f"coalesce({amount}, 0)"
-    keywords = [(f"contains(_title, {sql_text(rule.keyword)})", sql_text(rule.segment)) for rule in rules.keywords]
-    found = F.when(F.isnull("_title"), segment_by_price(rules, known)).otherwise(F.expr(_first_that_holds(keywords)))
     return (
-        rows.selectExpr("*", f"IF({known} = 0 AND name <> '', lower(name), NULL) AS _title")
-        .withColumn("_found", found)
-        .selectExpr(
-            "* EXCEPT (_title, _found)",
-            f"coalesce(_found, {sql_text(MIDDLE)}) AS predicted_segment",
-            f"CASE WHEN _found IS NULL THEN {BY_DEFAULT}D WHEN _title IS NULL THEN {BY_PRICE}D ELSE {BY_KEYWORD}D END"
-            " AS confidence",
-        )
+        rows.selectExpr("*", f"{_title_to_go_by(amount)} AS _title")
+        .selectExpr("*", f"{_segment_found(rules, amount)} AS _found")
+        .selectExpr("* EXCEPT (_title, _found)", f"{_SEGMENT} AS predicted_segment", f"{_CONFIDENCE} AS confidence")
     )
 
 

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.queries import files, listings, models, offers, pages, streams, vacancies
+from shelfwatch.queries import files, listings, models, offers, pages, statements, streams, vacancies
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -19,7 +19,7 @@ def catalogue() -> dict[str, Query]:
     """All queries by name."""
     return {
         name: function
-        for module in (pages, files, listings, offers, vacancies, models, streams)
+        for module in (pages, files, listings, offers, vacancies, models, streams, statements)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

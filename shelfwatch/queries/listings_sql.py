@@ -153,3 +153,13 @@ FROM (
             count(*) FILTER (discount <> ''), count(*) FILTER (quantit <> '')] AS figures
     FROM (SELECT *, {finite("rating")}::DECIMAL(18, 6) AS stars FROM listings WHERE platform = 'ozon'))
 """
+
+SEGMENT_REVIEWS_IN_SQL = rf"""
+SELECT platform, predicted_segment AS segment, count(*) AS n_listings, avg(confidence) AS mean_confidence,
+       count(DISTINCT {utc_day("snapshot_ts")}) AS n_days, count(reviews) AS n_reviewed, avg(reviews) AS mean_reviews
+FROM (
+    SELECT *, regexp_extract(rating_count, '([0-9]+(?:[ \x{{a0}}\x{{2009}}][0-9]{{3}})*)(?:[^0-9]|$)', 1) AS grouped,
+           coalesce(reviews_count, try_cast(regexp_replace(grouped, '[^0-9]', '', 'g') AS BIGINT)) AS reviews
+    FROM {CLASSIFIED_LISTINGS})
+GROUP BY platform, predicted_segment
+"""

@@ -10,6 +10,7 @@ import pytest
 
 from shelfwatch.cli import main
 from shelfwatch.plans.exports import read_shape, read_wide_table
+from shelfwatch.sources.folders import read_labeled_file
 
 DNS_CARD = """<div class="catalog-product"><img class="catalog-product__image" data-src="//cdn.example/1.jpg">
     <a class="catalog-product__name">Ноутбук</a><div class="catalog-product__rating"><b>4,5</b></div>
@@ -135,6 +136,14 @@ def test_snapshot_folders_are_classified_labelled_and_refused_for_training(spark
     assert not (tmp_path / "model").exists()
 
 
+def test_a_cut_labelled_file_is_named_and_not_taken_for_empty(spark, tmp_path, caplog):
+    whole = '[{"name": "ПК", "price": 2.0, "segment": "Люкс"}, {"name": 5, "price": "7", "platform": "ozon"}]'
+    examples = read_labeled_file(spark, str(put(tmp_path / "whole.json", whole)))
+    assert sorted(examples.drop("file_id").collect()) == [(0, "ПК", 2, None, "Люкс"), (1, None, None, "ozon", None)]
+    assert run("train", "--labeled", put(tmp_path / "cut.json", whole[:-9]), "--output", tmp_path / "model") == 1
+    assert "cut.json is unreadable" in caplog.text
+
+
 def test_a_model_trained_on_merged_labels_classifies_snapshot_files(spark, small_dir, tmp_path, caplog):
     files, labels, model = f"{small_dir}/listing_files.parquet", tmp_path / "labels", tmp_path / "model"
     run("merge-labels", "--files", files, "--stored", f"{small_dir}/labeled_listings.parquet", "--output", labels)
