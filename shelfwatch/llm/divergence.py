@@ -72,10 +72,6 @@ def _share(count: str, total: str) -> str:
     return f"1 + ({SCALE}BD * ({count} + 1)) div greatest({total} + n_terms, 1)"
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return sized_join(rows, groups, GROUP, row_id="term", entries="1 + octet_length(lang || source) div 64")
-
-
 def term_profiles(docs: DataFrame, min_documents: int = 3) -> Profiles:
     """Count the terms of all whole texts, and keep those that are in ``min_documents`` documents of their language.
 
@@ -111,7 +107,7 @@ def term_profiles(docs: DataFrame, min_documents: int = 3) -> Profiles:
             "sum(n_first) OVER (PARTITION BY lang) AS n_terms",
         )
     )
-    shares = _with_group(counts.where("term IS NOT NULL"), groups).selectExpr(
+    shares = sized_join(counts.where("term IS NOT NULL"), groups, GROUP, row_id="term").selectExpr(
         *GROUP, "term", f"{_share('count', 'total')} AS share", f"{_share('lang_count', 'lang_total')} AS lang_share"
     )
     return Profiles(groups.selectExpr(*GROUP, "n_terms", f"{_share('0', 'total')} AS absent_share"), shares)
@@ -138,7 +134,7 @@ def _cell_slices(profiles: Profiles, cube: Cube) -> DataFrame:
     """Every share in each cell that needs it. Each cell also gets a row without a term for each of its groups."""
     placed = materialize(_placed(profiles.groups, cube))
     axes = placed.select(*GROUP, "group_no", "n_group_blocks", "n_term_blocks")
-    present = _with_group(profiles.shares, axes).selectExpr(
+    present = sized_join(profiles.shares, axes, GROUP, row_id="term").selectExpr(
         "lang", "group_no", "n_group_blocks", "term", "share", "int(pmod(xxhash64(term), n_term_blocks)) AS term_block"
     )
     members = placed.selectExpr(
@@ -196,7 +192,7 @@ def source_divergences(profiles: Profiles, cube: Cube = Cube()) -> DataFrame:
 
 
 def telling_terms(profiles: Profiles, count: int = 200) -> DataFrame:
-    """The ``count`` terms that each group overuses most against its language, ranked like :func:`source_divergences`."""
+    """The ``count`` terms that each group overuses most against its language, valued and ranked in the same way."""
     overused = profiles.shares.where("share > lang_share").selectExpr(
         *GROUP, "term AS item", "(share - lang_share) * (share - lang_share) div lang_share AS value"
     )
@@ -210,5 +206,5 @@ def audit_sources(docs: DataFrame, min_documents: int = 3, n_terms: int = 200, c
     """
     profiles = term_profiles(docs, min_documents)
     parts = {"pair": source_divergences(profiles, cube), "term": telling_terms(profiles, n_terms)}
-    pairs, terms = (rows.selectExpr(*GROUP, f"'{part}' AS part", "item", "value", "rank") for part, rows in parts.items())
-    return pairs.union(terms)
+    pairs, terms = (rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+    return pairs.unionByName(terms).select(*GROUP, "part", "item", "value", "rank")

@@ -118,7 +118,7 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Line up two tokenizers on every document, and weigh its links by how many documents share them."""
-    paths = (recipe.tokenizer_path(tokenizer_dir, name) for name in (recipe.BYTE_LEVEL_FILE, recipe.SENTENCE_PIECE_FILE))
+    paths = (recipe.tokenizer_path(tokenizer_dir, name) for name in recipe.ALIGNED_TOKENIZERS)
     aligned = align_tokenizers(read_corpus(spark, data_dir), *paths, store_as=lambda groups: F.sha2(groups, 256))
     return aligned.documents.selectExpr("* EXCEPT (groups)", "IF(n_groups > 0, groups, '') AS groups_sha256")
 

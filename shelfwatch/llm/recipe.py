@@ -9,7 +9,7 @@ from shelfwatch.llm.url_filter import Rule
 N_SHARDS = 16
 SEQUENCE_TOKENS = 2_048
 TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 1
-BYTE_LEVEL_FILE, SENTENCE_PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 VECTOR_SCALE, QUERY_STRIDE, N_NEIGHBOURS = 1_024, 100, 10
 HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
 

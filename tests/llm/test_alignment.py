@@ -1,9 +1,9 @@
 """Cross-tokenizer alignment against whole texts that are encoded and counted in plain Python."""
 
-import hashlib
 import random
 from collections import Counter
 from functools import cache
+from hashlib import sha256
 from itertools import accumulate
 
 import pytest
@@ -23,7 +23,7 @@ TRICKY = [
 
 
 def paths() -> list[str]:
-    return [str(recipe.tokenizer_path(name=name)) for name in (recipe.BYTE_LEVEL_FILE, recipe.SENTENCE_PIECE_FILE)]
+    return [str(recipe.tokenizer_path(name=name)) for name in recipe.ALIGNED_TOKENIZERS]
 
 
 @cache
@@ -92,7 +92,8 @@ def test_odd_and_tricky_texts_match_brute_force_however_they_are_spilled(spark,
     texts = ["".join(chance.choices(TRICKY, k=chance.randrange(1, 14))) for _ in range(1_500)]
     texts += [" ", "a ", "one ▁ mark spoils all", *[prose("copied", 30)] * 700]
     rows = [*odd_documents(), *(document(n, text) for n, text in enumerate(texts))]
-    result, (documents, pairs) = align_tokenizers(with_clashing_columns(as_frame(spark, rows)), *paths()), brute_force(rows)
+    result = align_tokenizers(with_clashing_columns(as_frame(spark, rows)), *paths())
+    documents, pairs = brute_force(rows)
     assert_same_rows(result.documents, documents)
     assert_same_rows(result.pairs, pairs)
 
@@ -116,4 +117,4 @@ def test_query_matches_brute_force(spark, small_dir):
     documents, _ = brute_force(read_rows(small_dir, "documents"))
     result = queries.token_alignment(spark, small_dir)
     assert result.columns == "doc_id n_a n_b n_groups n_links n_best count_sum groups_sha256".split()
-    assert_same_rows(result, [(*row, groups and hashlib.sha256(groups.encode()).hexdigest()) for *row, groups in documents])
+    assert_same_rows(result, [(*row, groups and sha256(groups.encode()).hexdigest()) for *row, groups in documents])

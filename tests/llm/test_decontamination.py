@@ -71,7 +71,8 @@ def test_case_and_punctuation_hide_nothing_and_clean_rows_stay_whole(spark, writ
 def test_query_matches_its_sql_on_odd_rows_and_odd_items(spark, tmp_path):
     items = [(1, None), (2, " ?! "), (None, "one"), (10, "TWO words"), (9, "two, words"), (9, "two, words")]
     items += [(3, "x " * 11), (4, "İİİ ẞ σας"), (5, "İİİ ẞ ΣΑΣ"), (6, prose("twice", 40)), (6, prose("no id", 12))]
-    pq.write_table(pa.table(list(map(list, zip(*items, strict=True))), ["item_id", "text"]), tmp_path / "benchmark.parquet")
+    benchmark = pa.Table.from_pylist([{"item_id": item_id, "text": text} for item_id, text in items])
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
     tables = write_documents(tmp_path, odd_documents())
     expected = run_sql(tables, "documents benchmark", queries_sql.BENCHMARK_CONTAMINATION)
     assert sum(expected["contaminated"].to_pylist()) == 7
