@@ -2,15 +2,18 @@
 
 A count is quantised to a level on a logarithmic scale, and its key is inserted once for every level up to that
 one. Reading probes level after level until one is absent, so a count is never underestimated by more than
-its quantisation. All bits of one probe lie in a single 64-bit word.
+its quantisation. A filter is as small as its rate of false positives allows.
 """
 
+import math
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
-BITS_PER_ENTRY, BITS_PER_PROBE = 16, 6
+FALSE_POSITIVE_RATE = 1 / 128
+BITS_PER_PROBE = round(-math.log2(FALSE_POSITIVE_RATE))
+BITS_PER_ENTRY = BITS_PER_PROBE / math.log(2)
 
 # The least count of each level, every one half as much again as the last, and the count that a level stands for.
 LEVEL_FLOORS = np.array(list(accumulate(range(100), lambda floor, _: (3 * floor + 1) // 2, initial=1)))
@@ -27,16 +30,16 @@ def scramble(keys: np.ndarray) -> np.ndarray:
 
 def scaled(keys: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
     """Map keys to numbers below ``sizes`` by their leading bits, which keeps their order."""
-    return ((keys >> 32) * np.asarray(sizes, np.uint64) >> 32).astype(np.int64)
+    return ((keys >> 32) * np.asarray(sizes, np.uint64) >> 32).view(np.int64)
 
 
-def _probe(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the bits in it that say that the keys reach a level."""
-    mixed = scramble(keys ^ (level * 0x9E3779B97F4A7C15 % 2**64))
-    bits = np.zeros(len(keys), np.uint64)
-    for number in range(BITS_PER_PROBE):
-        bits |= np.uint64(1) << (mixed >> 6 * number & 63)
-    return scaled(mixed, n_words), bits
+# The step of SplitMix64, and from its first numbers an odd multiplier for each bit of a probe.
+_STEP = 0x9E3779B97F4A7C15
+_HASHES = scramble(np.arange(1, BITS_PER_PROBE + 1, dtype=np.uint64) * _STEP) | 1
+
+
+def _entries(keys: np.ndarray, level: int) -> np.ndarray:
+    return scramble(keys ^ (level * _STEP % 2**64))
 
 
 def quantise(counts: np.ndarray | int) -> np.ndarray:
@@ -45,12 +48,14 @@ def quantise(counts: np.ndarray | int) -> np.ndarray:
 
 
 def build_words(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The words of a filter that holds these levels, sized for them."""
-    words = np.zeros(levels.sum() * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    """The 64-bit words of a filter that holds these levels, sized for them."""
+    bits = np.zeros(64 * (int(levels.sum() * BITS_PER_ENTRY) // 64 + 1), bool)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(words, *_probe(keys, level, len(words)))
-    return words
+        entries = _entries(keys, level)
+        for multiplier in _HASHES:
+            bits[scaled(entries * multiplier, len(bits))] = True
+    return np.packbits(bits, bitorder="little").view(np.uint64)
 
 
 class LogFrequencyFilter(NamedTuple):
@@ -65,15 +70,23 @@ class LogFrequencyFilter(NamedTuple):
     n_before: int = 0
     n_after: int = 0
 
+    @property
+    def n_ranges(self) -> int:
+        return self.n_before + len(self.sizes) + self.n_after
+
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Each key's level, 0 if it is absent. False positives can raise a level, but nothing lowers one."""
-        found, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+        found, rising, octets = np.zeros(len(keys), np.uint8), np.arange(len(keys)), self.words.view(np.uint8)
+        own = scaled(keys, self.n_ranges) - self.n_before
+        first_octets, n_bits = 8 * self.starts[own], 64 * self.sizes[own]
         for level in range(1, TOP_LEVEL + 1):
             if not len(rising):
                 break
-            part = scaled(keys, self.n_before + len(self.sizes) + self.n_after) - self.n_before
-            word, bits = _probe(keys, level, self.sizes[part])
-            present = self.words[self.starts[part] + word] & bits == bits
-            keys, rising = keys[present], rising[present]
+            entries, all_set = _entries(keys, level), np.ones(len(keys), np.uint8)
+            for multiplier in _HASHES:
+                bits = scaled(entries * multiplier, n_bits)
+                all_set &= octets[first_octets + (bits >> 3)] >> (bits.astype(np.uint8) & 7)
+            present = np.flatnonzero(all_set)
+            keys, rising, first_octets, n_bits = (values[present] for values in (keys, rising, first_octets, n_bits))
             found[rising] = level
         return found

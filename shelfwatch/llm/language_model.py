@@ -1,10 +1,10 @@
 """Language-model scoring with n-gram counts that are held in a log-frequency Bloom filter.
 
 Tasks count their own n-grams by hash, and :mod:`shelfwatch.llm.key_counts` adds them up. Each range of hashes
-becomes a *shard*: a filter, and the exact counts of its words.
+becomes a *shard*: a filter of its longer n-grams, and the exact counts of its words.
 
-The shards are measured, and broadcast as one filter if they fit ``max_broadcast_bytes``. A larger
-model stays distributed and the probes travel to it instead, which gives the same scores.
+The shards are measured, and broadcast if a worker has room for both the filter and the words. A larger model stays
+distributed and the probes travel to it instead, which gives the same scores.
 """
 
 import math
@@ -23,7 +23,7 @@ from shelfwatch.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, build_words,
 from shelfwatch.llm.compression import pack, unpack
 from shelfwatch.llm.documents import with_id
 from shelfwatch.llm.key_counts import PACKET_SCHEMA, add_up, deliver, first_packets
-from shelfwatch.llm.model_shards import PROBE_SCHEMA, Answers, Counts, Exchange
+from shelfwatch.llm.model_shards import PROBE_SCHEMA, Answers, Exchange, Parts, broadcast_parts
 from shelfwatch.llm.ngrams import START, Tokens, is_single
 from shelfwatch.sources.workspace import materialize_counted, materialize_measured
 
@@ -32,11 +32,13 @@ TEXT_BYTES_PER_SHARD, TEXT_BYTES_PER_BLOCK = 4 * 2**20, 8 * 2**20
 TEXT_BYTES_PER_SCORE = 2**20
 BLOCKS_PER_TASK = 8
 MIN_SHARDS, SHARDS_PER_TASK = 32, 4
-MAX_BROADCAST_BYTES = 192 * 2**20
+# What each Python worker may hold: a filter of this size, and this many words at about twelve bytes each.
+MAX_BROADCAST_BYTES, MAX_BROADCAST_WORDS = 192 * 2**20, 8_000_000
 # Keys of several words keep this many bits more than it takes to number the corpus' bytes. They then collide far
 # less often than the filter errs, and travel in less than half the space.
 SPARE_KEY_BITS = 10
 
+_SHARD_SCHEMA = "shard bigint, filter binary, words binary, word_counts binary, n_tokens bigint, n_distinct bigint"
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -71,13 +73,17 @@ class Totals(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """A table of shards on shared storage, how many there are, their size, and the totals of the training texts."""
+    """A table of shards on shared storage, how many there are, the filter's size, and the totals of the texts."""
 
     shards: DataFrame
     n_shards: int
-    n_bytes: int
+    filter_bytes: int
     totals: Totals
 
+    @property
+    def n_bytes(self) -> int:
+        return self.filter_bytes + 16 * self.totals.n_distinct
+
 
 def _count(order: int, key_bits: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches, TEXT_BYTES_PER_BLOCK):
@@ -105,14 +111,14 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
     def build(shard: tuple[pa.Scalar, ...], packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = add_up(packets)
         single = is_single(keys)
-        stored, is_token = single | (counts >= smoothing.min_count), single & (keys != START)
-        levels = quantise(counts[stored]) - smoothing.implied_levels * ~single[stored]
+        stored, is_token = ~single & (counts >= smoothing.min_count), single & (keys != START)
         row = {
             "shard": shard[0].as_py(),
-            "filter": build_words(keys[stored], levels).tobytes(),
-            "words": keys[is_token].tobytes(),
-            "word_counts": counts[is_token].tobytes(),
+            "filter": build_words(keys[stored], quantise(counts[stored]) - smoothing.implied_levels).tobytes(),
+            "words": keys[single].tobytes(),
+            "word_counts": counts[single].tobytes(),
             "n_tokens": counts[is_token].sum(),
+            "n_distinct": is_token.sum(),
         }
         yield pa.RecordBatch.from_pylist([row])
 
@@ -121,16 +127,16 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
     n_tasks = max(n_shards // SHARDS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
     by_shard = packets.repartitionById(min(n_tasks, n_shards), "shard").groupBy("shard")
     shards, measured = materialize_measured(
-        by_shard.applyInArrow(build, "shard bigint, filter binary, words binary, word_counts binary, n_tokens bigint"),
-        n_bytes="coalesce(sum(length(filter) + 2 * length(words)), 0)",
+        by_shard.applyInArrow(build, _SHARD_SCHEMA),
+        n_bytes="coalesce(sum(length(filter)), 0)",
         n_tokens="coalesce(sum(n_tokens), 0)",
-        n_distinct="coalesce(sum(length(words) div 8), 0)",
+        n_distinct="coalesce(sum(n_distinct), 0)",
     )
     totals = Totals(smoothing, key_bits, measured["n_tokens"], measured["n_distinct"])
     return LanguageModel(shards, n_shards, measured["n_bytes"], totals)
 
 
-def _probabilities(tokens: Tokens, word_levels: np.ndarray, totals: Totals, counts: Counts | Answers) -> np.ndarray:
+def _probabilities(tokens: Tokens, word_levels: np.ndarray, totals: Totals, counts: Parts | Answers) -> np.ndarray:
     """The smoothed probability of each token, given those before it."""
     level, weight = word_levels[tokens.codes], totals.smoothing.weight
     probability = (LEVEL_COUNTS[level] + 1) / totals.n_outcomes
@@ -147,8 +153,10 @@ def _probabilities(tokens: Tokens, word_levels: np.ndarray, totals: Totals, coun
     return np.minimum(probability, 1)
 
 
-def _score(doc_ids: pa.Array, tokens: Tokens, totals: Totals, counts: Counts | Answers) -> Iterator[pa.RecordBatch]:
-    word_counts, word_levels = counts.exact(tokens.keys), counts.levels(tokens.keys)
+def _score(doc_ids: pa.Array, tokens: Tokens, totals: Totals, counts: Parts | Answers) -> Iterator[pa.RecordBatch]:
+    words, back = np.unique(tokens.keys, return_inverse=True)
+    word_counts = counts.exact(words)[back].astype(np.int64)
+    word_levels = quantise(word_counts).astype(np.uint8)
     known, base = np.sign(word_counts).astype(np.int64), np.log10((word_counts + 1.0) / totals.n_outcomes)
     for texts, step in tokens.steps():
         per_token = {
@@ -160,8 +168,10 @@ def _score(doc_ids: pa.Array, tokens: Tokens, totals: Totals, counts: Counts | A
         yield pa.record_batch({"doc_id": doc_ids[texts], "n_tokens": step.counts - 1, **sums})
 
 
-def _score_in_place(arrays: Broadcast, totals: Totals, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = Counts(LogFrequencyFilter(*arrays.value[0]), *arrays.value[1:])
+def _score_in_place(
+    parts: list[Broadcast], totals: Totals, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    counts = Parts([part.value for part in parts])
     for batch in text_slices(batches, TEXT_BYTES_PER_SCORE):
         yield from _score(batch["doc_id"], Tokens.of(batch["text"]), totals, counts)
 
@@ -212,12 +222,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int
 
     Both scores are log10 probabilities of the whole text, however long. ``base_score`` is that of single tokens,
     from exact counts plus one, and ``score`` that of the smoothed n-grams in the filter. A null or empty text is
-    just its end. A model of no texts gives every text 0. Repeated rows and null ids each get their row, and other
-    columns are ignored.
+    just its end. A model of no texts gives every text 0. Repeated rows and null ids each get their row, other
+    columns are ignored, and an empty table gives no rows.
     """
     docs, schema = docs.select("doc_id", "text"), with_id(docs, _SCORES)
-    if model.n_bytes > max_broadcast_bytes:
+    if model.filter_bytes > max_broadcast_bytes or model.totals.n_distinct > MAX_BROADCAST_WORDS:
         return _score_by_exchange(docs, model, schema)
-    counts = Counts.gather(model.shards.toLocalIterator(), range(model.n_shards), model.n_shards)
-    arrays = docs.sparkSession.sparkContext.broadcast((tuple(counts.filter), counts.words, counts.word_counts))
-    return docs.mapInArrow(partial(_score_in_place, arrays, model.totals), schema)
+    parts = broadcast_parts(model.shards, model.n_shards, model.n_bytes)
+    return docs.mapInArrow(partial(_score_in_place, parts, model.totals), schema)

@@ -1,19 +1,20 @@
-"""Reading the shards of a language model: gathered into one filter, or probed where they lie.
+"""Reading the shards of a language model: broadcast in parts, or probed where they lie.
 
 A shard holds the filter of one range of n-gram keys, and the exact counts of the words in that range.
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import look_up, run_starts, text_slices
+from shelfwatch.llm.batches import broadcast, look_up, run_starts, text_slices
 from shelfwatch.llm.bloom import LogFrequencyFilter, scaled
 from shelfwatch.llm.compression import pack, pack_keys, unpack_all, unpack_keys
 from shelfwatch.llm.ngrams import is_single
@@ -54,6 +55,32 @@ class Counts(NamedTuple):
         return self.filter.levels(keys)
 
 
+class Parts(NamedTuple):
+    """The lookups of :class:`Counts` over all parts of a model, which are in the order of their shards."""
+
+    parts: Sequence[Counts]
+
+    def _ask(self, lookup: Callable[[Counts, np.ndarray], np.ndarray], ascending: np.ndarray) -> np.ndarray:
+        shards = scaled(ascending, self.parts[0].filter.n_ranges)
+        asked = np.split(ascending, np.searchsorted(shards, [part.filter.n_before for part in self.parts[1:]]))
+        return np.concatenate([lookup(part, keys) for part, keys in zip(self.parts, asked, strict=True)])
+
+    def exact(self, ascending: np.ndarray) -> np.ndarray:
+        return self._ask(Counts.exact, ascending)
+
+    def levels(self, ascending: np.ndarray) -> np.ndarray:
+        return self._ask(Counts.levels, ascending)
+
+
+def broadcast_parts(shards: DataFrame, n_shards: int, n_bytes: int) -> list[Broadcast]:
+    """The :class:`Counts` of runs of shards, which pass through the driver one at a time."""
+    n_parts, parts = min(n_bytes // PART_BYTES + 1, n_shards), []
+    for first, end in pairwise(n_shards * number // n_parts for number in range(n_parts + 1)):
+        rows = shards.where(f"shard >= {first} AND shard < {end}").collect()
+        parts.append(broadcast(shards.sparkSession, Counts.gather(rows, range(first, end), n_shards)))
+    return parts
+
+
 class Answers:
     """The lookups of :class:`Counts` for the ascending keys of one block, from the answers to their probes."""
 

@@ -118,6 +118,13 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, training, m
     assert_same_rows(score_texts(docs, model, max_broadcast_bytes=0), score_texts(docs, model))
 
 
+def test_a_model_that_is_broadcast_in_several_parts_gives_the_same_scores(spark, training, model, monkeypatch):
+    docs = as_frame(spark, [*training, document(500, "quite unknown words")])
+    in_one_part = score_texts(docs, model)
+    monkeypatch.setattr("shelfwatch.llm.model_shards.PART_BYTES", model.n_bytes // 5)
+    assert_same_rows(score_texts(docs, model), in_one_part)
+
+
 def test_many_equal_rows_are_scored_in_small_blocks_by_several_copies_of_the_model(spark, model, monkeypatch):
     docs = as_frame(spark, [*(document(n, phrased(n)) for n in range(40)), *[document(None, phrased(7))] * 200])
     expected = dicts(score_texts(docs, model))
