@@ -2,170 +2,108 @@
 
 Spark adds up the tokens of every combination of the three. Iterative proportional fitting then rakes a
 sampling probability for each combination until all margins agree with their targets. Documents are drawn
-by a hash, in place, so a repeated task draws the same ones and no text is shuffled.
+by a hash, so a repeated task draws the same ones.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.arrays import let
-from shelfwatch.llm.documents import boxed, words
+from shelfwatch.functions.json_values import constant
+from shelfwatch.functions.text import or_empty
+from shelfwatch.llm.documents import WORD, boxed
+from shelfwatch.llm.raking import fit_probabilities
+from shelfwatch.llm.topics import fit_topics, text_vector, topic_of
+from shelfwatch.operators.skew import sized_join
 from shelfwatch.sources.workspace import materialize
 
-# The fitted table is collected and broadcast. Its size follows from the targets, not from the corpus.
-MAX_CELLS = 1_000_000
-MAX_SWEEPS, TOLERANCE = 500, 1e-6
 VOCABULARY_TOPIC = "vocabulary_topic"
-N_TOPICS, TOPIC_WORD_BYTES = 8, 8
 
 
 @dataclass(frozen=True)
 class Shares:
-    """Wanted token shares by value. Values that aren't named share what is left of 1, as they occur."""
+    """Wanted token shares by value. Null and the values that aren't named share what is left of 1, as they occur."""
 
     wanted: Mapping[str, float]
+    power = 0.0
 
-    def name_values(self, totals: DataFrame) -> list[str]:
-        return list(self.wanted)
-
-    def weigh(self, tokens: np.ndarray) -> np.ndarray:
-        return np.array([*self.wanted.values(), max(1 - math.fsum(self.wanted.values()), 0)])
+    def weigh(self, value: Column) -> tuple[Column, Column]:
+        """The value whose goal a row counts towards, and that goal's weight."""
+        share = F.try_element_at(constant(dict(self.wanted), "map<string, double>"), value)
+        return F.when(share.isNotNull(), value), F.coalesce(share, F.lit(max(1 - math.fsum(self.wanted.values()), 0.0)))
 
 
 @dataclass(frozen=True)
 class Tempered:
     """Shares that follow each value's tokens to a power: 1 keeps the corpus' own mix, and 0 evens it out.
 
-    The ``heaviest`` values get a target each, and any lighter ones get one together.
+    Every value gets a share of its own, null too, however many there are.
     """
 
     power: float
-    heaviest: int = 1_000
-
-    def name_values(self, totals: DataFrame) -> list[str]:
-        return [row.value for row in totals.dropna().orderBy(F.desc("tokens"), "value").limit(self.heaviest).collect()]
 
-    def weigh(self, tokens: np.ndarray) -> np.ndarray:
-        return tokens**self.power
+    def weigh(self, value: Column) -> tuple[Column, Column]:
+        return value, F.lit(1.0)
 
 
 Target = Shares | Tempered
 
 
-def vocabulary_topic(found: Column) -> Column:
-    """A topic for corpora that have no such label, chosen by the MinHash of a document's long words.
-
-    The more vocabulary two documents share, the likelier they share a topic. Without long words it is null.
-    """
-    hashes = F.transform(found, lambda word: F.when(F.octet_length(word) >= TOPIC_WORD_BYTES, F.xxhash64(word)))
-    return F.pmod(F.array_min(hashes), F.lit(N_TOPICS)).cast("string")
+def _describe(docs: DataFrame, targets: Mapping[str, Target], seed: int) -> DataFrame:
+    """The boxed documents with their ``tokens``, their ``lot``, and the ``vector`` that a derived topic needs."""
+    return boxed(
+        docs,
+        (F.regexp_count(or_empty("text"), F.lit(WORD)) + 1).cast("bigint").alias("tokens"),
+        (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / 2**53).alias("lot"),
+        *([text_vector("text").alias("vector")] if VOCABULARY_TOPIC in targets else []),
+    )
 
 
-def attainable(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Share a budget out by weight. Values that have too little give all, and the others make up for them."""
-    exhausted = np.zeros(len(weights), bool)
-    while (open_weight := weights[~exhausted].sum()) > 0:
-        wanted = np.where(exhausted, available, weights * (budget - available[exhausted].sum()) / open_weight)
-        if not (wanted > available).any():
-            return wanted
-        exhausted |= wanted > available
-    return np.where(exhausted, available, 0.0)
+def _draw(docs: DataFrame, targets: Mapping[str, Target], keep_share: float, seed: int, whole: bool) -> DataFrame:
+    """Texts are read once into a narrow table, and once more only if the documents are wanted ``whole``."""
+    if not targets or not 0 < keep_share <= 1:
+        raise ValueError("Mixing needs at least one target, and a keep_share above 0 and at most 1.")
+    described, doc = _describe(docs, targets, seed), F.col("doc")
+    needed = (doc[name].alias(name) for name in docs.columns if name in ("doc_id", "lang", *targets))
+    stored, labels = materialize(described.withColumn("doc", F.struct(*needed))), {name: doc[name] for name in targets}
+    if VOCABULARY_TOPIC in targets:
+        lang = doc["lang"] if "lang" in docs.columns else F.lit("")
+        centres = docs.sparkSession.sparkContext.broadcast(fit_topics(stored, lang, "vector"))
+        labels[VOCABULARY_TOPIC] = topic_of(centres, lang, "vector")
 
+    margins = {}
+    for margin, target in enumerate(targets.values()):
+        value, weight = target.weigh(F.col("values")[margin])
+        margins |= {f"value_{margin}": F.xxhash64(value), f"weight_{margin}": weight}
 
-def rake(tokens: np.ndarray, margins: Sequence[np.ndarray], goals: Sequence[np.ndarray]) -> np.ndarray:
-    """A probability per cell such that, for each margin, the expected tokens of each value meet its goal.
+    def in_cells(rows: DataFrame) -> DataFrame:
+        labelled = rows.withColumn("values", F.array(*(label.cast("string") for label in labels.values())))
+        return labelled.withColumns(margins).withColumn("cell", F.xxhash64(*margins))
 
-    ``margins`` give each cell's value as a position in the goals. A probability is the product of one factor
-    per margin, but at most 1. Goals that contradict each other end in a compromise that favours the last.
-    """
-    log_rate = np.zeros(len(tokens))
-    for _ in range(MAX_SWEEPS):
-        worst = 0.0
-        for values, goal in zip(margins, goals, strict=True):
-            drawn = np.bincount(values, tokens * np.exp(np.minimum(log_rate, 0)), len(goal))
-            factor = np.divide(goal, drawn, out=np.ones(len(goal)), where=drawn > 0)
-            log_rate += np.log(factor, out=np.full(len(goal), -np.inf), where=factor > 0)[values]
-            worst = max(worst, np.abs(factor - 1).max())
-        if worst < TOLERANCE:
-            break
-    return np.exp(np.minimum(log_rate, 0))
-
-
-def _describe(docs: DataFrame, margins: Sequence[str]) -> DataFrame:
-    """The boxed documents with their ``tokens``, and their ``values`` of the margins as text."""
-
-    def measure(found: Column) -> Column:
-        labels = (vocabulary_topic(found) if name == VOCABULARY_TOPIC else F.col("doc")[name] for name in margins)
-        values = F.array(*(label.cast("string") for label in labels))
-        return F.array(F.struct((F.size(found) + 1).alias("tokens"), values.alias("values")))
-
-    return boxed(docs).select("doc", F.inline(let(words("doc.text"), measure)))
-
-
-def _cell(named: Sequence[Sequence[str]]) -> Column:
-    """The number of a row's combination of values. Null and unnamed values come last in their margin."""
-    cell = F.lit(0)
-    for margin, names in enumerate(named):
-        position = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("values")[margin])
-        cell = cell * (len(names) + 1) + F.when(position > 0, position - 1).otherwise(len(names))
-    return cell
-
-
-def _calibrate(
-    totals: DataFrame, targets: Sequence[Target], named: Sequence[Sequence[str]], keep_share: float
-) -> DataFrame:
-    shape = [len(names) + 1 for names in named]
-    if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"The targets name more than {MAX_CELLS} combinations of values.")
-    table = totals.groupBy(_cell(named).alias("cell")).agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
-    tokens, margins = table["tokens"].to_numpy().astype(float), np.unravel_index(table["cell"].to_numpy(), shape)
-    # A cell that one margin excludes has nothing to offer to the others.
-    usable = tokens.copy()
-    for target, values, size in zip(targets, margins, shape, strict=True):
-        usable *= target.weigh(np.ones(size))[values] > 0
-    available = [np.bincount(values, usable, size) for values, size in zip(margins, shape, strict=True)]
-    budget = min(keep_share * tokens.sum(), usable.sum())
-    goals = [attainable(target.weigh(held), held, budget) for target, held in zip(targets, available, strict=True)]
-    rates = pa.table({"cell": table["cell"], "probability": rake(tokens, margins[::-1], goals[::-1])})
-    return totals.sparkSession.createDataFrame(rates)
-
-
-def _draw(docs: DataFrame, targets: Mapping[str, Target], keep_share: float, seed: int) -> DataFrame:
-    if not targets or not 0 < keep_share <= 1:
-        raise ValueError("Mixing needs at least one target, and a keep_share above 0 and at most 1.")
-    described = _describe(docs, list(targets))
-    totals = materialize(described.groupBy("values").agg(F.sum("tokens").alias("tokens")))
-    named = [
-        target.name_values(totals.groupBy(F.col("values")[margin].alias("value")).agg(F.sum("tokens").alias("tokens")))
-        for margin, target in enumerate(targets.values())
-    ]
-    rates = _calibrate(totals, list(targets.values()), named, keep_share)
-    lot = F.shiftrightunsigned(F.xxhash64("doc.doc_id", "doc.text", F.lit(seed)), 11) / 2**53
-    rated = described.withColumn("cell", _cell(named)).join(F.broadcast(rates), "cell")
-    return rated.withColumn("sampled", lot < F.col("probability"))
+    cells = in_cells(stored).groupBy("cell", *margins).agg(F.sum("tokens").alias("tokens"))
+    rates = fit_probabilities(cells, [target.power for target in targets.values()], keep_share)
+    rated = sized_join(in_cells(described if whole else stored), rates, ["cell"], row_id="lot")
+    return rated.withColumn("sampled", F.expr("lot < probability"))
 
 
 def mixing_plan(docs: DataFrame, targets: Mapping[str, Target], keep_share: float, seed: int = 42) -> DataFrame:
     """One row per document: ``doc_id``, its value of each margin, ``n_tokens``, ``probability`` and ``sampled``.
 
-    ``targets`` maps columns to their wanted shares of a sample with ``keep_share`` of all tokens. A corpus
-    without a column of topics can name ``VOCABULARY_TOPIC`` instead. No document is drawn twice, so a value with
-    too few tokens is taken whole. Where targets contradict each other, the first is favoured.
+    ``targets`` maps columns to their wanted shares of a sample with ``keep_share`` of all tokens. A corpus without a
+    column of topics can name ``VOCABULARY_TOPIC``, for those that :mod:`shelfwatch.llm.topics` finds. No document is
+    drawn twice, so a value with too few tokens is taken whole. Where targets contradict, the first is favoured.
 
-    Tokens are a text's words plus one, so one for null, and texts of any length count whole. Null values
-    belong to the unnamed rest of their margin. Rows equal in id and text draw the same lot; null ids are
-    allowed, other columns are ignored, and an empty table gives no rows.
+    Tokens are a text's words plus one, so one for null, and texts of any length count whole. Each kind of target says
+    where null values belong. Rows equal in id and text draw the same lot; null ids are allowed, other columns are
+    ignored, and an empty table gives no rows.
     """
-    return _draw(docs, targets, keep_share, seed).select(
+    return _draw(docs, targets, keep_share, seed, whole=False).select(
         "doc.doc_id",
         *(F.col("values")[margin].alias(name) for margin, name in enumerate(targets)),
-        F.col("tokens").cast("bigint").alias("n_tokens"),
+        F.col("tokens").alias("n_tokens"),
         "probability",
         "sampled",
     )
@@ -173,4 +111,4 @@ def mixing_plan(docs: DataFrame, targets: Mapping[str, Target], keep_share: floa
 
 def mix_documents(docs: DataFrame, targets: Mapping[str, Target], keep_share: float, seed: int = 42) -> DataFrame:
     """The documents that :func:`mixing_plan` samples, with all their columns unchanged."""
-    return _draw(docs, targets, keep_share, seed).where("sampled").select("doc.*")
+    return _draw(docs, targets, keep_share, seed, whole=True).where("sampled").select("doc.*")

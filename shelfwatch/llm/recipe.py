@@ -20,7 +20,7 @@ TOXICITY_CHAIN = {"junk": "1 - quality", "toxic": "toxic"}
 MIX_TARGETS = {
     "source": Tempered(0.5),
     "lang": Shares({"en": 0.50, "de": 0.17, "fr": 0.17, "es": 0.11}),
-    VOCABULARY_TOPIC: Tempered(0.7, heaviest=100),
+    VOCABULARY_TOPIC: Tempered(0.7),
 }
 MIX_KEEP_SHARE = 0.6
 
