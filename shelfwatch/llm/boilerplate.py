@@ -3,11 +3,14 @@
 Each task sketches the sites of its lines with HyperLogLog, and the sketches merge in the aggregation, so a
 line that stands on every page costs one small row per task. Only lines whose estimate is too near the
 threshold to be trusted have their sites counted exactly.
+
+A syndicated article is spread over many sites too. It differs from boilerplate in that it stands nearly alone, and not
+beside a text of the page's own. Such a *body* is kept in one of the texts that carry it.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.arrays import let
@@ -19,7 +22,10 @@ SKETCH_BITS = 10
 # An estimate decides only if it lies this many standard errors, and one site, away from the threshold.
 STANDARD_ERRORS = 6
 
-_DOCUMENT = [*ROW_KEY, "text_hash", "n_lines"]
+# A document has a text of its own if this many of its words, and this percentage, are on lines that aren't widespread.
+MIN_OWN_WORDS, MIN_OWN_PERCENT = 10, 20
+
+_IN_DOCUMENT = f"OVER (PARTITION BY {', '.join(ROW_KEY)}, site_hash)"
 
 
 def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -39,59 +45,71 @@ def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int = SK
 
 
 def _sightings(docs: DataFrame, site: str) -> DataFrame:
-    """One row per line with a word. ``text_hash`` and ``n_lines`` stand for all such lines of its document."""
-    keyed = docs.select(*row_key("text"), F.xxhash64(site).alias("site_hash"), normalised_lines("text").alias("lines"))
-    worded = F.array_remove("lines", "")
-    described = keyed.withColumns({"text_hash": F.xxhash64(worded), "n_lines": F.size(worded)})
-    # For an inner explode Spark adds a filter, which would normalise each text again.
-    numbered = described.select(*_DOCUMENT, "site_hash", F.posexplode_outer("lines").alias("line_no", "line"))
-    return numbered.where("line <> ''").select(
-        *_DOCUMENT, "site_hash", "line_no", F.xxhash64("line").alias("line_hash"), F.length("line").alias("length")
+    """One row per line with a word. ``text_hash`` and ``n_words`` stand for all such lines of its document."""
+
+    def describe(line: Column, number: Column) -> Column:
+        n_words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+        return F.struct(number.alias("line_no"), F.xxhash64(line).alias("line_hash"), n_words.alias("line_words"))
+
+    lines = F.transform(normalised_lines("text"), lambda line, number: F.when(line != "", describe(line, number)))
+    identity = "doc_id", *row_key("text"), F.xxhash64(site).alias("site_hash")
+    whole = "xxhash64(lines.line_hash) AS text_hash, aggregate(lines.line_words, 0, (n, more) -> n + more) AS n_words"
+    # Behind a generator, each text is normalised once and its totals are worked out once.
+    return (
+        docs.select(*identity, F.explode(F.array(F.array_compact(lines))).alias("lines"))
+        .selectExpr("*", f"inline(array(struct({whole})))")
+        .selectExpr("* EXCEPT (lines)", "inline(lines)")
+    )
+
+
+def _holders(shared: DataFrame) -> DataFrame:
+    """For each ``line_hash`` of a body, the text that keeps it as ``holder``."""
+    alone, beside = (f"count(DISTINCT IF({where}, site_hash, NULL))" for where in ("NOT has_own_text", "has_own_text"))
+    bodies = shared.groupBy("line_hash").agg(F.expr(f"{alone} > {beside} AS is_body")).where("is_body")
+    return (
+        sized_join(shared, bodies, ["line_hash"], "semi", "id_hash")
+        .selectExpr("*", f"sum(line_words) {_IN_DOCUMENT} AS body_words")
+        .groupBy("line_hash")
+        .agg(F.expr("min(struct(-body_words, doc_id, text_hash)).text_hash AS holder"))
     )
 
 
-def _edits(shared: DataFrame) -> DataFrame:
-    """Per document, its ``shared`` lines as ``removed``, their length as ``lost``, and whether it ``is_copy``."""
-    sites = F.min("first_site").alias("first_site"), F.max("last_site").alias("last_site")
-    edits = materialize(
-        shared.groupBy(*_DOCUMENT, "line_no", "length")
-        .agg(F.min("site_hash").alias("first_site"), F.max("site_hash").alias("last_site"))
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_list("line_no").alias("removed"), F.sum("length").alias("lost"), *sites)
+def _edits(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
+    """Per document, the numbers of its ``removed`` lines, and whether that leaves it ``depleted``."""
+    sightings = materialize(_sightings(docs, site))
+    shared = materialize(
+        sized_join(sightings, widespread_lines(sightings, min_sites), ["line_hash"], "semi", "id_hash")
+        .distinct()
+        .selectExpr("*", f"n_words - sum(line_words) {_IN_DOCUMENT} AS n_own")
+        .selectExpr("*", f"n_own >= {MIN_OWN_WORDS} AND 100 * n_own >= {MIN_OWN_PERCENT}L * n_words AS has_own_text")
     )
-    wholly_shared = edits.where("size(removed) = n_lines").groupBy("text_hash").agg(*sites)
-    copies = wholly_shared.where("first_site <> last_site").selectExpr("text_hash", "true AS is_copy")
-    return sized_join(edits, copies, ["text_hash"], "left", "id_hash").selectExpr(
-        *ROW_KEY, "removed", "lost", "is_copy IS TRUE AS is_copy"
+    return (
+        sized_join(shared, _holders(shared), ["line_hash"], "left", "id_hash")
+        .where("NOT holder <=> text_hash")
+        .groupBy(*ROW_KEY, "site_hash", "n_words")
+        .agg(F.expr("sort_array(collect_list(line_no)) AS removed"), F.expr("sum(line_words) AS n_lost"))
+        .selectExpr(*ROW_KEY, "removed", f"n_words - n_lost < {MIN_OWN_WORDS} AS depleted")
+        .distinct()
     )
 
 
 def remove_boilerplate(
-    docs: DataFrame,
-    site: str = "source",
-    min_sites: int = 10,
-    max_loss: float = 0.8,
-    mirror_characters: int = 300,
-    count_as: str | None = None,
+    docs: DataFrame, site: str = "source", min_sites: int = 10, drop_depleted: bool = False, count_as: str | None = None
 ) -> DataFrame:
     """Every document without the lines that occur on ``min_sites`` or more sites, whatever their case or spacing.
 
-    Only copies of a mirrored text are left whole, so that near-duplicate removal can keep one of them. A copy has no
-    line of its own, and another site has a document of just the same lines in the same order. It must also stand to
-    lose ``mirror_characters`` or more, and over the share ``max_loss`` of its characters; a ``max_loss`` of 1 spares
-    nothing. ``count_as`` names a column for the number of lines removed.
+    A line belongs to a body if more sites show it in a document without a text of its own than in one with. It stays
+    in the document with the most words of bodies, of several the one with the lowest id. It also stays in that
+    document's exact copies, which are left to near-duplicate removal. All of them still lose their boilerplate.
 
-    No row is dropped, and only ``text`` and ``n_chars`` change; a text that loses every line becomes ''. Null
-    texts and lines without a word stay. A null site is one more site. Repeated rows and null or repeated ids
-    are treated like any others, texts of any length are read whole, and an empty table stays empty.
+    Only ``text`` and ``n_chars`` change, and a text that loses every line becomes ''. No row goes, unless
+    ``drop_depleted`` asks for those that are cut down to under ``MIN_OWN_WORDS``. ``count_as`` names a column for the
+    number of lines removed. Null texts and lines without a word stay, a null site is one more site, and a null id is
+    the lowest. Repeated rows and ids are treated like any others, texts of any length are read whole, and an empty
+    table stays empty.
     """
-    sightings = materialize(_sightings(docs, site))
-    edits = _edits(sized_join(sightings, widespread_lines(sightings, min_sites), ["line_hash"], "semi", "id_hash"))
-    removed = F.col("removed")
-    if max_loss < 1:
-        mirrored = (F.col("lost") >= mirror_characters) & (F.col("lost") > max_loss * F.length("doc.text"))
-        removed = F.when(~(F.col("is_copy") & mirrored), removed)
-    cleaned = without_lines(F.col("doc"), removed, "n_chars" in docs.columns)
+    edited = join_line_edits(boxed(docs, *row_key("text")), _edits(docs, site, min_sites))
+    cleaned = without_lines(F.col("doc"), F.col("removed"), "n_chars" in docs.columns)
     if count_as:
-        cleaned = let(cleaned, lambda doc: doc.withField(count_as, F.coalesce(F.array_size(removed), F.lit(0))))
-    return join_line_edits(boxed(docs, *row_key("text")), edits).select(F.inline(F.array(cleaned)))
+        cleaned = let(cleaned, lambda doc: doc.withField(count_as, F.coalesce(F.array_size("removed"), F.lit(0))))
+    return (edited.where("depleted IS NOT TRUE") if drop_depleted else edited).select(F.inline(F.array(cleaned)))

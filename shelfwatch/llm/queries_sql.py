@@ -47,22 +47,30 @@ FROM measured"""
 
 BOILERPLATE_REMOVED = f"""
 WITH {_LINES},
-widespread AS (
-    SELECT normal, true AS is_shared FROM lines WHERE normal <> ''
-    GROUP BY ALL HAVING count(DISTINCT (source IS NULL, source)) >= 10),
+worded AS (
+    SELECT doc_id, (source IS NULL, source) AS site, line_no, normal, len(string_split(normal, ' ')) AS n_words,
+           count(DISTINCT site) OVER (PARTITION BY normal) >= 10 AS is_shared
+    FROM lines WHERE normal <> ''),
+texts AS (
+    SELECT doc_id, md5(string_agg(normal, chr(10) ORDER BY line_no)) AS whole,
+           sum(if(is_shared, 0, n_words)) >= greatest(10, sum(n_words) / 5) AS has_own_text
+    FROM worded GROUP BY ALL),
+shared AS (FROM worded JOIN texts USING (doc_id) WHERE is_shared),
+bodies AS (
+    SELECT normal FROM shared GROUP BY ALL
+    HAVING count(DISTINCT site) FILTER (NOT has_own_text) > count(DISTINCT site) FILTER (has_own_text)),
+holders AS (
+    SELECT normal, first(whole ORDER BY body_words DESC, doc_id) AS whole
+    FROM (SELECT *, sum(n_words) OVER (PARTITION BY doc_id) AS body_words FROM shared JOIN bodies USING (normal))
+    GROUP BY ALL),
+removed AS (SELECT doc_id, line_no, true AS goes FROM shared ANTI JOIN holders USING (normal, whole)),
 edits AS (
-    SELECT doc_id, count(is_shared)::INT AS n_removed, sum(length(normal)) FILTER (is_shared) AS lost,
-           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (is_shared IS NULL), '') AS rest,
-           count(*) FILTER (is_shared IS NULL AND normal <> '') AS n_own,
-           string_agg(normal, chr(10) ORDER BY line_no) FILTER (normal <> '') AS whole
-    FROM lines LEFT JOIN widespread USING (normal) GROUP BY ALL),
-judged AS (
-    SELECT edits.*, n_own = 0 AND count(DISTINCT (source IS NULL, source)) OVER (PARTITION BY whole) > 1
-                    AND lost >= 300 AND lost > 0.8 * length(text) AS is_mirror
-    FROM edits JOIN documents USING (doc_id) WHERE n_removed > 0)
-SELECT documents.doc_id, coalesce(rest, text) AS text, lang, source, coalesce(length(rest), n_chars) AS n_chars,
+    SELECT doc_id, count(goes)::INT AS n_removed,
+           coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (goes IS NULL), '') AS rest
+    FROM lines LEFT JOIN removed USING (doc_id, line_no) GROUP BY ALL HAVING n_removed > 0)
+SELECT doc_id, coalesce(rest, text) AS text, lang, source, coalesce(length(rest), n_chars) AS n_chars,
        coalesce(n_removed, 0) AS n_removed_lines
-FROM documents LEFT JOIN judged ON documents.doc_id = judged.doc_id AND NOT is_mirror"""
+FROM documents LEFT JOIN edits USING (doc_id)"""
 
 NEAREST_NEIGHBOURS = """
 WITH vectors AS (

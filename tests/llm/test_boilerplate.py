@@ -1,9 +1,22 @@
 """Line deduplication by the spread of lines over sites."""
 
+import random
+
+import pytest
+
 import corpus_pipeline
 from shelfwatch.llm import queries, queries_sql
 from shelfwatch.llm.boilerplate import remove_boilerplate, widespread_lines
-from tests.llm.corpus import as_frame, document, odd_documents, prose, run_sql, with_clashing_columns, write_documents
+from tests.llm.corpus import (
+    as_frame,
+    document,
+    odd_documents,
+    prose,
+    run_sql,
+    with_clashing_columns,
+    words,
+    write_documents,
+)
 from tests.support import assert_same_rows, dicts
 
 BANNER = "We use cookies."
@@ -32,33 +45,69 @@ def test_sites_count_and_not_documents(spark, without_broadcasts):
     assert_same_rows(cleaned.select("doc_id", "text", "n_chars"), expected)
 
 
-def test_mirrored_texts_are_left_for_near_duplicate_removal(spark):
-    mirrors = as_frame(spark, [document(n, prose("mirrored", 100), f"site{n}") for n in range(10)])
+@pytest.mark.parametrize("length", [29, 299, 300])
+def test_exact_copies_of_any_length_are_left_for_near_duplicate_removal(spark, length):
+    mirrors = as_frame(spark, [document(n, prose("mirrored", 100)[:length], f"site{n}") for n in range(10)])
     assert_same_rows(remove_boilerplate(mirrors), mirrors)
-    assert_same_rows(remove_boilerplate(mirrors, max_loss=1, count_as="n").select("text", "n"), [("", 1)] * 10)
 
 
-def test_short_texts_lose_a_long_shared_footer_unless_they_are_copies(spark, tmp_path):
-    footer, mirrored = prose("footer", 200), prose("mirrored", 100)
+def test_a_syndicated_article_survives_once_and_without_its_banner(spark, tmp_path):
+    article = "\n".join(prose(("article", line), 80) for line in range(8))
     rows = [
-        *(document(n, f"{prose(n, 4)}\n{footer}", f"site{n}") for n in range(12)),
-        *(document(n, footer, "site0") for n in (20, 21)),
-        *(document(100 + n, mirrored, f"site{n}") for n in range(10)),
+        *(document(n, f"By desk{n}\n{article}\n{BANNER}", f"site{n}") for n in range(10)),
+        *(document(100 + n, f"{prose(n, 20)}\n{BANNER}", f"site{n}") for n in range(10)),
     ]
-    expected = [*((n, prose(n, 4)) for n in range(12)), (20, ""), (21, ""), *((100 + n, mirrored) for n in range(10))]
+    kept = [(0, f"By desk0\n{article}"), *((100 + n, prose(n, 20)) for n in range(10))]
     tables = write_documents(tmp_path, rows)
     cleaned = queries.boilerplate_removed(spark, tables)
-    for result in (cleaned, corpus_pipeline.deduplicate_lines(spark, as_frame(spark, rows), tables)):
-        assert_same_rows(result.select("doc_id", "text"), expected)
+    assert_same_rows(cleaned.select("doc_id", "text"), [*kept, *((n, f"By desk{n}") for n in range(1, 10))])
     assert_same_rows(cleaned, run_sql(tables, "documents", queries_sql.BOILERPLATE_REMOVED))
-
-
-def test_a_mirrored_text_survives_where_some_of_its_sites_add_a_banner(spark, without_broadcasts):
-    texts = [prose("mirrored", 100) + f"\n{BANNER}" * (n % 2) for n in range(10)]
-    mirrors = [document(None, text, f"site{n}") for n, text in enumerate(texts)]
-    others = [document(n, f"{prose(n, 20)}\n{BANNER}", f"site{n}") for n in range(10)]
-    cleaned = remove_boilerplate(as_frame(spark, mirrors + others))
-    assert_same_rows(cleaned.select("text"), [(text,) for text in (*texts, *(prose(n, 20) for n in range(10)))])
+    staged = corpus_pipeline.deduplicate_lines(spark, as_frame(spark, rows), tables)
+    assert_same_rows(staged.select("doc_id", "text"), kept)
+
+
+def test_short_texts_lose_a_long_footer_that_stands_under_articles_elsewhere(spark):
+    footer = prose("footer", 200)
+    own = {n: prose(n, 4 if n < 12 else 60) for n in range(24)}
+    rows = [document(n, f"{text}\n{footer}", f"site{n % 12}") for n, text in own.items()]
+    rows.append(document(30, footer, "site0"))
+    assert_same_rows(remove_boilerplate(as_frame(spark, rows)).select("doc_id", "text"), [*own.items(), (30, "")])
+
+
+def brute_force(rows: list[dict], min_sites: int) -> list[tuple]:
+    def normal(line: str) -> tuple[str, ...]:
+        return tuple(words(line.lower()))
+
+    lines = {row["doc_id"]: [normal(line) for line in row["text"].split("\n") if words(line)] for row in rows}
+
+    def sites(line: tuple, among: list[dict]) -> int:
+        return len({row["source"] for row in among if line in lines[row["doc_id"]]})
+
+    def n_words(doc_id: int, chosen: set) -> int:
+        return sum(len(line) for line in lines[doc_id] if line in chosen)
+
+    every = {line for own in lines.values() for line in own}
+    shared = {line for line in every if sites(line, rows) >= min_sites}
+    rich = [row for row in rows if n_words(row["doc_id"], every - shared) >= max(10, n_words(row["doc_id"], every) / 5)]
+    bodies = {line for line in shared if sites(line, [row for row in rows if row not in rich]) > sites(line, rich)}
+    holders = {line: min((-n_words(n, bodies), n) for n in lines if line in lines[n])[1] for line in bodies}
+    assert set() < bodies < shared
+    result = []
+    for row in rows:
+        gone = {line for line in shared if lines.get(holders.get(line)) != lines[row["doc_id"]]}
+        result.append((row["doc_id"], "\n".join(line for line in row["text"].split("\n") if normal(line) not in gone)))
+    return result
+
+
+def test_random_pages_match_brute_force(spark, without_broadcasts):
+    chance, rows = random.Random(6), []
+    for n in range(150):
+        story = chance.randrange(4) if n % 2 else 10 + n
+        lines = [prose((story, line), 12) for line in range(4) if chance.random() < 0.8]
+        lines += chance.sample([BANNER, BANNER.upper(), " ", f"menu  {n % 5}", f"By {n}"], chance.randrange(3))
+        rows.append(document(n, "\n".join(lines), chance.choice([None, *"abcdef"])))
+    cleaned = remove_boilerplate(as_frame(spark, rows), min_sites=4)
+    assert_same_rows(cleaned.select("doc_id", "text"), brute_force(rows, 4))
 
 
 def test_empty_table(spark):

@@ -1,12 +1,15 @@
 """The corpus pipeline stage by stage, and the command line."""
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shelfwatch.llm import recipe
 from shelfwatch.llm.__main__ import main
+from shelfwatch.llm.mixing import mixing_plan
 from shelfwatch.sources.workspace import materialize
-from tests.llm.corpus import as_frame, document, odd_documents, prose, with_clashing_columns, write_documents
-from tests.support import dicts
+from tests.llm.corpus import as_frame, document, odd_documents, prose, with_clashing_columns, words, write_documents
+from tests.support import assert_same_rows, dicts
 
 MENU, BANNER = "home shop basket help", "We use cookies."
 
@@ -37,10 +40,35 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert kept["packing"].keys() == kept["mixing"].keys()
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_each_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, name, stage):
-    result = stage(spark, with_clashing_columns(as_frame(spark, odd_documents())), str(tmp_path))
-    assert set() < {row["doc_id"] for row in dicts(result)} <= {row["doc_id"] for row in odd_documents()}
+def odd_rows_after(spark, name: str):
+    return dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(as_frame(spark, odd_documents())), "")
+
+
+@pytest.mark.parametrize("name", ["quality_rules", "line_dedup", "simhash_near_dedup"])
+def test_each_stage_passes_on_just_the_odd_rows_that_it_should(spark, name):
+    rows = odd_documents()
+    if name == "quality_rules":
+        rows = [row for row in rows if len(set(words(row["text"]))) >= 10 and row["doc_id"] != 9_107]
+    elif name == "simhash_near_dedup":
+        distinct = [row for number, row in enumerate(rows) if row not in rows[:number]]
+        rows = [row for row in distinct if words(row["text"]) or row["doc_id"] == 9_100]
+    result = odd_rows_after(spark, name).select("doc_id", "text", "source", "removed")
+    assert_same_rows(result, [(row["doc_id"], row["text"], row["source"], "own") for row in rows])
+
+
+def test_mixing_passes_on_the_odd_rows_that_its_plan_draws(spark):
+    plan = mixing_plan(as_frame(spark, odd_documents()), recipe.MIX_TARGETS, recipe.MIX_KEEP_SHARE)
+    kept = [(row["doc_id"], row["lang"], len(words(row["text"])) + 1) for row in dicts(odd_rows_after(spark, "mixing"))]
+    assert kept
+    assert_same_rows(plan.where("sampled").select("doc_id", "lang", "n_tokens"), kept)
+
+
+def test_packing_places_every_token_of_the_odd_rows(spark):
+    tokenizer = Tokenizer.from_file(str(recipe.tokenizer_path()))
+    sizes = [len(tokenizer.encode(row["text"] or "", add_special_tokens=False)) + 1 for row in odd_documents()]
+    pieces = dicts(odd_rows_after(spark, "packing"))
+    assert sorted(piece["doc_tokens"] for piece in pieces if piece["start"] == 0) == sorted(sizes)
+    assert sum(piece["length"] for piece in pieces) == sum(sizes)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
