@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept, and is written to shared storage before the next
-one reads it, so a lost executor never costs more than part of one stage. What each does with nulls, repeated
-rows and further columns is stated by the operator that it calls.
+one reads it, so a lost executor never costs more than part of one stage. Every stage reads texts of any length
+whole, takes null and repeated ids, and gives no rows for none. All but the last pass further columns on unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +20,44 @@ from shelfwatch.sources.workspace import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's template lines, and drop short, repetitive and depleted documents."""
+    """Remove each source's template lines, and drop short, repetitive and depleted documents.
+
+    Null and empty texts are too short. A null source is one more source, and repeated rows share one verdict.
+    """
     return filter_documents(keep_cores_busy(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share. Whole copies on several sources are left to the next stage."""
-    return remove_boilerplate(keep_cores_busy(docs), mirror_characters=0)
+    """Remove the lines that many sources share, and drop the documents that this cuts down to under ten words.
+
+    A syndicated article stays in one text, whose exact copies are left to the next stage. Null and empty texts pass,
+    a null source is one more source, and repeated rows are edited alike.
+    """
+    return remove_boilerplate(keep_cores_busy(docs), drop_depleted=True)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the lowest id.
+
+    Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(keep_cores_busy(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to the target shares of source, language and topic."""
+    """Sample the documents to the target shares of source, language and topic.
+
+    A null or empty text weighs one token. A null source has a share of its own, a null language counts among those
+    without one, and repeated rows are drawn together.
+    """
     return mix_documents(keep_cores_busy(docs), recipe.MIX_TARGETS, recipe.MIX_KEEP_SHARE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: one row per piece, with its ids, their checksum, and its place in a sequence."""
+    """Tokenize and pack: one row per piece, with its ids, their checksum, and its place in a sequence.
+
+    A null or empty text is just its end mark, and repeated rows are packed each time.
+    """
     window = recipe.SEQUENCE_TOKENS
     pieces = token_pieces(keep_cores_busy(docs), recipe.tokenizer_path(), recipe.END_OF_DOCUMENT, window)
     return pack_pieces(pieces, window).withColumn("ids_crc32", F.crc32("ids"))
