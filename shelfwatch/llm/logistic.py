@@ -5,15 +5,15 @@ from typing import NamedTuple
 import numpy as np
 
 FEATURE_BITS = 22
-# A model keeps the features that speak most clearly for its category, by the G-test.
-MAX_FEATURES, MIN_EVIDENCE = 8_192, 9.0
+# A model keeps all features that speak clearly for its category, by the G-test.
+MIN_EVIDENCE = 9.0
 L1_PENALTY, L2_PENALTY = 0.2, 0.01
 ITERATIONS = 200
 NEVER = -30.0
 
 
 class SparseRows(NamedTuple):
-    """A matrix of ``n_rows`` documents by hashed features, as the coordinates and values of its filled cells."""
+    """A matrix of ``n_rows`` texts by hashed features, as the coordinates and values of its filled cells."""
 
     n_rows: int
     rows: np.ndarray
@@ -22,7 +22,7 @@ class SparseRows(NamedTuple):
 
     def only(self, chosen: np.ndarray) -> "SparseRows":
         """The cells of the chosen features, which are renumbered by their position."""
-        position = np.full(2**FEATURE_BITS, -1, np.int16)
+        position = np.full(2**FEATURE_BITS, -1, np.int32)
         position[chosen] = np.arange(len(chosen))
         renumbered = position[self.features]
         kept = np.flatnonzero(renumbered >= 0)
@@ -35,7 +35,7 @@ class SparseRows(NamedTuple):
         return np.bincount(self.features, self.values * weights[self.rows], n_features)
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
+def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
@@ -51,12 +51,15 @@ class LinearModel(NamedTuple):
     def of(cls, features, weights, chain_weights, bias) -> "LinearModel":
         return cls(np.array(features, int), np.array(weights, float), np.array(chain_weights, float), float(bias))
 
+    def logits(self, rows: SparseRows, earlier: np.ndarray) -> np.ndarray:
+        return rows.only(self.features).times(self.weights) + earlier @ self.chain_weights + self.bias
+
     def predict(self, rows: SparseRows, earlier: np.ndarray) -> np.ndarray:
-        return _sigmoid(rows.only(self.features).times(self.weights) + earlier @ self.chain_weights + self.bias)
+        return sigmoid(self.logits(rows, earlier))
 
 
 def _telling_features(rows: SparseRows, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-    """The features whose presence is most surely commoner among the positive rows than among the negative ones."""
+    """The features whose presence is surely commoner among the positive rows than among the negative ones."""
 
     def log_likelihood(yes: np.ndarray, no: np.ndarray) -> np.ndarray:
         return sum(n * np.log(np.maximum(n, 1) / np.maximum(yes + no, 1)) for n in (yes, no))
@@ -66,8 +69,7 @@ def _telling_features(rows: SparseRows, positive: np.ndarray, negative: np.ndarr
     candidates = np.flatnonzero(yes * n_no > no * n_yes)
     yes, no = yes[candidates], no[candidates]
     evidence = 2 * (log_likelihood(yes, no) + log_likelihood(n_yes - yes, n_no - no) - log_likelihood(n_yes, n_no))
-    best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
-    return candidates[best[evidence[best] >= MIN_EVIDENCE]]
+    return candidates[evidence >= MIN_EVIDENCE]
 
 
 def fit_logistic(rows: SparseRows, earlier: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> LinearModel:
@@ -93,7 +95,7 @@ def fit_logistic(rows: SparseRows, earlier: np.ndarray, truth: np.ndarray, weigh
     best = ahead = np.zeros(n + dense.shape[1])
     best_logits = ahead_logits = np.zeros(rows.n_rows)
     for step in range(ITERATIONS):
-        gradient, before = back(weight * (_sigmoid(ahead_logits) - truth)), loss(ahead_logits)
+        gradient, before = back(weight * (sigmoid(ahead_logits) - truth)), loss(ahead_logits)
         while True:
             curvature = stiffness * scale
             moved = ahead - gradient / curvature

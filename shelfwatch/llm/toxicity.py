@@ -3,6 +3,9 @@
 While training, a later model is given out-of-fold predictions of the earlier ones, so it learns to trust them
 only as far as they hold on unseen text. Spark draws a bounded sample of the labelled documents and extracts its
 features; the fitted chain is a few small arrays, with which every task scores its own documents.
+
+The models judge *windows* of up to 200 words, so evidence doesn't pile up with the length of a text. A text is as
+bad as its worst window, whose odds are discounted for the number of windows that had a chance to look bad.
 """
 
 import json
@@ -18,14 +21,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import or_empty
-from shelfwatch.llm.batches import hash_strings, run_starts, split_words, text_slices
+from shelfwatch.llm.batches import hash_strings, run_starts, split_words, stretches, text_slices
 from shelfwatch.llm.documents import ROW_KEY, row_key, with_id
-from shelfwatch.llm.logistic import FEATURE_BITS, LinearModel, SparseRows, fit_logistic
+from shelfwatch.llm.logistic import FEATURE_BITS, LinearModel, SparseRows, fit_logistic, sigmoid
 from shelfwatch.operators.skew import sized_join
 from shelfwatch.sources import filesystem
 from shelfwatch.sources.workspace import materialize
 
 STEM_LENGTHS, ENDING_LENGTH = (4, 5), 3
+WINDOW_WORDS, LENGTH_POWER = 200, 0.5
+# A missed text counts as much as this many false alarms.
+MISS_COST = 2
 THRESHOLD = 0.5
 
 
@@ -37,38 +43,53 @@ class SampleBounds(NamedTuple):
     longest_text: int = 2_000_000
 
 
+def _per_text(logits: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
+    return np.maximum.reduceat(logits, np.cumsum(n_windows) - n_windows) - LENGTH_POWER * np.log(n_windows)
+
+
 class ClassifierChain(NamedTuple):
-    """The categories in the order in which they are predicted, and their models."""
+    """The categories in the order in which they are predicted, their models, and the logits that mean even odds."""
 
     categories: list[str]
     models: list[LinearModel]
+    cuts: list[float]
 
-    def predict(self, rows: SparseRows) -> np.ndarray:
-        """One column of probabilities per category."""
-        earlier = np.zeros((rows.n_rows, 0))
-        for model in self.models:
-            earlier = np.column_stack([earlier, model.predict(rows, earlier)])
-        return earlier
+    def predict(self, windows: SparseRows, n_windows: np.ndarray) -> np.ndarray:
+        """For each category, the probabilities of the texts."""
+        earlier, per_text = np.zeros((windows.n_rows, 0)), []
+        for model, cut in zip(self.models, self.cuts, strict=True):
+            logits = model.logits(windows, earlier)
+            earlier = np.column_stack([earlier, sigmoid(logits)])
+            per_text.append(sigmoid(_per_text(logits, n_windows) - cut))
+        return np.array(per_text)
 
 
 def save_chain(spark: SparkSession, chain: ClassifierChain, path: str) -> None:
     """Write the chain as a new JSON file."""
-    models = [[np.asarray(part).tolist() for part in model] for model in chain.models]
-    filesystem.write_text(spark, path, json.dumps(dict(zip(chain.categories, models, strict=True))))
+    links = {name: [*model, cut] for name, model, cut in zip(*chain, strict=True)}
+    filesystem.write_text(spark, path, json.dumps(links, default=np.ndarray.tolist))
 
 
 def load_chain(spark: SparkSession, path: str) -> ClassifierChain:
     saved = json.loads(filesystem.read_text(spark, path))
-    return ClassifierChain(list(saved), [LinearModel.of(*parts) for parts in saved.values()])
+    models, cuts = [LinearModel.of(*link[:-1]) for link in saved.values()], [link[-1] for link in saved.values()]
+    return ClassifierChain(list(saved), models, cuts)
+
 
+def window_features(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
+    """The windows of the texts in a row, and how many each has: as few as hold it, of equal size, and at least one.
 
-def text_features(texts: pa.Array) -> SparseRows:
-    """Hashed words, word stems and word endings, each with the logarithm of 1 + its count in the text."""
+    Features are hashed words, word stems and word endings, each with the logarithm of 1 + its count in the window.
+    """
     words = split_words(texts)
+    n_windows = np.maximum(-(-words.counts // WINDOW_WORDS), 1)
+    per_text = n_windows.cumsum() - n_windows, n_windows, words.counts
+    first, n_own, n_words = (np.repeat(values, words.counts) for values in per_text)
+    window = first + stretches(np.zeros(len(texts), np.int64), words.counts) * n_own // n_words
     lowered = pc.utf8_lower(words.distinct)
     bare = pc.utf8_trim(lowered, string.punctuation)
     stems = [pc.utf8_slice_codeunits(bare, 0, length) for length in STEM_LENGTHS]
-    row_bits = np.repeat(np.arange(len(texts), dtype=np.uint64) << np.uint64(FEATURE_BITS), words.counts)
+    row_bits = window.astype(np.uint64) << np.uint64(FEATURE_BITS)
     cells = []
     for kind, forms in enumerate([bare, *stems, pc.utf8_slice_codeunits(lowered, -ENDING_LENGTH)]):
         encoded = forms.dictionary_encode()
@@ -78,14 +99,18 @@ def text_features(texts: pa.Array) -> SparseRows:
     starts = run_starts(cells)
     rows, features = np.divmod(cells[starts], 2**FEATURE_BITS)
     values = np.log1p(np.diff(starts, append=len(cells)), dtype=np.float32)
-    return SparseRows(len(texts), rows.astype(np.int32), features.astype(np.int32), values)
+    return SparseRows(n_windows.sum(), rows.astype(np.int32), features.astype(np.int32), values), n_windows
 
 
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        found = text_features(batch["text"])
-        offsets = np.searchsorted(found.rows, np.arange(len(batch) + 1)).astype(np.int32)
-        lists = {name: pa.ListArray.from_arrays(offsets, getattr(found, name)) for name in ("features", "values")}
+        found, n_windows = window_features(batch["text"])
+        windows, cells = np.append(0, n_windows.cumsum()), np.searchsorted(found.rows, np.arange(found.n_rows + 1))
+        lists = {
+            "features": pa.ListArray.from_arrays(cells[windows], found.features),
+            "values": pa.ListArray.from_arrays(cells[windows], found.values),
+            "sizes": pa.ListArray.from_arrays(windows, np.diff(cells)),
+        }
         yield pa.record_batch({name: batch[name] for name in ("content_hash", "truths", "weight")} | lists)
 
 
@@ -113,10 +138,20 @@ def _training_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[st
     within = drawn.withColumn("so_far", F.sum("size").over(Window.orderBy(lot))).where(f"so_far <= {bounds.text_bytes}")
     chosen = within.select(*ROW_KEY, "truths", (1 / rate).alias("weight"))
     sample = sized_join(docs.select(*row_key("text"), "text"), chosen, ROW_KEY)
-    schema = "content_hash bigint, truths array<double>, weight double, features array<int>, values array<float>"
+    schema = """
+        content_hash bigint, truths array<double>, weight double,
+        features array<int>, values array<float>, sizes array<bigint>"""
     return sample.mapInArrow(_with_features, schema).dropDuplicates(["content_hash"]).toArrow().sort_by("content_hash")
 
 
+def _best_cut(logits: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> float:
+    """The logit above which flagging texts has the best F-score; of equally good ones that nearest to 0."""
+    cuts = np.array(sorted(np.linspace(-3, 3, 25), key=abs))
+    flagged = logits >= cuts[:, None]
+    scores = flagged @ (weight * truth) / np.maximum(flagged @ weight + MISS_COST * weight @ truth, 1e-9)
+    return float(cuts[scores.argmax()])
+
+
 def train_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -128,32 +163,37 @@ def train_chain(
 
     Equal texts are one example with the mean of their labels, so copies neither outvote other texts nor leak
     from fold to fold. A null label leaves the document out for that category only, and so does a null or unknown
-    id for all. A category without a positive example is never predicted.
+    id for all. A category without a positive example is never predicted. Out-of-fold predictions also set the point
+    at which a text's probability is one half.
     """
     if not categories or n_folds < 2:
         raise ValueError("A chain needs at least one category and two folds.")
     sample = _training_sample(docs, labels, categories, bounds)
-    features, values, truths = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values", "truths"))
-    sizes = pc.list_value_length(sample["features"]).to_numpy()
-    rows = SparseRows(len(sample), np.repeat(np.arange(len(sample), dtype=np.int32), sizes), features, values)
-    folds, weights = sample["content_hash"].to_numpy() % n_folds, sample["weight"].to_numpy()
-
-    models, earlier = [], np.zeros((len(sample), 0))
-    for truth in truths.reshape(-1, len(categories)).T:
-        fit = partial(fit_logistic, rows, earlier, np.nan_to_num(truth))
-        known = weights * ~np.isnan(truth)
-        models.append(fit(known))
-        if len(models) < len(categories):
-            unseen = np.zeros(len(sample))
-            for fold in range(n_folds):
-                unseen[folds == fold] = fit(known * (folds != fold)).predict(rows, earlier)[folds == fold]
-            earlier = np.column_stack([earlier, unseen])
-    return ClassifierChain(list(categories), models)
+    flat = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values", "truths", "sizes"))
+    features, values, truths, sizes = flat
+    rows = SparseRows(len(sizes), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), features, values)
+    n_windows, weights = pc.list_value_length(sample["sizes"]).to_numpy(), sample["weight"].to_numpy().copy()
+    folds = np.repeat(sample["content_hash"].to_numpy() % n_folds, n_windows)
+    del sample
+    pa.default_memory_pool().release_unused()
+
+    models, cuts, earlier = [], [], np.zeros((rows.n_rows, 0))
+    for labels_of_texts in truths.reshape(-1, len(categories)).T:
+        truth, known = np.nan_to_num(labels_of_texts), weights * ~np.isnan(labels_of_texts)
+        # Every window of a harmless text is harmless, whereas those of a flagged text share its one label.
+        weight = np.repeat(known / np.where(truth >= 0.5, n_windows, 1), n_windows)
+        fit, unseen = partial(fit_logistic, rows, earlier, np.repeat(truth, n_windows)), np.zeros(rows.n_rows)
+        models.append(fit(weight))
+        for fold in range(n_folds):
+            unseen[folds == fold] = fit(weight * (folds != fold)).logits(rows, earlier)[folds == fold]
+        cuts.append(_best_cut(_per_text(unseen, n_windows), truth, known))
+        earlier = np.column_stack([earlier, sigmoid(unseen)])
+    return ClassifierChain(list(categories), models, cuts)
 
 
 def _predict(chain: ClassifierChain, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        columns = zip(chain.categories, chain.predict(text_features(batch["text"])).T, strict=True)
+        columns = zip(chain.categories, chain.predict(*window_features(batch["text"])), strict=True)
         yield pa.record_batch({"doc_id": batch["doc_id"]} | {f"{name}_probability": column for name, column in columns})
 
 

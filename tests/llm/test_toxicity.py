@@ -1,13 +1,20 @@
 """The classifier chain, measured on held-out documents."""
 
+import math
 import random
+import string
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from shelfwatch.llm import queries, toxicity
+from shelfwatch.llm.logistic import FEATURE_BITS
 from shelfwatch.llm.toxicity import SampleBounds, load_chain, save_chain, score_documents, train_chain
-from tests.llm.corpus import as_frame, document, odd_documents, prose, with_clashing_columns
+from tests.llm.corpus import as_frame, document, odd_documents, prose, with_clashing_columns, words, write_documents
 from tests.support import assert_same_rows, dicts, read_rows
 
 # Made-up words that stand in for insults and threats.
@@ -64,9 +71,10 @@ def test_later_models_learn_from_out_of_fold_predictions_within_the_bounds(train
         return fits[-1][-1]
 
     monkeypatch.setattr(toxicity, "fit_logistic", recorded)
+    monkeypatch.setattr(toxicity, "WINDOW_WORDS", 1_000)
     docs, labels = training
     train_chain(docs, labels.where("insult IS NOT NULL"), ["insult", "toxic"], 3, SampleBounds(documents=200))
-    _, *by_fold, (rows, given, _, _) = fits
+    _, *by_fold, (rows, given, _, _) = fits[:5]
     assert 150 < rows.n_rows <= 200
     assert (sum(weight == 0 for _, _, weight, _ in by_fold) == 1).all()
     for _, earlier, weight, model in by_fold:
@@ -81,6 +89,34 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark, chain, tmp_
     assert_same_rows(scored.select("doc_id", "toxic"), [(row["doc_id"], row["doc_id"] == 1) for row in rows])
 
 
+def plain_probabilities(chain, text: str | None) -> list[float]:
+    found = words((text or "").lower())
+    n_windows, worst = max(math.ceil(len(found) / toxicity.WINDOW_WORDS), 1), [-math.inf] * len(chain.models)
+    for number in range(n_windows):
+        counts, earlier = Counter(), []
+        for word in (word for at, word in enumerate(found) if at * n_windows // len(found) == number):
+            bare = word.strip(string.punctuation)
+            forms = enumerate([bare, bare[:4], bare[:5], word[-3:]])
+            counts.update((xxh3_64_intdigest(form.encode()) + kind) % 2**FEATURE_BITS for kind, form in forms)
+        for link, model in enumerate(chain.models):
+            values = np.log1p([counts[feature] for feature in model.features])
+            logit = model.bias + model.chain_weights @ earlier + model.weights @ values
+            earlier.append(1 / (1 + math.exp(-logit)))
+            worst[link] = max(worst[link], logit)
+    discount = n_windows**toxicity.LENGTH_POWER
+    return [1 / (1 + discount * math.exp(cut - logit)) for logit, cut in zip(worst, chain.cuts, strict=True)]
+
+
+def test_scores_match_a_plain_version_and_a_tie_with_the_threshold_flags(spark, chain):
+    rows = [*(labelled(n)[0] for n in range(1_000, 1_030)), document(1_030, None), document(1_031, prose(0, 1_001))]
+    scored = dicts(score_documents(as_frame(spark, rows), chain).orderBy("doc_id"))
+    for row, scores in zip(rows, scored, strict=True):
+        expected = plain_probabilities(chain, row["text"])
+        assert [scores[f"{name}_probability"] for name in CATEGORIES] == pytest.approx(expected, rel=1e-4)
+    tied = score_documents(as_frame(spark, rows[30:31]), chain, threshold=scored[30]["insult_probability"])
+    assert_same_rows(tied.select("insult"), [(True,)])
+
+
 def test_without_labels_nothing_is_flagged(spark):
     untaught = train_chain(as_frame(spark, []), spark.createDataFrame([], LABELS), CATEGORIES)
     assert dicts(score_documents(as_frame(spark, []), untaught)) == []
@@ -91,3 +127,21 @@ def test_query_scores_every_document_and_agrees_with_the_labels(spark, sample_di
     flagged = {row["doc_id"]: row["toxic"] for row in dicts(queries.toxicity_scores(spark, sample_dir))}
     assert len(flagged) == len(read_rows(sample_dir, "documents"))
     assert np.mean([flagged[row["doc_id"]] == row["toxic"] for row in read_rows(sample_dir, "labels")]) > 0.95
+
+
+def test_query_finds_held_out_toxic_texts_and_takes_no_offence_at_length(spark, large_dir, tmp_path):
+    rows, labels, chance = read_rows(large_dir, "documents"), read_rows(large_dir, "labels"), random.Random(7)
+    texts = {row["doc_id"]: row["text"] for row in rows}
+    held_out = {n for n, text in texts.items() if xxh3_64_intdigest(text.encode()) % 4 == 0}
+    clean, toxic = (sorted(held_out & {row["doc_id"] for row in labels if row["toxic"] == n}) for n in (0, 1))
+    long = [" ".join(words(" ".join(map(texts.get, chance.sample(clean, 150))))[:19_000]) for _ in range(100)]
+    # A made-up insulting passage.
+    long.append(f"{long[0][:60_000]} you worthless idiot, you pathetic clown {long[0][60_000:]}")
+    rows += [document(-1 - n, text) for n, text in enumerate(long)]
+    known = pa.Table.from_pylist([row for row in labels if row["doc_id"] not in held_out])
+    pq.write_table(known, tmp_path / "labels.parquet")
+    scored = queries.toxicity_scores(spark, write_documents(tmp_path, rows))
+    flagged = {row["doc_id"] for row in dicts(scored) if row["toxic"]}
+    assert len(flagged.intersection(toxic)) >= 0.9 * len(toxic)
+    assert len(flagged.intersection(clean)) <= 0.01 * len(clean)
+    assert len(flagged.intersection(range(-100, 0))) <= 1 and -101 in flagged
