@@ -1,7 +1,8 @@
 """URL filters: explicit rules first, then each host's standing in the link graph.
 
 Trust flows from trusted hosts along their links, as in personalised PageRank. Distrust flows from blocked
-hosts against the links, to the hosts that point at them. Only Spark's own functions are used.
+hosts against the links, to the hosts that point at them. A host points at another by an anchor, or by reprinting an
+article that was first seen there. Only Spark's own functions are used.
 """
 
 import re
@@ -26,6 +27,7 @@ _LINK = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
     r"""|a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+))"""
 )
+_ARTICLE, _MARKUP = r"(?is)<article\b[^<>]*>(.*?)(?:</article|\z)", r"<[^<>]*>|\s+"
 
 
 class Rule(NamedTuple):
@@ -84,6 +86,25 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("host <> '' AND target <> '' AND host <> target").distinct()
 
 
+def reprint_links(pages: DataFrame) -> DataFrame:
+    """The distinct pairs of a ``host`` and another host, ``target``, whose article it carries too.
+
+    An article is the text of a page's ``<article>``, whatever its tags and spacing. It belongs to the host that has it
+    on the lowest ``page_id``, so its carriers form a star and are never paired with each other.
+    """
+    text = F.regexp_replace(F.regexp_extract("html", _ARTICLE, 1), _MARKUP, "")
+    carried = materialize(
+        pages.select("page_id", url_host("url").alias("host"), F.explode(F.array(text)).alias("text"))
+        .where("host <> '' AND text <> ''")
+        .select("page_id", "host", F.xxhash64("text").alias("article"))
+    )
+    origins = carried.groupBy("article").agg(
+        F.expr("min(struct(page_id, host)).host AS target"), F.expr("min(host) <> max(host) AS is_reprinted")
+    )
+    reprints = sized_join(carried, origins.where("is_reprinted"), ["article"], row_id="page_id")
+    return reprints.where("host <> target").select("host", "target").distinct()
+
+
 def seed_hosts(hosts: DataFrame, rules: Sequence[Rule], spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
     """The ``host`` names that a spam word or a rule for the whole host decides, and whether each is ``trusted``."""
     by_rule = longest_rule(F.col("host"), F.lit("/"), rules)["verdict"] == "allow"
@@ -129,12 +150,16 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], seeds: DataFrame | None = None, settings: Propagation = Propagation()
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    seeds: DataFrame | None = None,
+    settings: Propagation = Propagation(),
+    spam_words: Sequence[str] = SPAM_WORDS,
 ) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
     The longest fitting rule gives the verdict. Without one, a page is blocked if its host is. ``seeds`` adds
-    lists of trusted and blocked hosts, of any size, to those that :func:`seed_hosts` finds.
+    lists of trusted and blocked hosts, of any size, to those that :func:`seed_hosts` finds by rules and ``spam_words``.
 
     A url that is null or lacks ``://`` has an empty host and path, and is allowed like every host that no
     seed reaches. Null html has no links, and html of any length is read whole. A link counts once however
@@ -142,8 +167,8 @@ def judge_urls(
     table gives no rows.
     """
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
-    links = materialize(host_links(pages))
-    known = seed_hosts(located.select("host").union(links.select("target")), rules)
+    links = materialize(host_links(pages).union(reprint_links(pages)).distinct())
+    known = seed_hosts(located.select("host").union(links.select("target")), rules, spam_words)
     if seeds is not None:
         known = known.union(seeds.select("host", "trusted"))
     rated = sized_join(located, host_reputation(links, known, settings), ["host"], "left", "page_id")

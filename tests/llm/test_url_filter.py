@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from shelfwatch.llm import queries, recipe
-from shelfwatch.llm.url_filter import Propagation, host_links, host_reputation, judge_urls
+from shelfwatch.llm.url_filter import SPAM_WORDS, Propagation, Rule, host_links, host_reputation, judge_urls
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows, dicts, physical_plan, read_rows
+from tests.support import assert_same_rows, dicts, grouped, physical_plan, read_rows
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -88,6 +88,39 @@ def test_reputation_matches_power_iteration_on_a_graph_with_a_hub(spark, without
         assert [row[name] for row in found] == pytest.approx(values, abs=1e-8)
 
 
+def test_reprinting_spam_blocks_a_host_and_ties_have_their_verdicts(spark):
+    pages = [
+        (1, "http://shady.example/", "<article><p>Win big today</p></article>"),
+        (2, "http://copier.example/", "<nav>menu</nav><ARTICLE class=a>Win <b>big</b>\ntoday"),
+        (3, "http://other.example/", "<article>Win big tomorrow</article>"),
+        page(4, "good.example", "torn.example"),
+        page(5, "torn.example", "m.shady.example"),
+        page(6, "twice.example"),
+    ]
+    rules = [Rule("allow", "good.example"), Rule("block", "twice.example"), Rule("allow", "twice.example")]
+    judged = judge_urls(spark.createDataFrame(pages, PAGES), rules, spam_words=["shady"])
+    assert_same_rows(judged.where("verdict = 'block'").select("page_id"), [(1,), (2,), (6,)])
+    assert_same_rows(judged.where("page_id = 5").select("trust", "distrust"), [(0.85, 0.85)])
+
+
+def test_query_matches_power_iteration_over_the_reprints(spark, sample_dir):
+    rows = sorted(read_rows(sample_dir, "pages"), key=lambda row: row["page_id"])
+    hosts = sorted({row["url"].split("/")[2] for row in rows})
+    linked = np.zeros((len(hosts), len(hosts)))
+    articles = grouped(rows, lambda row: re.sub(r"<[^<>]*>|\s", "", re.split("</?article>", row["html"])[1]))
+    for copies in articles.values():
+        origin, *others = (hosts.index(row["url"].split("/")[2]) for row in copies)
+        linked[[other for other in others if other != origin], origin] = 1
+    spam = np.array([not set(re.split("[.-]", host)).isdisjoint(SPAM_WORDS) for host in hosts])
+    trusted = np.array([host.endswith(".org") for host in hosts]) & ~spam
+    found = dicts(queries.url_verdicts(spark, sample_dir).select("host", "trust", "distrust").distinct().sort("host"))
+    for name, matrix, seeds in (("trust", linked, trusted), ("distrust", linked.T, spam)):
+        step = Propagation().damping * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        expected = sum(seeds @ np.linalg.matrix_power(step, n) for n in range(Propagation().max_hops + 1))
+        assert [row[name] for row in found] == pytest.approx(expected, abs=1e-3)
+    assert any(row["trust"] > 0 for row, is_seed in zip(found, trusted | spam, strict=True) if not is_seed)
+
+
 def test_empty_table(spark):
     assert dicts(judge_urls(spark.createDataFrame([], PAGES), [])) == []
 
