@@ -143,6 +143,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int = 10) -> Data
     Rows with a null id, vector or component take no part. Shorter vectors are filled up with zeros, and a score
     beyond bigint becomes its least or greatest value. A repeated query id is searched once, with its least
     vector, whereas repeated candidates each take a rank. Each block's results go to shared storage.
+    Vectors of any length are read whole, but a task needs about 32 KB of memory for each component of the longest.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

@@ -1,7 +1,9 @@
 """Sharding by histogram sort."""
 
+import random
 import re
 import zlib
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,6 +33,19 @@ def test_probes_are_refined_until_crowded_keys_are_split_exactly(spark):
     ]
 
 
+def test_splitters_are_the_boundaries_that_a_full_sort_finds_nearest_their_targets(spark):
+    chance = random.Random(2)
+    keys = (chance.choice([7, chance.randrange(99), chance.getrandbits(60)]) for _ in range(900))
+    rows = sorted((key, chance.randrange(1, 50)) for key in keys)
+    edges = [0, *accumulate(sum(size for _, size in equal) for equal in grouped(rows, lambda row: row[0]).values())]
+    targets = [edges[-1] * part // 9 for part in range(1, 9)]
+    found = find_splitters(spark.createDataFrame(rows, "key bigint, size bigint"), targets, tolerance=0)
+    for target, (key, n_bytes, n_rows) in zip(targets, found, strict=True):
+        below = [size for other, size in rows if other < key]
+        assert (n_bytes, n_rows) == (sum(below), len(below))
+        assert abs(n_bytes - target) == min(abs(edge - target) for edge in edges)
+
+
 def test_a_group_of_copies_with_a_third_of_the_rows_is_split(spark, monkeypatch, written_plans):
     monkeypatch.setattr(sharding, "RANGE_BYTES", 5_000)
     docs = as_frame(spark, [document(n, prose(n if n % 3 else "copy", 20)) for n in range(3_000)])
