@@ -35,6 +35,19 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsClasses(value))
 
 
+def mapped_bytes(sent: Broadcast, n_bytes: int) -> np.ndarray:
+    """Broadcast ``bytes`` as an array that all Python workers of an executor share, instead of a copy for each.
+
+    It maps the executor's file of the broadcast. Where Spark keeps none, as under encryption, it is an ordinary copy.
+    """
+    ending = pickle.MEMOIZE + pickle.STOP
+    if path := getattr(sent, "_path", None):
+        pickled = np.asarray(np.memmap(path, mode="r"))
+        if pickled[-len(ending) :].tobytes() == ending:
+            return pickled[-len(ending) - n_bytes : -len(ending)]
+    return np.frombuffer(sent.value, np.uint8)
+
+
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of neighbours whose sizes add up to about the limit."""
     for start, end in pairwise([*run_starts(np.cumsum(sizes, dtype=np.int64) // limit), len(sizes)]):

@@ -3,7 +3,7 @@
 Tasks count their own n-grams by hash, and :mod:`shelfwatch.llm.key_counts` adds them up. Each range of hashes
 becomes a *shard*: a filter of its longer n-grams, and the exact counts of its words.
 
-The shards are measured, and broadcast if a worker has room for both the filter and the words. A larger model stays
+The shards are measured, and broadcast if an executor has room for both the filter and the words. A larger model stays
 distributed and the probes travel to it instead, which gives the same scores.
 """
 
@@ -14,16 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.batches import segment_sums, text_blocks, text_slices
-from shelfwatch.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, build_words, quantise
+from shelfwatch.llm.bloom import LEVEL_COUNTS, build_words, quantise
 from shelfwatch.llm.compression import pack, unpack
 from shelfwatch.llm.documents import with_id
 from shelfwatch.llm.key_counts import PACKET_SCHEMA, add_up, deliver, first_packets
-from shelfwatch.llm.model_shards import PROBE_SCHEMA, Answers, Exchange, Parts, broadcast_parts
+from shelfwatch.llm.model_shards import PROBE_SCHEMA, Answers, Exchange, Parts, SentPart, broadcast_parts
 from shelfwatch.llm.ngrams import START, Tokens, is_single
 from shelfwatch.sources.workspace import materialize_counted, materialize_measured
 
@@ -32,8 +31,8 @@ TEXT_BYTES_PER_SHARD, TEXT_BYTES_PER_BLOCK = 4 * 2**20, 8 * 2**20
 TEXT_BYTES_PER_SCORE = 2**20
 BLOCKS_PER_TASK = 8
 MIN_SHARDS, SHARDS_PER_TASK = 32, 4
-# What each Python worker may hold: a filter of this size, and this many words at about twelve bytes each.
-MAX_BROADCAST_BYTES, MAX_BROADCAST_WORDS = 192 * 2**20, 8_000_000
+# An executor holds one copy of the filter, and each of its Python workers the words, at about twelve bytes each.
+MAX_BROADCAST_BYTES, MAX_BROADCAST_WORDS = 384 * 2**20, 8_000_000
 # Keys of several words keep this many bits more than it takes to number the corpus' bytes. They then collide far
 # less often than the filter errs, and travel in less than half the space.
 SPARE_KEY_BITS = 10
@@ -169,9 +168,9 @@ def _score(doc_ids: pa.Array, tokens: Tokens, totals: Totals, counts: Parts | An
 
 
 def _score_in_place(
-    parts: list[Broadcast], totals: Totals, batches: Iterator[pa.RecordBatch]
+    parts: list[SentPart], totals: Totals, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    counts = Parts([part.value for part in parts])
+    counts = Parts([part.open() for part in parts])
     for batch in text_slices(batches, TEXT_BYTES_PER_SCORE):
         yield from _score(batch["doc_id"], Tokens.of(batch["text"]), totals, counts)
 
@@ -228,5 +227,5 @@ def score_texts(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int
     docs, schema = docs.select("doc_id", "text"), with_id(docs, _SCORES)
     if model.filter_bytes > max_broadcast_bytes or model.totals.n_distinct > MAX_BROADCAST_WORDS:
         return _score_by_exchange(docs, model, schema)
-    parts = broadcast_parts(model.shards, model.n_shards, model.n_bytes)
+    parts = list(broadcast_parts(model.shards, model.n_shards, model.n_bytes))
     return docs.mapInArrow(partial(_score_in_place, parts, model.totals), schema)

@@ -4,17 +4,17 @@ A shard holds the filter of one range of n-gram keys, and the exact counts of th
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.batches import broadcast, look_up, run_starts, text_slices
+from shelfwatch.llm.batches import broadcast, look_up, mapped_bytes, run_starts, text_slices
 from shelfwatch.llm.bloom import LogFrequencyFilter, scaled
 from shelfwatch.llm.compression import pack, pack_keys, unpack_all, unpack_keys
 from shelfwatch.llm.ngrams import is_single
@@ -72,13 +72,29 @@ class Parts(NamedTuple):
         return self._ask(Counts.levels, ascending)
 
 
-def broadcast_parts(shards: DataFrame, n_shards: int, n_bytes: int) -> list[Broadcast]:
-    """The :class:`Counts` of runs of shards, which pass through the driver one at a time."""
-    n_parts, parts = min(n_bytes // PART_BYTES + 1, n_shards), []
+class SentPart(NamedTuple):
+    """A broadcast part of a model. The ``bits`` of its filter travel apart, so that workers can share them."""
+
+    rest: Broadcast
+    bits: Broadcast
+    n_bytes: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, counts: Counts) -> Self:
+        bits, rest = counts.filter.words.tobytes(), counts._replace(filter=counts.filter._replace(words=None))
+        return cls(broadcast(spark, rest), spark.sparkContext.broadcast(bits), len(bits))
+
+    def open(self) -> Counts:
+        rest = self.rest.value
+        return rest._replace(filter=rest.filter._replace(words=mapped_bytes(self.bits, self.n_bytes)))
+
+
+def broadcast_parts(shards: DataFrame, n_shards: int, n_bytes: int) -> Iterator[SentPart]:
+    """Runs of neighbouring shards, which pass through the driver one at a time."""
+    n_parts = min(n_bytes // PART_BYTES + 1, n_shards)
     for first, end in pairwise(n_shards * number // n_parts for number in range(n_parts + 1)):
-        rows = shards.where(f"shard >= {first} AND shard < {end}").collect()
-        parts.append(broadcast(shards.sparkSession, Counts.gather(rows, range(first, end), n_shards)))
-    return parts
+        held = shards.where(f"shard >= {first} AND shard < {end}")
+        yield SentPart.of(shards.sparkSession, Counts.gather(held.collect(), range(first, end), n_shards))
 
 
 class Answers:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from shelfwatch.llm import queries
+from shelfwatch.llm.batches import mapped_bytes
 from shelfwatch.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, build_words, quantise
 from shelfwatch.llm.compression import pack, pack_keys, unpack, unpack_keys
 from shelfwatch.llm.language_model import Smoothing, score_texts, train_language_model
@@ -135,6 +136,17 @@ def test_many_equal_rows_are_scored_in_small_blocks_by_several_copies_of_the_mod
     assert_same_rows(score_texts(docs, model, max_broadcast_bytes=0), [tuple(row.values()) for row in expected])
 
 
+@pytest.mark.parametrize("n_bytes", [8, 256, 65_528, 65_536, 3_000_000])
+def test_workers_map_the_very_bytes_that_were_broadcast(spark, n_bytes):
+    content = random.Random(n_bytes).randbytes(n_bytes)
+    sent = spark.sparkContext.broadcast(content)
+
+    def check(_: int) -> tuple[int, bool]:
+        return crc32(mapped_bytes(sent, n_bytes)), hasattr(sent, "_value")
+
+    assert spark.sparkContext.range(1, numSlices=1).map(check).collect() == [(crc32(content), False)]
+
+
 @pytest.mark.parametrize("values", [[], [0], [0, 255, 256], [1, 2**32, 2**63, 2**64 - 1]])
 def test_packed_numbers_come_back_unchanged(values):
     numbers = np.array(values, np.uint64)
