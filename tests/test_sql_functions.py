@@ -73,6 +73,9 @@ def test_functions_in_a_schema_serve_other_sessions_and_follow_new_rules(spark):
 
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_runs_a_statement_on_a_folder_of_tables(awkward_dir, tmp_path):
-    statement = "SELECT max(clean_price(price_text)) AS price FROM card_texts WHERE price_text LIKE '%руб.'"
+    statement = """
+        SELECT price_segment(site, NULL, clean_price(price_text)).segment AS segment,
+               max(clean_price(price_text)) AS top
+        FROM card_texts WHERE price_text LIKE '%руб.' GROUP BY 1"""
     run("sql", statement, "--tables", awkward_dir, "--output", tmp_path)
-    assert table(tmp_path) == [{"price": 199_950}]
+    assert table(tmp_path) == [{"segment": "Премиум", "top": 199_950}]
