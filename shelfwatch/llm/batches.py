@@ -36,7 +36,7 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
 
 
 def mapped_bytes(sent: Broadcast, n_bytes: int) -> np.ndarray:
-    """Broadcast ``bytes`` as an array that all Python workers of an executor share, instead of a copy for each.
+    """Broadcast bytes as an array that all Python workers of an executor share, instead of a copy for each.
 
     It maps the executor's file of the broadcast. Where Spark keeps none, as under encryption, it is an ordinary copy.
     """

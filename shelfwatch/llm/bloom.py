@@ -82,11 +82,9 @@ class LogFrequencyFilter(NamedTuple):
         for level in range(1, TOP_LEVEL + 1):
             if not len(rising):
                 break
-            entries, all_set = _entries(keys, level), np.ones(len(keys), np.uint8)
-            for multiplier in _HASHES:
-                bits = scaled(entries * multiplier, n_bits)
-                all_set &= octets[first_octets + (bits >> 3)] >> (bits.astype(np.uint8) & 7)
-            present = np.flatnonzero(all_set)
+            bits = scaled(_HASHES[:, None] * _entries(keys, level), n_bits)
+            probed = octets.take(first_octets + (bits >> 3)) >> (bits.astype(np.uint8) & 7)
+            present = np.flatnonzero(np.bitwise_and.reduce(probed, initial=1))
             keys, rising, first_octets, n_bits = (values[present] for values in (keys, rising, first_octets, n_bits))
             found[rising] = level
         return found

@@ -107,12 +107,12 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
     n_shards = max(math.ceil(n_bytes / TEXT_BYTES_PER_SHARD), MIN_SHARDS)
     key_bits = min(n_bytes.bit_length() + SPARE_KEY_BITS, 63)
 
-    def build(shard: tuple[pa.Scalar, ...], packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(group: tuple[pa.Scalar, ...], packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = add_up(packets)
         single = is_single(keys)
         stored, is_token = ~single & (counts >= smoothing.min_count), single & (keys != START)
         row = {
-            "shard": shard[0].as_py(),
+            "shard": group[-1].as_py(),
             "filter": build_words(keys[stored], quantise(counts[stored]) - smoothing.implied_levels).tobytes(),
             "words": keys[single].tobytes(),
             "word_counts": counts[single].tobytes(),
@@ -123,8 +123,10 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
 
     count = partial(_count, smoothing.order, key_bits, n_shards)
     packets = deliver(docs.select("text").mapInArrow(count, PACKET_SCHEMA), n_shards)
-    n_tasks = max(n_shards // SHARDS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
-    by_shard = packets.repartitionById(min(n_tasks, n_shards), "shard").groupBy("shard")
+    n_tasks = min(max(n_shards // SHARDS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism), n_shards)
+    # Neighbouring shards share a file, so a part of the model is read without the rest.
+    dealt = packets.selectExpr("*", f"int(shard * {n_tasks}L div {n_shards}) AS task")
+    by_shard = dealt.repartitionById(n_tasks, "task").groupBy("task", "shard")
     shards, measured = materialize_measured(
         by_shard.applyInArrow(build, _SHARD_SCHEMA),
         n_bytes="coalesce(sum(length(filter)), 0)",

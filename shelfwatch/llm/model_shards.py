@@ -4,6 +4,7 @@ A shard holds the filter of one range of n-gram keys, and the exact counts of th
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -81,8 +82,8 @@ class SentPart(NamedTuple):
 
     @classmethod
     def of(cls, spark: SparkSession, counts: Counts) -> Self:
-        bits, rest = counts.filter.words.tobytes(), counts._replace(filter=counts.filter._replace(words=None))
-        return cls(broadcast(spark, rest), spark.sparkContext.broadcast(bits), len(bits))
+        bits, rest = counts.filter.words, counts._replace(filter=counts.filter._replace(words=None))
+        return cls(broadcast(spark, rest), spark.sparkContext.broadcast(pickle.PickleBuffer(bits)), bits.nbytes)
 
     def open(self) -> Counts:
         rest = self.rest.value
@@ -94,7 +95,7 @@ def broadcast_parts(shards: DataFrame, n_shards: int, n_bytes: int) -> Iterator[
     n_parts = min(n_bytes // PART_BYTES + 1, n_shards)
     for first, end in pairwise(n_shards * number // n_parts for number in range(n_parts + 1)):
         held = shards.where(f"shard >= {first} AND shard < {end}")
-        yield SentPart.of(shards.sparkSession, Counts.gather(held.collect(), range(first, end), n_shards))
+        yield SentPart.of(shards.sparkSession, Counts.gather(held.toLocalIterator(), range(first, end), n_shards))
 
 
 class Answers:

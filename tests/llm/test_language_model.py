@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pickle import PickleBuffer
 from zlib import crc32
 
 import numpy as np
@@ -139,7 +140,7 @@ def test_many_equal_rows_are_scored_in_small_blocks_by_several_copies_of_the_mod
 @pytest.mark.parametrize("n_bytes", [8, 256, 65_528, 65_536, 3_000_000])
 def test_workers_map_the_very_bytes_that_were_broadcast(spark, n_bytes):
     content = random.Random(n_bytes).randbytes(n_bytes)
-    sent = spark.sparkContext.broadcast(content)
+    sent = spark.sparkContext.broadcast(PickleBuffer(bytearray(content)))
 
     def check(_: int) -> tuple[int, bool]:
         return crc32(mapped_bytes(sent, n_bytes)), hasattr(sent, "_value")
