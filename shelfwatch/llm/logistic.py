@@ -5,8 +5,8 @@ from typing import NamedTuple
 import numpy as np
 
 FEATURE_BITS = 22
-# A model keeps all features that speak clearly for its category, by the G-test.
-MIN_EVIDENCE = 9.0
+# A model keeps all features that speak clearly for its category, by the G-test, and are this much commoner in it.
+MIN_EVIDENCE, MIN_LIFT = 9.0, 2
 L1_PENALTY, L2_PENALTY = 0.2, 0.01
 ITERATIONS = 200
 NEVER = -30.0
@@ -21,12 +21,13 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
     def only(self, chosen: np.ndarray) -> "SparseRows":
-        """The cells of the chosen features, which are renumbered by their position."""
+        """The cells of the chosen features, renumbered by their position, with the logarithm of 1 + each value."""
         position = np.full(2**FEATURE_BITS, -1, np.int32)
         position[chosen] = np.arange(len(chosen))
         renumbered = position[self.features]
         kept = np.flatnonzero(renumbered >= 0)
-        return SparseRows(self.n_rows, self.rows[kept].astype(int), renumbered[kept].astype(int), self.values[kept])
+        damped = np.log1p(self.values[kept], dtype=np.float32)
+        return SparseRows(self.n_rows, self.rows[kept].astype(int), renumbered[kept].astype(int), damped)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.features], self.n_rows)
@@ -59,14 +60,14 @@ class LinearModel(NamedTuple):
 
 
 def _telling_features(rows: SparseRows, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-    """The features whose presence is surely commoner among the positive rows than among the negative ones."""
+    """The features whose presence is surely and markedly commoner among the positive rows than the negative ones."""
 
     def log_likelihood(yes: np.ndarray, no: np.ndarray) -> np.ndarray:
         return sum(n * np.log(np.maximum(n, 1) / np.maximum(yes + no, 1)) for n in (yes, no))
 
     yes, no = (np.bincount(rows.features[side[rows.rows]], minlength=2**FEATURE_BITS) for side in (positive, negative))
     n_yes, n_no = positive.sum(), negative.sum()
-    candidates = np.flatnonzero(yes * n_no > no * n_yes)
+    candidates = np.flatnonzero(yes * n_no > MIN_LIFT * no * n_yes)
     yes, no = yes[candidates], no[candidates]
     evidence = 2 * (log_likelihood(yes, no) + log_likelihood(n_yes - yes, n_no - no) - log_likelihood(n_yes, n_no))
     return candidates[evidence >= MIN_EVIDENCE]

@@ -79,7 +79,7 @@ def load_chain(spark: SparkSession, path: str) -> ClassifierChain:
 def window_features(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
     """The windows of the texts in a row, and how many each has: as few as hold it, of equal size, and at least one.
 
-    Features are hashed words, word stems and word endings, each with the logarithm of 1 + its count in the window.
+    Features are hashed words, word stems and word endings, each with its count in the window.
     """
     words = split_words(texts)
     n_windows = np.maximum(-(-words.counts // WINDOW_WORDS), 1)
@@ -98,8 +98,8 @@ def window_features(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
     cells = np.sort(np.concatenate(cells)).view(np.int64)
     starts = run_starts(cells)
     rows, features = np.divmod(cells[starts], 2**FEATURE_BITS)
-    values = np.log1p(np.diff(starts, append=len(cells)), dtype=np.float32)
-    return SparseRows(n_windows.sum(), rows.astype(np.int32), features.astype(np.int32), values), n_windows
+    counts = np.diff(starts, append=len(cells)).astype(np.int16)
+    return SparseRows(n_windows.sum(), rows.astype(np.int32), features.astype(np.int32), counts), n_windows
 
 
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +108,7 @@ def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         windows, cells = np.append(0, n_windows.cumsum()), np.searchsorted(found.rows, np.arange(found.n_rows + 1))
         lists = {
             "features": pa.ListArray.from_arrays(cells[windows], found.features),
-            "values": pa.ListArray.from_arrays(cells[windows], found.values),
+            "counts": pa.ListArray.from_arrays(cells[windows], found.values),
             "sizes": pa.ListArray.from_arrays(windows, np.diff(cells)),
         }
         yield pa.record_batch({name: batch[name] for name in ("content_hash", "truths", "weight")} | lists)
@@ -140,7 +140,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[st
     sample = sized_join(docs.select(*row_key("text"), "text"), chosen, ROW_KEY)
     schema = """
         content_hash bigint, truths array<double>, weight double,
-        features array<int>, values array<float>, sizes array<bigint>"""
+        features array<int>, counts array<smallint>, sizes array<bigint>"""
     return sample.mapInArrow(_with_features, schema).dropDuplicates(["content_hash"]).toArrow().sort_by("content_hash")
 
 
@@ -169,9 +169,9 @@ def train_chain(
     if not categories or n_folds < 2:
         raise ValueError("A chain needs at least one category and two folds.")
     sample = _training_sample(docs, labels, categories, bounds)
-    flat = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values", "truths", "sizes"))
-    features, values, truths, sizes = flat
-    rows = SparseRows(len(sizes), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), features, values)
+    flat = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "counts", "truths", "sizes"))
+    features, counts, truths, sizes = flat
+    rows = SparseRows(len(sizes), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), features, counts)
     n_windows, weights = pc.list_value_length(sample["sizes"]).to_numpy(), sample["weight"].to_numpy().copy()
     folds = np.repeat(sample["content_hash"].to_numpy() % n_folds, n_windows)
     del sample
