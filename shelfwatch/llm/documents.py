@@ -8,8 +8,8 @@ from shelfwatch.functions.arrays import let
 from shelfwatch.functions.text import or_empty
 from shelfwatch.operators.skew import sized_join
 
-WORD = r"[^\x20\x09-\x0D]+"
-_IRREGULAR_GAP = r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]"
+WORD = r"[^ \t\n\x0B\f\r]+"
+_IRREGULAR_GAP = r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]"
 
 ROW_KEY = ["id_hash", "content_hash"]
 
