@@ -33,6 +33,7 @@ from shelfwatch.streaming import vacancies as vacancy_streams
 log = logging.getLogger(__name__)
 
 ROWS_TO_SHOW = 50
+SETTLE_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -221,8 +222,10 @@ def stream(run: Run) -> None:
 def watch(run: Run) -> None:
     """Classify the .html and .json files that crawlers save, every minute or once over what is there."""
     first, *more = run.options.folders
+    usual = 0 if run.options.once else SETTLE_SECONDS
+    settle = usual if run.options.settle is None else run.options.settle
     job = partial(crawler_files.start_crawler_watch, selectors=run.selectors(), rules=run.rules(), more_roots=more)
-    landing.run(job, _source(run, first))
+    landing.run(partial(job, settle_seconds=settle), _source(run, first))
 
 
 def _deliver(run: Run, result: DataFrame) -> None:
@@ -277,6 +280,7 @@ OPTIONS = {
     "--every": {"default": "1 minute", "help": "time between batches (default: %(default)s)"},
     "--batch-bytes": {"type": int, "default": landing.BATCH_BYTES, "help": "most input per batch (default: 32 GiB)"},
     "--once": {"action": "store_true", "help": "process what has landed, then stop"},
+    "--settle": {"type": int, "help": f"seconds a file must lie unchanged (default: {SETTLE_SECONDS}, 0 with --once)"},
     "--until": {"type": _instant, "help": "ISO time, by default in UTC, up to which everything has landed"},
     "--format": {"choices": ["parquet", "json", "csv"], "default": "parquet"},
 }
@@ -303,7 +307,7 @@ COMMANDS = {
     salary_mean: "--vacancies|--exports [--collection]",
     salary_bands: "--vacancies|--exports --output [--collection]",
     stream: "job --landing --output [--every] [--once] [--until] [--batch-bytes] [--model] [--settings]",
-    watch: "--folders --output [--every] [--once] [--batch-bytes] [--settings]",
+    watch: "--folders --output [--every] [--once] [--settle] [--batch-bytes] [--settings]",
     query: "query --tables [--output] [--format]",
     sql: "statement --tables [--output] [--format] [--settings]",
 }

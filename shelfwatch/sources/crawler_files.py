@@ -1,7 +1,8 @@
 """The raw files that crawlers save, as a stream and as the tables of pages and snapshots that they stand for.
 
-A file has to appear whole, as it does when it is renamed into place, and under a path that wasn't used before.
-Its id is the number before a '~' at the start of its name, or else a hash of its path.
+Crawlers number their pages anew in every run and write them in place, so one path holds many *saves* over time. Spark's
+file source delivers the first. The later ones are found by their *stamp*, the second of writing and the length.
+The id of a first save is the number before a '~' at the start of its name, if there is one. Any other id is a hash.
 """
 
 import re
@@ -9,14 +10,19 @@ from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import sql_text
+from shelfwatch.operators.skew import sized_join
 from shelfwatch.sources import filesystem
 from shelfwatch.sources.folders import as_snapshot_files, decoded, with_names
-from shelfwatch.sources.overlooked import overlooked_files
+from shelfwatch.sources.overlooked import can_open, list_files, read_listed
+from shelfwatch.sources.workspace import materialize_counted
 
 PAGE_SUFFIX, SNAPSHOT_SUFFIX = SUFFIXES = (".html", ".json")
-FILE_SCHEMA = "path string, modified timestamp, text string, names array<string>"
+# The last save that was taken from each path. Without a stamp, the path is waiting to be read.
+LEDGER_SCHEMA = "path string, stamp struct<second: bigint, length: bigint>, save_no int"
+SAVE_SCHEMA = f"{LEDGER_SCHEMA}, modified timestamp, text string, names array<string>"
 
 _WATCHING = {
     "recursiveFileLookup": True,
@@ -27,27 +33,79 @@ _WATCHING = {
 }
 
 
+def _stamp(length: str) -> str:
+    return f"named_struct('second', unix_seconds(modified), 'length', bigint({length})) AS stamp"
+
+
+def _opened(files: DataFrame, root: str) -> DataFrame:
+    return with_names(decoded(files.selectExpr("*", _stamp("length(content)"), f"{sql_text(root)} AS root")), root)
+
+
 def watch_folders(spark: SparkSession, roots: Sequence[str], batch_bytes: int | None = None) -> DataFrame:
-    """A stream of the pages and snapshots below the roots, in rows of ``FILE_SCHEMA``. Missing roots are made."""
+    """A stream of the pages and snapshots under new paths below the roots. Missing roots are made.
+
+    Every trigger gives a batch, if only an empty one, so that :func:`new_saves` can look at the old paths too.
+    """
 
     def watch(root: str) -> DataFrame:
         filesystem.make_folder(spark, root)
         reader = spark.readStream.format("binaryFile").options(**_WATCHING)
         limited = reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
         files = limited.schema("path string, modificationTime timestamp, length bigint, content binary").load(root)
-        return with_names(decoded(files.withColumnRenamed("modificationTime", "modified")), root)
+        return _opened(files.selectExpr("path", "modificationTime AS modified", "content"), root)
 
-    return reduce(DataFrame.union, map(watch, roots))
+    pulse = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    nothing = pulse.where("value < 0").selectExpr("string(NULL) AS path")
+    return reduce(DataFrame.union, map(watch, roots)).unionByName(nothing, allowMissingColumns=True)
 
 
-def passed_over(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
-    """The empty and the hidden files below the roots, which :func:`watch_folders` never delivers."""
-    trees = (with_names(decoded(overlooked_files(spark, root, SUFFIXES)), root) for root in roots)
-    return reduce(DataFrame.union, trees)
+def _due(batch: DataFrame, roots: Sequence[str], ledger: DataFrame) -> DataFrame:
+    """The paths with a save that wasn't taken yet. An ordinary new path is left until Spark's source delivers it."""
+    listings = (
+        list_files(batch.sparkSession, root, SUFFIXES).selectExpr(
+            "path", "false", _stamp("length"), sql_text(root), "is_overlooked"
+        )
+        for root in roots
+    )
+    delivered = batch.selectExpr("path", "true AS is_delivered", "stamp AS found", "root", "false AS is_overlooked")
+    return (
+        reduce(DataFrame.union, listings, delivered)
+        .groupBy("path")
+        .agg(F.expr("max(struct(is_delivered, found, root, is_overlooked)) AS file"))
+        .select("path", "file.*")
+        .join(ledger, "path", "left")
+        .where("(is_delivered OR is_overlooked OR save_no IS NOT NULL) AND NOT found <=> stamp")
+        .selectExpr("path", "root", "is_delivered", "coalesce(save_no, 0) AS n_taken")
+    )
+
+
+def new_saves(batch: DataFrame, roots: Sequence[str], ledger: DataFrame, settle_seconds: int = 0) -> DataFrame | None:
+    """What a batch of :func:`watch_folders` and a look at the roots add to the ledger, in rows of ``SAVE_SCHEMA``.
+
+    That includes the empty, the hidden and the rewritten files, which Spark's source never delivers. A file that has
+    changed within ``settle_seconds`` may be half written, and gets a row without stamp or text. None if nothing is new.
+    """
+    listed = [root for root in roots if can_open(batch.sparkSession, root)]
+    due, n_due = materialize_counted(_due(batch, listed, ledger))
+    if not n_due:
+        return None
+    missed = due.where("NOT is_delivered")
+    fetched = (_opened(read_listed(missed.where(F.col("root") == root), root), root) for root in listed)
+    # A file can wait only where a listing will find it again.
+    waits = F.col("root").isin(listed) & F.expr(f"abs(unix_seconds(now()) - stamp.second) < {settle_seconds:d}")
+    return sized_join(reduce(DataFrame.unionByName, fetched, batch), due, ["path", "root"], row_id="path").select(
+        "path",
+        F.when(~waits, F.col("stamp")).alias("stamp"),
+        (F.col("n_taken") + (~waits).cast("int")).alias("save_no"),
+        "modified",
+        F.when(~waits, F.col("text")).alias("text"),
+        "names",
+    )
 
 
-def _given_id(file_name: str) -> str:
-    return rf"try_cast(regexp_extract({file_name}, r'\A(-?\d+)~') AS bigint)"
+def _id(file_name: str) -> str:
+    given = rf"try_cast(regexp_extract({file_name}, r'\A(-?\d+)~') AS bigint)"
+    return f"IF(save_no = 1, coalesce({given}, xxhash64(path)), xxhash64(path, save_no))"
 
 
 def saved_pages(files: DataFrame, sites: Collection[str]) -> DataFrame:
@@ -60,7 +118,7 @@ def saved_pages(files: DataFrame, sites: Collection[str]) -> DataFrame:
     nearest_first = "slice(reverse(split(path, '/')), 1, size(names) + 1)"
     named = f"array_remove(transform({nearest_first}, name -> regexp_extract(name, {opening})), '')"
     return files.where(f"endswith(path, '{PAGE_SUFFIX}')").selectExpr(
-        f"coalesce({_given_id('element_at(names, -1)')}, xxhash64(path)) AS page_id",
+        f"{_id('element_at(names, -1)')} AS page_id",
         f"coalesce(get({named}, 0), '') AS site",
         "array_join(slice(names, 1, size(names) - 1), '/') AS folder",
         "element_at(names, -1) AS file_name",
@@ -72,5 +130,4 @@ def saved_pages(files: DataFrame, sites: Collection[str]) -> DataFrame:
 
 def saved_snapshots(files: DataFrame) -> DataFrame:
     """The ``.json`` files as ``listing_files``."""
-    snapshots = as_snapshot_files(files.where(f"endswith(path, '{SNAPSHOT_SUFFIX}')"))
-    return snapshots.selectExpr(f"coalesce({_given_id('file_name')}, file_id) AS file_id", "* EXCEPT (file_id)")
+    return as_snapshot_files(files.where(f"endswith(path, '{SNAPSHOT_SUFFIX}')"), _id("file_name"))

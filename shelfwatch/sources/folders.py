@@ -28,8 +28,8 @@ class UnreadableFile(ValueError):
 
 
 def decoded(files: DataFrame) -> DataFrame:
-    """The ``path``, ``modified`` time and ``text`` of files with a ``content``; the text is null unless it is UTF-8."""
-    return files.selectExpr("path", "modified", "try_validate_utf8(string(content)) AS text")
+    """Files with their ``text`` in place of their ``content``; the text is null unless it is UTF-8."""
+    return files.selectExpr("* EXCEPT (content)", "try_validate_utf8(string(content)) AS text")
 
 
 def with_names(files: DataFrame, root: str) -> DataFrame:
@@ -73,15 +73,16 @@ def read_saved_pages(spark: SparkSession, path: str, site: str) -> DataFrame:
     )
 
 
-def as_snapshot_files(files: DataFrame) -> DataFrame:
-    """Decoded files, :func:`with_names`, as ``listing_files``."""
+def as_snapshot_files(files: DataFrame, file_id: str = "xxhash64(path)") -> DataFrame:
+    """Decoded files, :func:`with_names`, as ``listing_files``. ``file_id`` is SQL, which may use the ``file_name``."""
     return (
         files.selectExpr("*", r"path RLIKE r'\.json/part-[^/]*$' AS is_part")
         .selectExpr("*", "array_size(names) - int(is_part) AS depth")
+        .selectExpr("*", "coalesce(nullif(get(names, depth - 1), ''), substring_index(path, '/', -1)) AS file_name")
         .selectExpr(
-            "xxhash64(path) AS file_id",
+            f"{file_id} AS file_id",
             "array_join(slice(names, 1, greatest(depth - 1, 0)), '/') AS folder",
-            "coalesce(nullif(get(names, depth - 1), ''), substring_index(path, '/', -1)) AS file_name",
+            "file_name",
             "modified AS landed_at",
             r"IF(is_part, concat('[', replace(btrim(text, '\n'), '\n', ','), ']'), text) AS body",
         )

@@ -7,6 +7,7 @@ The tree is listed level by level, and the folders of each level are dealt out a
 import logging
 import sys
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 
 _HIDDEN = ("_", ".")
 _SCHEMA = "path string, modified timestamp, content binary"
+_LISTING = "path string, modified timestamp, length bigint, is_overlooked boolean"
 
 Suffix = str | tuple[str, ...]
 
@@ -55,34 +57,79 @@ def _list(root: str, suffix: Suffix, batches: Iterator[pa.RecordBatch]) -> Itera
                 yield pa.RecordBatch.from_pylist(rows)
 
 
-def _find(spark: SparkSession, root: str, top: str, suffix: Suffix) -> DataFrame:
-    folders, n_folders, files = spark.range(1, numPartitions=1).select(F.lit(top).alias("path")), 1, []
+def _find(spark: SparkSession, root: str, suffix: Suffix) -> DataFrame:
+    """The root, the folders below it and the overlooked files, by their paths inside the store."""
+    # The helpers travel with the task, so executors need no copy of this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    _, top = open_store(root)
+    level = spark.range(1, numPartitions=1).select(F.lit(top).alias("path"), F.lit(True).alias("is_folder"))
+    levels, n_folders = [level], 1
     while n_folders:
-        dealt = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
+        dealt = level.where("is_folder").repartition(min(n_folders, spark.sparkContext.defaultParallelism))
         listed = dealt.mapInArrow(partial(_list, root, suffix), "path string, is_folder boolean")
         level, n_folders = materialize_counted(listed, "is_folder")
-        folders = level.where("is_folder").select("path")
-        files.append(level.where("NOT is_folder").select("path"))
-    return reduce(DataFrame.union, files)
+        levels.append(level)
+    return reduce(DataFrame.union, levels)
+
+
+def _describe(root: str, suffix: Suffix, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, top = open_store(root)
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        rows = [
+            {
+                "path": root + file.path.removeprefix(top),
+                "modified": file.mtime,
+                "length": file.size,
+                "is_overlooked": _is_overlooked(file, top),
+            }
+            for file in store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            if file.is_file and file.path.endswith(suffix)
+        ]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A file's time is taken after its content, so a write during the reading shows. A file that is gone has no row."""
     store, top = open_store(root)
-    for batch in batches:
-        for file in store.get_file_info(batch["path"].to_pylist()):
-            with store.open_input_file(file.path) as opened:
-                row = {"path": root + file.path.removeprefix(top), "modified": file.mtime, "content": opened.read()}
-            yield pa.RecordBatch.from_pylist([row])
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with suppress(FileNotFoundError), store.open_input_file(path) as opened:
+            content = opened.read()
+            if modified := store.get_file_info(path).mtime:
+                row = {"path": root + path.removeprefix(top), "modified": modified, "content": content}
+                yield pa.RecordBatch.from_pylist([row])
 
 
-def overlooked_files(spark: SparkSession, path: str, suffix: Suffix) -> DataFrame:
-    """The ``path``, ``modified`` time and ``content`` of such files below a path."""
-    root = filesystem.qualified(spark, path)
+def can_open(spark: SparkSession, path: str) -> bool:
+    """Whether Arrow has a file system for the path. If not, a warning says what that costs."""
     try:
-        _, top = open_store(root)
+        open_store(filesystem.qualified(spark, path))
     except (OSError, pa.ArrowException) as error:
-        log.warning("Empty and hidden files below %s are not read, as Arrow can't open it: %s", path, error)
+        log.warning("Empty, hidden and rewritten files below %s are not read, as Arrow can't open it: %s", path, error)
+        return False
+    return True
+
+
+def overlooked_files(spark: SparkSession, path: str, suffix: Suffix) -> DataFrame:
+    """The ``path``, ``modified`` time and ``content`` of such files below a path."""
+    if not can_open(spark, path):
         return no_rows(spark, _SCHEMA)
-    # The helpers travel with the task, so executors need no copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return _find(spark, root, top, suffix).repartition("path").mapInArrow(partial(_read, root), _SCHEMA)
+    root = filesystem.qualified(spark, path)
+    files = _find(spark, root, suffix).where("NOT is_folder")
+    return files.repartition("path").mapInArrow(partial(_read, root), _SCHEMA)
+
+
+def list_files(spark: SparkSession, folder: str, suffix: Suffix) -> DataFrame:
+    """The ``path``, ``modified`` time and ``length`` of all files below a folder, and if each ``is_overlooked``."""
+    root = filesystem.qualified(spark, folder)
+    folders = _find(spark, root, suffix).where("is_folder").repartition(spark.sparkContext.defaultParallelism, "path")
+    return folders.mapInArrow(partial(_describe, root, suffix), _LISTING)
+
+
+def read_listed(files: DataFrame, folder: str) -> DataFrame:
+    """The ``path``, ``modified`` time and ``content`` of some of the files that :func:`list_files` found there."""
+    spark = files.sparkSession
+    root = filesystem.qualified(spark, folder)
+    _, top = open_store(root)
+    inside = files.select(F.concat(F.lit(top), F.expr(f"substring(path, {len(root) + 1})")).alias("path"))
+    return inside.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(partial(_read, root), _SCHEMA)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.config.rules import SegmentRules
@@ -13,7 +12,14 @@ from shelfwatch.operators.listings import with_amount
 from shelfwatch.operators.segments import classify
 from shelfwatch.operators.sites import MARKETPLACES, extract_listings
 from shelfwatch.operators.snapshot_files import LOADED, loaded_records, read_files
-from shelfwatch.sources.crawler_files import FILE_SCHEMA, passed_over, saved_pages, saved_snapshots, watch_folders
+from shelfwatch.sources.crawler_files import (
+    LEDGER_SCHEMA,
+    SAVE_SCHEMA,
+    new_saves,
+    saved_pages,
+    saved_snapshots,
+    watch_folders,
+)
 from shelfwatch.sources.keyed import KeyedTable
 from shelfwatch.sources.store import together
 from shelfwatch.streaming.landing import Stream, computed_once
@@ -50,32 +56,40 @@ def _statuses(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def start_crawler_watch(
-    stream: Stream, selectors: Sequence[Selector], rules: SegmentRules, more_roots: Sequence[str] = ()
+    stream: Stream,
+    selectors: Sequence[Selector],
+    rules: SegmentRules,
+    more_roots: Sequence[str] = (),
+    settle_seconds: int = 0,
 ) -> list[StreamingQuery]:
-    """Append the listings of each new ``.html`` and ``.json`` file to ``classified``, and its status to ``files``.
+    """Append the listings of each saved ``.html`` and ``.json`` file to ``classified``, and its status to ``files``.
 
-    The landing folder and ``more_roots`` are watched to any depth. Spark's file source leaves out empty and hidden
-    files, so each batch looks for those itself. It first enters them in ``passed_over`` under its own label, and so
-    takes the very same files if it has to be run again.
+    The landing folder and ``more_roots`` are watched to any depth. A path that is written again counts as a new file,
+    and one that has changed within ``settle_seconds`` waits for a later batch. Each batch first stores its texts in
+    ``saves``. If it has to be run again it takes those, even if a crawler has overwritten the files in the meantime.
     """
     spark, roots = stream.spark, [stream.landing, *more_roots]
     sites = {*MARKETPLACES, *(selector.site for selector in selectors)}
-    classified, statuses = stream.table("classified"), stream.table("files")
-    ledger = KeyedTable(stream.table("passed_over"), f"{FILE_SCHEMA}, batch string", ["path"])
+    saves, classified, statuses = map(stream.table, ("saves", "classified", "files"))
+    ledger = KeyedTable(stream.table("paths"), LEDGER_SCHEMA, ["path"])
 
-    def claim_passed_over(label: str) -> DataFrame:
-        unseen = passed_over(spark, roots).join(ledger.current(), "path", "anti")
-        ledger.update(unseen.withColumn("batch", F.lit(label)), label)
-        return ledger.current().where(F.col("batch") == label).drop("batch")
+    def receive(batch: DataFrame, label: str) -> str | None:
+        with computed_once(batch):
+            found = new_saves(batch, roots, ledger.current(), settle_seconds)
+            return None if found is None else saves.add(found, label)
 
     def write(batch: DataFrame, label: str) -> None:
-        files = batch.unionByName(claim_passed_over(label)).coalesce(spark.sparkContext.defaultParallelism)
+        if not (folder := saves.find(label) or receive(batch.coalesce(spark.sparkContext.defaultParallelism), label)):
+            return
+        received = saves.read([folder], SAVE_SCHEMA)
+        files = received.where("stamp IS NOT NULL")
         pages, snapshots = saved_pages(files, sites), read_files(saved_snapshots(files))
-        with computed_once(files), computed_once(snapshots):
+        with computed_once(snapshots):
             together(
                 spark,
                 lambda: classified.add(classify(_listings(pages, snapshots, selectors), rules), label),
                 lambda: statuses.add(_statuses(pages, snapshots), label),
+                lambda: ledger.update(received.select("path", "stamp", "save_no"), label),
             )
 
     return [stream.for_each_batch(watch_folders(spark, roots, stream.batch_bytes), "classified", write)]

@@ -90,3 +90,71 @@ def test_a_batch_that_is_stopped_between_its_tables_loses_and_doubles_nothing(sp
         put(tmp_path / "saved/ozon" / name, RECORDS)
     landing.run(WATCH, stream)
     assert_same_rows(by_file(stream).select("file_name", "item_no"), [(name, n) for name in names for n in (0, 1)])
+
+
+def save(path, content: str, second: int) -> None:
+    os.utime(put(path, content), (second, second))
+
+
+def priced(amount: int) -> str:
+    return f'[{{"name": "Неттоп", "price": {amount}}}]'
+
+
+def test_every_crawl_counts_although_it_saves_under_the_same_names(spark, tmp_path):
+    root = tmp_path / "saved 100%"
+    stream = Stream(spark, str(root), str(tmp_path / "out"))
+    save(root / "avito1.html", AVITO_CARDS, 1_000)
+    save(root / "avito2.html", "", 1_000)
+    save(root / "ozon/7~pc.json", priced(1), 1_000)
+    save(root / "ozon/_hidden.json", priced(2), 1_000)
+    save(root / "ozon/untouched.json", priced(3), 1_000)
+    landing.run(WATCH, stream)
+    # The second crawl brings no new path.
+    save(root / "avito1.html", AVITO_CARDS, 1_060)
+    save(root / "avito2.html", AVITO_CARDS, 1_060)
+    save(root / "ozon/7~pc.json", priced(4), 1_060)
+    save(root / "ozon/_hidden.json", priced(50), 1_000)
+    landing.run(WATCH, stream)
+    landing.run(WATCH, stream)
+
+    rows = by_file(stream).select("file_name", "amount")
+    pages = [("avito1.html", 35_000_000)] * 2 + [("avito2.html", 35_000_000)]
+    records = [("7~pc.json", 1), ("7~pc.json", 4), ("_hidden.json", 2), ("_hidden.json", 50), ("untouched.json", 3)]
+    assert_same_rows(rows, pages + records)
+    filled = file_statuses(stream).where("file_name = 'avito2.html'")
+    assert_same_rows(filled.selectExpr("unix_seconds(saved_at)", "status"), [(1_000, "missing"), (1_060, "ok")])
+    assert len(stream.table("classified").folders) == 2
+
+
+def test_a_file_that_is_still_being_written_waits_until_it_is_whole(spark, tmp_path):
+    root, stream = tmp_path / "saved", Stream(spark, str(tmp_path / "saved"), str(tmp_path / "out"))
+    command = ("watch", "--once", "--settle", "600", "--folders", root, "--output", tmp_path / "out")
+    save(root / "ozon/old.json", priced(1), 1_000)
+    put(root / "ozon/growing.json", priced(2)[:10])
+    put(root / "ozon/opened.json", "")
+    run(*command)
+    assert_same_rows(file_statuses(stream).select("file_name"), [("old.json",)])
+    save(root / "ozon/growing.json", priced(2), 2_000)
+    save(root / "ozon/opened.json", priced(3), 2_000)
+    run(*command)
+    assert rejected_files(stream).isEmpty()
+    assert_same_rows(
+        by_file(stream).select("file_name", "amount"), [("old.json", 1), ("growing.json", 2), ("opened.json", 3)]
+    )
+
+
+def test_a_save_that_is_overwritten_while_its_batch_is_stopped_is_not_lost(spark, tmp_path, monkeypatch):
+    stream, add = Stream(spark, str(tmp_path / "saved"), str(tmp_path / "out")), Table.add
+
+    def add_all_but_listings(table: Table, *arguments, **options):
+        if table.path.endswith("/classified"):
+            raise InterruptedError
+        return add(table, *arguments, **options)
+
+    save(tmp_path / "saved/ozon/pc.json", priced(1), 1_000)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "add", add_all_but_listings)
+        landing.run(WATCH, stream)
+    save(tmp_path / "saved/ozon/pc.json", priced(2), 1_060)
+    landing.run(WATCH, stream)
+    assert_same_rows(by_file(stream).select("file_name", "amount"), [("pc.json", 1), ("pc.json", 2)])
