@@ -18,7 +18,7 @@ from shelfwatch.sources.workspace import materialize
 
 CHUNK_LENGTH = 10 * MINUTE
 
-_NEVER = 2**63 - 1
+NEVER = 2**63 - 1
 
 Ends = tuple[str, str]
 
@@ -50,7 +50,7 @@ def with_overlap(
     has both its ends, and may be a single instant. Time under several spans counts once. An interval that lacks its
     start or ends before it, an empty period and a null key overlap nothing. ``row_id`` spreads periods with equal ends.
     """
-    start, end = (f"coalesce(unix_micros({name}), {_NEVER})" for name in period)
+    start, end = (f"coalesce(unix_micros({name}), {NEVER})" for name in period)
     bounded = materialize(periods.selectExpr("*", f"{start} AS _start", f"greatest({start}, {end}) AS _end"))
     asked = bounded.selectExpr(*keys, "explode(array(_start, _end)) AS instant")
     events = _edges(spans, keys, *span).unionByName(asked, allowMissingColumns=True)

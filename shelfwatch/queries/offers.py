@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.config.rules import load_rules
-from shelfwatch.operators import assortments, comparables, matching, offers, price_checks, reports, segments
+from shelfwatch.operators import (
+    assortments,
+    comparables,
+    matching,
+    offers,
+    price_checks,
+    reports,
+    segments,
+    undercutting,
+)
 from shelfwatch.plans import offer_store
 from shelfwatch.sources.deliveries import cut_by_arrival
 from shelfwatch.sources.store import Table
@@ -99,6 +108,16 @@ def cross_platform_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.price_gaps(_listings(spark, data_dir), load_rules(spark, data_dir))
 
 
+def best_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense each product's lowest daily price across platforms into the periods in which it stayed the same."""
+    return undercutting.best_price_history(_listings(spark, data_dir))
+
+
+def offer_undercut_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when, where and by how much each offer was undercut by the same product on another platform."""
+    return undercutting.undercut_periods(_listings(spark, data_dir))
+
+
 def match_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair offers on different platforms whose titles share at least four fifths of their words."""
     return matching.similar_products(_listings(spark, data_dir))

@@ -131,6 +131,32 @@ SELECT array_to_string(words, ' ') AS product_key, count(DISTINCT platform) AS n
 FROM {classified(_PRODUCT_OFFERS)} GROUP BY product_key HAVING n_platforms > 1
 """
 
+BEST_PRICE_HISTORY = rf"""
+WITH daily AS (
+    SELECT array_to_string(list_sort(list_distinct(regexp_extract_all(lower(name), '[\pL\pN]+'))), ' ') AS product_key,
+           {utc_day("snapshot_ts")} AS day, first(platform ORDER BY amount, platform) AS best_platform,
+           min(amount) AS best_amount
+    FROM {PRICED_SIGHTINGS} WHERE platform <> 'avito' AND product_key <> '' GROUP BY ALL),
+marked AS (
+    SELECT *, lag((day + 1, best_platform, best_amount)) OVER (PARTITION BY product_key ORDER BY day)
+              IS DISTINCT FROM (day, best_platform, best_amount) AS is_new
+    FROM daily)
+SELECT product_key, min(day)::TIMESTAMP AS valid_from, (max(day) + 1)::TIMESTAMP AS valid_to, best_platform, best_amount
+FROM (SELECT *, sum(is_new::INT) OVER (PARTITION BY product_key ORDER BY day) AS run FROM marked)
+GROUP BY product_key, run, best_platform, best_amount
+"""
+
+OFFER_UNDERCUT_PERIODS = f"""
+WITH periods AS (
+    SELECT platform, img_url, array_to_string(words, ' ') AS product_key, valid_from, history.amount,
+           coalesce(valid_to, ({utc_day("snapshot_ts")} + 1)::TIMESTAMP) AS valid_to
+    FROM ({OFFER_PRICE_HISTORY}) history JOIN {_PRODUCT_OFFERS} USING (platform, img_url))
+SELECT platform, img_url, product_key, greatest(own.valid_from, best.valid_from) AS undercut_from,
+       least(own.valid_to, best.valid_to) AS undercut_to, amount, best_platform, best_amount
+FROM periods own JOIN ({BEST_PRICE_HISTORY}) best USING (product_key)
+WHERE undercut_from < undercut_to AND best_amount < amount AND best_platform <> platform
+"""
+
 MATCH_SIMILAR_PRODUCTS = f"""
 WITH words AS (SELECT listing_id, platform, amount, len(words) AS n, unnest(words) AS word FROM {_PRODUCT_OFFERS})
 SELECT a.listing_id AS listing_id_a, b.listing_id AS listing_id_b,

@@ -364,3 +364,47 @@ def test_only_a_newer_price_that_is_a_tenth_lower_raises_an_alert(ask):
     assert_same_rows(
         ask("stream_price_drop_alerts", listings=rows).select("amount", "previous_amount"), [(90, 100), (73, 82)]
     )
+
+
+def test_an_offer_is_undercut_only_while_another_platform_has_a_lower_best_price(ask):
+    rows = [seen("a", hours, price, name="Неттоп X1") for hours, price in [(6, 100), (30, 100), (60, 95), (80, 95)]]
+    rows += [seen("b", hours, 90, name="x1, неттоп", platform="dns") for hours in (30, 50, 130)]
+    rows += [seen("c", 6, 1, name="Неттоп X1", platform="avito"), seen("d", 6, 150, name="Неттоп X1")]
+    assert_same_rows(
+        ask("best_price_history", listings=rows).drop("product_key"),
+        [
+            (at(), at(days=1), "ozon", 100),
+            (at(days=1), at(days=3), "dns", 90),
+            (at(days=3), at(days=4), "ozon", 95),
+            (at(days=5), at(days=6), "dns", 90),
+        ],
+    )
+    assert_same_rows(
+        ask("offer_undercut_periods", listings=rows),
+        [
+            ("ozon", "a", "x1 неттоп", at(hours=24), at(hours=60), 100, "dns", 90),
+            ("ozon", "a", "x1 неттоп", at(hours=60), at(hours=72), 95, "dns", 90),
+        ],
+    )
+
+
+def test_labels_are_compared_with_the_rules_of_their_platform(ask):
+    labels = [("ozon", 49_999, BUDGET), ("ozon", 50_000, BUDGET), ("ozon", 50_000, BUDGET), ("ozon", 500_000, LUXURY)]
+    labels += [("ozon", 1, ""), ("ozon", 1, None), (None, None, PREMIUM)]
+    rows = [{"platform": platform, "price": price, "segment": segment} for platform, price, segment in labels]
+    assert_same_rows(
+        ask("label_rule_agreement", labeled_listings=rows),
+        [
+            ("ozon", BUDGET, BUDGET, 1, 1 / 3, 0.5),
+            ("ozon", BUDGET, MIDDLE, 2, 2 / 3, 0.5),
+            ("ozon", LUXURY, LUXURY, 1, 1.0, 0.5),
+            ("unknown", PREMIUM, BUDGET, 1, 1.0, 0.0),
+        ],
+    )
+
+
+def test_unknown_and_negative_prices_are_scaled_as_zero(ask):
+    labels = [(None, MIDDLE), (-5, BUDGET), (20, LUXURY), (20, MIDDLE), (999, "")]
+    rows = [{"price": price, "segment": segment} for price, segment in labels]
+    scaled = [(1, MIDDLE, 2, -1.0), (2, BUDGET, 0, -1.0), (3, LUXURY, 1, 1.0), (4, MIDDLE, 2, 1.0)]
+    assert_same_rows(ask("scale_prices_encode_labels", labeled_listings=rows), [(*row, 10.0, 10.0) for row in scaled])
