@@ -93,6 +93,8 @@ def extended_keywords(proposals: DataFrame, rules: SegmentRules) -> DataFrame:
         [rule._asdict() for rule in rules.keywords], "array<struct<priority: bigint, segment: string, keyword: string>>"
     )
     last = max((rule.priority for rule in rules.keywords), default=0)
-    ranked = with_running_total(proposals, [], F.expr("struct(-n_agree / n_hits, -n_hits)"), ["keyword"])
+    order = [F.expr("-n_agree / n_hits"), F.expr("-n_hits"), "keyword"]
+    ranges = materialize(proposals.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    ranked = with_running_total(ranges, [], F.col("range_no"), order)
     added = ranked.selectExpr(f"{last} + 1 + weight_before AS priority", "segment", "keyword")
     return proposals.sparkSession.range(1, numPartitions=1).select(F.inline(existing)).union(added)

@@ -1,6 +1,7 @@
 """Recognising the same thing twice: a relisted offer on one platform, or one product on several."""
 
 from fractions import Fraction
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.listings import PROPERTY_PLATFORM, latest_offers
 from shelfwatch.operators.segments import classify
 from shelfwatch.operators.similarity import similar_sets
-from shelfwatch.operators.skew import salted_join
+from shelfwatch.operators.skew import find_hot_keys, salt_count, salted_join
 from shelfwatch.sources.workspace import materialize, materialize_counted
 
 MIN_SIMILARITY = Fraction(4, 5)
@@ -92,6 +93,19 @@ def _offer_blocks(offers: DataFrame) -> DataFrame:
     )
 
 
+def _block_pairs(pairs: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each pair of sets, once for every two of their blocks. A set with very many offers or partners is split."""
+    blocks, crowded, joined = _offer_blocks(offers), find_hot_keys(offers, ["set_id"]), pairs
+    for side, partner in permutations(("larger", "smaller")):
+        n_parts, keys = salt_count([side], crowded), [side, "part"]
+        held = blocks.selectExpr(f"set_id AS {side}", f"offers AS {side}_offers")
+        parts = held.withColumn("part", F.pmod(F.hash(f"{side}_offers"), n_parts))
+        every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
+        hot = find_hot_keys(pairs.withColumn("part", every_part), keys)
+        joined = salted_join(joined.withColumn("part", every_part), parts, keys, partner, hot=hot).drop("part")
+    return joined
+
+
 def similar_products(listings: DataFrame, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Every pair of offers on different platforms whose titles share enough of their words, with the price gap.
 
@@ -104,9 +118,7 @@ def similar_products(listings: DataFrame, min_similarity: Fraction = MIN_SIMILAR
         )
     )
     sets = offers.selectExpr("set_id", "platform AS source", "words").distinct()
-    pairs, blocks = similar_sets(sets, min_similarity), _offer_blocks(offers)
-    for side in ("larger", "smaller"):
-        pairs = pairs.join(blocks.selectExpr(f"set_id AS {side}", f"offers AS {side}_offers"), side)
+    pairs = _block_pairs(materialize(similar_sets(sets, min_similarity)), offers)
     return (
         pairs.repartition(F.expr("larger_offers[0].listing_id"), F.expr("smaller_offers[0].listing_id"))
         .selectExpr("similarity", "smaller_offers", "explode(larger_offers) AS one")

@@ -7,11 +7,12 @@ so single words would pair far too much. But a prefix that is ``width - 1`` word
 """
 
 from fractions import Fraction
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.skew import find_hot_keys, salt_count
+from shelfwatch.operators.skew import find_hot_keys, salt_count, salted_join
 from shelfwatch.sources.tables import spread
 from shelfwatch.sources.workspace import materialize
 
@@ -88,9 +89,10 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ``sets`` has a unique ``set_id``, a ``source`` and a non-empty array of distinct ``words``. Each pair
     comes once, as ``larger`` and ``smaller`` with its ``similarity``.
     """
-    pairs = _candidates(spread(materialize(_rarest_first(sets))), threshold)
-    for side in ("larger", "smaller"):
-        pairs = pairs.join(sets.selectExpr(f"set_id AS {side}", f"words AS {side}_words"), side)
+    pairs = candidates = materialize(_candidates(spread(materialize(_rarest_first(sets))), threshold))
+    for side, partner in permutations(("larger", "smaller")):
+        words = sets.selectExpr(f"set_id AS {side}", f"words AS {side}_words")
+        pairs = salted_join(pairs, words, [side], partner, hot=find_hot_keys(candidates, [side]))
     return (
         pairs.selectExpr("*", "array_size(array_intersect(larger_words, smaller_words)) AS in_both")
         .selectExpr("*", "array_size(larger_words) + array_size(smaller_words) - in_both AS in_either")

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from shelfwatch.operators import matching, similarity
 from shelfwatch.queries import catalogue
 from shelfwatch.sources import tables
+from shelfwatch.sources.workspace import materialize
 from tests.support import physical_plan
 
 QUERIES = catalogue()
@@ -73,7 +75,15 @@ def test_top_lists_are_cut_before_the_shuffle(spark, split_dir):
     assert "row_number(), 10, Partial" in plan_of(spark, split_dir, "top_rated_offers")
 
 
-def test_similar_products_meet_in_shuffled_equi_joins(spark, split_dir):
-    plan = plan_of(spark, split_dir, "match_similar_products")
+def test_similar_products_meet_in_shuffled_equi_joins(spark, split_dir, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(physical_plan(rows, "formatted"))
+        return materialize(rows)
+
+    for module in (similarity, matching):
+        monkeypatch.setattr(module, "materialize", recorded)
+    plan = "\n".join([plan_of(spark, split_dir, "match_similar_products"), *stored])
     assert count_nodes(plan, r"(CartesianProduct|\w*NestedLoopJoin)") == 0
     assert count_nodes(plan, "SortMergeJoin") >= 2

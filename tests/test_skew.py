@@ -8,9 +8,11 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.config.rules import default_rules
+from shelfwatch.ml.keywords import extended_keywords
 from shelfwatch.operators import components, matching, ordering, skew
 from shelfwatch.operators.similarity import similar_sets
-from tests.support import assert_same_rows, grouped, tuples
+from tests.support import assert_same_rows, at, frame, grouped, tuples
 from tests.test_against_sql import assert_matches_sql
 
 
@@ -44,6 +46,7 @@ def lopsided(spark):
         "stream_price_drop_alerts",
         "price_period_blind_time",
         "value_by_comparables",
+        "offer_undercut_periods",
     ],
 )
 def test_query_is_the_same_when_keys_are_hot(spark, awkward_dir, low_limits, name):
@@ -128,3 +131,28 @@ def test_similar_sets_of_all_sizes_equal_comparing_all_pairs(spark, threshold):
     found = similar_sets(spark.createDataFrame(sets, "set_id bigint, source string, words array<string>"), threshold)
     assert expected
     assert_same_rows(found.selectExpr("least(larger, smaller)", "greatest(larger, smaller)", "similarity"), expected)
+
+
+def test_a_title_with_many_offers_and_many_partners_loses_no_pair(spark, low_limits):
+    title = "игровой ноутбук aero 15 чёрный"
+    offers = [("ozon", title)] * 12 + [("dns", f"{title} v{n % 9}") for n in range(14)]
+    rows = [
+        {"listing_id": n, "platform": platform, "name": name, "img_url": str(n), "price": 1 + n, "snapshot_ts": at()}
+        for n, (platform, name) in enumerate(offers)
+    ]
+    expected = [(a, b, 5 / 6, b - a) for a in range(12) for b in range(12, 26)]
+    assert_same_rows(matching.similar_products(frame(spark, "listings", rows)), expected)
+
+
+def test_proposed_keywords_are_numbered_in_order_across_ranges(spark):
+    rows = [(f"w{n:03d}", "Люкс", 10 + n % 3, 10 - n % 2) for n in range(300)]
+    proposals = spark.createDataFrame(rows, "keyword string, segment string, n_hits bigint, n_agree bigint")
+    rules, setting = default_rules(), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    try:
+        extended = extended_keywords(proposals, rules)
+    finally:
+        spark.conf.unset(setting)
+    last = max(rule.priority for rule in rules.keywords)
+    ranked = [keyword for *_, keyword in sorted((-agree / hits, -hits, keyword) for keyword, _, hits, agree in rows)]
+    assert_same_rows(extended.where(f"priority > {last}").drop("segment"), enumerate(ranked, last + 1))
