@@ -1,6 +1,7 @@
 """Watching the folders into which crawlers save. All pages and files are made up for the tests."""
 
 import os
+import time
 from functools import partial
 
 import pytest
@@ -158,3 +159,25 @@ def test_a_save_that_is_overwritten_while_its_batch_is_stopped_is_not_lost(spark
     save(tmp_path / "saved/ozon/pc.json", priced(2), 1_060)
     landing.run(WATCH, stream)
     assert_same_rows(by_file(stream).select("file_name", "amount"), [("pc.json", 1), ("pc.json", 2)])
+
+
+def wait_for_batches(query, count: int, seconds: int = 120) -> None:
+    """Wait until so many more batches have ended. Every trigger gives one, so the query is never done."""
+    wanted, deadline = len(query.recentProgress) + count, time.monotonic() + seconds
+    while len(query.recentProgress) < wanted:
+        assert not query.awaitTermination(1) and time.monotonic() < deadline
+
+
+def test_a_running_watch_takes_new_and_rewritten_files_and_adds_nothing_when_idle(spark, tmp_path):
+    root, stream = tmp_path / "saved", Stream(spark, str(tmp_path / "saved"), str(tmp_path / "out"), "1 second")
+    save(root / "ozon/pc.json", priced(1), 1_000)
+    (query,) = WATCH(stream, settle_seconds=600)
+    try:
+        wait_for_batches(query, 1)
+        save(root / "ozon/pc.json", priced(2), 1_060)
+        save(root / "ozon/new.json", priced(3), 1_060)
+        wait_for_batches(query, 3)
+    finally:
+        query.stop()
+    assert_same_rows(by_file(stream).select("file_name", "amount"), [("pc.json", 1), ("pc.json", 2), ("new.json", 3)])
+    assert len(stream.table("classified").folders) < len(query.recentProgress)
