@@ -165,6 +165,18 @@ def cell_json(cell: str) -> str:
     return f"IF({cell}.kind = 'string', {quoted(f'{cell}.text')}, coalesce({cell}.text, 'null'))"
 
 
+def other_members(value: str, keys: str) -> str:
+    """The members of an object whose keys aren't in the array ``keys``, as a map to variants; null if there are none.
+
+    A value that no variant can hold as it is, such as an object with a repeated key, is kept as its JSON text.
+    """
+    present = f"transform(map_keys({_parsed(value, '{', 'map<string, string>')}), key -> substring(key, 2))"
+    others = f"filter({cells(value)}, cell -> NOT array_contains({keys}, cell.name))"
+    held = f"coalesce(try_parse_json({cell_json('cell')}), try_cast(cell.text AS variant))"
+    gathered = f"map_from_entries(transform({others}, cell -> (cell.name, {held})))"
+    return f"IF(array_size(array_except({present}, {keys})) > 0, {gathered}, NULL)"
+
+
 def keys_and_values(line: str) -> str:
     """The keys and the values, in turn and as texts, of an object that has no white space and no nested values.
 

@@ -9,6 +9,7 @@ from shelfwatch.functions.text import SPACE, non_empty, or_empty, trimmed
 
 DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
 GROUPED_NUMBER = "[0-9]++(?:[ \xa0\u2009][0-9]{3}(?![0-9]))*+"
+LONE_AMOUNT = rf"\A{SPACE}*+({GROUPED_NUMBER})(?:[.,][0-9][0-9]?)?{SPACE}*+(?iu:₽|р(?:уб)?\.?)?{SPACE}*+\z"
 NO_DIGITS, NO_DISCOUNT = r"\P{Nd}++", r"[^\p{Nd}-]++"
 MARKED_METRO = rf"(?:\A|\P{{L}})(?iu:м\.|метро{SPACE})([^,]*+)"
 AREA = rf"(?<![0-9]){DECIMAL}(?={SPACE}*[мМ][²2])"
@@ -19,6 +20,11 @@ def digit_value(text: ColumnOrName) -> Column:
     return F.coalesce(ascii_digits(F.regexp_replace(text, NO_DIGITS, "")).try_cast("bigint"), F.lit(0))
 
 
+def lone_amount(text: ColumnOrName) -> Column:
+    """The whole roubles of a text that is one amount and nothing else: '1 999,50 ₽' is 1999, and '100–200' is null."""
+    return F.regexp_replace(F.regexp_extract(text, LONE_AMOUNT, 1), "[^0-9]", "").try_cast("bigint")
+
+
 def discount_digits(text: ColumnOrName) -> Column:
     """Only the decimal digits and ASCII hyphens of the text: '-15%' is '-15'. '' for null."""
     return or_empty(F.regexp_replace(text, NO_DISCOUNT, ""))

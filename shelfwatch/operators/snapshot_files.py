@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import json_values
+from shelfwatch.functions.arrays import let_sql
 from shelfwatch.functions.text import digest
 from shelfwatch.functions.times import SECOND, time_in_file_name, whole_periods
 from shelfwatch.operators.skew import salted_join
@@ -88,28 +89,40 @@ def with_status(files: DataFrame, exact_numbers: bool = False) -> DataFrame:
     return judged.selectExpr("*", f"bigint(IF(status = '{LOADED}', array_size(elements), 0)) AS n_records")
 
 
-def read_files(files: DataFrame, keep_cells: bool = False) -> DataFrame:
+def _extras() -> str:
+    """The members of a record's ``element`` that its typed fields don't hold."""
+    held = (
+        f"IF(record.`{key}` IS NULL OR {column} IS NOT NULL, '{key}', NULL)" for key, column in RECORD_COLUMNS.items()
+    )
+    return let_sql("held", f"array_compact(array({', '.join(held)}))", json_values.other_members("element", "held"))
+
+
+def read_files(files: DataFrame, keep_cells: bool = False, keep_extras: bool = False) -> DataFrame:
     """One row per loaded record, with ``record_no`` from 0, ``platform`` and typed fields, and one per other file.
 
     Each record is typed on its own, so an odd value costs only its field. Only unreadable files keep their
     ``body``, for the quarantine. With ``keep_cells``, a record also has all its members, declared or not, as ``cells``.
+    With ``keep_extras`` it has ``extras``: a map from each key that is undeclared, or whose value is of another type
+    than declared, to that value as a variant. It is null for a record that its fields hold whole.
     """
     fields = ", ".join(
         f"{json_values.typed(f'record.`{key}`', data_type)} AS {RECORD_COLUMNS[key]}"
         for key, data_type in RECORD_TYPES.items()
     )
     cells = [f"{json_values.cells('element')} AS cells"] if keep_cells else []
+    extras = [f"{_extras()} AS extras"] if keep_extras else []
     return (
-        with_status(files, exact_numbers=keep_cells)
+        with_status(files, exact_numbers=keep_cells or keep_extras)
         .selectExpr(
             *_FILE, "status", "elements", f"{_PLATFORM} AS platform", f"IF(status IN {UNREADABLE}, body, NULL) AS body"
         )
         .selectExpr(
             "* EXCEPT (elements)", f"posexplode_outer(IF(status = '{LOADED}', elements, NULL)) AS (record_no, element)"
         )
-        .selectExpr("* EXCEPT (element)", *cells, f"{json_values.members('element', list(RECORD_TYPES))} AS record")
+        .selectExpr("*", *cells, f"{json_values.members('element', list(RECORD_TYPES))} AS record")
         # Behind a generator, filters on what is derived from the fields can't copy their parsing into every branch.
-        .selectExpr("* EXCEPT (record)", f"inline(array(struct({fields})))")
+        .selectExpr("*", f"inline(array(struct({fields})))")
+        .selectExpr("* EXCEPT (element, record)", *extras)
     )
 
 
@@ -122,7 +135,7 @@ def loaded_records(read: DataFrame) -> DataFrame:
         "platform",
         *RECORD_COLUMNS.values(),
         "coalesce(img_url, img, img_ref) AS image",
-        *({"cells"} & set(read.columns)),
+        *(name for name in ("cells", "extras") if name in read.columns),
     )
 
 

@@ -37,18 +37,21 @@ SHEET_HEADERS = {
 STATISTICS_HEADERS = {"predicted_segment": "predicted_segment", "n_listings": "Количество", "percent": "Процент"}
 
 
-def _parse_once(files: DataFrame, keep_cells: bool = False) -> tuple[DataFrame, int]:
+def _parse_once(files: DataFrame, keep_cells: bool = False, keep_extras: bool = False) -> tuple[DataFrame, int]:
     """The files as :func:`read_files` gives them, kept for several outputs, and how many records they hold."""
     tally = Observation()
     counts = F.expr("count(record_no) AS records"), F.expr(f"count_if(status IN {UNREADABLE}) AS unreadable")
-    read = materialize(read_files(files, keep_cells).observe(tally, *counts))
+    read = materialize(read_files(files, keep_cells, keep_extras).observe(tally, *counts))
     log.info("Loaded %(records)d records; skipped %(unreadable)d unreadable files.", tally.get)
     return read, tally.get["records"]
 
 
 def load_files(files: DataFrame, output: str) -> DataFrame:
-    """Write the records of all platforms to one table, ``listings``, and unreadable files to ``quarantine``."""
-    spark, (read, _) = files.sparkSession, _parse_once(files)
+    """Write the records of all platforms to one table, ``listings``, and unreadable files to ``quarantine``.
+
+    Whatever a record holds beyond its declared fields and their types is kept in the column ``extras``.
+    """
+    spark, (read, _) = files.sparkSession, _parse_once(files, keep_extras=True)
     listings, _ = together(
         spark,
         lambda: Table(spark, f"{output}/listings").write(loaded_records(read)),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.config.rules import load_rules
 from shelfwatch.config.selectors import load_selectors
-from shelfwatch.operators import snapshot_files, whole_records
+from shelfwatch.operators import snapshot_files, text_prices, whole_records
 from shelfwatch.plans import classification, exports, spreadsheets
 from shelfwatch.sources.tables import read_table, spread
 from shelfwatch.sources.workspace import new_folder
@@ -27,6 +27,12 @@ def load_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_text_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the prices that were saved as text out of the loaded table, and show how they change the segments."""
+    loaded = classification.load_files(_files(spark, data_dir), new_folder(spark, "loaded-files"))
+    return text_prices.text_price_effects(loaded, load_rules(spark, data_dir))
+
+
 def classify_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all snapshots, give each listing a price segment by the rules, and write results and statistics."""
     files, rules = _files(spark, data_dir), load_rules(spark, data_dir)

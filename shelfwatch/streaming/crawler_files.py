@@ -12,6 +12,7 @@ from shelfwatch.operators.listings import with_amount
 from shelfwatch.operators.segments import classify
 from shelfwatch.operators.sites import MARKETPLACES, extract_listings
 from shelfwatch.operators.snapshot_files import LOADED, loaded_records, read_files
+from shelfwatch.operators.whole_records import with_whole_record
 from shelfwatch.sources.crawler_files import (
     LEDGER_SCHEMA,
     SAVE_SCHEMA,
@@ -26,7 +27,7 @@ from shelfwatch.streaming.landing import Stream, computed_once
 
 LISTING_SCHEMA = """
     source_kind string, source_id bigint, item_no int, platform string, name string, amount bigint, rating double,
-    img_url string, saved_at timestamp, predicted_segment string, confidence double"""
+    img_url string, saved_at timestamp, predicted_segment string, confidence double, record string"""
 STATUS_SCHEMA = """
     source_kind string, source_id bigint, folder string, file_name string, saved_at timestamp, status string"""
 
@@ -40,9 +41,9 @@ def _listings(pages: DataFrame, snapshots: DataFrame, selectors: Sequence[Select
         *_PAGE, *shared, "snapshot_ts AS saved_at", "card_no AS item_no", "coalesce(price, 0) AS amount", "img_url"
     )
     records = with_amount(loaded_records(snapshots)).selectExpr(
-        *_SNAPSHOT, *shared, "record_no AS item_no", "amount", "image AS img_url"
+        *_SNAPSHOT, *shared, "record_no AS item_no", "amount", "image AS img_url", "cells"
     )
-    return cards.unionByName(records)
+    return cards.unionByName(records, allowMissingColumns=True)
 
 
 def _statuses(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -83,11 +84,12 @@ def start_crawler_watch(
             return
         received = saves.read([folder], SAVE_SCHEMA)
         files = received.where("stamp IS NOT NULL")
-        pages, snapshots = saved_pages(files, sites), read_files(saved_snapshots(files))
+        pages, snapshots = saved_pages(files, sites), read_files(saved_snapshots(files), keep_cells=True)
         with computed_once(snapshots):
+            listings = with_whole_record(classify(_listings(pages, snapshots, selectors), rules))
             together(
                 spark,
-                lambda: classified.add(classify(_listings(pages, snapshots, selectors), rules), label),
+                lambda: classified.add(listings, label),
                 lambda: statuses.add(_statuses(pages, snapshots), label),
                 lambda: ledger.update(received.select("path", "stamp", "save_no"), label),
             )
@@ -96,7 +98,10 @@ def start_crawler_watch(
 
 
 def classified_listings(stream: Stream) -> DataFrame:
-    """All listings so far. ``source_kind`` and ``source_id`` name their file in :func:`file_statuses`."""
+    """All listings so far. ``source_kind`` and ``source_id`` name their file in :func:`file_statuses`.
+
+    A listing from a snapshot has its whole ``record``, the same line of JSON that the batch classifier delivers.
+    """
     return stream.table("classified").appended(LISTING_SCHEMA)
 
 

@@ -37,7 +37,10 @@ def _add_to_report(report: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 def start_classification(stream: Stream, rules: SegmentRules) -> list[StreamingQuery]:
-    """Append landed records to ``classified`` and unreadable files to ``quarantine``, and update ``report``."""
+    """Append landed records to ``classified`` and unreadable files to ``quarantine``, and update ``report``.
+
+    A record's undeclared keys and oddly typed values are kept in its ``extras``.
+    """
     records, quarantine, report = map(stream.table, ("classified", "quarantine", "report"))
 
     def write(read: DataFrame, label: str) -> None:
@@ -50,4 +53,4 @@ def start_classification(stream: Stream, rules: SegmentRules) -> list[StreamingQ
                 lambda: report.add(_add_to_report(report.latest(REPORT_SCHEMA), classified), label),
             )
 
-    return [stream.for_each_batch(read_files(stream.read("listing_files")), "classified", write)]
+    return [stream.for_each_batch(read_files(stream.read("listing_files"), keep_extras=True), "classified", write)]
