@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 from shelfwatch.config.rules import SegmentRules, default_rules, load_rules
 from shelfwatch.config.selectors import Selector, default_selectors, load_selectors
 from shelfwatch.ml.segment_model import SegmentModel, TooFewExamples
+from shelfwatch.operators import assortments
 from shelfwatch.operators.job_board import flatten_areas
 from shelfwatch.operators.salaries import mean_salaries
 from shelfwatch.operators.segments import segment_shares
 from shelfwatch.operators.sites import MARKETPLACES, PROCUREMENT_SITE
-from shelfwatch.plans import classification, crawl_report, exports, offer_store, site_snapshots, vacancies
+from shelfwatch.plans import (
+    assortment_store,
+    classification,
+    crawl_report,
+    exports,
+    offer_store,
+    site_snapshots,
+    vacancies,
+)
 from shelfwatch.queries import catalogue
 from shelfwatch.session import build_session
 from shelfwatch.sources import folders
@@ -164,6 +173,19 @@ def merge_offers(run: Run) -> None:
     )
 
 
+def merge_assortments(run: Run) -> None:
+    """Add a load of listings to the stored sketches of weekly products, and show the latest weeks' turnover."""
+    assortment_store.add_load(run.table("listings", run.options.listings), run.options.output, run.options.name)
+    sketches = assortment_store.stored_assortments(run.spark, run.options.output)
+    _show(assortments.assortment_turnover(sketches).orderBy(F.desc("week_start"), "platform"))
+
+
+def compare_assortments(run: Run) -> None:
+    """Estimate the shared and exclusive products of any two choices of platforms and weeks, from stored sketches."""
+    sketches = assortment_store.stored_assortments(run.spark, run.options.sketches)
+    _deliver(run, assortments.compare_assortments(sketches, *map(F.expr, run.options.choice)))
+
+
 def collect_vacancies(run: Run) -> None:
     """Join job-board responses into each search's list of vacancies."""
     vacancies.collect_searches(run.table("vacancy_pages", run.options.responses), run.options.output)
@@ -255,6 +277,7 @@ OPTIONS = {
     "job": {"choices": list(STREAM_JOBS)},
     "query": {"choices": list(catalogue()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "statement": {"help": "SQL in which each input table is a view"},
+    "choice": {"nargs": 2, "help": "SQL condition on platform and week_start"},
     "--pages": {"help": "Parquet table of fetched pages"},
     "--html": {"help": "a saved .html file, or a folder of them"},
     "--files": {"help": "Parquet table of snapshot files"},
@@ -264,6 +287,7 @@ OPTIONS = {
         "help": "labelled listings: a Parquet table, a .json array, or what auto-label or merge-labels wrote"
     },
     "--stored": {"help": "Parquet table of labelled listings"},
+    "--sketches": {"help": "folder that merge-assortments writes to"},
     "--responses": {"help": "Parquet table of job-board responses"},
     "--vacancies": {"help": "Parquet table of vacancy collections"},
     "--exports": {"help": "vacancy collections as JSON lines, one file each"},
@@ -301,6 +325,8 @@ COMMANDS = {
     json_to_table: "--files|--folders --output",
     json_to_shapes: "--files|--folders --output",
     merge_offers: "--listings --name --output [--settings]",
+    merge_assortments: "--listings --output [--name]",
+    compare_assortments: "choice --sketches [--output] [--format]",
     collect_vacancies: "--responses --output",
     merge_vacancies: "--responses --output [--vacancies]",
     areas: "--tree --output",

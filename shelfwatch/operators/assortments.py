@@ -1,6 +1,6 @@
 """What each platform sells week by week: the terms that lead its titles, and the products that it shares."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import PRODUCT_WORD, terms_sql, word_set
@@ -15,6 +15,12 @@ WEEK = ["platform", "week_start"]
 # the geometric mean of its true count and the pair's distinct products.
 PRODUCT_SKETCH_BITS = 17
 
+_OVERLAP = (
+    "theta_sketch_estimate(theta_intersection(a, b)) AS n_shared",
+    "theta_sketch_estimate(theta_difference(a, b)) AS n_only_a",
+    "theta_sketch_estimate(theta_difference(b, a)) AS n_only_b",
+)
+
 
 def _weeks_later(rows: DataFrame, n_weeks: int) -> DataFrame:
     return rows.withColumn("week_start", F.date_add("week_start", 7 * n_weeks))
@@ -65,9 +71,44 @@ def assortment_overlaps(sketches: DataFrame) -> DataFrame:
     one, other = stored.toDF("platform_a", "week_a", "a"), stored.toDF("platform_b", "week_b", "b")
     across_platforms = one.join(other, F.expr("week_a = week_b AND platform_a < platform_b"))
     across_weeks = one.join(other, F.expr("platform_a = platform_b AND week_a < week_b"))
-    return across_platforms.union(across_weeks).selectExpr(
-        "* EXCEPT (a, b)",
-        "theta_sketch_estimate(theta_intersection(a, b)) AS n_shared",
-        "theta_sketch_estimate(theta_difference(a, b)) AS n_only_a",
-        "theta_sketch_estimate(theta_difference(b, a)) AS n_only_b",
+    return across_platforms.union(across_weeks).selectExpr("* EXCEPT (a, b)", *_OVERLAP)
+
+
+def compare_assortments(sketches: DataFrame, one: Column, other: Column, bits: int = PRODUCT_SKETCH_BITS) -> DataFrame:
+    """One row with the estimated shared and exclusive products of any two choices of platforms and weeks.
+
+    A choice is a condition on ``platform`` and ``week_start``. The two may overlap, and either may choose nothing.
+    """
+    a, b = (F.theta_union_agg(F.when(chosen, F.col("products")), bits) for chosen in (one, other))
+    return sketches.where(one | other).agg(a.alias("a"), b.alias("b")).selectExpr(*_OVERLAP)
+
+
+def assortment_turnover(sketches: DataFrame, bits: int = PRODUCT_SKETCH_BITS) -> DataFrame:
+    """Per platform and week, estimates of where its products come from, and how many no other platform has then.
+
+    A product is *kept* from the last earlier week in which the platform was crawled, has *returned* from a week
+    before that, or is *new* to the platform. Those of that last week that are gone count as *dropped*.
+    """
+    united = f"theta_union_agg(products, {bits:d})"
+    by_week, by_platform = "PARTITION BY platform ORDER BY week_start", "PARTITION BY week_start ORDER BY platform"
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    sets = {
+        "n_products": "products",
+        "n_kept": "theta_intersection(products, previous)",
+        "n_returned": "theta_difference(theta_intersection(products, earlier), previous)",
+        "n_new": "theta_difference(products, earlier)",
+        "n_dropped": "theta_difference(previous, products)",
+        "n_exclusive": "theta_difference(theta_difference(products, rivals_before), rivals_after)",
+    }
+    return (
+        sketches.selectExpr(
+            "*",
+            f"lag(products) OVER ({by_week}) AS previous",
+            f"{united} OVER ({by_week} {before}) AS earlier",
+            f"{united} OVER ({by_platform} {before}) AS rivals_before",
+            f"{united} OVER ({by_platform} DESC {before}) AS rivals_after",
+        )
+        # In a platform's first week, the union of no weeks is the empty sketch.
+        .withColumn("previous", F.coalesce("previous", "earlier"))
+        .selectExpr(*WEEK, *(f"theta_sketch_estimate({products}) AS {name}" for name, products in sets.items()))
     )

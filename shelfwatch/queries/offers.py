@@ -13,7 +13,7 @@ from shelfwatch.operators import (
     segments,
     undercutting,
 )
-from shelfwatch.plans import offer_store
+from shelfwatch.plans import assortment_store, offer_store
 from shelfwatch.sources.deliveries import cut_by_arrival
 from shelfwatch.sources.store import Table
 from shelfwatch.sources.tables import read_table, spread
@@ -93,6 +93,14 @@ def approx_assortment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return assortments.assortment_overlaps(assortments.assortment_sketches(spread(_listings(spark, data_dir))))
 
 
+def approx_assortment_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep product sketches up load by load, and estimate each week's kept, new, dropped and exclusive products."""
+    path = new_folder(spark, "assortments")
+    for name, load in cut_by_arrival(_listings(spark, data_dir), "loaded_at"):
+        assortment_store.add_load(spread(load), path, name)
+    return assortments.assortment_turnover(assortment_store.stored_assortments(spark, path))
+
+
 def weekly_title_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fifty title terms that lead each platform's offers week by week, and how their shares move."""
     return assortments.title_trends(_listings(spark, data_dir))

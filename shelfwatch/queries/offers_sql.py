@@ -232,6 +232,26 @@ FROM assortments a JOIN assortments b
     ON a.week = b.week AND a.platform < b.platform OR a.platform = b.platform AND a.week < b.week
 """
 
+APPROX_ASSORTMENT_TURNOVER = rf"""
+WITH sold AS (
+    SELECT DISTINCT platform, {_WEEK_START} AS week_start, array_to_string(words, ' ') AS product
+    FROM (SELECT *, list_sort(list_distinct(regexp_extract_all(lower(name), '[\pL\pN]+'))) AS words FROM listings)
+    WHERE platform <> 'avito' AND snapshot_ts IS NOT NULL AND len(words) > 0),
+numbered AS (SELECT *, dense_rank() OVER (PARTITION BY platform ORDER BY week_start) AS week_no FROM sold),
+traced AS (
+    SELECT *, week_no - lag(week_no) OVER (PARTITION BY platform, product ORDER BY week_no) AS gap,
+           count(*) OVER (PARTITION BY week_start, product) AS n_platforms
+    FROM numbered),
+weeks AS (
+    SELECT platform, week_start, count(*) AS n_products, count(*) FILTER (gap = 1) AS n_kept,
+           count(*) FILTER (gap > 1) AS n_returned, count(*) FILTER (gap IS NULL) AS n_new,
+           count(*) FILTER (n_platforms = 1) AS n_exclusive
+    FROM traced GROUP BY ALL)
+SELECT * EXCLUDE (n_exclusive),
+       lag(n_products, 1, 0) OVER (PARTITION BY platform ORDER BY week_start) - n_kept AS n_dropped, n_exclusive
+FROM weeks
+"""
+
 WEEKLY_TITLE_TRENDS = rf"""
 WITH kept AS (
     SELECT platform, {_WEEK_START} AS week_start,
