@@ -2,12 +2,13 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.llm import queries, recipe
 from shelfwatch.llm.boilerplate import remove_boilerplate
-from shelfwatch.llm.decontamination import drop_contaminated
+from shelfwatch.llm.decontamination import cut_contamination, drop_contaminated, leaked_items
 from shelfwatch.llm.mixing import mix_documents
 from shelfwatch.llm.packing import assemble_sequences, pack_pieces
 from shelfwatch.llm.quality import filter_documents
@@ -22,6 +23,10 @@ def _sequences(docs: DataFrame) -> DataFrame:
     return assemble_sequences(pack_pieces(pieces, recipe.SEQUENCE_TOKENS), recipe.SEQUENCE_TOKENS)
 
 
+def _against_benchmark(step: Callable[..., DataFrame], spark: SparkSession, tables: str) -> DataFrame:
+    return step(queries.read_corpus(spark, tables), queries.read_corpus(spark, tables, "benchmark"))
+
+
 # Steps that turn documents into documents or training sequences, and steps that read a folder of tables.
 REWRITES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "filter": filter_documents,
@@ -39,9 +44,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "audit-sources": queries.source_divergence,
     "align-tokens": queries.token_alignment,
     "find-contamination": queries.benchmark_contamination,
-    "decontaminate": lambda spark, tables: drop_contaminated(
-        queries.read_corpus(spark, tables), queries.read_corpus(spark, tables, "benchmark")
-    ),
+    "decontaminate": partial(_against_benchmark, drop_contaminated),
+    "cut-contamination": partial(_against_benchmark, cut_contamination),
+    "leaked-items": partial(_against_benchmark, leaked_items),
 }
 
 

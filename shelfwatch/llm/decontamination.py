@@ -7,20 +7,23 @@ verified word by word. Only the few words around a sighting ever leave the task
 """
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.arrays import let_sql
 from shelfwatch.functions.text import digest
 from shelfwatch.llm.documents import ROW_KEY, boxed, row_key
 from shelfwatch.operators.skew import salted_join, sized_join
 from shelfwatch.sources.workspace import materialize, materialize_measured
 
 # Java matches a list of characters five times as fast as the ranges that they form.
-WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if chr(code) not in digits + ascii_lowercase))
+WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if chr(code) not in digits + ascii_letters))
 # The Bloom filter of wanted shingles has at most this many 64-bit words. A fuller one only lets more rows through.
 SCREEN_WORDS, SCREEN_BITS_PER_SHINGLE = 2**20, 4
+# The ellipsis counts as a word, so the two sides of a cut can't close up into another window.
+CUT_MARK = "[…]"
 
 _LOWERED = f"""IF(octet_length(text) = length(text), lower(text),
                   translate(text, '{ascii_uppercase}', '{ascii_lowercase}'))"""
@@ -152,6 +155,12 @@ def _spans(passages: DataFrame) -> DataFrame:
     )
 
 
+def _held_items(passages: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each document with an ``item_id``, once for each distinct window of that item which it holds."""
+    held = passages.select(*ROW_KEY, "probe").distinct().withColumn("document", F.xxhash64(*ROW_KEY))
+    return salted_join(held, windows.select("probe", "item_id").distinct(), ["probe"], "document")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_hit``, ``spans`` and ``item_ids``.
 
@@ -165,8 +174,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """
     windows = materialize(_item_windows(benchmark, overlap))
     texts, passages = _search(docs, windows, overlap)
-    held = passages.select(*ROW_KEY, "probe").distinct().withColumn("document", F.xxhash64(*ROW_KEY))
-    items = salted_join(held, windows.select("probe", "item_id").distinct(), ["probe"], "document")
+    items = _held_items(passages, windows)
     listed = items.groupBy(*ROW_KEY).agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
     return texts.join(_spans(passages).join(listed, ROW_KEY), ROW_KEY, "left").selectExpr(
         "doc_id",
@@ -182,3 +190,49 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     _, passages = _search(docs, _item_windows(benchmark, overlap), overlap)
     hit = passages.select(*ROW_KEY).distinct()
     return sized_join(boxed(docs, *row_key("text")), hit, ROW_KEY, "anti").select("doc.*")
+
+
+def cut_contamination(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), mark: str = CUT_MARK
+) -> DataFrame:
+    """All documents, with a ``mark`` in place of each span that :func:`find_contamination` finds.
+
+    A long text is thus not lost for one quoted question. A cut reaches from the first character of a span's first word
+    to the last of its last one, and every other character stays. Clean and null texts and all other columns are
+    unchanged, except that a cut text's ``n_chars`` is renewed if there is one. Repeated rows are each cut alike.
+    """
+    _, passages = _search(docs, _item_windows(benchmark, overlap), overlap)
+    gaps_and_words = f"""flatten(zip_with(
+        split(doc.text, r'{WORD}'), regexp_extract_all(doc.text, r'{WORD}', 0), (gap, word) -> array(gap, word)))"""
+    between_spans = """zip_with(
+        array_prepend(spans.end, 0), array_append(spans.start, int(size(pieces) div 2 - 1)),
+        (start, end) -> array_join(slice(pieces, 2 * start + 1, 2 * (end - start) + 1), ''))"""
+    rows = boxed(docs, *row_key("text"))
+    marked = sized_join(rows, _spans(passages), ROW_KEY, "left", entries="1 + size(spans) div 4")
+    remainder = F.array_join(F.expr(let_sql("pieces", gaps_and_words, between_spans)), mark)
+    cut = marked.select("doc", F.explode(F.array(F.when(F.col("spans").isNotNull(), remainder))).alias("text"))
+    edited = F.col("doc").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(F.when(F.col("text").isNull(), F.col("doc")).otherwise(edited).alias("doc")).select("doc.*")
+
+
+def leaked_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The benchmark's side of :func:`find_contamination`: which items can't fairly test a model of this corpus.
+
+    One row per ``item_id``, as text, with its distinct ``n_windows``, how many of them occur as ``n_found``, and the
+    ``n_documents`` that hold any. Items with one id count as one, and so do those without an id. A null or wordless
+    item has zeros. Documents that are equal in both id and text count once.
+    """
+    windows = materialize(_item_windows(benchmark, overlap))
+    _, passages = _search(docs, windows, overlap)
+    distinct = windows.select("probe", "item_id").distinct()
+    counted = {
+        "n_windows": distinct,
+        "n_found": salted_join(distinct, passages.select("probe").distinct(), ["probe"], "item_id", "semi"),
+        "n_documents": _held_items(passages, windows).select("item_id", *ROW_KEY).distinct(),
+    }
+    rows = benchmark.selectExpr("string(item_id) AS item_id", "'' AS counts_for")
+    for name, part in counted.items():
+        rows = rows.union(part.select("item_id", F.lit(name)))
+    return rows.groupBy("item_id").agg(*(F.count_if(F.col("counts_for") == name).alias(name) for name in counted))

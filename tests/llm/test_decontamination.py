@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfwatch.llm import decontamination, queries, queries_sql
-from shelfwatch.llm.decontamination import Overlap, drop_contaminated, find_contamination
+from shelfwatch.llm.__main__ import main
+from shelfwatch.llm.decontamination import Overlap, cut_contamination, drop_contaminated, find_contamination, leaked_items
 from tests.llm.corpus import as_frame, document, odd_documents, prose, run_sql, with_clashing_columns, write_documents
-from tests.support import assert_same_rows, dicts
+from tests.support import assert_same_rows, dicts, read_rows
 
 ITEMS = "item_id bigint, text string"
 QUESTION = "How many legs do 3 spiders and 2 beetles have in all?"
@@ -79,7 +80,47 @@ def test_query_matches_its_sql_on_odd_rows_and_odd_items(spark, tmp_path):
     assert_same_rows(queries.benchmark_contamination(spark, tables), expected)
 
 
+def test_cuts_take_only_the_spans_and_leave_no_new_window(spark):
+    head, tail = QUESTION[:26], QUESTION[27:]
+    texts = {
+        f"¿ Quiz:\n«  {QUESTION.upper()} » Été 😀": "¿ Quiz:\n«  […]? » Été 😀",
+        f"{QUESTION} Then, AGAIN: {QUESTION[:-1]}": "[…]? Then, AGAIN: […]",
+        f"{head} {QUESTION} {tail}": f"{head} […]? {tail}",
+        f"{prose(1, 30_000)} {QUESTION} {QUESTION}": f"{prose(1, 30_000)} […]?",
+    }
+    docs, expected = (
+        with_clashing_columns(as_frame(spark, [document(None, text) for text in side] * 2 + odd_documents()))
+        for side in (texts.keys(), texts.values())
+    )
+    assert_same_rows(cut_contamination(docs, spark.createDataFrame([(1, QUESTION)], ITEMS)), expected)
+
+
+def test_a_cut_corpus_is_clean_and_has_lost_only_the_words_that_were_hit(spark, sample_dir, tmp_path):
+    main(["cut-contamination", "--tables", sample_dir, "--output", f"{tmp_path}/cut"])
+    pq.write_table(pq.read_table(f"{tmp_path}/cut"), tmp_path / "documents.parquet")
+    pq.write_table(pq.read_table(f"{sample_dir}/benchmark.parquet"), tmp_path / "benchmark.parquet")
+    before, after = (
+        run_sql(str(tables), "documents benchmark", queries_sql.BENCHMARK_CONTAMINATION).to_pylist()
+        for tables in (sample_dir, tmp_path)
+    )
+    marks = {row["doc_id"]: (row["text"] or "").count("[…]") for row in read_rows(tmp_path, "documents")}
+    assert any(marks.values()) and not any(row["contaminated"] for row in after)
+    left = {row["doc_id"]: row["n_words"] - marks[row["doc_id"]] for row in after}
+    assert left == {row["doc_id"]: row["n_words"] - row["n_hit"] for row in before}
+
+
+def test_each_item_is_reported_with_its_leaked_windows_and_documents(spark):
+    items = [(1, QUESTION), (1, QUESTION), (2, "x " * 30), (3, "never seen"), (4, None), (None, "spiders")]
+    texts = [QUESTION, f"{QUESTION} {QUESTION}", QUESTION[4:], "X, " * 11, "spiders", None]
+    docs = as_frame(spark, [document(n, text) for n, text in enumerate(texts)] * 2)
+    report = leaked_items(docs, spark.createDataFrame([*items, (5, f"Tell me: {QUESTION}")], ITEMS))
+    expected = [("1", 3, 3, 3), ("2", 1, 1, 1), ("3", 1, 0, 0), ("4", 0, 0, 0), (None, 1, 1, 4), ("5", 5, 3, 3)]
+    assert_same_rows(report, expected)
+
+
 def test_empty_tables(spark):
+    assert dicts(cut_contamination(as_frame(spark, []), spark.createDataFrame([], ITEMS))) == []
+    assert dicts(leaked_items(as_frame(spark, []), spark.createDataFrame([], ITEMS))) == []
     assert dicts(find_contamination(as_frame(spark, []), spark.createDataFrame([(1, QUESTION)], ITEMS))) == []
     found = find_contamination(as_frame(spark, [document(1, QUESTION)]), spark.createDataFrame([], ITEMS))
     assert_same_rows(found, [(1, 12, 0, [], [])])
