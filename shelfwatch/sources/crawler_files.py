@@ -1,29 +1,36 @@
 """The raw files that crawlers save, as a stream and as the tables of pages and snapshots that they stand for.
 
-Crawlers number their pages anew in every run and write them in place, so one path holds many *saves* over time. Spark's
-file source delivers the first. The later ones are found by their *stamp*, the second of writing and the length.
+Crawlers number their pages anew in every run and write them in place, so one path holds many *saves* over time. Tasks
+list the folders, and a join with a ledger finds the new saves by their *stamp*, the second of writing and the length.
+Spark's file source keeps every path in the driver, so it only serves for stores that tasks can't list.
 The id of a first save is the number before a '~' at the start of its name, if there is one. Any other id is a hash.
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import sql_text
+from shelfwatch.operators.ordering import with_running_total
 from shelfwatch.operators.skew import sized_join
-from shelfwatch.sources import filesystem
 from shelfwatch.sources.folders import as_snapshot_files, decoded, with_names
-from shelfwatch.sources.overlooked import can_open, list_files, read_listed
-from shelfwatch.sources.workspace import materialize_counted
+from shelfwatch.sources.overlooked import list_files, read_listed
+from shelfwatch.sources.tables import task_count
+from shelfwatch.sources.workspace import materialize, materialize_measured
 
 PAGE_SUFFIX, SNAPSHOT_SUFFIX = SUFFIXES = (".html", ".json")
 # The last save that was taken from each path. Without a stamp, the path is waiting to be read.
 LEDGER_SCHEMA = "path string, stamp struct<second: bigint, length: bigint>, save_no int"
 SAVE_SCHEMA = f"{LEDGER_SCHEMA}, modified timestamp, text string, names array<string>"
 
+BYTES_PER_TASK = 128 * 2**20
+
+_DELIVERED = """struct<
+    path: string, modified: timestamp, stamp: struct<second: bigint, length: bigint>, root: string, text: string,
+    names: array<string>>"""
 _WATCHING = {
     "recursiveFileLookup": True,
     "pathGlobFilter": f"*{{{','.join(SUFFIXES)}}}",
@@ -42,58 +49,55 @@ def _opened(files: DataFrame, root: str) -> DataFrame:
 
 
 def watch_folders(spark: SparkSession, roots: Sequence[str], batch_bytes: int | None = None) -> DataFrame:
-    """A stream of the pages and snapshots under new paths below the roots. Missing roots are made.
+    """A stream of the pages and snapshots under new paths below the roots, of which there may be none.
 
-    Every trigger gives a batch, if only an empty one, so that :func:`new_saves` can look at the old paths too.
+    Every trigger gives a batch, if only an empty one, so that :func:`new_saves` can look at the listed folders.
     """
 
     def watch(root: str) -> DataFrame:
-        filesystem.make_folder(spark, root)
         reader = spark.readStream.format("binaryFile").options(**_WATCHING)
         limited = reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
         files = limited.schema("path string, modificationTime timestamp, length bigint, content binary").load(root)
         return _opened(files.selectExpr("path", "modificationTime AS modified", "content"), root)
 
     pulse = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    nothing = pulse.where("value < 0").selectExpr("string(NULL) AS path")
-    return reduce(DataFrame.union, map(watch, roots)).unionByName(nothing, allowMissingColumns=True)
+    nothing = pulse.where("value < 0").selectExpr(f"CAST(NULL AS {_DELIVERED}) AS file").select("file.*")
+    return reduce(DataFrame.unionByName, map(watch, roots), nothing)
+
+
+def _is_unsettled(stamp: str, settle_seconds: int) -> str:
+    # A file can wait only where a listing will find it again.
+    return f"(NOT is_delivered AND abs(unix_seconds(now()) - {stamp}.second) < {settle_seconds:d})"
 
 
-def _due(batch: DataFrame, roots: Sequence[str], ledger: DataFrame) -> DataFrame:
-    """The paths with a save that wasn't taken yet. An ordinary new path is left until Spark's source delivers it."""
+def _due(batch: DataFrame, roots: Sequence[str], ledger: DataFrame, settle_seconds: int) -> DataFrame:
+    """The paths with a save that has settled and wasn't taken yet."""
     listings = (
-        list_files(batch.sparkSession, root, SUFFIXES).selectExpr(
-            "path", "false", _stamp("length"), sql_text(root), "is_overlooked"
-        )
+        list_files(batch.sparkSession, root, SUFFIXES).selectExpr("path", "false", _stamp("length"), sql_text(root))
         for root in roots
     )
-    delivered = batch.selectExpr("path", "true AS is_delivered", "stamp AS found", "root", "false AS is_overlooked")
+    delivered = batch.selectExpr("path", "true AS is_delivered", "stamp AS found", "root")
     return (
         reduce(DataFrame.union, listings, delivered)
+        .repartition("path")
         .groupBy("path")
-        .agg(F.expr("max(struct(is_delivered, found, root, is_overlooked)) AS file"))
+        .agg(F.expr("max(struct(is_delivered, found, root)) AS file"))
         .select("path", "file.*")
-        .join(ledger, "path", "left")
-        .where("(is_delivered OR is_overlooked OR save_no IS NOT NULL) AND NOT found <=> stamp")
-        .selectExpr("path", "root", "is_delivered", "coalesce(save_no, 0) AS n_taken")
+        .join(ledger.hint("merge"), "path", "left")
+        .where(f"NOT found <=> stamp AND NOT {_is_unsettled('found', settle_seconds)}")
+        .selectExpr("path", "root", "is_delivered", "coalesce(save_no, 0) AS n_taken", "found.*")
     )
 
 
-def new_saves(batch: DataFrame, roots: Sequence[str], ledger: DataFrame, settle_seconds: int = 0) -> DataFrame | None:
-    """What a batch of :func:`watch_folders` and a look at the roots add to the ledger, in rows of ``SAVE_SCHEMA``.
-
-    That includes the empty, the hidden and the rewritten files, which Spark's source never delivers. A file that has
-    changed within ``settle_seconds`` may be half written, and gets a row without stamp or text. None if nothing is new.
-    """
-    listed = [root for root in roots if can_open(batch.sparkSession, root)]
-    due, n_due = materialize_counted(_due(batch, listed, ledger))
-    if not n_due:
-        return None
-    missed = due.where("NOT is_delivered")
-    fetched = (_opened(read_listed(missed.where(F.col("root") == root), root), root) for root in listed)
-    # A file can wait only where a listing will find it again.
-    waits = F.col("root").isin(listed) & F.expr(f"abs(unix_seconds(now()) - stamp.second) < {settle_seconds:d}")
-    return sized_join(reduce(DataFrame.unionByName, fetched, batch), due, ["path", "root"], row_id="path").select(
+def _saves(batch: DataFrame, roots: Sequence[str], due: DataFrame, n_bytes: int, settle_seconds: int) -> DataFrame:
+    n_tasks = task_count(batch.sparkSession, n_bytes, BYTES_PER_TASK)
+    wanted = due.select("path", "root", "is_delivered", "n_taken")
+    fetched = (
+        _opened(read_listed(wanted.where(F.col("root") == root).drop("root"), root, n_tasks), root) for root in roots
+    )
+    delivered = sized_join(batch, wanted.where("is_delivered"), ["path", "root"], row_id="path")
+    waits = F.expr(_is_unsettled("stamp", settle_seconds))
+    return reduce(DataFrame.unionByName, fetched, delivered).select(
         "path",
         F.when(~waits, F.col("stamp")).alias("stamp"),
         (F.col("n_taken") + (~waits).cast("int")).alias("save_no"),
@@ -103,6 +107,28 @@ def new_saves(batch: DataFrame, roots: Sequence[str], ledger: DataFrame, settle_
     )
 
 
+def new_saves(
+    batch: DataFrame, roots: Sequence[str], ledger: DataFrame, settle_seconds: int = 0, batch_bytes: int | None = None
+) -> Iterator[DataFrame]:
+    """What a batch of :func:`watch_folders` and a listing of other roots add to the ledger, in rows of ``SAVE_SCHEMA``.
+
+    The saves come oldest first, in parts that exceed ``batch_bytes`` by one file at most; no part if nothing is new.
+    A file that has changed within ``settle_seconds`` may be half written, and is left for a later look. If that shows
+    only on reading it, it gets a row without stamp or text.
+    """
+    due, measured = materialize_measured(_due(batch, roots, ledger, settle_seconds), n_bytes="sum(length)")
+    if (n_bytes := measured["n_bytes"]) is None:
+        return
+    if not batch_bytes or n_bytes <= batch_bytes:
+        yield _saves(batch, roots, due, n_bytes, settle_seconds)
+        return
+    chunk = F.expr("struct(second, shiftright(xxhash64(path), 56))")
+    queued = with_running_total(due, [], chunk, ["path"], "length")
+    parts = materialize(queued.selectExpr("*", f"weight_before div {batch_bytes:d} AS part"))
+    for (part,) in sorted(parts.select("part").distinct().collect()):
+        yield _saves(batch, roots, parts.where(f"part = {part}"), batch_bytes, settle_seconds)
+
+
 def _id(file_name: str) -> str:
     given = rf"try_cast(regexp_extract({file_name}, r'\A(-?\d+)~') AS bigint)"
     return f"IF(save_no = 1, coalesce({given}, xxhash64(path)), xxhash64(path, save_no))"

@@ -1,7 +1,8 @@
 """The files that all of Spark's readers pass over in silence: empty ones, and those named ``_*`` or ``.*``.
 
 Tasks list and read them through Arrow's file systems, so neither names nor contents gather in one process.
-The tree is listed level by level, and the folders of each level are dealt out among the tasks.
+The tree is listed level by level, and the folders of each level are dealt out among the tasks. The watcher lists and
+reads all its files in this way.
 """
 
 import logging
@@ -9,12 +10,14 @@ import sys
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwatch.sources import filesystem
 from shelfwatch.sources.store import no_rows
@@ -24,7 +27,9 @@ log = logging.getLogger(__name__)
 
 _HIDDEN = ("_", ".")
 _SCHEMA = "path string, modified timestamp, content binary"
-_LISTING = "path string, modified timestamp, length bigint, is_overlooked boolean"
+_ARROW_SCHEMA = pa.schema({"path": pa.string(), "modified": pa.timestamp("us", "UTC"), "content": pa.binary()})
+_LISTING = "path string, modified timestamp, length bigint"
+_NAMES_AT_A_TIME, _BYTES_AT_A_TIME = 10_000, 8 * 2**20
 
 Suffix = str | tuple[str, ...]
 
@@ -36,12 +41,15 @@ def open_store(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 
 
-def _is_overlooked(file: fs.FileInfo, below: str) -> bool:
+def _is_in_progress(file: fs.FileInfo, below: str) -> bool:
     """Folders that writers use for work in progress stay hidden."""
     *folders, _ = file.path.removeprefix(below).split("/")
-    if any(folder.startswith(".") or folder == "_temporary" for folder in folders):
-        return False
-    return file.size == 0 or any(name.startswith(_HIDDEN) and "=" not in name for name in (*folders, file.base_name))
+    return any(folder.startswith(".") or folder.endswith("._COPYING_") or folder == "_temporary" for folder in folders)
+
+
+def _is_overlooked(file: fs.FileInfo, below: str) -> bool:
+    is_hidden = any(name.startswith(_HIDDEN) and "=" not in name for name in file.path.removeprefix(below).split("/"))
+    return (file.size == 0 or is_hidden) and not _is_in_progress(file, below)
 
 
 def _list(root: str, suffix: Suffix, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,29 +83,36 @@ def _find(spark: SparkSession, root: str, suffix: Suffix) -> DataFrame:
 def _describe(root: str, suffix: Suffix, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, top = open_store(root)
     for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-        rows = [
-            {
-                "path": root + file.path.removeprefix(top),
-                "modified": file.mtime,
-                "length": file.size,
-                "is_overlooked": _is_overlooked(file, top),
-            }
-            for file in store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-            if file.is_file and file.path.endswith(suffix)
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+        found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        for files in batched((each for each in found if each.is_file and each.path.endswith(suffix)), _NAMES_AT_A_TIME):
+            if _is_in_progress(files[0], top):
+                break
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"path": root + file.path.removeprefix(top), "modified": file.mtime, "length": file.size}
+                    for file in files
+                ]
+            )
 
 
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A file's time is taken after its content, so a write during the reading shows. A file that is gone has no row."""
     store, top = open_store(root)
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with suppress(FileNotFoundError), store.open_input_file(path) as opened:
-            content = opened.read()
-            if modified := store.get_file_info(path).mtime:
-                row = {"path": root + path.removeprefix(top), "modified": modified, "content": content}
-                yield pa.RecordBatch.from_pylist([row])
+    for batch in batches:
+        schema = pa.schema([*_ARROW_SCHEMA, *batch.drop_columns("path").schema])
+        rows, n_bytes = [], 0
+        for file in batch.to_pylist():
+            with suppress(FileNotFoundError), store.open_input_file(file["path"]) as opened:
+                content = opened.read()
+                if modified := store.get_file_info(file["path"]).mtime:
+                    path = root + file["path"].removeprefix(top)
+                    rows.append({**file, "path": path, "modified": modified, "content": content})
+                    n_bytes += len(content)
+            if n_bytes >= _BYTES_AT_A_TIME:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, n_bytes = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def can_open(spark: SparkSession, path: str) -> bool:
@@ -115,21 +130,21 @@ def overlooked_files(spark: SparkSession, path: str, suffix: Suffix) -> DataFram
     if not can_open(spark, path):
         return no_rows(spark, _SCHEMA)
     root = filesystem.qualified(spark, path)
-    files = _find(spark, root, suffix).where("NOT is_folder")
+    files = _find(spark, root, suffix).where("NOT is_folder").select("path")
     return files.repartition("path").mapInArrow(partial(_read, root), _SCHEMA)
 
 
 def list_files(spark: SparkSession, folder: str, suffix: Suffix) -> DataFrame:
-    """The ``path``, ``modified`` time and ``length`` of all files below a folder, and if each ``is_overlooked``."""
+    """The ``path``, ``modified`` time and ``length`` of all files below a folder, overlooked or not."""
     root = filesystem.qualified(spark, folder)
     folders = _find(spark, root, suffix).where("is_folder").repartition(spark.sparkContext.defaultParallelism, "path")
     return folders.mapInArrow(partial(_describe, root, suffix), _LISTING)
 
 
-def read_listed(files: DataFrame, folder: str) -> DataFrame:
-    """The ``path``, ``modified`` time and ``content`` of some of the files that :func:`list_files` found there."""
-    spark = files.sparkSession
-    root = filesystem.qualified(spark, folder)
+def read_listed(files: DataFrame, folder: str, n_tasks: int) -> DataFrame:
+    """Add the ``modified`` time and ``content`` to some of the paths that :func:`list_files` found there."""
+    root = filesystem.qualified(files.sparkSession, folder)
     _, top = open_store(root)
-    inside = files.select(F.concat(F.lit(top), F.expr(f"substring(path, {len(root) + 1})")).alias("path"))
-    return inside.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(partial(_read, root), _SCHEMA)
+    inside = files.withColumn("path", F.concat(F.lit(top), F.expr(f"substring(path, {len(root) + 1})")))
+    schema = StructType([*StructType.fromDDL(_SCHEMA), *files.drop("path").schema])
+    return inside.repartition(n_tasks, "path").mapInArrow(partial(_read, root), schema)

@@ -1,5 +1,7 @@
 """The input tables and their declared schemas."""
 
+import math
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
 SCHEMAS = {
@@ -50,6 +52,11 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(min(cores, splits * MAX_TASKS_PER_SPLIT), table.columns[0])
 
 
+def task_count(spark: SparkSession, size: int, size_per_task: int) -> int:
+    """How many tasks give each a bounded share of some work, and leave no core idle."""
+    return max(math.ceil(size / size_per_task), spark.sparkContext.defaultParallelism)
+
+
 def collect_settings(rows: DataFrame, what: str) -> list[Row]:
     """All rows of a table of settings that will become part of a plan; refuses one too large for that."""
     collected = rows.limit(MAX_SETTING_ROWS + 1).collect()

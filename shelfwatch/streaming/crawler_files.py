@@ -1,6 +1,7 @@
 """Classifying the pages and snapshots that crawlers save, straight from their folders."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from shelfwatch.operators.segments import classify
 from shelfwatch.operators.sites import MARKETPLACES, extract_listings
 from shelfwatch.operators.snapshot_files import LOADED, loaded_records, read_files
 from shelfwatch.operators.whole_records import with_whole_record
+from shelfwatch.sources import filesystem
 from shelfwatch.sources.crawler_files import (
     LEDGER_SCHEMA,
     SAVE_SCHEMA,
@@ -22,6 +24,7 @@ from shelfwatch.sources.crawler_files import (
     watch_folders,
 )
 from shelfwatch.sources.keyed import KeyedTable
+from shelfwatch.sources.overlooked import can_open
 from shelfwatch.sources.store import together
 from shelfwatch.streaming.landing import Stream, computed_once
 
@@ -69,19 +72,15 @@ def start_crawler_watch(
     and one that has changed within ``settle_seconds`` waits for a later batch. Each batch first stores its texts in
     ``saves``. If it has to be run again it takes those, even if a crawler has overwritten the files in the meantime.
     """
-    spark, roots = stream.spark, [stream.landing, *more_roots]
+    spark, roots = stream.spark, list(dict.fromkeys([stream.landing, *more_roots]))
+    for root in roots:
+        filesystem.make_folder(spark, root)
+    listed = [root for root in roots if can_open(spark, root)]
     sites = {*MARKETPLACES, *(selector.site for selector in selectors)}
     saves, classified, statuses = map(stream.table, ("saves", "classified", "files"))
     ledger = KeyedTable(stream.table("paths"), LEDGER_SCHEMA, ["path"])
 
-    def receive(batch: DataFrame, label: str) -> str | None:
-        with computed_once(batch):
-            found = new_saves(batch, roots, ledger.current(), settle_seconds)
-            return None if found is None else saves.add(found, label)
-
-    def write(batch: DataFrame, label: str) -> None:
-        if not (folder := saves.find(label) or receive(batch.coalesce(spark.sparkContext.defaultParallelism), label)):
-            return
+    def process(folder: str, label: str) -> None:
         received = saves.read([folder], SAVE_SCHEMA)
         files = received.where("stamp IS NOT NULL")
         pages, snapshots = saved_pages(files, sites), read_files(saved_snapshots(files), keep_cells=True)
@@ -94,7 +93,17 @@ def start_crawler_watch(
                 lambda: ledger.update(received.select("path", "stamp", "save_no"), label),
             )
 
-    return [stream.for_each_batch(watch_folders(spark, roots, stream.batch_bytes), "classified", write)]
+    def write(batch: DataFrame, label: str) -> None:
+        labels = (f"{label}_{number}" for number in count())
+        while folder := saves.find(part := next(labels)):
+            process(folder, part)
+        with computed_once(delivered := batch.coalesce(spark.sparkContext.defaultParallelism)):
+            for found in new_saves(delivered, listed, ledger.current(), settle_seconds, stream.batch_bytes):
+                process(saves.add(found, part), part)
+                part = next(labels)
+
+    unlisted = [root for root in roots if root not in listed]
+    return [stream.for_each_batch(watch_folders(spark, unlisted, stream.batch_bytes), "saves", write)]
 
 
 def classified_listings(stream: Stream) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from shelfwatch.config.rules import default_rules
 from shelfwatch.config.selectors import default_selectors
 from shelfwatch.sources.store import Table
-from shelfwatch.streaming import landing
+from shelfwatch.streaming import crawler_files, landing
 from shelfwatch.streaming.crawler_files import classified_listings, file_statuses, rejected_files, start_crawler_watch
 from shelfwatch.streaming.landing import Stream
 from tests.support import assert_same_rows
@@ -181,3 +181,31 @@ def test_a_running_watch_takes_new_and_rewritten_files_and_adds_nothing_when_idl
         query.stop()
     assert_same_rows(by_file(stream).select("file_name", "amount"), [("pc.json", 1), ("pc.json", 2), ("new.json", 3)])
     assert len(stream.table("classified").folders) < len(query.recentProgress)
+
+
+def test_no_path_is_kept_in_the_log_that_the_spark_driver_holds_in_memory(spark, tmp_path):
+    stream = Stream(spark, str(tmp_path / "saved"), str(tmp_path / "out"))
+    for name in ("whole.json", "_temporary/half.json", ".work/half.json"):
+        put(tmp_path / "saved/ozon" / name, priced(1))
+    landing.run(WATCH, stream)
+    assert_same_rows(by_file(stream).select("file_name", "amount"), [("whole.json", 1)])
+    logs = [path.read_bytes() for path in (tmp_path / "out/checkpoints").rglob("*") if path.is_file()]
+    assert logs and not any(b"whole.json" in log for log in logs)
+
+
+def test_a_backlog_is_taken_whole_in_parts_and_oldest_first(spark, tmp_path):
+    stream = Stream(spark, str(tmp_path / "saved"), str(tmp_path / "out"), batch_bytes=2 * len(priced(1).encode()))
+    for amount in (1, 2, 3):
+        save(tmp_path / f"saved/ozon/{9 - amount}.json", priced(amount), 1_000 + amount)
+    landing.run(WATCH, stream)
+    parts = (spark.read.parquet(folder).collect() for folder in stream.table("classified").folders)
+    assert [sorted(row.amount for row in part) for part in parts] == [[1, 2], [3]]
+
+
+def test_a_store_that_tasks_cannot_list_is_read_through_sparks_source(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crawler_files, "can_open", lambda _, root: root.endswith("near"))
+    stream = Stream(spark, str(tmp_path / "far"), str(tmp_path / "out"))
+    put(tmp_path / "far/ozon/a.json", priced(1))
+    put(tmp_path / "near/ozon/b.json", priced(2))
+    landing.run(partial(WATCH, more_roots=[str(tmp_path / "near")]), stream)
+    assert_same_rows(by_file(stream).select("file_name", "amount"), [("a.json", 1), ("b.json", 2)])
