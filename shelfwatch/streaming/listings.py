@@ -186,7 +186,9 @@ def price_drop_alerts(stream: Stream) -> DataFrame:
 
 def start_scoring(stream: Stream, model: SegmentModel | None, rules: SegmentRules) -> list[StreamingQuery]:
     """Append arriving listings to ``scored`` with the model's answer and, as ``rule_segment``, that of the rules."""
-    by_rules = classify(with_amount(stream.read("listings")), rules)
+    # A delivery may be a few well-compressed files, which would leave most cores idle while the model works.
+    arrivals = stream.read("listings").repartition(stream.spark.sparkContext.defaultParallelism, "listing_id")
+    by_rules = classify(with_amount(arrivals), rules)
     compared = by_rules.withColumnRenamed("predicted_segment", "rule_segment").drop("confidence")
     return [stream.append(score(compared, model, rules), "scored")]
 
