@@ -21,7 +21,8 @@ from shelfwatch.operators.extraction_health import cardless_pages
 from shelfwatch.operators.gate import accepted_pages
 from shelfwatch.operators.sites import PROCUREMENT_SITE, plain_listings
 from shelfwatch.operators.skew import salted_join, top_per_group
-from shelfwatch.sources.workspace import materialize
+from shelfwatch.sources.tables import task_count
+from shelfwatch.sources.workspace import materialize, materialize_counted
 
 _CURRENCY = r"(?:₽|(?iu:руб\p{L}*+\.?|р\.))"
 PRICE_PATTERN = rf"\p{{Nd}}{SPACE}*+{_CURRENCY}"
@@ -31,6 +32,8 @@ MIN_TITLE_LETTERS, MAX_PRICE_LETTERS = 8, 16
 # Tags that split or style a text without making their parent a container, and those of them that cross it out.
 STRIKING_TAGS = ("del", "s", "strike")
 INLINE_TAGS = ("b", "br", "em", "i", "mark", "small", "span", "strong", "sub", "sup", "u", "wbr", *STRIKING_TAGS)
+# Elements compress so well that Spark, going by shuffled bytes, would give one task far too many to sort.
+HTML_BYTES_PER_TASK, ELEMENTS_PER_TASK = 16 * 2**20, 200_000
 
 # A selector's tests, the most exact first.
 _TESTS = ("token", "equals", "contains", "present", "any")
@@ -60,7 +63,7 @@ def _marks() -> str:
         array({mark("''", "any", "''")})))"""
 
 
-def _describe_elements(pages: DataFrame) -> DataFrame:
+def _describe_elements(pages: DataFrame, n_tasks: int) -> DataFrame:
     """One row per element with its ``marks``, its ``role`` as a field, and what it wraps."""
     holds_a_block = f"get(blocks, {count_at_most_sql('blocks', 'e.pos')}) <= e.last"
     described = rf"""transform(elements, e -> named_struct(
@@ -87,6 +90,7 @@ def _describe_elements(pages: DataFrame) -> DataFrame:
         pages.selectExpr("page_id", "site", f"inline({let_sql('blocks', blocks, described)})")
         .withColumns(measures)
         .selectExpr("* EXCEPT (text, is_photo, n_prices, n_letters)", f"{role} AS role")
+        .repartition(n_tasks, "page_id")
         .selectExpr(
             "* EXCEPT (strikes)",
             f"""{wraps("role = 'price'")} AND {wraps("role = 'name'")} AS is_complete""",
@@ -102,7 +106,7 @@ def _describe_elements(pages: DataFrame) -> DataFrame:
     )
 
 
-def _layout_of_each_page(elements: DataFrame) -> DataFrame:
+def _layout_of_each_page(elements: DataFrame, n_tasks: int) -> DataFrame:
     """Per page its best ``card_mark``, judged over all pages of the site."""
     marked = elements.selectExpr("page_id", "site", "is_card", "has_image", "explode(marks) AS mark")
     scores = (
@@ -122,6 +126,7 @@ def _layout_of_each_page(elements: DataFrame) -> DataFrame:
     )
     return (
         salted_join(marked.where("is_card"), scores.where("score > 0"), ["site", "mark"], "page_id")
+        .repartition(n_tasks, "page_id")
         .groupBy("page_id")
         .agg(F.expr(f"min(struct(is_last_resort, -score, {_LOOSENESS}, mark)).mark AS card_mark"))
     )
@@ -179,9 +184,14 @@ def induce_selectors(pages: DataFrame, selectors: Sequence[Selector]) -> DataFra
     is the share of those cards in which the selector finds its field. What stands only once on every page,
     like the frame of a page without offers, is no layout.
     """
-    elements = materialize(_describe_elements(cardless_pages(pages, selectors)))
+    spark, html_bytes = pages.sparkSession, pages.selectExpr("coalesce(sum(octet_length(html)), 0)").first()[0]
+    elements, n_elements = materialize_counted(
+        _describe_elements(cardless_pages(pages, selectors), task_count(spark, html_bytes, HTML_BYTES_PER_TASK))
+    )
+    n_tasks = task_count(spark, n_elements, ELEMENTS_PER_TASK)
     placed = materialize(
-        elements.join(_layout_of_each_page(elements), "page_id")
+        elements.repartition(n_tasks, "page_id")
+        .join(_layout_of_each_page(elements, n_tasks).hint("merge"), "page_id")
         .selectExpr("*", f"max(IF(array_contains(marks, card_mark), struct(pos, last), NULL)) {_UP_TO_HERE} AS card")
         .where("pos <= card.last")
         .selectExpr("* EXCEPT (card)", "card.pos AS card_pos")
@@ -193,7 +203,7 @@ def induce_selectors(pages: DataFrame, selectors: Sequence[Selector]) -> DataFra
         .where("n_cards > n_pages OR card_mark.test <> 'any'")
     )
     most_exact_first = [F.desc("n_found"), F.expr("mark.test = 'any'"), "n_matches", F.expr(_LOOSENESS), "mark"]
-    candidates = _field_candidates(placed.where("pos > card_pos"))
+    candidates = _field_candidates(placed.where("pos > card_pos").repartition(n_tasks, "page_id"))
     fields = top_per_group(candidates, [*_LAYOUT, "field_name"], most_exact_first, 1)
     cards = layouts.selectExpr("*", f"'{CARD}' AS field_name", "card_mark AS mark", "n_cards AS n_found")
     # A bare tag would also match in other layouts, so those that need one come last.
