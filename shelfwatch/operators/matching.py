@@ -13,10 +13,12 @@ from shelfwatch.operators.listings import PROPERTY_PLATFORM, latest_offers
 from shelfwatch.operators.segments import classify
 from shelfwatch.operators.similarity import similar_sets
 from shelfwatch.operators.skew import find_hot_keys, salt_count, salted_join
+from shelfwatch.sources.tables import task_count
 from shelfwatch.sources.workspace import materialize, materialize_counted
 
 MIN_SIMILARITY = Fraction(4, 5)
 OFFERS_PER_BLOCK = 256
+ROWS_PER_TASK = 100_000
 _SALTS = 64
 
 
@@ -80,10 +82,11 @@ def price_gaps(listings: DataFrame, rules: SegmentRules) -> DataFrame:
     return products.where("n_platforms > 1")
 
 
-def _offer_blocks(offers: DataFrame) -> DataFrame:
+def _offer_blocks(offers: DataFrame, n_tasks: int) -> DataFrame:
     """The offers of each word set in arrays of bounded size."""
     return (
         offers.selectExpr("*", f"pmod(hash(listing_id), {_SALTS}) AS salt")
+        .repartition(n_tasks, "set_id", "salt")
         .selectExpr(
             "*",
             f"(row_number() OVER (PARTITION BY set_id, salt ORDER BY listing_id) - 1) div {OFFERS_PER_BLOCK} AS block",
@@ -93,16 +96,17 @@ def _offer_blocks(offers: DataFrame) -> DataFrame:
     )
 
 
-def _block_pairs(pairs: DataFrame, offers: DataFrame) -> DataFrame:
+def _block_pairs(pairs: DataFrame, offers: DataFrame, n_tasks: int) -> DataFrame:
     """Each pair of sets, once for every two of their blocks. A set with very many offers or partners is split."""
-    blocks, crowded, joined = _offer_blocks(offers), find_hot_keys(offers, ["set_id"]), pairs
+    blocks, crowded, joined = _offer_blocks(offers, n_tasks), find_hot_keys(offers, ["set_id"]), pairs
     for side, partner in permutations(("larger", "smaller")):
         n_parts, keys = salt_count([side], crowded), [side, "part"]
         held = blocks.selectExpr(f"set_id AS {side}", f"offers AS {side}_offers")
         parts = held.withColumn("part", F.pmod(F.hash(f"{side}_offers"), n_parts))
         every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
         hot = find_hot_keys(pairs.withColumn("part", every_part), keys)
-        joined = salted_join(joined.withColumn("part", every_part), parts, keys, partner, hot=hot).drop("part")
+        by_part = joined.withColumn("part", every_part)
+        joined = salted_join(by_part, parts, keys, partner, hot=hot, n_tasks=n_tasks).drop("part")
     return joined
 
 
@@ -112,13 +116,15 @@ def similar_products(listings: DataFrame, min_similarity: Fraction = MIN_SIMILAR
     A platform's offers with the same words are compared once. Pairs of such sets are then multiplied out
     a block against a block, so a title that very many offers share is spread over many tasks.
     """
-    offers = materialize(
+    offers, n_offers = materialize_counted(
         _product_offers(listings).select(
             "listing_id", "amount", "platform", "words", digest("platform", F.array_join("words", " ")).alias("set_id")
         )
     )
-    sets = offers.selectExpr("set_id", "platform AS source", "words").distinct()
-    pairs = _block_pairs(materialize(similar_sets(sets, min_similarity)), offers)
+    n_tasks = task_count(listings.sparkSession, n_offers, ROWS_PER_TASK)
+    sets = offers.selectExpr("set_id", "platform AS source", "words").repartition(n_tasks, "set_id").distinct()
+    similar, n_similar = materialize_counted(similar_sets(sets, min_similarity))
+    pairs = _block_pairs(similar, offers, task_count(listings.sparkSession, n_offers + n_similar, ROWS_PER_TASK))
     return (
         pairs.repartition(F.expr("larger_offers[0].listing_id"), F.expr("smaller_offers[0].listing_id"))
         .selectExpr("similarity", "smaller_offers", "explode(larger_offers) AS one")

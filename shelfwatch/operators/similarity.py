@@ -12,24 +12,27 @@ from itertools import permutations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.skew import find_hot_keys, salt_count, salted_join
-from shelfwatch.sources.tables import spread
-from shelfwatch.sources.workspace import materialize
+from shelfwatch.operators.skew import find_hot_keys, join_in_tasks, salt_count, salted_join
+from shelfwatch.sources.tables import task_count
+from shelfwatch.sources.workspace import materialize, materialize_counted, materialize_measured
 
 # Only this many words get a frequency; all others count as rare. Any fixed order gives the same pairs.
 MAX_COUNTED_WORDS = 200_000
+# Tasks follow the number of rows. Going by compressed bytes, Spark would leave each with more and more to hold.
+WORDS_PER_TASK, SIGNATURES_PER_TASK, PAIRS_PER_TASK = 1_000_000, 1_000_000, 200_000
 
 # The largest set that is matched on combinations of three and of two words; combinations grow fast with size.
 _MAX_SIZE_FOR_TRIPLES = 34
 _MAX_SIZE_FOR_DOUBLES = 100
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
+def _rarest_first(sets: DataFrame, n_tasks: int) -> DataFrame:
     """Each set's words as hashes, in one order that is common to all sets."""
     words = sets.selectExpr("set_id", "source", "explode(words) AS word").withColumn("word", F.xxhash64("word"))
     commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(MAX_COUNTED_WORDS)
     return (
         words.join(F.broadcast(commonest), "word", "left")
+        .repartition(n_tasks, "set_id")
         .groupBy("set_id", "source")
         .agg(F.expr("sort_array(collect_list(struct(coalesce(count, 0), word))).word AS tokens"))
         .selectExpr("*", "array_size(tokens) AS n")
@@ -66,19 +69,24 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
         "signature", "source AS other_source", "set_id AS smaller", "n AS m", "ends AS smaller_ends"
     )
     larger = _signatures(ordered, f"array({_width('n', threshold)})", threshold).withColumnRenamed("set_id", "larger")
+    n_signatures = larger.select("n").union(smaller.select("m")).count()
+    n_tasks = task_count(ordered.sparkSession, n_signatures, SIGNATURES_PER_TASK)
     # The larger sets of a crowded signature are shared among salts, and its smaller ones go to each of those.
-    salts = salt_count(["signature"], find_hot_keys(larger, ["signature"]))
+    crowded = find_hot_keys(larger.select("signature").repartition(n_tasks, "signature"), ["signature"])
+    salts = salt_count(["signature"], crowded)
     larger = larger.withColumn("salt", F.pmod(F.hash("larger"), salts))
     smaller = smaller.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # The other source is part of the join key, so look-alikes within one source never meet.
-    holders = smaller.select("signature", "salt", "other_source").distinct()
+    keys = ["signature", "salt"]
+    holders = smaller.select(*keys, "other_source").repartition(n_tasks, *keys).distinct()
     # Spark's size estimate ignores the explode and would broadcast.
-    aimed = larger.join(holders.hint("merge"), ["signature", "salt"]).where("source <> other_source")
+    aimed = larger.repartition(n_tasks, *keys).join(holders.hint("merge"), keys).where("source <> other_source")
     return (
-        aimed.join(smaller.hint("merge"), ["signature", "salt", "other_source"])
+        join_in_tasks(aimed, smaller, [*keys, "other_source"], n_tasks)
         .where(f"(m < n OR m = n AND smaller < larger) AND m >= {_at_least('n', threshold)}")
         .where(f"width + least(n - ends, m - smaller_ends) >= {_at_least('m + n', threshold / (1 + threshold))}")
         .select("larger", "smaller")
+        .repartition(n_tasks, "larger", "smaller")
         .distinct()
     )
 
@@ -89,10 +97,15 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ``sets`` has a unique ``set_id``, a ``source`` and a non-empty array of distinct ``words``. Each pair
     comes once, as ``larger`` and ``smaller`` with its ``similarity``.
     """
-    pairs = candidates = materialize(_candidates(spread(materialize(_rarest_first(sets))), threshold))
+    spark = sets.sparkSession
+    sets, measured = materialize_measured(sets, n_words="coalesce(sum(array_size(words)), 0)")
+    n_tasks = task_count(spark, measured["n_words"], WORDS_PER_TASK)
+    ordered = materialize(_rarest_first(sets, n_tasks)).repartition(n_tasks, "set_id")
+    candidates, n_pairs = materialize_counted(_candidates(ordered, threshold))
+    pairs, n_tasks = candidates, max(n_tasks, task_count(spark, n_pairs, PAIRS_PER_TASK))
     for side, partner in permutations(("larger", "smaller")):
         words = sets.selectExpr(f"set_id AS {side}", f"words AS {side}_words")
-        pairs = salted_join(pairs, words, [side], partner, hot=find_hot_keys(candidates, [side]))
+        pairs = salted_join(pairs, words, [side], partner, hot=find_hot_keys(candidates, [side]), n_tasks=n_tasks)
     return (
         pairs.selectExpr("*", "array_size(array_intersect(larger_words, smaller_words)) AS in_both")
         .selectExpr("*", "array_size(larger_words) + array_size(smaller_words) - in_both AS in_either")

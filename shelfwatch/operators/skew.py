@@ -43,6 +43,15 @@ def salt_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
     return F.coalesce(*(F.when(_hash_among(keys, hashes), count) for count, hashes in by_count.items()), F.lit(1))
 
 
+def join_in_tasks(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_tasks: int | None, how: str = "inner"
+) -> DataFrame:
+    """A sort-merge join in at least ``n_tasks`` tasks; without a number, Spark chooses the method and the tasks."""
+    if n_tasks:
+        rows, lookup = rows.repartition(n_tasks, *keys), lookup.repartition(n_tasks, *keys).hint("merge")
+    return rows.join(lookup, list(keys), how)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -50,19 +59,20 @@ def salted_join(
     row_id: str,
     how: str = "inner",
     hot: dict[int, int] | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the rows of hot keys over many tasks by their ``row_id``.
 
     Only the lookup rows of hot keys are copied. ``rows`` is read once more to find those keys, unless
-    ``hot`` holds the result of :func:`find_hot_keys` already.
+    ``hot`` holds the result of :func:`find_hot_keys` already. ``n_tasks`` is as in :func:`join_in_tasks`.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
-        return rows.join(lookup, list(keys), how)
+        return join_in_tasks(rows, lookup, keys, n_tasks, how)
     salts = salt_count(keys, hot)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join_in_tasks(salted, copies, [*keys, "_salt"], n_tasks, how).drop("_salt")
 
 
 def screened_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
