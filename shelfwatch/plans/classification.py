@@ -162,12 +162,21 @@ def read_examples(spark: SparkSession, path: str) -> tuple[DataFrame, Sequence[s
 
 
 def train_and_save(
-    labeled: DataFrame, rules: SegmentRules, path: str, keys: Sequence[str] = ("label_id",), label: str | None = None
+    labeled: DataFrame,
+    rules: SegmentRules,
+    path: str,
+    keys: Sequence[str] = ("label_id",),
+    label: str | None = None,
+    held_out_only: bool = False,
 ) -> Training:
-    """Train the segment model, report its held-out accuracy and save it; raises if there are too few examples."""
+    """Train the segment model, report its held-out accuracy and save it; raises if there are too few examples.
+
+    With ``held_out_only``, the predictions are those of the held-out examples, which are all that the accuracy needs.
+    """
     spark, training = labeled.sparkSession, train(labeled, rules, keys)
+    wanted = training.predictions.where("split = 'test'") if held_out_only else training.predictions
     hits = Observation()
-    observed = training.predictions.observe(hits, F.expr(f"{TEST_ACCURACY} AS accuracy"))
+    observed = wanted.observe(hits, F.expr(f"{TEST_ACCURACY} AS accuracy"))
     predictions, _ = together(spark, lambda: materialize(observed), lambda: training.model.save(spark, path, label))
     log.info("Saved a model to %s; its accuracy on the held-out rows is %s.", path, hits.get["accuracy"])
     return training._replace(predictions=predictions)
@@ -178,7 +187,7 @@ def train_if_possible(
 ) -> None:
     """:func:`train_and_save` for jobs that go on with the rules when there is too little to train on."""
     try:
-        train_and_save(labeled, rules, path, keys, label)
+        train_and_save(labeled, rules, path, keys, label, held_out_only=True)
     except TooFewExamples as refusal:
         log.warning("%s The rules will answer instead.", refusal)
 
