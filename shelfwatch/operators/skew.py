@@ -26,7 +26,15 @@ Step = Callable[[DataFrame], DataFrame]
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash and row count of each key with over ``HOT_KEY_ROWS`` rows, the largest ``MAX_HOT_KEYS`` at most."""
-    sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.expr("count(*) AS n"))
+    return _largest(rows.groupBy(F.xxhash64(*keys)).agg(F.expr("count(*) AS n")))
+
+
+def hot_among_counted(counted: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """:func:`find_hot_keys` from a table that holds each key once, with its row ``count``."""
+    return _largest(counted.select(F.xxhash64(*keys), F.col("count").alias("n")))
+
+
+def _largest(sizes: DataFrame) -> dict[int, int]:
     return dict(sizes.where(f"n > {HOT_KEY_ROWS}").orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect())
 
 
@@ -44,11 +52,19 @@ def salt_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
 
 
 def join_in_tasks(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_tasks: int | None, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    n_tasks: int | None,
+    how: str = "inner",
+    method: str = "merge",
 ) -> DataFrame:
-    """A sort-merge join in at least ``n_tasks`` tasks; without a number, Spark chooses the method and the tasks."""
+    """A join in at least ``n_tasks`` tasks; without a number, Spark chooses the method and the tasks.
+
+    The ``method`` 'shuffle_hash' spares sorting the rows, but a task's share of the lookup must fit in its memory.
+    """
     if n_tasks:
-        rows, lookup = rows.repartition(n_tasks, *keys), lookup.repartition(n_tasks, *keys).hint("merge")
+        rows, lookup = rows.repartition(n_tasks, *keys), lookup.repartition(n_tasks, *keys).hint(method)
     return rows.join(lookup, list(keys), how)
 
 
@@ -60,19 +76,21 @@ def salted_join(
     how: str = "inner",
     hot: dict[int, int] | None = None,
     n_tasks: int | None = None,
+    method: str = "merge",
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the rows of hot keys over many tasks by their ``row_id``.
 
     Only the lookup rows of hot keys are copied. ``rows`` is read once more to find those keys, unless
-    ``hot`` holds the result of :func:`find_hot_keys` already. ``n_tasks`` is as in :func:`join_in_tasks`.
+    ``hot`` holds the result of :func:`find_hot_keys` already. ``n_tasks`` and ``method`` are as in
+    :func:`join_in_tasks`.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
-        return join_in_tasks(rows, lookup, keys, n_tasks, how)
+        return join_in_tasks(rows, lookup, keys, n_tasks, how, method)
     salts = salt_count(keys, hot)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_in_tasks(salted, copies, [*keys, "_salt"], n_tasks, how).drop("_salt")
+    return join_in_tasks(salted, copies, [*keys, "_salt"], n_tasks, how, method).drop("_salt")
 
 
 def screened_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
